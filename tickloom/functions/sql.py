@@ -1,0 +1,25 @@
+"""Bridges between Python values, SQL text and columns."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace one column per keyword."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def quoted(text: str) -> str:
+    """A string literal that holds exactly ``text``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def utf8_text(binary: str) -> str:
+    """Bytes as text. Invalid sequences become the replacement character."""
+    return f"make_valid_utf8(CAST({binary} AS STRING))"

@@ -1,0 +1,38 @@
+"""Connected components by randomised contraction.
+
+See Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from tickloom.functions.sql import named
+from tickloom.workspace import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the undirected edges ``(one, other)`` a ``component``, named after one of its nodes.
+
+    In each pass a node merges into whichever of itself and its neighbours has the lowest hash. That
+    shrinks any graph by a constant share, so even a long chain takes a logarithmic number of passes.
+    """
+    labels = edges.selectExpr("one AS node", "one AS component").where("false")
+    for seed in count():
+        if edges.isEmpty():
+            return labels
+        choices = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+        lowest = f"least(min(struct(xxhash64({seed}, neighbour) AS lot, neighbour AS name)), " \
+            f"struct(xxhash64({seed}, node) AS lot, node AS name))"
+        merges = materialize(choices.groupBy("node").agg(*named(component=f"{lowest}.name")))
+        labels = _renamed(labels, "component", merges) if seed else merges
+        contracted = _renamed(_renamed(edges, "one", merges), "other", merges).where("one != other")
+        edges = materialize(
+            contracted.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+        )
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the nodes they merged into."""
+    joined = rows.join(merges.selectExpr(f"node AS {column}", "component AS merged_into"), column, "left")
+    return joined.selectExpr(f"* EXCEPT ({column}, merged_into)", f"coalesce(merged_into, {column}) AS {column}")

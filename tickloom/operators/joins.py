@@ -1,0 +1,14 @@
+"""Join planning for sides whose size Spark cannot estimate."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a side with narrow rows, and broadcast it only if it is small.
+
+    A larger side is left to a shuffled join, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(side) if side.count() <= max_rows else side

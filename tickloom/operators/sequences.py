@@ -1,0 +1,254 @@
+"""Ordered work per key that does not put a whole key into one task.
+
+``Window.partitionBy(key)`` sorts all rows of a key in one task, which fails when one symbol or one
+partition holds a third of the table. ``Sequences`` cuts each key's ordered rows into segments of
+bounded size, runs windows per segment, and passes only small summaries across the cuts:
+
+* ``borrow`` copies the few rows next to each cut, for lags and moving frames;
+* ``running`` seeds each segment with the total of the earlier ones, for cumulative aggregates;
+* ``runs`` finds runs inside each segment and joins the pieces that meet at a cut.
+
+Results never depend on where the cuts fall.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickloom.defaults import MINUTE
+from tickloom.functions.clock import period_number, plus_seconds
+from tickloom.functions.sql import derive, named
+
+SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
+SEGMENT = "_segment"
+
+_SEGMENT_ROWS = 250_000
+_MAX_CUTS = 65_536
+_SAMPLES_PER_SEGMENT = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+Aggregate = Callable[[str], Column]
+
+
+def segment_rows(rows: DataFrame) -> int:
+    """How many rows of one key a task is meant to sort."""
+    return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(_SEGMENT_ROWS)))
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows that form one ordered sequence per key, numbered by segment.
+
+    The first order column must not be null. ``is_cut`` selects the rows of the keys that may have
+    more than one segment, and is ``None`` if no key has.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_cut: str | None = "true"
+
+    @classmethod
+    def by_time(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        step_seconds: int = MINUTE,
+        max_steps: int | None = None,
+        look_back: int = 0,
+        look_ahead: int = 0,
+    ) -> Sequences:
+        """Cut along the calendar. Suits rows such as bars, of which a key has at most one per step.
+
+        Each segment also borrows the rows up to ``look_back`` seconds before it and ``look_ahead`` after it.
+        """
+        steps = segment_rows(rows)
+        seconds = step_seconds * min(steps, max_steps or steps)
+        home = period_number(order[0], seconds)
+        if not look_back and not look_ahead:
+            return cls(derive(rows, _segment=home, _borrowed="false"), keys, order)
+        first = period_number(plus_seconds(order[0], -look_ahead), seconds)
+        last = period_number(plus_seconds(order[0], look_back), seconds)
+        spread = derive(rows, _segment=f"explode(sequence({first}, {last}))")
+        return cls(derive(spread, _borrowed=f"_segment != {home}"), keys, order)
+
+    @classmethod
+    def by_number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Cut into ranges of an integer, such as an offset, that rarely repeats within a key."""
+        return cls(derive(rows, _segment=f"{order[0]} DIV {segment_rows(rows)}", _borrowed="false"), keys, order)
+
+    @classmethod
+    def by_sample(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None
+    ) -> Sequences:
+        """Cut only the large keys, at points taken from a sample. Suits raw rows, however they bunch in time.
+
+        ``source`` is sampled in place of ``rows`` if it has the same keys and order and is cheaper to read.
+        """
+        key_hash = f"xxhash64({', '.join(['0', *keys])})"
+        position = f"struct({key_hash} AS key_hash, {', '.join(order)})"
+        found = _cut_points((rows if source is None else source).select(*named(position=position)))
+        if found is None:
+            return cls(derive(rows, _segment="0", _borrowed="false"), keys, order, is_cut=None)
+        cuts, cut_count, key_hashes = found
+        is_cut = f"{key_hash} IN ({', '.join(f'{value}L' for value in key_hashes)})"
+        segment = F.when(F.expr(is_cut), _cuts_passed(F.expr(position), cuts, cut_count)).otherwise(0)
+        return cls(rows.withColumns({SEGMENT: segment, "_borrowed": F.lit(False)}), keys, order, is_cut)
+
+    @property
+    def window(self) -> WindowSpec:
+        """One segment in order, with the rows it has borrowed."""
+        return Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
+
+    def extend(self, **columns: Column) -> Sequences:
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def table(self) -> DataFrame:
+        """The rows, each once, with the columns that were added."""
+        return self._own_rows().drop(SEGMENT, "_borrowed")
+
+    def borrow(self, before: int = 0, after: int = 0) -> Sequences:
+        """Let ``window`` reach that many rows back and ahead, however many cuts lie between."""
+        rows = self._own_rows()
+        if self.is_cut and before:
+            rows = rows.unionByName(self._lent_rows(before, F.asc, F.desc))
+        if self.is_cut and after:
+            rows = rows.unionByName(self._lent_rows(after, F.desc, F.asc))
+        return replace(self, rows=rows)
+
+    def running(self, exclusive: bool = False, **totals: tuple[Aggregate, str]) -> Sequences:
+        """Add totals from a key's first row to each row, or to the row before it if ``exclusive``.
+
+        A total is ``F.sum``, ``F.min`` or ``F.max`` with the expression to aggregate.
+        """
+        rows = derive(self._own_rows(), **{name: value for name, (_, value) in totals.items()})
+        if self.is_cut:
+            earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+            seeds = (
+                rows.where(self.is_cut)
+                .groupBy(*self.keys, SEGMENT)
+                .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
+                .withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
+            )
+            # A seed has no order columns, so it sorts ahead of its segment's rows.
+            rows = rows.unionByName(derive(seeds, _borrowed="true"), allowMissingColumns=True)
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+        return replace(self, rows=rows).extend(
+            **{name: combine(name).over(so_far) for name, (combine, _) in totals.items()}
+        )
+
+    def runs(
+        self, track: Sequence[str], continues: str, keep: str = "true", **totals: tuple[Aggregate, str]
+    ) -> DataFrame:
+        """One row per longest run of rows in which each ``continues`` the one before.
+
+        ``continues`` compares the tracked columns of two neighbours as ``before.x`` and ``after.x``.
+        A run has the keys, ``first_x`` and ``last_x`` for each tracked column, ``row_count`` and the
+        totals, which are given as for ``running``. Only runs that satisfy ``keep`` are returned.
+        """
+        totals = {"row_count": (F.sum, "1L"), **totals}
+        combiners = {name: combine for name, (combine, _) in totals.items()} | {"_opens": F.max, "_closes": F.max}
+        ends = {f"{end}_{column}": column for column in track for end in ("first", "last")}
+        marked = self._own_rows().withColumns(
+            {
+                "_opens": F.lag(self.order[0]).over(self.window).isNull(),
+                "_closes": F.lead(self.order[0]).over(self.window).isNull(),
+            }
+        )
+        single_rows = derive(marked, **ends, **{name: value for name, (_, value) in totals.items()})
+        pieces = _join_pieces(single_rows, [*self.keys, SEGMENT], self.order, track, continues, combiners)
+        if self.is_cut:
+            # At most two pieces of a segment touch a cut. Only those meet the key's other segments.
+            wanted = pieces.where(f"_opens OR _closes OR ({keep})")
+            placed = derive(wanted, _within="CASE WHEN NOT (_opens OR _closes) THEN _segment END", _piece="_run")
+            groups, order = [*self.keys, "_within"], [SEGMENT, "_piece"]
+            pieces = _join_pieces(placed, groups, order, track, f"_opens AND ({continues})", combiners)
+        return pieces.where(keep).select(*self.keys, *ends, *totals)
+
+    def _own_rows(self) -> DataFrame:
+        return self.rows.where("NOT _borrowed")
+
+    def _lent_rows(self, count: int, onwards: Aggregate, backwards: Aggregate) -> DataFrame:
+        """The last rows of each segment, copied to the segments that start within ``count`` rows of them."""
+        from_the_end = Window.partitionBy(*self.keys, SEGMENT).orderBy(*map(backwards, self.order))
+        edges = (
+            self._own_rows()
+            .where(self.is_cut)
+            .withColumn("_place", F.row_number().over(from_the_end))
+            .where(f"_place <= {count}")
+        )
+        next_edges = Window.partitionBy(*self.keys).orderBy(*map(onwards, self.order)).rowsBetween(1, count)
+        reached = edges.withColumn("_reached", F.collect_set(SEGMENT).over(next_edges))
+        lent = derive(reached, _segment="explode(array_remove(_reached, _segment))", _borrowed="true")
+        return lent.drop("_place", "_reached")
+
+
+def _join_pieces(
+    pieces: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    track: Sequence[str],
+    continues: str,
+    combiners: Mapping[str, Aggregate],
+) -> DataFrame:
+    """Join neighbouring pieces of runs wherever the first row of one continues the last row of the other."""
+    window = Window.partitionBy(*groups).orderBy(*order)
+    first_row, last_row = (
+        F.expr(f"struct({', '.join(f'{end}_{column} AS {column}' for column in track)})") for end in ("first", "last")
+    )
+    starts_run = F.expr(f"count_if(NOT coalesce({continues}, false))")
+    return (
+        pieces.withColumns({"before": F.lag(last_row).over(window), "after": first_row})
+        .withColumns(
+            {
+                "_run": starts_run.over(window.rowsBetween(Window.unboundedPreceding, 0)),
+                "_place": F.row_number().over(window),
+            }
+        )
+        .groupBy(*groups, "_run")
+        .agg(
+            *named(**{f"first_{column}": f"min_by(first_{column}, _place)" for column in track}),
+            *named(**{f"last_{column}": f"max_by(last_{column}, _place)" for column in track}),
+            *[combine(name).alias(name) for name, combine in combiners.items()],
+        )
+    )
+
+
+def _cut_points(positions: DataFrame) -> tuple[Column, int, list[int]] | None:
+    """Sorted cut positions as a constant, their number and the keys they cut; ``None`` if no key is large.
+
+    The sample only places the cuts. Its size follows ``_MAX_CUTS``, not the size of the table.
+    """
+    total, wanted = positions.count(), segment_rows(positions)
+    if total <= wanted:
+        return None
+    fair_share = total // (4 * positions.sparkSession.sparkContext.defaultParallelism)
+    size = max(min(wanted, fair_share), wanted // 10, total // _MAX_CUTS, 1)
+    samples = min(_SAMPLES_PER_SEGMENT, size)
+    cuts = (
+        positions.sample(samples / size, seed=0)
+        .withColumn("place", F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position")))
+        .where(f"place % {samples} = 0")
+        .agg(*named(cuts="sort_array(collect_set(position))"))
+    )
+    text, count, key_hashes = cuts.select(
+        F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.key_hash")
+    ).first()
+    if not count:
+        return None
+    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES), count, key_hashes
+
+
+def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
+    """How many of the sorted cuts lie at or before the position, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

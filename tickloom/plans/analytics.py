@@ -1,0 +1,121 @@
+"""Analytics and serving tables on the tick history."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import schemas
+from tickloom.defaults import MINUTE, WATERMARK_SECONDS
+from tickloom.jobs.daily_mart import DailyMart
+from tickloom.jobs.limits import limits_table, recalibrate_limits
+from tickloom.operators import candles, correlation, gold, messages, trends, volume
+from tickloom.plans.common import RELOAD_AT, history_bars, history_ticks, landing_folder, output_lake
+from tickloom.sources.deliveries import deliver_around
+from tickloom.sources.tables import read_table, stream_files, stream_table
+from tickloom.streaming.latest_prices import LatestPrices
+from tickloom.streaming.runner import drain_into
+
+
+def watchlist_ticks(spark: SparkSession, data_dir: str, list_name: str = "core") -> DataFrame:
+    """The stored ticks of the symbols on a watchlist."""
+    watchlist = read_table(spark, data_dir, "watchlists").where(F.col("list_name") == list_name)
+    return messages.filter_symbols(read_table(spark, data_dir, "tick_history"), watchlist).drop("feed", "received_at")
+
+
+def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True open, high, low and close candles at four widths, for charts that zoom."""
+    return candles.candles(history_bars(spark, data_dir))
+
+
+def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily volume-weighted average price, from its one-minute bars."""
+    return candles.daily_vwap(history_bars(spark, data_dir))
+
+
+def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly spread of each symbol's bar prices, with volatile hours flagged."""
+    return candles.hourly_volatility(history_bars(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's five strongest, five weakest and five most traded symbols."""
+    return candles.top_movers(history_ticks(spark, data_dir))
+
+
+def bar_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's change from the symbol's previous bar, and a five-bar moving average."""
+    return trends.price_trend(history_bars(spark, data_dir))
+
+
+def trend_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a symbol's short moving average crosses its long one."""
+    return trends.crossovers(history_bars(spark, data_dir))
+
+
+def smoothed_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast and slow exponential moving averages over each symbol's whole history."""
+    return trends.smoothed_trend(history_bars(spark, data_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's usual volume by time of day, to judge whether a flagged minute is just a busy time."""
+    return volume.intraday_profile(history_ticks(spark, data_dir))
+
+
+def rolling_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose volume is unusual against the symbol's own recent bars, without a hand-set limit."""
+    return volume.rolling_anomalies(history_bars(spark, data_dir))
+
+
+def clipped_volume_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A volume limit per symbol found by repeatedly setting bursts aside, next to the hand-set limit."""
+    limits = volume.clipped_limits(history_bars(spark, data_dir))
+    compared = gold.with_volume_threshold(limits, read_table(spark, data_dir, "volume_thresholds"))
+    return compared.withColumnRenamed("volume_threshold", "current_limit")
+
+
+def approx_volume_limits(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """A stored copy of the limits, recalibrated so that about one bar in a hundred is flagged per symbol."""
+    table = limits_table(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
+    recalibrate_limits(table, history_bars(spark, data_dir))
+    return table.read()
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of symbols whose one-minute returns move strongly with or against each other."""
+    return correlation.return_correlations(history_bars(spark, data_dir))
+
+
+def comoving_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of symbols that move together, so that related alerts can be read as one event."""
+    return correlation.comoving_groups(history_ticks(spark, data_dir), return_correlations(spark, data_dir))
+
+
+def daily_symbol_mart(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, reload_at: datetime = RELOAD_AT
+) -> DataFrame:
+    """A daily serving table per symbol built in two loads, the second restating the days that it changes."""
+    mart = DailyMart(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
+    history = read_table(spark, data_dir, "tick_history")
+    mart.load(history, until=reload_at)
+    mart.load(history)
+    return mart.read()
+
+
+def latest_price_upsert_stream(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, restart_at: datetime = RELOAD_AT
+) -> DataFrame:
+    """A dashboard table with each symbol's newest price, kept by a stream across a restart."""
+    lake = output_lake(spark, output_root)
+    landing, dashboard = landing_folder(lake), LatestPrices(lake)
+    for _ in deliver_around(read_table(spark, data_dir, "tick_history"), "received_at", restart_at, landing):
+        dashboard.start(stream_files(spark, landing, schemas.TICK_HISTORY)).awaitTermination()
+    return dashboard.read()
+
+
+def sliding_vwap_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """A five-minute volume-weighted price per symbol, streamed with a new window every minute."""
+    ticks = candles.good_ticks(stream_table(spark, data_dir, "tick_history"))
+    windows = candles.sliding_vwap(ticks, 5 * MINUTE, MINUTE, WATERMARK_SECONDS)
+    return drain_into(output_lake(spark, output_root), "sliding_vwap", windows)

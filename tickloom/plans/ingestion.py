@@ -1,0 +1,163 @@
+"""The tick topic streamed into the lake, whole or in deliveries with a restart between them."""
+
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom import schemas
+from tickloom.functions.clock import instant, utc_date
+from tickloom.functions.sql import named, utf8_text
+from tickloom.operators import gold, messages
+from tickloom.operators.consumers import PARTITION, log_ends
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_topic
+from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily
+from tickloom.sources.tables import read_table
+from tickloom.streaming.dedup import TickDeduplicator
+from tickloom.streaming.medallion import Medallion
+from tickloom.streaming.progress import ProgressLog
+from tickloom.streaming.runner import append_to_layer, stop_streams, watch_streams
+
+JOIN_AT = datetime(2025, 3, 11, tzinfo=UTC)
+
+
+def medallion_stream_job(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Stream the topic into bronze, silver and gold across a stop and restart, and sum up each layer by date."""
+    lake = output_lake(spark, output_root)
+    topic = landing_topic(lake)
+    job = Medallion(topic, lake, read_table(spark, data_dir, "volume_thresholds"), starting="earliest")
+    for _ in deliver_around(read_table(spark, data_dir, "tick_messages"), "broker_time", restart_at, topic.path):
+        job.run()
+    bronze = lake.bronze.read().selectExpr("'bronze' AS layer", "trade_date", "ticker_key AS ticker")
+    silver = lake.silver.read().selectExpr("'silver' AS layer", "trade_date", "ticker", "volume")
+    bars = lake.gold.read().select(
+        "ticker",
+        *named(
+            layer="'gold'", trade_date=utc_date("window_start"), volume="total_volume", flags="int(is_anomaly IS TRUE)"
+        ),
+    )
+    stored = bronze.unionByName(silver, allowMissingColumns=True).unionByName(bars, allowMissingColumns=True)
+    return stored.groupBy("layer", "trade_date").agg(
+        *named(
+            row_count="count(*)",
+            ticker_count="count(DISTINCT ticker)",
+            total_volume="sum(volume)",
+            anomaly_count="sum(flags)",
+        )
+    )
+
+
+def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Archive every raw message with its broker metadata, for audit and replay."""
+    lake = output_lake(spark, output_root)
+    Medallion(stored_topic(spark, data_dir), lake, starting="earliest", layers=["bronze"]).run()
+    return lake.bronze.read()
+
+
+def silver_ingest_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Parse the topic into the silver table of ticks with a positive price."""
+    lake = output_lake(spark, output_root)
+    Medallion(stored_topic(spark, data_dir), lake, starting="earliest", layers=["silver"]).run()
+    return lake.silver.read().drop(*schemas.column_names(schemas.SILVER_ORIGIN))
+
+
+def gold_bars_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the topic into finished one-minute bars. The newest bars stay open and unwritten."""
+    lake = output_lake(spark, output_root)
+    thresholds = read_table(spark, data_dir, "volume_thresholds")
+    Medallion(stored_topic(spark, data_dir), lake, thresholds, starting="earliest", layers=["gold"]).run()
+    return lake.gold.read()
+
+
+def chained_layers_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream bronze into silver and silver into gold, so that bars hold validated ticks only."""
+    lake = output_lake(spark, output_root)
+    thresholds = read_table(spark, data_dir, "volume_thresholds")
+    Medallion(stored_topic(spark, data_dir), lake, thresholds, starting="earliest", chained=True).run()
+    return lake.gold.read()
+
+
+def gold_late_ticks_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream bars with a restart every day. A late tick counts while its minute is open and is dropped after."""
+    lake = output_lake(spark, output_root)
+    topic = landing_topic(lake)
+    counted = gold.price_bars(messages.timed_ticks(topic.subscribe()), more_measures={"tick_count": "count(*)"})
+    bars = gold.flag_anomalies(counted, read_table(spark, data_dir, "volume_thresholds"))
+    table = lake.layer("gold", f"{schemas.GOLD}, tick_count BIGINT")
+    for _ in deliver_daily(read_table(spark, data_dir, "tick_messages"), "broker_time", topic.path):
+        append_to_layer(bars, table, lake.checkpoint("gold")).awaitTermination()
+    return table.read()
+
+
+def dedup_ticks_stream(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Keep one copy of each tick that was sent more than once, also across a restart."""
+    lake = output_lake(spark, output_root)
+    topic, job = landing_topic(lake), TickDeduplicator(lake)
+    for _ in deliver_around(read_table(spark, data_dir, "tick_messages"), "broker_time", restart_at, topic.path):
+        job.start(topic.subscribe()).awaitTermination()
+    return job.ticks.rows()
+
+
+def subscribe_from_latest_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    starting: str = "latest",
+    join_at: datetime = JOIN_AT,
+    restart_at: datetime = RESTART_AT,
+) -> DataFrame:
+    """Join a running topic at its latest offsets, then restart without skipping what arrived meanwhile."""
+    lake = output_lake(spark, output_root)
+    topic = landing_topic(lake)
+    table = lake.layer(
+        "received", "topic STRING, partition_no BIGINT, offset_no BIGINT, ticker_key STRING, broker_time TIMESTAMP"
+    )
+
+    def start_reader(interval: str | None = None) -> StreamingQuery:
+        received = topic.subscribe(starting, lake.checkpoint("starting_position")).select(
+            *schemas.MESSAGE_ID, *named(ticker_key=utf8_text("msg_key")), "broker_time"
+        )
+        return append_to_layer(received, table, lake.checkpoint("received"), interval)
+
+    log = read_table(spark, data_dir, "tick_messages")
+    ends_at_joining = broadcast_if_small(log_ends(log.where(f"broker_time < {instant(join_at)}")))
+    phase = f"CASE WHEN offset_no < current_offset THEN 0 WHEN broker_time < {instant(restart_at)} THEN 1 ELSE 2 END"
+    arrivals = deliver(log.join(ends_at_joining, PARTITION, "left"), phase, topic.path, count=3)
+    next(arrivals)
+    reader = start_reader(interval="100 milliseconds")
+    try:
+        next(arrivals)
+        reader.processAllAvailable()
+    finally:
+        reader.stop()
+    for _ in arrivals:
+        start_reader().awaitTermination()
+    return table.read()
+
+
+def paced_stream_progress(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, interval: str = "30 seconds", batches: int = 2
+) -> DataFrame:
+    """Work off the topic in paced micro-batches, and record each one's rows, duration, watermark and backlog."""
+    lake = output_lake(spark, output_root)
+    landing = landing_topic(lake)
+    log = read_table(spark, data_dir, "tick_messages")
+    first, last, total = log.selectExpr(
+        "coalesce(unix_micros(min(broker_time)), 0)", "coalesce(unix_micros(max(broker_time)), 0)", "count(*)"
+    ).first()
+    batch_no = f"(unix_micros(broker_time) - {first}) DIV {(last - first) // batches + 1}"
+    job = Medallion(landing, lake, read_table(spark, data_dir, "volume_thresholds"), "earliest", interval)
+    progress, streams = ProgressLog(total), {}
+    try:
+        for landed, _ in enumerate(deliver(log, batch_no, landing.path), start=1):
+            streams = streams or job.start()
+            watch_streams(streams, until=partial(progress.has_seen, streams, landed))
+    finally:
+        stop_streams(streams)
+    return progress.table(spark)

@@ -1,0 +1,43 @@
+"""Models trained on the tick history and applied to it."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.functions.clock import instant
+from tickloom.models.next_minute import AnomalyWarning, VolumeForecast, with_recent_levels
+from tickloom.models.tiers import assign_tiers, behaviour_levels
+from tickloom.models.unusual_bars import NormalBars, standardized_traits
+from tickloom.plans.common import history_bars
+from tickloom.sources.tables import read_table
+from tickloom.workspace import materialize
+
+TRAIN_UNTIL = datetime(2025, 3, 6, tzinfo=UTC)
+
+
+def _earlier_and_later(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    examples = materialize(with_recent_levels(history_bars(spark, data_dir)))
+    return examples.where(f"window_start < {instant(cutoff)}"), examples.where(f"window_start >= {instant(cutoff)}")
+
+
+def volume_forecast_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Learn from earlier bars to predict a symbol's volume in the next minute, and predict the later bars."""
+    earlier, later = _earlier_and_later(spark, data_dir, train_until)
+    return VolumeForecast.fit(earlier).predict(later)
+
+
+def anomaly_warning_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Learn from earlier bars to warn a minute ahead that volume will pass its limit, and score the later bars."""
+    earlier, later = _earlier_and_later(spark, data_dir, train_until)
+    return AnomalyWarning.fit(earlier, read_table(spark, data_dir, "volume_thresholds")).predict(later)
+
+
+def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols sorted into four tiers by volume, price movement and tick rate."""
+    return assign_tiers(behaviour_levels(history_bars(spark, data_dir)))
+
+
+def unusual_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar scored for how unusual its price move, range, volume and tick rate are together."""
+    traits = standardized_traits(history_bars(spark, data_dir))
+    return NormalBars.fit(traits).score(traits)

@@ -1,0 +1,57 @@
+"""Data quality: rejected messages, the alarm on the quality log, and faults in stored ticks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.quality import evaluate_alarm, validate_into_silver
+from tickloom.operators import logs, tick_quality
+from tickloom.plans.common import output_lake
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.runner import drain_into
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Keep the messages that silver rejects, with a reason, and log each so that the alarm can fire."""
+    lake = output_lake(spark, output_root)
+    validate_into_silver(read_table(spark, data_dir, "tick_messages"), lake)
+    return lake.quarantine.read()
+
+
+def quality_alarm_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Turn marked log lines into a failure metric and give the alarm state of every five minutes."""
+    return evaluate_alarm(read_table(spark, data_dir, "log_lines"), output_lake(spark, output_root))
+
+
+def quality_alarm_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Watch the log as a stream and emit the alarm state of each finished period."""
+    states = logs.watched_alarm_states(stream_table(spark, data_dir, "log_lines"))
+    return drain_into(output_lake(spark, output_root), "alarm_states", states)
+
+
+def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time the alarm fired and cleared, so that an incident gives one notification."""
+    return logs.incidents(read_table(spark, data_dir, "log_lines"))
+
+
+def retry_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed vendor calls from the pollers' log, as retries and give-ups by day and cause."""
+    return logs.retry_summary(read_table(spark, data_dir, "log_lines"))
+
+
+def tick_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's ticks per day, scored on the price rule and on the faults that it lets through."""
+    return tick_quality.scorecard(read_table(spark, data_dir, "tick_history"))
+
+
+def price_spike_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong prices, such as misplaced decimal points, that pass validation because they are positive."""
+    return tick_quality.price_spikes(read_table(spark, data_dir, "tick_history"))
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a vendor kept sending the same price for a symbol."""
+    return tick_quality.frozen_prices(read_table(spark, data_dir, "tick_history"))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's hourly median and tail delay between a tick's time and its arrival."""
+    return tick_quality.delay_quantiles(read_table(spark, data_dir, "tick_history"))

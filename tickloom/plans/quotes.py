@@ -1,0 +1,122 @@
+"""From polled quotes to the two topics, and what the failures among them show."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import schemas
+from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
+from tickloom.functions.sql import derive, named, quoted, utf8_text
+from tickloom.jobs.publishing import publish_quotes
+from tickloom.operators import dead_letters, messages, quotes
+from tickloom.plans.common import landing_folder, output_lake
+from tickloom.sources.deliveries import deliver_daily
+from tickloom.sources.layers import Lake
+from tickloom.sources.tables import read_table, stream_files, stream_table
+from tickloom.sources.topics import FileTopic
+from tickloom.streaming.medallion import Medallion
+from tickloom.streaming.recovery import RecoveryTracker
+from tickloom.streaming.routing import QuoteRouter
+from tickloom.streaming.runner import drain_into
+
+
+def _publish(spark: SparkSession, data_dir: str, lake: Lake) -> tuple[FileTopic, FileTopic]:
+    ticks, letters = (FileTopic(spark, lake.path(f"topics/{name}"), name) for name in (TICK_TOPIC, DEAD_LETTER_TOPIC))
+    publish_quotes(read_table(spark, data_dir, "quote_polls"), ticks, letters)
+    return ticks, letters
+
+
+def quote_publish_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish each poll as a tick or as a dead letter with the last good tick, and decode both topics again."""
+    tick_topic, letter_topic = _publish(spark, data_dir, output_lake(spark, output_root))
+    key = named(ticker_key=utf8_text("msg_key"))
+    ticks = messages.with_event_time(messages.parse_ticks(tick_topic.read(), {"source_tag": "source"})).select(
+        "topic", *key, "ticker", "event_time", "price", "day_high", "day_low", "day_open", "volume", "source_tag"
+    )
+    letters = dead_letters.decode_letters(letter_topic.read()).selectExpr(
+        "topic",
+        "ticker_key",
+        "ticker",
+        "failed_at AS event_time",
+        "source_tag",
+        "error_type",
+        "error_message",
+        "retry_count",
+        "last_tick.price AS last_price",
+        "last_time",
+    )
+    return ticks.unionByName(letters, allowMissingColumns=True)
+
+
+def quotes_to_gold_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The system end to end: polls are published, streamed into bronze and silver, and summed up as gold bars."""
+    lake = output_lake(spark, output_root)
+    tick_topic, _ = _publish(spark, data_dir, lake)
+    Medallion(tick_topic, lake, read_table(spark, data_dir, "volume_thresholds"), starting="earliest").run()
+    return lake.gold.read()
+
+
+def republish_tick_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stored ticks written as keyed JSON messages, ready for a topic's ``publish``, to replay past weeks."""
+    outgoing = derive(messages.encode_ticks(read_table(spark, data_dir, "tick_history")), topic=quoted(TICK_TOPIC))
+    outbox = output_lake(spark, output_root).layer_for("outbox", outgoing)
+    outbox.append(outgoing)
+    return outbox.read().select(
+        *named(tick_id="sequence_no", topic="topic", ticker_key=utf8_text("msg_key"), raw_value=utf8_text("msg_value"))
+    )
+
+
+def last_good_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll's route, with its symbol's previous published quote and that quote's age."""
+    return quotes.route_quotes(read_table(spark, data_dir, "quote_polls"))
+
+
+def dead_letters_with_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A record for every failed poll with its real cause, its attempts and the last good tick."""
+    return quotes.to_dead_letter_rows(quotes.failed_polls(read_table(spark, data_dir, "quote_polls")))
+
+
+def dead_letters_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Route a stream of polls with a restart every day, and return the dead letters it wrote."""
+    lake = output_lake(spark, output_root)
+    landing, router = landing_folder(lake), QuoteRouter(lake)
+    for _ in deliver_daily(read_table(spark, data_dir, "quote_polls"), "fetched_at", landing):
+        router.start(stream_files(spark, landing, schemas.POLL)).awaitTermination()
+    return router.dead_letters.rows()
+
+
+def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's hourly successes, failures, retries and time lost to backoff."""
+    return quotes.poll_health(read_table(spark, data_dir, "quote_polls"))
+
+
+def poll_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of failed polls per symbol, with the published prices on either side."""
+    return quotes.outage_runs(read_table(spark, data_dir, "quote_polls"))
+
+
+def dead_letter_triage(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the decoded dead letters for investigation, and sum them up by day, symbol and cause."""
+    letters = dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
+    table = output_lake(spark, output_root).layer_for("dead_letters", letters, ("broker_date",))
+    table.append(letters)
+    return dead_letters.triage(table.read())
+
+
+def outage_sessions_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The dead-letter stream grouped into outages per symbol, each reported once it is over."""
+    letters = dead_letters.placed_letters(stream_table(spark, data_dir, "dead_letter_messages"))
+    return drain_into(output_lake(spark, output_root), "outages", dead_letters.outage_sessions(letters))
+
+
+def dead_letter_recovery_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The dead-letter stream matched with the tick stream: did each failed symbol return within five minutes?"""
+    tracker = RecoveryTracker(output_lake(spark, output_root))
+    letters, ticks = (stream_table(spark, data_dir, name) for name in ("dead_letter_messages", "tick_messages"))
+    tracker.start(letters, ticks).awaitTermination()
+    return tracker.settled.rows()
+
+
+def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a symbol has no valid tick, telling recorded failures from silent losses."""
+    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    letters = dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
+    return dead_letters.coverage_gaps(ticks, letters)

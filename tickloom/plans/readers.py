@@ -1,0 +1,36 @@
+"""The reader groups of the two topics: their lag, their stalls and their restarts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.reader_group import ReaderGroup
+from tickloom.operators import consumers
+from tickloom.plans.common import output_lake
+from tickloom.sources.tables import read_both_topics, read_table
+
+
+def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader group is behind in each partition, and whether a reader is attached."""
+    return consumers.lag_report(read_table(spark, data_dir, "consumer_offsets"), read_both_topics(spark, data_dir))
+
+
+def consumer_lag_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages consumed and produced, and the change in lag, between successive snapshots."""
+    return consumers.lag_change(consumer_lag_report(spark, data_dir))
+
+
+def consumer_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's lag as real messages, bytes and waiting time."""
+    return consumers.backlog_age(consumer_lag_report(spark, data_dir), read_both_topics(spark, data_dir))
+
+
+def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a group made no progress while messages waited, telling stopped readers from stuck ones."""
+    return consumers.stalls(consumer_lag_report(spark, data_dir))
+
+
+def consumer_resume_job(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, group_id: str = "spot-check"
+) -> DataFrame:
+    """Restart a stopped group at its saved offsets, decode its backlog and commit its new positions."""
+    group = ReaderGroup(output_lake(spark, output_root), group_id)
+    return group.resume(read_table(spark, data_dir, "tick_messages"), read_table(spark, data_dir, "consumer_offsets"))

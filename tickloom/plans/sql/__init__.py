@@ -1,0 +1,33 @@
+"""What each named query must return, stated a second time as plain DuckDB SQL over the input tables.
+
+The statements ignore scale on purpose: they are the simple definitions that the tests hold the Spark
+plans to. A line ``-- uses: a, b`` names other statements, here or in ``views``, that one builds on.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def statement_names() -> list[str]:
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def duckdb_sql(name: str) -> str:
+    """One self-contained statement, with everything it uses as common table expressions."""
+    parts: dict[str, str] = {}
+    _gather(name, parts)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _gather(name: str, parts: dict[str, str]) -> None:
+    if name in parts:
+        return
+    view = _FOLDER / "views" / f"{name}.sql"
+    text = (view if view.exists() else _FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used in line.split(", "):
+            _gather(used, parts)
+    parts[name] = text

@@ -1,0 +1,2 @@
+-- uses: dead_letters_with_cause
+SELECT * FROM dead_letters_with_cause

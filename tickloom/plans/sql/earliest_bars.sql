@@ -1,0 +1,3 @@
+-- uses: gold_bars_batch
+SELECT CAST(row_number() OVER (ORDER BY window_start, ticker NULLS FIRST) AS INTEGER) AS bar_no, *
+FROM gold_bars_batch QUALIFY bar_no <= 20

@@ -1,0 +1,3 @@
+-- uses: ticks
+SELECT topic, partition_no, offset_no, ticker, price, day_high, day_low, day_open, volume, time_text, event_time, trade_date
+FROM ticks

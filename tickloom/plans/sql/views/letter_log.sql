@@ -1,0 +1 @@
+SELECT * REPLACE (make_timestamp(epoch_us(broker_time)) AS broker_time) FROM dead_letter_messages

@@ -1,0 +1,2 @@
+-- uses: tick_log, letter_log
+SELECT * FROM tick_log UNION ALL BY NAME SELECT * FROM letter_log

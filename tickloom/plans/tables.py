@@ -1,0 +1,191 @@
+"""The life of stored layers: repairs, earlier states, new columns, exports, compaction and retention."""
+
+import uuid
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import schemas
+from tickloom.defaults import DAY, HOUR, TARGET_FILE_BYTES
+from tickloom.functions.clock import instant, period_number, period_start, plus_seconds, utc_date
+from tickloom.functions.sql import derive, named
+from tickloom.jobs import storage
+from tickloom.jobs.backfill import backfill_silver, replay_bronze
+from tickloom.jobs.catalog import register_layer
+from tickloom.jobs.corrected_gold import CorrectedGold
+from tickloom.jobs.retention import LogArchive
+from tickloom.operators import gold, messages
+from tickloom.operators.messages import TICK_COLUMNS, VALID_PRICE
+from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, topic_bars
+from tickloom.sources.deliveries import deliver_daily
+from tickloom.sources.layers import BY_DATE
+from tickloom.sources.tables import read_table
+from tickloom.sources.versioned import AppendTable, on_dates
+from tickloom.streaming.runner import append_versions
+from tickloom.workspace import materialize
+
+OUTAGE_DATES = (date(2025, 3, 11), date(2025, 3, 12))
+PAST_MOMENT = datetime(2025, 3, 12, 22, 55, tzinfo=UTC)
+
+_DATED_TICK = f"{schemas.TICK}, trade_date DATE"
+
+
+def bronze_replay_backfill(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, missed_dates: tuple[date, ...] = OUTAGE_DATES
+) -> DataFrame:
+    """Repair a silver table that missed some dates by replaying them from the raw archive."""
+    lake = output_lake(spark, output_root)
+    lake.bronze.append(messages.to_bronze(read_table(spark, data_dir, "tick_messages")))
+    lake.silver.append(messages.to_silver(replay_bronze(lake.bronze.read().where(~on_dates(missed_dates)))))
+    backfill_silver(lake, missed_dates)
+    return lake.silver.read().select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "trade_date", "replayed")
+
+
+def bronze_write_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the topic into a versioned bronze day by day, and list every write as an audit trail."""
+    lake = output_lake(spark, output_root)
+    topic, bronze = landing_topic(lake), AppendTable(spark, lake.path("bronze"), schemas.BRONZE, BY_DATE)
+    archived = messages.to_bronze(topic.subscribe())
+    for _ in deliver_daily(read_table(spark, data_dir, "tick_messages"), "broker_time", topic.path):
+        append_versions(archived, bronze, lake.checkpoint("bronze")).awaitTermination()
+    return storage.write_history(bronze, "kafka_timestamp").selectExpr(
+        "version_no AS batch_no",
+        "row_count",
+        "table_rows",
+        "first_time AS first_broker_time",
+        "last_time AS last_broker_time",
+        "written_at",
+        "file_count",
+        "total_bytes",
+    )
+
+
+def silver_as_of_version(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, version_no: int = 5
+) -> DataFrame:
+    """Write silver in one version per half-day of arrival, and read it as it stood after an earlier write."""
+    silver = AppendTable(spark, output_lake(spark, output_root).path("silver"), _DATED_TICK, BY_DATE)
+    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    silver.append_each(ticks, period_number("broker_time", 12 * HOUR))
+    return silver.as_of_version(version_no).select("version_no", *TICK_COLUMNS, "trade_date")
+
+
+def silver_as_of_time(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, moment: datetime = PAST_MOMENT
+) -> DataFrame:
+    """Write silver at the end of each day, and show what it knew about each symbol at a past moment."""
+    path = output_lake(spark, output_root).path("silver")
+    silver = AppendTable(spark, path, f"{_DATED_TICK}, event_time TIMESTAMP", BY_DATE)
+    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    next_midnight = plus_seconds(period_start("broker_time", DAY), DAY)
+    silver.append_each(ticks, period_number("broker_time", DAY), clock=next_midnight)
+    return silver.as_of_time(moment).groupBy("trade_date", "ticker").agg(
+        *named(
+            tick_count="count(*)",
+            total_volume="sum(volume)",
+            last_event_time="max(event_time)",
+            last_write_time="max(written_at)",
+        )
+    )
+
+
+def silver_schema_evolution(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, widen_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Add the vendor and currency to a live silver table without rewriting it. Older rows read them as null."""
+    lake = output_lake(spark, output_root)
+    log = read_table(spark, data_dir, "tick_messages")
+    added = {"source_tag": "source", "currency": "currency"}
+    narrow = messages.valid_ticks(log.where(f"broker_time < {instant(widen_at)}"))
+    wide = messages.valid_ticks(log.where(f"broker_time >= {instant(widen_at)}"), added)
+    lake.layer("silver", _DATED_TICK, BY_DATE).append(narrow.select(*TICK_COLUMNS, "trade_date"))
+    widened = lake.layer("silver", f"{_DATED_TICK}, source_tag STRING, currency STRING", BY_DATE)
+    widened.append(wide.select(*TICK_COLUMNS, "trade_date", *added))
+    return widened.read_evolved()
+
+
+def silver_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Copy silver to a plain Parquet folder that other tools can read, and account for what was copied."""
+    lake = output_lake(spark, output_root)
+    lake.silver.append(messages.to_silver(messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))))
+    export = storage.export_parquet(lake.silver, lake.path("silver_export"))
+    return export.read().groupBy("trade_date", "ticker").agg(
+        *named(row_count="count(*)", lowest_price="min(price)", highest_price="max(price)", total_volume="sum(volume)")
+    )
+
+
+def gold_compaction(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store gold hour by hour, as a stream would, then rewrite the many small files as a few large ones."""
+    lake = output_lake(spark, output_root)
+    storage.append_in_parts(lake.gold, topic_bars(spark, data_dir), period_number("window_start", HOUR))
+    compacted = storage.compact(lake.gold, lake.path("gold_compacted"), ["ticker", "window_start"], target_bytes)
+    files_before, files_after = (storage.data_files(layer).count() for layer in (lake.gold, compacted))
+    return derive(compacted.read(), files_before=f"{files_before}L", files_after=f"{files_after}L")
+
+
+def gold_late_merge(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, merge_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Correct gold with the messages that came later: replace the bars they touch and insert new ones."""
+    table = CorrectedGold(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
+    log = read_table(spark, data_dir, "tick_messages")
+    table.merge(log, until=merge_at)
+    table.merge(log)
+    return table.changes_since(merge_at)
+
+
+def _silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of both layers from one parse of the topic."""
+    parsed = messages.with_event_time(messages.parse_ticks(read_table(spark, data_dir, "tick_messages")))
+    ticks = materialize(parsed.select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "event_time", "trade_date"))
+    bars = gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
+    return messages.to_silver(ticks.where(VALID_PRICE)), bars
+
+
+def layer_file_stats(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the three layers and report their rows, files and bytes, to find small-file trouble."""
+    lake = output_lake(spark, output_root)
+    silver_rows, bars = _silver_and_gold(spark, data_dir)
+    lake.bronze.append(messages.to_bronze(read_table(spark, data_dir, "tick_messages")))
+    lake.silver.append(silver_rows)
+    lake.gold.append(bars)
+    return storage.layer_stats({"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold})
+
+
+def layer_catalog_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    first_until: date = RESTART_AT.date(),
+    prefix: str | None = None,
+) -> DataFrame:
+    """Register stored silver and gold for SQL, add later dates, discover again and count by table name.
+
+    The tables are called ``<prefix>_silver`` and ``<prefix>_gold``; without a prefix, each run takes a new one.
+    """
+    lake = output_lake(spark, output_root)
+    prefix = prefix or f"lake_{uuid.uuid4().hex[:12]}"
+    names = {"silver": f"{prefix}_silver", "gold": f"{prefix}_gold"}
+    silver_rows, bars = _silver_and_gold(spark, data_dir)
+    for is_early in ("IS TRUE", "IS NOT TRUE"):
+        lake.silver.append(silver_rows.where(f"(trade_date < DATE'{first_until}') {is_early}"))
+        lake.gold.append(bars.where(f"({utc_date('window_start')} < DATE'{first_until}') {is_early}"))
+        register_layer(lake.silver, names["silver"])
+        register_layer(lake.gold, names["gold"])
+    return spark.sql(
+        f"""SELECT 'silver' AS layer, trade_date, ticker, count(*) AS row_count, sum(volume) AS total_volume
+            FROM IDENTIFIER(:silver) GROUP BY ALL
+            UNION ALL
+            SELECT 'gold', {utc_date('window_start')}, ticker, count(*), sum(total_volume)
+            FROM IDENTIFIER(:gold) GROUP BY ALL""",
+        args=names,
+    )
+
+
+def log_retention_purge(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the quality log, enforce its 30-day retention and report what was removed."""
+    archive = LogArchive(output_lake(spark, output_root))
+    archive.store(read_table(spark, data_dir, "log_lines"))
+    return archive.purge()

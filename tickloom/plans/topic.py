@@ -1,0 +1,75 @@
+"""Batch queries on the stored topics: parsed ticks, gold bars and audits of the log."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import schemas
+from tickloom.operators import gold, messages, topic_audit
+from tickloom.plans.common import topic_bars
+from tickloom.sources.tables import read_both_topics, read_table
+
+
+def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as a typed tick with event time and trade date. Bad payloads give nulls."""
+    ticks = messages.with_event_time(messages.parse_ticks(read_table(spark, data_dir, "tick_messages")))
+    return ticks.select(*schemas.MESSAGE_ID, *messages.TICK_COLUMNS, "event_time", "trade_date")
+
+
+def first_messages(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The first messages of the topic, to check that data flows."""
+    return messages.first_messages(read_table(spark, data_dir, "tick_messages"), count)
+
+
+def gold_bars_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols traded unusual volume, minute by minute: all bars of the stored messages."""
+    return topic_bars(spark, data_dir)
+
+
+def earliest_bars(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The leading gold bars in time order."""
+    return gold.earliest_bars(topic_bars(spark, data_dir), count)
+
+
+def gold_validation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold bars that include ticks which silver rejects, and what validation would change in them."""
+    ticks = messages.timed_ticks(read_table(spark, data_dir, "tick_messages"))
+    return gold.validation_drift(ticks, read_table(spark, data_dir, "volume_thresholds"))
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent flagged minutes joined into episodes, with the price before and after each."""
+    return gold.anomaly_episodes(topic_bars(spark, data_dir))
+
+
+def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How keys load the partitions, and which keys are split across partitions."""
+    return topic_audit.partition_profile(read_table(spark, data_dir, "tick_messages"))
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str, min_percent: int = 10) -> DataFrame:
+    """The few keys that dominate each partition, as candidates for spreading the load."""
+    return topic_audit.hot_keys(read_table(spark, data_dir, "tick_messages"), min_percent)
+
+
+def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct symbols and payloads per hour, day and overall, to spot lost coverage or mass resends."""
+    return topic_audit.active_symbols(read_table(spark, data_dir, "tick_messages"))
+
+
+def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the offsets of both topics, to check that no message was lost."""
+    return topic_audit.offset_gaps(read_both_topics(spark, data_dir))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that payloads carry each day, to catch what the fixed tick schema loses."""
+    return topic_audit.schema_drift(read_table(spark, data_dir, "tick_messages"))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message accounted for by day: what reaches silver and gold, changes date, or was sent twice."""
+    return topic_audit.reconcile_layers(read_table(spark, data_dir, "tick_messages"))
+
+
+def tick_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks and bars each watermark delay would lose at worst, to choose the delay for gold."""
+    return topic_audit.lateness_profile(read_table(spark, data_dir, "tick_messages"))

@@ -1,0 +1,114 @@
+"""Folders on any Hadoop file system, and Parquet writes that appear whole or not at all.
+
+Rows are written to a hidden staging folder and then renamed into place. Nothing is overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.functions.sql import derive
+from tickloom.session import PARQUET_SETTINGS, default_settings
+
+
+class Folder:
+    """A path with the few metadata operations that Spark's readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
+    def is_mounted(self) -> bool:
+        """Whether the path is on a disk of the operating system rather than in HDFS or an object store."""
+        return self._file_system.getUri().getScheme() == "file"
+
+    def names(self) -> list[str]:
+        """The entries that readers see, sorted; none if the folder is absent."""
+        if not self.exists():
+            return []
+        entries = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the entries called ``label=<number>``, in ascending order."""
+        prefix = f"{label}="
+        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+
+    def make(self) -> Folder:
+        self._file_system.mkdirs(self._location)
+        return self
+
+    def new_child(self, name: str) -> OwnFolder:
+        """Make a folder that did not exist before."""
+        child = OwnFolder(self.spark, f"{self.path}/{name}")
+        if child.exists():
+            raise FileExistsError(child.path)
+        child.make()
+        return child
+
+    def temporary_child(self, name: str) -> OwnFolder:
+        """Make a new folder that lasts until the application ends."""
+        child = self.new_child(name)
+        self._file_system.deleteOnExit(child._location)
+        return child
+
+    @contextmanager
+    def staging(self) -> Iterator[OwnFolder]:
+        """A new hidden folder. Whatever has not been moved out of it is discarded afterwards."""
+        staged = self.new_child(f"_staging-{uuid.uuid4().hex}")
+        try:
+            yield staged
+        finally:
+            staged.discard()
+
+
+class OwnFolder(Folder):
+    """A folder that this run made. Only such folders can be moved or removed."""
+
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
+    def move_to(self, target: Folder) -> OwnFolder:
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+        return OwnFolder(self.spark, target.path)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append") -> None:
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+
+
+@contextmanager
+def staged_parts(
+    rows: DataFrame, part_no: str, parent: Folder, partition_by: Sequence[str] = ()
+) -> Iterator[dict[int, OwnFolder]]:
+    """Split rows by an integer expression in one pass, and give each part's folder, in ascending order."""
+    with parent.staging() as staged:
+        write_parquet(derive(rows, part_no=part_no), staged.path, ["part_no", *partition_by])
+        yield {number: staged / f"part_no={number}" for number in staged.numbered("part_no")}
