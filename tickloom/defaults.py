@@ -9,9 +9,12 @@ TICK_TOPIC = "stock_prices"
 DEAD_LETTER_TOPIC = "stock_prices_dead_letter"
 TOPIC_PARTITIONS = 3
 
-# Gold bars: their width, how long they wait for late ticks, and the limit of an unlisted symbol.
+# Gold bars: their width, and how long they wait for late ticks.
 BAR_SECONDS = MINUTE
 WATERMARK_SECONDS = 2 * MINUTE
+
+# Volume per bar above which a symbol is flagged: for a job without a limits table, and for any unlisted symbol.
+VOLUME_LIMITS = {"AAPL": 3_000_000, "GOOGL": 2_000_000, "MSFT": 3_000_000, "AMZN": 2_500_000, "TSLA": 4_000_000}
 VOLUME_LIMIT = 1_000_000
 
 # How often a poller calls its vendor, and the labels of a poll that came back without a price.

@@ -4,7 +4,7 @@ _STRICT = "map('allowSingleQuotes', 'false')"
 _LOSSLESS = (
     "map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')"
 )
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
 
 
 def json_documents(text: str, object_type: str) -> str:
@@ -33,19 +33,28 @@ def text_field(payload: str, name: str, text: str) -> str:
 
 
 def tag_strings(text: str) -> str:
-    """JSON text with ``s`` put before the content of every string, field names included.
+    """JSON text in which every string, field names included, starts with a space.
 
-    Read as ``MAP<STRING, STRING>``, each value then shows its written type: see ``tagged_type``.
+    A space after each quote is harmless after a closing one. Read as ``MAP<STRING, STRING>``, every
+    value then shows its written type in its first character: see ``type_code``.
     """
-    return f"""regexp_replace({text}, r'{_JSON_STRING}', '"s$1"')"""
+    return f"""replace({text}, '"', '" ')"""
 
 
-def tagged_type(value: str) -> str:
-    """The JSON type of a value that was read from ``tag_strings`` text."""
-    return f"""CASE coalesce(left({value}, 1), 'n')
-        WHEN 's' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-    END"""
+def untagged(string: str) -> str:
+    """A string that was read from ``tag_strings`` text, as it was written."""
+    return f"""replace(substr({string}, 2), '" ', '"')"""
+
+
+def type_code(value: str) -> str:
+    """A small number for the JSON type of a value that was read from ``tag_strings`` text."""
+    return f"instr('{''.join(_TYPE_BY_INITIAL)}', coalesce(left({value}, 1), 'n'))"
+
+
+def type_name(code: str) -> str:
+    """The JSON type that a ``type_code`` stands for."""
+    names = ", ".join(f"'{name}'" for name in ["number", *_TYPE_BY_INITIAL.values()])
+    return f"array({names})[{code}]"
 
 
 def json_bytes(struct: str) -> str:

@@ -184,3 +184,19 @@ def stalls(report: DataFrame, min_snapshots: int = 3) -> DataFrame:
             cause="CASE attached WHEN 0 THEN 'stopped' WHEN row_count THEN 'stuck' ELSE 'mixed' END",
         ),
     )
+
+
+def position_faults(report: DataFrame) -> DataFrame:
+    """The readings at which a group went back and so reads messages twice, or stands past the log and skips some."""
+    reader = ["group_id", *PARTITION]
+    committed = report.where("current_offset IS NOT NULL").select(*_READING, "current_offset", "offset_lag")
+    by_reader = Sequences.by_time(materialize(committed), reader, ["snapshot_time"], step_seconds=1).borrow(before=1)
+    traced = by_reader.extend(previous_offset=F.lag("current_offset").over(by_reader.window))
+    measured = traced.table().select(
+        *_READING,
+        "current_offset",
+        *named(
+            rewound_offsets="greatest(previous_offset - current_offset, 0)", skipped_offsets="greatest(-offset_lag, 0)"
+        ),
+    )
+    return measured.where("rewound_offsets > 0 OR skipped_offsets > 0")

@@ -125,14 +125,19 @@ def to_quarantine(judged: DataFrame) -> DataFrame:
     )
 
 
-def to_failure_log(quarantined: DataFrame, clock: str = NOW, marker: str = FAILURE_MARKER) -> DataFrame:
-    """One log line per rejected message, worded so that the quality alarm counts it."""
-    message = (
-        f"format_string('%s reason=%s topic=%s partition=%d offset=%d', {quoted(marker)}, "
-        "reason, topic, partition_no, offset_no)"
-    )
+def to_failure_log(quarantined: DataFrame, marker: str = FAILURE_MARKER) -> DataFrame:
+    """One log line per rejected message, worded so that the quality alarm counts it.
+
+    A line is dated by its message's arrival at the broker, so a replay blames the period that was at fault.
+    """
+    wording = "%s reason=%s topic=%s partition=%d offset=%d"
     return quarantined.select(
-        *named(log_id="xxhash64(topic, partition_no, offset_no)", log_time=clock, log_stream="'silver'", message=message)
+        *named(
+            log_id="xxhash64(topic, partition_no, offset_no)",
+            log_time="broker_time",
+            log_stream="'silver'",
+            message=f"format_string('{wording}', {quoted(marker)}, reason, topic, partition_no, offset_no)",
+        )
     )
 
 

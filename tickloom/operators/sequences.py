@@ -16,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MINUTE
 from tickloom.functions.clock import period_number, plus_seconds
-from tickloom.functions.sql import derive, named
+from tickloom.functions.sql import derive, named, quoted
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 SEGMENT = "_segment"
@@ -29,7 +29,7 @@ SEGMENT = "_segment"
 _SEGMENT_ROWS = 250_000
 _MAX_CUTS = 65_536
 _SAMPLES_PER_SEGMENT = 16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
 
 Aggregate = Callable[[str], Column]
 
@@ -92,13 +92,19 @@ class Sequences:
         """
         key_hash = f"xxhash64({', '.join(['0', *keys])})"
         position = f"struct({key_hash} AS key_hash, {', '.join(order)})"
-        found = _cut_points((rows if source is None else source).select(*named(position=position)))
-        if found is None:
-            return cls(derive(rows, _segment="0", _borrowed="false"), keys, order, is_cut=None)
-        cuts, cut_count, key_hashes = found
-        is_cut = f"{key_hash} IN ({', '.join(f'{value}L' for value in key_hashes)})"
-        segment = F.when(F.expr(is_cut), _cuts_passed(F.expr(position), cuts, cut_count)).otherwise(0)
-        return cls(rows.withColumns({SEGMENT: segment, "_borrowed": F.lit(False)}), keys, order, is_cut)
+        positions = (rows if source is None else source).select(*named(position=position))
+        cuts = _cut_points(positions)
+        located = derive(rows, _segment="0", _borrowed="false")
+        if not cuts:
+            return cls(located, keys, order, is_cut=None)
+        # A binary search with one projection per step, which unlike a lambda stays in generated code.
+        located, kind = derive(located, _position=position), positions.schema["position"].dataType.simpleString()
+        for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+            probes = quoted(f"[{','.join(cut.as_json for cut in cuts[stride - 1 :: 2 * stride])}]")
+            probe = f"get(from_json({probes}, 'ARRAY<{kind}>', {_EXACT_TIMES}), _segment)"
+            located = derive(located, _segment=f"2 * _segment + if({probe} <= _position, 1, 0)")
+        cut_keys = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
+        return cls(located.drop("_position"), keys, order, is_cut=f"{key_hash} IN ({cut_keys})")
 
     @property
     def window(self) -> WindowSpec:
@@ -161,13 +167,14 @@ class Sequences:
             }
         )
         single_rows = derive(marked, **ends, **{name: value for name, (_, value) in totals.items()})
-        pieces = _join_pieces(single_rows, [*self.keys, SEGMENT], self.order, track, continues, combiners)
+        # At most two pieces of a segment touch a cut. Only those can still grow by meeting other segments.
+        touches_cut = "(_opens OR _closes)"
+        rule = _RunRule(track, continues, f"{touches_cut} OR ({keep})", combiners)
+        pieces = rule.join(single_rows, [*self.keys, SEGMENT], self.order)
         if self.is_cut:
-            # At most two pieces of a segment touch a cut. Only those meet the key's other segments.
-            wanted = pieces.where(f"_opens OR _closes OR ({keep})")
-            placed = derive(wanted, _within="CASE WHEN NOT (_opens OR _closes) THEN _segment END", _piece="_run")
-            groups, order = [*self.keys, "_within"], [SEGMENT, "_piece"]
-            pieces = _join_pieces(placed, groups, order, track, f"_opens AND ({continues})", combiners)
+            placed = derive(pieces, _within=f"CASE WHEN NOT {touches_cut} THEN _segment END", _piece="_run")
+            across_cuts = replace(rule, continues=f"_opens AND ({continues})")
+            pieces = across_cuts.join(placed, [*self.keys, "_within"], [SEGMENT, "_piece"])
         return pieces.where(keep).select(*self.keys, *ends, *totals)
 
     def _own_rows(self) -> DataFrame:
@@ -188,67 +195,53 @@ class Sequences:
         return lent.drop("_place", "_reached")
 
 
-def _join_pieces(
-    pieces: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    track: Sequence[str],
-    continues: str,
-    combiners: Mapping[str, Aggregate],
-) -> DataFrame:
-    """Join neighbouring pieces of runs wherever the first row of one continues the last row of the other."""
-    window = Window.partitionBy(*groups).orderBy(*order)
-    first_row, last_row = (
-        F.expr(f"struct({', '.join(f'{end}_{column} AS {column}' for column in track)})") for end in ("first", "last")
-    )
-    starts_run = F.expr(f"count_if(NOT coalesce({continues}, false))")
-    return (
-        pieces.withColumns({"before": F.lag(last_row).over(window), "after": first_row})
-        .withColumns(
+@dataclass(frozen=True)
+class _RunRule:
+    """When a piece of a run continues another, how their totals combine, and which results are worth keeping."""
+
+    track: Sequence[str]
+    continues: str
+    keep: str
+    combiners: Mapping[str, Aggregate]
+
+    def join(self, pieces: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Join neighbouring pieces wherever the first row of one continues the last row of the other."""
+        window = Window.partitionBy(*groups).orderBy(*order)
+        paired = pieces.withColumns({"before": F.lag(self._end("last")).over(window), "after": self._end("first")})
+        numbered = derive(paired, _starts=f"NOT coalesce({self.continues}, false)").withColumns(
             {
-                "_run": starts_run.over(window.rowsBetween(Window.unboundedPreceding, 0)),
-                "_place": F.row_number().over(window),
+                "_run": F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)),
+                "_ends": F.lead("_starts", default=True).over(window),
             }
         )
-        .groupBy(*groups, "_run")
-        .agg(
-            *named(**{f"first_{column}": f"min_by(first_{column}, _place)" for column in track}),
-            *named(**{f"last_{column}": f"max_by(last_{column}, _place)" for column in track}),
-            *[combine(name).alias(name) for name, combine in combiners.items()],
+        # Most pieces are a whole run already, and can be judged without the cost of a group.
+        joined = numbered.where(f"NOT (_starts AND _ends) OR {self.keep}").groupBy(*groups, "_run").agg(
+            *named(**{f"first_{column}": f"max(first_{column}) FILTER (WHERE _starts)" for column in self.track}),
+            *named(**{f"last_{column}": f"max(last_{column}) FILTER (WHERE _ends)" for column in self.track}),
+            *[combine(name).alias(name) for name, combine in self.combiners.items()],
         )
-    )
+        return joined.where(self.keep)
+
+    def _end(self, end: str) -> Column:
+        return F.expr(f"struct({', '.join(f'{end}_{column} AS {column}' for column in self.track)})")
 
 
-def _cut_points(positions: DataFrame) -> tuple[Column, int, list[int]] | None:
-    """Sorted cut positions as a constant, their number and the keys they cut; ``None`` if no key is large.
+def _cut_points(positions: DataFrame) -> list[Row]:
+    """The sorted positions at which to cut, each as its ``key_hash`` and ``as_json``; none if no key is large.
 
-    The sample only places the cuts. Its size follows ``_MAX_CUTS``, not the size of the table.
+    The sample only places the cuts. There are about ``_MAX_CUTS`` at most, whatever the size of the table.
     """
     total, wanted = positions.count(), segment_rows(positions)
     if total <= wanted:
-        return None
+        return []
     fair_share = total // (4 * positions.sparkSession.sparkContext.defaultParallelism)
     size = max(min(wanted, fair_share), wanted // 10, total // _MAX_CUTS, 1)
     samples = min(_SAMPLES_PER_SEGMENT, size)
-    cuts = (
+    return (
         positions.sample(samples / size, seed=0)
         .withColumn("place", F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position")))
         .where(f"place % {samples} = 0")
-        .agg(*named(cuts="sort_array(collect_set(position))"))
+        .orderBy("position")
+        .select("position.key_hash", *named(as_json=f"to_json(position, {_EXACT_TIMES})"))
+        .collect()
     )
-    text, count, key_hashes = cuts.select(
-        F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.key_hash")
-    ).first()
-    if not count:
-        return None
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES), count, key_hashes
-
-
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

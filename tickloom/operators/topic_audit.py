@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.defaults import BAR_SECONDS, DAY, HOUR
-from tickloom.functions.clock import period_number, period_start, utc_date
-from tickloom.functions.payloads import tag_strings, tagged_type
+from tickloom.defaults import BAR_SECONDS, DAY, HOUR, WATERMARK_SECONDS
+from tickloom.functions.clock import micros_between, period_number, period_start, plus_seconds, utc_date
+from tickloom.functions.payloads import tag_strings, type_code, type_name, untagged
 from tickloom.functions.sql import derive, named, utf8_text
 from tickloom.operators.consumers import PARTITION
 from tickloom.operators.joins import broadcast_if_small
@@ -66,17 +66,16 @@ def active_symbols(messages: DataFrame) -> DataFrame:
     hours = messages.groupBy(*named(hour_start=period_start("broker_time", HOUR))).agg(
         *named(message_count="count(*)", keys=sketch("msg_key"), payloads=sketch("msg_value"))
     )
-    grains = hours.selectExpr(
-        "*",
-        f"stack(3, 'hour', hour_start, 'day', {period_start('hour_start', DAY)}, 'all', NULL) AS (grain, period_start)",
+    estimates = named(
+        message_count="coalesce(sum(message_count), 0)",
+        distinct_keys="hll_sketch_estimate(hll_union_agg(keys))",
+        distinct_payloads="hll_sketch_estimate(hll_union_agg(payloads))",
     )
-    return grains.groupBy("grain", "period_start").agg(
-        *named(
-            message_count="sum(message_count)",
-            distinct_keys="hll_sketch_estimate(hll_union_agg(keys))",
-            distinct_payloads="hll_sketch_estimate(hll_union_agg(payloads))",
-        )
+    periods = hours.selectExpr(
+        "*", f"stack(2, 'hour', hour_start, 'day', {period_start('hour_start', DAY)}) AS (grain, period_start)"
     )
+    overall = hours.select(*named(grain="'all'", period_start="timestamp(NULL)"), *estimates)
+    return periods.groupBy("grain", "period_start").agg(*estimates).unionByName(overall)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -139,14 +138,14 @@ def schema_drift(messages: DataFrame, declared: str = schemas.TICK_PAYLOAD) -> D
             *named(
                 broker_date=utc_date("broker_time"),
                 names="map_keys(payload)",
-                types=f"transform(map_values(payload), value -> {tagged_type('value')})",
+                types=f"transform(map_values(payload), value -> {type_code('value')})",
             )
         )
         .agg(*named(shape_count="count(*)"))
     )
     fields = derive(shapes, name="explode(array_distinct(names))")
-    type_of_last_use = "element_at(types, CAST(-array_position(reverse(names), name) AS INT))"
-    counts = fields.groupBy("broker_date", *named(field_name="substr(name, 2)", json_type=type_of_last_use)).agg(
+    last_type = type_name("element_at(types, CAST(-array_position(reverse(names), name) AS INT))")
+    counts = fields.groupBy("broker_date", *named(field_name=untagged("name"), json_type=last_type)).agg(
         *named(message_count="sum(shape_count)")
     )
     return counts.withColumn("is_declared", F.col("field_name").isin(schemas.column_names(declared)))
@@ -200,3 +199,48 @@ def lateness_profile(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELA
     return per_delay.groupBy("broker_date", "delay_seconds").agg(
         *named(tick_count="sum(ticks)", lost_ticks="sum(lost[place])", bars_affected="count_if(lost[place] > 0)")
     )
+
+
+def closing_delays(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """When each minute's bars could first be written, and how long after the minute's end that is.
+
+    Only a later tick moves the watermark, so the last minutes of a session wait for the next session.
+    A tick closes every minute up to some last one; walking from new to old finds each minute's first closer.
+    """
+    own_bar = period_number("event_time", BAR_SECONDS)
+    last_closed = f"{period_number(plus_seconds('event_time', -delay_seconds), BAR_SECONDS)} - 1"
+    arrivals = timed_ticks(messages).groupBy(*named(own_bar=own_bar, last_closed=last_closed)).agg(
+        *named(ticks="count(*)", first_arrival="min(broker_time)")
+    )
+    minutes = (
+        arrivals.selectExpr("stack(2, -own_bar, ticks, NULL, -last_closed, 0L, first_arrival) AS (countdown, ticks, at)")
+        .groupBy("countdown")
+        .agg(*named(tick_count="sum(ticks)", at="min(at)"))
+    )
+    closed = Sequences.by_number(materialize(minutes), [], ["countdown"]).running(closed_at=(F.min, "at")).table()
+    start = f"timestamp_seconds(-countdown * {BAR_SECONDS})"
+    return closed.where("tick_count > 0").select(
+        *named(window_start=start),
+        "tick_count",
+        "closed_at",
+        *named(wait_micros=micros_between(plus_seconds(start, BAR_SECONDS), "closed_at")),
+    )
+
+
+def key_order(messages: DataFrame) -> DataFrame:
+    """Per partition and key: how many ticks come after a newer one, and how many name another symbol.
+
+    Keying by symbol is meant to let a reader take each key's ticks in offset order. This shows where it cannot.
+    """
+    keys = [*PARTITION, "ticker_key"]
+    keyed = derive(timed_ticks(messages), ticker_key=utf8_text("msg_key"))
+    ticks = materialize(keyed.selectExpr(*keys, "offset_no", "event_time", "NOT ticker <=> ticker_key AS is_miskeyed"))
+    traced = Sequences.by_number(ticks, keys, ["offset_no"]).running(newest=(F.max, "event_time"))
+    return traced.table().groupBy(*keys).agg(
+        *named(
+            tick_count="count(*)",
+            overtaken_ticks="count_if(event_time < newest)",
+            max_behind_micros=f"max({micros_between('event_time', 'newest')})",
+            miskeyed_ticks="count_if(is_miskeyed)",
+        )
+    )

@@ -11,6 +11,7 @@ from tickloom.functions.prices import price_micros
 from tickloom.functions.sql import derive, named
 from tickloom.operators.candles import bars_by_symbol
 from tickloom.operators.sequences import SEGMENT
+from tickloom.workspace import materialize
 
 SMOOTHING_SPANS = {"fast_avg": 12, "slow_avg": 26}
 
@@ -90,7 +91,7 @@ def smoothed_trend(bars: DataFrame, spans: Mapping[str, int] = SMOOTHING_SPANS)
         name: F.expr(f"sum({1 - decay}D * close_price / pow({decay}D, step))").over(so_far) * F.pow(decay, "step")
         for name, decay in decays.items()
     }
-    local = by_symbol.extend(step=F.row_number().over(by_symbol.window)).extend(**own_shares).rows
+    local = materialize(by_symbol.extend(step=F.row_number().over(by_symbol.window)).extend(**own_shares).rows)
     averages = {
         name: f"if(bars_before + step = 1, close_price, {name} + {name}_carried * pow({decay}D, step))"
         for name, decay in decays.items()

@@ -36,9 +36,14 @@ def stored_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     return FileTopic(spark, table_path(data_dir, "tick_messages"))
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tick messages, on all cores."""
+    return stored_topic(spark, data_dir).spread(read_table(spark, data_dir, "tick_messages"))
+
+
 def topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold bars of all stored messages."""
-    ticks = messages.timed_ticks(read_table(spark, data_dir, "tick_messages"))
+    ticks = messages.timed_ticks(messages_to_parse(spark, data_dir))
     return gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.quality import evaluate_alarm, validate_into_silver
 from tickloom.operators import logs, tick_quality
-from tickloom.plans.common import output_lake
+from tickloom.plans.common import output_lake, stored_topic
 from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.medallion import QUALITY_LAYERS, Medallion
 from tickloom.streaming.runner import drain_into
 
 
@@ -27,6 +28,13 @@ def quality_alarm_stream(spark: SparkSession, data_dir: str, output_root: str |
     return drain_into(output_lake(spark, output_root), "alarm_states", states)
 
 
+def rejection_alarm_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """From bad message to alarm: stream rejections into the quarantine and the quality log, then judge that log."""
+    lake = output_lake(spark, output_root)
+    Medallion(stored_topic(spark, data_dir), lake, starting="earliest", layers=QUALITY_LAYERS).run()
+    return evaluate_alarm(lake.quality_log.read(), lake)
+
+
 def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time the alarm fired and cleared, so that an incident gives one notification."""
     return logs.incidents(read_table(spark, data_dir, "log_lines"))

@@ -7,7 +7,7 @@ from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
 from tickloom.functions.sql import derive, named, quoted, utf8_text
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.operators import dead_letters, messages, quotes
-from tickloom.plans.common import landing_folder, output_lake
+from tickloom.plans.common import landing_folder, messages_to_parse, output_lake, stored_topic
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import read_table, stream_files, stream_table
@@ -64,6 +64,11 @@ def republish_tick_history(spark: SparkSession, data_dir: str, output_root: str
     )
 
 
+def normalized_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good polls as typed ticks, ready to be added to the tick history without a trip through the topic."""
+    return quotes.normalize_quotes(read_table(spark, data_dir, "quote_polls"))
+
+
 def last_good_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll's route, with its symbol's previous published quote and that quote's age."""
     return quotes.route_quotes(read_table(spark, data_dir, "quote_polls"))
@@ -110,13 +115,13 @@ def outage_sessions_stream(spark: SparkSession, data_dir: str, output_root: str
 def dead_letter_recovery_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The dead-letter stream matched with the tick stream: did each failed symbol return within five minutes?"""
     tracker = RecoveryTracker(output_lake(spark, output_root))
-    letters, ticks = (stream_table(spark, data_dir, name) for name in ("dead_letter_messages", "tick_messages"))
-    tracker.start(letters, ticks).awaitTermination()
+    letters, ticks = stream_table(spark, data_dir, "dead_letter_messages"), stored_topic(spark, data_dir)
+    tracker.start(letters, ticks.spread(ticks.subscribe())).awaitTermination()
     return tracker.settled.rows()
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a symbol has no valid tick, telling recorded failures from silent losses."""
-    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
     letters = dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
     return dead_letters.coverage_gaps(ticks, letters)

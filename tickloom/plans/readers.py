@@ -28,6 +28,11 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stalls(consumer_lag_report(spark, data_dir))
 
 
+def consumer_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a group's position went back or lies past the log, so that it repeats or skips messages."""
+    return consumers.position_faults(consumer_lag_report(spark, data_dir))
+
+
 def consumer_resume_job(
     spark: SparkSession, data_dir: str, output_root: str | None = None, group_id: str = "spot-check"
 ) -> DataFrame:

@@ -1,0 +1,2 @@
+-- uses: ticks
+SELECT topic, partition_no, offset_no, ticker_key, price, time_text FROM ticks

@@ -1,0 +1,7 @@
+-- uses: ticks
+WITH rejections AS (SELECT time_bucket(INTERVAL 5 MINUTE, broker_time) AS period_start, offset_no FROM ticks WHERE NOT is_valid)
+SELECT period_start, period_start + INTERVAL 5 MINUTE AS period_end, count(offset_no) AS failure_count,
+       CASE WHEN count(offset_no) > 0 THEN 'ALARM' ELSE 'OK' END AS alarm_state
+FROM (SELECT unnest(generate_series(min(period_start), max(period_start), INTERVAL 5 MINUTE)) AS period_start FROM rejections)
+LEFT JOIN rejections USING (period_start)
+GROUP BY period_start

@@ -11,13 +11,25 @@ from pyspark.sql import SparkSession
 # Spark's default, INT96, has no usable statistics, so time filters could not skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Stream state on the executors' disks instead of their heaps. It must be chosen before a stream's first start.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    base = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    base = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+    }
     return builder.config(map={**base, **PARQUET_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -40,6 +40,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength() if self.exists() else 0
+
     def is_mounted(self) -> bool:
         """Whether the path is on a disk of the operating system rather than in HDFS or an object store."""
         return self._file_system.getUri().getScheme() == "file"

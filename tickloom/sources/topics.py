@@ -16,7 +16,7 @@ from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.sequences import Sequences
 from tickloom.sources.deliveries import land
 from tickloom.sources.folders import Folder, write_parquet
-from tickloom.sources.tables import empty_table, stream_files
+from tickloom.sources.tables import empty_table, spread_messages, stream_files
 from tickloom.sources.versioned import SnapshotTable
 
 STARTING_POSITIONS = ("earliest", "latest")
@@ -49,6 +49,8 @@ class FileTopic:
         ``checkpoint``, so a restart does not skip what arrived while the reader was stopped.
         """
         _check_starting(starting)
+        if not (folder := Folder(self.spark, self.path)).exists():
+            folder.make()
         messages = stream_files(self.spark, self.path, schemas.ENVELOPE, self.files_per_batch)
         if starting == "earliest":
             return messages
@@ -58,6 +60,10 @@ class FileTopic:
         start.write(log_ends(self.read()), version_no=0)
         return from_positions(messages, start.read())
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Let all cores parse this topic's messages, even while it has only a few files."""
+        return spread_messages(messages, self.path)
+
     def publish(self, outgoing: DataFrame) -> None:
         """Add messages. A key keeps to one partition, where offsets follow the order of sending."""
         folder = Folder(self.spark, self.path)
@@ -98,6 +104,10 @@ class KafkaTopic:
         options = self.connector_options(subscribe=self.name, startingOffsets=starting)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Nothing to do: the connector's ``minPartitions`` option spreads the reading itself."""
+        return messages
+
     def publish(self, outgoing: DataFrame) -> None:
         """Send messages at least once. Tasks send side by side, so readers should order by event time."""
         to_kafka(outgoing).write.save(format="kafka", **self.connector_options(topic=self.name))

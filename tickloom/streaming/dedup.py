@@ -7,6 +7,7 @@ from tickloom import schemas
 from tickloom.defaults import HOUR
 from tickloom.functions.sql import derive, named
 from tickloom.operators.messages import valid_ticks
+from tickloom.session import DISK_STATE_SETTINGS, default_settings
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import AppendTable
 from tickloom.streaming.runner import append_versions
@@ -39,4 +40,6 @@ class TickDeduplicator:
             .where("first_seen_at = current_timestamp()")
             .select(columns)
         )
-        return append_versions(first_copies, self.ticks, self._checkpoint, interval, output_mode="update")
+        # The state holds every tick within the horizon, which outgrows any heap on a busy topic.
+        with default_settings(messages.sparkSession, DISK_STATE_SETTINGS):
+            return append_versions(first_copies, self.ticks, self._checkpoint, interval, output_mode="update")

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import WATERMARK_SECONDS
+from tickloom.defaults import VOLUME_LIMITS, WATERMARK_SECONDS
 from tickloom.operators import messages
-from tickloom.operators.gold import Thresholds, gold_bars
+from tickloom.operators.gold import Thresholds, flag_anomalies, price_bars
 from tickloom.sources.layers import Lake
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import append_to_layer, await_streams, stop_streams
@@ -28,17 +28,19 @@ class Medallion:
     :param interval: the time between micro-batches; ``None`` drains the topic and ends.
     :param layers: which of ``LAYERS`` and ``QUALITY_LAYERS`` to write.
     :param validated_gold: build bars only from ticks that silver accepts.
+    :param exact_mean: see ``price_bars``. Changing it needs a new gold checkpoint.
     :param chained: let only bronze read the topic; silver follows bronze and gold follows silver.
     """
 
     topic: Topic
     lake: Lake
-    thresholds: Thresholds = field(default_factory=dict)
+    thresholds: Thresholds = field(default_factory=VOLUME_LIMITS.copy)
     starting: str = "latest"
     interval: str | None = None
     layers: Sequence[str] = LAYERS
     delay_seconds: int = WATERMARK_SECONDS
     validated_gold: bool = False
+    exact_mean: bool = True
     chained: bool = False
 
     def __post_init__(self) -> None:
@@ -50,18 +52,21 @@ class Medallion:
         if self.interval:
             streams = self.start()
             await_streams(streams, until=lambda: not all(stream.isActive for stream in streams.values()))
-        elif self.chained:
-            for name in self._in_order():
-                await_streams({name: self._start_layer(name)})
-        else:
-            await_streams(self.start())
-
-    def start(self) -> dict[str, StreamingQuery]:
-        """Start all layers side by side and return their streams."""
+            return
+        # A layer that follows another can be drained only once that one is complete.
+        waiting = self._in_order()
+        while waiting:
+            ready = [name for name in waiting if self._upstream(name) not in waiting]
+            await_streams(self.start(ready))
+            waiting = [name for name in waiting if name not in ready]
+
+    def start(self, layers: Sequence[str] | None = None) -> dict[str, StreamingQuery]:
+        """Start the given layers, by default all of the job's, side by side and return their streams."""
         streams = {}
         try:
-            for name in self._in_order():
-                streams[name] = self._start_layer(name)
+            for name in layers or self._in_order():
+                layer, checkpoint = getattr(self.lake, name), self.lake.checkpoint(name)
+                streams[name] = append_to_layer(self._rows(name), layer, checkpoint, self.interval)
         except Exception:
             stop_streams(streams)
             raise
@@ -70,8 +75,10 @@ class Medallion:
     def _in_order(self) -> list[str]:
         return [name for name in (*LAYERS, *QUALITY_LAYERS) if name in self.layers]
 
-    def _start_layer(self, name: str) -> StreamingQuery:
-        return append_to_layer(self._rows(name), getattr(self.lake, name), self.lake.checkpoint(name), self.interval)
+    def _upstream(self, name: str) -> str | None:
+        """The layer that this one follows, or ``None`` if it reads the topic."""
+        chain = {"silver": "bronze", "gold": "silver", "quarantine": "bronze"} if self.chained else {}
+        return {**chain, "quality_log": "quarantine"}.get(name)
 
     def _rows(self, name: str) -> DataFrame:
         match name:
@@ -80,9 +87,11 @@ class Medallion:
             case "silver":
                 return messages.to_silver(messages.valid_ticks(self._raw_messages()))
             case "gold":
-                return gold_bars(self._gold_ticks(), self.thresholds, self.delay_seconds)
+                bars = price_bars(self._gold_ticks(), delay_seconds=self.delay_seconds, exact_mean=self.exact_mean)
+                return flag_anomalies(bars, self.thresholds)
             case "quarantine":
-                return messages.to_quarantine(messages.with_rejection_reason(messages.parse_ticks(self._raw_messages())))
+                parsed = messages.parse_ticks(self._raw_messages())
+                return messages.to_quarantine(messages.with_rejection_reason(parsed))
             case _:
                 return messages.to_failure_log(self.lake.quarantine.read_stream())
 
@@ -96,4 +105,5 @@ class Medallion:
     def _gold_ticks(self) -> DataFrame:
         if self.chained:
             return messages.with_event_time(self.lake.silver.read_stream())
-        return (messages.valid_ticks if self.validated_gold else messages.timed_ticks)(self._subscription)
+        raw = self.topic.spread(self._subscription)
+        return messages.valid_ticks(raw) if self.validated_gold else messages.timed_ticks(raw)

@@ -16,9 +16,15 @@ from tickloom.sources.layers import Lake, Layer
 from tickloom.sources.versioned import AppendTable
 
 _POLL_SECONDS = 0.02
-_RENAMING_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+
+# On a mounted disk a plain rename is atomic and Hadoop keeps a checksum for every file. Spark's defaults
+# would start a process for each rename and write a second checksum.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamFailure(RuntimeError):
@@ -103,8 +109,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if Folder(spark, checkpoint).is_mounted():
-        # On mounted disks a plain rename is atomic, while the default manager starts a process for each one.
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with default_settings(spark, settings):
         return paced.start(checkpointLocation=checkpoint)
