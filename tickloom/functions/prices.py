@@ -28,6 +28,15 @@ def price_sums(micros: str) -> dict[str, str]:
 
 
 def mean_cents(price_upper: str, price_lower: str, price_count: str) -> str:
-    """The mean behind ``price_sums`` in whole cents, rounded half away from zero; null without prices."""
-    total = f"CAST({price_upper} AS DECIMAL(20, 0)) * {_SPLIT} + {price_lower}"
-    return f"(round(({total}) DIV greatest({price_count}, 1), -4) DIV 10000)"
+    """The mean behind ``price_sums`` in whole cents, rounded half away from zero; null without prices.
+
+    Only a sum that could overflow 64 bits is put together as a decimal, which is many times slower.
+    """
+
+    def rounded(upper: str) -> str:
+        # The whole half-cents in a mean, less its whole cents, are its rounded cents.
+        micros = f"({upper} * {_SPLIT} + {price_lower}) DIV greatest({price_count}, 1)"
+        return f"{micros} DIV 5000 - {micros} DIV 10000"
+
+    fits = f"abs({price_upper}) + {price_count} < {2**63 // _SPLIT}"
+    return f"if({fits}, {rounded(price_upper)}, {rounded(f'CAST({price_upper} AS DECIMAL(20, 0))')})"

@@ -1 +1 @@
-"""Batch jobs that read and write stored tables. Repeating a load or a repair changes nothing."""
+"""Batch jobs that read and write stored tables."""

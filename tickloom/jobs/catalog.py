@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tickloom.functions.sql import quoted
 from tickloom.sources.folders import Folder
 from tickloom.sources.layers import Layer
 
@@ -9,29 +10,53 @@ _DESCRIPTION = "Discovered by tickloom"
 
 
 def register_layer(layer: Layer, name: str) -> None:
-    """Discover a layer's columns and partitions from its files, and register the folder without copying it.
+    """Discover a Parquet layer's columns and partitions from its files, and register it without copying it.
 
-    Call it again to pick up new files, partitions and columns.
+    Call it again to pick up new files, partitions and columns. A streamed layer that has been
+    backfilled lies in two folders; it becomes a view over ``<name>_streamed`` and ``<name>_backfilled``.
     """
     spark = layer.spark
     Folder(spark, layer.path).make()
-    columns = layer.read_evolved().schema.toDDL()
+    columns, folders = layer.read_evolved().schema.toDDL(), [Folder(spark, path) for path in layer.locations()]
+    if len(folders) == 1:
+        _register_folder(folders[0], name, columns)
+        return
+    parts = [f"{name}_streamed", f"{name}_backfilled"]
+    for folder, part in zip(folders, parts):
+        _register_folder(folder, part, columns)
+    _forget(spark, name)
+    names = ", ".join(f"`{column}`" for column in spark.table(parts[0]).columns)
+    union = " UNION ALL ".join(f"SELECT {names} FROM IDENTIFIER({quoted(part)})" for part in parts)
+    spark.sql(f"CREATE VIEW IDENTIFIER({quoted(name)}) COMMENT {quoted(_DESCRIPTION)} AS {union}")
+
+
+def partition_columns(folder: Folder) -> list[str]:
+    """The columns that a table's ``column=value`` subfolders are named after, outermost first."""
+    for name in folder.names():
+        column, is_partition, _ = name.partition("=")
+        if is_partition:
+            return [column, *partition_columns(folder / name)]
+    return []
+
+
+def _register_folder(folder: Folder, name: str, columns: str) -> None:
+    spark, partitions = folder.spark, partition_columns(folder)
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     _forget(spark, name)
-    partitioning = f"PARTITIONED BY ({', '.join(layer.partition_by)})" if layer.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {layer.format} {partitioning} "
-        "COMMENT :description LOCATION :path",
-        args={"name": name, "description": _DESCRIPTION, "path": layer.path},
+        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitioning} COMMENT :description LOCATION :path",
+        args={"name": name, "description": _DESCRIPTION, "path": folder.qualified_path()},
     )
-    if layer.partition_by:
+    if partitions:
         spark.catalog.recoverPartitions(name)
 
 
 def _forget(spark: SparkSession, name: str) -> None:
-    """Drop an earlier registration. It is an external table, so its files stay."""
+    """Drop an earlier registration. It is an external table or a view, so the files stay."""
     if not spark.catalog.tableExists(name):
         return
     table = spark.catalog.getTable(name)
-    if table.tableType != "EXTERNAL" or table.description != _DESCRIPTION:
+    if table.tableType not in ("EXTERNAL", "VIEW") or table.description != _DESCRIPTION:
         raise ValueError(f"The name {name} belongs to a table that was not registered by discovery.")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})

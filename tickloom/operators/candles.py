@@ -85,14 +85,13 @@ def candles(bars: DataFrame, widths: Sequence[int] = CANDLE_MINUTES) -> DataFram
 
 def daily_vwap(bars: DataFrame) -> DataFrame:
     """Each symbol's bar prices weighted by their volume, per day; null on a day without volume."""
-    turnover = "sum(CAST(avg_cents AS DECIMAL(15, 0)) * total_volume)"
+    # Rounding noise must not push the mean outside the prices it was taken from.
+    mean = "least(greatest(sum(double(avg_cents) * total_volume) / sum(total_volume), min(avg_cents)), max(avg_cents))"
     return bars.groupBy("ticker", *named(trade_date=utc_date("window_start"))).agg(
         *named(
             bar_count="count(*)",
             total_volume="sum(total_volume)",
-            vwap=f"""CASE WHEN sum(total_volume) > 0 THEN
-                ({turnover} DIV sum(total_volume) + double({turnover} % sum(total_volume)) / sum(total_volume)) / 100
-            END""",
+            vwap=f"CASE WHEN sum(total_volume) > 0 THEN {mean} / 100 END",
         )
     )
 

@@ -143,13 +143,17 @@ def backlog_age(report: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _log_pieces(bounds: DataFrame, messages: DataFrame) -> DataFrame:
-    """The log as one row per block of offsets, or per message in the blocks where a backlog starts or ends."""
-    block = f"offset_no DIV {_BLOCK_OFFSETS}"
-    divided = bounds.select(*PARTITION, *named(block_no=block, is_divided="true")).distinct()
+    """The log reduced, before any shuffle, to one row per block of offsets. A bound inside a block divides it."""
+    block = [*PARTITION, "block_no"]
+    block_no = f"offset_no DIV {_BLOCK_OFFSETS}"
+    cuts = bounds.select(*PARTITION, *named(block_no=block_no, cut="offset_no")).distinct()
+    parts = cuts.withColumn("next_cut", F.lead("cut").over(Window.partitionBy(*block).orderBy("cut")))
+    same_block = " AND ".join(f"{name} = cut_{name}" for name in block)
+    in_part = F.expr(f"{same_block} AND offset_no >= cut AND (next_cut IS NULL OR offset_no < next_cut)")
     return (
-        derive(messages, block_no=block, byte_count="coalesce(length(msg_value), 0)")
-        .join(broadcast_if_small(divided), [*PARTITION, "block_no"], "left")
-        .groupBy(*PARTITION, "block_no", *named(single="CASE WHEN is_divided THEN offset_no END"))
+        derive(messages, block_no=block_no, byte_count="coalesce(length(msg_value), 0)")
+        .join(broadcast_if_small(parts.withColumnsRenamed({name: f"cut_{name}" for name in block})), in_part, "left")
+        .groupBy(*block, "cut")
         .agg(
             *named(
                 offset_no="min(offset_no)",
@@ -158,7 +162,7 @@ def _log_pieces(bounds: DataFrame, messages: DataFrame) -> DataFrame:
                 byte_count="sum(byte_count)",
             )
         )
-        .drop("block_no", "single")
+        .drop("block_no", "cut")
     )
 
 
@@ -190,13 +194,13 @@ def position_faults(report: DataFrame) -> DataFrame:
     """The readings at which a group went back and so reads messages twice, or stands past the log and skips some."""
     reader = ["group_id", *PARTITION]
     committed = report.where("current_offset IS NOT NULL").select(*_READING, "current_offset", "offset_lag")
-    by_reader = Sequences.by_time(materialize(committed), reader, ["snapshot_time"], step_seconds=1).borrow(before=1)
-    traced = by_reader.extend(previous_offset=F.lag("current_offset").over(by_reader.window))
-    measured = traced.table().select(
+    faults = Sequences.by_time(committed, reader, ["snapshot_time"], step_seconds=1).compare(
+        "current_offset", keep="current_offset < previous_offset OR offset_lag < 0", previous_offset=-1
+    )
+    return faults.select(
         *_READING,
         "current_offset",
         *named(
             rewound_offsets="greatest(previous_offset - current_offset, 0)", skipped_offsets="greatest(-offset_lag, 0)"
         ),
     )
-    return measured.where("rewound_offsets > 0 OR skipped_offsets > 0")

@@ -126,8 +126,7 @@ def anomaly_episodes(bars: DataFrame, width_seconds: int = BAR_SECONDS) -> DataF
         price_before=F.when(follows_a_bar, F.lag("avg_price").over(window)),
         price_after=F.when(precedes_a_bar, F.lead("avg_price").over(window)),
     )
-    flagged = Sequences.by_time(surrounded.table().where("is_anomaly"), ["ticker"], ["window_start"], width_seconds)
-    episodes = flagged.runs(
+    episodes = surrounded.where("is_anomaly").runs(
         track=["window_start", "window_end", "price_before", "price_after"],
         continues="after.window_start = before.window_end",
         volume=(F.sum, "total_volume"),

@@ -5,6 +5,7 @@ partition holds a third of the table. ``Sequences`` cuts each key's ordered rows
 bounded size, runs windows per segment, and passes only small summaries across the cuts:
 
 * ``borrow`` copies the few rows next to each cut, for lags and moving frames;
+* ``compare`` picks rows by their neighbours, and gives only the rows next to a cut a second look;
 * ``running`` seeds each segment with the total of the earlier ones, for cumulative aggregates;
 * ``runs`` finds runs inside each segment and joins the pieces that meet at a cut.
 
@@ -31,6 +32,9 @@ _MAX_CUTS = 65_536
 _SAMPLES_PER_SEGMENT = 16
 _EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
 
+# As a partition key, this brings together a key's few rows at cuts and leaves all others in their segments.
+_INNER_SEGMENT = f"CASE WHEN NOT _at_cut THEN {SEGMENT} END"
+
 Aggregate = Callable[[str], Column]
 
 
@@ -44,13 +48,15 @@ class Sequences:
     """Rows that form one ordered sequence per key, numbered by segment.
 
     The first order column must not be null. ``is_cut`` selects the rows of the keys that may have
-    more than one segment, and is ``None`` if no key has.
+    more than one segment, and is ``None`` if no key has. ``has_large_ties`` says that more rows share
+    one place in the order than fit a segment.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     is_cut: str | None = "true"
+    has_large_ties: bool = False
 
     @classmethod
     def by_time(
@@ -94,17 +100,13 @@ class Sequences:
         position = f"struct({key_hash} AS key_hash, {', '.join(order)})"
         positions = (rows if source is None else source).select(*named(position=position))
         cuts = _cut_points(positions)
-        located = derive(rows, _segment="0", _borrowed="false")
+        own_rows = derive(rows, _segment="0", _borrowed="false")
         if not cuts:
-            return cls(located, keys, order, is_cut=None)
-        # A binary search with one projection per step, which unlike a lambda stays in generated code.
-        located, kind = derive(located, _position=position), positions.schema["position"].dataType.simpleString()
-        for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-            probes = quoted(f"[{','.join(cut.as_json for cut in cuts[stride - 1 :: 2 * stride])}]")
-            probe = f"get(from_json({probes}, 'ARRAY<{kind}>', {_EXACT_TIMES}), _segment)"
-            located = derive(located, _segment=f"2 * _segment + if({probe} <= _position, 1, 0)")
+            return cls(own_rows, keys, order, is_cut=None)
+        points = [cut.as_json for cut in cuts]
+        located = _locate(own_rows, position, positions.schema["position"].dataType.simpleString(), points)
         cut_keys = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
-        return cls(located.drop("_position"), keys, order, is_cut=f"{key_hash} IN ({cut_keys})")
+        return cls(located, keys, order, f"{key_hash} IN ({cut_keys})", has_large_ties=len(set(points)) < len(points))
 
     @property
     def window(self) -> WindowSpec:
@@ -114,6 +116,20 @@ class Sequences:
     def extend(self, **columns: Column) -> Sequences:
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def where(self, condition: str) -> Sequences:
+        return replace(self, rows=self._own_rows().where(condition))
+
+    def distinct(self) -> Sequences:
+        """Keep one copy of each row. The last order column must tell different rows apart.
+
+        Copies lie side by side once a segment is sorted. Only a flood of them is worth a shuffle of its own.
+        """
+        if self.has_large_ties:
+            return replace(self, rows=self.rows.distinct())
+        row_id = F.col(self.order[-1])
+        marked = self.rows.withColumn("_is_copy", F.lag(row_id).over(self.window).eqNullSafe(row_id))
+        return replace(self, rows=marked.where("NOT _is_copy").drop("_is_copy"))
+
     def table(self) -> DataFrame:
         """The rows, each once, with the columns that were added."""
         return self._own_rows().drop(SEGMENT, "_borrowed")
@@ -127,6 +143,21 @@ class Sequences:
             rows = rows.unionByName(self._lent_rows(after, F.desc, F.asc))
         return replace(self, rows=rows)
 
+    def compare(self, column: str, keep: str, **steps: int) -> DataFrame:
+        """The rows that satisfy ``keep``, which should be few, with their neighbours' values of a non-null column.
+
+        Each keyword names the value that many rows ahead, or back if negative. It is null beyond a key's ends.
+        """
+        rows, window = self._own_rows(), self.window
+        neighbours = {name: F.lead(column, step).over(window) for name, step in steps.items()}
+        if self.is_cut:
+            reach = max(map(abs, steps.values()))
+            at_cut = F.lead(column, -reach).over(window).isNull() | F.lead(column, reach).over(window).isNull()
+            rows = rows.withColumns({**neighbours, "_at_cut": at_cut}).where(f"_at_cut OR ({keep})")
+            across = Window.partitionBy(*self.keys, F.expr(_INNER_SEGMENT)).orderBy(*self.order)
+            neighbours = {name: F.coalesce(name, F.lead(column, step).over(across)) for name, step in steps.items()}
+        return rows.withColumns(neighbours).where(keep).drop(SEGMENT, "_borrowed", "_at_cut")
+
     def running(self, exclusive: bool = False, **totals: tuple[Aggregate, str]) -> Sequences:
         """Add totals from a key's first row to each row, or to the row before it if ``exclusive``.
 
@@ -158,23 +189,22 @@ class Sequences:
         totals, which are given as for ``running``. Only runs that satisfy ``keep`` are returned.
         """
         totals = {"row_count": (F.sum, "1L"), **totals}
-        combiners = {name: combine for name, (combine, _) in totals.items()} | {"_opens": F.max, "_closes": F.max}
+        combiners = {name: combine for name, (combine, _) in totals.items()}
         ends = {f"{end}_{column}": column for column in track for end in ("first", "last")}
-        marked = self._own_rows().withColumns(
-            {
-                "_opens": F.lag(self.order[0]).over(self.window).isNull(),
-                "_closes": F.lead(self.order[0]).over(self.window).isNull(),
-            }
-        )
+        row = f"struct({', '.join(track)})"
+        marked = _mark_runs(self._own_rows(), self.window, row, row, continues)
         single_rows = derive(marked, **ends, **{name: value for name, (_, value) in totals.items()})
-        # At most two pieces of a segment touch a cut. Only those can still grow by meeting other segments.
-        touches_cut = "(_opens OR _closes)"
-        rule = _RunRule(track, continues, f"{touches_cut} OR ({keep})", combiners)
-        pieces = rule.join(single_rows, [*self.keys, SEGMENT], self.order)
+        # Most rows are a whole run on their own, and can be judged without the cost of a group.
+        undecided = single_rows.where(f"_at_cut OR NOT (_starts AND _ends) OR ({keep})")
+        pieces = _merge_runs(undecided, [*self.keys, SEGMENT], self.order, track, {**combiners, "_at_cut": F.max})
         if self.is_cut:
-            placed = derive(pieces, _within=f"CASE WHEN NOT {touches_cut} THEN _segment END", _piece="_run")
-            across_cuts = replace(rule, continues=f"_opens AND ({continues})")
-            pieces = across_cuts.join(placed, [*self.keys, "_within"], [SEGMENT, "_piece"])
+            # At most two pieces of a segment touch a cut. Only those can still grow by meeting other segments.
+            placed = derive(pieces.where(f"_at_cut OR ({keep})"), _inner=_INNER_SEGMENT, _piece="_run")
+            groups, order = [*self.keys, "_inner"], [SEGMENT, "_piece"]
+            first, last = (_end_of_piece(end, track) for end in ("first", "last"))
+            meets = f"before.{SEGMENT} != after.{SEGMENT} AND ({continues})"
+            marked = _mark_runs(placed, Window.partitionBy(*groups).orderBy(*order), first, last, meets)
+            pieces = _merge_runs(marked, groups, order, track, combiners)
         return pieces.where(keep).select(*self.keys, *ends, *totals)
 
     def _own_rows(self) -> DataFrame:
@@ -195,35 +225,50 @@ class Sequences:
         return lent.drop("_place", "_reached")
 
 
-@dataclass(frozen=True)
-class _RunRule:
-    """When a piece of a run continues another, how their totals combine, and which results are worth keeping."""
-
-    track: Sequence[str]
-    continues: str
-    keep: str
-    combiners: Mapping[str, Aggregate]
-
-    def join(self, pieces: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Join neighbouring pieces wherever the first row of one continues the last row of the other."""
-        window = Window.partitionBy(*groups).orderBy(*order)
-        paired = pieces.withColumns({"before": F.lag(self._end("last")).over(window), "after": self._end("first")})
-        numbered = derive(paired, _starts=f"NOT coalesce({self.continues}, false)").withColumns(
-            {
-                "_run": F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)),
-                "_ends": F.lead("_starts", default=True).over(window),
-            }
-        )
-        # Most pieces are a whole run already, and can be judged without the cost of a group.
-        joined = numbered.where(f"NOT (_starts AND _ends) OR {self.keep}").groupBy(*groups, "_run").agg(
-            *named(**{f"first_{column}": f"max(first_{column}) FILTER (WHERE _starts)" for column in self.track}),
-            *named(**{f"last_{column}": f"max(last_{column}) FILTER (WHERE _ends)" for column in self.track}),
-            *[combine(name).alias(name) for name, combine in self.combiners.items()],
-        )
-        return joined.where(self.keep)
+def _mark_runs(pieces: DataFrame, window: WindowSpec, first: str, last: str, continues: str) -> DataFrame:
+    """Add whether each piece ``_starts`` and ``_ends`` a run, given its ``first`` and ``last`` row as structs."""
+    paired = pieces.withColumns(
+        {
+            "before": F.lag(F.expr(last)).over(window),
+            "after": F.expr(first),
+            "_next": F.lead(F.expr(first)).over(window),
+        }
+    )
+    breaks = f"before IS NULL OR after IS NULL OR ({continues}) IS NOT TRUE"
+    started = derive(paired, _starts=breaks, _at_cut="before IS NULL OR _next IS NULL")
+    return derive(derive(started, before=last, after="_next"), _ends=breaks)
+
+
+def _merge_runs(
+    marked: DataFrame, groups: list[str], order: Sequence[str], track: Sequence[str], totals: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Sum up the result of ``_mark_runs`` in one row per run, numbered as ``_run`` within each group."""
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = marked.withColumn("_run", F.count_if("_starts").over(so_far))
+    return numbered.groupBy(*groups, "_run").agg(
+        *named(**{f"first_{column}": f"max(first_{column}) FILTER (WHERE _starts)" for column in track}),
+        *named(**{f"last_{column}": f"max(last_{column}) FILTER (WHERE _ends)" for column in track}),
+        *[combine(name).alias(name) for name, combine in totals.items()],
+    )
 
-    def _end(self, end: str) -> Column:
-        return F.expr(f"struct({', '.join(f'{end}_{column} AS {column}' for column in self.track)})")
+
+def _end_of_piece(end: str, track: Sequence[str]) -> str:
+    fields = ", ".join(f"{end}_{column} AS {column}" for column in track)
+    return f"struct({SEGMENT}, {fields})"
+
+
+def _locate(rows: DataFrame, position: str, position_type: str, points: Sequence[str]) -> DataFrame:
+    """Set each row's segment to the number of sorted cut points, given as JSON, at or before its position.
+
+    This is a binary search with one projection per step, which unlike a lambda stays in generated code.
+    """
+    located = derive(rows, _position=position)
+    for bit in reversed(range(len(points).bit_length())):
+        stride = 1 << bit
+        probes = quoted(f"[{','.join(points[stride - 1 :: 2 * stride])}]")
+        probe = f"get(from_json({probes}, 'ARRAY<{position_type}>', {_EXACT_TIMES}), {SEGMENT})"
+        located = derive(located, _segment=f"2 * {SEGMENT} + if({probe} <= _position, 1, 0)")
+    return located.drop("_position")
 
 
 def _cut_points(positions: DataFrame) -> list[Row]:

@@ -55,20 +55,17 @@ def delay_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def _distinct_ticks(history: DataFrame, keys: list[str]) -> Sequences:
     """The good ticks of each key in order, with repeated rows counted once."""
-    ticks = good_ticks(history).select(*keys, *TICK_ORDER, "price").distinct()
-    return Sequences.by_sample(ticks, keys, TICK_ORDER, source=history)
+    ticks = good_ticks(history).select(*keys, *TICK_ORDER, "price")
+    return Sequences.by_sample(ticks, keys, TICK_ORDER, source=history).distinct()
 
 
 def price_spikes(history: DataFrame, reach: int = 5, min_ticks: int = 5, tolerance: float = 0.1) -> DataFrame:
     """Ticks further than ``tolerance`` from the median of themselves and ``reach`` ticks on either side."""
-    by_symbol = _distinct_ticks(history, ["ticker"]).borrow(before=reach, after=reach)
-    window = by_symbol.window
-    neighbours = {f"near_{step + reach}": F.lead("price", step).over(window) for step in range(-reach, reach + 1)}
-    near = ", ".join(neighbours)
+    steps = {f"near_{step + reach}": step for step in range(-reach, reach + 1) if step}
+    near = ", ".join(["price", *steps])
     # The median lies between the extremes, so a narrow neighbourhood need not be sorted.
-    suspects = by_symbol.extend(**neighbours).table().where(
-        f"greatest({near}) - least({near}) > {tolerance}D * least({near})"
-    )
+    is_wide = f"greatest({near}) - least({near}) > {tolerance}D * least({near})"
+    suspects = _distinct_ticks(history, ["ticker"]).compare("price", keep=is_wide, **steps)
     ranked = derive(suspects, prices=f"sort_array(array_compact(array({near})))").where(f"size(prices) >= {min_ticks}")
     median = "(prices[(size(prices) - 1) DIV 2] + prices[size(prices) DIV 2]) / 2"
     return (

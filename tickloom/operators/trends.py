@@ -59,10 +59,8 @@ def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
             f"THEN short_sum * {long} > long_sum * {short} END"
         )
     )
-    traced = sided.running(
-        exclusive=True, last_side=(F.max, "CASE WHEN is_up IS NOT NULL THEN struct(window_start, is_up) END")
-    )
-    return traced.table().where("is_up != last_side.is_up").select(
+    turns = sided.where("is_up IS NOT NULL").compare("is_up", keep="is_up != was_up", was_up=-1)
+    return turns.select(
         "ticker",
         "window_start",
         *named(

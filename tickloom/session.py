@@ -8,8 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Spark's default, INT96, has no usable statistics, so time filters could not skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Spark's default, INT96, has no usable statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task reads at least one row group. Ticks compress so well that one of the default size holds millions.
+    "parquet.block.row.count.limit": "131072",
+}
 
 # Stream state on the executors' disks instead of their heaps. It must be chosen before a stream's first start.
 DISK_STATE_SETTINGS = {
@@ -17,6 +21,7 @@ DISK_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -34,6 +34,10 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The absolute path, with the name of its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

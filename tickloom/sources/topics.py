@@ -5,6 +5,7 @@ Both yield ``schemas.ENVELOPE`` rows and both publish the outgoing messages of `
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,14 @@ class KafkaTopic:
 Topic = FileTopic | KafkaTopic
 
 
+def open_topic(spark: SparkSession, address: str, name: str = defaults.TICK_TOPIC) -> Topic:
+    """The topic at ``kafka://host:port/topic``, or in the folder that any other address names."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or name)
+    return FileTopic(spark, address, name)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as an envelope."""
     return records.select(

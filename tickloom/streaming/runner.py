@@ -4,9 +4,10 @@ Every stream takes an ``interval`` such as ``"30 seconds"`` and then runs until
 Without one it processes what is available and ends, which suits backfills and scheduled runs.
 """
 
-import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,7 +16,7 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.layers import Lake, Layer
 from tickloom.sources.versioned import AppendTable
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.25
 
 # On a mounted disk a plain rename is atomic and Hadoop keeps a checksum for every file. Spark's defaults
 # would start a process for each rename and write a second checksum.
@@ -86,13 +87,15 @@ def watch_streams(streams: Mapping[str, StreamingQuery], until: Callable[[], boo
     """Wait until all streams have ended or ``until`` holds. Raises as soon as one fails."""
     while True:
         is_over = until()
-        ended = [name for name, stream in streams.items() if not stream.isActive]
-        for name in ended:
-            if cause := streams[name].exception():
+        running = {name: stream for name, stream in streams.items() if stream.isActive}
+        for name, stream in streams.items():
+            if name not in running and (cause := stream.exception()):
                 raise StreamFailure(name, cause) from cause
-        if is_over or len(ended) == len(streams):
+        if is_over or not running:
             return
-        time.sleep(_POLL_SECONDS)
+        # A failure ends the wait at once, and the next pass reports it under its stream's name.
+        with suppress(StreamingQueryException):
+            next(iter(running.values())).awaitTermination(_POLL_SECONDS)
 
 
 def stop_streams(streams: Mapping[str, StreamingQuery]) -> None:

@@ -5,30 +5,33 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, write_parquet
 
 
 def shared_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out: it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickloom-"))
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that is removed when the application ends."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
-    return Folder(spark, root).temporary_child(f"tickloom-{uuid.uuid4().hex}").path
+    return Folder(spark, shared_root(spark)).temporary_child(f"tickloom-{uuid.uuid4().hex}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, for results that several steps read."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and cut their lineage, for results that several steps read.
+
+    They go to a scratch table, from which each step then reads only the rows and columns it needs.
+    """
+    path = scratch_folder(rows.sparkSession)
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
