@@ -68,14 +68,17 @@ def _log(rng: random.Random, topics: list[str], size: int, payload_at) -> list[t
             topic, partition, _, key, payload, _ = rng.choice(rows)
         offset = next_offsets.get((topic, partition), partition * 2**33) + _sometimes(rng, 0, [1, 5, 255, 3000])
         next_offsets[topic, partition] = offset + 1
-        rows.append(message(offset, payload, time + timedelta(seconds=_sometimes(rng, 0, [-60, 90])), key, partition, topic))
+        arrival = time + timedelta(seconds=_sometimes(rng, 0, [-60, 90]))
+        rows.append(message(offset, payload, arrival, key, partition, topic))
     return rows
 
 
 def _tick_payload(rng: random.Random, ticker: str | None, time: datetime) -> str | None:
     east = f"{time + timedelta(hours=5, minutes=30):%Y-%m-%dT%H:%M:%S}+05:30"
-    odd_times = [None, "unknown", "2025-02-30T10:00:00", f"{time:%Y-%m-%d}", f"{time}", f"{time.isoformat()}.250Z", east]
-    extras = [{"currency": "XTS"}, {"Price": 1.5}, {"low": None}, {"high": math.nan}, {"auction": {"price": 9}, "a.b": [1]}]
+    odd_times = [None, "unknown", "2025-02-30T10:00:00", f"{time:%Y-%m-%d}"]
+    odd_times += [f"{time}", f"{time.isoformat()}.250Z", east]
+    extras = [{"currency": "XTS"}, {"Price": 1.5}, {"low": None}, {"high": math.nan}]
+    extras += [{"auction": {"price": 9}, "a.b": [1]}]
     payload = tick_json(
         _sometimes(rng, ticker, [7, True, "true", {"a": 1}, "[x]"], 0.05),
         _sometimes(rng, time, odd_times),
@@ -144,7 +147,8 @@ def _snapshots(rng: random.Random, log: list[tuple]) -> list[tuple]:
 def _log_lines(rng: random.Random) -> list[tuple]:
     head = "2025-03-01 00:00:00,000 - WARNING - "
     texts = [None, "", "all is well", "data_quality_failure", "first line\nDATA_QUALITY_FAILURES DATA_QUALITY_FAILURE"]
-    texts += [f"{head}{call} of 3 failed (Timeout), waiting" for call in ("A: attempt 1", "a:b: attempt 3", "A: attempt 4")]
+    calls = ("A: attempt 1", "a:b: attempt 3", "A: attempt 4")
+    texts += [f"{head}{call} of 3 failed (Timeout), waiting" for call in calls]
     texts += [f"{head}ＡＡ: attempt 2 of 3 failed (Refused)", f" {head}A: attempt 1 of 3 failed (Refused)"]
     rows = []
     for log_id in range(200):

@@ -29,6 +29,11 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(record.values()) for record in records(result)]
 
 
+def values(result: DataFrame, column: str) -> list:
+    """One column, sorted, with nulls first."""
+    return [value for (value,) in rows(result.select(column))]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """The same rows, each as often, in any order. Floats may differ by rounding noise."""
     found = rows(actual)
@@ -44,10 +49,10 @@ def _plain(value):
     return value
 
 
-def _sort_key(values) -> tuple:
+def _sort_key(row) -> tuple:
     """Floats come last, so that their noise cannot reorder rows that differ elsewhere."""
-    exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in values]
-    floats = [f"{value + 0.0:+.9e}" if isinstance(value, float) else "" for value in values]
+    exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
+    floats = [f"{value + 0.0:+.9e}" if isinstance(value, float) else "" for value in row]
     return exact, floats
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tickloom.operators.sequences import SEGMENT_ROWS_SETTING
+from tickloom.primitives.cuts import SEGMENT_ROWS_SETTING
 from tickloom.sources.layers import Lake
 
 

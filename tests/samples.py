@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.defaults import TICK_TOPIC
+from tickloom.operators.candles import good_ticks, minute_bars
 from tickloom.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 1, 2, 9, 30)
@@ -33,7 +35,8 @@ def at(seconds: float = 0, minutes: float = 0, days: int = 0) -> datetime:
 def arrow_table(schema: str, rows: list[tuple | dict]) -> pa.Table:
     """Rows as tuples in schema order, or as dictionaries in which absent columns are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    by_name = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple | dict]) -> DataFrame:
@@ -77,7 +80,7 @@ def letter_json(ticker="AAA", time: datetime | None = START, error="ZeroPrice",
     )
 
 
-def message(offset: int, payload: str | bytes | None, time=START, key="AAA", partition=0, topic="stock_prices") -> tuple:
+def message(offset: int, payload: str | bytes | None, time=START, key="AAA", partition=0, topic=TICK_TOPIC) -> tuple:
     key_bytes, value_bytes = (part.encode() if isinstance(part, str) else part for part in (key, payload))
     return topic, partition, offset, key_bytes, value_bytes, time
 
@@ -101,4 +104,9 @@ def poll(poll_id: int, c: float | None, time: datetime | None = None, ticker="AA
 
 def stored_tick(tick_id: int, time: datetime | None, price=10.0, volume=1, ticker="AAA", **columns) -> dict:
     usual = {"day_high": 11.0, "day_low": 9.0, "day_open": 10.0, "feed": "vendor", "received_at": time or START}
-    return {"tick_id": tick_id, "ticker": ticker, "event_time": time, "price": price, "volume": volume, **usual, **columns}
+    given = {"tick_id": tick_id, "ticker": ticker, "event_time": time, "price": price, "volume": volume}
+    return {**given, **usual, **columns}
+
+
+def bars_of(spark: SparkSession, ticks: list[dict]) -> DataFrame:
+    return minute_bars(good_ticks(frame(spark, schemas.TICK_HISTORY, ticks)))

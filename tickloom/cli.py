@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import defaults, schemas
+from tickloom.folders import write_parquet
 from tickloom.jobs import storage
 from tickloom.jobs.backfill import backfill_silver
 from tickloom.jobs.catalog import register_layer
@@ -18,7 +19,6 @@ from tickloom.jobs.quality import evaluate_alarm
 from tickloom.jobs.reader_group import ReaderGroup
 from tickloom.plans import named_queries
 from tickloom.session import build_session
-from tickloom.sources.folders import write_parquet
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import empty_table
 from tickloom.sources.topics import STARTING_POSITIONS, open_topic

@@ -10,9 +10,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickloom.functions.sql import derive
 from tickloom.session import PARQUET_SETTINGS, default_settings
 
 
@@ -114,9 +113,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 @contextmanager
 def staged_parts(
-    rows: DataFrame, part_no: str, parent: Folder, partition_by: Sequence[str] = ()
+    rows: DataFrame, part_no: Column, parent: Folder, partition_by: Sequence[str] = ()
 ) -> Iterator[dict[int, OwnFolder]]:
     """Split rows by an integer expression in one pass, and give each part's folder, in ascending order."""
     with parent.staging() as staged:
-        write_parquet(derive(rows, part_no=part_no), staged.path, ["part_no", *partition_by])
+        write_parquet(rows.withColumn("part_no", part_no), staged.path, ["part_no", *partition_by])
         yield {number: staged / f"part_no={number}" for number in staged.numbered("part_no")}

@@ -1 +1 @@
-"""Reusable Spark SQL expressions. They take and return SQL text, so they nest freely."""
+"""Reusable column expressions, all made of Spark's built-in functions."""

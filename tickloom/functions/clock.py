@@ -2,10 +2,15 @@
 
 from datetime import UTC, datetime, timedelta
 
-from tickloom.defaults import DAY
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.defaults import DAY, MINUTE
+from tickloom.functions.columns import ColumnOrName, as_column, quotient
 
 MICROS = 1_000_000
 
+# The parts of an ISO-8601 date and time.
 _TO_THE_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?+"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -17,45 +22,56 @@ def epoch_micros(moment: datetime) -> int:
     return (aware - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
 
 
-def instant(moment: datetime) -> str:
-    """A timestamp constant."""
-    return f"timestamp_micros({epoch_micros(moment)})"
+def instant(moment: datetime | int) -> Column:
+    """A timestamp constant, from a ``datetime`` or from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment) if isinstance(moment, datetime) else moment))
+
+
+def is_before(time: ColumnOrName, moment: datetime | int) -> Column:
+    return as_column(time) < instant(moment)
 
 
-def period_number(time: str, seconds: int) -> str:
+def period_number(time: ColumnOrName, seconds: int) -> Column:
     """How many whole periods lie between 1970 and the time."""
-    return f"floor(unix_seconds({time}) / {seconds})"
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: str, seconds: int) -> str:
+def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the period that holds the time."""
-    return f"timestamp_seconds({period_number(time, seconds)} * {seconds})"
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
+
+
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_date(time: str) -> str:
-    return f"date_from_unix_date(CAST({period_number(time, DAY)} AS INT))"
+def minute_of_day(time: ColumnOrName) -> Column:
+    """The whole minutes since midnight in UTC."""
+    return F.pmod(period_number(time, MINUTE), F.lit(DAY // MINUTE)).cast("int")
 
 
-def plus_seconds(time: str, seconds: int) -> str:
-    return f"timestamp_micros(unix_micros({time}) + {seconds * MICROS})"
+def plus_seconds(time: ColumnOrName, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def minutes_between(start: str, end: str) -> str:
-    return f"({micros_between(start, end)} DIV {60 * MICROS})"
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return quotient(micros_between(start, end), MINUTE * MICROS)
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: ColumnOrName) -> Column:
     """An ISO-8601 date and time, in UTC unless it names an offset; null for any other text.
 
     A bare cast would also take a lone year or a time of day, so the shape is checked first.
     """
-    with_seconds = f"concat(left({text}, 16), ':00', coalesce(nullif(substr({text}, 17), ''), 'Z'))"
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}\z' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}?\z' THEN {with_seconds}
-    END AS TIMESTAMP)"""
+    text = as_column(text)
+    complete = (
+        F.when(text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_TO_THE_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_TO_THE_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
+    )
+    return complete.try_cast("timestamp")

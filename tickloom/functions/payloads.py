@@ -1,67 +1,67 @@
 """Strict reading and lossless writing of JSON message payloads."""
 
-_STRICT = "map('allowSingleQuotes', 'false')"
-_LOSSLESS = (
-    "map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')"
-)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions.columns import ColumnOrName
+
+_STRICT = {"allowSingleQuotes": "false"}
+_LOSSLESS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# How a value starts in the text of ``tag_strings``. Anything else is a number.
 _TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
 
 
-def json_documents(text: str, object_type: str) -> str:
+def json_documents(text: Column, object_type: str) -> Column:
     """Parse the text as the first item of a two-item list; read the result with ``sole_object``.
 
     ``from_json`` stops after the first value and would accept trailing rubbish. Inside a list it cannot.
     """
-    return f"from_json(concat('[', {text}, ',null]'), 'ARRAY<{object_type}>', {_STRICT})"
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{object_type}>", _STRICT)
 
 
-def sole_object(documents: str) -> str:
+def sole_object(documents: ColumnOrName) -> Column:
     """The parsed object, or null unless the text was exactly one complete object."""
-    return f"CASE WHEN size({documents}) = 2 AND get({documents}, 1) IS NULL THEN get({documents}, 0) END"
+    return F.when((F.size(documents) == 2) & F.isnull(F.get(documents, 1)), F.get(documents, 0))
 
 
-def text_field(payload: str, name: str, text: str) -> str:
+def text_field(payload: Column, name: str, text: Column) -> Column:
     """A field that must be written as a string or a number; null for any other type.
 
     Spark hands booleans, objects and arrays over as their JSON text. The rare value that looks like
     one is kept only if the raw text shows it in quotes.
     """
-    value = f"{payload}.`{name}`"
-    ordinary = f"{value} NOT IN ('true', 'false') AND left({value}, 1) NOT IN ('{{', '[')"
-    in_quotes = rf"""{text} RLIKE r'"\Q{name}\E"\s*:\s*"(?:true"|false"|[{{\[\\])'"""
-    return f"CASE WHEN ({ordinary}) OR ({value} IS NOT NULL AND {in_quotes}) THEN {value} END"
+    value = payload[name]
+    is_doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    in_quotes = text.rlike(rf'"\Q{name}\E"\s*:\s*"(?:true"|false"|[{{\[\\])')
+    return F.when(is_doubtful, F.when(in_quotes, value)).otherwise(value)
 
 
-def tag_strings(text: str) -> str:
+def tag_strings(text: Column) -> Column:
     """JSON text in which every string, field names included, starts with a space.
 
     A space after each quote is harmless after a closing one. Read as ``MAP<STRING, STRING>``, every
     value then shows its written type in its first character: see ``type_code``.
     """
-    return f"""replace({text}, '"', '" ')"""
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def untagged(string: str) -> str:
+def untagged(string: ColumnOrName) -> Column:
     """A string that was read from ``tag_strings`` text, as it was written."""
-    return f"""replace(substr({string}, 2), '" ', '"')"""
+    return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
-def type_code(value: str) -> str:
+def type_code(value: Column) -> Column:
     """A small number for the JSON type of a value that was read from ``tag_strings`` text."""
-    return f"instr('{''.join(_TYPE_BY_INITIAL)}', coalesce(left({value}, 1), 'n'))"
+    initial = F.coalesce(F.substring(value, 1, 1), F.lit("n"))
+    return F.instr(F.lit("".join(_TYPE_BY_INITIAL)), initial)
 
 
-def type_name(code: str) -> str:
+def type_name(code: Column) -> Column:
     """The JSON type that a ``type_code`` stands for."""
-    names = ", ".join(f"'{name}'" for name in ["number", *_TYPE_BY_INITIAL.values()])
-    return f"array({names})[{code}]"
+    return F.get(F.lit(["number", *_TYPE_BY_INITIAL.values()]), code)
 
 
-def json_bytes(struct: str) -> str:
+def json_bytes(struct: Column) -> Column:
     """A struct as UTF-8 JSON that keeps null fields and writes times in UTC, to the microsecond."""
-    return f"CAST(to_json({struct}, {_LOSSLESS}) AS BINARY)"
-
-
-def evaluated_once(expression: str) -> str:
-    """Keep a costly expression from being copied into the filters and projections that use its result."""
-    return f"explode(array({expression}))"
+    return F.to_json(struct, _LOSSLESS).cast("binary")

@@ -4,39 +4,56 @@ Means of prices in cents often land on half a cent, where a floating-point sum r
 with the order of its rows. Whole millionths give the same answer however the rows are partitioned.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions.columns import ColumnOrName, as_column, quotient
+
+_MICROS_PER_CENT = 10_000
 _SPLIT = 1_000_000_000
 
 
-def price_micros(price: str) -> str:
+def price_micros(price: ColumnOrName) -> Column:
     """A price in whole millionths; null for NaN and for magnitudes from 1e12 up.
 
     Ordinary prices convert without loss in floating point. The others take the slower decimal route.
     """
-    return f"""CASE
-        WHEN abs({price}) < 1e9 AND rint({price} * 1e6) / 1e6 = {price} THEN CAST(rint({price} * 1e6) AS BIGINT)
-        WHEN abs({price}) < 1e12 THEN CAST(CAST({price} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)
-    END"""
+    price = as_column(price)
+    size, scaled = F.abs(price), F.rint(price * 1e6)
+    is_ordinary = (size < 1e9) & (scaled / 1e6 == price)
+    as_decimal = price.cast("decimal(18, 6)") * 1_000_000
+    return F.when(is_ordinary, scaled.cast("long")).when(size < 1e12, as_decimal.cast("long"))
 
 
-def price_sums(micros: str) -> dict[str, str]:
+def price_sums(micros: ColumnOrName) -> dict[str, Column]:
     """Aggregates that add up across loads and give a mean. The sum is held in two halves so it cannot overflow."""
     return {
-        "price_upper": f"sum({micros} DIV {_SPLIT})",
-        "price_lower": f"sum({micros} % {_SPLIT})",
-        "price_count": f"count({micros})",
+        "price_upper": F.sum(quotient(micros, _SPLIT)),
+        "price_lower": F.sum(as_column(micros) % _SPLIT),
+        "price_count": F.count(micros),
     }
 
 
-def mean_cents(price_upper: str, price_lower: str, price_count: str) -> str:
+def mean_cents(price_upper: Column, price_lower: Column, price_count: Column) -> Column:
     """The mean behind ``price_sums`` in whole cents, rounded half away from zero; null without prices.
 
     Only a sum that could overflow 64 bits is put together as a decimal, which is many times slower.
     """
 
-    def rounded(upper: str) -> str:
+    def rounded(upper: Column) -> Column:
+        mean = quotient(upper * _SPLIT + price_lower, F.greatest(price_count, F.lit(1)))
         # The whole half-cents in a mean, less its whole cents, are its rounded cents.
-        micros = f"({upper} * {_SPLIT} + {price_lower}) DIV greatest({price_count}, 1)"
-        return f"{micros} DIV 5000 - {micros} DIV 10000"
+        return quotient(mean, _MICROS_PER_CENT // 2) - quotient(mean, _MICROS_PER_CENT)
+
+    fits = F.abs(price_upper) + price_count < 2**63 // _SPLIT
+    return F.when(fits, rounded(price_upper)).otherwise(rounded(price_upper.cast("decimal(20, 0)")))
+
+
+def avg_cents(micros: ColumnOrName) -> Column:
+    """An aggregate: the exact mean of ``price_micros`` values, rounded to whole cents."""
+    return mean_cents(**price_sums(micros))
+
 
-    fits = f"abs({price_upper}) + {price_count} < {2**63 // _SPLIT}"
-    return f"if({fits}, {rounded(price_upper)}, {rounded(f'CAST({price_upper} AS DECIMAL(20, 0))')})"
+def log_basis_points(move: ColumnOrName) -> Column:
+    """A relative price move of zero or more, in basis points on a logarithmic scale."""
+    return F.log1p(as_column(move) * 10_000)

@@ -25,4 +25,4 @@ def backfill_silver(lake: Lake, dates: Iterable[date]) -> None:
     """
     replayed = materialize(messages.to_silver(replay_bronze(lake.bronze.read(), dates), replayed=True))
     present = lake.silver.read().where(on_dates(dates_in(replayed)))
-    lake.silver.append(replayed.join(present, list(schemas.MESSAGE_ID), "left_anti").select(replayed.columns))
+    lake.silver.append(replayed.join(present, schemas.MESSAGE_ID, "left_anti").select(replayed.columns))

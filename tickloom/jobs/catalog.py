@@ -1,9 +1,10 @@
 """Stored folders registered as tables, so that SQL can query them by name."""
 
+import re
+
 from pyspark.sql import SparkSession
 
-from tickloom.functions.sql import quoted
-from tickloom.sources.folders import Folder
+from tickloom.folders import Folder
 from tickloom.sources.layers import Layer
 
 _DESCRIPTION = "Discovered by tickloom"
@@ -15,6 +16,8 @@ def register_layer(layer: Layer, name: str) -> None:
     Call it again to pick up new files, partitions and columns. A streamed layer that has been
     backfilled lies in two folders; it becomes a view over ``<name>_streamed`` and ``<name>_backfilled``.
     """
+    if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+        raise ValueError(f"A table name must be made of letters, digits and underscores, not {name!r}")
     spark = layer.spark
     Folder(spark, layer.path).make()
     columns, folders = layer.read_evolved().schema.toDDL(), [Folder(spark, path) for path in layer.locations()]
@@ -26,8 +29,8 @@ def register_layer(layer: Layer, name: str) -> None:
         _register_folder(folder, part, columns)
     _forget(spark, name)
     names = ", ".join(f"`{column}`" for column in spark.table(parts[0]).columns)
-    union = " UNION ALL ".join(f"SELECT {names} FROM IDENTIFIER({quoted(part)})" for part in parts)
-    spark.sql(f"CREATE VIEW IDENTIFIER({quoted(name)}) COMMENT {quoted(_DESCRIPTION)} AS {union}")
+    union = " UNION ALL ".join(f"SELECT {names} FROM {part}" for part in parts)
+    spark.sql(f"CREATE VIEW {name} COMMENT '{_DESCRIPTION}' AS {union}")
 
 
 def partition_columns(folder: Folder) -> list[str]:
@@ -44,8 +47,8 @@ def _register_folder(folder: Folder, name: str, columns: str) -> None:
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     _forget(spark, name)
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitioning} COMMENT :description LOCATION :path",
-        args={"name": name, "description": _DESCRIPTION, "path": folder.qualified_path()},
+        f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} COMMENT '{_DESCRIPTION}' LOCATION :path",
+        args={"path": folder.qualified_path()},
     )
     if partitions:
         spark.catalog.recoverPartitions(name)
@@ -59,4 +62,4 @@ def _forget(spark: SparkSession, name: str) -> None:
     if table.tableType not in ("EXTERNAL", "VIEW") or table.description != _DESCRIPTION:
         raise ValueError(f"The name {name} belongs to a table that was not registered by discovery.")
     kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
-    spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})
+    spark.sql(f"DROP {kind} {name}")

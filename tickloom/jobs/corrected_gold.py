@@ -3,18 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import BAR_SECONDS
-from tickloom.functions.clock import instant, plus_seconds, utc_date
+from tickloom.functions.clock import is_before, plus_seconds, utc_date
+from tickloom.functions.columns import aliased
 from tickloom.functions.prices import mean_cents, price_sums
-from tickloom.functions.sql import derive, named
 from tickloom.jobs.increments import load_increment
-from tickloom.operators.gold import GOLD_COLUMNS, RANGE_AND_VOLUME, Thresholds, flag_anomalies, group_by_bar
+from tickloom.operators import gold
 from tickloom.operators.messages import timed_ticks
 from tickloom.sources.layers import BY_DATE, Lake
 from tickloom.sources.versioned import SnapshotTable
 
+_PRICE_SUMS = ("price_upper", "price_lower", "price_count")
 _STORED = (
     f"{schemas.GOLD}, price_upper BIGINT, price_lower BIGINT, price_count BIGINT, "
     "first_arrival TIMESTAMP, last_arrival TIMESTAMP, trade_date DATE"
@@ -24,7 +26,7 @@ _STORED = (
 class CorrectedGold:
     """Stores each bar with its exact sums, so late messages are added without reading the earlier ones again."""
 
-    def __init__(self, lake: Lake, thresholds: Thresholds):
+    def __init__(self, lake: Lake, thresholds: gold.Thresholds):
         self.table = SnapshotTable(lake.spark, lake.path("corrected_gold"), _STORED, BY_DATE)
         self._thresholds = thresholds
 
@@ -33,37 +35,41 @@ class CorrectedGold:
         load_increment(self.table, messages, "broker_time", self._bars, self._upsert, until)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(GOLD_COLUMNS)
+        return self.table.read().select(gold.GOLD_COLUMNS)
 
     def changes_since(self, moment: datetime) -> DataFrame:
         """All bars, with what the messages from that moment on did to each."""
-        action = f"""CASE WHEN last_arrival < {instant(moment)} THEN 'kept'
-            WHEN first_arrival < {instant(moment)} THEN 'updated' ELSE 'inserted' END"""
-        return self.table.read().select(*GOLD_COLUMNS, *named(merge_action=action))
+        action = (
+            F.when(is_before("last_arrival", moment), "kept")
+            .when(is_before("first_arrival", moment), "updated")
+            .otherwise("inserted")
+        )
+        return self.table.read().select(*gold.GOLD_COLUMNS, action.alias("merge_action"))
 
     def _bars(self, messages: DataFrame) -> DataFrame:
-        arrivals = {"first_arrival": "min(broker_time)", "last_arrival": "max(broker_time)"}
-        sums = group_by_bar(timed_ticks(messages)).agg(*named(**price_sums("micros"), **RANGE_AND_VOLUME, **arrivals))
-        return self._finish(sums)
+        arrivals = {"first_arrival": F.min("broker_time"), "last_arrival": F.max("broker_time")}
+        measures = {**price_sums("micros"), **gold.range_and_volume(), **arrivals}
+        return self._finish(gold.group_by_bar(timed_ticks(messages)).agg(*aliased(measures)))
 
     def _upsert(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = derive(stored, is_new="false").unionByName(derive(arrived, is_new="true"))
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         sums = both.groupBy("window_start", "ticker").agg(
-            *named(**{name: f"sum({name})" for name in ("price_upper", "price_lower", "price_count", "total_volume")}),
-            *named(**{name: f"min({name})" for name in ("min_price", "first_arrival")}),
-            *named(**{name: f"max({name})" for name in ("max_price", "last_arrival")}),
-            *named(is_touched="max(is_new)", was_anomaly="max(is_anomaly)"),
+            *[F.sum(name).alias(name) for name in (*_PRICE_SUMS, "total_volume")],
+            *[F.min(name).alias(name) for name in ("min_price", "first_arrival")],
+            *[F.max(name).alias(name) for name in ("max_price", "last_arrival")],
+            F.max("is_new").alias("is_touched"),
+            F.max("is_anomaly").alias("was_anomaly"),
         )
         # A bar without new ticks keeps its flag, even if the limits have changed since.
-        merged = derive(self._finish(sums), is_anomaly="if(is_touched, is_anomaly, was_anomaly)")
-        explained = derive(merged, anomaly_reason="CASE WHEN is_anomaly THEN CAST(total_volume AS STRING) END")
-        return explained.select(stored.columns)
+        flag = F.when(F.col("is_touched"), F.col("is_anomaly")).otherwise(F.col("was_anomaly"))
+        return self._finish(sums).withColumns(gold.anomaly_columns(flag)).select(stored.columns)
 
     def _finish(self, sums: DataFrame) -> DataFrame:
-        bars = derive(
-            sums,
-            window_end=plus_seconds("window_start", BAR_SECONDS),
-            avg_price=f"{mean_cents('price_upper', 'price_lower', 'price_count')} / 100",
-            trade_date=utc_date("window_start"),
+        bars = sums.withColumns(
+            {
+                "window_end": plus_seconds("window_start", BAR_SECONDS),
+                "avg_price": mean_cents(*map(F.col, _PRICE_SUMS)) / 100,
+                "trade_date": utc_date("window_start"),
+            }
         )
-        return flag_anomalies(bars, self._thresholds)
+        return gold.flag_anomalies(bars, self._thresholds)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
-from tickloom.functions.sql import derive, named
 from tickloom.jobs.increments import load_increment
 from tickloom.operators.candles import good_ticks, minute_bars
 from tickloom.operators.gold import Thresholds, with_volume_threshold
@@ -15,7 +14,9 @@ from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
 from tickloom.workspace import materialize
 
 _TICK = "STRUCT<event_time TIMESTAMP, tick_id BIGINT, price DOUBLE>"
-_MINUTE = f"ticker STRING, window_start TIMESTAMP, opening {_TICK}, closing {_TICK}, total_volume BIGINT, trade_date DATE"
+_MINUTE = (
+    f"ticker STRING, window_start TIMESTAMP, opening {_TICK}, closing {_TICK}, total_volume BIGINT, trade_date DATE"
+)
 _DAY = (
     "ticker STRING, trade_date DATE, open_price DOUBLE, close_price DOUBLE, total_volume BIGINT, "
     "anomaly_minutes BIGINT, prev_close DOUBLE, close_ratio DOUBLE"
@@ -35,37 +36,51 @@ class DailyMart:
         load_increment(self.minutes, history, "received_at", _minutes_of, _merge_minutes, until)
         loaded, served = self.minutes.latest_version(), self.days.latest_version()
         if loaded != served:
-            self.days.write(self._restated(self.minutes.changed_since(served)), loaded)
+            self.days.write(self._days_changed_since(served), loaded)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _restated(self, dates: list[str]) -> DataFrame:
-        """All rows of the given dates, and of each later date on which a previous close changed with them."""
-        minutes = with_volume_threshold(self.minutes.read().where(on_dates(dates)), self._thresholds)
-        fresh = minutes.groupBy("ticker", "trade_date").agg(
-            *named(
-                open_price="min_by(opening.price, window_start)",
-                close_price="max_by(closing.price, window_start)",
-                total_volume="sum(total_volume)",
-                anomaly_minutes="count_if(total_volume > volume_threshold)",
+    def _days_changed_since(self, version_no: int | None) -> DataFrame:
+        """All rows of each date that has new ticks, and of each later date on which a previous close changed."""
+        if version_no is None:
+            return _with_previous_close(self._days_of(self.minutes.read()))
+        dates = self.minutes.changed_since(version_no)
+        fresh = self._days_of(self.minutes.read().where(on_dates(dates)))
+        others = self.days.read().where(~on_dates(dates)).withColumnRenamed("prev_close", "stored_close")
+        days = materialize(_with_previous_close(fresh.unionByName(others, allowMissingColumns=True)))
+        restated = dates + dates_in(days.where("NOT prev_close <=> stored_close"))
+        return days.where(on_dates(restated))
+
+    def _days_of(self, minutes: DataFrame) -> DataFrame:
+        return (
+            with_volume_threshold(minutes, self._thresholds)
+            .groupBy("ticker", "trade_date")
+            .agg(
+                F.min_by("opening.price", "window_start").alias("open_price"),
+                F.max_by("closing.price", "window_start").alias("close_price"),
+                F.sum("total_volume").alias("total_volume"),
+                F.count_if(F.col("total_volume") > F.col("volume_threshold")).alias("anomaly_minutes"),
             )
         )
-        days = fresh.unionByName(self.days.read().where(~on_dates(dates)), allowMissingColumns=True)
-        by_symbol = Window.partitionBy("ticker").orderBy("trade_date")
-        linked = materialize(days.withColumn("last_close", F.lag("close_price").over(by_symbol)))
-        changed = dates + dates_in(linked.where("NOT prev_close <=> last_close"))
-        restated = derive(linked, prev_close="last_close", close_ratio="close_price / last_close")
-        return restated.where(on_dates(changed)).drop("last_close")
 
 
 def _minutes_of(history: DataFrame) -> DataFrame:
-    return minute_bars(good_ticks(history)).select(
-        "ticker", "window_start", "opening", "closing", "total_volume", *named(trade_date=utc_date("window_start"))
-    )
+    trade_date = utc_date("window_start").alias("trade_date")
+    bars = minute_bars(good_ticks(history))
+    return bars.select("ticker", "window_start", "opening", "closing", "total_volume", trade_date)
 
 
 def _merge_minutes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).groupBy("ticker", "window_start", "trade_date").agg(
-        *named(opening="min(opening)", closing="max(closing)", total_volume="sum(total_volume)")
+    minutes = stored.unionByName(arrived).groupBy("ticker", "window_start", "trade_date")
+    return minutes.agg(
+        F.min("opening").alias("opening"),
+        F.max("closing").alias("closing"),
+        F.sum("total_volume").alias("total_volume"),
     )
+
+
+def _with_previous_close(days: DataFrame) -> DataFrame:
+    """The window holds one row per day of a symbol, however many ticks it has."""
+    previous = F.lag("close_price").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    return days.withColumns({"prev_close": previous, "close_ratio": F.col("close_price") / previous})

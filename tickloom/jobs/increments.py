@@ -8,8 +8,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_micros
+from tickloom.functions.clock import epoch_micros, is_before
 from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
 from tickloom.workspace import materialize
 
@@ -28,16 +29,13 @@ def load_increment(
     the ``trade_date`` partitions that the new rows touch are read and rewritten. The source must be
     complete up to ``until``: a row that turns up later with an earlier arrival time is not loaded.
     """
-    if until is None:
-        end = source.selectExpr(f"unix_micros(max({arrival})) + 1").first()[0]
-    else:
-        end = epoch_micros(until)
+    end = epoch_micros(until) if until else source.select(F.unix_micros(F.max(arrival)) + 1).first()[0]
     start = table.latest_version()
     if end is None or (start is not None and end <= start):
         return
-    arrived = source.where(f"{arrival} < timestamp_micros({end})")
+    arrived = source.where(is_before(arrival, end))
     if start is None:
         table.write(summarize(arrived), end)
         return
-    changes = materialize(summarize(arrived.where(f"{arrival} >= timestamp_micros({start})")))
+    changes = materialize(summarize(arrived.where(~is_before(arrival, start))))
     table.write(merge(table.read().where(on_dates(dates_in(changes))), changes), end)

@@ -12,7 +12,7 @@ def limits_table(lake: Lake, initial: DataFrame) -> SnapshotTable:
     """The lake's own copy of the limits. Only its first version comes from ``initial``."""
     schema = f"{schemas.VOLUME_THRESHOLD}, merge_action STRING, bar_count BIGINT"
     table = SnapshotTable(lake.spark, lake.path("volume_limits"), schema)
-    table.write(initial, version_no=0)
+    table.write(initial.selectExpr("*", "string(NULL) AS merge_action", "bigint(NULL) AS bar_count"), version_no=0)
     return table
 
 

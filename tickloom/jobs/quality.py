@@ -1,11 +1,12 @@
 """Rejected messages kept for inspection, and the alarm that they set off."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.sql import derive
 from tickloom.operators import logs, messages
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import SnapshotTable
+from tickloom.workspace import cached
 
 METRIC = "metric_time TIMESTAMP, log_stream STRING, value BIGINT"
 ALARM_STATE = "period_start TIMESTAMP, period_end TIMESTAMP, failure_count BIGINT, alarm_state STRING"
@@ -15,14 +16,12 @@ def validate_into_silver(raw_messages: DataFrame, lake: Lake) -> None:
     """Append each message to either silver or the quarantine, and log one failure line per rejection."""
     judged = messages.with_rejection_reason(messages.parse_ticks(raw_messages))
     # Both writes share one parse. Only rejected messages keep their payload meanwhile.
-    slim = derive(judged, msg_value="CASE WHEN reason IS NOT NULL THEN msg_value END").drop("payload").persist()
-    try:
+    slim = judged.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value"))).drop("payload")
+    with cached(slim):
         rejected = messages.to_quarantine(slim)
         lake.silver.append(messages.to_silver(messages.with_event_time(slim.where("reason IS NULL"))))
         lake.quarantine.append(rejected)
         lake.quality_log.append(messages.to_failure_log(rejected))
-    finally:
-        slim.unpersist()
 
 
 def evaluate_alarm(log_lines: DataFrame, lake: Lake) -> DataFrame:

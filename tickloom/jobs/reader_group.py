@@ -1,24 +1,23 @@
 """A reader group that works off its backlog and commits how far it came."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom import schemas
-from tickloom.functions.sql import named, quoted
-from tickloom.operators.consumers import PARTITION, from_positions, log_ends, saved_positions
+from tickloom.operators.consumers import saved_positions
 from tickloom.operators.messages import decode_messages
+from tickloom.schemas import DECODED_MESSAGE, PARTITION, column_names
 from tickloom.sources.layers import Lake
+from tickloom.sources.offsets import POSITION, from_positions, log_ends
 from tickloom.sources.versioned import AppendTable, SnapshotTable
 
-DECODED = "topic STRING, partition_no BIGINT, offset_no BIGINT, ticker_key STRING, price DOUBLE, time_text STRING"
-
 
 class ReaderGroup:
     """Keeps a group's decoded messages and its positions, each as one version per run."""
 
     def __init__(self, lake: Lake, group_id: str):
         self.group_id = group_id
-        self.decoded = AppendTable(lake.spark, lake.path(f"readers/{group_id}/decoded"), DECODED)
-        self.positions = SnapshotTable(lake.spark, lake.path(f"readers/{group_id}/positions"), schemas.CONSUMER_OFFSET)
+        self.decoded = AppendTable(lake.spark, lake.path(f"readers/{group_id}/decoded"), DECODED_MESSAGE)
+        self.positions = SnapshotTable(lake.spark, lake.path(f"readers/{group_id}/positions"), POSITION)
 
     def resume(self, messages: DataFrame, snapshots: DataFrame) -> DataFrame:
         """Store and return the decoded messages that the group has not read yet.
@@ -26,17 +25,10 @@ class ReaderGroup:
         The first run starts from the group's positions in ``snapshots``, later runs from their own.
         Positions follow from what was stored, so a run that dies in between neither skips nor repeats.
         """
-        run_no = len(self.positions.versions())
-        start = saved_positions(self.positions.read() if run_no else snapshots, self.group_id)
+        run_no = self.positions.next_version()
+        start = self.positions.read() if run_no else saved_positions(snapshots, self.group_id)
         self.decoded.append(decode_messages(from_positions(messages, start)), run_no)
-        stored = self.decoded.read().where(f"version_no = {run_no}").select(schemas.column_names(DECODED))
-        reached = log_ends(stored).unionByName(start.drop("snapshot_time")).groupBy(*PARTITION).agg(
-            *named(
-                current_offset="max(current_offset)",
-                snapshot_time="current_timestamp()",
-                group_id=quoted(self.group_id),
-                consumer_id="string(NULL)",
-            )
-        )
-        self.positions.write(reached, run_no)
+        stored = self.decoded.read().where(F.col("version_no") == run_no).select(column_names(DECODED_MESSAGE))
+        reached = log_ends(stored).unionByName(start).groupBy(*PARTITION)
+        self.positions.write(reached.agg(F.max("current_offset").alias("current_offset")), run_no)
         return stored

@@ -1,11 +1,12 @@
 """The stored quality log, and its retention."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import LOG_RETENTION_SECONDS
-from tickloom.functions.clock import MICROS, utc_date
-from tickloom.functions.sql import derive, named
+from tickloom.functions.clock import instant, plus_seconds, utc_date
+from tickloom.functions.columns import or_zero
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
 from tickloom.workspace import materialize
@@ -20,25 +21,30 @@ class LogArchive:
 
     def store(self, log_lines: DataFrame) -> None:
         """Store whole days of lines. A date that is stored again is replaced."""
-        self.table.write(derive(log_lines, log_date=utc_date("log_time")))
+        self.table.write(log_lines.withColumn("log_date", utc_date("log_time")))
 
     def purge(self, retention_seconds: int = LOG_RETENTION_SECONDS) -> DataFrame:
         """Remove the lines that are older than the newest by more than the retention, and report per date."""
         before = materialize(self._dates())
-        newest = before.selectExpr("unix_micros(max(newest))").first()[0]
+        newest = before.select(F.unix_micros(F.max("newest"))).first()[0]
         if newest is not None:
-            cutoff = f"timestamp_micros({newest - retention_seconds * MICROS})"
-            if expiring := dates_in(before.where(f"oldest < {cutoff}"), "log_date"):
-                surviving = dates_in(before.where(f"oldest < {cutoff} AND newest >= {cutoff}"), "log_date")
-                survivors = self.table.read().where(on_dates(surviving, "log_date")).where(f"log_time >= {cutoff}")
-                self.table.write(survivors, emptied=expiring)
-                self.table.discard_superseded()
+            self._remove_before(plus_seconds(instant(newest), -retention_seconds), before)
         after = self._dates().selectExpr("log_date", "lines AS kept", "oldest AS oldest_kept")
-        return before.join(after, "log_date", "left").selectExpr(
-            "log_date", "coalesce(kept, 0) AS kept_count", "lines - coalesce(kept, 0) AS purged_count", "oldest_kept"
+        return before.join(after, "log_date", "left").select(
+            "log_date",
+            or_zero("kept").alias("kept_count"),
+            (F.col("lines") - or_zero("kept")).alias("purged_count"),
+            "oldest_kept",
         )
 
+    def _remove_before(self, cutoff: Column, dates: DataFrame) -> None:
+        if expiring := dates_in(dates.where(F.col("oldest") < cutoff), "log_date"):
+            last_date = self.table.read().where(on_dates([max(expiring)], "log_date"))
+            self.table.write(last_date.where(F.col("log_time") >= cutoff), emptied=expiring)
+            self.table.discard_superseded()
+
     def _dates(self) -> DataFrame:
-        return self.table.read().groupBy("log_date").agg(
-            *named(lines="count(*)", oldest="min(log_time)", newest="max(log_time)")
+        lines = self.table.read().groupBy("log_date")
+        return lines.agg(
+            F.count("*").alias("lines"), F.min("log_time").alias("oldest"), F.max("log_time").alias("newest")
         )

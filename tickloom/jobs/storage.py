@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import TARGET_FILE_BYTES
-from tickloom.functions.sql import derive, named, quoted
-from tickloom.operators.sequences import Sequences
-from tickloom.sources.folders import Folder, staged_parts, write_parquet
-from tickloom.sources.layers import Layer
+from tickloom.folders import Folder, staged_parts, write_parquet
+from tickloom.functions.clock import utc_date
+from tickloom.functions.columns import is_true, or_zero
+from tickloom.primitives.sequences import Sequences
+from tickloom.sources.layers import Lake, Layer
 from tickloom.sources.tables import empty_table
 from tickloom.sources.versioned import AppendTable
 
@@ -27,41 +28,57 @@ def data_files(layer: Layer) -> DataFrame:
 def layer_stats(layers: Mapping[str, Layer]) -> DataFrame:
     """Rows, partitions, files and bytes of each layer. A low mean file size calls for compaction."""
     totals = reduce(DataFrame.unionByName, [_layer_totals(name, layer) for name, layer in layers.items()])
-    return derive(totals, avg_file_bytes="try_divide(total_bytes, file_count)")
+    return totals.withColumn("avg_file_bytes", F.try_divide("total_bytes", "file_count"))
 
 
 def _layer_totals(name: str, layer: Layer) -> DataFrame:
-    partitions = layer.read().groupBy(*layer.partition_by).agg(*named(row_count="count(*)")).select("row_count")
+    partitions = layer.read().groupBy(*layer.partition_by).count().select("count")
+    partition_count = F.count("count") if layer.partition_by else F.lit(0).cast("long")
     return partitions.unionByName(data_files(layer), allowMissingColumns=True).select(
-        *named(
-            layer=quoted(name),
-            row_count="coalesce(sum(row_count), 0)",
-            partition_count="count(row_count)" if layer.partition_by else "0L",
-            file_count="count(length)",
-            total_bytes="coalesce(sum(length), 0)",
-        )
+        F.lit(name).alias("layer"),
+        or_zero(F.sum("count")).alias("row_count"),
+        partition_count.alias("partition_count"),
+        F.count("length").alias("file_count"),
+        or_zero(F.sum("length")).alias("total_bytes"),
+    )
+
+
+def daily_totals(lake: Lake) -> DataFrame:
+    """The rows, symbols, volume and flagged bars that each layer holds for each date."""
+    bronze = lake.bronze.read().selectExpr("'bronze' AS layer", "trade_date", "ticker_key AS ticker")
+    silver = lake.silver.read().selectExpr("'silver' AS layer", "trade_date", "ticker", "volume")
+    gold = lake.gold.read().select(
+        F.lit("gold").alias("layer"),
+        utc_date("window_start").alias("trade_date"),
+        "ticker",
+        F.col("total_volume").alias("volume"),
+        is_true(F.col("is_anomaly")).cast("int").alias("flags"),
+    )
+    stored = bronze.unionByName(silver, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
+    return stored.groupBy("layer", "trade_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ticker").alias("ticker_count"),
+        F.sum("volume").alias("total_volume"),
+        F.sum("flags").alias("anomaly_count"),
     )
 
 
 def write_history(table: AppendTable, time_column: str) -> DataFrame:
     """One row per write that added rows: its stamp, the span of a time column, and its rows, files and bytes."""
-    files = table.read().groupBy("version_no", *named(file="_metadata.file_path", bytes="_metadata.file_size")).agg(
-        *named(
-            rows="count(*)",
-            first_time=f"min({time_column})",
-            last_time=f"max({time_column})",
-            written_at="max(written_at)",
-        )
+    rows = table.read().select("version_no", "written_at", time_column, "_metadata.file_path", "_metadata.file_size")
+    files = rows.groupBy("version_no", "file_path", "file_size").agg(
+        F.count("*").alias("rows"),
+        F.min(time_column).alias("first_time"),
+        F.max(time_column).alias("last_time"),
+        F.max("written_at").alias("written_at"),
     )
     writes = files.groupBy("version_no").agg(
-        *named(
-            row_count="sum(rows)",
-            first_time="min(first_time)",
-            last_time="max(last_time)",
-            written_at="max(written_at)",
-            file_count="count(*)",
-            total_bytes="sum(bytes)",
-        )
+        F.sum("rows").alias("row_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.max("written_at").alias("written_at"),
+        F.count("*").alias("file_count"),
+        F.sum("file_size").alias("total_bytes"),
     )
     return Sequences.by_number(writes, [], ["version_no"]).running(table_rows=(F.sum, "row_count")).table()
 
@@ -71,10 +88,11 @@ def compact(layer: Layer, target_path: str, sort_by: Sequence[str], target_bytes
 
     Each file gets its own range of ``sort_by``, so that readers can skip files by their statistics.
     """
-    stored_bytes = data_files(layer).selectExpr("coalesce(sum(length), 0)").first()[0]
+    stored_bytes = data_files(layer).select(or_zero(F.sum("length"))).first()[0]
     order = [*layer.partition_by, *sort_by]
     files = max(math.ceil(stored_bytes / target_bytes), 1)
-    return _copy(layer, layer.read_evolved().repartitionByRange(files, *order).sortWithinPartitions(*order), target_path)
+    in_order = layer.read_evolved().repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return _copy(layer, in_order, target_path)
 
 
 def export_parquet(layer: Layer, target_path: str) -> Layer:
@@ -87,14 +105,14 @@ def _copy(layer: Layer, rows: DataFrame, target_path: str) -> Layer:
     return replace(layer, path=target_path, format="parquet")
 
 
-def append_in_parts(layer: Layer, rows: DataFrame, part_no: str) -> None:
+def append_in_parts(layer: Layer, rows: DataFrame, part_no: Column) -> None:
     """Append to an unpartitioned layer so that no file mixes two values of an integer expression.
 
     This is the layout that a stream with one micro-batch per part leaves behind.
     """
     folder = Folder(layer.spark, layer.path)
-    grouped = derive(rows, part_no=part_no).hint("rebalance", "part_no")
-    with staged_parts(grouped, "part_no", folder) as parts:
+    grouped = rows.withColumn("part_no", part_no).hint("rebalance", "part_no")
+    with staged_parts(grouped, F.col("part_no"), folder) as parts:
         for number, files in parts.items():
             for name in files.names():
                 (files / name).move_to(folder / f"{number}-{name}")

@@ -2,64 +2,65 @@
 
 Every feature of a bar comes from the bars before it, so a score is known before its minute starts.
 Features are relative to the symbol's own recent level or limit, so one model serves all symbols,
-new ones included.
+new ones included. A fitted model is a few plain numbers, which ``dataclasses.asdict`` can store.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes_between
-from tickloom.functions.sql import derive, named
+from tickloom.functions.columns import clamped
 from tickloom.operators.candles import bars_by_symbol
 from tickloom.operators.gold import Thresholds, with_volume_threshold
 
 _LEVEL_BARS = (1, 3, 10, 30)
 
+# Differences in log volume: the largest that counts as ordinary drift, and the largest that counts at all.
+_DRIFT = 1.5
+_JUMP = 3.0
 
-def _clamped(value: str, bound: float) -> str:
-    return f"greatest(-{bound}D, least({bound}D, {value}))"
+_RIDGE = 1e-3
 
 
 def with_recent_levels(bars: DataFrame) -> DataFrame:
-    """The bars that directly follow another, with the mean log volume of the last 1, 3, 10 and 30 bars."""
-    logged = derive(bars, level="ln(1 + total_volume)")
+    """The bars that directly follow another, with their log volume and its mean over the last 1, 3, 10 and 30 bars."""
+    logged = bars.withColumn("level", F.log1p("total_volume"))
     by_symbol = bars_by_symbol(logged, "total_volume", "tick_count", "level").borrow(before=max(_LEVEL_BARS))
     window = by_symbol.window
     described = by_symbol.extend(
-        last_start=F.lag("window_start").over(window),
+        minutes_since=minutes_between(F.lag("window_start").over(window), "window_start"),
         last_ticks=F.lag("tick_count").over(window),
         **{f"level_{length}": F.avg("level").over(window.rowsBetween(-length, -1)) for length in _LEVEL_BARS},
     )
-    return described.table().where(f"{minutes_between('last_start', 'window_start')} = 1").drop("tick_count")
+    return described.table().where("minutes_since = 1").drop("minutes_since", "tick_count")
 
 
 @dataclass(frozen=True)
 class LinearScore:
-    """An intercept and a weight for each feature expression."""
+    """An intercept and a weight for each feature. Without weights, the score is constant."""
 
     intercept: float = 0.0
-    weights: Mapping[str, float] = field(default_factory=dict)
+    weights: Sequence[float] = ()
 
     @classmethod
     def fit(
-        cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: list[str], label: str
+        cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: Column
     ) -> LinearScore:
-        vectors = array_to_vector(F.expr(f"array({', '.join(features)})"))
-        model = estimator.fit(rows.select(vectors.alias("features"), *named(label=f"double({label})")))
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+        vectors = array_to_vector(F.array(*features))
+        model = estimator.fit(rows.select(vectors.alias("features"), label.cast("double").alias("label")))
+        return cls(model.intercept, model.coefficients.toArray().tolist())
 
-    @property
-    def expression(self) -> str:
-        return " + ".join([f"{self.intercept}D", *(f"{weight}D * {name}" for name, weight in self.weights.items())])
+    def of(self, features: list[Column]) -> Column:
+        return sum((feature * weight for feature, weight in zip(features, self.weights)), F.lit(self.intercept))
 
 
 @dataclass(frozen=True)
@@ -74,15 +75,27 @@ class VolumeForecast:
     @classmethod
     def fit(cls, examples: DataFrame) -> VolumeForecast:
         """Learn from rows of ``with_recent_levels``. Without any, the forecast is the recent level."""
-        features = [_clamped(f"level_{length} - level_10", 1.5) for length in (1, 3, 30)] + ["ln(last_ticks)"]
         if examples.isEmpty():
             return cls(LinearScore())
-        regression = LinearRegression(solver="normal", regParam=1e-3)
-        return cls(LinearScore.fit(regression, examples, features, _clamped("level - level_10", 1.5)))
+        regression = LinearRegression(solver="normal", regParam=_RIDGE)
+        return cls(LinearScore.fit(regression, examples, cls._features(), label=cls._drift("level")))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        forecast = f"greatest(expm1(level_10 + {_clamped(self.change.expression, 3)}), 0D)"
-        return examples.select("ticker", "window_start", *named(actual_volume="total_volume", predicted_volume=forecast))
+        level = F.col("level_10") + clamped(self.change.of(self._features()), _JUMP)
+        return examples.select(
+            "ticker",
+            "window_start",
+            F.col("total_volume").alias("actual_volume"),
+            F.greatest(F.expm1(level), F.lit(0.0)).alias("predicted_volume"),
+        )
+
+    @classmethod
+    def _features(cls) -> list[Column]:
+        return [*map(cls._drift, ("level_1", "level_3", "level_30")), F.ln("last_ticks")]
+
+    @staticmethod
+    def _drift(level: str) -> Column:
+        return clamped(F.col(level) - F.col("level_10"), _DRIFT)
 
 
 @dataclass(frozen=True)
@@ -90,28 +103,29 @@ class AnomalyWarning:
     """Logistic regression on how close a symbol's recent bars came to its limit."""
 
     log_odds: LinearScore
-    thresholds: Thresholds
 
     @classmethod
     def fit(cls, examples: DataFrame, thresholds: Thresholds) -> AnomalyWarning:
         """Learn from rows of ``with_recent_levels``. Unless both outcomes occur, the risk is their smoothed rate."""
-        labelled = _with_outcome(examples, thresholds)
-        over, under = labelled.selectExpr("count_if(is_anomaly)", "count_if(NOT is_anomaly)").first()
+        limited, is_anomaly = with_volume_threshold(examples, thresholds), cls._outcome()
+        over, under = limited.select(F.count_if(is_anomaly), F.count_if(~is_anomaly)).first()
         if not over or not under:
-            return cls(LinearScore(math.log((over + 1) / (under + 1))), thresholds)
-        features = [_clamped(f"level_{length} - limit_level", 3) for length in _LEVEL_BARS] + ["ln(last_ticks)"]
-        regression = LogisticRegression(regParam=1e-3, tol=1e-4)
-        return cls(LinearScore.fit(regression, labelled, features, "is_anomaly"), thresholds)
-
-    def predict(self, examples: DataFrame) -> DataFrame:
-        return _with_outcome(examples, self.thresholds).select(
-            "ticker", "window_start", "is_anomaly", *named(risk=f"1 / (1 + exp(-({self.log_odds.expression})))")
+            return cls(LinearScore(math.log((over + 1) / (under + 1))))
+        regression = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+        return cls(LinearScore.fit(regression, limited, cls._features(), label=is_anomaly))
+
+    def predict(self, examples: DataFrame, thresholds: Thresholds) -> DataFrame:
+        risk = 1 / (1 + F.exp(-self.log_odds.of(self._features())))
+        return with_volume_threshold(examples, thresholds).select(
+            "ticker", "window_start", self._outcome().alias("is_anomaly"), risk.alias("risk")
         )
 
+    @staticmethod
+    def _features() -> list[Column]:
+        limit_level = F.log1p(F.greatest("volume_threshold", F.lit(0)))
+        margins = [clamped(F.col(f"level_{length}") - limit_level, _JUMP) for length in _LEVEL_BARS]
+        return [*margins, F.ln("last_ticks")]
 
-def _with_outcome(examples: DataFrame, thresholds: Thresholds) -> DataFrame:
-    return derive(
-        with_volume_threshold(examples, thresholds),
-        is_anomaly="total_volume > volume_threshold",
-        limit_level="ln(1D + greatest(volume_threshold, 0))",
-    )
+    @staticmethod
+    def _outcome() -> Column:
+        return F.col("total_volume") > F.col("volume_threshold")

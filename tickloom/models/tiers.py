@@ -5,45 +5,59 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.sql import derive, named
+from tickloom.functions.prices import log_basis_points
 from tickloom.operators.candles import with_returns
-from tickloom.operators.medians import exact_median
+from tickloom.primitives.medians import exact_median
 from tickloom.workspace import materialize
 
 LEVELS = ("volume_level", "move_level", "tick_level")
 
 _MAX_STARTS = 8
 
+# A level whose deviation over all symbols is this small is constant but for rounding.
+_CONSTANT = 1e-12
+
 
 def behaviour_levels(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     """Each symbol's usual volume, price move in basis points and ticks per bar, all on logarithmic scales."""
-    moves = materialize(with_returns(bars).selectExpr("ticker", "total_volume", "tick_count", "abs(log_return) AS move"))
+    moves = materialize(
+        with_returns(bars).select("ticker", "total_volume", "tick_count", F.abs("log_return").alias("move"))
+    )
     activity = moves.groupBy("ticker").agg(
-        *named(volume_level="avg(ln(1 + total_volume))", tick_level="ln(avg(tick_count))", returns="count(move)")
+        F.avg(F.log1p("total_volume")).alias("volume_level"),
+        F.ln(F.avg("tick_count")).alias("tick_level"),
+        F.count("move").alias("returns"),
+    )
+    return (
+        activity.where(F.col("returns") >= min_returns)
+        .join(exact_median(moves, ["ticker"], "move"), "ticker")
+        .withColumn("move_level", log_basis_points("median"))
+        .select("ticker", *LEVELS)
     )
-    described = activity.where(f"returns >= {min_returns}").join(exact_median(moves, ["ticker"], "move"), "ticker")
-    return derive(described, move_level="ln(1 + 10000 * median)").select("ticker", *LEVELS)
 
 
 def assign_tiers(levels: DataFrame, tiers: int = 4, good_fit: float = 0.45) -> DataFrame:
     """Add a ``tier`` by k-means on the standardised levels.
 
     K-means can settle in a poor optimum, so it starts afresh until the tiers leave at most the share
-    ``good_fit`` of the variance unexplained. The best start wins.
+    ``good_fit`` of the variance unexplained. Failing that, the best start wins.
     """
     levels = materialize(levels)
-    moments = levels.selectExpr(
-        "count(*) AS symbols", *(f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread) AS {name}" for name in LEVELS)
+    symbols, means, deviations = levels.select(
+        F.count("*"), F.array(*map(F.avg, LEVELS)), F.array(*map(F.stddev_pop, LEVELS))
     ).first()
-    varying = [name for name in LEVELS if moments.symbols and moments[name].spread > 1e-12]
-    if not varying:
-        return derive(levels, tier="0")
-    scaled = ", ".join(f"({name} - {moments[name].mean}D) / {moments[name].spread}D" for name in varying)
-    points = levels.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
+    scaled = [
+        (F.col(name) - mean) / deviation
+        for name, mean, deviation in zip(LEVELS, means, deviations)
+        if symbols and deviation > _CONSTANT
+    ]
+    if not scaled:
+        return levels.withColumn("tier", F.lit(0))
+    points = levels.withColumn("features", array_to_vector(F.array(*scaled)))
     fits = []
     for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=tiers, seed=seed, maxIter=300, tol=1e-4, predictionCol="tier").fit(points))
-        if fits[-1].summary.trainingCost <= good_fit * moments.symbols * len(varying):
-            if all(fits[-1].summary.clusterSizes):
-                return fits[-1].transform(points).drop("features")
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+        fits.append(KMeans(k=tiers, seed=seed, maxIter=300, predictionCol="tier").fit(points))
+        best = min(fits, key=lambda fit: (not all(fit.summary.clusterSizes), fit.summary.trainingCost))
+        if all(best.summary.clusterSizes) and best.summary.trainingCost <= good_fit * symbols * len(scaled):
+            break
+    return best.transform(points).drop("features")

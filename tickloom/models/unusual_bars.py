@@ -2,46 +2,57 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.sql import derive, named
+from tickloom.functions.columns import aliased, clamped, or_zero, struct_of
+from tickloom.functions.prices import log_basis_points
 from tickloom.operators.candles import with_returns
 from tickloom.workspace import materialize
 
-# Each trait on a logarithmic scale. A bar that follows a gap moves from its own open.
-TRAITS = {
-    "move": "ln(1 + 10000 * abs(coalesce(log_return, ln(close_price / open_price))))",
-    "range": "ln(1 + 10000 * ln(high_price / low_price))",
-    "volume": "ln(1 + total_volume)",
-    "tick_rate": "ln(tick_count)",
-}
+TRAITS = ("move", "range", "volume", "tick_rate")
 
 # Every symbol is credited with this many bars of this variance, so thin or flat symbols get a usable scale.
 _PRIOR_BARS = 10
 _PRIOR_VARIANCE = 0.25
 _MIN_VARIANCE = 0.05
 
+_ORDINARY_DEVIATIONS = 3.0
+
 
 def standardized_traits(bars: DataFrame) -> DataFrame:
-    """Each bar's traits as ``<trait>_z``: deviations from its own symbol's mean."""
-    traits = materialize(with_returns(bars).select("ticker", "window_start", *named(**TRAITS)))
-    norms = traits.groupBy("ticker").agg(
-        *named(**{f"{name}_mean": f"avg({name})" for name in TRAITS}),
-        *named(**{f"{name}_variance": _shrunk_variance(name) for name in TRAITS}),
+    """Each bar's ``TRAITS`` as ``<trait>_z``: deviations from its own symbol's mean, on logarithmic scales.
+
+    A bar that follows a gap has no return, so its move is taken from its own open.
+    """
+    move = F.coalesce("log_return", F.ln(F.col("close_price") / F.col("open_price")))
+    traits = materialize(
+        with_returns(bars).select(
+            "ticker",
+            "window_start",
+            log_basis_points(F.abs(move)).alias("move"),
+            log_basis_points(F.ln(F.col("high_price") / F.col("low_price"))).alias("range"),
+            F.log1p("total_volume").alias("volume"),
+            F.ln("tick_count").alias("tick_rate"),
+        )
     )
-    return traits.join(norms, "ticker").select(
-        "ticker",
-        "window_start",
-        *named(**{f"{name}_z": f"({name} - {name}_mean) / sqrt({name}_variance)" for name in TRAITS}),
+    norms = traits.groupBy("ticker").agg(
+        *[F.avg(name).alias(f"{name}_mean") for name in TRAITS],
+        *[_shrunk_deviation(name).alias(f"{name}_deviation") for name in TRAITS],
     )
+    scores = {f"{name}_z": (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation") for name in TRAITS}
+    return traits.join(norms, "ticker").select("ticker", "window_start", *aliased(scores))
 
 
-def _shrunk_variance(trait: str) -> str:
-    pooled = f"(count(*) * var_pop({trait}) + {_PRIOR_BARS * _PRIOR_VARIANCE}D) / (count(*) + {_PRIOR_BARS})"
-    return f"greatest({pooled}, {_MIN_VARIANCE}D)"
+def _shrunk_deviation(trait: str) -> Column:
+    bars = F.count("*")
+    pooled = (bars * F.var_pop(trait) + _PRIOR_BARS * _PRIOR_VARIANCE) / (bars + _PRIOR_BARS)
+    return F.sqrt(F.greatest(pooled, F.lit(_MIN_VARIANCE)))
 
 
 @dataclass(frozen=True)
@@ -52,32 +63,31 @@ class NormalBars:
     do not belong together, such as high volume from very few ticks.
     """
 
-    precision: np.ndarray
-    review_above: float = float("inf")
+    precision: Sequence[Sequence[float]]
+    review_above: float = math.inf
 
     @classmethod
     def fit(cls, traits: DataFrame, review_share: float = 0.01) -> NormalBars:
         """Learn from ``standardized_traits``. Traits are clamped meanwhile, so outliers cannot mask themselves."""
-        clamped = [f"greatest(-3D, least(3D, {name}_z))" for name in TRAITS]
-        products = traits.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in clamped for b in clamped)).first()
+        tamed = [clamped(F.col(f"{name}_z"), _ORDINARY_DEVIATIONS) for name in TRAITS]
+        products = traits.select([or_zero(F.avg(one * other)) for one in tamed for other in tamed]).first()
         covariance = np.reshape(products, (len(TRAITS), len(TRAITS)))
-        model = cls(np.linalg.inv(covariance + _MIN_VARIANCE * np.eye(len(TRAITS))))
-        limit = model._distances(traits).selectExpr(f"percentile_approx(score, {1 - review_share})").first()[0]
-        return cls(model.precision, limit or 0.0)
+        precision = np.linalg.inv(covariance + _MIN_VARIANCE * np.eye(len(TRAITS))).tolist()
+        limit = cls(precision).score(traits).select(F.percentile_approx("score", 1 - review_share)).first()[0]
+        return cls(precision, limit or 0.0)
 
     def score(self, traits: DataFrame) -> DataFrame:
         """Add the ``score``, the trait that adds most to it, and whether the bar is worth a review."""
-        largest_share = ", ".join(f"struct({name}_share AS share, '{name}' AS name)" for name in TRAITS)
-        return self._distances(traits).selectExpr(
-            *traits.columns,
-            "score",
-            f"greatest({largest_share}).name AS main_trait",
-            f"score > double('{self.review_above}') AS is_unusual",
-        )
-
-    def _distances(self, traits: DataFrame) -> DataFrame:
+        values = [F.col(f"{name}_z") for name in TRAITS]
         shares = {
-            f"{name}_share": f"{name}_z * ({' + '.join(f'{weight}D * {other}_z' for other, weight in zip(TRAITS, row))})"
-            for name, row in zip(TRAITS, self.precision.tolist())
+            f"{name}_share": value * sum(other * weight for other, weight in zip(values, weights))
+            for name, value, weights in zip(TRAITS, values, self.precision)
         }
-        return derive(derive(traits, **shares), score=f"sqrt(greatest({' + '.join(shares)}, 0D))")
+        score = F.sqrt(F.greatest(sum(map(F.col, shares)), F.lit(0.0)))
+        largest = F.greatest(*[struct_of(share=f"{name}_share", trait=F.lit(name)) for name in TRAITS])
+        return traits.withColumns(shares).select(
+            *traits.columns,
+            score.alias("score"),
+            largest.trait.alias("main_trait"),
+            (score > self.review_above).alias("is_unusual"),
+        )

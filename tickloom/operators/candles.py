@@ -6,93 +6,89 @@ however many ticks it has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR, MINUTE
-from tickloom.functions.clock import period_number, period_start, utc_date
-from tickloom.functions.prices import mean_cents, price_micros, price_sums
-from tickloom.functions.sql import derive, named
-from tickloom.operators.sequences import Sequences
+from tickloom.functions.clock import minutes_between, period_number, period_start, utc_date
+from tickloom.functions.columns import one_row_each, struct_of
+from tickloom.functions.prices import avg_cents, price_micros
+from tickloom.primitives.sequences import Sequences
 
 TICK_ORDER = ["event_time", "tick_id"]
 CANDLE_MINUTES = (1, 5, 60, 1440)
 
-_OPENING = "min(struct(event_time, tick_id, price))"
-_CLOSING = "max(struct(event_time, tick_id, price))"
-
 
 def good_ticks(history: DataFrame) -> DataFrame:
     """The ticks with a symbol, a time and a plausible price. Null and negative volumes become 0."""
     usable = history.where("ticker IS NOT NULL AND event_time IS NOT NULL AND price > 0 AND price < 1e12")
-    return derive(usable, volume="greatest(volume, 0)")
+    return usable.withColumn("volume", F.greatest("volume", F.lit(0)))
+
+
+def _timed_price() -> Column:
+    """A price that sorts by its tick's time, so that the least is a period's open and the greatest its close."""
+    return F.struct(*TICK_ORDER, "price")
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One row per symbol and minute of good ticks. Spark computes only the measures that a caller goes on to use."""
     bars = (
-        derive(ticks, micros=price_micros("price"))
-        .groupBy("ticker", *named(window_start=period_start("event_time", MINUTE)))
+        ticks.withColumn("micros", price_micros("price"))
+        .groupBy("ticker", period_start("event_time", MINUTE).alias("window_start"))
         .agg(
-            *named(
-                opening=_OPENING,
-                closing=_CLOSING,
-                high_price="max(price)",
-                low_price="min(price)",
-                avg_cents=mean_cents(**price_sums("micros")),
-                total_volume="sum(volume)",
-                tick_count="count(*)",
-            )
+            F.min(_timed_price()).alias("opening"),
+            F.max(_timed_price()).alias("closing"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            avg_cents("micros").alias("avg_cents"),
+            F.sum("volume").alias("total_volume"),
+            F.count("*").alias("tick_count"),
         )
     )
-    return derive(bars, open_price="opening.price", close_price="closing.price")
+    return bars.selectExpr("*", "opening.price AS open_price", "closing.price AS close_price")
 
 
-def bars_by_symbol(bars: DataFrame, *columns: str, **segmenting: int) -> Sequences:
+def bars_by_symbol(bars: DataFrame, *columns: str, max_steps: int | None = None) -> Sequences:
     """The given columns of each symbol's bars, in time order."""
-    return Sequences.by_time(
-        bars.select("ticker", "window_start", *columns), ["ticker"], ["window_start"], **segmenting
-    )
+    narrow = bars.select("ticker", "window_start", *columns)
+    return Sequences.by_time(narrow, ["ticker"], ["window_start"], max_steps=max_steps)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add ``log_return`` against the close of the minute just before; null if that minute has no bar."""
     by_symbol = Sequences.by_time(bars, ["ticker"], ["window_start"], look_back=MINUTE)
     window = by_symbol.window
-    paired = by_symbol.extend(last_start=F.lag("window_start").over(window), last_close=F.lag("close_price").over(window))
-    adjacent = f"unix_seconds(window_start) - unix_seconds(last_start) = {MINUTE}"
-    returns = derive(paired.table(), log_return=f"CASE WHEN {adjacent} THEN ln(close_price / last_close) END")
-    return returns.drop("last_start", "last_close")
+    follows_a_bar = minutes_between(F.lag("window_start").over(window), "window_start") == 1
+    log_return = F.ln(F.col("close_price") / F.lag("close_price").over(window))
+    return by_symbol.extend(log_return=F.when(follows_a_bar, log_return)).table()
 
 
 def candles(bars: DataFrame, widths: Sequence[int] = CANDLE_MINUTES) -> DataFrame:
     """Open, high, low and close at each width in minutes, rolled up from the minute bars."""
-    starts = ", ".join(f"{width}, {period_start('minute', width * MINUTE)}" for width in widths)
-    spread = bars.withColumnRenamed("window_start", "minute").selectExpr(
-        "*", f"stack({len(widths)}, {starts}) AS (width_minutes, window_start)"
-    )
+    windows = [
+        struct_of(width_minutes=F.lit(width), window_start=period_start("minute", width * MINUTE)) for width in widths
+    ]
+    spread = bars.withColumnRenamed("window_start", "minute").select("*", one_row_each(*windows))
     return spread.groupBy("width_minutes", "ticker", "window_start").agg(
-        *named(
-            open_price="min_by(open_price, minute)",
-            high_price="max(high_price)",
-            low_price="min(low_price)",
-            close_price="max_by(close_price, minute)",
-            total_volume="sum(total_volume)",
-            tick_count="sum(tick_count)",
-        )
+        F.min_by("open_price", "minute").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "minute").alias("close_price"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("tick_count").alias("tick_count"),
     )
 
 
 def daily_vwap(bars: DataFrame) -> DataFrame:
     """Each symbol's bar prices weighted by their volume, per day; null on a day without volume."""
+    volume = F.sum("total_volume")
+    mean = F.sum(F.col("avg_cents").cast("double") * F.col("total_volume")) / volume
     # Rounding noise must not push the mean outside the prices it was taken from.
-    mean = "least(greatest(sum(double(avg_cents) * total_volume) / sum(total_volume), min(avg_cents)), max(avg_cents))"
-    return bars.groupBy("ticker", *named(trade_date=utc_date("window_start"))).agg(
-        *named(
-            bar_count="count(*)",
-            total_volume="sum(total_volume)",
-            vwap=f"CASE WHEN sum(total_volume) > 0 THEN {mean} / 100 END",
-        )
+    bounded = F.least(F.greatest(mean, F.min("avg_cents")), F.max("avg_cents"))
+    return bars.groupBy("ticker", utc_date("window_start").alias("trade_date")).agg(
+        F.count("*").alias("bar_count"),
+        volume.alias("total_volume"),
+        F.when(volume > 0, bounded / 100).alias("vwap"),
     )
 
 
@@ -101,52 +97,49 @@ def sliding_vwap(ticks: DataFrame, width_seconds: int, slide_seconds: int, delay
     windows = (
         ticks.withWatermark("event_time", f"{delay_seconds} seconds")
         .groupBy(F.window("event_time", f"{width_seconds} seconds", f"{slide_seconds} seconds"), "ticker")
-        .agg(*named(tick_count="count(*)", total_volume="sum(volume)", turnover="sum(price * volume)"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.sum("volume").alias("total_volume"),
+            F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume")).alias("vwap"),
+        )
     )
     return windows.selectExpr(
-        "window.start AS window_start",
-        "window.end AS window_end",
-        "ticker",
-        "tick_count",
-        "total_volume",
-        "try_divide(turnover, total_volume) AS vwap",
+        "window.start AS window_start", "window.end AS window_end", "ticker", "tick_count", "total_volume", "vwap"
     )
 
 
 def hourly_volatility(bars: DataFrame, limit: float = 0.002) -> DataFrame:
     """The spread of each symbol's bar prices per hour, flagged above ``limit`` times their mean."""
-    hours = bars.groupBy("ticker", *named(hour_start=period_start("window_start", HOUR))).agg(
-        *named(
-            bar_count="count(*)",
-            mean_price="avg(avg_cents) / 100",
-            price_range="(max(avg_cents) - min(avg_cents)) / 100",
-            price_stddev="stddev_samp(avg_cents) / 100",
-        )
-    )
+    spread = F.max("avg_cents") - F.min("avg_cents")
     # Merging partial deviations can leave a rounding residue where all prices are equal.
-    settled = derive(hours, price_stddev="if(price_range = 0 AND bar_count > 1, 0D, price_stddev)")
-    return derive(settled, is_volatile=f"price_stddev > {limit}D * mean_price")
+    deviation = F.stddev_samp("avg_cents") * F.sign(spread)
+    hours = bars.groupBy("ticker", period_start("window_start", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("bar_count"),
+        (F.avg("avg_cents") / 100).alias("mean_price"),
+        (spread / 100).alias("price_range"),
+        (deviation / 100).alias("price_stddev"),
+    )
+    return hours.withColumn("is_volatile", F.col("price_stddev") > limit * F.col("mean_price"))
 
 
 def top_movers(ticks: DataFrame, places: int = 5) -> DataFrame:
     """Each day's strongest, weakest and most traded symbols, among those seen in at least two minutes."""
     minute_no = period_number("event_time", MINUTE)
-    days = (
-        ticks.groupBy(*named(trade_date=utc_date("event_time")), "ticker")
-        .agg(
-            *named(
-                price_ratio=f"{_CLOSING}.price / {_OPENING}.price",
-                total_volume="sum(volume)",
-                competes=f"min({minute_no}) < max({minute_no})",
-            )
-        )
-        .where("competes")
+    days = ticks.groupBy(utc_date("event_time").alias("trade_date"), "ticker").agg(
+        (F.max(_timed_price()).price / F.min(_timed_price()).price).alias("price_ratio"),
+        F.sum("volume").alias("total_volume"),
+        (F.min(minute_no) < F.max(minute_no)).alias("competes"),
     )
-    entries = days.selectExpr(
-        "*",
-        """stack(3, 'gainers', -price_ratio, 0L, 'losers', price_ratio, 0L, 'most_traded', 0D, -total_volume)
-           AS (board, by_price, by_volume)""",
+    boards = one_row_each(
+        struct_of(board=F.lit("gainers"), by_price=F.negative("price_ratio"), by_volume=F.lit(0)),
+        struct_of(board=F.lit("losers"), by_price="price_ratio", by_volume=F.lit(0)),
+        struct_of(board=F.lit("most_traded"), by_price=F.lit(0.0), by_volume=F.negative("total_volume")),
     )
     ranking = Window.partitionBy("trade_date", "board").orderBy("by_price", "by_volume", "ticker")
-    placed = entries.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
-    return placed.select("trade_date", "board", "place", "ticker", "price_ratio", "total_volume")
+    return (
+        days.where("competes")
+        .select("*", boards)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("trade_date", "board", "place", "ticker", "price_ratio", "total_volume")
+    )

@@ -1,56 +1,42 @@
 """Reader groups: where they stand in each partition, how far behind they are, and whether they move."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MINUTE
-from tickloom.functions.clock import micros_between, period_number
-from tickloom.functions.sql import derive, named
-from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.sequences import Sequences
+from tickloom.functions.clock import micros_between, period_start, plus_seconds
+from tickloom.functions.columns import aliased, is_true, one_row_each, or_zero, quotient, struct_of
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.primitives.sequences import Sequences
+from tickloom.schemas import PARTITION
 from tickloom.workspace import materialize
 
-PARTITION = ["topic", "partition_no"]
-
-_READING = ["snapshot_time", "group_id", *PARTITION]
+_READER = ["group_id", *PARTITION]
+_READING = ["snapshot_time", *_READER]
 _BLOCK_OFFSETS = 1024
 
 
-def log_ends(messages: DataFrame) -> DataFrame:
-    """The position, per partition, of a reader that has read all these messages."""
-    return messages.groupBy(*PARTITION).agg(*named(current_offset="max(offset_no) + 1"))
-
-
 def saved_positions(snapshots: DataFrame, group_id: str) -> DataFrame:
     """A group's position in each partition at its latest snapshot there; null if it has committed none."""
-    return (
-        snapshots.where(F.col("group_id") == group_id)
-        .groupBy(*PARTITION)
-        .agg(*named(current_offset="max_by(current_offset, snapshot_time)", snapshot_time="max(snapshot_time)"))
-    )
-
-
-def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after their partition's position. Without a position, a partition is read whole."""
-    starts = broadcast_if_small(positions.select(*PARTITION, "current_offset"))
-    unread = messages.join(starts, PARTITION, "left").where("current_offset IS NULL OR offset_no >= current_offset")
-    return unread.drop("current_offset")
+    latest = F.max_by("current_offset", "snapshot_time").alias("current_offset")
+    return snapshots.where(F.col("group_id") == group_id).groupBy(*PARTITION).agg(latest)
 
 
 def lag_report(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
     """Each group's lag per snapshot and partition: the log's end at that moment minus the group's position."""
-    readings = derive(snapshots.distinct(), at="snapshot_time", is_reading="true")
+    readings = snapshots.distinct().selectExpr("*", "snapshot_time AS at", "true AS is_reading")
     timeline = readings.unionByName(_log_growth(snapshots, messages), allowMissingColumns=True)
     by_partition = Sequences.by_time(timeline, PARTITION, ["at", "is_reading"], step_seconds=1)
     ends = by_partition.running(log_end_offset=(F.max, "end_offset")).table().where("is_reading")
-    return ends.selectExpr(
+    lag = F.col("log_end_offset") - F.col("current_offset")
+    return ends.select(
         *_READING,
         "current_offset",
         "log_end_offset",
-        "log_end_offset - current_offset AS offset_lag",
-        "sum(log_end_offset - current_offset) OVER (PARTITION BY snapshot_time, group_id) AS group_lag",
+        lag.alias("offset_lag"),
+        F.sum(lag).over(Window.partitionBy("snapshot_time", "group_id")).alias("group_lag"),
         "consumer_id",
-        "consumer_id IS NOT NULL AS is_active",
+        F.isnotnull("consumer_id").alias("is_active"),
     )
 
 
@@ -60,56 +46,52 @@ def _log_growth(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
     A message is dated by the next snapshot in its minute, or else by the end of that minute. No
     snapshot can tell the difference.
     """
-    times = derive(snapshots.select("snapshot_time").distinct(), minute_no=period_number("snapshot_time", MINUTE))
-    intervals = times.withColumn(
-        "previous_time", F.lag("snapshot_time").over(Window.partitionBy("minute_no").orderBy("snapshot_time"))
-    )
-    in_interval = F.expr(
-        f"minute_no = {period_number('broker_time', MINUTE)} AND broker_time <= snapshot_time "
-        "AND (previous_time IS NULL OR broker_time > previous_time)"
-    )
-    minute_end = f"timestamp_seconds(({period_number('broker_time', MINUTE)} + 1) * {MINUTE})"
+    times = snapshots.select("snapshot_time").distinct().withColumn("minute", period_start("snapshot_time", MINUTE))
+    in_minute = Window.partitionBy("minute").orderBy("snapshot_time")
+    intervals = times.withColumn("previous_time", F.lag("snapshot_time").over(in_minute))
+    arrival, own_minute = F.col("broker_time"), period_start("broker_time", MINUTE)
+    in_interval = [
+        own_minute == F.col("minute"),
+        arrival <= F.col("snapshot_time"),
+        ~is_true(arrival <= F.col("previous_time")),
+    ]
     return (
-        messages.join(broadcast_if_small(intervals), in_interval, "left")
-        .groupBy(*PARTITION, *named(at=f"coalesce(snapshot_time, {minute_end})"))
-        .agg(*named(end_offset="max(offset_no) + 1", is_reading="false"))
+        messages.join(broadcast_if_small(intervals, bounded_by=snapshots), in_interval, "left")
+        .groupBy(*PARTITION, F.coalesce("snapshot_time", plus_seconds(own_minute, MINUTE)).alias("at"))
+        .agg((F.max("offset_no") + 1).alias("end_offset"), F.lit(False).alias("is_reading"))
     )
 
 
-def lag_change(report: DataFrame) -> DataFrame:
+def lag_change(report: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What was consumed and produced between successive snapshots, per partition and in total per group."""
-    times = Sequences.by_time(report.select("snapshot_time").distinct(), [], ["snapshot_time"], step_seconds=1)
-    times = times.borrow(before=1, after=1)
-    steps = times.extend(
-        is_first=F.lag("snapshot_time").over(times.window).isNull(),
-        next_time=F.lead("snapshot_time").over(times.window),
-    )
+    times = Sequences.by_time(snapshots.select("snapshot_time").distinct(), [], ["snapshot_time"], step_seconds=1)
+    steps = times.compare("snapshot_time", keep=F.lit(True), previous_time=-1, next_time=1)
     # Each reading is the "after" of its own snapshot and the "before" of the next one.
-    sides = report.join(steps.table(), "snapshot_time").selectExpr(
-        "* EXCEPT (snapshot_time)",
-        "stack(2, true, if(is_first, NULL, snapshot_time), false, next_time) AS (is_after, snapshot_time)",
+    roles = one_row_each(
+        struct_of(is_after=F.lit(True), compared_at=F.when(F.isnotnull("previous_time"), F.col("snapshot_time"))),
+        struct_of(is_after=F.lit(False), compared_at="next_time"),
     )
+    sides = report.join(steps, "snapshot_time").select("*", roles).where("compared_at IS NOT NULL")
+    is_after = F.col("is_after")
 
-    def side(column: str, condition: str) -> str:
-        return f"max({column}) FILTER (WHERE {condition})"
+    def before(name: str) -> Column:
+        return F.max(F.when(~is_after, F.col(name)))
 
-    def change(column: str) -> str:
-        return f"{side(column, 'is_after')} - {side(column, 'NOT is_after')}"
+    def after(name: str) -> Column:
+        return F.max(F.when(is_after, F.col(name)))
 
     numbers = {
-        "consumed": change("current_offset"),
-        "produced": change("log_end_offset"),
-        "lag_before": side("offset_lag", "NOT is_after"),
-        "lag_after": side("offset_lag", "is_after"),
-        "lag_change": change("offset_lag"),
+        "consumed": after("current_offset") - before("current_offset"),
+        "produced": after("log_end_offset") - before("log_end_offset"),
+        "lag_before": before("offset_lag"),
+        "lag_after": after("offset_lag"),
+        "lag_change": after("offset_lag") - before("offset_lag"),
     }
-    partitions = (
-        sides.where("snapshot_time IS NOT NULL")
-        .groupBy(*_READING)
-        .agg(*named(**numbers, is_active="max(is_after AND is_active)"))
+    partitions = sides.groupBy(F.col("compared_at").alias("snapshot_time"), *_READER).agg(
+        *aliased(numbers), is_true(after("is_active")).alias("is_active")
     )
     return partitions.groupingSets([_READING, ["snapshot_time", "group_id"]], *_READING).agg(
-        *named(**{name: f"sum({name})" for name in numbers}, is_active="max(is_active)")
+        *[F.sum(name).alias(name) for name in numbers], F.max("is_active").alias("is_active")
     )
 
 
@@ -119,48 +101,53 @@ def backlog_age(report: DataFrame, messages: DataFrame) -> DataFrame:
     A backlog is what lies at or after the group's position, less what lies at or after the log's end.
     Both come from one running total down each partition, so no message is paired with a snapshot.
     """
-    bounds = materialize(
-        report.where("offset_lag > 0").selectExpr(
-            *_READING, "stack(2, 1, current_offset, -1, log_end_offset) AS (sign, offset_no)"
-        )
+    both_ends = one_row_each(
+        struct_of(sign=F.lit(1), offset_no="current_offset"), struct_of(sign=F.lit(-1), offset_no="log_end_offset")
     )
+    bounds = materialize(report.where("offset_lag > 0").select(*_READING, both_ends))
     timeline = bounds.unionByName(_log_pieces(bounds, messages), allowMissingColumns=True)
-    downwards = Sequences.by_number(derive(timeline, countdown="-offset_no"), PARTITION, ["countdown", "sign"])
-    totals = downwards.running(
+    countdown = timeline.withColumn("countdown", F.negative("offset_no"))
+    sign = F.col("sign")
+    totals = Sequences.by_number(countdown, PARTITION, ["countdown", "sign"]).running(
         messages_on=(F.sum, "message_count"),
         bytes_on=(F.sum, "byte_count"),
-        next_message=(F.min, "CASE WHEN sign IS NULL THEN struct(offset_no, broker_time) END"),
+        next_message=(F.min, F.when(F.isnull(sign), F.struct("offset_no", "broker_time"))),
     )
-    waited = micros_between("next_message.broker_time", "snapshot_time")
-    return totals.table().where("sign IS NOT NULL").groupBy(*_READING).agg(
-        *named(
-            backlog_messages="sum(sign * messages_on)",
-            backlog_bytes="sum(sign * bytes_on)",
-            next_offset="max(next_message.offset_no) FILTER (WHERE sign = 1)",
-            wait_micros=f"max({waited}) FILTER (WHERE sign = 1)",
+    waiting = F.when(sign == 1, F.col("next_message"))
+    return (
+        totals.table()
+        .where(F.isnotnull(sign))
+        .groupBy(*_READING)
+        .agg(
+            F.sum(sign * F.col("messages_on")).alias("backlog_messages"),
+            F.sum(sign * F.col("bytes_on")).alias("backlog_bytes"),
+            F.max(waiting.offset_no).alias("next_offset"),
+            F.max(micros_between(waiting.broker_time, "snapshot_time")).alias("wait_micros"),
         )
     )
 
 
 def _log_pieces(bounds: DataFrame, messages: DataFrame) -> DataFrame:
     """The log reduced, before any shuffle, to one row per block of offsets. A bound inside a block divides it."""
-    block = [*PARTITION, "block_no"]
-    block_no = f"offset_no DIV {_BLOCK_OFFSETS}"
-    cuts = bounds.select(*PARTITION, *named(block_no=block_no, cut="offset_no")).distinct()
-    parts = cuts.withColumn("next_cut", F.lead("cut").over(Window.partitionBy(*block).orderBy("cut")))
-    same_block = " AND ".join(f"{name} = cut_{name}" for name in block)
-    in_part = F.expr(f"{same_block} AND offset_no >= cut AND (next_cut IS NULL OR offset_no < next_cut)")
+    block, offset = [*PARTITION, "block_no"], F.col("offset_no")
+    block_no = quotient(offset, _BLOCK_OFFSETS).alias("block_no")
+    parts = (
+        bounds.select(*PARTITION, block_no, offset.alias("cut"))
+        .distinct()
+        .withColumn("next_cut", F.lead("cut").over(Window.partitionBy(*block).orderBy("cut")))
+        .withColumnsRenamed({name: f"cut_{name}" for name in block})
+    )
+    same_block = [F.col(name) == F.col(f"cut_{name}") for name in block]
+    in_part = [*same_block, offset >= F.col("cut"), ~is_true(offset >= F.col("next_cut"))]
     return (
-        derive(messages, block_no=block_no, byte_count="coalesce(length(msg_value), 0)")
-        .join(broadcast_if_small(parts.withColumnsRenamed({name: f"cut_{name}" for name in block})), in_part, "left")
+        messages.select(*PARTITION, block_no, offset, "broker_time", or_zero(F.length("msg_value")).alias("byte_count"))
+        .join(broadcast_if_small(parts, bounded_by=bounds), in_part, "left")
         .groupBy(*block, "cut")
         .agg(
-            *named(
-                offset_no="min(offset_no)",
-                broker_time="min_by(broker_time, offset_no)",
-                message_count="count(*)",
-                byte_count="sum(byte_count)",
-            )
+            F.min(offset).alias("offset_no"),
+            F.min_by("broker_time", offset).alias("broker_time"),
+            F.count("*").alias("message_count"),
+            F.sum("byte_count").alias("byte_count"),
         )
         .drop("block_no", "cut")
     )
@@ -168,39 +155,37 @@ def _log_pieces(bounds: DataFrame, messages: DataFrame) -> DataFrame:
 
 def stalls(report: DataFrame, min_snapshots: int = 3) -> DataFrame:
     """Runs of snapshots in which a group stood still in a partition although messages waited."""
-    by_reader = Sequences.by_time(report, ["group_id", *PARTITION], ["snapshot_time"], step_seconds=1)
-    runs = by_reader.runs(
+
+    def stands_still(before: Column, after: Column) -> Column:
+        return (after.current_offset == before.current_offset) & (before.offset_lag > 0) & (after.offset_lag > 0)
+
+    snapshots, attached = F.col("row_count"), F.col("attached")
+    runs = Sequences.by_time(report, _READER, ["snapshot_time"], step_seconds=1).runs(
         track=["snapshot_time", "current_offset", "offset_lag"],
-        continues="after.current_offset = before.current_offset AND before.offset_lag > 0 AND after.offset_lag > 0",
-        keep=f"row_count >= {min_snapshots} AND max_lag > 0",
+        continues=stands_still,
+        keep=(snapshots >= min_snapshots) & (F.col("max_lag") > 0),
         max_lag=(F.max, "offset_lag"),
-        attached=(F.sum, "CAST(is_active AS BIGINT)"),
+        attached=(F.sum, F.col("is_active").cast("long")),
     )
-    return runs.select(
-        "group_id",
-        *PARTITION,
-        *named(
-            first_snapshot="first_snapshot_time",
-            last_snapshot="last_snapshot_time",
-            snapshot_count="row_count",
-            current_offset="first_current_offset",
-            max_lag="max_lag",
-            cause="CASE attached WHEN 0 THEN 'stopped' WHEN row_count THEN 'stuck' ELSE 'mixed' END",
-        ),
+    cause = F.when(attached == 0, "stopped").when(attached == snapshots, "stuck").otherwise("mixed")
+    return runs.withColumn("cause", cause).selectExpr(
+        *_READER,
+        "first_snapshot_time AS first_snapshot",
+        "last_snapshot_time AS last_snapshot",
+        "row_count AS snapshot_count",
+        "first_current_offset AS current_offset",
+        "max_lag",
+        "cause",
     )
 
 
 def position_faults(report: DataFrame) -> DataFrame:
     """The readings at which a group went back and so reads messages twice, or stands past the log and skips some."""
-    reader = ["group_id", *PARTITION]
-    committed = report.where("current_offset IS NOT NULL").select(*_READING, "current_offset", "offset_lag")
-    faults = Sequences.by_time(committed, reader, ["snapshot_time"], step_seconds=1).compare(
-        "current_offset", keep="current_offset < previous_offset OR offset_lag < 0", previous_offset=-1
-    )
-    return faults.select(
-        *_READING,
-        "current_offset",
-        *named(
-            rewound_offsets="greatest(previous_offset - current_offset, 0)", skipped_offsets="greatest(-offset_lag, 0)"
-        ),
+    rewound = F.greatest(F.col("previous_offset") - F.col("current_offset"), F.lit(0))
+    skipped = F.greatest(F.negative("offset_lag"), F.lit(0))
+    committed = report.where("current_offset IS NOT NULL")
+    return (
+        Sequences.by_time(committed, _READER, ["snapshot_time"], step_seconds=1)
+        .compare("current_offset", keep=(rewound > 0) | (skipped > 0), previous_offset=-1)
+        .select(*_READING, "current_offset", rewound.alias("rewound_offsets"), skipped.alias("skipped_offsets"))
     )

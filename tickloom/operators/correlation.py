@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.defaults import DAY, MINUTE
-from tickloom.functions.clock import period_number
-from tickloom.functions.sql import derive, named
+from tickloom.defaults import DAY
+from tickloom.functions.clock import minute_of_day, period_number
+from tickloom.functions.columns import quotient, struct_of
 from tickloom.operators import pair_sums
 from tickloom.operators.candles import with_returns
-from tickloom.operators.components import connected_components
+from tickloom.primitives.components import connected_components
 from tickloom.workspace import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -28,53 +29,58 @@ def return_correlations(
     A task's memory depends on ``block_symbols`` alone.
     """
     series = materialize(_daily_series(bars))
-    symbols = series.selectExpr("approx_count_distinct(ticker)").first()[0]
+    symbols = series.select(F.approx_count_distinct("ticker")).first()[0]
     cores = bars.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(symbols / block_symbols), math.isqrt(2 * cores))
-    met = derive(
-        derive(series, block=f"pmod(xxhash64(ticker), {blocks})", partner=f"explode(sequence(0L, {blocks - 1}))"),
-        left_block="least(block, partner)",
-        right_block="greatest(block, partner)",
-    )
-    pair_no = "CAST(right_block * (right_block + 1) DIV 2 + left_block AS INT)"
     tasks = min(blocks * (blocks + 1) // 2, max(cores, blocks))
-    pairs = (
-        derive(met, pair_no=pair_no)
+    correlate = partial(pair_sums.correlate_blocks, min_common=max(min_common, 2), min_strength=min_strength)
+    return (
+        _in_block_pairs(series, blocks)
         .repartitionById(tasks, "pair_no")
         .sortWithinPartitions("pair_no", "day_no")
-        .mapInPandas(
-            partial(pair_sums.correlate_blocks, min_common=max(min_common, 2), min_strength=min_strength),
-            "one STRING, other STRING, common_minutes BIGINT, correlation DOUBLE",
+        .mapInPandas(correlate, "one STRING, other STRING, common_minutes BIGINT, correlation DOUBLE")
+        .select(
+            F.least("one", "other").alias("ticker_a"),
+            F.greatest("one", "other").alias("ticker_b"),
+            "common_minutes",
+            "correlation",
         )
     )
-    return pairs.selectExpr(
-        "least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "common_minutes", "correlation"
-    )
 
 
 def _daily_series(bars: DataFrame) -> DataFrame:
     """One row per symbol and day, with its at most 1,440 returns as arrays."""
-    point = f"struct(CAST(pmod({period_number('window_start', MINUTE)}, {DAY // MINUTE}) AS SHORT) AS minute, log_return)"
+    point = struct_of(minute=minute_of_day("window_start").cast("short"), log_return="log_return")
     return (
         with_returns(bars)
         .where("log_return IS NOT NULL")
-        .groupBy("ticker", *named(day_no=period_number("window_start", DAY)))
-        .agg(*named(points=f"collect_list({point})"))
+        .groupBy("ticker", period_number("window_start", DAY).alias("day_no"))
+        .agg(F.collect_list(point).alias("points"))
         .selectExpr("ticker", "day_no", "points.minute AS minutes", "points.log_return AS returns")
     )
 
 
+def _in_block_pairs(series: DataFrame, blocks: int) -> DataFrame:
+    """Each row once per pair of blocks that its own ``block`` is in. The pairs are numbered from 0."""
+    left, right = F.least("block", "partner"), F.greatest("block", "partner")
+    pair_no = (quotient(right * (right + 1), 2) + left).cast("int")
+    return (
+        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"left_block": left, "right_block": right, "pair_no": pair_no})
+    )
+
+
 def comoving_groups(symbols: DataFrame, correlations: DataFrame) -> DataFrame:
     """Each symbol's group: all symbols that a chain of positive correlations leads to, named after the first."""
     links = materialize(correlations.where("correlation > 0").selectExpr("ticker_a AS one", "ticker_b AS other"))
-    link_ends = links.selectExpr("explode(array(one, other)) AS ticker", "1L AS links")
     degrees = (
         symbols.selectExpr("ticker", "0L AS links")
-        .unionByName(link_ends)
+        .unionByName(links.selectExpr("explode(array(one, other)) AS ticker", "1L AS links"))
         .groupBy("ticker")
-        .agg(*named(link_count="sum(links)"))
+        .agg(F.sum("links").alias("link_count"))
     )
-    components = connected_components(links).withColumnRenamed("node", "ticker")
-    members = materialize(derive(degrees.join(components, "ticker", "left"), component="coalesce(component, ticker)"))
-    groups = members.groupBy("component").agg(*named(group_label="min(ticker)", group_size="count(*)"))
+    labelled = degrees.join(connected_components(links).withColumnRenamed("node", "ticker"), "ticker", "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "ticker")))
+    groups = members.groupBy("component").agg(F.min("ticker").alias("group_label"), F.count("*").alias("group_size"))
     return members.join(groups, "component").select("ticker", "group_label", "group_size", "link_count")

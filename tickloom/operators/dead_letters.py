@@ -13,29 +13,27 @@ from tickloom.functions.clock import (
     plus_seconds,
     utc_date,
 )
-from tickloom.functions.payloads import evaluated_once
-from tickloom.functions.sql import derive, named, quoted, utf8_text
+from tickloom.functions.columns import evaluated_once, utf8_text
 from tickloom.operators.messages import payload_text, with_payload
-from tickloom.operators.sequences import Sequences
+from tickloom.primitives.sequences import Sequences
+from tickloom.schemas import MESSAGE_ID
 
 
 def decode_letters(messages: DataFrame) -> DataFrame:
     """One typed row per dead letter. A broken payload gives nulls."""
     return with_payload(messages, f"STRUCT<{schemas.DEAD_LETTER_PAYLOAD}>").select(
-        *schemas.MESSAGE_ID,
+        *MESSAGE_ID,
         "broker_time",
-        *named(
-            ticker_key=utf8_text("msg_key"),
-            ticker=payload_text("ticker"),
-            failed_at=evaluated_once(parse_instant("payload.timestamp")),
-            error_type=payload_text("error"),
-            error_message=payload_text("error_message"),
-            retry_count="payload.retry_count",
-            source_tag=payload_text("source"),
-            last_tick="payload.last_known_price",
-            last_time=parse_instant("payload.last_known_price.timestamp"),
-            broker_date=utc_date("broker_time"),
-        ),
+        utf8_text("msg_key").alias("ticker_key"),
+        payload_text("ticker").alias("ticker"),
+        evaluated_once(parse_instant("payload.timestamp")).alias("failed_at"),
+        payload_text("error").alias("error_type"),
+        payload_text("error_message").alias("error_message"),
+        "payload.retry_count",
+        payload_text("source").alias("source_tag"),
+        F.col("payload.last_known_price").alias("last_tick"),
+        parse_instant("payload.last_known_price.timestamp").alias("last_time"),
+        utc_date("broker_time").alias("broker_date"),
     )
 
 
@@ -47,30 +45,26 @@ def placed_letters(messages: DataFrame) -> DataFrame:
 def triage(letters: DataFrame) -> DataFrame:
     """Decoded letters summed up by day, symbol and cause, with the age of the oldest last known price."""
     return letters.groupBy("broker_date", "ticker", "error_type").agg(
-        *named(
-            letter_count="count(*)",
-            total_retries="sum(retry_count)",
-            without_last_tick="count_if(last_tick IS NULL)",
-            max_stale_micros=f"max({micros_between('last_time', 'failed_at')})",
-        )
+        F.count("*").alias("letter_count"),
+        F.sum("retry_count").alias("total_retries"),
+        F.count_if(F.isnull("last_tick")).alias("without_last_tick"),
+        F.max(micros_between("last_time", "failed_at")).alias("max_stale_micros"),
     )
 
 
-def outage_sessions(
-    letters: DataFrame, gap_seconds: int = MINUTE, delay_seconds: int = WATERMARK_SECONDS
-) -> DataFrame:
+def outage_sessions(letters: DataFrame, gap_seconds: int = MINUTE, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """A symbol's letters grouped into outages, each ended by more than ``gap_seconds`` without a letter."""
-    sessions = letters.withWatermark("failed_at", f"{delay_seconds} seconds").groupBy(
-        "ticker", F.session_window("failed_at", f"{gap_seconds} seconds")
-    )
-    return sessions.agg(
-        *named(
-            first_failure="min(failed_at)",
-            last_failure="max(failed_at)",
-            letter_count="count(*)",
-            zero_price_count=f"count_if(error_type = {quoted(ZERO_PRICE_ERROR)})",
+    return (
+        letters.withWatermark("failed_at", f"{delay_seconds} seconds")
+        .groupBy("ticker", F.session_window("failed_at", f"{gap_seconds} seconds"))
+        .agg(
+            F.min("failed_at").alias("first_failure"),
+            F.max("failed_at").alias("last_failure"),
+            F.count("*").alias("letter_count"),
+            F.count_if(F.col("error_type") == ZERO_PRICE_ERROR).alias("zero_price_count"),
         )
-    ).drop("session_window")
+        .drop("session_window")
+    )
 
 
 def recoveries(events: DataFrame, search_seconds: int) -> DataFrame:
@@ -79,20 +73,21 @@ def recoveries(events: DataFrame, search_seconds: int) -> DataFrame:
     ``events`` holds letters and ticks together, told apart by ``is_tick``. Walking each symbol from new to
     old while carrying the earliest tick seen answers every letter without pairing letters with ticks.
     """
-    reversed_events = derive(events, countdown="-unix_micros(event_time)")
     newest_first = Sequences.by_sample(
-        reversed_events, ["ticker"], ["countdown", "is_tick", "partition_no", "offset_no"]
+        events.withColumn("countdown", -F.unix_micros("event_time")),
+        ["ticker"],
+        ["countdown", "is_tick", "partition_no", "offset_no"],
     )
-    traced = newest_first.running(next_tick=(F.min, "CASE WHEN is_tick THEN struct(event_time, price) END"))
-    in_time = f"next_tick.event_time <= {plus_seconds('event_time', search_seconds)}"
-    return traced.table().where("NOT is_tick").select(
-        *schemas.MESSAGE_ID,
+    traced = newest_first.running(next_tick=(F.min, F.when(F.col("is_tick"), F.struct("event_time", "price"))))
+    next_tick = F.col("next_tick")
+    recovery = F.when(next_tick.event_time <= plus_seconds("event_time", search_seconds), next_tick)
+    letters = traced.table().where("NOT is_tick")
+    return letters.select(
+        *MESSAGE_ID,
         "ticker",
-        *named(
-            failed_at="event_time",
-            recovered_at=f"CASE WHEN {in_time} THEN next_tick.event_time END",
-            recovered_price=f"CASE WHEN {in_time} THEN next_tick.price END",
-        ),
+        F.col("event_time").alias("failed_at"),
+        recovery.event_time.alias("recovered_at"),
+        recovery.price.alias("recovered_price"),
     )
 
 
@@ -101,28 +96,31 @@ def coverage_gaps(ticks: DataFrame, letters: DataFrame, longest_minutes: int = 6
 
     A stretch of more than ``longest_minutes`` is a market closure, not a gap.
     """
-    tick_marks = ticks.select("ticker", *named(at="event_time", covered="true", letters="0"))
-    letter_marks = letters.select("ticker", *named(at="failed_at", covered="false", letters="1"))
     minutes = (
-        tick_marks.unionByName(letter_marks)
-        .where("ticker IS NOT NULL AND at IS NOT NULL")
-        .groupBy("ticker", *named(minute=period_start("at", MINUTE)))
-        .agg(*named(covered="max(covered)", letters="sum(letters)"))
+        ticks.selectExpr("ticker", "event_time", "true AS is_tick")
+        .unionByName(letters.selectExpr("ticker", "failed_at AS event_time", "false AS is_tick"))
+        .where("ticker IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("ticker", period_start("event_time", MINUTE).alias("minute"))
+        .agg(F.max("is_tick").alias("covered"), F.count_if(~F.col("is_tick")).alias("letters"))
     )
     by_symbol = Sequences.by_time(minutes, ["ticker"], ["minute"], look_back=(longest_minutes + 1) * MINUTE)
     so_far = by_symbol.window.rowsBetween(Window.unboundedPreceding, 0)
     earlier = by_symbol.window.rowsBetween(Window.unboundedPreceding, -1)
+    covered, letters_so_far = F.col("covered"), F.col("letters_so_far")
     traced = by_symbol.extend(letters_so_far=F.sum("letters").over(so_far)).extend(
-        last_covered=F.expr("max(CASE WHEN covered THEN minute END)").over(earlier),
-        letters_then=F.expr("max(CASE WHEN covered THEN letters_so_far END)").over(earlier),
+        last_covered=F.max(F.when(covered, F.col("minute"))).over(earlier),
+        letters_then=F.max(F.when(covered, letters_so_far)).over(earlier),
     )
-    gaps = traced.table().where("covered").select(
-        "ticker",
-        *named(
-            gap_start=plus_seconds("last_covered", MINUTE),
-            gap_end="minute",
-            missing_minutes=f"{minutes_between('last_covered', 'minute')} - 1",
-            letter_count="letters_so_far - letters - letters_then",
-        ),
+    return (
+        traced.table()
+        .where(covered)
+        .select(
+            "ticker",
+            plus_seconds("last_covered", MINUTE).alias("gap_start"),
+            F.col("minute").alias("gap_end"),
+            (minutes_between("last_covered", "minute") - 1).alias("missing_minutes"),
+            (letters_so_far - F.col("letters") - F.col("letters_then")).alias("letter_count"),
+        )
+        .where(F.col("missing_minutes").between(1, longest_minutes))
+        .withColumn("is_silent", F.col("letter_count") == 0)
     )
-    return derive(gaps.where(f"missing_minutes BETWEEN 1 AND {longest_minutes}"), is_silent="letter_count = 0")

@@ -6,28 +6,34 @@ tick that silver rejects still counts. A bar's extremes come from the ticks' ses
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import BAR_SECONDS, VOLUME_LIMIT, WATERMARK_SECONDS
 from tickloom.functions.clock import period_start, plus_seconds
-from tickloom.functions.prices import mean_cents, price_micros, price_sums
-from tickloom.functions.sql import derive, named, quoted
-from tickloom.operators.messages import VALID_PRICE, leading_rows
-from tickloom.operators.sequences import Sequences
+from tickloom.functions.columns import aliased, is_true, struct_of
+from tickloom.functions.prices import avg_cents, price_micros
+from tickloom.operators.messages import has_valid_price, leading_rows
+from tickloom.primitives.sequences import Sequences
 
 GOLD_COLUMNS = schemas.column_names(schemas.GOLD)
 
 Thresholds = DataFrame | Mapping[str, int]
 
-RANGE_AND_VOLUME = {"min_price": "min(day_low)", "max_price": "max(day_high)", "total_volume": "sum(volume)"}
+
+def range_and_volume() -> dict[str, Column]:
+    """A bar's aggregates other than its mean price."""
+    return {"min_price": F.min("day_low"), "max_price": F.max("day_high"), "total_volume": F.sum("volume")}
 
 
 def group_by_bar(ticks: DataFrame, width_seconds: int = BAR_SECONDS) -> GroupedData:
     """Stored ticks grouped by ``window_start`` and symbol, with the price also as exact ``micros``."""
-    timed = derive(ticks.where("event_time IS NOT NULL"), micros=price_micros("price"))
-    return timed.groupBy(*named(window_start=period_start("event_time", width_seconds)), "ticker")
+    return _with_micros(ticks).groupBy(period_start("event_time", width_seconds).alias("window_start"), "ticker")
+
+
+def _with_micros(ticks: DataFrame) -> DataFrame:
+    return ticks.where("event_time IS NOT NULL").withColumn("micros", price_micros("price"))
 
 
 def price_bars(
@@ -35,24 +41,23 @@ def price_bars(
     width_seconds: int = BAR_SECONDS,
     delay_seconds: int = WATERMARK_SECONDS,
     exact_mean: bool = True,
-    more_measures: Mapping[str, str] | None = None,
+    more_measures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One bar per symbol and window that has ticks.
 
     On a stream, a bar waits until the newest tick of any symbol is ``delay_seconds`` past its end, and
     ticks that come after that are dropped. ``exact_mean=False`` rounds a floating-point mean instead.
     """
-    mean = f"{mean_cents(**price_sums('micros'))} / 100" if exact_mean else "round(avg(price), 2)"
-    measures = {"avg_price": mean, **RANGE_AND_VOLUME, **(more_measures or {})}
+    mean = avg_cents("micros") / 100 if exact_mean else F.round(F.avg("price"), 2)
+    measures = {"avg_price": mean, **range_and_volume(), **(more_measures or {})}
     if ticks.isStreaming:
-        timed = derive(ticks.where("event_time IS NOT NULL"), micros=price_micros("price"))
-        watched = timed.withWatermark("event_time", f"{delay_seconds} seconds")
+        watched = _with_micros(ticks).withWatermark("event_time", f"{delay_seconds} seconds")
         groups = watched.groupBy(F.window("event_time", f"{width_seconds} seconds"), "ticker")
-        bounds = named(window_start="window.start", window_end="window.end")
+        bounds = {"window_start": "window.start", "window_end": "window.end"}
     else:
         groups = group_by_bar(ticks, width_seconds)
-        bounds = named(window_start="window_start", window_end=plus_seconds("window_start", width_seconds))
-    return groups.agg(*named(**measures)).select(*bounds, "ticker", *measures)
+        bounds = {"window_start": "window_start", "window_end": plus_seconds("window_start", width_seconds)}
+    return groups.agg(*aliased(measures)).select(*aliased(bounds), "ticker", *measures)
 
 
 def with_volume_threshold(rows: DataFrame, thresholds: Thresholds, default: int = VOLUME_LIMIT) -> DataFrame:
@@ -61,20 +66,23 @@ def with_volume_threshold(rows: DataFrame, thresholds: Thresholds, default: int
     Spark broadcasts the table only if its files are under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     if isinstance(thresholds, DataFrame):
-        rows, listed = rows.join(thresholds.select("ticker", "volume_threshold"), "ticker", "left"), "volume_threshold"
+        rows = rows.join(thresholds.select("ticker", "volume_threshold"), "ticker", "left")
+        listed = F.col("volume_threshold")
     else:
-        entries = ", ".join(f"{quoted(ticker)}, {limit:d}L" for ticker, limit in thresholds.items())
-        listed = f"try_element_at(CAST(map({entries}) AS MAP<STRING, BIGINT>), ticker)"
-    return derive(rows, volume_threshold=f"coalesce({listed}, {default:d}L)")
+        limits = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())))
+        listed = F.try_element_at(limits.cast("map<string, bigint>"), "ticker")
+    return rows.withColumn("volume_threshold", F.coalesce(listed, F.lit(default)))
+
+
+def anomaly_columns(is_anomaly: Column) -> dict[str, Column]:
+    """The flag, and the offending volume as its reason."""
+    return {"is_anomaly": is_anomaly, "anomaly_reason": F.when(is_anomaly, F.col("total_volume").cast("string"))}
 
 
 def flag_anomalies(bars: DataFrame, thresholds: Thresholds, default: int = VOLUME_LIMIT) -> DataFrame:
-    """Add ``is_anomaly``, which is null without volume, and the offending volume as ``anomaly_reason``."""
-    return with_volume_threshold(bars, thresholds, default).selectExpr(
-        *bars.columns,
-        "total_volume > volume_threshold AS is_anomaly",
-        "CASE WHEN total_volume > volume_threshold THEN CAST(total_volume AS STRING) END AS anomaly_reason",
-    )
+    """Add ``is_anomaly`` and ``anomaly_reason``. A volume at the limit passes, and a null volume gives a null flag."""
+    flags = anomaly_columns(F.col("total_volume") > F.col("volume_threshold"))
+    return with_volume_threshold(bars, thresholds, default).select(*bars.columns, *aliased(flags))
 
 
 def gold_bars(ticks: DataFrame, thresholds: Thresholds, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
@@ -89,24 +97,27 @@ def earliest_bars(bars: DataFrame, count: int = 20) -> DataFrame:
 
 def validation_drift(ticks: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The bars that hold rejected ticks, with and without those ticks. One aggregate computes both."""
-    judged = derive(ticks, is_valid=f"coalesce({VALID_PRICE}, false)")
+    is_valid = is_true(has_valid_price())
     measures = {
-        "rejected_ticks": "count_if(NOT is_valid)",
-        "raw_avg_price": f"{mean_cents(**price_sums('micros'))} / 100",
-        "valid_avg_price": f"{mean_cents(**price_sums('if(is_valid, micros, NULL)'))} / 100",
-        "raw_min_price": "min(day_low)",
-        "valid_min_price": "min(day_low) FILTER (WHERE is_valid)",
-        "raw_volume": "sum(volume)",
-        "valid_volume": "sum(volume) FILTER (WHERE is_valid)",
+        "rejected_ticks": F.count_if(~is_valid),
+        "raw_avg_price": avg_cents("micros") / 100,
+        "valid_avg_price": avg_cents(F.when(is_valid, F.col("micros"))) / 100,
+        "raw_min_price": F.min("day_low"),
+        "valid_min_price": F.min(F.when(is_valid, F.col("day_low"))),
+        "raw_volume": F.sum("volume"),
+        "valid_volume": F.sum(F.when(is_valid, F.col("volume"))),
     }
-    bars = group_by_bar(judged).agg(*named(**measures)).where("rejected_ticks > 0")
-    flagged = with_volume_threshold(bars, thresholds).select(
+    bars = group_by_bar(ticks).agg(*aliased(measures)).where("rejected_ticks > 0")
+    raw_anomaly = F.col("raw_volume") > F.col("volume_threshold")
+    valid_anomaly = F.col("valid_volume") > F.col("volume_threshold")
+    return with_volume_threshold(bars, thresholds).select(
         "window_start",
         "ticker",
         *measures,
-        *named(raw_anomaly="raw_volume > volume_threshold", valid_anomaly="valid_volume > volume_threshold"),
+        raw_anomaly.alias("raw_anomaly"),
+        valid_anomaly.alias("valid_anomaly"),
+        (is_true(raw_anomaly) != is_true(valid_anomaly)).alias("flag_changed"),
     )
-    return derive(flagged, flag_changed="(raw_anomaly IS TRUE) != (valid_anomaly IS TRUE)")
 
 
 def anomaly_episodes(bars: DataFrame, width_seconds: int = BAR_SECONDS) -> DataFrame:
@@ -128,20 +139,18 @@ def anomaly_episodes(bars: DataFrame, width_seconds: int = BAR_SECONDS) -> DataF
     )
     episodes = surrounded.where("is_anomaly").runs(
         track=["window_start", "window_end", "price_before", "price_after"],
-        continues="after.window_start = before.window_end",
+        continues=lambda before, after: after.window_start == before.window_end,
         volume=(F.sum, "total_volume"),
-        peak=(F.min, "struct(-total_volume AS negated_volume, window_start)"),
+        peak=(F.min, struct_of(negated_volume=F.negative("total_volume"), start="window_start")),
     )
-    return episodes.select(
+    return episodes.selectExpr(
         "ticker",
-        *named(
-            episode_start="first_window_start",
-            episode_end="last_window_end",
-            bar_count="row_count",
-            total_volume="volume",
-            peak_start="peak.window_start",
-            peak_volume="-peak.negated_volume",
-            price_before="first_price_before",
-            price_after="last_price_after",
-        ),
+        "first_window_start AS episode_start",
+        "last_window_end AS episode_end",
+        "row_count AS bar_count",
+        "volume AS total_volume",
+        "peak.start AS peak_start",
+        "-peak.negated_volume AS peak_volume",
+        "first_price_before AS price_before",
+        "last_price_after AS price_after",
     )

@@ -1,34 +1,33 @@
 """Log lines as metrics: the data-quality alarm, and the pollers' retries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ALARM_SECONDS, FAILURE_MARKER, MAX_ATTEMPTS, WATERMARK_SECONDS
 from tickloom.functions.clock import period_number, utc_date
-from tickloom.functions.sql import derive, named, quoted
-from tickloom.operators.sequences import Sequences
+from tickloom.primitives.sequences import Sequences
 
 # "<date> <time> - <LEVEL> - <ticker>: attempt <n> of 3 failed (<cause>)"
-_FAILED_CALL = rf"(?U)^\S++ \S++ - \S++ - (\S+): attempt ([1-{MAX_ATTEMPTS}]) of {MAX_ATTEMPTS} failed \(([A-Za-z]++)\)"
+_FAILED_CALL = (
+    r"(?U)^\S++ \S++ - \S++ - (\S+): "
+    rf"attempt ([1-{MAX_ATTEMPTS}]) of {MAX_ATTEMPTS} failed \(([A-Za-z]++)\)"
+)
 
 
-def _is_failure(marker: str) -> str:
-    return f"contains(message, {quoted(marker)})"
-
-
-def _alarm_state(threshold: int) -> str:
-    return f"if(failure_count > {threshold}, 'ALARM', 'OK')"
+def _alarm_state(threshold: int) -> Column:
+    return F.when(F.col("failure_count") > threshold, "ALARM").otherwise("OK").alias("alarm_state")
 
 
 def failure_metric(logs: DataFrame, marker: str = FAILURE_MARKER) -> DataFrame:
     """One record of value 1 for each line that holds the marker."""
-    return logs.where(_is_failure(marker)).selectExpr("log_time AS metric_time", "log_stream", "1L AS value")
+    failures = logs.where(F.col("message").contains(marker))
+    return failures.selectExpr("log_time AS metric_time", "log_stream", "1L AS value")
 
 
 def period_range(logs: DataFrame, period_seconds: int = ALARM_SECONDS) -> range:
     """The numbers of all periods from the log's first line to its last."""
     period = period_number("log_time", period_seconds)
-    first, last = logs.selectExpr(f"min({period})", f"max({period})").first()
+    first, last = logs.select(F.min(period), F.max(period)).first()
     return range(0) if first is None else range(first, last + 1)
 
 
@@ -36,19 +35,18 @@ def alarm_states(
     metric: DataFrame, periods: range, period_seconds: int = ALARM_SECONDS, threshold: int = 0
 ) -> DataFrame:
     """The alarm state of every given period. A period without data is OK."""
+    period_no = F.col("period_no")
     quiet = metric.sparkSession.range(periods.start, periods.stop).selectExpr("id AS period_no", "0L AS value")
-    measured = metric.select(*named(period_no=period_number("metric_time", period_seconds)), "value")
-    totals = (
-        quiet.unionByName(measured.where(f"period_no >= {periods.start} AND period_no < {periods.stop}"))
-        .groupBy("period_no")
-        .agg(*named(failure_count="sum(value)"))
-    )
-    return totals.select(
-        *named(
-            period_start=f"timestamp_seconds(period_no * {period_seconds})",
-            period_end=f"timestamp_seconds((period_no + 1) * {period_seconds})",
-            failure_count="failure_count",
-            alarm_state=_alarm_state(threshold),
+    measured = metric.select(period_number("metric_time", period_seconds).alias("period_no"), "value")
+    return (
+        quiet.unionByName(measured.where(period_no.between(periods.start, periods.stop - 1)))
+        .groupBy(period_no)
+        .agg(F.sum("value").alias("failure_count"))
+        .select(
+            F.timestamp_seconds(period_no * period_seconds).alias("period_start"),
+            F.timestamp_seconds((period_no + 1) * period_seconds).alias("period_end"),
+            "failure_count",
+            _alarm_state(threshold),
         )
     )
 
@@ -61,17 +59,12 @@ def watched_alarm_states(
     delay_seconds: int = WATERMARK_SECONDS,
 ) -> DataFrame:
     """The alarm state of each period that has lines, for a stream. Lines of any kind move time forward."""
-    periods = (
+    return (
         logs.withWatermark("log_time", f"{delay_seconds} seconds")
         .groupBy(F.window("log_time", f"{period_seconds} seconds"))
-        .agg(*named(line_count="count(*)", failure_count=f"count_if({_is_failure(marker)})"))
-    )
-    return periods.selectExpr(
-        "window.start AS period_start",
-        "window.end AS period_end",
-        "line_count",
-        "failure_count",
-        f"{_alarm_state(threshold)} AS alarm_state",
+        .agg(F.count("*").alias("line_count"), F.count_if(F.col("message").contains(marker)).alias("failure_count"))
+        .selectExpr("window.start AS period_start", "window.end AS period_end", "line_count", "failure_count")
+        .select("*", _alarm_state(threshold))
     )
 
 
@@ -79,43 +72,49 @@ def incidents(logs: DataFrame, marker: str = FAILURE_MARKER, period_seconds: int
     """Runs of adjacent periods with failures, so that an incident is notified once rather than per period."""
     failures = (
         failure_metric(logs, marker)
-        .groupBy(*named(period_no=period_number("metric_time", period_seconds)), "log_stream")
-        .agg(*named(failures="sum(value)"))
+        .groupBy(period_number("metric_time", period_seconds).alias("period_no"), "log_stream")
+        .agg(F.sum("value").alias("failures"))
     )
-    periods = failures.groupBy("period_no").agg(*named(failures="sum(failures)"))
+    periods = failures.groupBy("period_no").agg(F.sum("failures").alias("failures"))
     runs = Sequences.by_number(periods, [], ["period_no"]).runs(
-        track=["period_no"], continues="after.period_no = before.period_no + 1"
-    )
-    members = derive(runs, period_no="explode(sequence(first_period_no, last_period_no))").join(failures, "period_no")
-    totals = members.groupBy("first_period_no", "last_period_no", "row_count").agg(
-        *named(failure_count="sum(failures)", stream_count="count(DISTINCT log_stream)")
+        track=["period_no"],
+        continues=lambda before, after: after.period_no == before.period_no + 1,
+        failure_count=(F.sum, "failures"),
     )
-    latest_period = logs.selectExpr(f"max({period_number('log_time', period_seconds)})").scalar()
-    return totals.select(
-        *named(
-            alarm_start=f"timestamp_seconds(first_period_no * {period_seconds})",
-            alarm_end=f"timestamp_seconds((last_period_no + 1) * {period_seconds})",
-            period_count="row_count",
-        ),
-        "failure_count",
-        "stream_count",
-        (F.col("last_period_no") == latest_period).alias("is_open"),
+    first, last = F.col("first_period_no"), F.col("last_period_no")
+    members = runs.withColumn("period_no", F.explode(F.sequence(first, last))).join(failures, "period_no")
+    latest_period = logs.select(F.max(period_number("log_time", period_seconds))).scalar()
+    return (
+        members.groupBy(first, last, "row_count", "failure_count")
+        .agg(F.count_distinct("log_stream").alias("stream_count"))
+        .select(
+            F.timestamp_seconds(first * period_seconds).alias("alarm_start"),
+            F.timestamp_seconds((last + 1) * period_seconds).alias("alarm_end"),
+            F.col("row_count").alias("period_count"),
+            "failure_count",
+            "stream_count",
+            (last == latest_period).alias("is_open"),
+        )
     )
 
 
 def retry_summary(logs: DataFrame) -> DataFrame:
     """Failed vendor calls per day and cause, split into retries and give-ups. A repeated line counts once."""
-    ticker, attempt, cause = (f"regexp_extract(message, r'{_FAILED_CALL}', {group})" for group in (1, 2, 3))
-    calls = (
-        logs.where(f"contains(message, ': attempt ') AND message RLIKE r'{_FAILED_CALL}'")
-        .select("log_id", *named(log_date=utc_date("log_time"), ticker=ticker, attempt=attempt, cause=cause))
-        .distinct()
+    message = F.col("message")
+    calls = logs.where(message.contains(": attempt ") & message.rlike(_FAILED_CALL)).select(
+        "log_id",
+        utc_date("log_time").alias("log_date"),
+        F.regexp_extract(message, _FAILED_CALL, 1).alias("ticker"),
+        (F.regexp_extract(message, _FAILED_CALL, 2) == str(MAX_ATTEMPTS)).alias("was_last"),
+        F.regexp_extract(message, _FAILED_CALL, 3).alias("cause"),
     )
-    return calls.groupBy("log_date", "cause").agg(
-        *named(
-            failed_calls="count(*)",
-            retried_calls=f"count_if(attempt != '{MAX_ATTEMPTS}')",
-            given_up=f"count_if(attempt = '{MAX_ATTEMPTS}')",
-            ticker_count="count(DISTINCT ticker)",
+    return (
+        calls.distinct()
+        .groupBy("log_date", "cause")
+        .agg(
+            F.count("*").alias("failed_calls"),
+            F.count_if(~F.col("was_last")).alias("retried_calls"),
+            F.count_if("was_last").alias("given_up"),
+            F.count_distinct("ticker").alias("ticker_count"),
         )
     )

@@ -2,61 +2,64 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import FAILURE_MARKER
 from tickloom.functions.clock import parse_instant, utc_date
-from tickloom.functions.payloads import evaluated_once, json_bytes, json_documents, sole_object, text_field
-from tickloom.functions.sql import derive, named, quoted, utf8_text
+from tickloom.functions.columns import evaluated_once, or_zero, struct_of, utf8_text
+from tickloom.functions.payloads import json_bytes, json_documents, sole_object, text_field
+from tickloom.schemas import MESSAGE_ID, column_names
 
-NOW = "current_timestamp()"
-TICK_COLUMNS = schemas.column_names(schemas.TICK)
+TICK_COLUMNS = column_names(schemas.TICK)
 
-# Silver's only rule. Spark ranks NaN above every number, so NaN passes it.
-VALID_PRICE = "price > 0"
 
-# A row with the columns of the tick history, in the field names of a published tick.
-PUBLISHED_TICK = (
-    "struct(ticker, price, day_high AS high, day_low AS low, day_open AS open, volume, "
-    "event_time AS timestamp, feed AS source)"
-)
+def has_valid_price() -> Column:
+    """Silver's only rule. Spark ranks NaN above every number, so NaN passes it."""
+    return F.col("price") > 0
 
-_PAYLOAD_TEXT = "CAST(msg_value AS STRING)"
 
+def with_text(messages: DataFrame) -> DataFrame:
+    """Add each message's key and payload as text: ``ticker_key`` and ``raw_value``."""
+    return messages.withColumns({"ticker_key": utf8_text("msg_key"), "raw_value": utf8_text("msg_value")})
 
-def to_bronze(messages: DataFrame, clock: str = NOW) -> DataFrame:
-    """Every message as text, with its broker metadata, an ingestion stamp and the broker's date."""
-    return messages.select(
-        *named(ticker_key=utf8_text("msg_key"), raw_value=utf8_text("msg_value")),
-        *schemas.MESSAGE_ID,
-        *named(kafka_timestamp="broker_time", ingestion_time=clock, trade_date=utc_date("broker_time")),
+
+def to_bronze(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Every message as text, with its broker metadata, the broker's date and a stamp, by default the wall clock."""
+    stamped = with_text(messages).withColumns(
+        {
+            "kafka_timestamp": F.col("broker_time"),
+            "ingestion_time": F.current_timestamp() if clock is None else clock,
+            "trade_date": utc_date("broker_time"),
+        }
     )
+    return stamped.select(column_names(schemas.BRONZE))
 
 
 def from_bronze(bronze: DataFrame) -> DataFrame:
     """Archived messages as the envelopes they arrived in."""
-    return bronze.select(
-        *schemas.MESSAGE_ID,
-        *named(
-            msg_key="CAST(ticker_key AS BINARY)", msg_value="CAST(raw_value AS BINARY)", broker_time="kafka_timestamp"
-        ),
+    return bronze.selectExpr(
+        *MESSAGE_ID, "binary(ticker_key) AS msg_key", "binary(raw_value) AS msg_value", "kafka_timestamp AS broker_time"
     )
 
 
-def with_payload(messages: DataFrame, object_type: str, text: str = _PAYLOAD_TEXT) -> DataFrame:
-    """Add ``payload``, which is null unless the message holds exactly one JSON object.
+def payload_json() -> Column:
+    return F.col("msg_value").cast("string")
+
+
+def with_payload(messages: DataFrame, object_type: str, text: Column | None = None) -> DataFrame:
+    """Add ``payload``, which is null unless the message, or the given text, is exactly one JSON object.
 
     An absent or mistyped field is null on its own, so no message can fail the job.
     """
-    parsed = derive(messages, payload=evaluated_once(json_documents(text, object_type)))
-    return derive(parsed, payload=sole_object("payload"))
+    documents = json_documents(payload_json() if text is None else text, object_type)
+    return messages.withColumn("payload", evaluated_once(documents)).withColumn("payload", sole_object("payload"))
 
 
-def payload_text(name: str) -> str:
+def payload_text(name: str) -> Column:
     """A text field of the ``payload`` column."""
-    return text_field("payload", name, _PAYLOAD_TEXT)
+    return text_field(F.col("payload"), name, payload_json())
 
 
 def parse_ticks(
@@ -69,23 +72,25 @@ def parse_ticks(
     """
     more_text = more_text or {}
     fields = ", ".join([schema, *(f"`{name}` STRING" for name in more_text.values())])
-    return derive(
-        with_payload(messages, f"STRUCT<{fields}>"),
-        ticker=payload_text("ticker"),
-        price="payload.price",
-        day_high="payload.high",
-        day_low="payload.low",
-        day_open="payload.open",
-        volume="payload.volume",
-        time_text=payload_text("timestamp"),
-        **{column: payload_text(name) for column, name in more_text.items()},
+    return with_payload(messages, f"STRUCT<{fields}>").withColumns(
+        {
+            "ticker": payload_text("ticker"),
+            "price": F.col("payload.price"),
+            "day_high": F.col("payload.high"),
+            "day_low": F.col("payload.low"),
+            "day_open": F.col("payload.open"),
+            "volume": F.col("payload.volume"),
+            "time_text": payload_text("timestamp"),
+            **{column: payload_text(name) for column, name in more_text.items()},
+        }
     )
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Read ``time_text`` as ``event_time``, and take ``trade_date`` as written there, before any offset."""
-    timed = derive(rows, event_time=evaluated_once(parse_instant("time_text")))
-    return derive(timed, trade_date="CASE WHEN event_time IS NOT NULL THEN try_cast(left(time_text, 10) AS DATE) END")
+    timed = rows.withColumn("event_time", evaluated_once(parse_instant("time_text")))
+    written_date = F.substring("time_text", 1, 10).try_cast("date")
+    return timed.withColumn("trade_date", F.when(F.isnotnull("event_time"), written_date))
 
 
 def timed_ticks(messages: DataFrame) -> DataFrame:
@@ -95,34 +100,30 @@ def timed_ticks(messages: DataFrame) -> DataFrame:
 
 def valid_ticks(messages: DataFrame, more_text: Mapping[str, str] | None = None) -> DataFrame:
     """The parsed messages that silver accepts. Those with an unreadable time stay, without a date."""
-    return with_event_time(parse_ticks(messages, more_text).where(VALID_PRICE))
+    return with_event_time(parse_ticks(messages, more_text).where(has_valid_price()))
 
 
-def to_silver(ticks: DataFrame, clock: str = NOW, replayed: bool = False) -> DataFrame:
+def to_silver(ticks: DataFrame, clock: Column | None = None, replayed: bool = False) -> DataFrame:
     """Valid ticks in the columns of the silver table. Each names its message, so that repairs can find it."""
-    return derive(ticks, processed_time=clock, replayed=str(replayed)).select(schemas.column_names(schemas.SILVER))
+    stamps = {"processed_time": F.current_timestamp() if clock is None else clock, "replayed": F.lit(replayed)}
+    return ticks.withColumns(stamps).select(column_names(schemas.SILVER))
 
 
 def with_rejection_reason(parsed: DataFrame) -> DataFrame:
     """Add ``reason``: why silver rejects the parsed message, or null if it does not."""
-    reason = f"""CASE
-        WHEN {VALID_PRICE} THEN NULL
-        WHEN coalesce(length(msg_value), 0) = 0 THEN 'no_payload'
-        WHEN payload IS NULL THEN 'not_an_object'
-        WHEN price IS NULL THEN 'price_missing'
-        ELSE 'price_not_positive'
-    END"""
-    return derive(parsed, reason=reason)
+    reason = (
+        F.when(has_valid_price(), None)
+        .when(or_zero(F.length("msg_value")) == 0, "no_payload")
+        .when(F.isnull("payload"), "not_an_object")
+        .when(F.isnull("price"), "price_missing")
+        .otherwise("price_not_positive")
+    )
+    return parsed.withColumn("reason", reason)
 
 
 def to_quarantine(judged: DataFrame) -> DataFrame:
     """The messages that have a rejection reason, whole and as text."""
-    return judged.where("reason IS NOT NULL").select(
-        *schemas.MESSAGE_ID,
-        "broker_time",
-        *named(ticker_key=utf8_text("msg_key"), raw_value=utf8_text("msg_value")),
-        "reason",
-    )
+    return with_text(judged.where("reason IS NOT NULL")).select(column_names(schemas.QUARANTINE))
 
 
 def to_failure_log(quarantined: DataFrame, marker: str = FAILURE_MARKER) -> DataFrame:
@@ -130,34 +131,43 @@ def to_failure_log(quarantined: DataFrame, marker: str = FAILURE_MARKER) -> Data
 
     A line is dated by its message's arrival at the broker, so a replay blames the period that was at fault.
     """
-    wording = "%s reason=%s topic=%s partition=%d offset=%d"
+    wording = F.format_string("%s reason=%s topic=%s partition=%d offset=%d", F.lit(marker), "reason", *MESSAGE_ID)
     return quarantined.select(
-        *named(
-            log_id="xxhash64(topic, partition_no, offset_no)",
-            log_time="broker_time",
-            log_stream="'silver'",
-            message=f"format_string('{wording}', {quoted(marker)}, reason, topic, partition_no, offset_no)",
-        )
+        F.xxhash64(*MESSAGE_ID).alias("log_id"),
+        F.col("broker_time").alias("log_time"),
+        F.lit("silver").alias("log_stream"),
+        wording.alias("message"),
     )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message's place, key, price and time, for checking a topic by eye."""
-    return parse_ticks(messages).select(
-        *schemas.MESSAGE_ID, *named(ticker_key=utf8_text("msg_key")), "price", "time_text"
-    )
+    return with_text(parse_ticks(messages)).select(column_names(schemas.DECODED_MESSAGE))
 
 
-def encode_messages(rows: DataFrame, payload: str, sent_at: str, sequence_no: str, key: str = "ticker") -> DataFrame:
+def encode_messages(rows: DataFrame, payload: Column, sent_at: str, sequence_no: str, key: str = "ticker") -> DataFrame:
     """Outgoing messages: a UTF-8 key and JSON payload, and the time and number that order them."""
     return rows.select(
-        *named(msg_key=f"CAST({key} AS BINARY)", msg_value=json_bytes(payload), sent_at=sent_at, sequence_no=sequence_no)
+        F.col(key).cast("binary").alias("msg_key"),
+        json_bytes(payload).alias("msg_value"),
+        F.col(sent_at).alias("sent_at"),
+        F.col(sequence_no).alias("sequence_no"),
     )
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Rows shaped like the tick history as outgoing messages, keyed by symbol."""
-    return encode_messages(ticks, PUBLISHED_TICK, sent_at="received_at", sequence_no="tick_id")
+    payload = struct_of(
+        ticker="ticker",
+        price="price",
+        high="day_high",
+        low="day_low",
+        open="day_open",
+        volume="volume",
+        timestamp="event_time",
+        source="feed",
+    )
+    return encode_messages(ticks, payload, sent_at="received_at", sequence_no="tick_id")
 
 
 def leading_rows(rows: DataFrame, order: list[str], count: int, number_as: str) -> DataFrame:
@@ -169,12 +179,7 @@ def leading_rows(rows: DataFrame, order: list[str], count: int, number_as: str)
 def first_messages(messages: DataFrame, count: int = 10) -> DataFrame:
     """The messages that reached the broker first, as text."""
     first = leading_rows(messages, ["broker_time", "partition_no", "offset_no", "topic"], count, "message_no")
-    return first.select(
-        "message_no",
-        *schemas.MESSAGE_ID,
-        "broker_time",
-        *named(ticker_key=utf8_text("msg_key"), raw_value=utf8_text("msg_value")),
-    )
+    return with_text(first).select("message_no", *MESSAGE_ID, "broker_time", "ticker_key", "raw_value")
 
 
 def filter_symbols(rows: DataFrame, symbols: DataFrame | Iterable[str] | str) -> DataFrame:

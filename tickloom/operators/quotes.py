@@ -1,51 +1,51 @@
 """Poll outcomes: which become ticks, which become dead letters, and how healthy the polling is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import HOUR, MAX_ATTEMPTS, ZERO_PRICE_ERROR, ZERO_PRICE_MESSAGE
 from tickloom.functions.clock import micros_between, period_start
-from tickloom.functions.sql import derive, named, quoted
+from tickloom.functions.columns import aliased, struct_of
 from tickloom.operators.messages import encode_messages
-from tickloom.operators.sequences import Sequences
-
-# Vendors answer with zeros when they have no price. Null and negative prices are published; silver judges them.
-FAILED = "(error_type IS NOT NULL OR c <=> 0D)"
+from tickloom.primitives.sequences import Sequences
 
 _POLL_ORDER = ["fetched_at", "poll_id"]
 
 
-def normalize_quotes(polls: DataFrame, volume: str = "0") -> DataFrame:
-    """The good polls as ticks, in the columns of the tick history. Quotes carry no volume of their own."""
-    return polls.where(f"NOT {FAILED}").select(
-        *named(
-            tick_id="poll_id",
-            ticker="ticker",
-            event_time="fetched_at",
-            price="c",
-            day_high="h",
-            day_low="l",
-            day_open="o",
-            volume=volume,
-            feed="feed",
-            received_at="fetched_at",
-        )
-    )
+def has_failed() -> Column:
+    """Vendors answer with zeros when they have no price. Null and negative prices are published; silver judges them."""
+    return F.isnotnull("error_type") | F.col("c").eqNullSafe(0.0)
+
+
+def normalize_quotes(polls: DataFrame, volume: Column | None = None) -> DataFrame:
+    """The good polls as ticks, in the columns of the tick history. Quotes carry no volume, so it defaults to 0."""
+    tick = {
+        "tick_id": "poll_id",
+        "ticker": "ticker",
+        "event_time": "fetched_at",
+        "price": "c",
+        "day_high": "h",
+        "day_low": "l",
+        "day_open": "o",
+        "volume": F.lit(0) if volume is None else volume,
+        "feed": "feed",
+        "received_at": "fetched_at",
+    }
+    return polls.where(~has_failed()).select(aliased(tick))
 
 
 def with_last_good(polls: DataFrame, fields: tuple[str, ...] = ("c", "h", "l", "o", "feed")) -> DataFrame:
     """Add ``last_good``: the time, number and ``fields`` of the symbol's latest earlier good poll, or null."""
-    good_poll = f"CASE WHEN NOT {FAILED} THEN struct({', '.join([*_POLL_ORDER, *fields])}) END"
+    good_poll = F.when(~has_failed(), F.struct(*_POLL_ORDER, *fields))
     by_symbol = Sequences.by_sample(polls, ["ticker"], _POLL_ORDER)
     return by_symbol.running(exclusive=True, last_good=(F.max, good_poll)).table()
 
 
 def latest_good_polls(polls: DataFrame) -> DataFrame:
     """Each symbol's newest good poll."""
-    columns = schemas.column_names(schemas.POLL)
-    newest = f"max_by(struct({', '.join(columns)}), struct({', '.join(_POLL_ORDER)}))"
-    return polls.where(f"NOT {FAILED}").groupBy("ticker").agg(*named(newest=newest)).select("newest.*")
+    newest = F.max_by(F.struct(*schemas.column_names(schemas.POLL)), F.struct(*_POLL_ORDER))
+    return polls.where(~has_failed()).groupBy("ticker").agg(newest.alias("newest")).select("newest.*")
 
 
 def route_quotes(polls: DataFrame) -> DataFrame:
@@ -54,12 +54,10 @@ def route_quotes(polls: DataFrame) -> DataFrame:
         "poll_id",
         "ticker",
         "fetched_at",
-        *named(
-            route=f"if({FAILED}, 'dead_letter', 'tick')",
-            last_poll_id="last_good.poll_id",
-            last_price="last_good.c",
-            age_micros=micros_between("last_good.fetched_at", "fetched_at"),
-        ),
+        F.when(has_failed(), "dead_letter").otherwise("tick").alias("route"),
+        F.col("last_good.poll_id").alias("last_poll_id"),
+        F.col("last_good.c").alias("last_price"),
+        micros_between("last_good.fetched_at", "fetched_at").alias("age_micros"),
     )
 
 
@@ -69,13 +67,13 @@ def failed_polls(polls: DataFrame, fixed_labels: bool = False) -> DataFrame:
     With ``fixed_labels`` every failure is labelled as a zero price after all attempts, which is what
     existing readers of the dead-letter topic expect.
     """
-    relabel = "true" if fixed_labels else "error_type IS NULL"
-    return derive(
-        with_last_good(polls).where(FAILED),
-        error_type=f"if({relabel}, {quoted(ZERO_PRICE_ERROR)}, error_type)",
-        error_message=f"if({relabel}, {quoted(ZERO_PRICE_MESSAGE)}, error_message)",
-        retry_count=str(MAX_ATTEMPTS) if fixed_labels else "attempts",
-    )
+    is_relabelled = F.lit(fixed_labels) | F.isnull("error_type")
+    labels = {
+        "error_type": F.when(is_relabelled, ZERO_PRICE_ERROR).otherwise(F.col("error_type")),
+        "error_message": F.when(is_relabelled, ZERO_PRICE_MESSAGE).otherwise(F.col("error_message")),
+        "retry_count": F.lit(MAX_ATTEMPTS) if fixed_labels else F.col("attempts"),
+    }
+    return with_last_good(polls).where(has_failed()).withColumns(labels)
 
 
 def to_dead_letter_rows(failed: DataFrame) -> DataFrame:
@@ -97,31 +95,41 @@ def to_dead_letter_rows(failed: DataFrame) -> DataFrame:
 
 def encode_dead_letters(failed: DataFrame) -> DataFrame:
     """The result of ``failed_polls`` as outgoing messages that hold the whole last published tick."""
-    last_tick = """CASE WHEN last_good IS NOT NULL THEN struct(
-        ticker, last_good.c AS price, last_good.h AS high, last_good.l AS low, last_good.o AS open,
-        0 AS volume, last_good.fetched_at AS timestamp, last_good.feed AS source
-    ) END"""
-    letter = f"""struct(
-        ticker, fetched_at AS timestamp, error_type AS error, error_message, retry_count,
-        concat(feed, '_producer') AS source, {last_tick} AS last_known_price
-    )"""
+    last_tick = struct_of(
+        ticker="ticker",
+        price="last_good.c",
+        high="last_good.h",
+        low="last_good.l",
+        open="last_good.o",
+        volume=F.lit(0),
+        timestamp="last_good.fetched_at",
+        source="last_good.feed",
+    )
+    letter = struct_of(
+        ticker="ticker",
+        timestamp="fetched_at",
+        error="error_type",
+        error_message="error_message",
+        retry_count="retry_count",
+        source=F.concat("feed", F.lit("_producer")),
+        last_known_price=F.when(F.isnotnull("last_good"), last_tick),
+    )
     return encode_messages(failed, letter, sent_at="fetched_at", sequence_no="poll_id")
 
 
 def poll_health(polls: DataFrame) -> DataFrame:
     """Each vendor's outcomes per hour. A poller waits 2 seconds before its second call and 4 before its third."""
-    hours = polls.groupBy("feed", *named(hour_start=period_start("fetched_at", HOUR))).agg(
-        *named(
-            poll_count="count(*)",
-            published_count=f"count_if(NOT {FAILED})",
-            error_count="count(error_type)",
-            zero_price_count="count_if(error_type IS NULL AND c = 0)",
-            saved_by_retry=f"count_if(NOT {FAILED} AND attempts > 1)",
-            backoff_seconds="sum(CASE WHEN attempts >= 3 THEN 6 WHEN attempts = 2 THEN 2 ELSE 0 END)",
-            failed_tickers=f"count(DISTINCT CASE WHEN {FAILED} THEN ticker END)",
-        )
+    failed, attempts = has_failed(), F.col("attempts")
+    hours = polls.groupBy("feed", period_start("fetched_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("poll_count"),
+        F.count_if(~failed).alias("published_count"),
+        F.count("error_type").alias("error_count"),
+        F.count_if(failed & F.isnull("error_type")).alias("zero_price_count"),
+        F.count_if(~failed & (attempts > 1)).alias("saved_by_retry"),
+        F.sum(F.when(attempts >= 3, 2 + 4).when(attempts == 2, 2).otherwise(0)).alias("backoff_seconds"),
+        F.count_distinct(F.when(failed, F.col("ticker"))).alias("failed_tickers"),
     )
-    return derive(hours, availability="published_count / poll_count")
+    return hours.withColumn("availability", F.col("published_count") / F.col("poll_count"))
 
 
 def outage_runs(polls: DataFrame) -> DataFrame:
@@ -129,31 +137,25 @@ def outage_runs(polls: DataFrame) -> DataFrame:
 
     The failures of a run and the poll that ends it all follow the same good poll, which names the run.
     """
-    by_symbol = Sequences.by_sample(derive(polls, failed=FAILED), ["ticker"], _POLL_ORDER)
-    traced = by_symbol.running(
+    failed, time = F.col("failed"), F.col("fetched_at")
+    traced = Sequences.by_sample(polls.withColumn("failed", has_failed()), ["ticker"], _POLL_ORDER).running(
         exclusive=True,
-        last_good=(F.max, "CASE WHEN NOT failed THEN struct(fetched_at, poll_id, c) END"),
-        previous=(F.max, "struct(fetched_at, poll_id, failed)"),
+        last_good=(F.max, F.when(~failed, F.struct(*_POLL_ORDER, "c"))),
+        previous=(F.max, F.struct(*_POLL_ORDER, failed)),
     )
     runs = (
         traced.table()
         .where("failed OR previous.failed")
-        .groupBy("ticker", *named(follows_poll="last_good.poll_id"))
-        .agg(
-            *named(
-                opening="min(struct(fetched_at, poll_id))",
-                last_failure="max(fetched_at) FILTER (WHERE failed)",
-                poll_count="count_if(failed)",
-                error_count="count(error_type)",
-                price_before="max(last_good.c)",
-                price_after="max(c) FILTER (WHERE NOT failed)",
-                recovered_at="max(fetched_at) FILTER (WHERE NOT failed)",
-            )
-        )
-    )
-    return runs.selectExpr(
-        "opening.poll_id AS first_poll_id",
-        "ticker",
-        "opening.fetched_at AS first_failure",
-        "* EXCEPT (ticker, follows_poll, opening)",
+        .groupBy("ticker", F.col("last_good.poll_id").alias("follows_poll"))
     )
+    measures = {
+        "first_failure": F.min(time),
+        "last_failure": F.max(F.when(failed, time)),
+        "poll_count": F.count_if(failed),
+        "error_count": F.count("error_type"),
+        "price_before": F.max("last_good.c"),
+        "price_after": F.max(F.when(~failed, F.col("c"))),
+        "recovered_at": F.max(F.when(~failed, time)),
+    }
+    first_poll_id = F.min(F.struct(*_POLL_ORDER)).poll_id.alias("first_poll_id")
+    return runs.agg(first_poll_id, *aliased(measures)).select("first_poll_id", "ticker", *measures)

@@ -1,54 +1,62 @@
 """Faults in stored ticks that the rule "the price is positive" lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR, MINUTE
 from tickloom.functions.clock import MICROS, micros_between, period_start, utc_date
-from tickloom.functions.sql import derive, named
+from tickloom.functions.columns import is_true
 from tickloom.operators.candles import TICK_ORDER, good_ticks
-from tickloom.operators.sequences import Sequences
+from tickloom.primitives.sequences import Sequences
 
-_SOUND_PRICE = "coalesce(price > 0 AND price < double('Infinity'), false)"
-_SOUND_RANGE = "coalesce(day_low <= day_high AND NOT isnan(day_high), false)"
 
-FAULTS = {
-    "bad_price": f"NOT {_SOUND_PRICE}",
-    "bad_ticker": r"NOT coalesce(ticker RLIKE r'^[A-Z.]++\z', false)",
-    "missing_time": "event_time IS NULL",
-    "future_time": f"{micros_between('received_at', 'event_time')} > {MICROS}",
-    "bad_volume": "NOT coalesce(volume >= 0, false)",
-    "bad_range": f"NOT {_SOUND_RANGE}",
-    "outside_range": f"{_SOUND_PRICE} AND {_SOUND_RANGE} AND (price < day_low OR price > day_high)",
-}
+def faults() -> dict[str, Column]:
+    """The rules that a stored tick can break, by name. A tick may break several."""
+    price, low, high = F.col("price"), F.col("day_low"), F.col("day_high")
+    sound_price = is_true((price > 0) & (price < float("inf")))
+    sound_range = is_true((low <= high) & ~F.isnan(high))
+    return {
+        "bad_price": ~sound_price,
+        "bad_ticker": ~is_true(F.col("ticker").rlike(r"^[A-Z.]++\z")),
+        "missing_time": F.isnull("event_time"),
+        "future_time": micros_between("received_at", "event_time") > MICROS,
+        "bad_volume": ~is_true(F.col("volume") >= 0),
+        "bad_range": ~sound_range,
+        "outside_range": sound_price & sound_range & ~price.between(low, high),
+    }
 
 
 def scorecard(history: DataFrame) -> DataFrame:
-    """Rows, repeats and each of ``FAULTS`` per vendor and day of arrival.
+    """Rows, repeats and each of the ``faults`` per vendor and day of arrival.
 
     Distinct ids are counted exactly as bits in 64-bit words, so neighbouring ids cross the shuffle as one row.
     """
-    words = history.groupBy("feed", *named(received_date=utc_date("received_at"), word_no="tick_id >> 6")).agg(
-        *named(row_count="count(*)", ids="bit_or(shiftleft(1L, CAST(tick_id & 63 AS INT)))"),
-        *named(**{name: f"count_if({rule})" for name, rule in FAULTS.items()}),
+    rules = faults()
+    words = history.groupBy("feed", utc_date("received_at").alias("received_date"), F.shiftright("tick_id", 6)).agg(
+        F.count("*").alias("row_count"),
+        F.bit_or(F.expr("shiftleft(1L, int(tick_id & 63))")).alias("ids"),
+        *[F.count_if(rule).alias(name) for name, rule in rules.items()],
     )
     return words.groupBy("feed", "received_date").agg(
-        *named(row_count="sum(row_count)", repeated_rows="sum(row_count - bit_count(ids))"),
-        *named(**{name: f"sum({name})" for name in FAULTS}),
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.col("row_count") - F.bit_count("ids")).alias("repeated_rows"),
+        *[F.sum(name).alias(name) for name in rules],
     )
 
 
 def delay_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each vendor's median and tail delay per hour of arrival, with a rank error of at most ``1 / accuracy``."""
-    delays = derive(history.where("event_time IS NOT NULL"), delay=micros_between("event_time", "received_at"))
-    quantiles = f"percentile_approx(delay, array(0.5, 0.95, 0.99), {accuracy})"
-    return delays.groupBy("feed", *named(hour_start=period_start("received_at", HOUR))).agg(
-        *named(
-            tick_count="count(*)",
-            p50_micros=f"{quantiles}[0]",
-            p95_micros=f"{quantiles}[1]",
-            p99_micros=f"{quantiles}[2]",
-            max_micros="max(delay)",
+    delay = micros_between("event_time", "received_at")
+    quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
+    return (
+        history.where("event_time IS NOT NULL")
+        .groupBy("feed", period_start("received_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            quantiles[0].alias("p50_micros"),
+            quantiles[1].alias("p95_micros"),
+            quantiles[2].alias("p99_micros"),
+            F.max(delay).alias("max_micros"),
         )
     )
 
@@ -62,16 +70,18 @@ def _distinct_ticks(history: DataFrame, keys: list[str]) -> Sequences:
 def price_spikes(history: DataFrame, reach: int = 5, min_ticks: int = 5, tolerance: float = 0.1) -> DataFrame:
     """Ticks further than ``tolerance`` from the median of themselves and ``reach`` ticks on either side."""
     steps = {f"near_{step + reach}": step for step in range(-reach, reach + 1) if step}
-    near = ", ".join(["price", *steps])
+    near = ["price", *steps]
     # The median lies between the extremes, so a narrow neighbourhood need not be sorted.
-    is_wide = f"greatest({near}) - least({near}) > {tolerance}D * least({near})"
+    is_wide = F.greatest(*near) - F.least(*near) > tolerance * F.least(*near)
     suspects = _distinct_ticks(history, ["ticker"]).compare("price", keep=is_wide, **steps)
-    ranked = derive(suspects, prices=f"sort_array(array_compact(array({near})))").where(f"size(prices) >= {min_ticks}")
-    median = "(prices[(size(prices) - 1) DIV 2] + prices[size(prices) DIV 2]) / 2"
+
+    ranked = suspects.withColumn("prices", F.sort_array(F.array_compact(F.array(*near))))
+    size, price, median = F.size("prices"), F.col("price"), F.col("local_median")
+    lower_middle, upper_middle = F.get("prices", F.shiftright(size - 1, 1)), F.get("prices", F.shiftright(size, 1))
     return (
-        derive(ranked, local_median=median)
-        .where(f"abs(price - local_median) > {tolerance}D * local_median")
-        .selectExpr("tick_id", "ticker", "event_time", "price", "local_median", "price / local_median AS price_ratio")
+        ranked.withColumn("local_median", (lower_middle + upper_middle) / 2)
+        .where((size >= min_ticks) & (F.abs(price - median) > tolerance * median))
+        .select("tick_id", "ticker", "event_time", price, median, (price / median).alias("price_ratio"))
     )
 
 
@@ -79,12 +89,16 @@ def frozen_prices(
     history: DataFrame, min_ticks: int = 5, min_seconds: int = MINUTE, max_gap_seconds: int = 5 * MINUTE
 ) -> DataFrame:
     """Stretches in which a vendor kept sending one price for a symbol."""
-    gap = micros_between("before.event_time", "after.event_time")
+
+    def repeats(before: Column, after: Column) -> Column:
+        gap = micros_between(before.event_time, after.event_time)
+        return (after.price == before.price) & (gap <= max_gap_seconds * MICROS)
+
     length = micros_between("first_event_time", "last_event_time")
     runs = _distinct_ticks(history, ["ticker", "feed"]).runs(
         track=[*TICK_ORDER, "price"],
-        continues=f"after.price = before.price AND {gap} <= {max_gap_seconds * MICROS}",
-        keep=f"row_count >= {min_ticks} AND {length} >= {min_seconds * MICROS}",
+        continues=repeats,
+        keep=(F.col("row_count") >= min_ticks) & (length >= min_seconds * MICROS),
     )
     return runs.selectExpr(
         "first_tick_id",

@@ -1,23 +1,26 @@
-"""Audits of a message log: its keys, its offsets, its payloads and the order in which ticks arrive."""
+"""Audits of a message log: its keys, its offsets and its payloads."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.defaults import BAR_SECONDS, DAY, HOUR, WATERMARK_SECONDS
-from tickloom.functions.clock import micros_between, period_number, period_start, plus_seconds, utc_date
+from tickloom.defaults import DAY, HOUR
+from tickloom.functions.clock import period_start, utc_date
+from tickloom.functions.columns import is_true, one_row_each, or_zero, quotient, struct_of
 from tickloom.functions.payloads import tag_strings, type_code, type_name, untagged
-from tickloom.functions.sql import derive, named, utf8_text
-from tickloom.operators.consumers import PARTITION
-from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.messages import VALID_PRICE, parse_ticks, timed_ticks, with_event_time, with_payload
-from tickloom.operators.sequences import Sequences
+from tickloom.operators.messages import (
+    has_valid_price,
+    parse_ticks,
+    payload_json,
+    with_event_time,
+    with_payload,
+    with_text,
+)
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.primitives.sequences import Sequences
+from tickloom.schemas import PARTITION
 from tickloom.workspace import materialize
 
-CANDIDATE_DELAYS = (0, 30, 120, 300, 900, 3600)
-
 _BLOCK_OFFSETS = 256
 
 # 2^14 registers give a standard error of 0.8%.
@@ -26,31 +29,30 @@ _SKETCH_BITS = 14
 
 def _key_loads(messages: DataFrame) -> DataFrame:
     """Messages per partition and key, next to the partition's total."""
-    loads = messages.groupBy(*PARTITION, *named(ticker_key=utf8_text("msg_key"))).agg(*named(message_count="count(*)"))
-    totals = loads.groupBy(*PARTITION).agg(*named(partition_messages="sum(message_count)"))
+    loads = with_text(messages).groupBy(*PARTITION, "ticker_key").agg(F.count("*").alias("message_count"))
+    totals = loads.groupBy(*PARTITION).agg(F.sum("message_count").alias("partition_messages"))
     return loads.join(totals, PARTITION)
 
 
 def partition_profile(messages: DataFrame) -> DataFrame:
     """Each key's share of each partition, and whether the key is split and so has lost its order."""
-    spread = derive(_key_loads(messages), key_partitions="count(*) OVER (PARTITION BY topic, ticker_key)")
-    return spread.selectExpr(
+    key_partitions = F.count("*").over(Window.partitionBy("topic", "ticker_key"))
+    profile = _key_loads(messages).select(
         *PARTITION,
         "ticker_key",
         "message_count",
-        "message_count / partition_messages AS partition_share",
-        "key_partitions",
-        "key_partitions > 1 AND ticker_key IS NOT NULL AS is_split",
+        (F.col("message_count") / F.col("partition_messages")).alias("partition_share"),
+        key_partitions.alias("key_partitions"),
     )
+    return profile.withColumn("is_split", (F.col("key_partitions") > 1) & F.isnotnull("ticker_key"))
 
 
 def hot_keys(messages: DataFrame, min_percent: int = 10) -> DataFrame:
     """The keys that hold at least that share of a partition. Tasks pre-count their keys, so counts are exact."""
-    # As one condition, the test for null keys stays above the counts, which both join sides then share.
-    is_hot = f"if(ticker_key IS NULL, false, message_count * 100 >= partition_messages * {min_percent})"
-    return _key_loads(messages).where(is_hot).selectExpr(
-        *PARTITION, "ticker_key", "message_count AS estimated_count", "partition_messages"
-    )
+    # A filter of its own for null keys would be pushed into one side of the join, and the log read twice.
+    keyed_count = F.when(F.isnotnull("ticker_key"), F.col("message_count"))
+    hot = _key_loads(messages).where(keyed_count * 100 >= F.col("partition_messages") * min_percent)
+    return hot.selectExpr(*PARTITION, "ticker_key", "message_count AS estimated_count", "partition_messages")
 
 
 def active_symbols(messages: DataFrame) -> DataFrame:
@@ -59,23 +61,24 @@ def active_symbols(messages: DataFrame) -> DataFrame:
     Only hours are sketched from the messages; the coarser grains merge those sketches.
     """
 
-    def sketch(column: str) -> str:
+    def sketch(name: str) -> Column:
         # Hashing first makes the empty value count, which a sketch would otherwise skip.
-        return f"hll_sketch_agg(CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END, {_SKETCH_BITS})"
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
 
-    hours = messages.groupBy(*named(hour_start=period_start("broker_time", HOUR))).agg(
-        *named(message_count="count(*)", keys=sketch("msg_key"), payloads=sketch("msg_value"))
-    )
-    estimates = named(
-        message_count="coalesce(sum(message_count), 0)",
-        distinct_keys="hll_sketch_estimate(hll_union_agg(keys))",
-        distinct_payloads="hll_sketch_estimate(hll_union_agg(payloads))",
+    hours = messages.groupBy(period_start("broker_time", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("message_count"), sketch("msg_key").alias("keys"), sketch("msg_value").alias("payloads")
     )
-    periods = hours.selectExpr(
-        "*", f"stack(2, 'hour', hour_start, 'day', {period_start('hour_start', DAY)}) AS (grain, period_start)"
+    estimates = [
+        or_zero(F.sum("message_count")).alias("message_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("payloads")).alias("distinct_payloads"),
+    ]
+    grains = one_row_each(
+        struct_of(grain=F.lit("hour"), period_start="hour_start"),
+        struct_of(grain=F.lit("day"), period_start=period_start("hour_start", DAY)),
     )
-    overall = hours.select(*named(grain="'all'", period_start="timestamp(NULL)"), *estimates)
-    return periods.groupBy("grain", "period_start").agg(*estimates).unionByName(overall)
+    periods = hours.select("*", grains).groupBy("grain", "period_start").agg(*estimates)
+    return periods.unionByName(hours.select(F.lit("all").alias("grain"), *estimates), allowMissingColumns=True)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -84,163 +87,89 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     Counting each block of offsets shows which blocks have a hole. Only their messages are sorted;
     holes between blocks follow from the blocks' first and last messages.
     """
-    block = [*PARTITION, "block_no"]
-    spans = messages.select(
-        *PARTITION,
-        *named(
-            block_no=f"offset_no DIV {_BLOCK_OFFSETS}",
-            first_offset="offset_no",
-            first_time="broker_time",
-        ),
-    )
+    block, offset = [*PARTITION, "block_no"], F.col("offset_no")
+    placed = messages.select(*PARTITION, quotient(offset, _BLOCK_OFFSETS).alias("block_no"), offset, "broker_time")
     blocks = materialize(
-        spans.groupBy(*block).agg(
-            *named(
-                first_offset="min(first_offset)",
-                last_offset="max(first_offset)",
-                first_time="min_by(first_time, first_offset)",
-                last_time="max_by(first_time, first_offset)",
-                has_hole="count(*) <= max(first_offset) - min(first_offset)",
-            )
+        placed.groupBy(*block).agg(
+            struct_of(offset_no=F.min(offset), broker_time=F.min_by("broker_time", offset)).alias("first"),
+            struct_of(offset_no=F.max(offset), broker_time=F.max_by("broker_time", offset)).alias("last"),
+            (F.count("*") <= F.max(offset) - F.min(offset)).alias("has_hole"),
         )
     )
-    suspects = spans.join(broadcast_if_small(blocks.where("has_hole").select(block)), block, "left_semi")
-    in_block = Window.partitionBy(*block).orderBy("first_offset")
-    inside = suspects.withColumns(_previous("first_offset", "first_time", in_block))
-    by_partition = Sequences.by_number(blocks, PARTITION, ["block_no"]).borrow(before=1)
-    between = by_partition.extend(**_previous("last_offset", "last_time", by_partition.window)).table()
-    neighbours = inside.unionByName(between.select(inside.columns))
-    return neighbours.where("first_offset - previous_offset > 1").select(
+    before, after = F.col("before"), F.col("after")
+    missing_count = after.offset_no - before.offset_no - 1
+    inside = (
+        placed.join(broadcast_if_small(blocks.where("has_hole").select(block)), block, "left_semi")
+        .withColumn("after", F.struct(offset, "broker_time"))
+        .withColumn("before", F.lag(after).over(Window.partitionBy(*block).orderBy(offset)))
+        .where(missing_count > 0)
+    )
+    by_partition = Sequences.by_number(blocks.withColumnRenamed("first", "after"), PARTITION, ["block_no"])
+    between = by_partition.compare("last", keep=missing_count > 0, before=-1)
+    return inside.unionByName(between, allowMissingColumns=True).select(
         *PARTITION,
-        *named(
-            first_missing="previous_offset + 1",
-            last_missing="first_offset - 1",
-            missing_count="first_offset - previous_offset - 1",
-            time_before="previous_time",
-            time_after="first_time",
-        ),
+        (before.offset_no + 1).alias("first_missing"),
+        (after.offset_no - 1).alias("last_missing"),
+        missing_count.alias("missing_count"),
+        before.broker_time.alias("time_before"),
+        after.broker_time.alias("time_after"),
     )
 
 
-def _previous(offset: str, time: str, window: WindowSpec) -> dict:
-    return {"previous_offset": F.lag(offset).over(window), "previous_time": F.lag(time).over(window)}
-
-
 def schema_drift(messages: DataFrame, declared: str = schemas.TICK_PAYLOAD) -> DataFrame:
     """The top-level fields that payloads carry each day, with their types as written.
 
     Messages are counted by shape first, so that only the few distinct shapes are taken apart.
     """
-    objects = with_payload(messages, "MAP<STRING, STRING>", tag_strings("CAST(msg_value AS STRING)"))
     shapes = (
-        objects.where("payload IS NOT NULL")
+        with_payload(messages, "MAP<STRING, STRING>", tag_strings(payload_json()))
+        .where("payload IS NOT NULL")
         .groupBy(
-            *named(
-                broker_date=utc_date("broker_time"),
-                names="map_keys(payload)",
-                types=f"transform(map_values(payload), value -> {type_code('value')})",
-            )
+            utc_date("broker_time").alias("broker_date"),
+            F.map_keys("payload").alias("names"),
+            F.transform(F.map_values("payload"), type_code).alias("types"),
         )
-        .agg(*named(shape_count="count(*)"))
+        .agg(F.count("*").alias("shape_count"))
     )
-    fields = derive(shapes, name="explode(array_distinct(names))")
-    last_type = type_name("element_at(types, CAST(-array_position(reverse(names), name) AS INT))")
-    counts = fields.groupBy("broker_date", *named(field_name=untagged("name"), json_type=last_type)).agg(
-        *named(message_count="sum(shape_count)")
+    # Where an object repeats a name, its last value counts.
+    from_the_end = F.array_position(F.reverse("names"), F.col("name")).cast("int")
+    json_type = type_name(F.element_at("types", -from_the_end))
+    return (
+        shapes.withColumn("name", F.explode(F.array_distinct("names")))
+        .groupBy("broker_date", untagged("name").alias("field_name"), json_type.alias("json_type"))
+        .agg(F.sum("shape_count").alias("message_count"))
+        .withColumn("is_declared", F.col("field_name").isin(schemas.column_names(declared)))
     )
-    return counts.withColumn("is_declared", F.col("field_name").isin(schemas.column_names(declared)))
 
 
 def reconcile_layers(messages: DataFrame) -> DataFrame:
     """Per broker date: how many messages reach each layer, change their date, or repeat an earlier one."""
-    dated = derive(messages, broker_date=utc_date("broker_time"))
-    judged = derive(with_event_time(parse_ticks(dated)), is_valid=f"coalesce({VALID_PRICE}, false)")
-    counts = judged.groupBy("broker_date").agg(
-        *named(
-            bronze_count="count(*)",
-            silver_count="count_if(is_valid)",
-            rejected_count="count_if(NOT is_valid)",
-            undated_count="count_if(is_valid AND trade_date IS NULL)",
-            other_date_count="count_if(is_valid AND trade_date != broker_date)",
-            gold_input_count="count(event_time)",
-            gold_only_count="count_if(event_time IS NOT NULL AND NOT is_valid)",
-            payload_count="count(msg_value)",
+    dated = messages.withColumn("broker_date", utc_date("broker_time"))
+    is_valid = is_true(has_valid_price())
+    counts = (
+        with_event_time(parse_ticks(dated))
+        .groupBy("broker_date")
+        .agg(
+            F.count("*").alias("bronze_count"),
+            F.count_if(is_valid).alias("silver_count"),
+            F.count_if(~is_valid).alias("rejected_count"),
+            F.count_if(is_valid & F.isnull("trade_date")).alias("undated_count"),
+            F.count_if(is_valid & (F.col("trade_date") != F.col("broker_date"))).alias("other_date_count"),
+            F.count("event_time").alias("gold_input_count"),
+            F.count_if(~is_valid & F.isnotnull("event_time")).alias("gold_only_count"),
+            F.count("msg_value").alias("payload_count"),
         )
     )
     # Copies are matched on a SHA-256 digest, which keeps the payloads themselves out of the shuffle.
     originals = (
         dated.where("msg_value IS NOT NULL")
-        .groupBy(*PARTITION, "msg_key", *named(digest="unhex(sha2(msg_value, 256))"))
-        .agg(*named(broker_date="min_by(broker_date, offset_no)"))
+        .groupBy(*PARTITION, "msg_key", F.unhex(F.sha2("msg_value", 256)))
+        .agg(F.min_by("broker_date", "offset_no").alias("broker_date"))
         .groupBy("broker_date")
-        .agg(*named(original_count="count(*)"))
-    )
-    both = counts.join(originals, "broker_date", "left")
-    return derive(both, resent_count="payload_count - coalesce(original_count, 0)").drop(
-        "payload_count", "original_count"
-    )
-
-
-def lateness_profile(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """The ticks and bars that each watermark delay would lose if the watermark moved after every message."""
-    arrival = ["broker_time", *schemas.MESSAGE_ID]
-    ticks = materialize(timed_ticks(messages).select(*arrival, "ticker", "event_time"))
-    traced = Sequences.by_sample(ticks, [], arrival, source=messages).running(
-        exclusive=True, frontier=(F.max, "event_time")
-    )
-    bar_no = period_number("event_time", BAR_SECONDS)
-    overdue = derive(traced.table(), bar_no=bar_no, overdue=f"unix_seconds(frontier) - ({bar_no} + 1) * {BAR_SECONDS}")
-    # Ticks that no delay loses fall into one group per date, so only late bars cross the shuffle.
-    late_bar = f"CASE WHEN overdue >= {min(delays)} THEN struct(ticker, bar_no) END"
-    bars = overdue.groupBy(*named(broker_date=utc_date("broker_time"), late_bar=late_bar)).agg(
-        *named(ticks="count(*)", lost=f"array({', '.join(f'count_if(overdue >= {delay})' for delay in delays)})")
+        .agg(F.count("*").alias("original_count"))
     )
-    per_delay = bars.selectExpr("*", f"posexplode(array({', '.join(map(str, delays))})) AS (place, delay_seconds)")
-    return per_delay.groupBy("broker_date", "delay_seconds").agg(
-        *named(tick_count="sum(ticks)", lost_ticks="sum(lost[place])", bars_affected="count_if(lost[place] > 0)")
-    )
-
-
-def closing_delays(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """When each minute's bars could first be written, and how long after the minute's end that is.
-
-    Only a later tick moves the watermark, so the last minutes of a session wait for the next session.
-    A tick closes every minute up to some last one; walking from new to old finds each minute's first closer.
-    """
-    own_bar = period_number("event_time", BAR_SECONDS)
-    last_closed = f"{period_number(plus_seconds('event_time', -delay_seconds), BAR_SECONDS)} - 1"
-    arrivals = timed_ticks(messages).groupBy(*named(own_bar=own_bar, last_closed=last_closed)).agg(
-        *named(ticks="count(*)", first_arrival="min(broker_time)")
-    )
-    minutes = (
-        arrivals.selectExpr("stack(2, -own_bar, ticks, NULL, -last_closed, 0L, first_arrival) AS (countdown, ticks, at)")
-        .groupBy("countdown")
-        .agg(*named(tick_count="sum(ticks)", at="min(at)"))
-    )
-    closed = Sequences.by_number(materialize(minutes), [], ["countdown"]).running(closed_at=(F.min, "at")).table()
-    start = f"timestamp_seconds(-countdown * {BAR_SECONDS})"
-    return closed.where("tick_count > 0").select(
-        *named(window_start=start),
-        "tick_count",
-        "closed_at",
-        *named(wait_micros=micros_between(plus_seconds(start, BAR_SECONDS), "closed_at")),
-    )
-
-
-def key_order(messages: DataFrame) -> DataFrame:
-    """Per partition and key: how many ticks come after a newer one, and how many name another symbol.
-
-    Keying by symbol is meant to let a reader take each key's ticks in offset order. This shows where it cannot.
-    """
-    keys = [*PARTITION, "ticker_key"]
-    keyed = derive(timed_ticks(messages), ticker_key=utf8_text("msg_key"))
-    ticks = materialize(keyed.selectExpr(*keys, "offset_no", "event_time", "NOT ticker <=> ticker_key AS is_miskeyed"))
-    traced = Sequences.by_number(ticks, keys, ["offset_no"]).running(newest=(F.max, "event_time"))
-    return traced.table().groupBy(*keys).agg(
-        *named(
-            tick_count="count(*)",
-            overtaken_ticks="count_if(event_time < newest)",
-            max_behind_micros=f"max({micros_between('event_time', 'newest')})",
-            miskeyed_ticks="count_if(is_miskeyed)",
-        )
+    return (
+        counts.join(originals, "broker_date", "left")
+        .withColumn("resent_count", F.col("payload_count") - or_zero("original_count"))
+        .drop("payload_count", "original_count")
     )

@@ -3,14 +3,14 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes_between
+from tickloom.functions.columns import aliased
 from tickloom.functions.prices import price_micros
-from tickloom.functions.sql import derive, named
 from tickloom.operators.candles import bars_by_symbol
-from tickloom.operators.sequences import SEGMENT
+from tickloom.primitives.cuts import SEGMENT
 from tickloom.workspace import materialize
 
 SMOOTHING_SPANS = {"fast_avg": 12, "slow_avg": 26}
@@ -23,22 +23,14 @@ _VANISHING_EXPONENT = 746
 def price_trend(bars: DataFrame, length: int = 5) -> DataFrame:
     """Each bar's change from the symbol's previous bar, and the mean price of its latest ``length`` bars."""
     by_symbol = bars_by_symbol(bars, "avg_cents").borrow(before=max(length - 1, 1))
-    window = by_symbol.window
+    window, cents = by_symbol.window, F.col("avg_cents")
     trend = by_symbol.extend(
-        last_cents=F.lag("avg_cents").over(window),
-        last_start=F.lag("window_start").over(window),
-        moving_cents=F.avg("avg_cents").over(window.rowsBetween(1 - length, 0)),
-    )
-    return trend.table().select(
-        "ticker",
-        "window_start",
-        *named(
-            avg_price="avg_cents / 100",
-            price_change="(avg_cents - last_cents) / 100",
-            minutes_since=minutes_between("last_start", "window_start"),
-            moving_avg="moving_cents / 100",
-        ),
+        avg_price=cents / 100,
+        price_change=(cents - F.lag(cents).over(window)) / 100,
+        minutes_since=minutes_between(F.lag("window_start").over(window), "window_start"),
+        moving_avg=F.avg(cents).over(window.rowsBetween(1 - length, 0)) / 100,
     )
+    return trend.table().drop("avg_cents")
 
 
 def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
@@ -46,29 +38,23 @@ def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
 
     The means are compared exactly, since in floating point a flat price would seem to cross all the time.
     """
-    closes = derive(bars, close_micros=f"CAST({price_micros('close_price')} AS DECIMAL(18, 0))")
+    closes = bars.withColumn("close_micros", price_micros("close_price").cast("decimal(18, 0)"))
     by_symbol = bars_by_symbol(closes, "close_micros").borrow(before=long - 1)
     window = by_symbol.window
-    sided = by_symbol.extend(
+    summed = by_symbol.extend(
         short_sum=F.sum("close_micros").over(window.rowsBetween(1 - short, 0)),
         long_sum=F.sum("close_micros").over(window.rowsBetween(1 - long, 0)),
-        is_warm=F.lag("window_start", long - 1).over(window).isNotNull(),
-    ).extend(
-        is_up=F.expr(
-            f"CASE WHEN is_warm AND short_sum * {long} != long_sum * {short} "
-            f"THEN short_sum * {long} > long_sum * {short} END"
-        )
+        is_warm=F.isnotnull(F.lag("window_start", long - 1).over(window)),
     )
-    turns = sided.where("is_up IS NOT NULL").compare("is_up", keep="is_up != was_up", was_up=-1)
-    return turns.select(
+    lead = F.col("short_sum") * long - F.col("long_sum") * short
+    sided = summed.extend(side=F.sign(lead)).where("is_warm AND side != 0")
+    return sided.compare("side", keep=F.col("side") != F.col("last_side"), last_side=-1).select(
         "ticker",
         "window_start",
-        *named(
-            direction="if(is_up, 'up', 'down')",
-            close_price="double(close_micros) / 1e6",
-            short_avg=f"double(short_sum) / {short}e6",
-            long_avg=f"double(long_sum) / {long}e6",
-        ),
+        F.when(F.col("side") > 0, "up").otherwise("down").alias("direction"),
+        (F.col("close_micros") / 1e6).alias("close_price"),
+        (F.col("short_sum") / (short * 1e6)).alias("short_avg"),
+        (F.col("long_sum") / (long * 1e6)).alias("long_avg"),
     )
 
 
@@ -83,20 +69,21 @@ def smoothed_trend(bars: DataFrame, spans: Mapping[str, int] = SMOOTHING_SPANS)
         raise ValueError("A smoothing span must cover at least two bars.")
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
     longest_segment = int(_SAFE_EXPONENT / -math.log(min(decays.values())))
+    close, fade = F.col("close_price"), {name: F.pow(decay, "step") for name, decay in decays.items()}
+
     by_symbol = bars_by_symbol(bars, "close_price", max_steps=longest_segment)
     so_far = by_symbol.window.rowsBetween(Window.unboundedPreceding, 0)
     own_shares = {
-        name: F.expr(f"sum({1 - decay}D * close_price / pow({decay}D, step))").over(so_far) * F.pow(decay, "step")
-        for name, decay in decays.items()
+        name: fade[name] * F.sum((1 - decay) * close / fade[name]).over(so_far) for name, decay in decays.items()
     }
     local = materialize(by_symbol.extend(step=F.row_number().over(by_symbol.window)).extend(**own_shares).rows)
+
+    is_first = F.col("bars_before") + F.col("step") == 1
     averages = {
-        name: f"if(bars_before + step = 1, close_price, {name} + {name}_carried * pow({decay}D, step))"
-        for name, decay in decays.items()
+        name: F.when(is_first, close).otherwise(F.col(name) + fade[name] * F.col(f"{name}_carried")) for name in decays
     }
-    return local.join(_carried_averages(local, decays, longest_segment), ["ticker", SEGMENT]).select(
-        "ticker", "window_start", "close_price", *named(**averages)
-    )
+    carried = _carried_averages(local, decays, longest_segment)
+    return local.join(carried, ["ticker", SEGMENT]).select("ticker", "window_start", close, *aliased(averages))
 
 
 def _carried_averages(local: DataFrame, decays: Mapping[str, float], longest_segment: int) -> DataFrame:
@@ -105,17 +92,19 @@ def _carried_averages(local: DataFrame, decays: Mapping[str, float], longest_seg
     The fold reaches back only until a weight is too small for a double to tell from zero.
     """
     segments = local.groupBy("ticker", SEGMENT).agg(
-        *named(bars="max(step)", first_close="min_by(close_price, step)"),
-        *named(**{name: f"max_by({name}, step)" for name in decays}),
+        F.max("step").alias("bars"),
+        F.min_by("close_price", "step").alias("first_close"),
+        *[F.max_by(name, "step").alias(name) for name in decays],
     )
-    placed = derive(segments, bars_before=f"sum(bars) OVER (PARTITION BY ticker ORDER BY {SEGMENT}) - bars")
+    by_symbol = Window.partitionBy("ticker")
+    placed = segments.withColumn("bars_before", F.sum("bars").over(by_symbol.orderBy(SEGMENT)) - F.col("bars"))
     memory = longest_segment + math.ceil(_VANISHING_EXPONENT / -math.log(max(decays.values())))
-    remembered = Window.partitionBy("ticker").orderBy("bars_before").rangeBetween(-memory, -1)
+    remembered = by_symbol.orderBy("bars_before").rangeBetween(-memory, -1)
     earlier = placed.withColumn("earlier", F.collect_list(F.struct("bars", "first_close", *decays)).over(remembered))
-    start = "coalesce(get(earlier, 0).first_close, first_close)"
-    folds = {
-        f"{name}_carried": f"aggregate(earlier, {start}, (carried, part) -> "
-        f"carried * pow({decay}D, part.bars) + part.{name})"
-        for name, decay in decays.items()
-    }
-    return earlier.select("ticker", SEGMENT, "bars_before", *named(**folds))
+
+    def carried(name: str) -> Column:
+        start = F.coalesce(F.get("earlier", 0).first_close, "first_close")
+        folded = F.aggregate("earlier", start, lambda mean, part: mean * F.pow(decays[name], part.bars) + part[name])
+        return folded.alias(f"{name}_carried")
+
+    return earlier.select("ticker", SEGMENT, "bars_before", *map(carried, decays))

@@ -1,109 +1,105 @@
 """What volume is usual for a symbol: by time of day, against its recent bars, and as a limit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.defaults import DAY, MINUTE
-from tickloom.functions.clock import period_number
-from tickloom.functions.sql import derive, named
+from tickloom.functions.clock import minute_of_day, utc_date
+from tickloom.functions.columns import or_zero, quotient, struct_of
 from tickloom.operators.candles import bars_by_symbol
-from tickloom.operators.sequences import Sequences
+from tickloom.primitives.sequences import Sequences
 from tickloom.workspace import materialize
 
 MIN_BARS_FOR_LIMIT = 30
 
-# Squares of volumes pass the precision of doubles, so moments are summed as decimals.
-_VOLUME = "CAST(total_volume AS DECIMAL(18, 0))"
+# An estimated percentile is off by at most one bar in this many.
+_PERCENTILE_ACCURACY = 1000
 
 
-def _scatter(count: str, total: str, squares: str) -> str:
+def _exact_volume() -> Column:
+    """Squares of volumes pass the precision of doubles, so moments are summed as decimals."""
+    return F.col("total_volume").cast("decimal(18, 0)")
+
+
+def _scatter(count: Column, total: Column, squares: Column) -> Column:
     """``count * (count - 1)`` times the sample variance, without rounding."""
-    return f"({count} * {squares} - {total} * {total})"
+    return count * squares - total * total
 
 
-def _deviation(count: str, scatter: str) -> str:
-    return f"sqrt(try_divide(double({scatter}), {count} * ({count} - 1)))"
+def _deviation(count: Column, scatter: Column) -> Column:
+    return F.sqrt(F.try_divide(scatter.cast("double"), count * (count - 1)))
 
 
 def intraday_profile(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
-    """Each symbol's median and total volume by slot of the UTC day, and the slot's share of its volume."""
-    minute_of_day = f"pmod({period_number('event_time', MINUTE)}, {DAY // MINUTE})"
-    slots = ticks.groupBy(
-        "ticker",
-        *named(
-            day_no=period_number("event_time", DAY),
-            slot_minute=f"CAST({minute_of_day} DIV {slot_minutes} * {slot_minutes} AS INT)",
-        ),
-    ).agg(*named(volume="sum(volume)"))
+    """Each symbol's median and total volume by slot of the UTC day, and the slot's share of its volume.
+
+    The median sees one value per day, and the share one row per slot, however many ticks a symbol has.
+    """
+    minute = minute_of_day("event_time")
+    slot_minute = (minute - minute % slot_minutes).alias("slot_minute")
+    slots = ticks.groupBy("ticker", slot_minute, utc_date("event_time")).agg(F.sum("volume").alias("volume"))
     profile = slots.groupBy("ticker", "slot_minute").agg(
-        *named(day_count="count(*)", median_volume="median(volume)", total_volume="sum(volume)")
+        F.count("*").alias("day_count"),
+        F.median("volume").alias("median_volume"),
+        F.sum("volume").alias("total_volume"),
     )
-    return derive(profile, volume_share="try_divide(total_volume, sum(total_volume) OVER (PARTITION BY ticker))")
+    symbol_volume = F.sum("total_volume").over(Window.partitionBy("ticker"))
+    return profile.withColumn("volume_share", F.try_divide("total_volume", symbol_volume))
 
 
 def rolling_anomalies(bars: DataFrame, length: int = 30, min_bars: int = 10, sigmas: int = 3) -> DataFrame:
     """The bars whose volume is more than ``sigmas`` deviations above the mean of the symbol's previous bars."""
-    by_symbol = bars_by_symbol(bars, "total_volume").borrow(before=length)
-    window = by_symbol.window
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    # A moving sum is the difference of two running sums, whatever its length.
-    summed = by_symbol.extend(
-        bars_so_far=F.count("total_volume").over(earlier),
-        sum_so_far=F.expr(f"sum({_VOLUME})").over(earlier),
-        squares_so_far=F.expr(f"sum({_VOLUME} * {_VOLUME})").over(earlier),
-    ).extend(
-        sum_dropped=F.lag("sum_so_far", length).over(window),
-        squares_dropped=F.lag("squares_so_far", length).over(window),
+    count, total, scatter, excess = map(F.col, ("baseline_bars", "total", "scatter", "excess"))
+    measured = _with_baseline_sums(bars, length).withColumns(
+        {"excess": count * _exact_volume() - total, "scatter": _scatter(count, total, F.col("squares"))}
     )
-    baselines = derive(
-        summed.table(),
-        baseline_bars=f"least(bars_so_far, {length})",
-        total="sum_so_far - coalesce(sum_dropped, 0)",
-        squares="squares_so_far - coalesce(squares_dropped, 0)",
-    )
-    measured = derive(
-        baselines, excess=f"baseline_bars * {_VOLUME} - total", scatter=_scatter("baseline_bars", "total", "squares")
-    )
-    unusual = measured.where(
-        f"baseline_bars >= {min_bars} AND excess > 0 AND scatter > 0 "
-        f"AND excess * excess * (baseline_bars - 1) > {sigmas**2} * baseline_bars * scatter"
-    )
-    deviation = _deviation("baseline_bars", "scatter")
-    return unusual.select(
+    # The z-score is compared in squared, whole numbers, so a bar exactly at the bound is never flagged by rounding.
+    is_beyond = (excess > 0) & (scatter > 0) & (excess * excess * (count - 1) > sigmas**2 * count * scatter)
+    deviation = _deviation(count, scatter)
+    return measured.where((count >= min_bars) & is_beyond).select(
         "ticker",
         "window_start",
         "total_volume",
         "baseline_bars",
-        *named(
-            baseline_mean="double(total) / baseline_bars",
-            baseline_stddev=deviation,
-            z_score=f"double(excess) / baseline_bars / {deviation}",
-        ),
+        (total.cast("double") / count).alias("baseline_mean"),
+        deviation.alias("baseline_stddev"),
+        (excess.cast("double") / count / deviation).alias("z_score"),
     )
 
 
+def _with_baseline_sums(bars: DataFrame, length: int) -> DataFrame:
+    """Add the number of ``baseline_bars`` before each bar, their ``total`` volume and the sum of their ``squares``.
+
+    A moving sum is the difference of two running sums, so its cost does not grow with ``length``.
+    """
+    by_symbol = bars_by_symbol(bars, "total_volume").borrow(before=length)
+    window, volume = by_symbol.window, _exact_volume()
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    running = by_symbol.extend(
+        baseline_bars=F.least(F.count(volume).over(earlier), F.lit(length)),
+        total=F.sum(volume).over(earlier),
+        squares=F.sum(volume * volume).over(earlier),
+    )
+    moving = {name: F.col(name) - or_zero(F.lag(name, length).over(window)) for name in ("total", "squares")}
+    return running.extend(**moving).table()
+
+
 def percentile_limits(bars: DataFrame, share: float = 0.99, min_bars: int = MIN_BARS_FOR_LIMIT) -> DataFrame:
     """Each symbol's ``bar_count`` and, given enough bars, the ``new_limit`` that this share of them stays within."""
-    limit = f"CASE WHEN count(*) >= {min_bars} THEN percentile_approx(total_volume, {share}, 1000) END"
-    return bars.groupBy("ticker").agg(*named(new_limit=limit, bar_count="count(*)"))
+    limit = F.when(F.count("*") >= min_bars, F.percentile_approx("total_volume", share, _PERCENTILE_ACCURACY))
+    return bars.groupBy("ticker").agg(limit.alias("new_limit"), F.count("*").alias("bar_count"))
 
 
 def merge_limits(thresholds: DataFrame, limits: DataFrame) -> DataFrame:
     """The thresholds table with the result of ``percentile_limits`` upserted by symbol."""
-    return (
-        thresholds.select("ticker", "volume_threshold")
-        .join(limits, "ticker", "full")
-        .where("coalesce(new_limit, volume_threshold) IS NOT NULL")
-        .select(
-            "ticker",
-            *named(
-                volume_threshold="coalesce(new_limit, volume_threshold)",
-                merge_action="""CASE WHEN new_limit IS NULL THEN 'kept'
-                    WHEN volume_threshold IS NULL THEN 'inserted' ELSE 'updated' END""",
-                bar_count="coalesce(bar_count, 0)",
-            ),
-        )
+    action = F.when(F.isnull("new_limit"), "kept").when(F.isnull("volume_threshold"), "inserted").otherwise("updated")
+    both = thresholds.select("ticker", "volume_threshold").join(limits, "ticker", "full")
+    merged = both.select(
+        "ticker",
+        F.coalesce("new_limit", "volume_threshold").alias("volume_threshold"),
+        action.alias("merge_action"),
+        or_zero("bar_count").alias("bar_count"),
     )
+    return merged.where("volume_threshold IS NOT NULL")
 
 
 def clipped_limits(bars: DataFrame, sigmas: int = 3, min_bars: int = MIN_BARS_FOR_LIMIT) -> DataFrame:
@@ -111,36 +107,37 @@ def clipped_limits(bars: DataFrame, sigmas: int = 3, min_bars: int = MIN_BARS_FO
 
     Clipping only ever removes the largest volumes, so what remains is always "all volumes up to v".
     One running total over the sorted volumes gives the limit for every v. Clipping ends at the largest
-    v that is within its own limit, and a walk down the few volumes above it counts the passes.
+    v that is within its own limit, and a walk down the distinct outliers above it counts the passes.
     """
-    volumes = materialize(bars.groupBy("ticker", "total_volume").agg(*named(copies="count(*)")))
-    ascending = Sequences.by_sample(volumes, ["ticker"], ["total_volume"]).running(
-        kept=(F.sum, "copies"),
-        total=(F.sum, f"copies * {_VOLUME}"),
-        squares=(F.sum, f"copies * {_VOLUME} * {_VOLUME}"),
-    )
-    deviation = _deviation("kept", _scatter("kept", "total", "squares"))
-    mean = "(total DIV kept + double(total % kept) / kept)"
-    levels = materialize(
-        ascending.table().select(
-            "ticker", "total_volume", "kept", *named(own_limit=f"{mean} + {sigmas} * coalesce({deviation}, 0)")
-        )
-    )
+    levels = materialize(_limit_at_each_volume(bars, sigmas))
+    volume = F.col("total_volume")
     ends = levels.groupBy("ticker").agg(
-        *named(bar_count="max(kept)", end_volume="max(total_volume) FILTER (WHERE total_volume <= own_limit)")
+        F.max("kept").alias("bar_count"), F.max(F.when(volume <= F.col("own_limit"), volume)).alias("end_volume")
+    )
+    outliers = levels.join(ends.where(F.col("bar_count") >= min_bars), "ticker").where("total_volume >= end_volume")
+
+    def step(walk: Column, level: Column) -> Column:
+        next_pass = struct_of(limit=level.own_limit, passes=walk.passes + 1)
+        return F.when(level.total_volume > walk.limit, walk).otherwise(next_pass)
+
+    descending = F.sort_array(F.collect_list(F.struct(volume, "own_limit")), asc=False)
+    passes = F.aggregate(descending, struct_of(limit=F.lit(float("inf")), passes=F.lit(0).cast("long")), step).passes
+    return outliers.groupBy("ticker", "bar_count").agg(
+        F.min_by("own_limit", volume).alias("clipped_limit"),
+        (F.col("bar_count") - F.min("kept")).alias("clipped_bars"),
+        (passes - 1).alias("clip_rounds"),
     )
-    tails = levels.join(ends.where(f"bar_count >= {min_bars}"), "ticker").where("total_volume >= end_volume")
-    passes = """aggregate(
-        sort_array(collect_list(struct(total_volume, own_limit)), false),
-        struct(double('Infinity') AS last_limit, 0L AS passes),
-        (walk, level) -> if(
-            level.total_volume > walk.last_limit, walk, struct(level.own_limit AS last_limit, walk.passes + 1 AS passes)
-        )
-    ).passes"""
-    return tails.groupBy("ticker", "bar_count").agg(
-        *named(
-            clipped_limit="min_by(own_limit, total_volume)",
-            clipped_bars="bar_count - min(kept)",
-            clip_rounds=f"{passes} - 1",
-        )
+
+
+def _limit_at_each_volume(bars: DataFrame, sigmas: int) -> DataFrame:
+    """Per symbol and distinct volume: how many bars are ``kept`` up to it, and the ``own_limit`` they would set."""
+    volumes = materialize(bars.groupBy("ticker", "total_volume").agg(F.count("*").alias("copies")))
+    volume, copies = _exact_volume(), F.col("copies")
+    ascending = Sequences.by_sample(volumes, ["ticker"], ["total_volume"]).running(
+        kept=(F.sum, copies), total=(F.sum, copies * volume), squares=(F.sum, copies * volume * volume)
     )
+    kept, total = F.col("kept"), F.col("total")
+    whole_total = total.cast("long")
+    mean = quotient(whole_total, kept) + (whole_total % kept) / kept
+    deviation = or_zero(_deviation(kept, _scatter(kept, total, F.col("squares"))))
+    return ascending.table().select("ticker", "total_volume", "kept", (mean + sigmas * deviation).alias("own_limit"))

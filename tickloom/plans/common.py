@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.folders import Folder
 from tickloom.operators import candles, gold, messages
-from tickloom.sources.folders import Folder
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import read_table, table_path
 from tickloom.sources.topics import FileTopic

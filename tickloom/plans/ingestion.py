@@ -4,16 +4,17 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import instant, utc_date
-from tickloom.functions.sql import named, utf8_text
+from tickloom.functions.clock import is_before
+from tickloom.functions.columns import or_zero, quotient
+from tickloom.jobs.storage import daily_totals
 from tickloom.operators import gold, messages
-from tickloom.operators.consumers import PARTITION, log_ends
-from tickloom.operators.joins import broadcast_if_small
 from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_topic
 from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily
+from tickloom.sources.offsets import log_ends, with_position
 from tickloom.sources.tables import read_table
 from tickloom.streaming.dedup import TickDeduplicator
 from tickloom.streaming.medallion import Medallion
@@ -32,23 +33,7 @@ def medallion_stream_job(
     job = Medallion(topic, lake, read_table(spark, data_dir, "volume_thresholds"), starting="earliest")
     for _ in deliver_around(read_table(spark, data_dir, "tick_messages"), "broker_time", restart_at, topic.path):
         job.run()
-    bronze = lake.bronze.read().selectExpr("'bronze' AS layer", "trade_date", "ticker_key AS ticker")
-    silver = lake.silver.read().selectExpr("'silver' AS layer", "trade_date", "ticker", "volume")
-    bars = lake.gold.read().select(
-        "ticker",
-        *named(
-            layer="'gold'", trade_date=utc_date("window_start"), volume="total_volume", flags="int(is_anomaly IS TRUE)"
-        ),
-    )
-    stored = bronze.unionByName(silver, allowMissingColumns=True).unionByName(bars, allowMissingColumns=True)
-    return stored.groupBy("layer", "trade_date").agg(
-        *named(
-            row_count="count(*)",
-            ticker_count="count(DISTINCT ticker)",
-            total_volume="sum(volume)",
-            anomaly_count="sum(flags)",
-        )
-    )
+    return daily_totals(lake)
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -85,7 +70,7 @@ def gold_late_ticks_stream(spark: SparkSession, data_dir: str, output_root: str
     """Stream bars with a restart every day. A late tick counts while its minute is open and is dropped after."""
     lake = output_lake(spark, output_root)
     topic = landing_topic(lake)
-    counted = gold.price_bars(messages.timed_ticks(topic.subscribe()), more_measures={"tick_count": "count(*)"})
+    counted = gold.price_bars(messages.timed_ticks(topic.subscribe()), more_measures={"tick_count": F.count("*")})
     bars = gold.flag_anomalies(counted, read_table(spark, data_dir, "volume_thresholds"))
     table = lake.layer("gold", f"{schemas.GOLD}, tick_count BIGINT")
     for _ in deliver_daily(read_table(spark, data_dir, "tick_messages"), "broker_time", topic.path):
@@ -120,15 +105,15 @@ def subscribe_from_latest_stream(
     )
 
     def start_reader(interval: str | None = None) -> StreamingQuery:
-        received = topic.subscribe(starting, lake.checkpoint("starting_position")).select(
-            *schemas.MESSAGE_ID, *named(ticker_key=utf8_text("msg_key")), "broker_time"
-        )
+        subscription = topic.subscribe(starting, lake.checkpoint("starting_position"))
+        received = messages.with_text(subscription).select(schemas.column_names(table.schema))
         return append_to_layer(received, table, lake.checkpoint("received"), interval)
 
     log = read_table(spark, data_dir, "tick_messages")
-    ends_at_joining = broadcast_if_small(log_ends(log.where(f"broker_time < {instant(join_at)}")))
-    phase = f"CASE WHEN offset_no < current_offset THEN 0 WHEN broker_time < {instant(restart_at)} THEN 1 ELSE 2 END"
-    arrivals = deliver(log.join(ends_at_joining, PARTITION, "left"), phase, topic.path, count=3)
+    against_backlog = with_position(log, log_ends(log.where(is_before("broker_time", join_at))))
+    # Three deliveries: before the reader joins, while it runs, and while it is stopped.
+    phase = F.when(F.col("offset_no") < F.col("current_offset"), 0).when(is_before("broker_time", restart_at), 1)
+    arrivals = deliver(against_backlog, phase.otherwise(2), topic.path, count=3)
     next(arrivals)
     reader = start_reader(interval="100 milliseconds")
     try:
@@ -148,10 +133,9 @@ def paced_stream_progress(
     lake = output_lake(spark, output_root)
     landing = landing_topic(lake)
     log = read_table(spark, data_dir, "tick_messages")
-    first, last, total = log.selectExpr(
-        "coalesce(unix_micros(min(broker_time)), 0)", "coalesce(unix_micros(max(broker_time)), 0)", "count(*)"
-    ).first()
-    batch_no = f"(unix_micros(broker_time) - {first}) DIV {(last - first) // batches + 1}"
+    arrival = F.unix_micros("broker_time")
+    first, last, total = log.select(or_zero(F.min(arrival)), or_zero(F.max(arrival)), F.count("*")).first()
+    batch_no = quotient(arrival - first, (last - first) // batches + 1)
     job = Medallion(landing, lake, read_table(spark, data_dir, "volume_thresholds"), "earliest", interval)
     progress, streams = ProgressLog(total), {}
     try:

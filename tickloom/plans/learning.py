@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.clock import instant
+from tickloom.functions.clock import is_before
 from tickloom.models.next_minute import AnomalyWarning, VolumeForecast, with_recent_levels
 from tickloom.models.tiers import assign_tiers, behaviour_levels
 from tickloom.models.unusual_bars import NormalBars, standardized_traits
@@ -17,7 +17,8 @@ TRAIN_UNTIL = datetime(2025, 3, 6, tzinfo=UTC)
 
 def _earlier_and_later(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     examples = materialize(with_recent_levels(history_bars(spark, data_dir)))
-    return examples.where(f"window_start < {instant(cutoff)}"), examples.where(f"window_start >= {instant(cutoff)}")
+    is_earlier = is_before("window_start", cutoff)
+    return examples.where(is_earlier), examples.where(~is_earlier)
 
 
 def volume_forecast_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
@@ -29,7 +30,8 @@ def volume_forecast_model(spark: SparkSession, data_dir: str, train_until: datet
 def anomaly_warning_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """Learn from earlier bars to warn a minute ahead that volume will pass its limit, and score the later bars."""
     earlier, later = _earlier_and_later(spark, data_dir, train_until)
-    return AnomalyWarning.fit(earlier, read_table(spark, data_dir, "volume_thresholds")).predict(later)
+    thresholds = read_table(spark, data_dir, "volume_thresholds")
+    return AnomalyWarning.fit(earlier, thresholds).predict(later, thresholds)
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """From polled quotes to the two topics, and what the failures among them show."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
-from tickloom.functions.sql import derive, named, quoted, utf8_text
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.operators import dead_letters, messages, quotes
 from tickloom.plans.common import landing_folder, messages_to_parse, output_lake, stored_topic
@@ -27,9 +27,18 @@ def _publish(spark: SparkSession, data_dir: str, lake: Lake) -> tuple[FileTopic,
 def quote_publish_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish each poll as a tick or as a dead letter with the last good tick, and decode both topics again."""
     tick_topic, letter_topic = _publish(spark, data_dir, output_lake(spark, output_root))
-    key = named(ticker_key=utf8_text("msg_key"))
-    ticks = messages.with_event_time(messages.parse_ticks(tick_topic.read(), {"source_tag": "source"})).select(
-        "topic", *key, "ticker", "event_time", "price", "day_high", "day_low", "day_open", "volume", "source_tag"
+    parsed = messages.parse_ticks(messages.with_text(tick_topic.read()), {"source_tag": "source"})
+    ticks = messages.with_event_time(parsed).select(
+        "topic",
+        "ticker_key",
+        "ticker",
+        "event_time",
+        "price",
+        "day_high",
+        "day_low",
+        "day_open",
+        "volume",
+        "source_tag",
     )
     letters = dead_letters.decode_letters(letter_topic.read()).selectExpr(
         "topic",
@@ -56,12 +65,11 @@ def quotes_to_gold_job(spark: SparkSession, data_dir: str, output_root: str | No
 
 def republish_tick_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Stored ticks written as keyed JSON messages, ready for a topic's ``publish``, to replay past weeks."""
-    outgoing = derive(messages.encode_ticks(read_table(spark, data_dir, "tick_history")), topic=quoted(TICK_TOPIC))
+    history = read_table(spark, data_dir, "tick_history")
+    outgoing = messages.encode_ticks(history).withColumn("topic", F.lit(TICK_TOPIC))
     outbox = output_lake(spark, output_root).layer_for("outbox", outgoing)
     outbox.append(outgoing)
-    return outbox.read().select(
-        *named(tick_id="sequence_no", topic="topic", ticker_key=utf8_text("msg_key"), raw_value=utf8_text("msg_value"))
-    )
+    return messages.with_text(outbox.read()).selectExpr("sequence_no AS tick_id", "topic", "ticker_key", "raw_value")
 
 
 def normalized_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages consumed and produced, and the change in lag, between successive snapshots."""
-    return consumers.lag_change(consumer_lag_report(spark, data_dir))
+    return consumers.lag_change(consumer_lag_report(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"))
 
 
 def consumer_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,19 @@ import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import DAY, HOUR, TARGET_FILE_BYTES
-from tickloom.functions.clock import instant, period_number, period_start, plus_seconds, utc_date
-from tickloom.functions.sql import derive, named
+from tickloom.functions.clock import is_before, period_number, period_start, plus_seconds, utc_date
+from tickloom.functions.columns import is_true
 from tickloom.jobs import storage
 from tickloom.jobs.backfill import backfill_silver, replay_bronze
 from tickloom.jobs.catalog import register_layer
 from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.retention import LogArchive
 from tickloom.operators import gold, messages
-from tickloom.operators.messages import TICK_COLUMNS, VALID_PRICE
+from tickloom.operators.messages import TICK_COLUMNS
 from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, topic_bars
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import BY_DATE
@@ -29,6 +30,17 @@ PAST_MOMENT = datetime(2025, 3, 12, 22, 55, tzinfo=UTC)
 
 _DATED_TICK = f"{schemas.TICK}, trade_date DATE"
 
+_ROWS_BY_LAYER = """
+    SELECT 'silver' AS layer, trade_date, ticker, count(*) AS row_count, sum(volume) AS total_volume
+    FROM IDENTIFIER(:silver)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'gold', date_from_unix_date(int(floor(unix_seconds(window_start) / 86400))), ticker,
+           count(*), sum(total_volume)
+    FROM IDENTIFIER(:gold)
+    GROUP BY ALL
+"""
+
 
 def bronze_replay_backfill(
     spark: SparkSession, data_dir: str, output_root: str | None = None, missed_dates: tuple[date, ...] = OUTAGE_DATES
@@ -79,13 +91,12 @@ def silver_as_of_time(
     ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
     next_midnight = plus_seconds(period_start("broker_time", DAY), DAY)
     silver.append_each(ticks, period_number("broker_time", DAY), clock=next_midnight)
-    return silver.as_of_time(moment).groupBy("trade_date", "ticker").agg(
-        *named(
-            tick_count="count(*)",
-            total_volume="sum(volume)",
-            last_event_time="max(event_time)",
-            last_write_time="max(written_at)",
-        )
+    known = silver.as_of_time(moment)
+    return known.groupBy("trade_date", "ticker").agg(
+        F.count("*").alias("tick_count"),
+        F.sum("volume").alias("total_volume"),
+        F.max("event_time").alias("last_event_time"),
+        F.max("written_at").alias("last_write_time"),
     )
 
 
@@ -96,8 +107,8 @@ def silver_schema_evolution(
     lake = output_lake(spark, output_root)
     log = read_table(spark, data_dir, "tick_messages")
     added = {"source_tag": "source", "currency": "currency"}
-    narrow = messages.valid_ticks(log.where(f"broker_time < {instant(widen_at)}"))
-    wide = messages.valid_ticks(log.where(f"broker_time >= {instant(widen_at)}"), added)
+    narrow = messages.valid_ticks(log.where(is_before("broker_time", widen_at)))
+    wide = messages.valid_ticks(log.where(~is_before("broker_time", widen_at)), added)
     lake.layer("silver", _DATED_TICK, BY_DATE).append(narrow.select(*TICK_COLUMNS, "trade_date"))
     widened = lake.layer("silver", f"{_DATED_TICK}, source_tag STRING, currency STRING", BY_DATE)
     widened.append(wide.select(*TICK_COLUMNS, "trade_date", *added))
@@ -108,9 +119,12 @@ def silver_export(spark: SparkSession, data_dir: str, output_root: str | None =
     """Copy silver to a plain Parquet folder that other tools can read, and account for what was copied."""
     lake = output_lake(spark, output_root)
     lake.silver.append(messages.to_silver(messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))))
-    export = storage.export_parquet(lake.silver, lake.path("silver_export"))
-    return export.read().groupBy("trade_date", "ticker").agg(
-        *named(row_count="count(*)", lowest_price="min(price)", highest_price="max(price)", total_volume="sum(volume)")
+    exported = storage.export_parquet(lake.silver, lake.path("silver_export")).read()
+    return exported.groupBy("trade_date", "ticker").agg(
+        F.count("*").alias("row_count"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+        F.sum("volume").alias("total_volume"),
     )
 
 
@@ -121,8 +135,8 @@ def gold_compaction(
     lake = output_lake(spark, output_root)
     storage.append_in_parts(lake.gold, topic_bars(spark, data_dir), period_number("window_start", HOUR))
     compacted = storage.compact(lake.gold, lake.path("gold_compacted"), ["ticker", "window_start"], target_bytes)
-    files_before, files_after = (storage.data_files(layer).count() for layer in (lake.gold, compacted))
-    return derive(compacted.read(), files_before=f"{files_before}L", files_after=f"{files_after}L")
+    before, after = (F.lit(storage.data_files(layer).count()).cast("long") for layer in (lake.gold, compacted))
+    return compacted.read().withColumns({"files_before": before, "files_after": after})
 
 
 def gold_late_merge(
@@ -141,7 +155,7 @@ def _silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     parsed = messages.with_event_time(messages.parse_ticks(read_table(spark, data_dir, "tick_messages")))
     ticks = materialize(parsed.select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "event_time", "trade_date"))
     bars = gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
-    return messages.to_silver(ticks.where(VALID_PRICE)), bars
+    return messages.to_silver(ticks.where(messages.has_valid_price())), bars
 
 
 def layer_file_stats(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -169,19 +183,13 @@ def layer_catalog_job(
     prefix = prefix or f"lake_{uuid.uuid4().hex[:12]}"
     names = {"silver": f"{prefix}_silver", "gold": f"{prefix}_gold"}
     silver_rows, bars = _silver_and_gold(spark, data_dir)
-    for is_early in ("IS TRUE", "IS NOT TRUE"):
-        lake.silver.append(silver_rows.where(f"(trade_date < DATE'{first_until}') {is_early}"))
-        lake.gold.append(bars.where(f"({utc_date('window_start')} < DATE'{first_until}') {is_early}"))
+    is_early = is_true(F.col("trade_date") < first_until)
+    for is_due in (is_early, ~is_early):
+        lake.silver.append(silver_rows.where(is_due))
+        lake.gold.append(bars.withColumn("trade_date", utc_date("window_start")).where(is_due).drop("trade_date"))
         register_layer(lake.silver, names["silver"])
         register_layer(lake.gold, names["gold"])
-    return spark.sql(
-        f"""SELECT 'silver' AS layer, trade_date, ticker, count(*) AS row_count, sum(volume) AS total_volume
-            FROM IDENTIFIER(:silver) GROUP BY ALL
-            UNION ALL
-            SELECT 'gold', {utc_date('window_start')}, ticker, count(*), sum(total_volume)
-            FROM IDENTIFIER(:gold) GROUP BY ALL""",
-        args=names,
-    )
+    return spark.sql(_ROWS_BY_LAYER, args=names)
 
 
 def log_retention_purge(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

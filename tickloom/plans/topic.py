@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.operators import gold, messages, topic_audit
+from tickloom.operators import gold, lateness, messages, topic_audit
 from tickloom.plans.common import messages_to_parse, topic_bars
 from tickloom.sources.tables import read_both_topics, read_table
 
@@ -77,14 +77,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ticks and bars each watermark delay would lose at worst, to choose the delay for gold."""
-    return topic_audit.lateness_profile(messages_to_parse(spark, data_dir))
+    return lateness.lateness_profile(messages_to_parse(spark, data_dir))
 
 
 def bar_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each minute's bars wait for the watermark, which is how stale gold is even without any lag."""
-    return topic_audit.closing_delays(messages_to_parse(spark, data_dir))
+    return lateness.closing_delays(messages_to_parse(spark, data_dir))
 
 
 def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key's ticks lie in time order in their partition, and really belong to that key's symbol."""
-    return topic_audit.key_order(messages_to_parse(spark, data_dir))
+    return lateness.key_order(messages_to_parse(spark, data_dir))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.sql import named
-from tickloom.operators.sequences import Sequences
+from tickloom.primitives.sequences import Sequences
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -14,9 +13,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
     Spark's own ``median`` gathers each group's values in memory. This ranks the distinct values instead.
     """
-    values = rows.where(f"{column} IS NOT NULL")
-    counts = values.groupBy(*keys, column).agg(*named(copies="count(*)"))
-    sizes = counts.groupBy(*keys).agg(*named(size="sum(copies)"))
+    values = rows.where(F.isnotnull(column))
+    counts = values.groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
     ranked = Sequences.by_sample(counts, keys, [column], source=values).running(last_rank=(F.sum, "copies")).table()
     middle = ranked.join(sizes, list(keys)).where("2 * last_rank >= size AND 2 * (last_rank - copies) <= size")
-    return middle.groupBy(*keys).agg(*named(median=f"(min({column}) + max({column})) / 2"))
+    return middle.groupBy(*keys).agg(((F.min(column) + F.max(column)) / 2).alias("median"))

@@ -1,6 +1,7 @@
 """Record shapes, as Spark DDL. Every timestamp is a UTC instant."""
 
-MESSAGE_ID = ("topic", "partition_no", "offset_no")
+PARTITION = ["topic", "partition_no"]
+MESSAGE_ID = [*PARTITION, "offset_no"]
 
 # Input tables.
 ENVELOPE = (
@@ -45,6 +46,9 @@ QUARANTINE = (
     "topic STRING, partition_no BIGINT, offset_no BIGINT, broker_time TIMESTAMP, ticker_key STRING, "
     "raw_value STRING, reason STRING"
 )
+DECODED_MESSAGE = (
+    "topic STRING, partition_no BIGINT, offset_no BIGINT, ticker_key STRING, price DOUBLE, time_text STRING"
+)
 
 
 def column_names(flat_schema: str) -> list[str]:

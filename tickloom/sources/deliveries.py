@@ -7,11 +7,11 @@ deliveries makes a backfill repeatable and shows how a job behaves across stops
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tickloom.defaults import DAY
-from tickloom.functions.clock import instant, period_number
-from tickloom.sources.folders import Folder, OwnFolder, staged_parts
+from tickloom.folders import Folder, OwnFolder, staged_parts
+from tickloom.functions.clock import is_before, period_number
 
 
 def land(files: OwnFolder, landing: Folder) -> None:
@@ -19,7 +19,7 @@ def land(files: OwnFolder, landing: Folder) -> None:
     files.move_to(landing / f"delivery={max(landing.numbered('delivery'), default=-1) + 1}")
 
 
-def deliver(rows: DataFrame, delivery_no: str, landing_path: str, count: int | None = None) -> Iterator[int]:
+def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int | None = None) -> Iterator[int]:
     """Land the rows in ascending order of an integer expression, pausing after each delivery.
 
     Given a ``count``, the deliveries are numbered from 0 and there is a pause after empty ones too.
@@ -34,7 +34,7 @@ def deliver(rows: DataFrame, delivery_no: str, landing_path: str, count: int | N
 
 def deliver_around(rows: DataFrame, time: str, cutoff: datetime, landing_path: str) -> Iterator[int]:
     """Two deliveries: the rows whose time is before the cutoff, then the rest."""
-    return deliver(rows, f"int({time} >= {instant(cutoff)})", landing_path)
+    return deliver(rows, (~is_before(time, cutoff)).cast("int"), landing_path)
 
 
 def deliver_daily(rows: DataFrame, time: str, landing_path: str) -> Iterator[int]:

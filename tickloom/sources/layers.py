@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.folders import Folder
 from tickloom.session import PARQUET_SETTINGS, default_settings
-from tickloom.sources.folders import Folder
 from tickloom.sources.tables import empty_table
 
 BY_DATE = ("trade_date",)

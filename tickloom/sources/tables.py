@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.folders import Folder
+from tickloom.folders import Folder
 
 SCHEMAS = {
     "tick_messages": schemas.ENVELOPE,

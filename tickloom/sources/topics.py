@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import defaults, schemas
-from tickloom.functions.sql import derive, named, quoted
-from tickloom.operators.consumers import from_positions, log_ends
-from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.sequences import Sequences
+from tickloom.folders import Folder, write_parquet
+from tickloom.functions.columns import or_zero
+from tickloom.primitives.sequences import Sequences
 from tickloom.sources.deliveries import land
-from tickloom.sources.folders import Folder, write_parquet
+from tickloom.sources.offsets import POSITION, from_positions, log_ends, with_position
 from tickloom.sources.tables import empty_table, spread_messages, stream_files
 from tickloom.sources.versioned import SnapshotTable
 
@@ -57,7 +56,7 @@ class FileTopic:
             return messages
         if checkpoint is None:
             raise ValueError("Starting at the latest position needs a checkpoint folder to remember it in.")
-        start = SnapshotTable(self.spark, checkpoint, "topic STRING, partition_no BIGINT, current_offset BIGINT")
+        start = SnapshotTable(self.spark, checkpoint, POSITION)
         start.write(log_ends(self.read()), version_no=0)
         return from_positions(messages, start.read())
 
@@ -68,17 +67,14 @@ class FileTopic:
     def publish(self, outgoing: DataFrame) -> None:
         """Add messages. A key keeps to one partition, where offsets follow the order of sending."""
         folder = Folder(self.spark, self.path)
-        placed = derive(
-            outgoing, topic=quoted(self.name), partition_no=f"pmod(xxhash64(msg_key), {self.partitions})"
+        placed = outgoing.withColumns(
+            {"topic": F.lit(self.name), "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))}
         )
         by_partition = Sequences.by_sample(placed, ["partition_no"], ["sent_at", "sequence_no"])
-        messages = derive(
-            by_partition.running(place=(F.sum, "1L")).table(), offset_no="place - 1", broker_time="sent_at"
-        )
+        numbered, offset = by_partition.running(place=(F.sum, F.lit(1))).table(), F.col("place") - 1
         if folder.names():
-            ends = broadcast_if_small(log_ends(self.read()))
-            continued = messages.join(ends, ["topic", "partition_no"], "left")
-            messages = derive(continued, offset_no="offset_no + coalesce(current_offset, 0)")
+            numbered, offset = with_position(numbered, log_ends(self.read())), offset + or_zero("current_offset")
+        messages = numbered.withColumns({"offset_no": offset, "broker_time": F.col("sent_at")})
         with folder.staging() as staged:
             write_parquet(messages.select(schemas.column_names(schemas.ENVELOPE)), staged.path)
             land(staged, folder)
@@ -129,16 +125,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as an envelope."""
     return records.select(
         "topic",
-        *named(
-            partition_no="CAST(`partition` AS BIGINT)",
-            offset_no="`offset`",
-            msg_key="key",
-            msg_value="value",
-            broker_time="`timestamp`",
-        ),
+        F.col("partition").cast("long").alias("partition_no"),
+        F.col("offset").alias("offset_no"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("broker_time"),
     )
 
 
 def to_kafka(outgoing: DataFrame) -> DataFrame:
     """Outgoing messages in the columns that the Kafka connector sends."""
-    return outgoing.select(*named(key="msg_key", value="msg_value"))
+    return outgoing.selectExpr("msg_key AS key", "msg_value AS value")

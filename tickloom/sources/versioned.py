@@ -10,9 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import Folder, OwnFolder, staged_parts, write_parquet
 from tickloom.functions.clock import instant
-from tickloom.functions.sql import derive
-from tickloom.sources.folders import Folder, OwnFolder, staged_parts, write_parquet
 from tickloom.sources.tables import empty_table
 
 
@@ -32,12 +31,15 @@ class _VersionedTable:
     def has_version(self, version_no: int) -> bool:
         return self._version_folder(version_no).exists()
 
-    def _next_version(self) -> int:
+    def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def _version_folder(self, version_no: int) -> Folder:
         return self.folder / f"version_no={version_no}"
 
+    def _declared_columns(self) -> list[str]:
+        return empty_table(self.spark, self.schema).columns
+
     def _commit(self, rows: DataFrame, version_no: int, empty_folders: Iterable[str] = ()) -> OwnFolder | None:
         if self.has_version(version_no):
             return None
@@ -49,18 +51,22 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """Every version adds rows. Readers get each row's ``version_no`` and ``written_at`` stamp."""
+    """Every version adds rows. Readers get each row's ``version_no`` and its ``written_at`` stamp.
+
+    The stamp is the wall clock unless a write supplies its own ``clock``.
+    """
 
-    def append(self, rows: DataFrame, version_no: int | None = None, clock: str = "current_timestamp()") -> bool:
+    def append(self, rows: DataFrame, version_no: int | None = None, clock: Column | None = None) -> bool:
         """Write one version, by default the next. Returns false if it was there already."""
-        version_no = self._next_version() if version_no is None else version_no
-        return self._commit(derive(rows, written_at=clock), version_no) is not None
+        version_no = self.next_version() if version_no is None else version_no
+        return self._commit(rows.select(*self._declared_columns(), _stamp(clock)), version_no) is not None
 
     def append_each(
-        self, rows: DataFrame, part_no: str, first_version: int = 0, clock: str = "current_timestamp()"
+        self, rows: DataFrame, part_no: Column, first_version: int = 0, clock: Column | None = None
     ) -> None:
         """Write one version per value of an integer expression, lowest first, reading the rows only once."""
-        with staged_parts(derive(rows, written_at=clock), part_no, self.folder, self.partition_by) as parts:
+        stamped = rows.select(*self._declared_columns(), _stamp(clock), part_no.alias("part_no"))
+        with staged_parts(stamped, F.col("part_no"), self.folder, self.partition_by) as parts:
             for version_no, files in enumerate(parts.values(), first_version):
                 if not self.has_version(version_no):
                     files.move_to(self._version_folder(version_no))
@@ -75,11 +81,11 @@ class AppendTable(_VersionedTable):
 
     def as_of_version(self, version_no: int) -> DataFrame:
         """The table as it stood after that write."""
-        return self.read().where(f"version_no <= {version_no:d}")
+        return self.read().where(F.col("version_no") <= version_no)
 
     def as_of_time(self, moment: datetime) -> DataFrame:
         """The writes stamped at or before that moment."""
-        return self.read().where(f"written_at <= {instant(moment)}")
+        return self.read().where(F.col("written_at") <= instant(moment))
 
 
 class SnapshotTable(_VersionedTable):
@@ -96,8 +102,9 @@ class SnapshotTable(_VersionedTable):
 
         The partition values in ``emptied`` are replaced even where ``rows`` has nothing for them.
         """
-        version_no = self._next_version() if version_no is None else version_no
-        folder = self._commit(rows, version_no, [f"{self.partition_by[0]}={value}" for value in emptied])
+        version_no = self.next_version() if version_no is None else version_no
+        empty_folders = [f"{self.partition_by[0]}={value}" for value in emptied]
+        folder = self._commit(rows.select(self._declared_columns()), version_no, empty_folders)
         if folder:
             self._written[version_no] = folder
         return folder is not None
@@ -112,10 +119,10 @@ class SnapshotTable(_VersionedTable):
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(empty.columns)
 
-    def changed_since(self, version_no: int | None) -> list[str]:
-        """The partition values that later versions replaced; all of them for ``None``."""
-        copies = self._copies(None)
-        return sorted({name.partition("=")[2] for version, name in copies if version_no is None or version > version_no})
+    def changed_since(self, version_no: int) -> list[str]:
+        """The partition values that later versions replaced."""
+        later = {name for version, name in self._copies(None) if version > version_no}
+        return sorted(name.partition("=")[2] for name in later)
 
     def superseded(self) -> list[str]:
         """The folders that only readers of earlier versions still need."""
@@ -156,4 +163,8 @@ def on_dates(dates: Iterable[object], column: str = "trade_date") -> Column:
 
 
 def _date_text(column: str) -> Column:
-    return F.expr(f"coalesce(CAST({column} AS STRING), '')")
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _stamp(clock: Column | None) -> Column:
+    return (F.current_timestamp() if clock is None else clock).alias("written_at")

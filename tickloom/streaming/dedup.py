@@ -1,12 +1,12 @@
 """One copy of each tick that a producer sent more than once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import schemas
 from tickloom.defaults import HOUR
-from tickloom.functions.sql import derive, named
 from tickloom.operators.messages import valid_ticks
+from tickloom.schemas import column_names
 from tickloom.session import DISK_STATE_SETTINGS, default_settings
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import AppendTable
@@ -30,15 +30,17 @@ class TickDeduplicator:
         self._horizon_seconds = horizon_seconds
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        columns = schemas.column_names(UNIQUE_TICK)
-        # On a stream, current_timestamp() is the batch's own stamp, and stays the same if the batch is replayed.
-        ticks = derive(valid_ticks(messages).where("event_time IS NOT NULL"), seen_at="current_timestamp()")
+        # On a stream, the current timestamp is the batch's own stamp, and stays the same if the batch is replayed.
+        batch_stamp = F.current_timestamp()
         first_copies = (
-            ticks.withWatermark("event_time", f"{self._horizon_seconds} seconds")
-            .groupBy(*columns)
-            .agg(*named(first_seen_at="min(seen_at)"))
-            .where("first_seen_at = current_timestamp()")
-            .select(columns)
+            valid_ticks(messages)
+            .where("event_time IS NOT NULL")
+            .withColumn("seen_at", batch_stamp)
+            .withWatermark("event_time", f"{self._horizon_seconds} seconds")
+            .groupBy(column_names(UNIQUE_TICK))
+            .agg(F.min("seen_at").alias("first_seen_at"))
+            .where(F.col("first_seen_at") == batch_stamp)
+            .drop("first_seen_at")
         )
         # The state holds every tick within the horizon, which outgrows any heap on a busy topic.
         with default_settings(messages.sparkSession, DISK_STATE_SETTINGS):

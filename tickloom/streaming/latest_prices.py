@@ -1,16 +1,17 @@
 """A live table with each symbol's newest price."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import schemas
-from tickloom.functions.sql import derive, named
 from tickloom.operators.candles import good_ticks
+from tickloom.schemas import column_names
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import SnapshotTable
 from tickloom.streaming.runner import for_each_batch
 
 _NEWEST = "event_time TIMESTAMP, tick_id BIGINT, price DOUBLE, day_high DOUBLE, day_low DOUBLE, change_from_open DOUBLE"
+_STORED = f"ticker STRING, {_NEWEST}, tick_count BIGINT"
 
 
 class LatestPrices:
@@ -20,7 +21,7 @@ class LatestPrices:
     """
 
     def __init__(self, lake: Lake):
-        self.table = SnapshotTable(lake.spark, lake.path("latest_prices"), f"ticker STRING, {_NEWEST}, tick_count BIGINT")
+        self.table = SnapshotTable(lake.spark, lake.path("latest_prices"), _STORED)
         self._checkpoint = lake.checkpoint("latest_prices")
 
     def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -28,13 +29,12 @@ class LatestPrices:
 
     def upsert(self, history: DataFrame, batch_no: int) -> None:
         stored = self.table.read(batch_no - 1)
-        arrived = derive(good_ticks(history), change_from_open="price - day_open", tick_count="1L")
-        newest = f"max(struct({', '.join(schemas.column_names(_NEWEST))}))"
+        arrived = good_ticks(history).selectExpr("*", "price - day_open AS change_from_open", "1L AS tick_count")
         merged = (
             arrived.select(stored.columns)
             .unionByName(stored)
             .groupBy("ticker")
-            .agg(*named(newest=newest, tick_count="sum(tick_count)"))
+            .agg(F.max(F.struct(*column_names(_NEWEST))).alias("newest"), F.sum("tick_count").alias("tick_count"))
         )
         self.table.write(merged.select("ticker", "newest.*", "tick_count"), batch_no)
         self.table.discard_superseded(batch_no - 1)

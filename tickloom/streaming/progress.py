@@ -4,9 +4,10 @@ from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.sql import derive
+from tickloom.functions.clock import instant
 
 _REPORTED = (
     "layer STRING, batch_no BIGINT, started_at STRING, input_rows BIGINT, duration_millis BIGINT, "
@@ -49,6 +50,5 @@ class ProgressLog:
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per stream and batch. The watermark is the one the batch began with, null if it had none."""
         reports = spark.createDataFrame([(*batch, *figures) for batch, figures in self._batches.items()], _REPORTED)
-        return derive(
-            reports, started_at="timestamp(started_at)", watermark="nullif(timestamp(watermark), timestamp_seconds(0))"
-        )
+        watermark = F.nullif(F.to_timestamp("watermark"), instant(0))
+        return reports.withColumns({"started_at": F.to_timestamp("started_at"), "watermark": watermark})

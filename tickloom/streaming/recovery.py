@@ -1,17 +1,18 @@
 """The dead-letter stream matched with the tick stream: did each failed symbol come back soon?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import schemas
 from tickloom.defaults import MINUTE, WATERMARK_SECONDS
-from tickloom.functions.clock import MICROS
-from tickloom.functions.sql import derive
+from tickloom.functions.clock import MICROS, is_before
 from tickloom.operators.dead_letters import placed_letters, recoveries
 from tickloom.operators.messages import valid_ticks
+from tickloom.schemas import MESSAGE_ID
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import AppendTable, SnapshotTable
 from tickloom.streaming.runner import for_each_batch
+from tickloom.workspace import cached
 
 _MESSAGE = "topic STRING, partition_no BIGINT, offset_no BIGINT, ticker STRING"
 EVENT = f"{_MESSAGE}, event_time TIMESTAMP, price DOUBLE, is_tick BOOLEAN"
@@ -35,36 +36,30 @@ class RecoveryTracker:
         self._search_seconds = search_seconds
         self._wait_micros = (search_seconds + delay_seconds) * MICROS
 
-    def start(self, letter_messages: DataFrame, tick_messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        letters = placed_letters(letter_messages).selectExpr(
-            *schemas.MESSAGE_ID, "ticker", "failed_at AS event_time", "double(NULL) AS price", "false AS is_tick"
+    def start(self, letter_topic: DataFrame, tick_topic: DataFrame, interval: str | None = None) -> StreamingQuery:
+        letters = placed_letters(letter_topic).selectExpr(
+            *MESSAGE_ID, "ticker", "failed_at AS event_time", "double(NULL) AS price", "false AS is_tick"
         )
-        ticks = valid_ticks(tick_messages).where("ticker IS NOT NULL AND event_time IS NOT NULL")
-        events = letters.unionByName(derive(ticks, is_tick="true").select(letters.columns))
+        ticks = valid_ticks(tick_topic).where("ticker IS NOT NULL AND event_time IS NOT NULL")
+        events = letters.unionByName(ticks.withColumn("is_tick", F.lit(True)).select(letters.columns))
         return for_each_batch(events, self.settle, self._checkpoint, interval)
 
-    def settle(self, arrived: DataFrame, batch_no: int) -> None:
-        arrived.persist()
-        try:
-            carried = self.pending.read(batch_no - 1)
-            is_behind = self._behind_horizon(carried) if batch_no else "false"
-            overtaken = arrived.where(f"NOT is_tick AND {is_behind}")
+    def settle(self, batch: DataFrame, batch_no: int) -> None:
+        """Take in one micro-batch of events. Each write is numbered by the batch, so a replay changes nothing."""
+        carried, is_tick = self.pending.read(batch_no - 1), F.col("is_tick")
+        with cached(batch) as arrived:
+            is_behind = self._behind_horizon(carried) if batch_no else F.lit(False)
+            overtaken = arrived.where(~is_tick & is_behind)
             if not overtaken.isEmpty():
                 self.too_late.append(overtaken, batch_no)
-            events = arrived.where(f"NOT ({is_behind})").unionByName(carried)
+            events = arrived.where(~is_behind).unionByName(carried)
             is_settled = self._behind_horizon(events)
-            self.settled.append(recoveries(events.where(f"is_tick OR {is_settled}"), self._search_seconds), batch_no)
-            self.pending.write(events.where(f"NOT ({is_settled})"), batch_no)
-            self.pending.discard_superseded(batch_no - 1)
-        finally:
-            arrived.unpersist()
+            self.settled.append(recoveries(events.where(is_tick | is_settled), self._search_seconds), batch_no)
+            self.pending.write(events.where(~is_settled), batch_no)
+        self.pending.discard_superseded(batch_no - 1)
 
-    def _behind_horizon(self, events: DataFrame) -> str:
+    def _behind_horizon(self, events: DataFrame) -> Column:
         """A filter for events that the slower topic has left behind. Each topic's newest event never matches."""
-        newest = events.selectExpr(
-            "max(unix_micros(event_time)) FILTER (WHERE is_tick)",
-            "max(unix_micros(event_time)) FILTER (WHERE NOT is_tick)",
-        ).first()
-        if None in tuple(newest):
-            return "false"
-        return f"event_time < timestamp_micros({min(newest) - self._wait_micros})"
+        micros, is_tick = F.unix_micros("event_time"), F.col("is_tick")
+        newest = tuple(events.select(F.max(F.when(is_tick, micros)), F.max(F.when(~is_tick, micros))).first())
+        return F.lit(False) if None in newest else is_before("event_time", min(newest) - self._wait_micros)

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.folders import Folder
 from tickloom.session import PARQUET_SETTINGS, default_settings
-from tickloom.sources.folders import Folder
 from tickloom.sources.layers import Lake, Layer
 from tickloom.sources.versioned import AppendTable
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.folders import Folder, write_parquet
+from tickloom.folders import Folder, write_parquet
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession)
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. They keep their lineage, so a lost part is redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
