@@ -3,9 +3,10 @@
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
-from tickloom.sources.layers import Layer
+from tickloom.sources.layers import Layer, is_streamed
 
 _DESCRIPTION = "Discovered by tickloom"
 
@@ -20,15 +21,15 @@ def register_layer(layer: Layer, name: str) -> None:
         raise ValueError(f"A table name must be made of letters, digits and underscores, not {name!r}")
     spark = layer.spark
     Folder(spark, layer.path).make()
-    columns, folders = layer.read_evolved().schema.toDDL(), [Folder(spark, path) for path in layer.locations()]
+    schema, folders = layer.read_evolved().schema, [Folder(spark, path) for path in layer.locations()]
     if len(folders) == 1:
-        _register_folder(folders[0], name, columns)
+        _register_folder(folders[0], name, schema)
         return
     parts = [f"{name}_streamed", f"{name}_backfilled"]
     for folder, part in zip(folders, parts):
-        _register_folder(folder, part, columns)
+        _register_folder(folder, part, schema)
     _forget(spark, name)
-    names = ", ".join(f"`{column}`" for column in spark.table(parts[0]).columns)
+    names = ", ".join(f"`{column}`" for column in schema.names)
     union = " UNION ALL ".join(f"SELECT {names} FROM {part}" for part in parts)
     spark.sql(f"CREATE VIEW {name} COMMENT '{_DESCRIPTION}' AS {union}")
 
@@ -42,8 +43,12 @@ def partition_columns(folder: Folder) -> list[str]:
     return []
 
 
-def _register_folder(folder: Folder, name: str, columns: str) -> None:
+def _register_folder(folder: Folder, name: str, schema: StructType) -> None:
     spark, partitions = folder.spark, partition_columns(folder)
+    if is_streamed(folder):
+        # Spark takes such a folder's partitions from the stream's log, and adds their columns by itself.
+        schema, partitions = StructType([field for field in schema if field.name not in partitions]), []
+    columns = schema.toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     _forget(spark, name)
     spark.sql(

@@ -1,6 +1,9 @@
 """Tiers of symbols that behave alike, so that alert settings can be chosen per tier."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,6 @@ from tickloom.workspace import materialize
 
 LEVELS = ("volume_level", "move_level", "tick_level")
 
-_MAX_STARTS = 8
-
 # A level whose deviation over all symbols is this small is constant but for rounding.
 _CONSTANT = 1e-12
 
@@ -36,11 +37,10 @@ def behaviour_levels(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     )
 
 
-def assign_tiers(levels: DataFrame, tiers: int = 4, good_fit: float = 0.45) -> DataFrame:
+def assign_tiers(levels: DataFrame, tiers: int = 4, starts: int = 5) -> DataFrame:
     """Add a ``tier`` by k-means on the standardised levels.
 
-    K-means can settle in a poor optimum, so it starts afresh until the tiers leave at most the share
-    ``good_fit`` of the variance unexplained. Failing that, the best start wins.
+    K-means can settle in a poor optimum, so several ``starts`` run side by side and the tightest fit wins.
     """
     levels = materialize(levels)
     symbols, means, deviations = levels.select(
@@ -54,10 +54,11 @@ def assign_tiers(levels: DataFrame, tiers: int = 4, good_fit: float = 0.45) -> D
     if not scaled:
         return levels.withColumn("tier", F.lit(0))
     points = levels.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = []
-    for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=tiers, seed=seed, maxIter=300, predictionCol="tier").fit(points))
-        best = min(fits, key=lambda fit: (not all(fit.summary.clusterSizes), fit.summary.trainingCost))
-        if all(best.summary.clusterSizes) and best.summary.trainingCost <= good_fit * symbols * len(scaled):
-            break
+
+    @inheritable_thread_target(levels.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=tiers, seed=seed, maxIter=300, predictionCol="tier").fit(points)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -13,6 +13,11 @@ from tickloom.sources.tables import empty_table
 BY_DATE = ("trade_date",)
 
 
+def is_streamed(folder: Folder) -> bool:
+    """Whether a stream writes this Parquet folder, and keeps a log in it of the files that it has committed."""
+    return (folder / "_spark_metadata").exists()
+
+
 @dataclass(frozen=True)
 class Layer:
     """A table in a folder. Rows may bring more columns than ``schema``; older rows read them as null.
@@ -28,7 +33,7 @@ class Layer:
     format: str = "parquet"
 
     def append(self, rows: DataFrame) -> None:
-        target = self._backfill_path if self._is_streamed() else self.path
+        target = self._backfill_path if is_streamed(Folder(self.spark, self.path)) else self.path
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
             rows.write.save(target, self.format, "append", list(self.partition_by) or None, mergeSchema=True)
 
@@ -57,9 +62,6 @@ class Layer:
     def _backfill_path(self) -> str:
         return f"{self.path}/backfill"
 
-    def _is_streamed(self) -> bool:
-        return Folder(self.spark, f"{self.path}/_spark_metadata").exists()
-
     def _empty(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
 
