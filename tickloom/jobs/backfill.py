@@ -4,9 +4,11 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom import schemas
 from tickloom.operators import messages
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.schemas import MESSAGE_ID, PARTITION
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import dates_in, on_dates
 from tickloom.workspace import materialize
@@ -24,5 +26,13 @@ def backfill_silver(lake: Lake, dates: Iterable[date]) -> None:
     can differ from the broker's, and only the silver dates that the replayed ticks have are searched.
     """
     replayed = materialize(messages.to_silver(replay_bronze(lake.bronze.read(), dates), replayed=True))
-    present = lake.silver.read().where(on_dates(dates_in(replayed)))
-    lake.silver.append(replayed.join(present, schemas.MESSAGE_ID, "left_anti").select(replayed.columns))
+    present = _within_offsets(lake.silver.read().where(on_dates(dates_in(replayed))), replayed)
+    missing = replayed.join(broadcast_if_small(materialize(present)), MESSAGE_ID, "left_anti")
+    lake.silver.append(missing.select(replayed.columns))
+
+
+def _within_offsets(silver: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The message ids in silver that the replay could repeat. After an outage they are few, which saves a shuffle."""
+    spans = replayed.groupBy(*PARTITION).agg(F.min("offset_no").alias("lowest"), F.max("offset_no").alias("highest"))
+    spanned = silver.join(broadcast_if_small(spans), PARTITION).where("offset_no BETWEEN lowest AND highest")
+    return spanned.select(MESSAGE_ID)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import aliased, clamped, or_zero, struct_of
 from tickloom.functions.prices import log_basis_points
 from tickloom.operators.candles import with_returns
+from tickloom.primitives.joins import broadcast_if_small
 from tickloom.workspace import materialize
 
 TRAITS = ("move", "range", "volume", "tick_rate")
@@ -45,8 +46,9 @@ def standardized_traits(bars: DataFrame) -> DataFrame:
         *[F.avg(name).alias(f"{name}_mean") for name in TRAITS],
         *[_shrunk_deviation(name).alias(f"{name}_deviation") for name in TRAITS],
     )
+    compared = traits.join(broadcast_if_small(materialize(norms)), "ticker")
     scores = {f"{name}_z": (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation") for name in TRAITS}
-    return traits.join(norms, "ticker").select("ticker", "window_start", *aliased(scores))
+    return compared.select("ticker", "window_start", *aliased(scores))
 
 
 def _shrunk_deviation(trait: str) -> Column:

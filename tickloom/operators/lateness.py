@@ -1,34 +1,84 @@
 """The order in which ticks arrive, and what it costs a stream in lost ticks and in waiting."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import BAR_SECONDS, WATERMARK_SECONDS
-from tickloom.functions.clock import micros_between, period_number, plus_seconds, utc_date
+from tickloom.functions.clock import micros_between, period_start, plus_seconds, utc_date
 from tickloom.functions.columns import one_row_each, struct_of
 from tickloom.operators.messages import timed_ticks, with_text
+from tickloom.primitives.joins import broadcast_if_small
 from tickloom.primitives.sequences import Sequences
 from tickloom.schemas import MESSAGE_ID, PARTITION
-from tickloom.workspace import materialize
+from tickloom.workspace import cached, materialize
 
 CANDIDATE_DELAYS = (0, 30, 120, 300, 900, 3600)
 
+_ARRIVAL = ["broker_time", *MESSAGE_ID]
+
 
 def lateness_profile(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """The ticks and bars that each watermark delay would lose if the watermark moved after every message."""
-    arrival = ["broker_time", *MESSAGE_ID]
-    ticks = materialize(timed_ticks(messages).select(*arrival, "ticker", "event_time"))
-    in_order = Sequences.by_sample(ticks, [], arrival)
-    traced = in_order.running(exclusive=True, frontier=(F.max, "event_time")).table()
-
-    bar_no = period_number("event_time", BAR_SECONDS)
-    overdue = F.unix_seconds("frontier") - (bar_no + 1) * BAR_SECONDS
+    """The ticks and bars that each watermark delay would lose if the watermark moved after every message.
+
+    A tick is lost if it arrives after the tick that closed its minute. Those closers form a table with
+    one row per minute, so the ticks themselves are never put in order.
+    """
+    delays = sorted(set(delays))
+    with cached(timed_ticks(messages).select(*_ARRIVAL, "ticker", "event_time")) as ticks:
+        closers = broadcast_if_small(materialize(_minute_closers(ticks, delays)))
+        judged = ticks.withColumn("window_start", period_start("event_time", BAR_SECONDS)).join(closers, "window_start")
+        return materialize(_losses(judged, delays))
+
+
+def closing_delays(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """When each minute's bars could first be written, and how long after the minute's end that is.
+
+    Only a later tick moves the watermark, so the last minutes of a session wait for the next session.
+    """
+    closed_at = F.get("closers", 0).broker_time
+    return _minute_closers(timed_ticks(messages), [delay_seconds]).select(
+        "window_start",
+        "tick_count",
+        closed_at.alias("closed_at"),
+        micros_between(plus_seconds("window_start", BAR_SECONDS), closed_at).alias("wait_micros"),
+    )
+
+
+def _minute_closers(ticks: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Each minute's ``tick_count`` and its ``closers``: per delay, the first arrival that far past its end, or null.
+
+    Time is cut into slots so that every such deadline is the start of a slot. Walking the slots from new
+    to old while carrying the first arrival seen then answers all deadlines at once.
+    """
+    slot_start = period_start("event_time", math.gcd(BAR_SECONDS, *delays)).alias("at")
+    slots = materialize(
+        ticks.groupBy(slot_start).agg(F.count("*").alias("ticks"), F.min(F.struct(*_ARRIVAL)).alias("closer"))
+    )
+    deadlines = one_row_each(
+        *[struct_of(delay=F.lit(delay), at=plus_seconds("window_start", BAR_SECONDS + delay)) for delay in delays]
+    )
+    timeline = (
+        slots.groupBy(period_start("at", BAR_SECONDS).alias("window_start"))
+        .agg(F.sum("ticks").alias("tick_count"))
+        .select("*", deadlines)
+        .unionByName(slots, allowMissingColumns=True)
+        .withColumn("countdown", -F.unix_seconds("at"))
+    )
+    answered = Sequences.by_number(timeline, [], ["countdown", "delay"]).running(closer=(F.min, "closer")).table()
+    closers = F.array(*[F.min(F.when(F.col("delay") == delay, F.col("closer"))) for delay in delays])
+    return answered.where("delay IS NOT NULL").groupBy("window_start", "tick_count").agg(closers.alias("closers"))
+
+
+def _losses(judged: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Count the ticks that came after their minute's ``closers``, which are listed from the shortest delay up."""
+    is_lost = [F.get("closers", place) < F.struct(*_ARRIVAL) for place in range(len(delays))]
     # Ticks that no delay loses fall into one group per date, so only late bars cross the shuffle.
-    late_bar = F.when(overdue >= min(delays), F.struct("ticker", bar_no))
-    bars = traced.groupBy(utc_date("broker_time").alias("broker_date"), late_bar).agg(
-        F.count("*").alias("ticks"), F.array(*[F.count_if(overdue >= delay) for delay in delays]).alias("losses")
+    late_bar = [F.when(is_lost[0], F.col(name)) for name in ("ticker", "window_start")]
+    bars = judged.groupBy(utc_date("broker_time").alias("broker_date"), *late_bar).agg(
+        F.count("*").alias("ticks"), F.array(*map(F.count_if, is_lost)).alias("losses")
     )
     per_delay = one_row_each(
         *[struct_of(delay_seconds=F.lit(delay), lost=F.get("losses", place)) for place, delay in enumerate(delays)]
@@ -44,38 +94,6 @@ def lateness_profile(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELA
     )
 
 
-def closing_delays(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """When each minute's bars could first be written, and how long after the minute's end that is.
-
-    Only a later tick moves the watermark, so the last minutes of a session wait for the next session.
-    A tick closes every minute up to some last one; walking from new to old finds each minute's first closer.
-    """
-    own_bar = period_number("event_time", BAR_SECONDS)
-    last_closed = period_number(plus_seconds("event_time", -delay_seconds), BAR_SECONDS) - 1
-    arrivals = (
-        timed_ticks(messages)
-        .groupBy(own_bar.alias("own_bar"), last_closed.alias("last_closed"))
-        .agg(F.count("*").alias("ticks"), F.min("broker_time").alias("first_arrival"))
-    )
-    effects = one_row_each(
-        struct_of(countdown=F.negative("own_bar"), ticks="ticks", closed_at=F.lit(None)),
-        struct_of(countdown=F.negative("last_closed"), ticks=F.lit(0), closed_at="first_arrival"),
-    )
-    minutes = materialize(
-        arrivals.select(effects)
-        .groupBy("countdown")
-        .agg(F.sum("ticks").alias("tick_count"), F.min("closed_at").alias("closed_at"))
-    )
-    closed = Sequences.by_number(minutes, [], ["countdown"]).running(closed_at=(F.min, "closed_at")).table()
-    start = F.timestamp_seconds(F.col("countdown") * -BAR_SECONDS)
-    return closed.where("tick_count > 0").select(
-        start.alias("window_start"),
-        "tick_count",
-        "closed_at",
-        micros_between(plus_seconds(start, BAR_SECONDS), "closed_at").alias("wait_micros"),
-    )
-
-
 def key_order(messages: DataFrame) -> DataFrame:
     """Per partition and key: how many ticks come after a newer one, and how many name another symbol.
 

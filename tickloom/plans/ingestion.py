@@ -70,10 +70,11 @@ def gold_late_ticks_stream(spark: SparkSession, data_dir: str, output_root: str
     """Stream bars with a restart every day. A late tick counts while its minute is open and is dropped after."""
     lake = output_lake(spark, output_root)
     topic = landing_topic(lake)
-    counted = gold.price_bars(messages.timed_ticks(topic.subscribe()), more_measures={"tick_count": F.count("*")})
-    bars = gold.flag_anomalies(counted, read_table(spark, data_dir, "volume_thresholds"))
+    thresholds = read_table(spark, data_dir, "volume_thresholds")
     table = lake.layer("gold", f"{schemas.GOLD}, tick_count BIGINT")
     for _ in deliver_daily(read_table(spark, data_dir, "tick_messages"), "broker_time", topic.path):
+        ticks = messages.timed_ticks(topic.spread(topic.subscribe()))
+        bars = gold.flag_anomalies(gold.price_bars(ticks, more_measures={"tick_count": F.count("*")}), thresholds)
         append_to_layer(bars, table, lake.checkpoint("gold")).awaitTermination()
     return table.read()
 
@@ -85,7 +86,7 @@ def dedup_ticks_stream(
     lake = output_lake(spark, output_root)
     topic, job = landing_topic(lake), TickDeduplicator(lake)
     for _ in deliver_around(read_table(spark, data_dir, "tick_messages"), "broker_time", restart_at, topic.path):
-        job.start(topic.subscribe()).awaitTermination()
+        job.start(topic.spread(topic.subscribe())).awaitTermination()
     return job.ticks.rows()
 
 
@@ -144,4 +145,4 @@ def paced_stream_progress(
             watch_streams(streams, until=partial(progress.has_seen, streams, landed))
     finally:
         stop_streams(streams)
-    return progress.table(spark)
+    return progress.store(lake).read()

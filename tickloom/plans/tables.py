@@ -1,6 +1,8 @@
 """The life of stored layers: repairs, earlier states, new columns, exports, compaction and retention."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,13 @@ from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.retention import LogArchive
 from tickloom.operators import gold, messages
 from tickloom.operators.messages import TICK_COLUMNS
-from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, topic_bars
+from tickloom.plans.common import RESTART_AT, landing_topic, messages_to_parse, output_lake, topic_bars
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import BY_DATE
 from tickloom.sources.tables import read_table
 from tickloom.sources.versioned import AppendTable, on_dates
 from tickloom.streaming.runner import append_versions
-from tickloom.workspace import materialize
+from tickloom.workspace import cached
 
 OUTAGE_DATES = (date(2025, 3, 11), date(2025, 3, 12))
 PAST_MOMENT = datetime(2025, 3, 12, 22, 55, tzinfo=UTC)
@@ -77,7 +79,7 @@ def silver_as_of_version(
 ) -> DataFrame:
     """Write silver in one version per half-day of arrival, and read it as it stood after an earlier write."""
     silver = AppendTable(spark, output_lake(spark, output_root).path("silver"), _DATED_TICK, BY_DATE)
-    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
     silver.append_each(ticks, period_number("broker_time", 12 * HOUR))
     return silver.as_of_version(version_no).select("version_no", *TICK_COLUMNS, "trade_date")
 
@@ -88,7 +90,7 @@ def silver_as_of_time(
     """Write silver at the end of each day, and show what it knew about each symbol at a past moment."""
     path = output_lake(spark, output_root).path("silver")
     silver = AppendTable(spark, path, f"{_DATED_TICK}, event_time TIMESTAMP", BY_DATE)
-    ticks = messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))
+    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
     next_midnight = plus_seconds(period_start("broker_time", DAY), DAY)
     silver.append_each(ticks, period_number("broker_time", DAY), clock=next_midnight)
     known = silver.as_of_time(moment)
@@ -105,7 +107,7 @@ def silver_schema_evolution(
 ) -> DataFrame:
     """Add the vendor and currency to a live silver table without rewriting it. Older rows read them as null."""
     lake = output_lake(spark, output_root)
-    log = read_table(spark, data_dir, "tick_messages")
+    log = messages_to_parse(spark, data_dir)
     added = {"source_tag": "source", "currency": "currency"}
     narrow = messages.valid_ticks(log.where(is_before("broker_time", widen_at)))
     wide = messages.valid_ticks(log.where(~is_before("broker_time", widen_at)), added)
@@ -118,7 +120,7 @@ def silver_schema_evolution(
 def silver_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Copy silver to a plain Parquet folder that other tools can read, and account for what was copied."""
     lake = output_lake(spark, output_root)
-    lake.silver.append(messages.to_silver(messages.valid_ticks(read_table(spark, data_dir, "tick_messages"))))
+    lake.silver.append(messages.to_silver(messages.valid_ticks(messages_to_parse(spark, data_dir))))
     exported = storage.export_parquet(lake.silver, lake.path("silver_export")).read()
     return exported.groupBy("trade_date", "ticker").agg(
         F.count("*").alias("row_count"),
@@ -144,27 +146,28 @@ def gold_late_merge(
 ) -> DataFrame:
     """Correct gold with the messages that came later: replace the bars they touch and insert new ones."""
     table = CorrectedGold(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
-    log = read_table(spark, data_dir, "tick_messages")
+    log = messages_to_parse(spark, data_dir)
     table.merge(log, until=merge_at)
     table.merge(log)
     return table.changes_since(merge_at)
 
 
-def _silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _silver_and_gold(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The rows of both layers from one parse of the topic."""
-    parsed = messages.with_event_time(messages.parse_ticks(read_table(spark, data_dir, "tick_messages")))
-    ticks = materialize(parsed.select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "event_time", "trade_date"))
-    bars = gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
-    return messages.to_silver(ticks.where(messages.has_valid_price())), bars
+    parsed = messages.with_event_time(messages.parse_ticks(messages_to_parse(spark, data_dir)))
+    with cached(parsed.select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "event_time", "trade_date")) as ticks:
+        bars = gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
+        yield messages.to_silver(ticks.where(messages.has_valid_price())), bars
 
 
 def layer_file_stats(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the three layers and report their rows, files and bytes, to find small-file trouble."""
     lake = output_lake(spark, output_root)
-    silver_rows, bars = _silver_and_gold(spark, data_dir)
     lake.bronze.append(messages.to_bronze(read_table(spark, data_dir, "tick_messages")))
-    lake.silver.append(silver_rows)
-    lake.gold.append(bars)
+    with _silver_and_gold(spark, data_dir) as (silver_rows, bars):
+        lake.silver.append(silver_rows)
+        lake.gold.append(bars)
     return storage.layer_stats({"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold})
 
 
@@ -182,13 +185,14 @@ def layer_catalog_job(
     lake = output_lake(spark, output_root)
     prefix = prefix or f"lake_{uuid.uuid4().hex[:12]}"
     names = {"silver": f"{prefix}_silver", "gold": f"{prefix}_gold"}
-    silver_rows, bars = _silver_and_gold(spark, data_dir)
     is_early = is_true(F.col("trade_date") < first_until)
-    for is_due in (is_early, ~is_early):
-        lake.silver.append(silver_rows.where(is_due))
-        lake.gold.append(bars.withColumn("trade_date", utc_date("window_start")).where(is_due).drop("trade_date"))
-        register_layer(lake.silver, names["silver"])
-        register_layer(lake.gold, names["gold"])
+    with _silver_and_gold(spark, data_dir) as (silver_rows, bars):
+        dated_bars = bars.withColumn("trade_date", utc_date("window_start"))
+        for is_due in (is_early, ~is_early):
+            lake.silver.append(silver_rows.where(is_due))
+            lake.gold.append(dated_bars.where(is_due).drop("trade_date"))
+            register_layer(lake.silver, names["silver"])
+            register_layer(lake.gold, names["gold"])
     return spark.sql(_ROWS_BY_LAYER, args=names)
 
 

@@ -85,12 +85,12 @@ class Medallion:
             case "bronze":
                 return messages.to_bronze(self._subscription)
             case "silver":
-                return messages.to_silver(messages.valid_ticks(self._raw_messages()))
+                return messages.to_silver(messages.valid_ticks(self._messages_to_parse()))
             case "gold":
                 bars = price_bars(self._gold_ticks(), delay_seconds=self.delay_seconds, exact_mean=self.exact_mean)
                 return flag_anomalies(bars, self.thresholds)
             case "quarantine":
-                parsed = messages.parse_ticks(self._raw_messages())
+                parsed = messages.parse_ticks(self._messages_to_parse())
                 return messages.to_quarantine(messages.with_rejection_reason(parsed))
             case _:
                 return messages.to_failure_log(self.lake.quarantine.read_stream())
@@ -99,11 +99,13 @@ class Medallion:
     def _subscription(self) -> DataFrame:
         return self.topic.subscribe(self.starting, self.lake.checkpoint("starting_position"))
 
-    def _raw_messages(self) -> DataFrame:
-        return messages.from_bronze(self.lake.bronze.read_stream()) if self.chained else self._subscription
+    def _messages_to_parse(self) -> DataFrame:
+        raw = messages.from_bronze(self.lake.bronze.read_stream()) if self.chained else self._subscription
+        # How small the topic is now says nothing about the batches of a stream that keeps running.
+        return raw if self.interval else self.topic.spread(raw)
 
     def _gold_ticks(self) -> DataFrame:
         if self.chained:
             return messages.with_event_time(self.lake.silver.read_stream())
-        raw = self.topic.spread(self._subscription)
-        return messages.valid_ticks(raw) if self.validated_gold else messages.timed_ticks(raw)
+        parse = messages.valid_ticks if self.validated_gold else messages.timed_ticks
+        return parse(self._messages_to_parse())

@@ -3,11 +3,11 @@
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import instant
+from tickloom.sources.layers import Lake, Layer
 
 _REPORTED = (
     "layer STRING, batch_no BIGINT, started_at STRING, input_rows BIGINT, duration_millis BIGINT, "
@@ -47,8 +47,12 @@ class ProgressLog:
         self.record(streams)
         return all(self._data_batches[name] >= batches for name in streams)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per stream and batch. The watermark is the one the batch began with, null if it had none."""
-        reports = spark.createDataFrame([(*batch, *figures) for batch, figures in self._batches.items()], _REPORTED)
-        watermark = F.nullif(F.to_timestamp("watermark"), instant(0))
-        return reports.withColumns({"started_at": F.to_timestamp("started_at"), "watermark": watermark})
+    def store(self, lake: Lake) -> Layer:
+        """Append one row per stream and batch. The watermark is the one the batch began with, null if it had none."""
+        batches = [(*batch, *figures) for batch, figures in self._batches.items()]
+        reports = lake.spark.createDataFrame(batches, _REPORTED).withColumns(
+            {"started_at": F.to_timestamp("started_at"), "watermark": F.nullif(F.to_timestamp("watermark"), instant(0))}
+        )
+        layer = lake.layer_for("stream_progress", reports)
+        layer.append(reports.coalesce(1))
+        return layer
