@@ -11,7 +11,7 @@ from tickloom.sources.layers import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, since no result may depend on the zone."""
+    """A session in a zone far from UTC, since no result may depend on the zone. A failed task is tried again."""
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

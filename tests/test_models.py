@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows, records, values
 from tests.samples import at, bars_of, frame, stored_tick, write_tables
 from tickloom.functions.clock import is_before
-from tickloom.models.next_minute import LinearScore, VolumeForecast, with_recent_levels
+from tickloom.models.next_minute import LinearScore, VolumeForecast
 from tickloom.models.tiers import LEVELS, assign_tiers
 from tickloom.plans import learning
 
@@ -95,7 +95,7 @@ def test_models_give_usable_scores_without_training_data(spark, market_dir):
 
 
 def test_a_fitted_model_survives_being_stored_as_json(spark, market):
-    model = VolumeForecast.fit(with_recent_levels(bars_of(spark, ticks_of(market.head(400)))))
+    model = VolumeForecast.fit(VolumeForecast.examples(bars_of(spark, ticks_of(market.head(400)))))
     assert VolumeForecast(LinearScore(**json.loads(json.dumps(asdict(model)))["change"])) == model
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark import TaskContext
+
 from tests.comparison import records, rows, values
 from tests.samples import at, frame, message, poll, stored_tick, tick_json
 from tickloom import schemas
@@ -27,6 +29,18 @@ def test_a_key_keeps_its_partition_and_order_over_several_publishes(spark, tmp_p
         assert list(times) == sorted(times)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_messages(spark, tmp_path, tiny_segments):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    ticks = frame(spark, schemas.TICK_HISTORY, [stored_tick(second, at(second)) for second in range(20)])
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    topic.publish(messages.encode_ticks(ticks.mapInArrow(die_on_the_first_attempt, ticks.schema)))
+    assert rows(topic.read().select("offset_no", "broker_time")) == [(second, at(second)) for second in range(20)]
+
+
 def test_a_dead_letter_holds_the_whole_last_published_tick(spark, tmp_path):
     ticks = FileTopic(spark, str(tmp_path / "ticks"))
     letters = FileTopic(spark, str(tmp_path / "dead"), DEAD_LETTER_TOPIC)

@@ -24,21 +24,25 @@ from tickloom.operators.gold import Thresholds, with_volume_threshold
 
 _LEVEL_BARS = (1, 3, 10, 30)
 
-# Differences in log volume: the largest that counts as ordinary drift, and the largest that counts at all.
+# Differences in log volume: ordinary drift, the reach of a limit, and the largest change that is ever forecast.
 _DRIFT = 1.5
+_NEAR_LIMIT = 2.0
 _JUMP = 3.0
 
 _RIDGE = 1e-3
 
 
-def with_recent_levels(bars: DataFrame) -> DataFrame:
-    """The bars that directly follow another, with their log volume and its mean over the last 1, 3, 10 and 30 bars."""
-    logged = bars.withColumn("level", F.log1p("total_volume"))
-    by_symbol = bars_by_symbol(logged, "total_volume", "tick_count", "level").borrow(before=max(_LEVEL_BARS))
+def with_recent_levels(bars: DataFrame, level: Column, outcome: str) -> DataFrame:
+    """The bars that directly follow another, with their ``outcome`` column and what was known before them.
+
+    That is the mean ``level`` of the last 1, 3, 10 and 30 bars, and the ``pace`` of the last bar: its
+    ticks against the usual number, which tells a quiet minute from one that was only partly polled.
+    """
+    by_symbol = bars_by_symbol(bars.withColumn("level", level), outcome, "tick_count", "level")
     window = by_symbol.window
-    described = by_symbol.extend(
+    described = by_symbol.borrow(before=max(_LEVEL_BARS)).extend(
         minutes_since=minutes_between(F.lag("window_start").over(window), "window_start"),
-        last_ticks=F.lag("tick_count").over(window),
+        pace=F.ln(F.lag("tick_count").over(window) / F.avg("tick_count").over(window.rowsBetween(-10, -1))),
         **{f"level_{length}": F.avg("level").over(window.rowsBetween(-length, -1)) for length in _LEVEL_BARS},
     )
     return described.table().where("minutes_since = 1").drop("minutes_since", "tick_count")
@@ -72,9 +76,14 @@ class VolumeForecast:
 
     change: LinearScore
 
+    @staticmethod
+    def examples(bars: DataFrame) -> DataFrame:
+        """Minute bars as the rows that ``fit`` and ``predict`` take."""
+        return with_recent_levels(bars, F.log1p("total_volume"), outcome="total_volume")
+
     @classmethod
     def fit(cls, examples: DataFrame) -> VolumeForecast:
-        """Learn from rows of ``with_recent_levels``. Without any, the forecast is the recent level."""
+        """Without any examples, the forecast is the recent level."""
         if examples.isEmpty():
             return cls(LinearScore())
         regression = LinearRegression(solver="normal", regParam=_RIDGE)
@@ -91,7 +100,7 @@ class VolumeForecast:
 
     @classmethod
     def _features(cls) -> list[Column]:
-        return [*map(cls._drift, ("level_1", "level_3", "level_30")), F.ln("last_ticks")]
+        return [*map(cls._drift, ("level_1", "level_3", "level_30")), F.col("pace")]
 
     @staticmethod
     def _drift(level: str) -> Column:
@@ -100,32 +109,35 @@ class VolumeForecast:
 
 @dataclass(frozen=True)
 class AnomalyWarning:
-    """Logistic regression on how close a symbol's recent bars came to its limit."""
+    """Logistic regression on how close a symbol's recent bars came to its limit.
+
+    Each bar's distance from the limit is clamped, so one burst or empty bar cannot outweigh its neighbours.
+    """
 
     log_odds: LinearScore
 
+    @staticmethod
+    def examples(bars: DataFrame, thresholds: Thresholds) -> DataFrame:
+        """Minute bars as the rows that ``fit`` and ``predict`` take."""
+        volume, limit = F.col("total_volume"), F.col("volume_threshold")
+        flagged = with_volume_threshold(bars, thresholds).withColumn("is_anomaly", volume > limit)
+        margin = F.log1p(volume) - F.log1p(F.greatest(limit, F.lit(0)))
+        return with_recent_levels(flagged, clamped(margin, _NEAR_LIMIT), outcome="is_anomaly")
+
     @classmethod
-    def fit(cls, examples: DataFrame, thresholds: Thresholds) -> AnomalyWarning:
-        """Learn from rows of ``with_recent_levels``. Unless both outcomes occur, the risk is their smoothed rate."""
-        limited, is_anomaly = with_volume_threshold(examples, thresholds), cls._outcome()
-        over, under = limited.select(F.count_if(is_anomaly), F.count_if(~is_anomaly)).first()
+    def fit(cls, examples: DataFrame) -> AnomalyWarning:
+        """Unless both outcomes occur among the examples, the risk is their smoothed rate."""
+        is_anomaly = F.col("is_anomaly")
+        over, under = examples.select(F.count_if(is_anomaly), F.count_if(~is_anomaly)).first()
         if not over or not under:
             return cls(LinearScore(math.log((over + 1) / (under + 1))))
         regression = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-        return cls(LinearScore.fit(regression, limited, cls._features(), label=is_anomaly))
+        return cls(LinearScore.fit(regression, examples, cls._features(), label=is_anomaly))
 
-    def predict(self, examples: DataFrame, thresholds: Thresholds) -> DataFrame:
+    def predict(self, examples: DataFrame) -> DataFrame:
         risk = 1 / (1 + F.exp(-self.log_odds.of(self._features())))
-        return with_volume_threshold(examples, thresholds).select(
-            "ticker", "window_start", self._outcome().alias("is_anomaly"), risk.alias("risk")
-        )
+        return examples.select("ticker", "window_start", "is_anomaly", risk.alias("risk"))
 
     @staticmethod
     def _features() -> list[Column]:
-        limit_level = F.log1p(F.greatest("volume_threshold", F.lit(0)))
-        margins = [clamped(F.col(f"level_{length}") - limit_level, _JUMP) for length in _LEVEL_BARS]
-        return [*margins, F.ln("last_ticks")]
-
-    @staticmethod
-    def _outcome() -> Column:
-        return F.col("total_volume") > F.col("volume_threshold")
+        return [*(F.col(f"level_{length}") for length in _LEVEL_BARS), F.col("pace")]

@@ -1,4 +1,4 @@
-"""Between raw messages and typed ticks. Every step works row by row, on tables and on streams."""
+"""Between raw messages and typed ticks. The conversions work row by row, on tables and on streams."""
 
 from collections.abc import Iterable, Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import FAILURE_MARKER
-from tickloom.functions.clock import parse_instant, utc_date
+from tickloom.functions.clock import is_before, parse_instant, utc_date
 from tickloom.functions.columns import evaluated_once, or_zero, struct_of, utf8_text
 from tickloom.functions.payloads import json_bytes, json_documents, sole_object, text_field
 from tickloom.schemas import MESSAGE_ID, column_names
@@ -177,8 +177,14 @@ def leading_rows(rows: DataFrame, order: list[str], count: int, number_as: str)
 
 
 def first_messages(messages: DataFrame, count: int = 10) -> DataFrame:
-    """The messages that reached the broker first, as text."""
-    first = leading_rows(messages, ["broker_time", "partition_no", "offset_no", "topic"], count, "message_no")
+    """The messages that reached the broker first, as text.
+
+    A pass over the arrival times alone finds how far they reach, so the scan can skip all other payloads.
+    """
+    arrivals = messages.select("broker_time").orderBy("broker_time").limit(count)
+    last_micros = arrivals.select(or_zero(F.unix_micros(F.max("broker_time")))).first()[0]
+    early = messages.where(is_before("broker_time", last_micros + 1))
+    first = leading_rows(early, ["broker_time", "partition_no", "offset_no", "topic"], count, "message_no")
     return with_text(first).select("message_no", *MESSAGE_ID, "broker_time", "ticker_key", "raw_value")
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import is_before
-from tickloom.models.next_minute import AnomalyWarning, VolumeForecast, with_recent_levels
+from tickloom.models.next_minute import AnomalyWarning, VolumeForecast
 from tickloom.models.tiers import assign_tiers, behaviour_levels
 from tickloom.models.unusual_bars import NormalBars, standardized_traits
 from tickloom.plans.common import history_bars
@@ -15,23 +15,22 @@ from tickloom.workspace import materialize
 TRAIN_UNTIL = datetime(2025, 3, 6, tzinfo=UTC)
 
 
-def _earlier_and_later(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    examples = materialize(with_recent_levels(history_bars(spark, data_dir)))
-    is_earlier = is_before("window_start", cutoff)
-    return examples.where(is_earlier), examples.where(~is_earlier)
+def _earlier_and_later(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    stored, is_earlier = materialize(examples), is_before("window_start", cutoff)
+    return stored.where(is_earlier), stored.where(~is_earlier)
 
 
 def volume_forecast_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """Learn from earlier bars to predict a symbol's volume in the next minute, and predict the later bars."""
-    earlier, later = _earlier_and_later(spark, data_dir, train_until)
+    earlier, later = _earlier_and_later(VolumeForecast.examples(history_bars(spark, data_dir)), train_until)
     return VolumeForecast.fit(earlier).predict(later)
 
 
 def anomaly_warning_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """Learn from earlier bars to warn a minute ahead that volume will pass its limit, and score the later bars."""
-    earlier, later = _earlier_and_later(spark, data_dir, train_until)
-    thresholds = read_table(spark, data_dir, "volume_thresholds")
-    return AnomalyWarning.fit(earlier, thresholds).predict(later, thresholds)
+    examples = AnomalyWarning.examples(history_bars(spark, data_dir), read_table(spark, data_dir, "volume_thresholds"))
+    earlier, later = _earlier_and_later(examples, train_until)
+    return AnomalyWarning.fit(earlier).predict(later)
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
