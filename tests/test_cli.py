@@ -9,6 +9,7 @@ from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.daily_mart import DailyMart
 from tickloom.plans import named_queries
 from tickloom.sources.tables import table_path
+from tickloom.streaming.progress import ProgressLog
 
 
 @pytest.fixture
@@ -24,9 +25,10 @@ def data_dir(tmp_path) -> str:
 def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
     topic, root = ["--topic", str(tmp_path / "ticks")], ["--lake", lake.root]
     limits = ["--limits", table_path(data_dir, "volume_thresholds")]
-    main(["publish", table_path(data_dir, "quote_polls"), *topic, "--dead-letter-topic", str(tmp_path / "letters")])
+    letters = ["--dead-letter-topic", str(tmp_path / "letters")]
+    main(["publish", table_path(data_dir, "quote_polls"), *topic, *letters, *root])
     layers = ["bronze", "gold", "quarantine", "quality_log"]
-    main(["ingest", *topic, *root, *limits, "--starting", "earliest", "--layers", *layers])
+    main(["ingest", *topic, *root, *limits, "--starting", "earliest", "--record-progress", "--layers", *layers])
     main(["backfill", *root, "2024-01-02"])
     main(["correct", *topic, *root, *limits])
     main(["compact", *root, "gold", str(tmp_path / "compacted")])
@@ -37,7 +39,15 @@ def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "export")), "price") == [10.0, 12.0, 13.0]
     assert values(spark.read.parquet(str(tmp_path / "answer")), "messages") == [4]
     assert CorrectedGold(lake, {}).read().count() == 2
-    for command, shown in (["alarm"], "ALARM"), (["stats"], "silver"), (["consume", *topic, "--group", "g"], "-1.0"):
+    assert values(ProgressLog(lake).table.read().where("input_rows = 4"), "layer") == ["bronze", "gold", "quarantine"]
+    reports = {
+        "ALARM": ["alarm"],
+        "silver": ["stats"],
+        "bronze_missing": ["audit", *topic],
+        "-1.0": ["consume", *topic, "--group", "checkers"],
+        "2024-01-02": ["archive", lake.quality_log.path],
+    }
+    for shown, command in reports.items():
         main([*command, *root])
         assert shown in capsys.readouterr().out
 

@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, records, rows, run_duckdb, values
 from tests.samples import START, at, frame, land_file, message, messages_of, stored_tick, tick_json
 from tickloom import schemas
 from tickloom.jobs import storage
+from tickloom.jobs.audit import audit_delivery
 from tickloom.jobs.backfill import backfill_silver
 from tickloom.jobs.catalog import register_layer
 from tickloom.jobs.corrected_gold import CorrectedGold
@@ -131,6 +132,15 @@ def test_every_message_reaches_silver_or_the_quarantine_and_its_log(spark, lake)
     ]
 
 
+def test_the_audit_finds_lost_and_repeated_messages(spark, lake):
+    def log(*offsets: int):
+        return frame(spark, schemas.ENVELOPE, [message(offset, tick_json(price=offset % 2)) for offset in offsets])
+
+    lake.bronze.append(messages.to_bronze(log(0, 63, 63, 63, 2**40)))
+    validate_into_silver(log(0, 0, 63), lake)
+    assert rows(audit_delivery(log(0, 63, 64, 2**40), lake)) == [("stock_prices", 0, 4, 1, 2, 2, 1)]
+
+
 def test_compaction_keeps_every_bar_and_the_old_files(spark, lake, awkward_dir):
     compacted = tables.gold_compaction(spark, awkward_dir, lake.root)
     bars = run_duckdb(duckdb_sql("gold_bars_batch"), awkward_dir)

@@ -6,11 +6,13 @@ from tests.comparison import assert_same_rows, rows, values
 from tests.samples import at, frame, land_file, letter_json, message, poll, stored_tick, tick_json
 from tickloom import schemas
 from tickloom.operators import dead_letters, logs
+from tickloom.sources.layers import Lake
 from tickloom.sources.tables import stream_files
+from tickloom.sources.topics import FileTopic
 from tickloom.streaming.dedup import TickDeduplicator
 from tickloom.streaming.latest_prices import LatestPrices
 from tickloom.streaming.recovery import RecoveryTracker
-from tickloom.streaming.routing import QuoteRouter
+from tickloom.streaming.routing import QuotePublisher, QuoteRouter
 from tickloom.streaming.runner import drain_into
 
 
@@ -54,6 +56,23 @@ def test_the_router_remembers_the_last_good_tick_across_restarts(spark, lake, tm
     ]
 
 
+def test_the_publisher_repeats_no_batch_and_mistakes_no_new_stream_for_a_replay(spark, lake, tmp_path):
+    ticks, letters = FileTopic(spark, str(tmp_path / "ticks")), FileTopic(spark, str(tmp_path / "letters"))
+
+    def publish(memory: Lake, folder: str, polls: list[dict]) -> QuotePublisher:
+        publisher = QuotePublisher(memory, ticks, letters)
+        publisher.start(arrive(spark, tmp_path / folder, schemas.POLL, polls)).awaitTermination()
+        return publisher
+
+    second_batch = [poll(2, 0.0), poll(3, 11.0)]
+    publish(lake, "polls", [poll(1, 10.0)])
+    publish(lake, "polls", second_batch).route(frame(spark, schemas.POLL, second_batch), batch_no=1)
+    publish(Lake(spark, str(tmp_path / "new_lake")), "other_polls", [poll(4, 12.0)])
+
+    assert rows(ticks.read().select("offset_no", "broker_time")) == [(0, at(1)), (1, at(3)), (2, at(4))]
+    assert values(dead_letters.decode_letters(letters.read()), "last_tick.price") == [10.0]
+
+
 def test_the_dashboard_ignores_older_ticks_and_replayed_batches(spark, lake):
     batches = [
         [stored_tick(1, at(10), 11.0), stored_tick(2, at(10), 12.0, day_open=None)],

@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import defaults, schemas
 from tickloom.folders import write_parquet
 from tickloom.jobs import storage
+from tickloom.jobs.audit import audit_delivery
 from tickloom.jobs.backfill import backfill_silver
 from tickloom.jobs.catalog import register_layer
 from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.daily_mart import DailyMart
-from tickloom.jobs.publishing import publish_quotes
 from tickloom.jobs.quality import evaluate_alarm
 from tickloom.jobs.reader_group import ReaderGroup
+from tickloom.jobs.retention import LogArchive
 from tickloom.plans import named_queries
 from tickloom.session import build_session
 from tickloom.sources.layers import Lake
-from tickloom.sources.tables import empty_table
+from tickloom.sources.tables import empty_table, stream_files
 from tickloom.sources.topics import STARTING_POSITIONS, open_topic
 from tickloom.streaming.medallion import LAYERS, QUALITY_LAYERS, Medallion
+from tickloom.streaming.progress import ProgressLog
+from tickloom.streaming.routing import QuotePublisher
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -54,9 +57,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream a topic into the bronze, silver and gold layers. A restart resumes where it stopped."""
+    lake = Lake(spark, options.lake, options.format)
     Medallion(
         open_topic(spark, options.topic),
-        Lake(spark, options.lake, options.format),
+        lake,
         _thresholds(spark, options),
         starting=options.starting,
         interval=options.interval,
@@ -64,17 +68,19 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         delay_seconds=options.delay_seconds,
         validated_gold=options.validated_gold,
         chained=options.chained,
+        progress=ProgressLog(lake) if options.record_progress else None,
     ).run()
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish polled quotes as ticks, and failed polls as dead letters."""
-    publish_quotes(
-        _read(spark, options.polls, schemas.POLL),
+    """Publish new polls as ticks, and failed ones as dead letters. The lake remembers what has been published."""
+    publisher = QuotePublisher(
+        Lake(spark, options.lake),
         open_topic(spark, options.topic),
         open_topic(spark, options.dead_letter_topic, defaults.DEAD_LETTER_TOPIC),
         fixed_labels=not options.real_causes,
     )
+    publisher.start(stream_files(spark, options.polls, schemas.POLL), options.interval).awaitTermination()
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,6 +96,18 @@ def _alarm(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return evaluate_alarm(lines, lake).where("alarm_state = 'ALARM'").orderBy("period_start", ascending=False)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store whole days of a log in the lake's archive, and purge the lines that are past their retention."""
+    archive = LogArchive(Lake(spark, options.lake))
+    archive.store(_read(spark, options.log, schemas.LOG_LINE))
+    return archive.purge(options.days * defaults.DAY).orderBy("log_date")
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the messages of a topic that the layers lack or hold twice."""
+    return audit_delivery(open_topic(spark, options.topic).read(), Lake(spark, options.lake))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replay dates of bronze into silver, adding only the ticks that silver lacks."""
     backfill_silver(Lake(spark, options.lake), options.dates)
@@ -155,9 +173,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    lake, topic, limits, until, copy, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    lake, topic, pace, limits, until, copy, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="the root folder of the tables and checkpoints")
     topic.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    pace.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     limits.add_argument("--limits", help="a Parquet table of ticker and volume_threshold")
     until.add_argument("--until", type=datetime.fromisoformat, help="load only what arrived before this UTC time")
     copy.add_argument("layer", choices=LAYERS)
@@ -165,16 +184,16 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
     result.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
-    ingest = command(_ingest, topic, lake, limits)
+    ingest = command(_ingest, topic, lake, pace, limits)
     ingest.add_argument("--starting", choices=STARTING_POSITIONS, default="latest", help="used at the first start")
-    ingest.add_argument("--interval", help='such as "30 seconds"; without it the job drains the topic and ends')
     ingest.add_argument("--layers", nargs="+", choices=LAYERS + QUALITY_LAYERS, default=LAYERS)
     ingest.add_argument("--delay-seconds", type=int, default=defaults.WATERMARK_SECONDS, help="wait for late ticks")
     ingest.add_argument("--validated-gold", action="store_true", help="leave rejected ticks out of the bars")
     ingest.add_argument("--chained", action="store_true", help="stream each layer from the one before")
+    ingest.add_argument("--record-progress", action="store_true", help="keep a table of all micro-batches")
     ingest.add_argument("--format", choices=("parquet", "delta"), default="parquet")
 
-    publish = command(_publish, topic)
+    publish = command(_publish, topic, lake, pace)
     publish.add_argument("polls", help="a Parquet table of poll outcomes")
     publish.add_argument("--dead-letter-topic", required=True, help=_TOPIC_HELP)
     publish.add_argument("--real-causes", action="store_true", help="label dead letters with their own error")
@@ -183,6 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--group", required=True)
     consume.add_argument("--offsets", help="a Parquet table of position snapshots for the first run to start from")
 
+    archive = command(_archive, lake, result)
+    archive.add_argument("log", help="a Parquet table of log lines")
+    archive.add_argument("--days", type=int, default=defaults.LOG_RETENTION_SECONDS // defaults.DAY)
+
+    command(_audit, topic, lake, result)
     command(_alarm, lake, result).add_argument("--log", help="a Parquet table of log lines; by default the lake's own")
     command(_backfill, lake).add_argument("dates", nargs="+", type=date.fromisoformat)
     command(_correct, topic, lake, limits, until)

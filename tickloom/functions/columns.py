@@ -45,6 +45,16 @@ def clamped(number: Column, bound: float) -> Column:
     return F.greatest(F.lit(-bound), F.least(F.lit(bound), number))
 
 
+def word_number(number: ColumnOrName) -> Column:
+    """Which 64-bit word of a bit set stands for the integer."""
+    return F.shiftright(number, 6)
+
+
+def bit_in_word(number: ColumnOrName) -> Column:
+    """The integer's own bit within its ``word_number``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(number).bitwiseAND(63).cast("int"))
+
+
 def utf8_text(binary: ColumnOrName) -> Column:
     """Bytes as text. Invalid sequences become the replacement character."""
     return F.make_valid_utf8(as_column(binary).cast("string"))

@@ -10,7 +10,8 @@ from tickloom.sources.topics import Topic
 def publish_quotes(polls: DataFrame, tick_topic: Topic, dead_letter_topic: Topic, fixed_labels: bool = True) -> None:
     """Send each poll to exactly one topic. A failure leaves a gap in the ticks; no stale price fills it.
 
-    With ``fixed_labels=False``, dead letters carry their real cause and number of attempts.
+    With ``fixed_labels=False``, dead letters carry their real cause and number of attempts. This is for
+    one closed set of polls; ``QuotePublisher`` follows a table that grows.
     """
     tick_topic.publish(encode_ticks(quotes.normalize_quotes(polls)))
     dead_letter_topic.publish(quotes.encode_dead_letters(quotes.failed_polls(polls, fixed_labels)))

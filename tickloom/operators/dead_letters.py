@@ -91,18 +91,36 @@ def recoveries(events: DataFrame, search_seconds: int) -> DataFrame:
     )
 
 
+def _minute_coverage(ticks: DataFrame, letters: DataFrame) -> DataFrame:
+    """Per symbol and minute with a tick or a letter: whether a tick ``covered`` it, and what its letters say."""
+    marks = letters.selectExpr("ticker", "failed_at AS event_time", "failed_at", "last_time")
+    return (
+        marks.unionByName(ticks.select("ticker", "event_time"), allowMissingColumns=True)
+        .where("ticker IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("ticker", period_start("event_time", MINUTE).alias("minute"))
+        .agg(
+            F.bool_or(F.isnull("failed_at")).alias("covered"),
+            F.count("failed_at").alias("letters"),
+            F.max("failed_at").alias("last_failure"),
+            F.max("last_time").alias("last_known_time"),
+        )
+    )
+
+
+def repoll_queue(ticks: DataFrame, letters: DataFrame) -> DataFrame:
+    """The minutes to ask a vendor for again: those in which a symbol's polls failed and no tick made up for it."""
+    lost = _minute_coverage(ticks, letters).where("NOT covered")
+    return lost.selectExpr(
+        "ticker", "minute AS window_start", "letters AS letter_count", "last_failure", "last_known_time"
+    )
+
+
 def coverage_gaps(ticks: DataFrame, letters: DataFrame, longest_minutes: int = 60) -> DataFrame:
     """Stretches of minutes in which a symbol has no tick, with the number of letters that explain them.
 
     A stretch of more than ``longest_minutes`` is a market closure, not a gap.
     """
-    minutes = (
-        ticks.selectExpr("ticker", "event_time", "true AS is_tick")
-        .unionByName(letters.selectExpr("ticker", "failed_at AS event_time", "false AS is_tick"))
-        .where("ticker IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy("ticker", period_start("event_time", MINUTE).alias("minute"))
-        .agg(F.max("is_tick").alias("covered"), F.count_if(~F.col("is_tick")).alias("letters"))
-    )
+    minutes = _minute_coverage(ticks, letters)
     by_symbol = Sequences.by_time(minutes, ["ticker"], ["minute"], look_back=(longest_minutes + 1) * MINUTE)
     so_far = by_symbol.window.rowsBetween(Window.unboundedPreceding, 0)
     earlier = by_symbol.window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR, MINUTE
 from tickloom.functions.clock import MICROS, micros_between, period_start, utc_date
-from tickloom.functions.columns import is_true
+from tickloom.functions.columns import bit_in_word, is_true, word_number
 from tickloom.operators.candles import TICK_ORDER, good_ticks
 from tickloom.primitives.sequences import Sequences
 
@@ -32,9 +32,9 @@ def scorecard(history: DataFrame) -> DataFrame:
     Distinct ids are counted exactly as bits in 64-bit words, so neighbouring ids cross the shuffle as one row.
     """
     rules = faults()
-    words = history.groupBy("feed", utc_date("received_at").alias("received_date"), F.shiftright("tick_id", 6)).agg(
+    words = history.groupBy("feed", utc_date("received_at").alias("received_date"), word_number("tick_id")).agg(
         F.count("*").alias("row_count"),
-        F.bit_or(F.expr("shiftleft(1L, int(tick_id & 63))")).alias("ids"),
+        F.bit_or(bit_in_word("tick_id")).alias("ids"),
         *[F.count_if(rule).alias(name) for name, rule in rules.items()],
     )
     return words.groupBy("feed", "received_date").agg(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import schemas
 from tickloom.functions.clock import is_before
 from tickloom.functions.columns import or_zero, quotient
+from tickloom.jobs.audit import audit_delivery
 from tickloom.jobs.storage import daily_totals
 from tickloom.operators import gold, messages
 from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_topic
@@ -79,6 +80,18 @@ def gold_late_ticks_stream(spark: SparkSession, data_dir: str, output_root: str
     return table.read()
 
 
+def exactly_once_audit(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Stream the topic across a restart, then check offset by offset that no message was lost or stored twice."""
+    lake = output_lake(spark, output_root)
+    topic, log = landing_topic(lake), read_table(spark, data_dir, "tick_messages")
+    job = Medallion(topic, lake, starting="earliest", layers=["bronze", "silver", "quarantine"])
+    for _ in deliver_around(log, "broker_time", restart_at, topic.path):
+        job.run()
+    return audit_delivery(log, lake)
+
+
 def dedup_ticks_stream(
     spark: SparkSession, data_dir: str, output_root: str | None = None, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
@@ -138,11 +151,12 @@ def paced_stream_progress(
     first, last, total = log.select(or_zero(F.min(arrival)), or_zero(F.max(arrival)), F.count("*")).first()
     batch_no = quotient(arrival - first, (last - first) // batches + 1)
     job = Medallion(landing, lake, read_table(spark, data_dir, "volume_thresholds"), "earliest", interval)
-    progress, streams = ProgressLog(total), {}
+    progress, streams = ProgressLog(lake, total), {}
     try:
         for landed, _ in enumerate(deliver(log, batch_no, landing.path), start=1):
             streams = streams or job.start()
             watch_streams(streams, until=partial(progress.has_seen, streams, landed))
     finally:
         stop_streams(streams)
-    return progress.store(lake).read()
+    progress.flush()
+    return progress.table.read()

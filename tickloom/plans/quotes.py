@@ -128,8 +128,16 @@ def dead_letter_recovery_stream(spark: SparkSession, data_dir: str, output_root:
     return tracker.settled.rows()
 
 
+def _ticks_and_letters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
+    return ticks, dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
+
+
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a symbol has no valid tick, telling recorded failures from silent losses."""
-    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
-    letters = dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
-    return dead_letters.coverage_gaps(ticks, letters)
+    return dead_letters.coverage_gaps(*_ticks_and_letters(spark, data_dir))
+
+
+def dead_letter_repoll_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for reprocessing dead letters: each symbol and minute that failed polls left without a tick."""
+    return dead_letters.repoll_queue(*_ticks_and_letters(spark, data_dir))

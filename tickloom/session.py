@@ -38,6 +38,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**base, **PARQUET_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen, and take them back afterwards."""

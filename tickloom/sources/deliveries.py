@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 
 from tickloom.defaults import DAY
-from tickloom.folders import Folder, OwnFolder, staged_parts
+from tickloom.folders import Folder, staged_parts
 from tickloom.functions.clock import is_before, period_number
 
 
-def land(files: OwnFolder, landing: Folder) -> None:
-    """Make written files visible to the landing folder's readers, all at once."""
-    files.move_to(landing / f"delivery={max(landing.numbered('delivery'), default=-1) + 1}")
+def next_delivery(landing: Folder) -> Folder:
+    """Where to move written files, so that the landing folder's readers see them all at once."""
+    return landing / f"delivery={max(landing.numbered('delivery'), default=-1) + 1}"
 
 
 def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int | None = None) -> Iterator[int]:
@@ -28,7 +28,7 @@ def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int
     with staged_parts(rows, delivery_no, landing) as parts:
         for number in sorted({*parts, *range(count or 0)}):
             if number in parts:
-                land(parts[number], landing)
+                parts[number].move_to(next_delivery(landing))
             yield number
 
 

@@ -14,7 +14,7 @@ from tickloom import defaults, schemas
 from tickloom.folders import Folder, write_parquet
 from tickloom.functions.columns import or_zero
 from tickloom.primitives.sequences import Sequences
-from tickloom.sources.deliveries import land
+from tickloom.sources.deliveries import next_delivery
 from tickloom.sources.offsets import POSITION, from_positions, log_ends, with_position
 from tickloom.sources.tables import empty_table, spread_messages, stream_files
 from tickloom.sources.versioned import SnapshotTable
@@ -64,20 +64,26 @@ class FileTopic:
         """Let all cores parse this topic's messages, even while it has only a few files."""
         return spread_messages(messages, self.path)
 
-    def publish(self, outgoing: DataFrame) -> None:
-        """Add messages. A key keeps to one partition, where offsets follow the order of sending."""
+    def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
+        """Add messages, all at once. Those of a ``batch_id`` that the topic already holds are not added again."""
         folder = Folder(self.spark, self.path)
+        target = next_delivery(folder) if batch_id is None else folder / f"batch={batch_id}"
+        if not target.exists():
+            with folder.staging() as staged:
+                write_parquet(self._with_offsets(outgoing), staged.path)
+                staged.move_to(target)
+
+    def _with_offsets(self, outgoing: DataFrame) -> DataFrame:
+        """A key keeps to one partition, where offsets continue the log in the order of sending."""
         placed = outgoing.withColumns(
             {"topic": F.lit(self.name), "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))}
         )
         by_partition = Sequences.by_sample(placed, ["partition_no"], ["sent_at", "sequence_no"])
         numbered, offset = by_partition.running(place=(F.sum, F.lit(1))).table(), F.col("place") - 1
-        if folder.names():
+        if Folder(self.spark, self.path).names():
             numbered, offset = with_position(numbered, log_ends(self.read())), offset + or_zero("current_offset")
         messages = numbered.withColumns({"offset_no": offset, "broker_time": F.col("sent_at")})
-        with folder.staging() as staged:
-            write_parquet(messages.select(schemas.column_names(schemas.ENVELOPE)), staged.path)
-            land(staged, folder)
+        return messages.select(schemas.column_names(schemas.ENVELOPE))
 
 
 @dataclass(frozen=True)
@@ -105,8 +111,11 @@ class KafkaTopic:
         """Nothing to do: the connector's ``minPartitions`` option spreads the reading itself."""
         return messages
 
-    def publish(self, outgoing: DataFrame) -> None:
-        """Send messages at least once. Tasks send side by side, so readers should order by event time."""
+    def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
+        """Send messages at least once: the connector cannot tell a repeated ``batch_id`` from a new one.
+
+        Tasks send side by side, so readers should order by event time.
+        """
         to_kafka(outgoing).write.save(format="kafka", **self.connector_options(topic=self.name))
 
 

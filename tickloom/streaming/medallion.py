@@ -12,7 +12,8 @@ from tickloom.operators import messages
 from tickloom.operators.gold import Thresholds, flag_anomalies, price_bars
 from tickloom.sources.layers import Lake
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import append_to_layer, await_streams, stop_streams
+from tickloom.streaming.progress import ProgressLog
+from tickloom.streaming.runner import append_to_layer, stop_streams, watch_streams
 
 LAYERS = ("bronze", "silver", "gold")
 QUALITY_LAYERS = ("quarantine", "quality_log")
@@ -30,6 +31,7 @@ class Medallion:
     :param validated_gold: build bars only from ticks that silver accepts.
     :param exact_mean: see ``price_bars``. Changing it needs a new gold checkpoint.
     :param chained: let only bronze read the topic; silver follows bronze and gold follows silver.
+    :param progress: where ``run`` records each micro-batch.
     """
 
     topic: Topic
@@ -42,6 +44,7 @@ class Medallion:
     validated_gold: bool = False
     exact_mean: bool = True
     chained: bool = False
+    progress: ProgressLog | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.layers) - {*LAYERS, *QUALITY_LAYERS}:
@@ -50,14 +53,13 @@ class Medallion:
     def run(self) -> None:
         """Run until the topic is drained or, given an interval, until a layer stops. Raises if one fails."""
         if self.interval:
-            streams = self.start()
-            await_streams(streams, until=lambda: not all(stream.isActive for stream in streams.values()))
+            self._await(self.start())
             return
         # A layer that follows another can be drained only once that one is complete.
         waiting = self._in_order()
         while waiting:
             ready = [name for name in waiting if self._upstream(name) not in waiting]
-            await_streams(self.start(ready))
+            self._await(self.start(ready))
             waiting = [name for name in waiting if name not in ready]
 
     def start(self, layers: Sequence[str] | None = None) -> dict[str, StreamingQuery]:
@@ -72,6 +74,21 @@ class Medallion:
             raise
         return streams
 
+    def _await(self, streams: dict[str, StreamingQuery]) -> None:
+        def has_ended() -> bool:
+            stopped = [not stream.isActive for stream in streams.values()]
+            if self.progress:
+                self.progress.record(streams)
+            return any(stopped) if self.interval else all(stopped)
+
+        try:
+            watch_streams(streams, until=has_ended)
+        finally:
+            stop_streams(streams)
+            if self.progress:
+                self.progress.record(streams)
+                self.progress.flush()
+
     def _in_order(self) -> list[str]:
         return [name for name in (*LAYERS, *QUALITY_LAYERS) if name in self.layers]
 

@@ -5,54 +5,78 @@ from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.clock import instant
-from tickloom.sources.layers import Lake, Layer
+from tickloom.sources.layers import Lake
 
-_REPORTED = (
-    "layer STRING, batch_no BIGINT, started_at STRING, input_rows BIGINT, duration_millis BIGINT, "
-    "watermark STRING, state_rows BIGINT, late_rows BIGINT, backlog_rows BIGINT"
+PROGRESS = (
+    "layer STRING, batch_no BIGINT, started_at TIMESTAMP, input_rows BIGINT, duration_millis BIGINT, "
+    "watermark TIMESTAMP, state_rows BIGINT, late_rows BIGINT, backlog_rows BIGINT"
 )
 
+_BATCHES_PER_FILE = 60
+
 
 class ProgressLog:
-    """Gathers the progress reports of streams that each have ``total_rows`` to read."""
+    """Stores one row per stream and batch in ``table``. The watermark is the one that the batch began with.
+
+    The backlog is known only if each stream has a fixed number of ``total_rows`` to read.
+    """
 
-    def __init__(self, total_rows: int):
+    def __init__(self, lake: Lake, total_rows: int | None = None):
+        self.table = lake.layer("stream_progress", PROGRESS)
         self._total_rows = total_rows
         self._rows_read: Counter[str] = Counter()
         self._data_batches: Counter[str] = Counter()
-        self._batches: dict[tuple[str, int], tuple] = {}
+        self._last_batch: dict[str, int] = {}
+        self._unwritten: list[tuple] = []
 
     def record(self, streams: Mapping[str, StreamingQuery]) -> None:
         """Take in the batches that have finished since the last call."""
         for name, stream in streams.items():
-            for report in stream.recentProgress:
-                if "addBatch" not in report.durationMs or (name, report.batchId) in self._batches:
-                    continue
-                self._rows_read[name] += report.numInputRows
-                self._data_batches[name] += report.numInputRows > 0
-                self._batches[name, report.batchId] = (
-                    report.timestamp,
-                    report.numInputRows,
-                    report.durationMs["triggerExecution"],
-                    report.eventTime.get("watermark"),
-                    sum(operator.numRowsTotal for operator in report.stateOperators),
-                    sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators),
-                    self._total_rows - self._rows_read[name],
-                )
+            if self._is_new(name, stream.lastProgress):
+                for report in stream.recentProgress:
+                    if self._is_new(name, report):
+                        self._add(name, report)
+        if len(self._unwritten) >= _BATCHES_PER_FILE:
+            self.flush()
 
     def has_seen(self, streams: Mapping[str, StreamingQuery], batches: int) -> bool:
         """Record, then say whether every stream has finished that many batches with input."""
         self.record(streams)
         return all(self._data_batches[name] >= batches for name in streams)
 
-    def store(self, lake: Lake) -> Layer:
-        """Append one row per stream and batch. The watermark is the one the batch began with, null if it had none."""
-        batches = [(*batch, *figures) for batch, figures in self._batches.items()]
-        reports = lake.spark.createDataFrame(batches, _REPORTED).withColumns(
-            {"started_at": F.to_timestamp("started_at"), "watermark": F.nullif(F.to_timestamp("watermark"), instant(0))}
+    def flush(self) -> None:
+        """Write what has been recorded so far."""
+        if not self._unwritten:
+            return
+        reports = self.table.spark.createDataFrame(self._unwritten, PROGRESS.replace("TIMESTAMP", "STRING"))
+        watermark = F.nullif(F.to_timestamp("watermark"), instant(0))
+        timed = reports.withColumns({"started_at": F.to_timestamp("started_at"), "watermark": watermark})
+        self.table.append(timed.coalesce(1))
+        self._unwritten.clear()
+
+    def _is_new(self, name: str, report: StreamingQueryProgress | None) -> bool:
+        return report is not None and report.batchId > self._last_batch.get(name, -1)
+
+    def _add(self, name: str, report: StreamingQueryProgress) -> None:
+        if "addBatch" not in report.durationMs:
+            # An idle stream reports under the number of the batch that it is waiting for.
+            return
+        self._last_batch[name] = report.batchId
+        self._rows_read[name] += report.numInputRows
+        self._data_batches[name] += report.numInputRows > 0
+        self._unwritten.append(
+            (
+                name,
+                report.batchId,
+                report.timestamp,
+                report.numInputRows,
+                report.durationMs["triggerExecution"],
+                report.eventTime.get("watermark"),
+                sum(operator.numRowsTotal for operator in report.stateOperators),
+                sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators),
+                None if self._total_rows is None else self._total_rows - self._rows_read[name],
+            )
         )
-        layer = lake.layer_for("stream_progress", reports)
-        layer.append(reports.coalesce(1))
-        return layer

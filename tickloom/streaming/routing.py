@@ -1,11 +1,20 @@
-"""A stream of polls split into ticks and dead letters, remembering each symbol's last good tick."""
+"""A stream of polls split into ticks and dead letters, remembering each symbol's last good tick.
+
+The memory is a table rather than keyed stream state, because keyed state would send all polls of a
+busy symbol to one task. An older poll never replaces a newer one in it, and a failure is never given
+a tick from its future.
+"""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.operators import quotes
+from tickloom.operators.messages import encode_ticks
 from tickloom.sources.layers import Lake
+from tickloom.sources.topics import Topic
 from tickloom.sources.versioned import AppendTable, SnapshotTable
 from tickloom.streaming.runner import for_each_batch
 
@@ -15,19 +24,12 @@ DEAD_LETTER_ROW = (
 )
 
 
-class QuoteRouter:
-    """Routes each micro-batch with the batch operators, after adding one remembered good poll per symbol.
-
-    The memory is a table rather than keyed stream state, because keyed state would send all polls of
-    a busy symbol to one task. An older poll never replaces a newer one in it, and a failure is never
-    given a tick from its future.
-    """
+class _Routing(ABC):
+    """Routes each micro-batch with the batch operators, after adding one remembered good poll per symbol."""
 
-    def __init__(self, lake: Lake, fixed_labels: bool = False):
-        self.ticks = AppendTable(lake.spark, lake.path("routed_ticks"), schemas.TICK_HISTORY)
-        self.dead_letters = AppendTable(lake.spark, lake.path("routed_dead_letters"), DEAD_LETTER_ROW)
-        self.last_good = SnapshotTable(lake.spark, lake.checkpoint("routing_last_good"), schemas.POLL)
-        self._checkpoint = lake.checkpoint("routing")
+    def __init__(self, lake: Lake, name: str, fixed_labels: bool):
+        self.last_good = SnapshotTable(lake.spark, lake.checkpoint(f"{name}_last_good"), schemas.POLL)
+        self._checkpoint = lake.checkpoint(name)
         self._fixed_labels = fixed_labels
 
     def start(self, polls: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -35,7 +37,41 @@ class QuoteRouter:
 
     def route(self, polls: DataFrame, batch_no: int) -> None:
         known = polls.unionByName(self.last_good.read(batch_no - 1))
-        self.ticks.append(quotes.normalize_quotes(polls), batch_no)
-        self.dead_letters.append(quotes.to_dead_letter_rows(quotes.failed_polls(known, self._fixed_labels)), batch_no)
+        self._send(quotes.normalize_quotes(polls), quotes.failed_polls(known, self._fixed_labels), batch_no)
         self.last_good.write(quotes.latest_good_polls(known), batch_no)
         self.last_good.discard_superseded(batch_no - 1)
+
+    @abstractmethod
+    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
+        """Write both outputs of a batch. After a crash, the same batch comes again."""
+
+
+class QuoteRouter(_Routing):
+    """Appends ticks and dead letters to two typed tables."""
+
+    def __init__(self, lake: Lake, fixed_labels: bool = False):
+        super().__init__(lake, "routing", fixed_labels)
+        self.ticks = AppendTable(lake.spark, lake.path("routed_ticks"), schemas.TICK_HISTORY)
+        self.dead_letters = AppendTable(lake.spark, lake.path("routed_dead_letters"), DEAD_LETTER_ROW)
+
+    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
+        self.ticks.append(ticks, batch_no)
+        self.dead_letters.append(quotes.to_dead_letter_rows(failed), batch_no)
+
+
+class QuotePublisher(_Routing):
+    """Publishes ticks and dead letters to two topics. A failure leaves a gap in the ticks; no stale price fills it.
+
+    With ``fixed_labels=False``, dead letters carry their real cause and number of attempts.
+    """
+
+    def __init__(self, lake: Lake, tick_topic: Topic, dead_letter_topic: Topic, fixed_labels: bool = True):
+        super().__init__(lake, "publishing", fixed_labels)
+        self.tick_topic = tick_topic
+        self.dead_letter_topic = dead_letter_topic
+
+    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
+        # The stream's id is kept in its checkpoint, so a stream that starts afresh is not mistaken for a replay.
+        stream_id = ticks.sparkSession.read.schema("id STRING").json(f"{self._checkpoint}/metadata").first().id
+        self.tick_topic.publish(encode_ticks(ticks), f"{stream_id}-{batch_no}")
+        self.dead_letter_topic.publish(quotes.encode_dead_letters(failed), f"{stream_id}-{batch_no}")

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.folders import Folder
-from tickloom.session import PARQUET_SETTINGS, default_settings
+from tickloom.session import PARQUET_SETTINGS, default_settings, is_local
 from tickloom.sources.layers import Lake, Layer
 from tickloom.sources.versioned import AppendTable
 
 _POLL_SECONDS = 0.25
+_MIN_CLUSTER_PARTITIONS = 200
 
 # On a mounted disk a plain rename is atomic and Hadoop keeps a checksum for every file. Spark's defaults
 # would start a process for each rename and write a second checksum.
@@ -75,14 +76,6 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(step), checkpoint, interval)
 
 
-def await_streams(streams: Mapping[str, StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
-    """Watch the streams, and leave none running afterwards, whatever ends the wait."""
-    try:
-        watch_streams(streams, until)
-    finally:
-        stop_streams(streams)
-
-
 def watch_streams(streams: Mapping[str, StreamingQuery], until: Callable[[], bool]) -> None:
     """Wait until all streams have ended or ``until`` holds. Raises as soon as one fails."""
     while True:
@@ -106,8 +99,7 @@ def stop_streams(streams: Mapping[str, StreamingQuery]) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     settings = {
         **PARQUET_SETTINGS,
-        # A checkpoint fixes the number of state partitions for good, and each costs a commit per batch.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
         # Without this, all rows of one key travel to one task before their sessions are merged.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
@@ -116,3 +108,12 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with default_settings(spark, settings):
         return paced.start(checkpointLocation=checkpoint)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, since each costs a commit per batch.
+
+    A checkpoint fixes the number for good, so a cluster that may still be gaining executors gets a floor.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
