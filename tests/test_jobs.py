@@ -20,7 +20,7 @@ from tickloom.jobs.quality import validate_into_silver
 from tickloom.jobs.retention import LogArchive
 from tickloom.operators import messages
 from tickloom.plans import tables
-from tickloom.plans.sql import duckdb_sql
+from tickloom.plans.definitions import duckdb_sql
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopic

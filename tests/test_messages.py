@@ -13,6 +13,7 @@ from tests.samples import START, at, frame, message, messages_of, stored_tick, t
 from tickloom import schemas
 from tickloom.functions.clock import instant
 from tickloom.operators import messages
+from tickloom.operators.topic_audit import schema_drift
 from tickloom.plans.quotes import republish_tick_history
 from tickloom.sources.tables import read_table
 
@@ -34,6 +35,9 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
         tick_json(price="1.5"): ("AAA", None, 1),
         tick_json(price=math.nan): ("AAA", math.nan, 1),
         tick_json(price="Infinity"): ("AAA", math.inf, 1),
+        tick_json(price={"bid": [1, {}]}): ("AAA", None, 1),
+        tick_json(price=""): ("AAA", None, 1),
+        tick_json(volume="5"): ("AAA", 10.0, None),
         tick_json(volume=2.0): ("AAA", 10.0, None),
         tick_json(volume=2**31): ("AAA", 10.0, None),
         tick_json(volume=2**31 - 1): ("AAA", 10.0, 2**31 - 1),
@@ -48,6 +52,12 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
     assert_parsed(spark, expected, "ticker", "price", "volume")
 
 
+def test_the_last_value_of_a_repeated_name_counts(spark):
+    assert_parsed(spark, {'{"price": 1.5, "price": 3.5}': (3.5,)}, "price")
+    drift = schema_drift(messages_of(spark, '{"price": 1.5, "price": "3.5"}'))
+    assert_same_rows(drift, [(START.date(), "price", "string", 1, True)])
+
+
 def test_times_honour_their_offset_and_dates_stay_as_written(spark):
     expected = {
         "2024-01-02T09:30:00.000001": (datetime(2024, 1, 2, 9, 30, 0, 1), date(2024, 1, 2)),

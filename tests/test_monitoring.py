@@ -6,7 +6,7 @@ from tickloom import schemas
 from tickloom.jobs.quality import evaluate_alarm
 from tickloom.operators import consumers, logs
 from tickloom.plans import readers
-from tickloom.plans.sql import duckdb_sql
+from tickloom.plans.definitions import duckdb_sql
 from tickloom.primitives.joins import BROADCAST_ROWS_SETTING
 
 

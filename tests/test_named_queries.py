@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.samples import write_tables
 from tickloom.plans import named_queries
-from tickloom.plans.sql import duckdb_sql, statement_names
+from tickloom.plans.definitions import duckdb_sql, statement_names
 from tickloom.primitives.cuts import SEGMENT_ROWS_SETTING
 
 # The awkward feed is cut into tiny segments, so that all its keys are handled as hot keys are.

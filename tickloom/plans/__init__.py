@@ -12,7 +12,7 @@ from tickloom.plans import analytics, ingestion, learning, quality, quotes, read
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package's query modules, by name."""
+    """Every public function of the query packages, by name."""
     return {
         name: function
         for module in (ingestion, topic, quotes, readers, quality, tables, analytics, learning)

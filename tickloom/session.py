@@ -35,7 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
-    return builder.config(map={**base, **PARQUET_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**base, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
