@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, records, rows, values
-from tests.samples import at, frame, land_file, message, tick_json
+from tests.samples import at, frame, land_file, message, messages_of, tick_json
 from tickloom import schemas
 from tickloom.operators import messages
 from tickloom.plans import ingestion
@@ -77,12 +77,21 @@ def test_validated_gold_leaves_rejected_ticks_out(feed, lake):
     assert rows(lake.gold.read().select("avg_price", "total_volume", "anomaly_reason")) == [(10.0, 1, "1")]
 
 
-def test_the_latest_position_is_settled_once(feed, lake):
+@pytest.mark.parametrize("restarting", ["latest", "earliest"])
+@pytest.mark.parametrize("starting, expected", [("latest", [2]), ("earliest", [0, 1, 2])])
+def test_the_starting_position_is_settled_once(feed, lake, starting, restarting, expected):
     feed.send(tick_json(), tick_json())
-    Medallion(feed.topic, lake, layers=["bronze"]).run()
+    Medallion(feed.topic, lake, starting=starting, layers=["bronze"]).run()
     feed.send(tick_json())
-    Medallion(feed.topic, lake, layers=["bronze"]).run()
-    assert values(lake.bronze.read(), "offset_no") == [2]
+    Medallion(feed.topic, lake, starting=restarting, layers=["bronze"]).run()
+    assert values(lake.bronze.read(), "offset_no") == expected
+
+
+def test_a_stream_does_not_hide_the_rows_of_earlier_batch_writes(spark, feed, lake):
+    lake.bronze.append(messages.to_bronze(messages_of(spark, tick_json())))
+    with pytest.raises(FileExistsError, match="batch"):
+        Medallion(feed.topic, lake).run()
+    assert lake.bronze.read().count() == 1
 
 
 def test_one_failing_layer_ends_the_whole_job(spark, feed, lake):

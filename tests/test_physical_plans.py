@@ -26,7 +26,7 @@ ORDERED_QUERIES = [
     quotes.poll_outage_runs,
     readers.consumer_stalls,
     topic.anomaly_episodes,
-    topic.tick_lateness_profile,
+    topic.bar_closing_delay,
 ]
 
 
@@ -78,6 +78,12 @@ def test_ordered_work_is_split_by_segment_and_stays_in_the_jvm(spark, awkward_di
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
 
 
+def test_lateness_is_judged_without_sorting_the_ticks(spark, awkward_dir, plan_of):
+    plan = plan_of(topic.tick_lateness_profile(spark, awkward_dir))
+    assert "BroadcastHashJoin" in plan and "partial_count" in plan
+    assert not re.search("Sort|Window|CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -16,7 +16,7 @@ from tickloom.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topi
 
 def test_a_key_keeps_its_partition_and_order_over_several_publishes(spark, tmp_path, tiny_segments):
     topic = FileTopic(spark, str(tmp_path / "topic"))
-    for seconds in (range(19, -1, -1), range(20, 30)):
+    for seconds in (range(19, -1, -1), range(20, 21), range(0), range(21, 30)):
         ticks = [stored_tick(second, at(second), ticker="ABCAA"[second % 5]) for second in seconds]
         topic.publish(messages.encode_ticks(frame(spark, schemas.TICK_HISTORY, ticks)))
     log = rows(topic.read().select("partition_no", "offset_no", "broker_time", "msg_key"))

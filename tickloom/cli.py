@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -178,7 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", required=True, help=_TOPIC_HELP)
     pace.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     limits.add_argument("--limits", help="a Parquet table of ticker and volume_threshold")
-    until.add_argument("--until", type=datetime.fromisoformat, help="load only what arrived before this UTC time")
+    until.add_argument(
+        "--until",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC) - timedelta(minutes=10),
+        help="a UTC time up to which the source is complete; by default ten minutes ago",
+    )
     copy.add_argument("layer", choices=LAYERS)
     copy.add_argument("target", help="a folder that does not exist yet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")

@@ -35,7 +35,9 @@ def load_increment(
         return
     arrived = source.where(is_before(arrival, end))
     if start is None:
-        table.write(summarize(arrived), end)
-        return
-    changes = materialize(summarize(arrived.where(~is_before(arrival, start))))
-    table.write(merge(table.read().where(on_dates(dates_in(changes))), changes), end)
+        rows = summarize(arrived)
+    else:
+        changes = materialize(summarize(arrived.where(~is_before(arrival, start))))
+        rows = merge(table.read().where(on_dates(dates_in(changes))), changes)
+    # Straight after an aggregate, every task would leave a small file in every date.
+    table.write(rows.hint("rebalance", "trade_date"), end)

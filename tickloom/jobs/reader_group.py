@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.consumers import saved_positions
 from tickloom.operators.messages import decode_messages
-from tickloom.schemas import DECODED_MESSAGE, PARTITION, column_names
+from tickloom.schemas import DECODED_MESSAGE, column_names
 from tickloom.sources.layers import Lake
-from tickloom.sources.offsets import POSITION, from_positions, log_ends
+from tickloom.sources.offsets import POSITION, advanced, from_positions
 from tickloom.sources.versioned import AppendTable, SnapshotTable
 
 
@@ -29,6 +29,5 @@ class ReaderGroup:
         start = self.positions.read() if run_no else saved_positions(snapshots, self.group_id)
         self.decoded.append(decode_messages(from_positions(messages, start)), run_no)
         stored = self.decoded.read().where(F.col("version_no") == run_no).select(column_names(DECODED_MESSAGE))
-        reached = log_ends(stored).unionByName(start).groupBy(*PARTITION)
-        self.positions.write(reached.agg(F.max("current_offset").alias("current_offset")), run_no)
+        self.positions.write(advanced(start, stored), run_no)
         return stored

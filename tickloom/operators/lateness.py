@@ -13,7 +13,7 @@ from tickloom.operators.messages import timed_ticks, with_text
 from tickloom.primitives.joins import broadcast_if_small
 from tickloom.primitives.sequences import Sequences
 from tickloom.schemas import MESSAGE_ID, PARTITION
-from tickloom.workspace import cached, materialize
+from tickloom.workspace import materialize
 
 CANDIDATE_DELAYS = (0, 30, 120, 300, 900, 3600)
 
@@ -27,10 +27,10 @@ def lateness_profile(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELA
     one row per minute, so the ticks themselves are never put in order.
     """
     delays = sorted(set(delays))
-    with cached(timed_ticks(messages).select(*_ARRIVAL, "ticker", "event_time")) as ticks:
-        closers = broadcast_if_small(materialize(_minute_closers(ticks, delays)))
-        judged = ticks.withColumn("window_start", period_start("event_time", BAR_SECONDS)).join(closers, "window_start")
-        return materialize(_losses(judged, delays))
+    ticks = materialize(timed_ticks(messages).select(*_ARRIVAL, "ticker", "event_time"))
+    closers = broadcast_if_small(materialize(_minute_closers(ticks, delays)))
+    in_minutes = ticks.withColumn("window_start", period_start("event_time", BAR_SECONDS))
+    return _losses(in_minutes.join(closers, "window_start"), delays)
 
 
 def closing_delays(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:

@@ -14,9 +14,18 @@ from tickloom.folders import Folder, staged_parts
 from tickloom.functions.clock import is_before, period_number
 
 
+def last_delivery(landing: Folder) -> Folder:
+    """The newest delivery's folder, which does not exist if there has been none."""
+    return landing / f"delivery={_last_number(landing)}"
+
+
 def next_delivery(landing: Folder) -> Folder:
     """Where to move written files, so that the landing folder's readers see them all at once."""
-    return landing / f"delivery={max(landing.numbered('delivery'), default=-1) + 1}"
+    return landing / f"delivery={_last_number(landing) + 1}"
+
+
+def _last_number(landing: Folder) -> int:
+    return max(landing.numbered("delivery"), default=-1)
 
 
 def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int | None = None) -> Iterator[int]:

@@ -14,6 +14,12 @@ def log_ends(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("offset_no") + 1).alias("current_offset"))
 
 
+def advanced(positions: DataFrame, messages: DataFrame) -> DataFrame:
+    """The positions after reading the messages. They stay as they are in partitions that had none."""
+    both = log_ends(messages).unionByName(positions)
+    return both.groupBy(*PARTITION).agg(F.max("current_offset").alias("current_offset"))
+
+
 def with_position(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Add the ``current_offset`` of each message's partition; null where there is none."""
     return messages.join(broadcast_if_small(positions.select(*PARTITION, "current_offset")), PARTITION, "left")

@@ -4,7 +4,7 @@ Both yield ``schemas.ENVELOPE`` rows and both publish the outgoing messages of `
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +14,25 @@ from tickloom import defaults, schemas
 from tickloom.folders import Folder, write_parquet
 from tickloom.functions.columns import or_zero
 from tickloom.primitives.sequences import Sequences
-from tickloom.sources.deliveries import next_delivery
-from tickloom.sources.offsets import POSITION, from_positions, log_ends, with_position
+from tickloom.sources.deliveries import last_delivery, next_delivery
+from tickloom.sources.offsets import POSITION, advanced, from_positions, log_ends, with_position
 from tickloom.sources.tables import empty_table, spread_messages, stream_files
-from tickloom.sources.versioned import SnapshotTable
 
 STARTING_POSITIONS = ("earliest", "latest")
 
+# Where a delivery notes the offsets at which it began. Readers of the topic skip such hidden folders.
+_STARTS = "_log/starts"
+
 
 def _check_starting(starting: str) -> None:
     if starting not in STARTING_POSITIONS:
         raise ValueError(f"starting must be one of {STARTING_POSITIONS}, not {starting!r}")
 
 
+def _read_positions(folder: Folder) -> DataFrame:
+    return folder.spark.read.schema(POSITION).parquet(folder.path)
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """Messages stored as Parquet: an archived topic, or a landing folder that one publisher adds to."""
@@ -38,50 +44,75 @@ class FileTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
+        if not self._folder.exists():
             return empty_table(self.spark, schemas.ENVELOPE)
         return self.spark.read.schema(schemas.ENVELOPE).option("recursiveFileLookup", True).parquet(self.path)
 
     def subscribe(self, starting: str = "earliest", checkpoint: str | None = None) -> DataFrame:
         """Stream the topic.
 
-        ``latest`` skips what each partition holds at the first start. That position is saved under
-        ``checkpoint``, so a restart does not skip what arrived while the reader was stopped.
+        ``latest`` skips what each partition holds at the first start. The first start's choice is saved
+        under ``checkpoint``, so no restart skips what arrived while the reader was stopped.
         """
         _check_starting(starting)
-        if not (folder := Folder(self.spark, self.path)).exists():
-            folder.make()
+        if starting == "latest" and checkpoint is None:
+            raise ValueError("Starting at the latest position needs a checkpoint folder to remember it in.")
+        if not self._folder.exists():
+            self._folder.make()
         messages = stream_files(self.spark, self.path, schemas.ENVELOPE, self.files_per_batch)
-        if starting == "earliest":
-            return messages
         if checkpoint is None:
-            raise ValueError("Starting at the latest position needs a checkpoint folder to remember it in.")
-        start = SnapshotTable(self.spark, checkpoint, POSITION)
-        start.write(log_ends(self.read()), version_no=0)
-        return from_positions(messages, start.read())
+            return messages
+        saved = self._settled_start(starting, Folder(self.spark, checkpoint))
+        return from_positions(messages, _read_positions(saved)) if saved.names() else messages
 
     def spread(self, messages: DataFrame) -> DataFrame:
         """Let all cores parse this topic's messages, even while it has only a few files."""
         return spread_messages(messages, self.path)
 
     def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
-        """Add messages, all at once. Those of a ``batch_id`` that the topic already holds are not added again."""
-        folder = Folder(self.spark, self.path)
-        target = next_delivery(folder) if batch_id is None else folder / f"batch={batch_id}"
-        if not target.exists():
-            with folder.staging() as staged:
-                write_parquet(self._with_offsets(outgoing), staged.path)
-                staged.move_to(target)
-
-    def _with_offsets(self, outgoing: DataFrame) -> DataFrame:
-        """A key keeps to one partition, where offsets continue the log in the order of sending."""
+        """Add messages, all at once. Publishing the last ``batch_id`` again adds nothing."""
+        last = last_delivery(self._folder)
+        if batch_id and (last / f"_batch-{batch_id}").exists():
+            return
+        with self._folder.staging() as staged:
+            starts = None
+            if self._folder.names():
+                write_parquet(self._log_ends(last), (staged / _STARTS).path)
+                starts = _read_positions(staged / _STARTS)
+            write_parquet(self._with_offsets(outgoing, starts), staged.path)
+            if batch_id:
+                (staged / f"_batch-{batch_id}").make()
+            staged.move_to(next_delivery(self._folder))
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _settled_start(self, starting: str, checkpoint: Folder) -> Folder:
+        """The folder of the positions that the first start chose. It is empty for ``earliest``."""
+        saved = checkpoint / "positions"
+        if not saved.exists():
+            with checkpoint.staging() as staged:
+                if starting == "latest":
+                    write_parquet(log_ends(self.read()), staged.path)
+                staged.move_to(saved)
+        return saved
+
+    def _log_ends(self, last: Folder) -> DataFrame:
+        """Where each partition ends. If the last delivery noted where it began, no earlier one is read."""
+        if not (last / _STARTS).exists():
+            return log_ends(self.read())
+        return advanced(_read_positions(last / _STARTS), replace(self, path=last.path).read())
+
+    def _with_offsets(self, outgoing: DataFrame, starts: DataFrame | None) -> DataFrame:
+        """A key keeps to one partition, where offsets continue from ``starts`` in the order of sending."""
         placed = outgoing.withColumns(
             {"topic": F.lit(self.name), "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))}
         )
         by_partition = Sequences.by_sample(placed, ["partition_no"], ["sent_at", "sequence_no"])
         numbered, offset = by_partition.running(place=(F.sum, F.lit(1))).table(), F.col("place") - 1
-        if Folder(self.spark, self.path).names():
-            numbered, offset = with_position(numbered, log_ends(self.read())), offset + or_zero("current_offset")
+        if starts is not None:
+            numbered, offset = with_position(numbered, starts), offset + or_zero("current_offset")
         messages = numbered.withColumns({"offset_no": offset, "broker_time": F.col("sent_at")})
         return messages.select(schemas.column_names(schemas.ENVELOPE))
 

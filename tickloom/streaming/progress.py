@@ -29,16 +29,17 @@ class ProgressLog:
         self._total_rows = total_rows
         self._rows_read: Counter[str] = Counter()
         self._data_batches: Counter[str] = Counter()
-        self._last_batch: dict[str, int] = {}
+        self._seen_until: dict[str, str] = {}
         self._unwritten: list[tuple] = []
 
     def record(self, streams: Mapping[str, StreamingQuery]) -> None:
         """Take in the batches that have finished since the last call."""
         for name, stream in streams.items():
-            if self._is_new(name, stream.lastProgress):
-                for report in stream.recentProgress:
-                    if self._is_new(name, report):
-                        self._add(name, report)
+            for report in self._new_reports(name, stream):
+                self._seen_until[name] = report.timestamp
+                # An idle stream reports too, but writes no batch.
+                if "addBatch" in report.durationMs:
+                    self._add(name, report)
         if len(self._unwritten) >= _BATCHES_PER_FILE:
             self.flush()
 
@@ -57,14 +58,13 @@ class ProgressLog:
         self.table.append(timed.coalesce(1))
         self._unwritten.clear()
 
-    def _is_new(self, name: str, report: StreamingQueryProgress | None) -> bool:
-        return report is not None and report.batchId > self._last_batch.get(name, -1)
+    def _new_reports(self, name: str, stream: StreamingQuery) -> list[StreamingQueryProgress]:
+        seen_until, latest = self._seen_until.get(name, ""), stream.lastProgress
+        if latest is None or latest.timestamp == seen_until:
+            return []
+        return [report for report in stream.recentProgress if report.timestamp > seen_until]
 
     def _add(self, name: str, report: StreamingQueryProgress) -> None:
-        if "addBatch" not in report.durationMs:
-            # An idle stream reports under the number of the batch that it is waiting for.
-            return
-        self._last_batch[name] = report.batchId
         self._rows_read[name] += report.numInputRows
         self._data_batches[name] += report.numInputRows > 0
         self._unwritten.append(

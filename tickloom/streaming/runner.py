@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.folders import Folder
 from tickloom.session import PARQUET_SETTINGS, default_settings, is_local
-from tickloom.sources.layers import Lake, Layer
+from tickloom.sources.layers import Lake, Layer, is_streamed
 from tickloom.sources.versioned import AppendTable
 
 _POLL_SECONDS = 0.25
@@ -39,6 +39,9 @@ class StreamFailure(RuntimeError):
 
 def append_to_layer(rows: DataFrame, layer: Layer, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a layer, each row exactly once."""
+    folder = Folder(layer.spark, layer.path)
+    if layer.format == "parquet" and not is_streamed(folder) and folder.names():
+        raise FileExistsError(f"{layer.path} holds rows from batch writes, which a stream's log would hide.")
     writer = rows.writeStream.format(layer.format).options(path=layer.path, mergeSchema=True)
     if layer.partition_by:
         writer = writer.partitionBy(*layer.partition_by)
