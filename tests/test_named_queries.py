@@ -1,6 +1,7 @@
 """Every named query with an exact result against its plain SQL definition, on three kinds of input."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -50,7 +51,10 @@ def test_result_matches_definition(results: dict[tuple, Future], feeds, name, fe
     assert_same_rows(actual, expected)
 
 
-def test_every_definition_belongs_to_a_documented_query():
-    queries = named_queries()
-    assert set(statement_names()) <= set(queries)
-    assert all(query.__doc__ for query in queries.values())
+def test_every_definition_belongs_to_a_query():
+    assert set(statement_names()) <= set(named_queries())
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in named_queries().items() if not query.__doc__ or f"`{name}`" not in catalogue] == []

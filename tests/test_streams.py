@@ -13,7 +13,7 @@ from tickloom.streaming.dedup import TickDeduplicator
 from tickloom.streaming.latest_prices import LatestPrices
 from tickloom.streaming.recovery import RecoveryTracker
 from tickloom.streaming.routing import QuotePublisher, QuoteRouter
-from tickloom.streaming.runner import drain_into
+from tickloom.streaming.runner import drain_into, for_each_batch
 
 
 def arrive(spark, folder, schema: str, new_rows: list):
@@ -119,3 +119,14 @@ def test_an_alarm_is_emitted_once(spark, lake, tmp_path):
         log = arrive(spark, tmp_path / "log", schemas.LOG_LINE, lines)
         states = drain_into(lake, "alarms", logs.watched_alarm_states(log))
     assert rows(states) == [(at(0), at(300), 1, 1, "ALARM")]
+
+
+def test_a_streams_broadcasts_may_wait_for_other_streams(spark, lake, tmp_path):
+    timeouts = []
+
+    def note_timeout(batch, batch_no):
+        timeouts.append(batch.sparkSession.conf.get("spark.sql.broadcastTimeout"))
+
+    polls = arrive(spark, tmp_path / "polls", schemas.POLL, [poll(1, 10.0)])
+    for_each_batch(polls, note_timeout, lake.checkpoint("probe")).awaitTermination()
+    assert timeouts == ["-1"]

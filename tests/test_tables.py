@@ -12,7 +12,8 @@ from tests.samples import at, frame
 from tickloom.folders import Folder
 from tickloom.functions.clock import instant
 from tickloom.plans.common import output_lake
-from tickloom.session import default_settings
+from tickloom.plans.ingestion import bronze_ingest_stream
+from tickloom.session import default_settings, side_by_side
 from tickloom.sources.versioned import AppendTable, SnapshotTable
 from tickloom.workspace import materialize, shared_root
 
@@ -78,6 +79,12 @@ def test_folders_that_hold_something_are_not_taken_over(spark, tmp_path):
         Folder(spark, str(tmp_path)).new_child("kept")
 
 
+def test_a_missing_input_table_is_an_error_rather_than_an_empty_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="tick_messages"):
+        bronze_ingest_stream(spark, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     assert values(stored, "id") == [0, 1, 2, 3, 4]
@@ -98,3 +105,10 @@ def test_default_settings_yield_to_the_user_and_do_not_linger(spark):
     with default_settings(session, {"chosen": "default", "open": "default"}):
         assert (session.conf.get("chosen"), session.conf.get("open")) == ("by the user", "default")
     assert (session.conf.get("chosen"), session.conf.get("open", None)) == ("by the user", None)
+
+
+def test_a_failure_among_side_by_side_steps_is_raised_once_all_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]

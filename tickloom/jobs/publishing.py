@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators import quotes
 from tickloom.operators.messages import encode_ticks
+from tickloom.session import side_by_side
 from tickloom.sources.topics import Topic
 
 
@@ -13,5 +14,6 @@ def publish_quotes(polls: DataFrame, tick_topic: Topic, dead_letter_topic: Topic
     With ``fixed_labels=False``, dead letters carry their real cause and number of attempts. This is for
     one closed set of polls; ``QuotePublisher`` follows a table that grows.
     """
-    tick_topic.publish(encode_ticks(quotes.normalize_quotes(polls)))
-    dead_letter_topic.publish(quotes.encode_dead_letters(quotes.failed_polls(polls, fixed_labels)))
+    ticks = encode_ticks(quotes.normalize_quotes(polls))
+    letters = quotes.encode_dead_letters(quotes.failed_polls(polls, fixed_labels))
+    side_by_side(polls.sparkSession, lambda: tick_topic.publish(ticks), lambda: dead_letter_topic.publish(letters))

@@ -1,9 +1,8 @@
 """Tiers of symbols that behave alike, so that alert settings can be chosen per tier."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import log_basis_points
 from tickloom.operators.candles import with_returns
 from tickloom.primitives.medians import exact_median
+from tickloom.session import side_by_side
 from tickloom.workspace import materialize
 
 LEVELS = ("volume_level", "move_level", "tick_level")
@@ -54,11 +54,7 @@ def assign_tiers(levels: DataFrame, tiers: int = 4, starts: int = 5) -> DataFram
     if not scaled:
         return levels.withColumn("tier", F.lit(0))
     points = levels.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    @inheritable_thread_target(levels.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=tiers, seed=seed, maxIter=300, predictionCol="tier").fit(points)
-
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    estimators = [KMeans(k=tiers, seed=seed, maxIter=300, predictionCol="tier") for seed in range(starts)]
+    fits = side_by_side(levels.sparkSession, *[partial(estimator.fit, points) for estimator in estimators])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

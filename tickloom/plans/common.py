@@ -32,13 +32,23 @@ def landing_topic(lake: Lake) -> FileTopic:
     return FileTopic(lake.spark, landing_folder(lake))
 
 
-def stored_topic(spark: SparkSession, data_dir: str) -> FileTopic:
-    return FileTopic(spark, table_path(data_dir, "tick_messages"))
+def stored_topic(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> FileTopic:
+    path = table_path(data_dir, table)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is no input table at {path}")
+    return FileTopic(spark, path)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tick messages, on all cores."""
-    return stored_topic(spark, data_dir).spread(read_table(spark, data_dir, "tick_messages"))
+def messages_to_parse(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
+    """A stored topic's messages, on all cores."""
+    topic = stored_topic(spark, data_dir, table)
+    return topic.spread(topic.read())
+
+
+def stream_to_parse(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
+    """A stored topic's messages as a stream that arrives at once, on all cores."""
+    topic = stored_topic(spark, data_dir, table)
+    return topic.spread(topic.subscribe())
 
 
 def topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from tickloom import schemas
 from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.operators import dead_letters, messages, quotes
-from tickloom.plans.common import landing_folder, messages_to_parse, output_lake, stored_topic
+from tickloom.plans.common import landing_folder, messages_to_parse, output_lake, stream_to_parse
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import Lake
-from tickloom.sources.tables import read_table, stream_files, stream_table
+from tickloom.sources.tables import read_table, stream_files
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.recovery import RecoveryTracker
@@ -108,7 +108,7 @@ def poll_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the decoded dead letters for investigation, and sum them up by day, symbol and cause."""
-    letters = dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
+    letters = dead_letters.decode_letters(messages_to_parse(spark, data_dir, "dead_letter_messages"))
     table = output_lake(spark, output_root).layer_for("dead_letters", letters, ("broker_date",))
     table.append(letters)
     return dead_letters.triage(table.read())
@@ -116,15 +116,15 @@ def dead_letter_triage(spark: SparkSession, data_dir: str, output_root: str | No
 
 def outage_sessions_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The dead-letter stream grouped into outages per symbol, each reported once it is over."""
-    letters = dead_letters.placed_letters(stream_table(spark, data_dir, "dead_letter_messages"))
+    letters = dead_letters.placed_letters(stream_to_parse(spark, data_dir, "dead_letter_messages"))
     return drain_into(output_lake(spark, output_root), "outages", dead_letters.outage_sessions(letters))
 
 
 def dead_letter_recovery_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The dead-letter stream matched with the tick stream: did each failed symbol return within five minutes?"""
     tracker = RecoveryTracker(output_lake(spark, output_root))
-    letters, ticks = stream_table(spark, data_dir, "dead_letter_messages"), stored_topic(spark, data_dir)
-    tracker.start(letters, ticks.spread(ticks.subscribe())).awaitTermination()
+    letters, ticks = stream_to_parse(spark, data_dir, "dead_letter_messages"), stream_to_parse(spark, data_dir)
+    tracker.start(letters, ticks).awaitTermination()
     return tracker.settled.rows()
 
 

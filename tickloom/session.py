@@ -3,11 +3,16 @@
 No result depends on the session's time zone or ANSI mode, so any session can be passed in.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 PARQUET_SETTINGS = {
     # Spark's default, INT96, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -53,3 +58,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit independent jobs together, so that one fills the cores which another leaves idle.
+
+    All steps have ended when this returns or raises. They share the session, so the settings for their
+    writes are held until the last is done.
+    """
+    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

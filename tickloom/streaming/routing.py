@@ -6,6 +6,7 @@ a tick from its future.
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import schemas
 from tickloom.operators import quotes
 from tickloom.operators.messages import encode_ticks
+from tickloom.session import side_by_side
 from tickloom.sources.layers import Lake
 from tickloom.sources.topics import Topic
 from tickloom.sources.versioned import AppendTable, SnapshotTable
@@ -37,13 +39,22 @@ class _Routing(ABC):
 
     def route(self, polls: DataFrame, batch_no: int) -> None:
         known = polls.unionByName(self.last_good.read(batch_no - 1))
-        self._send(quotes.normalize_quotes(polls), quotes.failed_polls(known, self._fixed_labels), batch_no)
-        self.last_good.write(quotes.latest_good_polls(known), batch_no)
+        ticks, failed = quotes.normalize_quotes(polls), quotes.failed_polls(known, self._fixed_labels)
+        side_by_side(
+            polls.sparkSession,
+            lambda: self._send_ticks(ticks, batch_no),
+            lambda: self._send_failures(failed, batch_no),
+            lambda: self.last_good.write(quotes.latest_good_polls(known), batch_no),
+        )
         self.last_good.discard_superseded(batch_no - 1)
 
     @abstractmethod
-    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
-        """Write both outputs of a batch. After a crash, the same batch comes again."""
+    def _send_ticks(self, ticks: DataFrame, batch_no: int) -> None:
+        """Write a batch's good polls. After a crash, the same batch comes again."""
+
+    @abstractmethod
+    def _send_failures(self, failed: DataFrame, batch_no: int) -> None:
+        """Write a batch's failed polls, likewise."""
 
 
 class QuoteRouter(_Routing):
@@ -54,8 +65,10 @@ class QuoteRouter(_Routing):
         self.ticks = AppendTable(lake.spark, lake.path("routed_ticks"), schemas.TICK_HISTORY)
         self.dead_letters = AppendTable(lake.spark, lake.path("routed_dead_letters"), DEAD_LETTER_ROW)
 
-    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
+    def _send_ticks(self, ticks: DataFrame, batch_no: int) -> None:
         self.ticks.append(ticks, batch_no)
+
+    def _send_failures(self, failed: DataFrame, batch_no: int) -> None:
         self.dead_letters.append(quotes.to_dead_letter_rows(failed), batch_no)
 
 
@@ -70,8 +83,13 @@ class QuotePublisher(_Routing):
         self.tick_topic = tick_topic
         self.dead_letter_topic = dead_letter_topic
 
-    def _send(self, ticks: DataFrame, failed: DataFrame, batch_no: int) -> None:
-        # The stream's id is kept in its checkpoint, so a stream that starts afresh is not mistaken for a replay.
-        stream_id = ticks.sparkSession.read.schema("id STRING").json(f"{self._checkpoint}/metadata").first().id
-        self.tick_topic.publish(encode_ticks(ticks), f"{stream_id}-{batch_no}")
-        self.dead_letter_topic.publish(quotes.encode_dead_letters(failed), f"{stream_id}-{batch_no}")
+    def _send_ticks(self, ticks: DataFrame, batch_no: int) -> None:
+        self.tick_topic.publish(encode_ticks(ticks), f"{self._stream_id}-{batch_no}")
+
+    def _send_failures(self, failed: DataFrame, batch_no: int) -> None:
+        self.dead_letter_topic.publish(quotes.encode_dead_letters(failed), f"{self._stream_id}-{batch_no}")
+
+    @cached_property
+    def _stream_id(self) -> str:
+        """The id in the stream's checkpoint, which keeps a stream that starts afresh from being taken for a replay."""
+        return self.last_good.spark.read.schema("id STRING").json(f"{self._checkpoint}/metadata").first().id

@@ -103,6 +103,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
     settings = {
         **PARQUET_SETTINGS,
         "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
+        # One stream's broadcast may queue behind another stream's batch, which in a backfill can take hours.
+        "spark.sql.broadcastTimeout": "-1",
         # Without this, all rows of one key travel to one task before their sessions are merged.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
