@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import ALARM_SECONDS, FAILURE_MARKER, MAX_ATTEMPTS, WATERMARK_SECONDS
 from tickloom.functions.clock import period_number, utc_date
 from tickloom.primitives.sequences import Sequences
+from tickloom.workspace import materialize
 
 # "<date> <time> - <LEVEL> - <ticker>: attempt <n> of 3 failed (<cause>)"
 _FAILED_CALL = (
@@ -70,11 +71,9 @@ def watched_alarm_states(
 
 def incidents(logs: DataFrame, marker: str = FAILURE_MARKER, period_seconds: int = ALARM_SECONDS) -> DataFrame:
     """Runs of adjacent periods with failures, so that an incident is notified once rather than per period."""
-    failures = (
-        failure_metric(logs, marker)
-        .groupBy(period_number("metric_time", period_seconds).alias("period_no"), "log_stream")
-        .agg(F.sum("value").alias("failures"))
-    )
+    lines = logs.groupBy(period_number("log_time", period_seconds).alias("period_no"), "log_stream")
+    counts = materialize(lines.agg(F.count_if(F.col("message").contains(marker)).alias("failures")))
+    failures = counts.where("failures > 0")
     periods = failures.groupBy("period_no").agg(F.sum("failures").alias("failures"))
     runs = Sequences.by_number(periods, [], ["period_no"]).runs(
         track=["period_no"],
@@ -83,7 +82,7 @@ def incidents(logs: DataFrame, marker: str = FAILURE_MARKER, period_seconds: int
     )
     first, last = F.col("first_period_no"), F.col("last_period_no")
     members = runs.withColumn("period_no", F.explode(F.sequence(first, last))).join(failures, "period_no")
-    latest_period = logs.select(F.max(period_number("log_time", period_seconds))).scalar()
+    latest_period = counts.select(F.max("period_no")).scalar()
     return (
         members.groupBy(first, last, "row_count", "failure_count")
         .agg(F.count_distinct("log_stream").alias("stream_count"))

@@ -108,6 +108,7 @@ def clipped_limits(bars: DataFrame, sigmas: int = 3, min_bars: int = MIN_BARS_FO
     Clipping only ever removes the largest volumes, so what remains is always "all volumes up to v".
     One running total over the sorted volumes gives the limit for every v. Clipping ends at the largest
     v that is within its own limit, and a walk down the distinct outliers above it counts the passes.
+    Only those outliers are gathered per symbol: fewer than it has minutes, however many ticks it has.
     """
     levels = materialize(_limit_at_each_volume(bars, sigmas))
     volume = F.col("total_volume")
