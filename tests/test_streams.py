@@ -2,6 +2,9 @@
 
 import math
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.comparison import assert_same_rows, rows, values
 from tests.samples import at, frame, land_file, letter_json, message, poll, stored_tick, tick_json
 from tickloom import schemas
@@ -35,6 +38,25 @@ def test_copies_are_recognised_after_a_restart_and_within_the_horizon(spark, lak
     assert values(TickDeduplicator(lake).ticks.rows(), "volume") == [1, 2, 8]
 
 
+@pytest.mark.parametrize("written", [False, True], ids=["before_writing", "after_writing"])
+def test_deduplication_survives_a_crash_in_the_middle_of_a_batch(spark, lake, tmp_path, monkeypatch, written):
+    def crash(batch, batch_no):
+        if written:
+            TickDeduplicator(lake).ticks.append(batch, batch_no)
+        raise OSError("made-up crash")
+
+    def deliver(job: TickDeduplicator, *volumes: int) -> None:
+        sent = [message(0, tick_json(volume=volume)) for volume in volumes]
+        job.start(arrive(spark, tmp_path / "topic", schemas.ENVELOPE, sent)).awaitTermination()
+
+    doomed = TickDeduplicator(lake)
+    monkeypatch.setattr(doomed.ticks, "append", crash)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        deliver(doomed, 1, 2, 2)
+    deliver(TickDeduplicator(lake), 2, 3)
+    assert values(TickDeduplicator(lake).ticks.rows(), "volume") == [1, 2, 3]
+
+
 def test_the_router_remembers_the_last_good_tick_across_restarts(spark, lake, tmp_path):
     deliveries = [
         [poll(1, 0.0), poll(2, 195.5), poll(3, None, ticker="BBB", error="Timeout", attempts=3)],
