@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import one_row_each, struct_of
-from tickloom.workspace import materialize
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,14 +19,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = edges.selectExpr("one AS node", "one AS component").where("false")
     passes = 0
-    while not edges.isEmpty():
-        merges = materialize(_merges(edges, seed=passes))
-        labels = _renamed(labels, "component", merges) if passes else merges
-        contracted = _renamed(_renamed(edges, "one", merges), "other", merges).where("one != other")
-        oriented = contracted.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        edges = materialize(oriented.distinct())
-        passes += 1
-    return labels
+    with Scratch() as scratch:
+        while not edges.isEmpty():
+            merges = scratch.table(_merges(edges, seed=passes))
+            moves = broadcast_if_small(merges.where("node != component"))
+            labels = _renamed(labels, "component", moves) if passes else merges
+            contracted = _renamed(_renamed(edges, "one", moves), "other", moves).where("one != other")
+            ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+            edges = scratch.table(contracted.select(*ends).distinct())
+            passes += 1
+        return materialize(labels) if passes else labels
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:

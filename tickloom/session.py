@@ -3,6 +3,8 @@
 No result depends on the session's time zone or ANSI mode, so any session can be passed in.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +22,9 @@ PARQUET_SETTINGS = {
     "parquet.block.row.count.limit": "131072",
 }
 
+# Spark otherwise keeps a finished job's shuffle files until its plan happens to be garbage-collected.
+SHUFFLE_CLEANUP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Stream state on the executors' disks instead of their heaps. It must be chosen before a stream's first start.
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +34,9 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -44,28 +52,39 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the executors run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, and take them back afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply the settings that the user has not chosen, for what Spark offers no reader or writer option.
+
+    Threads that share the session may overlap: a setting is taken back when its last holder is done.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [key for key in settings if _holders[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[session, key]:
+                spark.conf.set(key, settings[key])
+            _holders[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs together, so that one fills the cores which another leaves idle.
 
-    All steps have ended when this returns or raises. They share the session, so the settings for their
-    writes are held until the last is done.
+    All steps have ended when this returns or raises.
     """
-    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.folders import Folder, write_parquet
-from tickloom.session import is_local
+from tickloom.folders import Folder, OwnFolder, write_parquet
+from tickloom.session import SHUFFLE_CLEANUP_SETTINGS, default_settings, is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that is removed when the application ends."""
-    return Folder(spark, shared_root(spark)).temporary_child(f"tickloom-{uuid.uuid4().hex}").path
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,9 +36,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They go to a scratch table, from which each step then reads only the rows and columns it needs.
     """
-    path = scratch_folder(rows.sparkSession)
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_folder(rows.sparkSession))
+
+
+class Scratch:
+    """The intermediate tables of one job, removed when its ``with`` block ends.
+
+    What the job returns must not read them, so its last step is a ``materialize``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._folders:
+            self._folders.pop().discard()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        folder = _new_folder(rows.sparkSession)
+        self._folders.append(folder)
+        return _stored(rows, folder)
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return Folder(spark, shared_root(spark)).temporary_child(f"tickloom-{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    with default_settings(rows.sparkSession, SHUFFLE_CLEANUP_SETTINGS):
+        write_parquet(rows, folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
