@@ -1,0 +1,18 @@
+"""Finds the keys that hold too many rows for one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.workspace import materialize
+
+MAX_HOT_KEYS = 200_000
+
+
+def hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """The keys that need more than one salt, with their number of ``salts``, marked for broadcast.
+
+    A salt takes at least one ``MAX_HOT_KEYS``-th of all rows, so there cannot be more hot keys than that.
+    """
+    share = max(rows_per_salt, rows.count() // MAX_HOT_KEYS)
+    salts = F.ceil(F.count("*") / share).cast("int").alias("salts")
+    return F.broadcast(materialize(rows.groupBy(key).agg(salts).where("salts > 1")))
