@@ -60,6 +60,13 @@ class Scratch:
         self._folders.append(folder)
         return _stored(rows, folder)
 
+    def only_table(self, rows: DataFrame) -> DataFrame:
+        """A table that takes the place of all earlier ones, which the rows may still read."""
+        table = self.table(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).discard()
+        return table
+
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return Folder(spark, shared_root(spark)).temporary_child(f"tickloom-{uuid.uuid4().hex}")
