@@ -14,13 +14,28 @@ from tickloom.llm import (
     byte_bpe,
     decontamination,
     exact_dedup,
+    html_extraction,
     language_id,
+    near_dedup,
+    secret_scan,
     suffix_dedup,
+    toxicity,
+    url_filter,
 )
+from tickloom.llm.minhash import Forest
+from tickloom.llm.url_filter import Rule
 from tickloom.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -63,6 +78,38 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    articles = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed patterns find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(docs, secret_scan.frequent_identifiers(docs)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity on the scale of ``labels.toxic``, and whether a grade above 0 is likely."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_severity_model(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
+    scored = toxicity.score_severity(docs, model)
+    return scored.select("doc_id", F.round("severity", 6).alias("severity"), (F.col("grade") > 0).alias("toxic"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every string of 200 bytes that occurs twice is removed."""
     removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
@@ -87,6 +134,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page: by ``URL_RULES``, or else by its path template, with suspect words as labels."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = url_filter.filter_urls(pages, URL_RULES, url_filter.has_suspect_word())
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by 85% shared five-word shingles, of which the smallest id stays."""
+    return near_dedup.near_duplicates(read_corpus_table(spark, data_dir, "documents"), Forest(threshold=0.85))
+
+
 def _held_out() -> Column:
     """Whether a document belongs to the fixed quarter that models are judged on. Null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -40,15 +40,26 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, **inputs: Column
     return rows.withColumn(holder, results).withColumns(unpacked).drop(holder)
 
 
+def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """The rows that a kernel makes, any number for each of Spark's own Arrow batches."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Blocks) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, arrow_schema) for columns in kernel(batches) if len(columns) and len(columns[0]))
+
+    return rows.mapInArrow(run, fields)
+
+
 def map_blocks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that a kernel makes, any number per block."""
-    return _mapped(rows, lambda batches: kernel(bounded(batches)), schema)
+    return map_batches(rows, lambda batches: kernel(bounded(batches)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
     """Like ``map_blocks``, but a block holds whole groups of an integer key. The caller bounds their size."""
     together = rows.repartition(key).sortWithinPartitions(key)
-    return _mapped(together, lambda batches: kernel(_whole_groups(batches, key)), schema)
+    return map_batches(together, lambda batches: kernel(_whole_groups(batches, key)), schema)
 
 
 def bounded(batches: Blocks, max_bytes: int = BLOCK_BYTES, row_bytes: int = 32) -> Iterator[pa.RecordBatch]:
@@ -73,16 +84,6 @@ def columns_of(rows: Iterable[tuple]) -> list[tuple]:
     return list(zip(*rows))
 
 
-def _mapped(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-
-    def run(batches: Blocks) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, arrow_schema) for columns in kernel(batches) if len(columns) and len(columns[0]))
-
-    return rows.mapInArrow(run, fields)
-
-
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
