@@ -6,8 +6,10 @@ rank as the score and no normalisation, they are the same procedure. Nothing is
 """
 
 import base64
+import re
 import struct
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +26,16 @@ from tickloom.llm.words import offsets_of
 # The pre-tokens of the common 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that are newer than Unicode 16. The tiktoken library takes them for symbols, and so must we.
+_RECENT_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_CHARACTERS) + "]"
+
 # Byte b is spelled U+0100 + b. None of these is white space or special to SentencePiece.
 _BYTE_SPELLING = {byte: 0x100 + byte for byte in range(256)}
 _MEMO_ENTRIES = 200_000
@@ -49,10 +61,10 @@ def encode(docs: DataFrame, ranks: Ranks, split_pattern: str = SPLIT_PATTERN) ->
     model, token_ranks = sentencepiece_model(tokens, ranks), [ranks[token] for token in tokens]
 
     def kernel(blocks: Blocks) -> Results:
-        split, encoded = regex.compile(split_pattern).findall, _EncodedPieces(model, token_ranks).__getitem__
+        split, encoded = regex.compile(split_pattern), _EncodedPieces(model, token_ranks).__getitem__
         for block in blocks:
             texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
-            packed = [b"".join(map(encoded, split(text))) for text in texts]
+            packed = [b"".join(map(encoded, _pre_tokens(text, split))) for text in texts]
             offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
             yield [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))]
 
@@ -113,6 +125,13 @@ class _EncodedPieces(dict):
         return packed
 
 
+def _pre_tokens(text: str, split: "regex.Pattern") -> list[str]:
+    if re.search(r"[^\x00-\u0557]", text) and re.search(_RECENT, text):
+        ends = accumulate(map(len, split.findall(re.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+    return split.findall(text)
+
+
 def _spelled(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_SPELLING)
 
