@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+MAX_LINK_SHARE = 2 / 3
 _MAX_DEPTH = 120
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -44,6 +45,10 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
 
 class Node:
     """A block element. It holds either ``blocks`` of text or ``children``, once the tree is finished."""
@@ -174,22 +179,27 @@ def _finish(node: Node, page_chars: int, in_article: bool) -> None:
     children, node.children = node.children, []
     for child in children:
         if child.is_furniture and not _wraps_the_page(child, page_chars):
-            # An article's own header gives its title and nothing else.
-            titles = (inner for inner in child.walk() if inner.tag in HEADINGS and inner is not child)
             if not (in_article and child.is_header):
                 continue
+            # An article's own header gives its title and nothing else.
             if child.tag not in HEADINGS:
-                child.children = list(titles)[:1]
+                child.children = [inner for inner in child.walk() if inner.tag in HEADINGS][:1]
         _finish(child, page_chars, in_article or child.is_article or child.is_main)
-        previous = node.children[-1] if node.children else None
-        if previous and previous.blocks and child.blocks and previous.label == child.label:
-            previous.blocks += child.blocks
+        if node.children and _continues(node.children[-1], child):
+            node.children[-1].blocks += child.blocks
         elif child.blocks or child.children:
             node.children.append(child)
     if len(node.children) == 1 and node.children[0].tag == "text":
         node.blocks = node.children.pop().blocks
 
 
+def _continues(run: Node, sibling: Node) -> bool:
+    """Whether a sibling is more of the same. A plain box of links is a menu, and unlike a box of text."""
+    if not (run.blocks and sibling.blocks and run.label == sibling.label):
+        return False
+    return run.tag not in ("div", "td") or run.blocks[-1].is_mostly_links == sibling.blocks[0].is_mostly_links
+
+
 def _wraps_the_page(node: Node, page_chars: int) -> bool:
     """Whether an element such as ``<div class="has-sidebar">`` or a page-wide form only looks like furniture."""
     if node.tag in _FURNITURE_TAGS - {"form"}:

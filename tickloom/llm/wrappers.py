@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from tickloom.llm.dom import HEADINGS, Node
+from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node
 
 # Elements that make up running text, as opposed to those that lay out a page.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre text ul".split())
@@ -16,7 +16,6 @@ _MAX_MATCH_CELLS = 4096
 # Articles share a line now and then, so running text is only template if nearly all of several pages have it.
 _CONSTANT_PROSE_PAGES, _CONSTANT_PROSE_SHARE = 4, 0.9
 _CONSTANT_SHARE = 0.6
-_MAX_LINK_SHARE = 2 / 3
 
 
 class Slot:
@@ -87,7 +86,7 @@ class Wrapper:
 
         def is_content(leaf: Node, text: str) -> bool:
             slot = self._slots[leaf]
-            if leaf.tag not in HEADINGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars:
+            if leaf.tag not in HEADINGS and slot.link_chars > MAX_LINK_SHARE * slot.chars:
                 return False
             if leaf.label in _PROSE or (are_versions and leaf.tag in _PROSE):
                 return are_versions or not self._is_everywhere(leaf, text)
