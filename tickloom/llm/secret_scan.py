@@ -1,10 +1,12 @@
 """Finds secrets in texts: by three fixed patterns, and by how badly a string in a sensitive place compresses.
 
 A generated key holds nothing that its surroundings or common identifiers predict. So each candidate is appended
-to the text around it and compressed by Zstandard, primed with a dictionary of identifiers. The bytes that it
-adds, per character, are its *novelty*. Names, paths and placeholders add few; keys add nearly one per character.
+to the text around it and compressed by Zstandard, primed with a dictionary of identifiers. Its *novelty* is the
+bytes that this adds, as a share of what the same characters add in a random order. That is about 1 for a key
+of any alphabet, and much less for names, paths and placeholders.
 """
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -21,7 +23,7 @@ from tickloom.llm.columns import text_bytes
 from tickloom.llm.tasks import Blocks, Results, with_results
 
 NOVEL = "novel"
-MIN_NOVELTY = 0.75
+MIN_NOVELTY = 0.9
 
 # For each kind: the pattern, whose last group is the secret, and the secret's least length.
 BASE_KINDS = {
@@ -55,6 +57,8 @@ _CHARACTER_CLASSES = r"[0-9]", r"[a-z]", r"[A-Za-z0-9][A-Z]"
 _IDENTIFIER = r"\b[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,6}+\b"
 _REACH_CHARS = 48
 _CONTEXT_CHARS = 256
+# What a random hexadecimal digit costs. A string of even fewer distinct characters is held to this.
+_LEAST_BYTES_PER_CHAR = 0.5
 
 
 class Secret(NamedTuple):
@@ -123,12 +127,16 @@ class Scanner:
         return sorted(base + novel, key=lambda secret: secret.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that a span adds to its surroundings. Its own repeats do not count."""
+        """How incompressible a span is, given its surroundings. Its own repeats there do not count."""
         candidate = text[start:end]
         around = text[max(0, start - _CONTEXT_CHARS) : start] + text[end : end + _CONTEXT_CHARS]
-        context = around.replace(candidate, "").encode()
-        sizes = [len(self._compressor.compress(data)) for data in (context, context + candidate.encode())]
-        return (sizes[1] - sizes[0]) / len(candidate)
+        # Zstandard stores input that gains little as it is, so even a bare context must have something to gain.
+        context = "_".join(COMMON_IDENTIFIERS[:16]) + around.replace(candidate, "")
+        shuffled = "".join(random.Random(0).sample(candidate, len(candidate)))
+        alone, actual, at_random = (
+            len(self._compressor.compress((context + added).encode())) for added in ("", candidate, shuffled)
+        )
+        return (actual - alone) / max(at_random - alone, _LEAST_BYTES_PER_CHAR * len(candidate))
 
     def _base_secrets(self, text: str) -> Iterator[Secret]:
         for kind, (pattern, least) in self._base.items():
