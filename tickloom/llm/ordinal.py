@@ -9,7 +9,9 @@ from collections.abc import Callable
 import numpy as np
 
 # Below this size a weight's penalty is quadratic, which makes the lasso smooth.
-_SMOOTHING = 0.05
+_SMOOTHING = 0.02
+_NEGLIGIBLE_WEIGHT = 0.1
+_REWEIGHTINGS = 2
 
 
 def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -20,10 +22,22 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, n_columns: int, lasso: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and ascending thresholds that make the levels likeliest under a lasso penalty.
+    """The weights and ascending thresholds that make the levels likeliest under an adaptive lasso.
 
     Row ``rows[i]`` has feature ``columns[i]``. ``levels`` are the rows' grades, numbered from 0 without gaps.
+    Each refit drops the negligible weights, which would add up in a row with very many features, and eases the
+    penalty on the large ones. See Zou, "The adaptive lasso and its oracle properties", 2006.
     """
+    weights, thresholds = _fit(rows, columns, levels, np.full(n_columns, float(lasso)))
+    for _ in range(_REWEIGHTINGS):
+        in_use = (np.abs(weights) > _NEGLIGIBLE_WEIGHT)[columns]
+        rows, columns = rows[in_use], columns[in_use]
+        weights, thresholds = _fit(rows, columns, levels, lasso / (0.5 + np.abs(weights)))
+    return weights, thresholds
+
+
+def _fit(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, lasso: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n_columns = len(lasso)
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.log(shares / (1 - shares))
     # Thresholds after the first are stored as the logarithm of their step, so they cannot cross.
@@ -41,7 +55,7 @@ def fit_cumulative_link(
         sizes = np.hypot(weights, _SMOOTHING)
         by_weight = np.bincount(columns, by_score.take(rows), n_columns) + lasso * weights / sizes
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate(([1], np.diff(thresholds)))
-        return loss + lasso * sizes.sum(), np.concatenate((by_weight, by_step)) * scale
+        return loss + lasso @ sizes, np.concatenate((by_weight, by_step)) * scale
 
     return unpacked(_minimize(objective, start / scale))
 

@@ -1,19 +1,22 @@
 """How toxic a text is, as the expected grade of a cumulative-link model over the words and stems that it contains.
 
-Features mark presence and are not divided by length, so an insult does not fade in a long text. Spark counts
-which features go with the grade. Only those are collected, for a bounded sample, and fitted (see ``ordinal``).
-Scoring is one scan without a shuffle.
+A term has four binary features: it is present, repeated, dense in its text, or both of the latter. An insult
+thus does not fade in a long text, while a word that also has harmless uses can count only where it piles up.
+Spark counts which terms go with the grade. Only those are collected, for a bounded sample, and fitted (see
+``ordinal``). Scoring is one scan without a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import text_bytes
+from tickloom.llm.minhash import Forest
 from tickloom.llm.ordinal import exceedance, fit_cumulative_link
 from tickloom.llm.tasks import Blocks, Results, map_blocks, with_results
 from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of, sorted_set
@@ -21,47 +24,52 @@ from tickloom.workspace import Scratch
 
 _HASH_BITS = 22
 # Stems let the inflections of a word share a weight.
-_STEM_BYTES = (4, 6, None)
-# Standard errors by which a feature's mean grade must differ from the overall mean to be worth fitting.
+_STEM_BYTES = (4, 5, 6, 8, None)
+_DENSE_SHARE = 1 / 200
+_FEATURES_PER_TERM = 4
+# A term is worth fitting if its texts' grades are this many standard errors from chance, and it has so many texts.
 _MIN_EVIDENCE = 2.0
+_MIN_TEXTS = 3
+_NEAR_COPIES = Forest(threshold=0.8, miss_rate=0.01, region_depth=3)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ``grades`` in ascending order, a threshold between each two, and the weights of hashed ``features``."""
+    """The ``grades`` in ascending order, a threshold between each two, and the weights of the hashed ``terms``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    features: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
 
 def fit_severity_model(
-    docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, max_features: int = 1024, lasso: float = 1.0
+    docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, max_terms: int = 512, lasso: float = 1.0
 ) -> SeverityModel:
     """Learn the integer ``grade`` of each ``doc_id`` in ``grades`` from its text, where higher is more severe.
 
-    At most ``max_rows`` graded documents are drawn, by a hash of their id, and at most ``max_features`` features
+    At most ``max_rows`` graded documents are drawn, by a hash of their id, and at most ``max_terms`` terms
     are fitted, which bounds what is broadcast and collected. Rows with a null id, grade or text teach nothing.
-    A repeated id or text teaches once, with its highest grade. With fewer than two grades to tell apart, the
-    model gives every text the only grade, or 0.
+    A repeated id or text teaches once, with its highest grade, and so do near copies of one grade. With fewer
+    than two grades to tell apart, the model gives every text the only grade, or 0.
     """
     graded = grades.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id")
     drawn = graded.agg(F.max("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.where("text IS NOT NULL").select("doc_id", text_bytes().alias("text"))
     with Scratch() as scratch:
         distinct = texts.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
-        examples = _at_most(scratch.table(distinct.withColumn("lot", F.xxhash64("text"))), max_rows)
+        examples = scratch.table(distinct.withColumn("lot", F.xxhash64("text")))
+        examples = examples.join(F.broadcast(scratch.table(_independent_lots(examples, max_rows))), "lot")
         counts = dict(examples.groupBy("grade").count().collect())
         if len(counts) < 2:
             return SeverityModel(np.array(list(counts) or [0]), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-        features = _telling_features(examples, counts, max_features)
-        table = _design(examples, features).toArrow().sort_by("lot")
+        terms = _telling_terms(examples, counts, max_terms)
+        table = _design(examples, terms).toArrow().sort_by("lot")
     known, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     present = table["columns"].combine_chunks()
     rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy().astype(np.int64)
-    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), lasso)
-    return SeverityModel(known, thresholds, features, weights)
+    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(terms) * _FEATURES_PER_TERM, lasso)
+    return SeverityModel(known, thresholds, terms, weights)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -73,9 +81,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
 
     def kernel(blocks: Blocks) -> Results:
-        column_of = _column_lookup(model.features)
+        numbers = _term_numbers(model.terms)
         for block in blocks:
-            rows, columns = _present(block["text"].to_pylist(), column_of)
+            rows, columns = _features(block["text"].to_pylist(), numbers)
             above = exceedance(np.bincount(rows, model.weights[columns], len(block)), model.thresholds)
             probabilities = -np.diff(above, prepend=1, append=0)
             yield probabilities @ model.grades, model.grades[(above > 0.5).sum(axis=1)], list(probabilities)
@@ -83,59 +91,85 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return with_results(docs, kernel, "severity DOUBLE, grade INT, probabilities ARRAY<DOUBLE>", text=text_bytes())
 
 
-def _present(texts: Sequence[bytes], column_of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and feature, in order. ``column_of`` renumbers features, and drops those at -1."""
+def _term_counts(texts: Sequence[bytes], numbers: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """For each distinct pair of text and term: both, the count, and the text's number of words.
+
+    ``numbers`` renumbers the hashed terms, and drops those at -1.
+    """
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], AT_PUNCTUATION)
-    rows = np.repeat(np.arange(len(texts)), words.counts)
+    rows, lengths = np.repeat(np.arange(len(texts)), words.counts), words.ends - words.starts
     pairs = []
-    for stem_bytes in _STEM_BYTES:
-        features = (words.hashes(stem_bytes) >> 64 - _HASH_BITS).view(np.int64)
-        columns = features if column_of is None else column_of.take(features)
-        pairs.append((rows << _HASH_BITS | columns)[columns >= 0])
-    return np.divmod(sorted_set(np.concatenate(pairs)), 1 << _HASH_BITS)
+    for shorter, stem_bytes in pairwise((0, *_STEM_BYTES)):
+        terms = (words.hashes(stem_bytes) >> 64 - _HASH_BITS).view(np.int64)
+        terms = terms if numbers is None else numbers.take(terms)
+        counted = (terms >= 0) & (lengths > shorter)
+        pairs.append(rows[counted] << _HASH_BITS | terms[counted])
+    keys, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return keys >> _HASH_BITS, keys & (1 << _HASH_BITS) - 1, counts, words.counts[keys >> _HASH_BITS]
+
 
+def _features(texts: Sequence[bytes], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of text and feature that are set, in order."""
+    rows, terms, counts, n_words = _term_counts(texts, numbers)
+    repeated, dense = counts > 1, counts >= _DENSE_SHARE * n_words
+    pair, kind = np.nonzero(np.column_stack((counts > 0, repeated, dense, repeated & dense)))
+    return rows[pair], terms[pair] * _FEATURES_PER_TERM + kind
 
-def _column_lookup(features: np.ndarray) -> np.ndarray:
-    column_of = np.full(1 << _HASH_BITS, -1, np.int32)
-    column_of[features] = np.arange(len(features))
-    return column_of
 
+def _term_numbers(terms: np.ndarray) -> np.ndarray:
+    numbers = np.full(1 << _HASH_BITS, -1, np.int32)
+    numbers[terms] = np.arange(len(terms))
+    return numbers
 
-def _at_most(examples: DataFrame, max_rows: int) -> DataFrame:
-    """Hold the bound even if an id names many texts."""
-    last_lot = examples.select("lot").orderBy("lot").limit(max_rows).select(F.max("lot")).first()[0]
-    return examples.where(F.col("lot") <= F.lit(last_lot))
 
+def _independent_lots(examples: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` examples, even if an id names many texts, of which none is a near copy of another.
 
-def _telling_features(examples: DataFrame, grade_counts: dict[int, int], max_features: int) -> np.ndarray:
-    """The features whose texts' mean grade is the most standard errors away from that of all texts."""
-    grades, counts = np.array(list(grade_counts.items())).T
-    mean = np.average(grades, weights=counts)
-    variance = np.average((grades - mean) ** 2, weights=counts)
+    Otherwise every word of a toxic text with many near copies would pass for a toxic word.
+    """
 
     def kernel(blocks: Blocks) -> Results:
-        texts, grade_sums = np.zeros((2, 1 << _HASH_BITS), np.int32)
         for block in blocks:
-            rows, features = _present(block["text"].to_pylist())
-            np.add.at(texts, features, np.int32(1))
-            np.add.at(grade_sums, features, block["grade"].to_numpy()[rows])
-        seen = np.flatnonzero(texts)
-        yield seen, texts[seen], grade_sums[seen]
+            regions, _ = _NEAR_COPIES.places(_NEAR_COPIES.hashed_sets(block["text"].to_pylist()))
+            yield [list(regions)]
+
+    placed = with_results(examples, kernel, "regions ARRAY<BIGINT>", text="text").withColumn("region", F.explode("regions"))
+    leaders = placed.groupBy("region", "grade").agg(F.min("lot").alias("lot"))
+    unrivalled = leaders.groupBy("lot").count().where(F.col("count") == _NEAR_COPIES.trees)
+    return unrivalled.select("lot").orderBy("lot").limit(max_rows)
+
+
+def _telling_terms(examples: DataFrame, grade_counts: dict[int, int], max_terms: int) -> np.ndarray:
+    """The terms whose texts lie above some threshold by the most standard errors more, or less, often than all."""
+    grades, counts = np.array(sorted(grade_counts.items())).T
+    shares_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
+
+    def kernel(blocks: Blocks) -> Results:
+        for block in blocks:
+            rows, terms, _, _ = _term_counts(block["text"].to_pylist())
+            own_grades = block["grade"].to_numpy().astype(np.int64)[rows]
+            keys, texts = np.unique(own_grades << _HASH_BITS | terms, return_counts=True)
+            yield *np.divmod(keys, 1 << _HASH_BITS), texts
+
+    def deviation(grade: int, share: float) -> Column:
+        above = F.sum(F.when(F.col("grade") > grade, F.col("texts")).otherwise(0))
+        return F.abs(above - F.sum("texts") * share) / F.sqrt(F.sum("texts") * share * (1 - share))
 
-    partial_sums = map_blocks(examples.select("text", "grade"), kernel, "feature INT, texts INT, grades INT")
-    evidence = F.abs(F.sum("grades") - F.sum("texts") * mean) / F.sqrt(F.sum("texts") * variance)
-    telling = partial_sums.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    strongest = telling.orderBy(F.desc("evidence"), "feature").take(max_features)
-    return np.array(sorted(row.feature for row in strongest), np.int64)
+    partial_sums = map_blocks(examples.select("text", "grade"), kernel, "grade INT, term INT, texts INT")
+    evidence = F.array_max(F.array(*map(deviation, grades.tolist(), shares_above.tolist())))
+    summed = partial_sums.groupBy("term").agg(evidence.alias("evidence"), F.sum("texts").alias("support"))
+    telling = summed.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("support") >= _MIN_TEXTS))
+    strongest = telling.orderBy(F.desc("evidence"), "term").take(max_terms)
+    return np.array(sorted(row.term for row in strongest), np.int64)
 
 
-def _design(examples: DataFrame, features: np.ndarray) -> DataFrame:
+def _design(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     """Each example's grade, and as ``columns`` the numbers of the features that it has."""
 
     def kernel(blocks: Blocks) -> Results:
-        column_of = _column_lookup(features)
+        numbers = _term_numbers(terms)
         for block in blocks:
-            rows, columns = _present(block["text"].to_pylist(), column_of)
+            rows, columns = _features(block["text"].to_pylist(), numbers)
             offsets = offsets_of(np.bincount(rows, minlength=len(block)))
             yield [pa.ListArray.from_arrays(offsets.astype(np.int32), columns.astype(np.int32))]
 
