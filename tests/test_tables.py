@@ -1,5 +1,6 @@
 """Stored tables: versions, added columns, and what may and may not be removed. All rows are made up."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -15,7 +16,7 @@ from tickloom.plans.common import output_lake
 from tickloom.plans.ingestion import bronze_ingest_stream
 from tickloom.session import default_settings, side_by_side
 from tickloom.sources.versioned import AppendTable, SnapshotTable
-from tickloom.workspace import materialize, shared_root
+from tickloom.workspace import Scratch, materialize, shared_root
 
 DATED = "n BIGINT, trade_date DATE"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -44,6 +45,16 @@ def test_a_failed_write_leaves_nothing_behind(spark, lake):
     assert list(Path(table.folder.path).iterdir()) == []
 
 
+def test_a_version_that_a_crash_left_without_its_marker_is_ignored_and_written_again(spark, lake, monkeypatch):
+    with monkeypatch.context() as crashed:
+        crashed.setattr(Folder, "mark", lambda *_: None)
+        AppendTable(spark, lake.path("numbers"), "id BIGINT").append(spark.range(1), 0)
+    table = AppendTable(spark, lake.path("numbers"), "id BIGINT")
+    assert table.read().isEmpty()
+    assert table.append(spark.range(3), 0)
+    assert values(table.read(), "id") == [0, 1, 2]
+
+
 def test_a_snapshot_replaces_only_the_partitions_that_it_holds(spark, lake):
     table = SnapshotTable(spark, lake.path("numbers"), DATED, ["trade_date"])
     table.write(frame(spark, DATED, [(1, MONDAY), (2, TUESDAY)]))
@@ -91,6 +102,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_scratch_tables_go_when_they_are_replaced_or_their_job_ends(spark):
+    def is_stored(table) -> bool:
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    with Scratch() as scratch:
+        first = scratch.table(spark.range(5))
+        second = scratch.only_table(first.where("id > 2"))
+        assert values(second, "id") == [3, 4] and not is_stored(first)
+    assert not is_stored(second)
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_holders_is_done(spark):
+    one, other = (default_settings(spark, {"shared": "default"}) for _ in range(2))
+    with ExitStack() as later:
+        with one:
+            later.enter_context(other)
+        assert spark.conf.get("shared", None) == "default"
+    assert spark.conf.get("shared", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -1,10 +1,8 @@
-"""Folders on any Hadoop file system, and Parquet writes that appear whole or not at all.
-
-Rows are written to a hidden staging folder and then renamed into place. Nothing is overwritten.
-"""
+"""Folders on any Hadoop file system, and Parquet writes into them. Nothing is ever overwritten."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -43,10 +41,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files below the folder."""
-        return self._file_system.getContentSummary(self._location).getLength() if self.exists() else 0
-
     def is_mounted(self) -> bool:
         """Whether the path is on a disk of the operating system rather than in HDFS or an object store."""
         return self._file_system.getUri().getScheme() == "file"
@@ -63,6 +57,16 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
+    def matching(self, pattern: str) -> list[list[str]]:
+        """The entries below that match a glob pattern, each as its names from this folder down."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._location) or []
+        return [status.getPath().toString().split("/")[-pattern.count("/") - 1 :] for status in found]
+
+    def mark(self, name: str) -> None:
+        """Add an empty file, which appears at once on every file system."""
+        self._file_system.createNewFile((self / name)._location)
+
     def make(self) -> Folder:
         self._file_system.mkdirs(self._location)
         return self

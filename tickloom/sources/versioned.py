@@ -1,10 +1,14 @@
 """Parquet tables in which every write is its own ``version_no=<n>`` folder.
 
-A number is written at most once. That makes repeated loads and replayed micro-batches harmless,
-and turns reading an earlier state into partition pruning. A table has one writer at a time.
+A number is committed at most once. That makes repeated loads and replayed micro-batches harmless, and turns
+reading an earlier state into reading fewer folders. A table has one writer at a time.
+
+A write goes to a new ``attempt`` folder, and counts once a marker file beside it names it. No folder has to be
+renamed atomically, so tables also work on object stores, and what a crash left half written is never read.
 """
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 from tickloom.folders import Folder, OwnFolder, staged_parts, write_parquet
 from tickloom.functions.clock import instant
 from tickloom.sources.tables import empty_table
+from tickloom.workspace import Scratch
+
+_MARKER = "_committed-"
 
 
 class _VersionedTable:
@@ -21,33 +28,56 @@ class _VersionedTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._own: dict[int, OwnFolder] = {}
 
     def versions(self) -> list[int]:
-        return self.folder.numbered("version_no")
+        return list(self._committed())
 
     def latest_version(self) -> int | None:
         return max(self.versions(), default=None)
 
     def has_version(self, version_no: int) -> bool:
-        return self._version_folder(version_no).exists()
+        return bool(self._committed(version_no))
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def _committed(self, only: int | None = None) -> dict[int, Folder]:
+        """The folders that hold the versions' rows, oldest first. Asking for one version lists no other."""
+        markers = self.folder.matching(f"version_no={'*' if only is None else only}/{_MARKER}*")
+        attempts = sorted((int(version.partition("=")[2]), marker.removeprefix(_MARKER)) for version, marker in markers)
+        return {number: self._version_folder(number) / f"attempt={attempt}" for number, attempt in attempts}
+
     def _version_folder(self, version_no: int) -> Folder:
         return self.folder / f"version_no={version_no}"
 
     def _declared_columns(self) -> list[str]:
         return empty_table(self.spark, self.schema).columns
 
-    def _commit(self, rows: DataFrame, version_no: int, empty_folders: Iterable[str] = ()) -> OwnFolder | None:
+    def _scan(self, folders: Iterable[Folder], schema: str) -> DataFrame:
+        empty, paths = empty_table(self.spark, schema), [folder.path for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(empty.columns) if paths else empty
+
+    def _commit(self, version_no: int, fill: Callable[[Folder], object]) -> bool:
+        """Let ``fill`` make the version's folder of rows, unless the version is there already."""
         if self.has_version(version_no):
-            return None
-        with self.folder.staging() as staged:
-            write_parquet(rows, staged.path, self.partition_by)
-            for name in empty_folders:
-                (staged / name).make()
-            return staged.move_to(self._version_folder(version_no))
+            return False
+        version, attempt = self._version_folder(version_no), f"a{uuid.uuid4().hex}"
+        if not version.exists():
+            self._own[version_no] = self.folder.new_child(f"version_no={version_no}")
+        try:
+            fill(version / f"attempt={attempt}")
+        except Exception:
+            self._discard(version_no)
+            raise
+        version.mark(_MARKER + attempt)
+        return True
+
+    def _discard(self, version_no: int) -> None:
+        """Remove a version if this object made its folder."""
+        if version_no in self._own:
+            self._own.pop(version_no).discard()
 
 
 class AppendTable(_VersionedTable):
@@ -59,7 +89,8 @@ class AppendTable(_VersionedTable):
     def append(self, rows: DataFrame, version_no: int | None = None, clock: Column | None = None) -> bool:
         """Write one version, by default the next. Returns false if it was there already."""
         version_no = self.next_version() if version_no is None else version_no
-        return self._commit(rows.select(*self._declared_columns(), _stamp(clock)), version_no) is not None
+        stamped = rows.select(*self._declared_columns(), _stamp(clock))
+        return self._commit(version_no, lambda target: write_parquet(stamped, target.path, self.partition_by))
 
     def append_each(
         self, rows: DataFrame, part_no: Column, first_version: int = 0, clock: Column | None = None
@@ -68,12 +99,18 @@ class AppendTable(_VersionedTable):
         stamped = rows.select(*self._declared_columns(), _stamp(clock), part_no.alias("part_no"))
         with staged_parts(stamped, F.col("part_no"), self.folder, self.partition_by) as parts:
             for version_no, files in enumerate(parts.values(), first_version):
-                if not self.has_version(version_no):
-                    files.move_to(self._version_folder(version_no))
+                self._commit(version_no, files.move_to)
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, written_at TIMESTAMP, version_no BIGINT")
-        return reader.parquet(self.folder.path) if self.folder.exists() else reader.parquet()
+    def read(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all versions, or of the given ones."""
+        listings = [self._committed()] if versions is None else map(self._committed, versions)
+        folders = [folder for listing in listings for folder in listing.values()]
+        return self._scan(folders, f"{self.schema}, written_at TIMESTAMP, version_no BIGINT")
+
+    def discard_before(self, version_no: int) -> None:
+        """Free the earlier versions that this object wrote."""
+        for earlier in [number for number in self._own if number < version_no]:
+            self._discard(earlier)
 
     def rows(self) -> DataFrame:
         """All rows as they were appended, without version and stamp."""
@@ -95,61 +132,72 @@ class SnapshotTable(_VersionedTable):
         if len(partition_by) > 1:
             raise ValueError("A snapshot table has at most one partition column.")
         super().__init__(spark, path, schema, partition_by)
-        self._written: dict[int, OwnFolder] = {}
 
     def write(self, rows: DataFrame, version_no: int | None = None, emptied: Iterable[str] = ()) -> bool:
         """Write one version, by default the next. Returns false if it was there already.
 
         The partition values in ``emptied`` are replaced even where ``rows`` has nothing for them.
         """
-        version_no = self.next_version() if version_no is None else version_no
-        empty_folders = [f"{self.partition_by[0]}={value}" for value in emptied]
-        folder = self._commit(rows.select(self._declared_columns()), version_no, empty_folders)
-        if folder:
-            self._written[version_no] = folder
-        return folder is not None
+
+        def fill(target: Folder) -> None:
+            write_parquet(rows.select(self._declared_columns()), target.path, self.partition_by)
+            for value in emptied:
+                (target / f"{self.partition_by[0]}={value}").make()
+
+        return self._commit(self.next_version() if version_no is None else version_no, fill)
+
+    def write_changed_dates(self, rows: DataFrame) -> None:
+        """Replace those dates of the rows, and only those, on which they differ from what is stored."""
+        if not self.versions():
+            self.write(rows, 0)
+            return
+        (column,) = self.partition_by
+        with Scratch() as scratch:
+            new = scratch.table(rows.select(self._declared_columns()))
+            old = self.read().where(on_dates(dates_in(new, column), column))
+            if changed := dates_in(new.exceptAll(old).union(old.exceptAll(new)), column):
+                self.write(new.where(on_dates(changed, column)))
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The table now, or as it stood after the given version."""
-        empty = empty_table(self.spark, self.schema)
-        newest = {name: version for version, name in self._copies(version_no)}
-        paths = [(self._version_folder(version) / name).path for name, version in newest.items()]
-        if not paths:
-            return empty
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(empty.columns)
+        if version_no is not None and not self.partition_by and (exact := self._committed(version_no)):
+            return self._scan(exact.values(), self.schema)
+        return self._scan({name: rows / name for _, rows, name in self._copies(version_no)}.values(), self.schema)
 
     def changed_since(self, version_no: int) -> list[str]:
         """The partition values that later versions replaced."""
-        later = {name for version, name in self._copies(None) if version > version_no}
+        later = {name for version, _, name in self._copies(None) if version > version_no}
         return sorted(name.partition("=")[2] for name in later)
 
     def superseded(self) -> list[str]:
         """The folders that only readers of earlier versions still need."""
-        return [(self._version_folder(version) / name).path for version, name in self._replaced(None)]
+        replaced = self._replaced(None)
+        return [(rows / name if name else self._version_folder(version)).path for version, rows, name in replaced]
 
     def discard_superseded(self, version_no: int | None = None) -> None:
         """Free what this object wrote and the given version, by default the latest, no longer needs.
 
         Files of other runs are never removed; ``superseded`` lists them for the storage's own expiry rules.
         """
-        for version, name in self._replaced(version_no):
-            if version in self._written:
-                (self._written[version] / name if name else self._written.pop(version)).discard()
+        for version, rows, name in self._replaced(version_no):
+            if not name:
+                self._discard(version)
+            elif version in self._own:
+                (self._own[version] / rows.path.rpartition("/")[2] / name).discard()
 
-    def _copies(self, through: int | None) -> list[tuple[int, str]]:
+    def _copies(self, through: int | None) -> list[tuple[int, Folder, str]]:
         """Each stored copy of each partition, oldest first. An unpartitioned table has one, without a name."""
         return [
-            (version, name)
-            for version in self.versions()
+            (version, rows, name)
+            for version, rows in self._committed().items()
             if through is None or version <= through
-            for name in (self._version_folder(version).names() if self.partition_by else [""])
+            for name in (rows.names() if self.partition_by else [""])
         ]
 
-    def _replaced(self, through: int | None) -> list[tuple[int, str]]:
+    def _replaced(self, through: int | None) -> list[tuple[int, Folder, str]]:
         copies = self._copies(through)
-        newest = {name: version for version, name in copies}
-        return [(version, name) for version, name in copies if version != newest[name]]
+        newest = {name: version for version, _, name in copies}
+        return [(version, rows, name) for version, rows, name in copies if version != newest[name]]
 
 
 def dates_in(rows: DataFrame, column: str = "trade_date") -> list[str]:
