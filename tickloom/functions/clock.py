@@ -9,6 +9,8 @@ from tickloom.defaults import DAY, MINUTE
 from tickloom.functions.columns import ColumnOrName, as_column, quotient
 
 MICROS = 1_000_000
+SLOW_MOTION = 1000
+_SLOW_MOTION_MICROS = 291 * 365 * DAY * MICROS
 
 # The parts of an ISO-8601 date and time.
 _TO_THE_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
@@ -54,6 +56,16 @@ def plus_seconds(time: ColumnOrName, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
+def slow_motion(time: ColumnOrName) -> Column:
+    """The time on a scale that starts in 1900 and runs ``SLOW_MOTION`` times as long.
+
+    Spark's watermarks start in 1970 and have whole milliseconds. On this scale they are exact to the
+    microsecond from 1900 to 2190. Times outside that range count as its ends.
+    """
+    since_1900 = F.unix_micros(time) - epoch_micros(datetime(1900, 1, 1))
+    return F.timestamp_millis(F.greatest(F.lit(1), F.least(since_1900, F.lit(_SLOW_MOTION_MICROS))))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

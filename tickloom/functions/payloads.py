@@ -1,5 +1,7 @@
 """Strict reading and lossless writing of JSON message payloads."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,33 +10,56 @@ from tickloom.functions.columns import ColumnOrName
 _STRICT = {"allowSingleQuotes": "false"}
 _LOSSLESS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Drawn anew by each process, so that no payload can contain it.
+_END_MARK = uuid.uuid4().hex[:12]
+
 # How a value starts in the text of ``tag_strings``. Anything else is a number.
 _TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
 
 
 def json_documents(text: Column, object_type: str) -> Column:
-    """Parse the text as the first item of a two-item list; read the result with ``sole_object``.
+    """Parse the text as the first item of a list that ends with a mark; read the result with ``sole_object``.
 
-    ``from_json`` stops after the first value and would accept trailing rubbish. Inside a list it cannot.
+    ``from_json`` stops after the first value and would accept trailing rubbish. Then it never reaches the
+    mark, which stands in the ``ticker`` field that every kind of payload has.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{object_type}>", _STRICT)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"ticker":"{_END_MARK}"}}]'))
+    return F.from_json(listed, f"ARRAY<{object_type}>", _STRICT)
 
 
 def sole_object(documents: ColumnOrName) -> Column:
     """The parsed object, or null unless the text was exactly one complete object."""
-    return F.when((F.size(documents) == 2) & F.isnull(F.get(documents, 1)), F.get(documents, 0))
+    return F.when(F.get(documents, 1)["ticker"] == _END_MARK, F.get(documents, 0))
 
 
 def text_field(payload: Column, name: str, text: Column) -> Column:
-    """A field that must be written as a string or a number; null for any other type.
+    """A field that must be written as a string or a number, as it is written; null for any other type.
 
-    Spark hands booleans, objects and arrays over as their JSON text. The rare value that looks like
-    one is kept only if the raw text shows it in quotes.
+    Spark hands booleans, objects and arrays over as their JSON text, and respells fractions. Only the rare
+    value that looks like one of those is looked up in the raw text.
     """
+    value, written = payload[name], _as_written(name, text)
+    is_doubtful = value.rlike(r'^(?:[{\["]|(?:true|false|-?\d++\.[-\dE]++)\z)')
+    settled = F.when(written.startswith("'"), value).when(written.rlike(r"^-?\d"), written)
+    return F.when(is_doubtful, settled).otherwise(value)
+
+
+def number_field(payload: Column, name: str, text: Column) -> Column:
+    """A number, which may also be NaN or Infinity. Spark's further spellings, such as ``"+INF"``, give null."""
     value = payload[name]
-    is_doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    in_quotes = text.rlike(rf'"\Q{name}\E"\s*:\s*"(?:true"|false"|[{{\[\\])')
-    return F.when(is_doubtful, F.when(in_quotes, value)).otherwise(value)
+    is_misspelled = (F.abs(value) == float("inf")) & _as_written(name, text).rlike(r"INF|^'\+")
+    return F.when(is_misspelled, None).otherwise(value)
+
+
+def _as_written(name: str, text: Column) -> Column:
+    """How a top-level field's value starts: its first word or number, after an apostrophe if it is in quotes.
+
+    Every field of that name gets a note beside it, and the parser then tells which note is at the top level.
+    """
+    field = rf'(?<!\\)"\Q{name}\E"\s*+:\s*+'
+    noted = F.regexp_replace(text, rf'{field}"([-+\w]*+)', f"\"{_END_MARK}\":\"'$1\",$0")
+    noted = F.regexp_replace(noted, rf'{field}(?!")([-+.\w]*+)', f'"{_END_MARK}":"$1",$0')
+    return F.from_json(noted, f"STRUCT<`{_END_MARK}`: STRING>")[_END_MARK]
 
 
 def tag_strings(text: Column) -> Column:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.defaults import MINUTE, WATERMARK_SECONDS, ZERO_PRICE_ERROR
 from tickloom.functions.clock import (
+    SLOW_MOTION,
     micros_between,
     minutes_between,
     parse_instant,
     period_start,
     plus_seconds,
+    slow_motion,
     utc_date,
 )
 from tickloom.functions.columns import evaluated_once, utf8_text
@@ -55,8 +57,9 @@ def triage(letters: DataFrame) -> DataFrame:
 def outage_sessions(letters: DataFrame, gap_seconds: int = MINUTE, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """A symbol's letters grouped into outages, each ended by more than ``gap_seconds`` without a letter."""
     return (
-        letters.withWatermark("failed_at", f"{delay_seconds} seconds")
-        .groupBy("ticker", F.session_window("failed_at", f"{gap_seconds} seconds"))
+        letters.withColumn("slow_time", slow_motion("failed_at"))
+        .withWatermark("slow_time", f"{delay_seconds * SLOW_MOTION} seconds")
+        .groupBy("ticker", F.session_window("slow_time", f"{gap_seconds * SLOW_MOTION} seconds"))
         .agg(
             F.min("failed_at").alias("first_failure"),
             F.max("failed_at").alias("last_failure"),

@@ -9,7 +9,7 @@ from tickloom import schemas
 from tickloom.defaults import FAILURE_MARKER
 from tickloom.functions.clock import is_before, parse_instant, utc_date
 from tickloom.functions.columns import evaluated_once, or_zero, struct_of, utf8_text
-from tickloom.functions.payloads import json_bytes, json_documents, sole_object, text_field
+from tickloom.functions.payloads import json_bytes, json_documents, number_field, sole_object, text_field
 from tickloom.schemas import MESSAGE_ID, column_names
 
 TICK_COLUMNS = column_names(schemas.TICK)
@@ -62,6 +62,11 @@ def payload_text(name: str) -> Column:
     return text_field(F.col("payload"), name, payload_json())
 
 
+def payload_number(name: str) -> Column:
+    """A floating-point field of the ``payload`` column."""
+    return number_field(F.col("payload"), name, payload_json())
+
+
 def parse_ticks(
     messages: DataFrame, more_text: Mapping[str, str] | None = None, schema: str = schemas.TICK_PAYLOAD
 ) -> DataFrame:
@@ -75,10 +80,10 @@ def parse_ticks(
     return with_payload(messages, f"STRUCT<{fields}>").withColumns(
         {
             "ticker": payload_text("ticker"),
-            "price": F.col("payload.price"),
-            "day_high": F.col("payload.high"),
-            "day_low": F.col("payload.low"),
-            "day_open": F.col("payload.open"),
+            "price": payload_number("price"),
+            "day_high": payload_number("high"),
+            "day_low": payload_number("low"),
+            "day_open": payload_number("open"),
             "volume": F.col("payload.volume"),
             "time_text": payload_text("timestamp"),
             **{column: payload_text(name) for column, name in more_text.items()},
@@ -103,10 +108,12 @@ def valid_ticks(messages: DataFrame, more_text: Mapping[str, str] | None = None)
     return with_event_time(parse_ticks(messages, more_text).where(has_valid_price()))
 
 
-def to_silver(ticks: DataFrame, clock: Column | None = None, replayed: bool = False) -> DataFrame:
+def to_silver(
+    ticks: DataFrame, clock: Column | None = None, replayed: bool = False, more_columns: Iterable[str] = ()
+) -> DataFrame:
     """Valid ticks in the columns of the silver table. Each names its message, so that repairs can find it."""
     stamps = {"processed_time": F.current_timestamp() if clock is None else clock, "replayed": F.lit(replayed)}
-    return ticks.withColumns(stamps).select(column_names(schemas.SILVER))
+    return ticks.withColumns(stamps).select(*column_names(schemas.SILVER), *more_columns)
 
 
 def with_rejection_reason(parsed: DataFrame) -> DataFrame:

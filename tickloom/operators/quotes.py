@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.defaults import HOUR, MAX_ATTEMPTS, ZERO_PRICE_ERROR, ZERO_PRICE_MESSAGE
 from tickloom.functions.clock import micros_between, period_start
-from tickloom.functions.columns import aliased, struct_of
+from tickloom.functions.columns import aliased, or_zero, struct_of
 from tickloom.operators.messages import encode_messages
 from tickloom.primitives.sequences import Sequences
 
@@ -35,6 +35,13 @@ def normalize_quotes(polls: DataFrame, volume: Column | None = None) -> DataFram
     return polls.where(~has_failed()).select(aliased(tick))
 
 
+def numbered_after(ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """Shift the ticks' ids so that they follow the history's, in which equal ids mean copies of one tick."""
+    last_stored = history.select(or_zero(F.max("tick_id"))).first()[0]
+    first_new = ticks.select(or_zero(F.min("tick_id"))).first()[0]
+    return ticks.withColumn("tick_id", F.col("tick_id") - first_new + last_stored + 1)
+
+
 def with_last_good(polls: DataFrame, fields: tuple[str, ...] = ("c", "h", "l", "o", "feed")) -> DataFrame:
     """Add ``last_good``: the time, number and ``fields`` of the symbol's latest earlier good poll, or null."""
     good_poll = F.when(~has_failed(), F.struct(*_POLL_ORDER, *fields))

@@ -1,10 +1,14 @@
 """One copy of each tick that a producer sent more than once."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import HOUR
+from tickloom.functions.clock import SLOW_MOTION, slow_motion
 from tickloom.operators.messages import valid_ticks
 from tickloom.schemas import column_names
 from tickloom.session import DISK_STATE_SETTINGS, default_settings
@@ -20,8 +24,8 @@ UNIQUE_TICK = (
 class TickDeduplicator:
     """Appends a tick in the micro-batch that first brings it. Ticks beyond the horizon are forgotten and dropped.
 
-    ``dropDuplicates`` would shuffle every copy to the task that owns the tick. An aggregate merges the
-    copies before the shuffle, which matters when a producer is stuck resending one tick.
+    Copies that arrive close together are merged before the shuffle, which matters when a producer is stuck
+    resending one tick.
     """
 
     def __init__(self, lake: Lake, horizon_seconds: int = 48 * HOUR):
@@ -30,18 +34,20 @@ class TickDeduplicator:
         self._horizon_seconds = horizon_seconds
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # On a stream, the current timestamp is the batch's own stamp, and stays the same if the batch is replayed.
-        batch_stamp = F.current_timestamp()
+        def merge_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+        # Stream state compares bytes, and adding zero turns -0.0 into 0.0.
+        ranges = {name: F.col(name) + 0.0 for name in ("day_high", "day_low", "day_open")}
+        ticks = valid_ticks(messages).where("event_time IS NOT NULL").withColumns(ranges)
         first_copies = (
-            valid_ticks(messages)
-            .where("event_time IS NOT NULL")
-            .withColumn("seen_at", batch_stamp)
-            .withWatermark("event_time", f"{self._horizon_seconds} seconds")
-            .groupBy(column_names(UNIQUE_TICK))
-            .agg(F.min("seen_at").alias("first_seen_at"))
-            .where(F.col("first_seen_at") == batch_stamp)
-            .drop("first_seen_at")
+            ticks.select(column_names(UNIQUE_TICK))
+            .mapInArrow(merge_nearby_copies, UNIQUE_TICK)
+            .withColumn("slow_time", slow_motion("event_time"))
+            .withWatermark("slow_time", f"{self._horizon_seconds * SLOW_MOTION} seconds")
+            .dropDuplicates()
         )
         # The state holds every tick within the horizon, which outgrows any heap on a busy topic.
         with default_settings(messages.sparkSession, DISK_STATE_SETTINGS):
-            return append_versions(first_copies, self.ticks, self._checkpoint, interval, output_mode="update")
+            return append_versions(first_copies, self.ticks, self._checkpoint, interval)
