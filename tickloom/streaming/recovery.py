@@ -1,37 +1,45 @@
 """The dead-letter stream matched with the tick stream: did each failed symbol come back soon?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import MINUTE, WATERMARK_SECONDS
-from tickloom.functions.clock import MICROS, is_before
+from tickloom.defaults import DAY, MINUTE, WATERMARK_SECONDS
+from tickloom.functions.clock import MICROS, instant, is_before, period_number
 from tickloom.operators.dead_letters import placed_letters, recoveries
 from tickloom.operators.messages import valid_ticks
+from tickloom.primitives.joins import broadcast_if_small
 from tickloom.schemas import MESSAGE_ID
 from tickloom.sources.layers import Lake
-from tickloom.sources.versioned import AppendTable, SnapshotTable
+from tickloom.sources.versioned import AppendTable
 from tickloom.streaming.runner import for_each_batch
-from tickloom.workspace import cached
+from tickloom.workspace import Scratch
 
 _MESSAGE = "topic STRING, partition_no BIGINT, offset_no BIGINT, ticker STRING"
 EVENT = f"{_MESSAGE}, event_time TIMESTAMP, price DOUBLE, is_tick BOOLEAN"
 RECOVERY = f"{_MESSAGE}, failed_at TIMESTAMP, recovered_at TIMESTAMP, recovered_price DOUBLE"
 
+# After each batch: the newest tick and letter so far, in microseconds, and the first batch that is still needed.
+_MARK = "newest_tick BIGINT, newest_letter BIGINT, first_needed BIGINT"
+_NO_MARK = Row(newest_tick=None, newest_letter=None, first_needed=0)
+
 
 class RecoveryTracker:
     """Appends each letter once, when both topics have moved past its search window and the delay.
 
-    A stream-stream join would compare every waiting letter of a symbol with every tick of it in one
-    task. Here, letters and ticks from the horizon on are carried from batch to batch in ``pending``, and
-    older ones are forgotten. A letter that arrives behind the horizon cannot be judged any more and
-    goes to ``too_late``.
+    A stream-stream join would compare every waiting letter of a symbol with every tick of it in one task.
+    Here, each batch's letters and ticks are appended to ``arrivals``, by kind and day, and never rewritten.
+    Ticks are read again only when letters settle, and only for their symbols and times. Batches that lie wholly
+    behind the horizon are forgotten. A letter that arrives behind it cannot be judged and goes to ``too_late``.
     """
 
     def __init__(self, lake: Lake, search_seconds: int = 5 * MINUTE, delay_seconds: int = WATERMARK_SECONDS):
         self.settled = AppendTable(lake.spark, lake.path("recoveries"), RECOVERY)
         self.too_late = AppendTable(lake.spark, lake.path("unjudged_letters"), EVENT)
-        self.pending = SnapshotTable(lake.spark, lake.checkpoint("recovery_pending"), EVENT)
+        self.arrivals = AppendTable(
+            lake.spark, lake.checkpoint("recovery_arrivals"), f"{EVENT}, day_no BIGINT", ["is_tick", "day_no"]
+        )
+        self._marks = AppendTable(lake.spark, lake.checkpoint("recovery_marks"), _MARK)
         self._checkpoint = lake.checkpoint("recovery")
         self._search_seconds = search_seconds
         self._wait_micros = (search_seconds + delay_seconds) * MICROS
@@ -46,20 +54,54 @@ class RecoveryTracker:
 
     def settle(self, batch: DataFrame, batch_no: int) -> None:
         """Take in one micro-batch of events. Each write is numbered by the batch, so a replay changes nothing."""
-        carried, is_tick = self.pending.read(batch_no - 1), F.col("is_tick")
-        with cached(batch) as arrived:
-            is_behind = self._behind_horizon(carried) if batch_no else F.lit(False)
-            overtaken = arrived.where(~is_tick & is_behind)
-            if not overtaken.isEmpty():
-                self.too_late.append(overtaken, batch_no)
-            events = arrived.where(~is_behind).unionByName(carried)
-            is_settled = self._behind_horizon(events)
-            self.settled.append(recoveries(events.where(is_tick | is_settled), self._search_seconds), batch_no)
-            self.pending.write(events.where(~is_settled), batch_no)
-        self.pending.discard_superseded(batch_no - 1)
+        before = self._marks.read([batch_no - 1]).first() or _NO_MARK
+        self.arrivals.append(batch.withColumn("day_no", period_number("event_time", DAY)), batch_no)
+        arrived = self.arrivals.read([batch_no])
+        after = self._mark(before, arrived, batch_no)
+
+        overtaken = arrived.where(~F.col("is_tick") & self._is_behind(before))
+        if not overtaken.isEmpty():
+            self.too_late.append(overtaken, batch_no)
+        if self._horizon(after) != self._horizon(before):
+            waiting = self.arrivals.read(range(before.first_needed, batch_no + 1)).where(~self._is_behind(before))
+            self._judge(waiting, self._is_behind(after), batch_no)
+        for table in (self.arrivals, self._marks):
+            table.discard_before(before.first_needed)
 
-    def _behind_horizon(self, events: DataFrame) -> Column:
-        """A filter for events that the slower topic has left behind. Each topic's newest event never matches."""
+    def _mark(self, before: Row, arrived: DataFrame, batch_no: int) -> Row:
         micros, is_tick = F.unix_micros("event_time"), F.col("is_tick")
-        newest = tuple(events.select(F.max(F.when(is_tick, micros)), F.max(F.when(~is_tick, micros))).first())
-        return F.lit(False) if None in newest else is_before("event_time", min(newest) - self._wait_micros)
+        after = arrived.select(
+            F.greatest(F.max(F.when(is_tick, micros)), F.lit(before.newest_tick)).alias("newest_tick"),
+            F.greatest(F.max(F.when(~is_tick, micros)), F.lit(before.newest_letter)).alias("newest_letter"),
+        ).first()
+        first_needed = before.first_needed
+        if batch_no and (horizon := self._horizon(after)) != self._horizon(before):
+            earlier = self._marks.read(range(first_needed, batch_no))
+            first_needed += earlier.where(F.greatest("newest_tick", "newest_letter") < horizon).count()
+        mark = {**after.asDict(), "first_needed": first_needed}
+        single_row = arrived.sparkSession.range(0, 1, numPartitions=1)
+        self._marks.append(single_row.withColumns({name: F.lit(mark[name]).cast("long") for name in mark}), batch_no)
+        return after
+
+    def _judge(self, waiting: DataFrame, is_settled: Column, batch_no: int) -> None:
+        with Scratch() as scratch:
+            letters = scratch.table(waiting.where(~F.col("is_tick") & is_settled))
+            first, last = letters.select(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
+            if first is None:
+                return
+            last += self._search_seconds * MICROS
+            ticks = (
+                waiting.where(F.col("is_tick") & F.col("day_no").between(first // MICROS // DAY, last // MICROS // DAY))
+                .where(F.col("event_time").between(instant(first), instant(last)))
+                .join(broadcast_if_small(letters.select("ticker").distinct(), letters), "ticker", "left_semi")
+            )
+            self.settled.append(recoveries(letters.unionByName(ticks), self._search_seconds), batch_no)
+
+    def _horizon(self, mark: Row) -> int | None:
+        """The time before which letters are settled. There is none until both topics have spoken."""
+        newest = mark.newest_tick, mark.newest_letter
+        return None if None in newest else min(newest) - self._wait_micros
+
+    def _is_behind(self, mark: Row) -> Column:
+        horizon = self._horizon(mark)
+        return F.lit(False) if horizon is None else is_before("event_time", horizon)
