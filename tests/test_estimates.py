@@ -99,3 +99,15 @@ def test_correlations_across_many_blocks_equal_those_of_each_pair_alone(spark):
             expected.append((one, other, common.shape[1], float(strength)))
     assert len(expected) > 5
     assert_same_rows(correlation.return_correlations(bars_of(spark, ticks), block_symbols=3), expected)
+
+
+def test_nearly_constant_returns_still_correlate_and_constant_ones_do_not(spark):
+    wobbles = [1 + 1e-9 * (minute % 3) for minute in range(30)]
+    closes = {
+        "DOUBLING": [2.0**minute for minute in range(30)],
+        "STEADY": [1.5**minute * wobble for minute, wobble in enumerate(wobbles)],
+        "WOBBLY": [100 * wobble**1e6 for wobble in wobbles],
+    }
+    ticks = [stored_tick(0, at(minutes=n), closes[name][n], ticker=name) for name in closes for n in range(30)]
+    (pair,) = correlation.return_correlations(bars_of(spark, ticks)).collect()
+    assert pair[:3] == ("STEADY", "WOBBLY", 29) and pair.correlation > 0.9999

@@ -1,50 +1,59 @@
 """Symbols whose one-minute returns move together."""
 
-import math
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY
 from tickloom.functions.clock import minute_of_day, period_number
-from tickloom.functions.columns import quotient, struct_of
+from tickloom.functions.columns import clamped, quotient, struct_of
 from tickloom.operators import pair_sums
 from tickloom.operators.candles import with_returns
 from tickloom.primitives.components import connected_components
-from tickloom.workspace import materialize
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.workspace import Scratch, materialize
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pair_sums)
 
+_BLOCK_PAIR = ("left_block", "right_block")
+_SESSION_MINUTES = 180
+_BLOCK_DAYS_PER_TASK = 256
+
 
 def return_correlations(
     bars: DataFrame, min_common: int = 20, min_strength: float = 0.5, block_symbols: int = 512
 ) -> DataFrame:
     """All pairs of symbols whose returns correlate strongly over the minutes in which both have one.
 
-    No pair is ruled out unseen, yet pairs are never rows. Symbols are hashed into blocks, a task
-    multiplies two blocks as matrices while reading them day by day, and only strong pairs leave it.
-    A task's memory depends on ``block_symbols`` alone.
+    The result is exact, yet pairs are never rows. Symbols that trade at the same time of day form blocks, a
+    task multiplies two blocks as matrices while reading them day by day, and only strong pairs leave it. Blocks
+    without ``min_common`` minutes in common never meet. A task's memory depends on ``block_symbols`` alone.
     """
-    series = materialize(_daily_series(bars))
-    symbols = series.select(F.approx_count_distinct("ticker")).first()[0]
-    cores = bars.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(symbols / block_symbols), math.isqrt(2 * cores))
-    tasks = min(blocks * (blocks + 1) // 2, max(cores, blocks))
-    correlate = partial(pair_sums.correlate_blocks, min_common=max(min_common, 2), min_strength=min_strength)
-    return (
-        _in_block_pairs(series, blocks)
-        .repartitionById(tasks, "pair_no")
-        .sortWithinPartitions("pair_no", "day_no")
-        .mapInPandas(correlate, "one STRING, other STRING, common_minutes BIGINT, correlation DOUBLE")
-        .select(
-            F.least("one", "other").alias("ticker_a"),
-            F.greatest("one", "other").alias("ticker_b"),
-            "common_minutes",
-            "correlation",
+    min_common = max(min_common, 2)
+    correlate = partial(pair_sums.correlate_blocks, min_common=min_common, min_strength=min_strength)
+    with Scratch() as scratch:
+        series = scratch.table(_daily_series(bars))
+        packed = scratch.table(_packed_blocks(series, scratch.table(_sessions(series, min_common)), block_symbols))
+        meetings = scratch.table(_meetings(packed, min_common))
+        tasks = max(bars.sparkSession.sparkContext.defaultParallelism, meetings.count() // _BLOCK_DAYS_PER_TASK)
+        pairs = materialize(
+            packed.join(broadcast_if_small(meetings), ["block", "day_no"])
+            .select(*_BLOCK_PAIR, "day_no", "block", "series")
+            .repartition(tasks, *_BLOCK_PAIR)
+            .sortWithinPartitions(*_BLOCK_PAIR, "day_no", "block")
+            .mapInArrow(correlate, "one STRING, other STRING, common_minutes BIGINT, correlation DOUBLE")
         )
+        doubtful = pairs.where("correlation IS NULL")
+        if not doubtful.isEmpty():
+            pairs = pairs.unionByName(materialize(_recomputed(doubtful, series)))
+    return pairs.where(F.abs("correlation") >= min_strength).select(
+        F.least("one", "other").alias("ticker_a"),
+        F.greatest("one", "other").alias("ticker_b"),
+        "common_minutes",
+        "correlation",
     )
 
 
@@ -60,14 +69,54 @@ def _daily_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def _in_block_pairs(series: DataFrame, blocks: int) -> DataFrame:
-    """Each row once per pair of blocks that its own ``block`` is in. The pairs are numbered from 0."""
-    left, right = F.least("block", "partner"), F.greatest("block", "partner")
-    pair_no = (quotient(right * (right + 1), 2) + left).cast("int")
+def _sessions(series: DataFrame, min_common: int) -> DataFrame:
+    """The symbols with enough returns that differ, each with the part of the day in which it mostly ends trading."""
+    symbols = series.groupBy("ticker").agg(
+        F.mode(quotient(F.array_max("minutes"), _SESSION_MINUTES), deterministic=True).alias("session"),
+        F.sum(F.size("returns")).alias("returns"),
+        (F.min(F.array_min("returns")) < F.max(F.array_max("returns"))).alias("varies"),
+    )
+    return symbols.where(F.col("varies") & (F.col("returns") >= min_common)).select("ticker", "session")
+
+
+def _packed_blocks(series: DataFrame, sessions: DataFrame, block_symbols: int) -> DataFrame:
+    """One row per block and day, with the ``series`` of its symbols and the ``minutes`` in which any has a return."""
+    sizes = sessions.groupBy("session").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
+    block = F.shiftleft("session", 32) + F.pmod(F.xxhash64("ticker"), "blocks")
+    blocks = sessions.join(F.broadcast(sizes), "session").select("ticker", block.alias("block"))
+    return (
+        series.join(broadcast_if_small(blocks, sessions), "ticker")
+        .groupBy("block", "day_no")
+        .agg(F.collect_list(F.struct("ticker", "minutes", "returns")).alias("series"))
+        .withColumn("minutes", F.array_distinct(F.flatten("series.minutes")))
+    )
+
+
+def _meetings(packed: DataFrame, min_common: int) -> DataFrame:
+    """For the pairs of blocks with enough minutes in common, each ``block`` and ``day_no`` that they need."""
+    covered = packed.select("day_no", "block", "minutes")
+    left, right = (covered.toDF("day_no", side, f"{side}_minutes") for side in _BLOCK_PAIR)
+    return (
+        left.join(right, "day_no")
+        .where("left_block <= right_block")
+        .withColumn("shared", F.size(F.array_intersect("left_block_minutes", "right_block_minutes")))
+        .where("shared > 0")
+        .withColumn("shared", F.sum("shared").over(Window.partitionBy(*_BLOCK_PAIR)))
+        .where(F.col("shared") >= min_common)
+        .select(*_BLOCK_PAIR, "day_no", F.explode(F.array_distinct(F.array(*_BLOCK_PAIR))).alias("block"))
+    )
+
+
+def _recomputed(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """The rare pairs with nearly constant returns, by Spark's own correlation, which centres as it goes."""
+    points = series.select("ticker", "day_no", F.inline(F.arrays_zip("minutes", "returns")))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"left_block": left, "right_block": right, "pair_no": pair_no})
+        pairs.join(points.toDF("one", "day_no", "minute", "x"), "one")
+        .join(points.toDF("other", "day_no", "minute", "y"), ["other", "day_no", "minute"])
+        .groupBy("one", "other", "common_minutes")
+        .agg(F.when(varies, clamped(correlation, 1.0)).alias("correlation"))
     )
 
 

@@ -3,31 +3,56 @@
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
-# A variance this small next to the sum of squares is rounding noise: the returns are all equal.
-_FLAT = 1e-12
+# With a variance this small next to the sum of squares, plain sums have lost too many digits to be trusted.
+_NEARLY_FLAT = 1e-4
 
 
-def correlate_blocks(batches: Iterable[pd.DataFrame], min_common: int, min_strength: float) -> Iterator[pd.DataFrame]:
-    """The strong pairs of each pair of blocks, from symbol-days sorted by pair of blocks and day."""
-    series = (row for batch in batches for row in batch.itertuples(index=False))
-    for (left_block, right_block), pair_series in groupby(series, attrgetter("left_block", "right_block")):
+class _BlockDay(NamedTuple):
+    """One block's returns of one day: for each, the number of its symbol in ``tickers``, its minute and its value."""
+
+    pair: tuple[int, int]
+    day_no: int
+    tickers: np.ndarray
+    symbols: np.ndarray
+    minutes: np.ndarray
+    returns: np.ndarray
+
+
+def correlate_blocks(
+    batches: Iterable[pa.RecordBatch], min_common: int, min_strength: float
+) -> Iterator[pa.RecordBatch]:
+    """The strong pairs of each pair of blocks, from rows sorted by pair of blocks, day and block.
+
+    A pair whose correlation the sums cannot tell comes out with a null one.
+    """
+    for (left_block, right_block), days in groupby(_block_days(batches), attrgetter("pair")):
         left_symbols, right_symbols, sums = {}, {}, np.zeros((6, 0, 0))
-        for _, day_series in groupby(pair_series, attrgetter("day_no")):
-            day = list(day_series)
-            left = [row for row in day if row.block == left_block]
-            right = [row for row in day if row.block == right_block]
-            if left and right:
-                rows = [left_symbols.setdefault(row.ticker, len(left_symbols)) for row in left]
-                columns = [right_symbols.setdefault(row.ticker, len(right_symbols)) for row in right]
-                sums = _grown(sums, len(left_symbols), len(right_symbols))
-                for total, product in zip(sums, _products(left, right)):
-                    total[np.ix_(rows, columns)] += product
-        pairs = _strong_pairs(sums, list(left_symbols), list(right_symbols), min_common, min_strength)
-        yield pairs[pairs.one < pairs.other] if left_block == right_block else pairs
+        for _, same_day in groupby(days, attrgetter("day_no")):
+            sides = list(same_day)
+            left, right = sides[0], sides[-1]
+            rows = [left_symbols.setdefault(ticker, len(left_symbols)) for ticker in left.tickers]
+            columns = [right_symbols.setdefault(ticker, len(right_symbols)) for ticker in right.tickers]
+            sums = _grown(sums, len(left_symbols), len(right_symbols))
+            for total, product in zip(sums, _products(left, right)):
+                total[np.ix_(rows, columns)] += product
+        if left_block == right_block:
+            sums[0] = np.triu(sums[0], 1)
+        yield _strong_pairs(sums, list(left_symbols), list(right_symbols), min_common, min_strength)
+
+
+def _block_days(batches: Iterable[pa.RecordBatch]) -> Iterator[_BlockDay]:
+    for batch in batches:
+        keys = (batch[name].to_pylist() for name in ("left_block", "right_block", "day_no"))
+        for left, right, day_no, packed in zip(*keys, batch["series"]):
+            tickers, minutes, returns = packed.values.flatten()
+            symbols = np.repeat(np.arange(len(tickers)), minutes.value_lengths())
+            points = symbols, minutes.flatten().to_numpy(), returns.flatten().to_numpy()
+            yield _BlockDay((left, right), day_no, tickers.to_numpy(zero_copy_only=False), *points)
 
 
 def _grown(sums: np.ndarray, rows: int, columns: int) -> np.ndarray:
@@ -36,35 +61,34 @@ def _grown(sums: np.ndarray, rows: int, columns: int) -> np.ndarray:
     return np.pad(sums, [(0, 0), (0, rows - sums.shape[1]), (0, columns - sums.shape[2])])
 
 
-def _products(left: list, right: list) -> list[np.ndarray]:
+def _products(left: _BlockDay, right: _BlockDay) -> list[np.ndarray]:
     """For all pairs, over their common minutes: the count and the sums of x, y, xx, yy and xy."""
-    minutes = np.unique(np.concatenate([row.minutes for row in left + right]))
+    minutes = np.union1d(left.minutes, right.minutes)
     (x, has_x), (y, has_y) = _matrices(left, minutes), _matrices(right, minutes)
     return [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T, x @ y.T]
 
 
-def _matrices(series: list, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _matrices(day: _BlockDay, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by minutes: the returns, zero where missing, and a mask of those that are present."""
-    rows = np.repeat(np.arange(len(series)), [len(row.minutes) for row in series])
-    columns = np.searchsorted(minutes, np.concatenate([row.minutes for row in series]))
-    values, present = np.zeros((2, len(series), len(minutes)))
-    values[rows, columns] = np.concatenate([row.returns for row in series])
-    present[rows, columns] = 1
+    columns = np.searchsorted(minutes, day.minutes)
+    values, present = np.zeros((2, len(day.tickers), len(minutes)))
+    values[day.symbols, columns] = day.returns
+    present[day.symbols, columns] = 1
     return values, present
 
 
-def _strong_pairs(sums: np.ndarray, left: list, right: list, min_common: int, min_strength: float) -> pd.DataFrame:
-    rows, columns = np.nonzero(sums[0] >= min_common)
+def _strong_pairs(sums: np.ndarray, left: list, right: list, min_common: int, min_strength: float) -> pa.RecordBatch:
+    rows, columns = np.nonzero((sums[0] >= min_common) & (sums[3] > 0) & (sums[4] > 0))
     n, x, y, xx, yy, xy = sums[:, rows, columns]
     scatter_x, scatter_y = xx - x * x / n, yy - y * y / n
-    varies = (scatter_x > _FLAT * xx) & (scatter_y > _FLAT * yy)
-    correlation = (xy - x * y / n) / np.sqrt(np.where(varies, scatter_x * scatter_y, np.inf))
-    strong = varies & (np.abs(correlation) >= min_strength)
-    return pd.DataFrame(
+    doubtful = (scatter_x <= _NEARLY_FLAT * xx) | (scatter_y <= _NEARLY_FLAT * yy)
+    correlation = (xy - x * y / n) / np.sqrt(np.where(doubtful, np.inf, scatter_x * scatter_y))
+    kept = doubtful | (np.abs(correlation) >= min_strength)
+    return pa.record_batch(
         {
-            "one": np.array(left, dtype=object)[rows[strong]],
-            "other": np.array(right, dtype=object)[columns[strong]],
-            "common_minutes": n[strong].astype(np.int64),
-            "correlation": np.clip(correlation[strong], -1, 1),
+            "one": pa.array(left, pa.string()).take(rows[kept]),
+            "other": pa.array(right, pa.string()).take(columns[kept]),
+            "common_minutes": n[kept].astype(np.int64),
+            "correlation": pa.array(np.clip(correlation[kept], -1, 1), mask=doubtful[kept]),
         }
     )

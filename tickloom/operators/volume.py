@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minute_of_day, utc_date
-from tickloom.functions.columns import or_zero, quotient, struct_of
+from tickloom.functions.columns import one_row_each, or_zero, quotient, struct_of
 from tickloom.operators.candles import bars_by_symbol
+from tickloom.primitives.chains import chain_lengths
+from tickloom.primitives.joins import broadcast_if_small
 from tickloom.primitives.sequences import Sequences
-from tickloom.workspace import materialize
+from tickloom.workspace import Scratch, materialize
 
 MIN_BARS_FOR_LIMIT = 30
 
@@ -107,27 +109,39 @@ def clipped_limits(bars: DataFrame, sigmas: int = 3, min_bars: int = MIN_BARS_FO
 
     Clipping only ever removes the largest volumes, so what remains is always "all volumes up to v".
     One running total over the sorted volumes gives the limit for every v. Clipping ends at the largest
-    v that is within its own limit, and a walk down the distinct outliers above it counts the passes.
-    Only those outliers are gathered per symbol: fewer than it has minutes, however many ticks it has.
+    v that is within its own limit. Each v above it points at the largest volume within its limit, and the
+    passes are the hops along those pointers from the top.
     """
-    levels = materialize(_limit_at_each_volume(bars, sigmas))
     volume = F.col("total_volume")
-    ends = levels.groupBy("ticker").agg(
-        F.max("kept").alias("bar_count"), F.max(F.when(volume <= F.col("own_limit"), volume)).alias("end_volume")
-    )
-    outliers = levels.join(ends.where(F.col("bar_count") >= min_bars), "ticker").where("total_volume >= end_volume")
-
-    def step(walk: Column, level: Column) -> Column:
-        next_pass = struct_of(limit=level.own_limit, passes=walk.passes + 1)
-        return F.when(level.total_volume > walk.limit, walk).otherwise(next_pass)
-
-    descending = F.sort_array(F.collect_list(F.struct(volume, "own_limit")), asc=False)
-    passes = F.aggregate(descending, struct_of(limit=F.lit(float("inf")), passes=F.lit(0).cast("long")), step).passes
-    return outliers.groupBy("ticker", "bar_count").agg(
-        F.min_by("own_limit", volume).alias("clipped_limit"),
-        (F.col("bar_count") - F.min("kept")).alias("clipped_bars"),
-        (passes - 1).alias("clip_rounds"),
-    )
+    with Scratch() as scratch:
+        levels = scratch.table(_limit_at_each_volume(bars, sigmas))
+        end = F.max(F.when(volume <= F.col("own_limit"), F.struct(volume, "own_limit", "kept")))
+        ends = levels.groupBy("ticker").agg(
+            F.max("kept").alias("bar_count"),
+            end.own_limit.alias("clipped_limit"),
+            (F.max("kept") - end.kept).alias("clipped_bars"),
+            end.total_volume.alias("end_volume"),
+            F.max(volume).alias("node"),
+        )
+        ends = scratch.table(ends.where(F.col("bar_count") >= min_bars))
+        outliers = levels.join(broadcast_if_small(ends.select("ticker", "end_volume")), "ticker")
+        pointers = _next_volumes(scratch.table(outliers.where("total_volume > end_volume")))
+        counted = ends.join(chain_lengths(pointers, "ticker"), ["ticker", "node"], "left")
+        rounds = or_zero("hops").alias("clip_rounds")
+        return materialize(counted.select("ticker", "bar_count", "clipped_limit", "clipped_bars", rounds))
+
+
+def _next_volumes(outliers: DataFrame) -> DataFrame:
+    """Each outlier as a ``node``, and as ``next`` the largest outlier within its limit, if there is one.
+
+    Volumes and limits go into one sorted sequence, along which a running maximum carries the last volume.
+    """
+    as_volume = struct_of(place="total_volume", is_limit=F.lit(False))
+    as_limit = struct_of(place=F.floor("own_limit"), is_limit=F.lit(True))
+    marks = outliers.select("ticker", F.col("total_volume").alias("node"), one_row_each(as_volume, as_limit))
+    ascending = Sequences.by_sample(marks, ["ticker"], ["place", "is_limit", "node"])
+    traced = ascending.running(next=(F.max, F.when(~F.col("is_limit"), F.col("node")))).table()
+    return traced.where("is_limit").select("ticker", "node", "next")
 
 
 def _limit_at_each_volume(bars: DataFrame, sigmas: int) -> DataFrame:
