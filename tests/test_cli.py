@@ -31,18 +31,23 @@ def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
     main(["ingest", *topic, *root, *limits, "--starting", "earliest", "--record-progress", "--layers", *layers])
     main(["backfill", *root, "2024-01-02"])
     main(["correct", *topic, *root, *limits])
-    main(["compact", *root, "gold", str(tmp_path / "compacted")])
+    main(["compact", *root, "gold"])
+    main(["register", *root])
     main(["export", *root, "silver", str(tmp_path / "export")])
     main(["sql", *root, "SELECT count(*) AS messages FROM bronze", "--save", str(tmp_path / "answer")])
 
-    assert rows(spark.read.parquet(str(tmp_path / "compacted")).select("avg_price", "is_anomaly")) == [(7.0, True)]
+    assert len(lake.gold.read().inputFiles()) == 1
+    assert rows(lake.gold.read().select("avg_price", "is_anomaly")) == [(7.0, True)]
     assert values(spark.read.parquet(str(tmp_path / "export")), "price") == [10.0, 12.0, 13.0]
     assert values(spark.read.parquet(str(tmp_path / "answer")), "messages") == [4]
     assert CorrectedGold(lake, {}).read().count() == 2
-    assert values(ProgressLog(lake).table.read().where("input_rows = 4"), "layer") == ["bronze", "gold", "quarantine"]
+    caught_up = ProgressLog(lake).table.read().where("input_rows = 4 AND backlog_rows = 0")
+    assert values(caught_up, "layer") == ["bronze", "gold", "quarantine"]
     reports = {
         "ALARM": ["alarm"],
         "silver": ["stats"],
+        "table_rows": ["history", "gold"],
+        "0 rows": ["sql", "SELECT count(*) || ' rows' FROM bronze", "--as-of", "2020-01-01"],
         "bronze_missing": ["audit", *topic],
         "-1.0": ["consume", *topic, "--group", "checkers"],
         "2024-01-02": ["archive", lake.quality_log.path],
@@ -53,7 +58,7 @@ def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
 
 
 def test_loading_the_mart(lake, data_dir):
-    main(["mart", table_path(data_dir, "tick_history"), "--lake", lake.root, "--until", "2024-01-03"])
+    main(["mart", table_path(data_dir, "tick_history"), "--lake", lake.root, "--batch-size", "1"])
     assert values(DailyMart(lake, {}).read(), "total_volume") == [7]
 
 

@@ -1,28 +1,31 @@
 """Loads, repairs and upkeep of stored layers, each also repeated. All rows are made up."""
 
+import random
 from datetime import date
 from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, records, rows, run_duckdb, values
-from tests.samples import START, at, frame, land_file, message, messages_of, stored_tick, tick_json
+from tests.samples import START, at, frame, land_file, message, messages_of, stored_tick, tick_json, write_tables
 from tickloom import schemas
+from tickloom.folders import Folder
 from tickloom.jobs import storage
 from tickloom.jobs.audit import audit_delivery
 from tickloom.jobs.backfill import backfill_silver
 from tickloom.jobs.catalog import register_layer
 from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.daily_mart import DailyMart
-from tickloom.jobs.quality import validate_into_silver
+from tickloom.jobs.quality import evaluate_alarm, validate_into_silver
 from tickloom.jobs.retention import LogArchive
 from tickloom.operators import messages
-from tickloom.plans import tables
+from tickloom.plans import quality, tables
 from tickloom.plans.definitions import duckdb_sql
 from tickloom.sources.layers import Lake
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stream_files
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.medallion import Medallion
 
@@ -77,36 +80,103 @@ def test_discovery_leaves_other_tables_alone(spark, lake):
     assert spark.table("someone_elses").count() == 1
 
 
-def test_late_messages_correct_their_bars_once(spark, lake):
+def test_an_outage_a_backfill_and_a_restart_leave_each_message_once(spark, lake, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+
+    def arrive(offsets: range, day: int, layers: list[str]) -> None:
+        sent = [message(offset, tick_json(time=at(days=day)), at(days=day)) for offset in offsets]
+        land_file(topic.path, schemas.ENVELOPE, sent)
+        Medallion(topic, lake, starting="earliest", layers=layers, chained=True).run()
+
+    arrive(range(2), 0, ["bronze", "silver", "gold"])
+    arrive(range(2, 140, 2), 1, ["bronze"])
+    backfill_silver(lake, [date(2024, 1, 3)])
+    arrive(range(3, 9, 2), 2, ["bronze", "silver", "gold"])
+    assert rows(audit_delivery(topic.read(), lake)) == [("stock_prices", 0, 74, 0, 0, 0, 0)]
+    assert values(lake.gold.read(), "total_volume") == [2, 69]
+
+
+def test_late_messages_correct_their_bars_once_whatever_their_arrival_time(spark, lake, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
     early = [message(0, tick_json(None, at(0), 10.0, 6)), message(1, tick_json("KEPT", at(0), 1.0, 6))]
     late = [message(2, tick_json(None, at(1), 10.01, 5), at(days=3)), message(3, tick_json(time=at(60)), at(days=3))]
-    CorrectedGold(lake, {"KEPT": 5}).merge(frame(spark, schemas.ENVELOPE, early))
-    table = CorrectedGold(lake, {"KEPT": 7})
-    for _ in range(2):
-        table.merge(frame(spark, schemas.ENVELOPE, early + late))
+    backdated = [message(4, tick_json(time=at(60), volume=2), at(-1, days=3))]
+    for limit, landed in ((5, early), (7, late), (7, backdated), (7, [])):
+        land_file(topic.path, schemas.ENVELOPE, landed)
+        CorrectedGold(lake, {"KEPT": limit}).start(topic.subscribe()).awaitTermination()
+    table = CorrectedGold(lake, {})
+    table.merge(frame(spark, schemas.ENVELOPE, late), batch_no=1)
     bars = table.changes_since(at(days=1)).select("ticker", "avg_price", "total_volume", "is_anomaly", "merge_action")
     assert rows(bars) == [
         (None, 10.01, 11, False, "updated"),
-        ("AAA", 10.0, 1, False, "inserted"),
+        ("AAA", 10.0, 3, False, "inserted"),
         ("KEPT", 1.0, 6, True, "kept"),
     ]
 
 
-def test_the_mart_restates_a_changed_day_and_the_next_one_only(spark, lake):
+def test_the_mart_restates_a_changed_day_and_the_next_one_only(spark, lake, tmp_path):
     ticks = [stored_tick(day, at(days=day), 10.0 + day, volume=3) for day in (0, 2, 5, 6)]
-    late = stored_tick(9, at(30, days=2), 30.0, volume=3, received_at=at(days=7))
-    mart = DailyMart(lake, {"AAA": 5})
-    mart.load(frame(spark, schemas.TICK_HISTORY, ticks))
-    first_load = mart.days.latest_version()
-    for _ in range(2):
-        mart.load(frame(spark, schemas.TICK_HISTORY, [*ticks, late]))
+    backdated = stored_tick(9, at(30, days=2), 30.0, volume=3, received_at=at(days=3))
+    for landed in (ticks, [backdated], []):
+        land_file(tmp_path / "history", schemas.TICK_HISTORY, landed)
+        mart = DailyMart(lake, {"AAA": 5})
+        mart.start(stream_files(spark, str(tmp_path / "history"), schemas.TICK_HISTORY)).awaitTermination()
+    mart.load(frame(spark, schemas.TICK_HISTORY, [backdated]), batch_no=1)
     assert rows(mart.read().select("trade_date", "close_price", "total_volume", "anomaly_minutes", "prev_close")) == [
         (date(2024, 1, 2), 10.0, 3, 0, None),
         (date(2024, 1, 4), 30.0, 6, 1, 10.0),
         (date(2024, 1, 7), 15.0, 3, 0, 30.0),
         (date(2024, 1, 8), 16.0, 3, 0, 15.0),
     ]
-    assert mart.days.changed_since(first_load) == ["2024-01-04", "2024-01-07"]
+    assert mart.days.changed_since(0) == ["2024-01-04", "2024-01-07"]
+
+
+def test_the_mart_reads_no_date_before_the_first_that_changes(spark, lake):
+    mart = DailyMart(lake, {})
+    mart.load(frame(spark, schemas.TICK_HISTORY, [stored_tick(1, at(0), 11.0)]), 0)
+    for path in Path(mart.days.folder.path).rglob("*.parquet"):
+        path.write_bytes(b"corrupted on purpose")
+    mart.load(frame(spark, schemas.TICK_HISTORY, [stored_tick(2, at(days=40), 22.0)]), 1)
+    assert rows(mart.read().where("trade_date > '2024-02-01'").select("prev_close", "close_ratio")) == [(11.0, 2.0)]
+
+
+def test_loads_in_any_order_give_the_mart_of_a_single_load(spark, lake, tmp_path):
+    chance = random.Random(3)
+    ticks = [
+        stored_tick(number, at(number, days=chance.randrange(9)), float(number), ticker=chance.choice("ABCDE"))
+        for number in chance.sample(range(1, 41), 40)
+    ]
+    whole, stepwise = DailyMart(Lake(spark, str(tmp_path / "whole")), {}), DailyMart(lake, {})
+    whole.load(frame(spark, schemas.TICK_HISTORY, ticks), 0)
+    for batch_no, part in enumerate((ticks[:25], ticks[25:27], ticks[27:30], ticks[30:])):
+        stepwise.load(frame(spark, schemas.TICK_HISTORY, part), batch_no)
+    assert_same_rows(stepwise.read(), whole.read())
+
+
+def test_a_late_log_line_joins_its_day_and_a_repeated_load_adds_nothing(spark, lake):
+    first = [(1, at(1), "checker", "twice")] * 2 + [(2, at(days=1), "checker", None)]
+    late = [(3, at(2), "checker", "late")]
+    for lines in (first, late, first + late):
+        LogArchive(lake).store(frame(spark, schemas.LOG_LINE, lines))
+    assert values(LogArchive(lake).table.read(), "log_id") == [1, 1, 2, 3]
+    assert LogArchive(lake).table.changed_since(0) == ["2024-01-02"]
+
+
+@pytest.mark.parametrize(("price", "states"), [(10.0, ["OK", "OK", "OK"]), (0.0, ["OK", "ALARM", "OK"])])
+def test_the_rejection_alarm_covers_the_whole_topic_and_clears(spark, tmp_path, price, states):
+    prices = {0: 10.0, 5: price, 10: 10.0}
+    sent = [message(minute, tick_json(price=prices[minute]), at(minutes=minute)) for minute in prices]
+    periods = quality.rejection_alarm_job(spark, write_tables(tmp_path, tick_messages=sent))
+    assert [period["alarm_state"] for period in records(periods)] == states
+
+
+def test_a_later_alarm_run_stores_only_the_months_that_changed(spark, lake):
+    lines = [(number, at(days=day), "checker", "DATA_QUALITY_FAILURE") for number, day in enumerate((29, 30, 31))]
+    for count in (2, 3, 3):
+        states = evaluate_alarm(frame(spark, schemas.LOG_LINE, lines[:count]), lake)
+    assert states.where("alarm_state = 'ALARM'").count() == 3
+    stored = sorted(path.name for path in Path(lake.path("alarm_states")).rglob("month=*"))
+    assert stored == ["month=2024-01-01", "month=2024-02-01", "month=2024-02-01"]
 
 
 def test_a_purge_keeps_the_line_at_the_cutoff_and_frees_the_older_ones(spark, lake):
@@ -146,12 +216,39 @@ def test_compaction_keeps_every_bar_and_the_old_files(spark, lake, awkward_dir):
     bars = run_duckdb(duckdb_sql("gold_bars_batch"), awkward_dir)
     assert_same_rows(compacted.select(bars.column_names), bars)
     assert_same_rows(lake.gold.read(), bars)
-    small_files = file_sizes(lake.gold.path)
+    small_files = list(Path(lake.gold.path).glob("*.parquet"))
     assert len(small_files) >= 6
     assert rows(compacted.select("files_before", "files_after").distinct()) == [(len(small_files), 1)]
-    halves = storage.compact(lake.gold, lake.path("halves"), ["ticker", "window_start"], sum(small_files) // 2 + 1)
-    assert len(file_sizes(halves.path)) == 2
-    assert_same_rows(halves.read(), bars)
+    assert len(lake.gold.read().inputFiles()) == 1
+
+
+def test_compaction_honours_the_target_size(spark, lake):
+    numbers = lake.layer("numbers", "id BIGINT")
+    numbers.append(spark.range(0, 800, numPartitions=8))
+    storage.compact(numbers, ["id"], sum(file_sizes(numbers.path)) // 2 + 1)
+    assert len(numbers.read().inputFiles()) == 2
+    assert values(numbers.read(), "id") == list(range(800))
+
+
+def test_a_live_layer_is_compacted_again_and_again_and_keeps_its_history(spark, tmp_path, monkeypatch):
+    lake, topic = Lake(spark, str(tmp_path / "a lake")), FileTopic(spark, str(tmp_path / "topic"))
+    for offset in range(4):
+        land_file(topic.path, schemas.ENVELOPE, [message(offset, tick_json(time=at(minutes=5 * offset)))])
+        added = {"price_range": F.col("max_price") - F.col("min_price")} if offset > 1 else {}
+        Medallion(topic, lake, starting="earliest", layers=["silver", "gold"], gold_columns=added).run()
+        if offset in (1, 2):
+            storage.compact(lake.silver, ["ticker"])
+    # A compaction that dies before its marker must go unnoticed.
+    monkeypatch.setattr(Folder, "mark", lambda *_: None)
+    storage.compact(lake.silver, ["ticker"])
+
+    assert values(lake.silver.read(), "offset_no") == [0, 1, 2, 3]
+    assert len(lake.silver.read().inputFiles()) == storage.data_files(lake.silver).count() == 2
+    assert values(lake.gold.read_evolved(), "price_range") == [None, 2.0, 2.0]
+    history = records(storage.layer_history(lake.silver))
+    assert [(write["write_no"], write["table_rows"]) for write in history] == [(n, n) for n in (1, 2, 3, 4)]
+    assert values(lake.silver.as_of_time(history[1]["written_at"]), "offset_no") == [0, 1]
+    assert lake.gold.as_of_time(records(storage.layer_history(lake.gold))[0]["written_at"]).count() == 1
 
 
 def test_layer_stats_agree_with_the_files(spark, lake, awkward_dir):

@@ -1,6 +1,9 @@
 """The main streaming job on made-up messages: watermarks, restarts, starting positions and failures."""
 
-from datetime import date
+import os
+import time
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,6 +17,7 @@ from tickloom.plans import ingestion
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.medallion import LAYERS, QUALITY_LAYERS, Medallion
+from tickloom.streaming.progress import ProgressLog
 from tickloom.streaming.runner import StreamFailure
 
 
@@ -128,3 +132,29 @@ def test_paced_progress_accounts_for_every_message_in_every_layer(spark, awkward
         assert sum(batch["input_rows"] for batch in batches) == total
         assert batches[0]["backlog_rows"] > batches[-1]["backlog_rows"] == 0
         assert (batches[-1]["watermark"] is not None) == (layer == "gold")
+
+
+def test_a_paced_run_writes_the_same_gold_as_one_that_arrives_at_once(spark, lake, awkward_dir):
+    ingestion.paced_stream_progress(spark, awkward_dir, lake.root, interval="2 seconds")
+    assert_same_rows(lake.gold.read(), ingestion.gold_bars_stream(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_the_backlog_is_what_has_landed_less_what_was_read_also_after_a_restart(feed, lake, chained):
+    job = Medallion(feed.topic, lake, starting="earliest", layers=["bronze", "silver"], chained=chained)
+    feed.send(*[tick_json()] * 7)
+    job.run()
+    for age, count in enumerate((1, 2, 4)):
+        feed.send(*[tick_json()] * count)
+        os.utime(max(Path(feed.topic.path).iterdir()), (time.time() + age,) * 2)
+    replace(job, topic=replace(feed.topic, files_per_batch=1), progress=ProgressLog(lake)).run()
+    batches = ProgressLog(lake).table.read().select("batch_no", "input_rows", "backlog_rows", "layer")
+    one_by_one = [(1, 1, 6), (2, 2, 4), (3, 4, 0)]
+    assert rows(batches.where("layer = 'bronze'").drop("layer")) == one_by_one
+    assert rows(batches.where("layer = 'silver'").drop("layer")) == ([(1, 7, 0)] if chained else one_by_one)
+
+
+def test_a_streamed_bar_must_end_after_1970_began(feed, lake):
+    feed.send(tick_json(time="1969-12-31T23:58:00"), tick_json(time="1970-01-01T00:00:00"), tick_json())
+    Medallion(feed.topic, lake, starting="earliest", layers=["gold"]).run()
+    assert values(lake.gold.read(), "window_start") == [datetime(1970, 1, 1)]

@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 
 from tests.awkward_tables import BROKEN_PAYLOADS
 from tests.comparison import assert_same_rows, records, values
-from tests.samples import START, at, frame, message, messages_of, stored_tick, tick_json
+from tests.samples import START, at, frame, message, messages_of, poll, stored_tick, tick_json, write_tables
 from tickloom import schemas
 from tickloom.functions.clock import instant
 from tickloom.operators import messages
 from tickloom.operators.topic_audit import schema_drift
-from tickloom.plans.quotes import republish_tick_history
+from tickloom.plans.quotes import normalized_quotes, republish_tick_history
 from tickloom.sources.tables import read_table
 
 
@@ -52,6 +52,27 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
     assert_parsed(spark, expected, "ticker", "price", "volume")
 
 
+def test_payloads_cannot_pass_for_what_they_are_not(spark):
+    expected = {
+        '{"ticker":"A","price":1.5},null] junk': (None, None),
+        '{"ticker":"A","price":1.5},{"ticker":"B"}] junk': (None, None),
+        '{"ticker":true,"x":{"ticker":"true"}}': (None, None),
+        '{"x":{"ticker":true},"ticker":"true"}': ("true", None),
+        '{"ticker":"[A]","note":"\\"ticker\\": 1"}': ("[A]", None),
+        '{"ticker":"+INF","price":"+INF"}': ("+INF", None),
+        '{"price":"Infinity","x":{"price":"+INF"}}': (None, math.inf),
+        '{"ticker":1.50,"price":"-Infinity"}': ("1.50", -math.inf),
+        '{"ticker": 1e3,"price":1e999}': ("1e3", math.inf),
+        '{"ticker":"1.50","price":NaN}': ("1.50", math.nan),
+    }
+    assert_parsed(spark, expected, "ticker", "price")
+
+
+def test_normalized_quotes_get_ids_that_the_history_does_not_have(spark, tmp_path):
+    tables = write_tables(tmp_path, quote_polls=[poll(3, 10.0), poll(5, 11.0)], tick_history=[stored_tick(5, at(0))])
+    assert values(normalized_quotes(spark, tables), "tick_id") == [6, 8]
+
+
 def test_the_last_value_of_a_repeated_name_counts(spark):
     assert_parsed(spark, {'{"price": 1.5, "price": 3.5}': (3.5,)}, "price")
     drift = schema_drift(messages_of(spark, '{"price": 1.5, "price": "3.5"}'))

@@ -1,5 +1,6 @@
 """Every named query with an exact result against its plain SQL definition, on three kinds of input."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -21,9 +22,10 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def feeds(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
-    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
-    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+def feeds(awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """The sample feed is among them only if the environment says where it is."""
+    made_up = {"awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    return made_up | ({"sample": f"{root}/sf0.01"} if (root := os.environ.get("TEST_DATA_DIR")) else {})
 
 
 @pytest.fixture(scope="module")
@@ -38,13 +40,15 @@ def results(request, spark, feeds):
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_result_matches_definition]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["feed"]): pool.submit(compute, **case) for case in cases}
+    yield {(case["name"], case["feed"]): pool.submit(compute, **case) for case in cases if case["feed"] in feeds}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", statement_names())
 @pytest.mark.parametrize("feed", SETTINGS)
 def test_result_matches_definition(results: dict[tuple, Future], feeds, name, feed):
+    if feed not in feeds:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables.")
     expected = run_duckdb(duckdb_sql(name), feeds[feed])
     actual = results[name, feed].result()
     assert actual.column_names == expected.column_names

@@ -6,13 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.samples import messages_of, tick_json
+from tests.samples import frame, messages_of, tick_json
 from tickloom.jobs.backfill import replay_bronze
 from tickloom.operators import messages
+from tickloom.operators.quotes import normalize_quotes
 from tickloom.plans import analytics, quality, quotes, readers, topic
 from tickloom.primitives.cuts import SEGMENT
 from tickloom.primitives.joins import BROADCAST_ROWS_SETTING, broadcast_if_small
+from tickloom.sources.offsets import POSITION, from_positions
 from tickloom.sources.tables import read_table
+from tickloom.sources.topics import FileTopic
 
 ORDERED_QUERIES = [
     analytics.bar_price_trend,
@@ -43,16 +46,36 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_gold_reads_one_column_parses_once_and_shuffles_once(spark, awkward_dir, plan_of):
-    plan = plan_of(topic.gold_bars_batch(spark, awkward_dir))
+def parses(plan: str) -> int:
+    """Those that every payload goes through. The second look at a doubtful field stands in a branch of its own."""
+    return plan.count("from_json(ArrayType")
+
+
+@pytest.mark.parametrize("feed", ["awkward", "sf0.1"])
+def test_gold_reads_one_column_parses_once_and_shuffles_once(request, spark, awkward_dir, plan_of, feed):
+    data_dir = awkward_dir if feed == "awkward" else str(request.getfixturevalue("data_root") / feed)
+    plan = plan_of(topic.gold_bars_batch(spark, data_dir))
     assert "ReadSchema: struct<msg_value:binary>" in plan
-    assert plan.count("from_json") == shuffles(plan) == 1
+    assert parses(plan) == shuffles(plan) == 1
     assert "partial_sum" in plan and "BroadcastHashJoin" in plan
 
 
 def test_silver_parses_once_and_does_not_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(messages.to_silver(messages.valid_ticks(read_table(spark, awkward_dir, "tick_messages"))))
-    assert (plan.count("from_json"), shuffles(plan)) == (1, 0)
+    assert (parses(plan), shuffles(plan)) == (1, 0)
+
+
+def test_ticks_are_published_without_a_shuffle(spark, awkward_dir, plan_of):
+    outgoing = messages.encode_ticks(normalize_quotes(read_table(spark, awkward_dir, "quote_polls")))
+    assert shuffles(plan_of(FileTopic(spark, "unused").addressed(outgoing))) == 0
+
+
+def test_a_readers_position_reaches_the_scan(spark, awkward_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    positions = frame(session, POSITION, [("stock_prices", 0, 77)])
+    plan = plan_of(from_positions(read_table(session, awkward_dir, "tick_messages"), positions))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no,77\)", plan)
 
 
 def test_history_filters_and_columns_reach_the_scan(spark, awkward_dir, plan_of):

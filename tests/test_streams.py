@@ -1,6 +1,7 @@
 """The side streams across restarts and replayed batches. All input is made up."""
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tickloom.sources.tables import stream_files
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.dedup import TickDeduplicator
 from tickloom.streaming.latest_prices import LatestPrices
-from tickloom.streaming.recovery import RecoveryTracker
+from tickloom.streaming.recovery import EVENT, RecoveryTracker
 from tickloom.streaming.routing import QuotePublisher, QuoteRouter
 from tickloom.streaming.runner import drain_into, for_each_batch
 
@@ -91,7 +92,7 @@ def test_the_publisher_repeats_no_batch_and_mistakes_no_new_stream_for_a_replay(
     publish(lake, "polls", second_batch).route(frame(spark, schemas.POLL, second_batch), batch_no=1)
     publish(Lake(spark, str(tmp_path / "new_lake")), "other_polls", [poll(4, 12.0)])
 
-    assert rows(ticks.read().select("offset_no", "broker_time")) == [(0, at(1)), (1, at(3)), (2, at(4))]
+    assert rows(ticks.read().select("offset_no", "broker_time")) == [(1, at(1)), (3, at(3)), (4, at(4))]
     assert values(dead_letters.decode_letters(letters.read()), "last_tick.price") == [10.0]
 
 
@@ -123,10 +124,41 @@ def test_letters_are_settled_once_both_topics_have_moved_on(spark, lake, tmp_pat
 
     outcomes = tracker.settled.rows().select("offset_no", "recovered_at", "recovered_price")
     assert rows(outcomes) == [(0, at(300), 2.0), (1, None, None)]
-    assert values(tracker.pending.read(), "event_time") == [at(3600), at(3600)]
     assert values(tracker.too_late.rows(), "offset_no") == [3]
 
 
+def test_waiting_ticks_are_written_once_and_forgotten_behind_the_horizon(spark, lake):
+    def events(day: int, is_tick: bool, count: int):
+        return frame(spark, EVENT, [("topic", 0, day, "AAA", at(n, days=day), 1.0, is_tick) for n in range(count)])
+
+    tracker = RecoveryTracker(lake)
+    tracker.settle(events(0, False, 1), 0)
+    for day in range(3):
+        tracker.settle(events(day, True, 100), day + 1)
+    assert rows(tracker.arrivals.read().groupBy("version_no").count()) == [(0, 1), (1, 100), (2, 100), (3, 100)]
+    for batch_no in (4, 4, 5):
+        tracker.settle(events(2, False, 1), batch_no)
+    assert rows(tracker.settled.rows().select("offset_no", "recovered_at")) == [(0, at(1))]
+    assert tracker.arrivals.versions() == [3, 4, 5]
+
+
+def test_the_horizon_of_deduplication_is_exact_to_the_microsecond(spark, lake, tmp_path):
+    deliveries = [[at(0.123456, days=2), datetime(1970, 1, 1)], [at(0.123456), at(0.123457)]]
+    for times in deliveries:
+        sent = [message(0, tick_json(time=time)) for time in times]
+        topic = arrive(spark, tmp_path / "topic", schemas.ENVELOPE, sent)
+        TickDeduplicator(lake).start(topic).awaitTermination()
+    kept = values(TickDeduplicator(lake).ticks.rows(), "event_time")
+    assert kept == [datetime(1970, 1, 1), at(0.123457), at(0.123456, days=2)]
+
+
+def test_an_outage_is_finished_exactly_three_minutes_after_its_last_letter(spark, lake, tmp_path):
+    failures = {"OVER": at(0.123456), "OPEN": at(0.123457), "LAST": at(180.123456)}
+    letters = [message(0, letter_json(*failure)) for failure in failures.items()]
+    placed = dead_letters.placed_letters(arrive(spark, tmp_path / "letters", schemas.ENVELOPE, letters))
+    assert values(drain_into(lake, "outages", dead_letters.outage_sessions(placed)), "ticker") == ["OVER"]
+
+
 def test_an_open_outage_grows_across_a_restart(spark, lake, tmp_path):
     for seconds in ([0, 60], [120, 181], [1000]):
         letters = [message(second, letter_json(time=at(second))) for second in seconds]

@@ -1,6 +1,7 @@
 """Publishing to and reading from topics. The polls and the broker address are made up."""
 
 import json
+from types import SimpleNamespace
 
 from pyspark import TaskContext
 
@@ -11,7 +12,8 @@ from tickloom.defaults import DEAD_LETTER_TOPIC
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.jobs.reader_group import ReaderGroup
 from tickloom.operators import messages
-from tickloom.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tickloom.sources.offsets import POSITION, from_positions
+from tickloom.sources.topics import FileTopic, KafkaTopic, from_kafka, in_sending_order, open_topic, to_kafka
 
 
 def test_a_key_keeps_its_partition_and_order_over_several_publishes(spark, tmp_path, tiny_segments):
@@ -25,7 +27,7 @@ def test_a_key_keeps_its_partition_and_order_over_several_publishes(spark, tmp_p
     assert len({(key, partition) for partition, _, _, key in log}) == 3
     for partition in {row[0] for row in log}:
         offsets, times = zip(*(row[1:3] for row in log if row[0] == partition))
-        assert list(offsets) == list(range(len(offsets)))
+        assert len(set(offsets)) == len(offsets)
         assert list(times) == sorted(times)
 
 
@@ -91,3 +93,30 @@ def test_kafka_records_map_to_the_envelope_and_back(spark):
     assert envelope.dtypes == frame(spark, schemas.ENVELOPE, []).dtypes
     assert rows(envelope) == [message(5, "{}")]
     assert records(to_kafka(envelope)) == [{"key": b"AAA", "value": b"{}"}]
+
+
+def test_a_batch_size_reaches_either_kind_of_topic(spark):
+    assert open_topic(spark, "kafka://one.invalid:9092/prices", batch_size=9).options == {"maxOffsetsPerTrigger": "9"}
+    assert open_topic(spark, "hdfs:///landing", batch_size=9).files_per_batch == 9
+
+
+def test_a_keys_messages_leave_for_kafka_from_one_task_in_order(spark):
+    ticks = [stored_tick(second, at(second), ticker="ABC"[second % 3]) for second in range(30, 0, -1)]
+    outgoing = in_sending_order(messages.encode_ticks(frame(spark, schemas.TICK_HISTORY, ticks).repartition(4)))
+    sent = outgoing.selectExpr("string(msg_key)", "spark_partition_id()", "sequence_no").collect()
+    for key in "ABC":
+        tasks, numbers = zip(*(row[1:] for row in sent if row[0] == key))
+        assert len(set(tasks)) == 1 and list(numbers) == sorted(numbers)
+
+
+def test_a_kafka_backlog_is_the_distance_to_the_ends_of_the_logs(spark):
+    source = SimpleNamespace(endOffset='{"prices": {"0": 5}}', latestOffset='{"prices": {"0": 9, "1": 2}}')
+    assert KafkaTopic(spark, "one.invalid:9092", "prices").backlog("", SimpleNamespace(sources=[source])) == 6
+
+
+def test_many_positions_with_holes_between_them_are_each_kept_exactly(spark):
+    starts = {partition: partition % 5 for partition in range(300) if partition % 7}
+    log = [message(offset, None, partition=partition) for partition in range(300) for offset in range(5)]
+    positions = frame(spark, POSITION, [("stock_prices", *start) for start in starts.items()])
+    unread = from_positions(frame(spark, schemas.ENVELOPE, log), positions).select("partition_no", "offset_no")
+    assert rows(unread) == [row[1:3] for row in log if row[2] >= starts.get(row[1], 0)]

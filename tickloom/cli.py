@@ -3,9 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import defaults, schemas
 from tickloom.folders import write_parquet
@@ -59,7 +60,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream a topic into the bronze, silver and gold layers. A restart resumes where it stopped."""
     lake = Lake(spark, options.lake, options.format)
     Medallion(
-        open_topic(spark, options.topic),
+        open_topic(spark, options.topic, batch_size=options.batch_size),
         lake,
         _thresholds(spark, options),
         starting=options.starting,
@@ -69,6 +70,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         validated_gold=options.validated_gold,
         chained=options.chained,
         progress=ProgressLog(lake) if options.record_progress else None,
+        silver_fields=dict(options.silver_field),
+        gold_columns={name: F.expr(expression) for name, expression in options.gold_column},
     ).run()
 
 
@@ -80,7 +83,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         open_topic(spark, options.dead_letter_topic, defaults.DEAD_LETTER_TOPIC),
         fixed_labels=not options.real_causes,
     )
-    publisher.start(stream_files(spark, options.polls, schemas.POLL), options.interval).awaitTermination()
+    polls = stream_files(spark, options.polls, schemas.POLL, options.batch_size)
+    publisher.start(polls, options.interval).awaitTermination()
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -92,15 +96,21 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _alarm(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the alarm state of every period of a log, and show the periods in alarm, newest first."""
     lake = Lake(spark, options.lake)
-    lines = _read(spark, options.log, schemas.LOG_LINE) if options.log else lake.quality_log.read()
-    return evaluate_alarm(lines, lake).where("alarm_state = 'ALARM'").orderBy("period_start", ascending=False)
+    if options.log:
+        states = evaluate_alarm(_read(spark, options.log, schemas.LOG_LINE), lake)
+    else:
+        states = evaluate_alarm(lake.quality_log.read(), lake, lake.bronze.read().select("kafka_timestamp"))
+    return states.where("alarm_state = 'ALARM'").orderBy("period_start", ascending=False)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store whole days of a log in the lake's archive, and purge the lines that are past their retention."""
+    """Add a log's new lines to the lake's archive, and purge the lines that are past their retention."""
     archive = LogArchive(Lake(spark, options.lake))
     archive.store(_read(spark, options.log, schemas.LOG_LINE))
-    return archive.purge(options.days * defaults.DAY).orderBy("log_date")
+    report = archive.purge(options.days * defaults.DAY)
+    for folder in archive.table.superseded():
+        print(f"No longer part of the archive, and safe to delete: {folder}")
+    return report.orderBy("log_date")
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -116,13 +126,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the topic's new messages, however late, into the corrected gold table."""
     table = CorrectedGold(Lake(spark, options.lake), _thresholds(spark, options))
-    table.merge(open_topic(spark, options.topic).read(), options.until)
+    topic = open_topic(spark, options.topic, batch_size=options.batch_size)
+    table.start(topic.subscribe(), options.interval).awaitTermination()
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load newly received ticks into the daily table per symbol."""
     mart = DailyMart(Lake(spark, options.lake), _thresholds(spark, options))
-    mart.load(_read(spark, options.history, schemas.TICK_HISTORY), options.until)
+    history = stream_files(spark, options.history, schemas.TICK_HISTORY, options.batch_size)
+    mart.start(history, options.interval).awaitTermination()
 
 
 def _stats(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -131,10 +143,15 @@ def _stats(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return storage.layer_stats({name: getattr(lake, name) for name in LAYERS})
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the writes that added rows to a layer, newest first."""
+    return storage.layer_history(getattr(Lake(spark, options.lake), options.layer)).orderBy(F.desc("write_no"))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a layer's small files as a few large, sorted ones in a new folder."""
+    """Rewrite a layer's small files as a few large, sorted ones, which its readers use from then on."""
     layer = getattr(Lake(spark, options.lake), options.layer)
-    storage.compact(layer, options.target, _COMPACTION_ORDER[options.layer], options.file_bytes)
+    storage.compact(layer, _COMPACTION_ORDER[options.layer], options.file_bytes)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,11 +159,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     storage.export_parquet(getattr(Lake(spark, options.lake), options.layer), options.target)
 
 
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Register the layers in the session's catalog as the tables bronze, silver and gold."""
+    for name in LAYERS:
+        register_layer(getattr(Lake(spark, options.lake), name), name)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Register the layers as the tables bronze, silver and gold, and run a statement on them."""
-    lake = Lake(spark, options.lake)
+    """Run a statement on bronze, silver and gold, as they are now or as they stood at an earlier time."""
     for name in LAYERS:
-        register_layer(getattr(lake, name), name)
+        layer = getattr(Lake(spark, options.lake), name)
+        (layer.as_of_time(options.as_of) if options.as_of else layer.read_evolved()).createOrReplaceTempView(name)
     return spark.sql(options.statement)
 
 
@@ -173,19 +196,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    lake, topic, pace, limits, until, copy, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    lake, topic, pace, limits, layer, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--lake", required=True, help="the root folder of the tables and checkpoints")
     topic.add_argument("--topic", required=True, help=_TOPIC_HELP)
     pace.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
+    pace.add_argument("--batch-size", type=int, help="the most files, or Kafka offsets, that a micro-batch takes")
     limits.add_argument("--limits", help="a Parquet table of ticker and volume_threshold")
-    until.add_argument(
-        "--until",
-        type=datetime.fromisoformat,
-        default=datetime.now(UTC) - timedelta(minutes=10),
-        help="a UTC time up to which the source is complete; by default ten minutes ago",
-    )
-    copy.add_argument("layer", choices=LAYERS)
-    copy.add_argument("target", help="a folder that does not exist yet")
+    layer.add_argument("layer", choices=LAYERS)
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
     result.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
@@ -196,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--validated-gold", action="store_true", help="leave rejected ticks out of the bars")
     ingest.add_argument("--chained", action="store_true", help="stream each layer from the one before")
     ingest.add_argument("--record-progress", action="store_true", help="keep a table of all micro-batches")
+    for option, metavar in (("--silver-field", "COLUMN=PAYLOAD_FIELD"), ("--gold-column", "COLUMN=EXPRESSION")):
+        ingest.add_argument(option, action="append", default=[], type=_setting, metavar=metavar, help="add a column")
     ingest.add_argument("--format", choices=("parquet", "delta"), default="parquet")
 
     publish = command(_publish, topic, lake, pace)
@@ -214,12 +233,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, topic, lake, result)
     command(_alarm, lake, result).add_argument("--log", help="a Parquet table of log lines; by default the lake's own")
     command(_backfill, lake).add_argument("dates", nargs="+", type=date.fromisoformat)
-    command(_correct, topic, lake, limits, until)
-    command(_mart, lake, limits, until).add_argument("history", help="a Parquet table of stored ticks")
+    command(_correct, topic, lake, limits, pace)
+    command(_mart, lake, limits, pace).add_argument("history", help="a Parquet table of stored ticks")
     command(_stats, lake, result)
-    command(_compact, lake, copy).add_argument("--file-bytes", type=int, default=defaults.TARGET_FILE_BYTES)
-    command(_export, lake, copy)
-    command(_sql, lake, result).add_argument("statement")
+    command(_history, lake, layer, result)
+    command(_compact, lake, layer).add_argument("--file-bytes", type=int, default=defaults.TARGET_FILE_BYTES)
+    command(_export, lake, layer).add_argument("target", help="a folder that does not exist yet")
+    command(_register, lake)
+
+    sql = command(_sql, lake, result)
+    sql.add_argument("statement")
+    sql.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time, such as one that history lists")
 
     query = command(_query, result)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")

@@ -24,6 +24,8 @@ def backfill_silver(lake: Lake, dates: Iterable[date]) -> None:
 
     Ticks are matched by the message they came in, so a second replay adds nothing. A tick's own date
     can differ from the broker's, and only the silver dates that the replayed ticks have are searched.
+
+    Silver's stream must be stopped, or past these dates. When it starts again, it skips what was added here.
     """
     replayed = materialize(messages.to_silver(replay_bronze(lake.bronze.read(), dates), replayed=True))
     present = _within_offsets(lake.silver.read().where(on_dates(dates_in(replayed))), replayed)

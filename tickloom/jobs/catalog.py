@@ -16,12 +16,13 @@ def register_layer(layer: Layer, name: str) -> None:
 
     Call it again to pick up new files, partitions and columns. A streamed layer that has been
     backfilled lies in two folders; it becomes a view over ``<name>_streamed`` and ``<name>_backfilled``.
+    A catalog knows only folders, so such a table reads the original files even of a compacted layer.
     """
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"A table name must be made of letters, digits and underscores, not {name!r}")
     spark = layer.spark
     Folder(spark, layer.path).make()
-    schema, folders = layer.read_evolved().schema, [Folder(spark, path) for path in layer.locations()]
+    schema, folders = layer.read_evolved().schema, [Folder(spark, path) for path in layer.locations() or [layer.path]]
     if len(folders) == 1:
         _register_folder(folders[0], name, schema)
         return

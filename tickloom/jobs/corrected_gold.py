@@ -4,17 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.defaults import BAR_SECONDS
 from tickloom.functions.clock import is_before, plus_seconds, utc_date
 from tickloom.functions.columns import aliased
 from tickloom.functions.prices import mean_cents, price_sums
-from tickloom.jobs.increments import load_increment
+from tickloom.jobs.increments import merge_increment
 from tickloom.operators import gold
 from tickloom.operators.messages import timed_ticks
 from tickloom.sources.layers import BY_DATE, Lake
 from tickloom.sources.versioned import SnapshotTable
+from tickloom.streaming.runner import for_each_batch
 
 _PRICE_SUMS = ("price_upper", "price_lower", "price_count")
 _STORED = (
@@ -28,11 +30,16 @@ class CorrectedGold:
 
     def __init__(self, lake: Lake, thresholds: gold.Thresholds):
         self.table = SnapshotTable(lake.spark, lake.path("corrected_gold"), _STORED, BY_DATE)
+        self._checkpoint = lake.checkpoint("corrected_gold")
         self._thresholds = thresholds
 
-    def merge(self, messages: DataFrame, until: datetime | None = None) -> None:
-        """Upsert the bars of the messages that reached the broker since the last merge and before ``until``."""
-        load_increment(self.table, messages, "broker_time", self._bars, self._upsert, until)
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Merge the messages of a stream that no earlier run has merged."""
+        return for_each_batch(messages, self.merge, self._checkpoint, interval)
+
+    def merge(self, messages: DataFrame, batch_no: int) -> None:
+        """Upsert the bars of one batch. Merging the same batch again changes nothing."""
+        merge_increment(self.table, self._bars(messages), batch_no, self._upsert)
 
     def read(self) -> DataFrame:
         return self.table.read().select(gold.GOLD_COLUMNS)

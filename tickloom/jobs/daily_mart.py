@@ -1,58 +1,85 @@
 """A serving table with one row per symbol and day, kept up to date by incremental loads."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_date
-from tickloom.jobs.increments import load_increment
+from tickloom.jobs.increments import merge_increment
 from tickloom.operators.candles import good_ticks, minute_bars
 from tickloom.operators.gold import Thresholds, with_volume_threshold
+from tickloom.primitives.joins import broadcast_if_small
 from tickloom.sources.layers import BY_DATE, Lake
 from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
-from tickloom.workspace import materialize
+from tickloom.streaming.runner import for_each_batch
+from tickloom.workspace import Scratch
 
 _TICK = "STRUCT<event_time TIMESTAMP, tick_id BIGINT, price DOUBLE>"
 _MINUTE = (
-    f"ticker STRING, window_start TIMESTAMP, opening {_TICK}, closing {_TICK}, total_volume BIGINT, trade_date DATE"
+    f"ticker STRING, window_start TIMESTAMP, opening {_TICK}, closing {_TICK}, total_volume BIGINT, "
+    "is_touched BOOLEAN, trade_date DATE"
 )
 _DAY = (
     "ticker STRING, trade_date DATE, open_price DOUBLE, close_price DOUBLE, total_volume BIGINT, "
     "anomaly_minutes BIGINT, prev_close DOUBLE, close_ratio DOUBLE"
 )
+_CLOSE = "ticker STRING, trade_date DATE, close_price DOUBLE"
+_KEY = ["ticker", "trade_date"]
 
 
 class DailyMart:
-    """Keeps minute totals beside the days, because a late tick can push one minute over its limit."""
+    """Keeps minute totals beside the days, because a late tick can push one minute over its limit.
+
+    It also keeps each symbol's last close, so that a load reads no date before the earliest that it changes.
+    """
 
     def __init__(self, lake: Lake, thresholds: Thresholds):
         self.minutes = SnapshotTable(lake.spark, lake.path("mart_minutes"), _MINUTE, BY_DATE)
         self.days = SnapshotTable(lake.spark, lake.path("mart_days"), _DAY, BY_DATE)
+        self._last_closes = SnapshotTable(lake.spark, lake.checkpoint("mart_last_closes"), _CLOSE)
+        self._checkpoint = lake.checkpoint("mart")
         self._thresholds = thresholds
 
-    def load(self, history: DataFrame, until: datetime | None = None) -> None:
-        """Take in the ticks received since the last load and before ``until``, and restate the days they change."""
-        load_increment(self.minutes, history, "received_at", _minutes_of, _merge_minutes, until)
-        loaded, served = self.minutes.latest_version(), self.days.latest_version()
-        if loaded != served:
-            self.days.write(self._days_changed_since(served), loaded)
+    def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Load the ticks of a stream that no earlier run has loaded."""
+        return for_each_batch(history, self.load, self._checkpoint, interval)
+
+    def load(self, history: DataFrame, batch_no: int) -> None:
+        """Take in one batch of ticks and restate the days they change. Loading it again changes nothing."""
+        merge_increment(self.minutes, _minutes_of(history), batch_no, _merge_minutes)
+        if self.days.has_version(batch_no):
+            return
+        dates = self.minutes.changed_since(batch_no - 1)
+        with Scratch() as scratch:
+            fresh = scratch.table(self._days_of(self.minutes.read().where(on_dates(dates))))
+            closes = self._last_closes.read(batch_no - 1)
+            self._last_closes.write(_last_closes(closes, fresh), batch_no)
+            changed = scratch.table(self._restated(fresh, closes, min(dates, default=None)))
+            beside = self.days.read().where(on_dates(dates_in(changed)))
+            unchanged = beside.join(broadcast_if_small(changed.select(_KEY)), _KEY, "left_anti")
+            self.days.write(changed.unionByName(unchanged), batch_no)
+        self._last_closes.discard_superseded(batch_no - 1)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _days_changed_since(self, version_no: int | None) -> DataFrame:
-        """All rows of each date that has new ticks, and of each later date on which a previous close changed."""
-        if version_no is None:
-            return _with_previous_close(self._days_of(self.minutes.read()))
-        dates = self.minutes.changed_since(version_no)
-        fresh = self._days_of(self.minutes.read().where(on_dates(dates)))
-        others = self.days.read().where(~on_dates(dates)).withColumnRenamed("prev_close", "stored_close")
-        days = materialize(_with_previous_close(fresh.unionByName(others, allowMissingColumns=True)))
-        restated = dates + dates_in(days.where("NOT prev_close <=> stored_close"))
-        return days.where(on_dates(restated))
+    def _restated(self, fresh: DataFrame, last_closes: DataFrame, first_date: str | None) -> DataFrame:
+        """The fresh days, and the stored days of their symbols whose previous close they change."""
+        is_recent = F.col("trade_date") >= F.lit(first_date).cast("date")
+        touched = broadcast_if_small(fresh.select("ticker").distinct(), fresh)
+        recent = self.days.read().where(is_recent).join(touched, "ticker", "left_semi")
+        # A symbol's close before the first changed date is noted in its first row since, or else is its last close.
+        noted = recent.groupBy("ticker").agg(F.min_by("prev_close", "trade_date").alias("close_price"))
+        quiet = last_closes.where(~is_recent).join(touched, "ticker", "left_semi")
+        earlier = noted.unionByName(quiet.drop("trade_date"))
+        as_stored = {"stored_close": F.col("prev_close"), "is_stored": F.lit(True)}
+        stored = recent.join(fresh, _KEY, "left_anti").withColumns(as_stored)
+        days = fresh.unionByName(stored, allowMissingColumns=True).unionByName(earlier, allowMissingColumns=True)
+        is_changed = "trade_date IS NOT NULL AND (is_stored IS NULL OR NOT prev_close <=> stored_close)"
+        return _with_previous_close(days).where(is_changed).drop("stored_close", "is_stored")
 
     def _days_of(self, minutes: DataFrame) -> DataFrame:
+        """The days in which the last load touched a minute."""
         return (
             with_volume_threshold(minutes, self._thresholds)
             .groupBy("ticker", "trade_date")
@@ -61,25 +88,36 @@ class DailyMart:
                 F.max_by("closing.price", "window_start").alias("close_price"),
                 F.sum("total_volume").alias("total_volume"),
                 F.count_if(F.col("total_volume") > F.col("volume_threshold")).alias("anomaly_minutes"),
+                F.max("is_touched").alias("is_touched"),
             )
+            .where("is_touched")
+            .drop("is_touched")
         )
 
 
 def _minutes_of(history: DataFrame) -> DataFrame:
     trade_date = utc_date("window_start").alias("trade_date")
-    bars = minute_bars(good_ticks(history))
-    return bars.select("ticker", "window_start", "opening", "closing", "total_volume", trade_date)
+    bars = minute_bars(good_ticks(history)).withColumn("is_touched", F.lit(True))
+    return bars.select("ticker", "window_start", "opening", "closing", "total_volume", "is_touched", trade_date)
 
 
 def _merge_minutes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    minutes = stored.unionByName(arrived).groupBy("ticker", "window_start", "trade_date")
-    return minutes.agg(
+    minutes = stored.withColumn("is_touched", F.lit(False)).unionByName(arrived)
+    return minutes.groupBy("ticker", "window_start", "trade_date").agg(
         F.min("opening").alias("opening"),
         F.max("closing").alias("closing"),
         F.sum("total_volume").alias("total_volume"),
+        F.max("is_touched").alias("is_touched"),
     )
 
 
+def _last_closes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each symbol's close on its last date. On the same date, the fresh one replaces the stored one."""
+    both = stored.withColumn("is_fresh", F.lit(False)).union(fresh.select(*stored.columns, F.lit(True)))
+    last = F.max(F.struct("trade_date", "is_fresh", "close_price"))
+    return both.groupBy("ticker").agg(last.alias("last")).select("ticker", "last.*")
+
+
 def _with_previous_close(days: DataFrame) -> DataFrame:
     """The window holds one row per day of a symbol, however many ticks it has."""
     previous = F.lag("close_price").over(Window.partitionBy("ticker").orderBy("trade_date"))

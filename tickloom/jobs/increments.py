@@ -1,43 +1,29 @@
-"""Incremental loads by arrival time.
+"""Incremental loads, each of which is one micro-batch of a stream.
 
-A table's version number is the microsecond up to which it has loaded its source. The next load takes
-the rows that arrived from then on, so repeated and overlapping loads count no row twice.
+The stream's checkpoint remembers the offsets or files that have been loaded. A row therefore counts exactly
+once whenever it turns up, whatever times it carries.
 """
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_micros, is_before
 from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
-from tickloom.workspace import materialize
+from tickloom.workspace import Scratch
 
 
-def load_increment(
-    table: SnapshotTable,
-    source: DataFrame,
-    arrival: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    until: datetime | None = None,
+def merge_increment(
+    table: SnapshotTable, changes: DataFrame, batch_no: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Load the source rows that arrived since the last load and before ``until``, by default all of them.
+    """Combine stored rows with a batch's rows of the same shape, unless that batch is in the table already.
 
-    ``summarize`` turns source rows into table rows, and ``merge`` combines stored rows with those. Only
-    the ``trade_date`` partitions that the new rows touch are read and rewritten. The source must be
-    complete up to ``until``: a row that turns up later with an earlier arrival time is not loaded.
+    Only the ``trade_date`` partitions that the batch touches are read and rewritten.
     """
-    end = epoch_micros(until) if until else source.select(F.unix_micros(F.max(arrival)) + 1).first()[0]
-    start = table.latest_version()
-    if end is None or (start is not None and end <= start):
+    if table.has_version(batch_no):
         return
-    arrived = source.where(is_before(arrival, end))
-    if start is None:
-        rows = summarize(arrived)
-    else:
-        changes = materialize(summarize(arrived.where(~is_before(arrival, start))))
-        rows = merge(table.read().where(on_dates(dates_in(changes))), changes)
-    # Straight after an aggregate, every task would leave a small file in every date.
-    table.write(rows.hint("rebalance", "trade_date"), end)
+    with Scratch() as scratch:
+        if batch_no:
+            changes = scratch.table(changes)
+            changes = merge(table.read().where(on_dates(dates_in(changes))), changes)
+        # Straight after an aggregate, every task would leave a small file in every date.
+        table.write(changes.hint("rebalance", "trade_date"), batch_no)

@@ -1,8 +1,9 @@
 """Rejected messages kept for inspection, and the alarm that they set off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import utc_date
 from tickloom.operators import logs, messages
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import SnapshotTable
@@ -24,10 +25,21 @@ def validate_into_silver(raw_messages: DataFrame, lake: Lake) -> None:
         lake.quality_log.append(messages.to_failure_log(rejected))
 
 
-def evaluate_alarm(log_lines: DataFrame, lake: Lake) -> DataFrame:
-    """Store the failure metric of a log and the alarm state of each of its periods; return the states."""
-    metric = SnapshotTable(lake.spark, lake.path("failure_metric"), METRIC)
-    states = SnapshotTable(lake.spark, lake.path("alarm_states"), ALARM_STATE)
-    metric.write(logs.failure_metric(log_lines))
-    states.write(logs.alarm_states(metric.read(), logs.period_range(log_lines)))
-    return states.read()
+def evaluate_alarm(log_lines: DataFrame, lake: Lake, watched: DataFrame | None = None) -> DataFrame:
+    """Store the failure metric of a log and the alarm state of each period; return the states.
+
+    A log that holds only failures says nothing about the quiet times around them. ``watched`` gives, in its one
+    column, further times that the periods must cover. A later run stores only the months in which something changed.
+    """
+    metric = SnapshotTable(lake.spark, lake.path("failure_metric"), f"{METRIC}, month DATE", ["month"])
+    states = SnapshotTable(lake.spark, lake.path("alarm_states"), f"{ALARM_STATE}, month DATE", ["month"])
+    times = log_lines.select("log_time") if watched is None else log_lines.select("log_time").union(watched)
+    metric.write_changed_dates(logs.failure_metric(log_lines).withColumn("month", _month("metric_time")))
+    judged = logs.alarm_states(metric.read(), logs.period_range(times))
+    states.write_changed_dates(judged.withColumn("month", _month("period_start")))
+    return states.read().drop("month")
+
+
+def _month(time: str) -> Column:
+    """A day has only 288 periods, which is too few for a file."""
+    return F.trunc(utc_date(time), "month")

@@ -9,7 +9,7 @@ from tickloom.functions.clock import instant, plus_seconds, utc_date
 from tickloom.functions.columns import or_zero
 from tickloom.sources.layers import Lake
 from tickloom.sources.versioned import SnapshotTable, dates_in, on_dates
-from tickloom.workspace import materialize
+from tickloom.workspace import Scratch, materialize
 
 
 class LogArchive:
@@ -20,8 +20,18 @@ class LogArchive:
         self.table = SnapshotTable(lake.spark, lake.path("log_archive"), schema, ["log_date"])
 
     def store(self, log_lines: DataFrame) -> None:
-        """Store whole days of lines. A date that is stored again is replaced."""
-        self.table.write(log_lines.withColumn("log_date", utc_date("log_time")))
+        """Add the lines that the archive lacks, so that a late line joins its day and a repeated load adds nothing.
+
+        A line that one load holds several times is stored that often.
+        """
+        lines = log_lines.select(*schemas.column_names(schemas.LOG_LINE), utc_date("log_time").alias("log_date"))
+        if not self.table.versions():
+            self.table.write(lines)
+            return
+        with Scratch() as scratch:
+            new = scratch.table(lines.exceptAll(self._on_dates_of(lines)))
+            if not new.isEmpty():
+                self.table.write(self._on_dates_of(new).unionByName(new).hint("rebalance", "log_date"))
 
     def purge(self, retention_seconds: int = LOG_RETENTION_SECONDS) -> DataFrame:
         """Remove the lines that are older than the newest by more than the retention, and report per date."""
@@ -43,6 +53,9 @@ class LogArchive:
             self.table.write(last_date.where(F.col("log_time") >= cutoff), emptied=expiring)
             self.table.discard_superseded()
 
+    def _on_dates_of(self, lines: DataFrame) -> DataFrame:
+        return self.table.read().where(on_dates(dates_in(lines, "log_date"), "log_date"))
+
     def _dates(self) -> DataFrame:
         lines = self.table.read().groupBy("log_date")
         return lines.agg(

@@ -1,10 +1,12 @@
 """Upkeep of stored Parquet layers: their files, their write history, compaction and export."""
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,15 @@ from tickloom.folders import Folder, staged_parts, write_parquet
 from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import is_true, or_zero
 from tickloom.primitives.sequences import Sequences
-from tickloom.sources.layers import Lake, Layer
+from tickloom.sources.layers import COMPACTED_ROWS, COMPACTION_DONE, COMPACTIONS, REPLACED_FILES, Lake, Layer, file_name
 from tickloom.sources.tables import empty_table
 from tickloom.sources.versioned import AppendTable
 
 
 def data_files(layer: Layer) -> DataFrame:
-    """The ``path`` and ``length`` of each committed data file, those without rows included. No file is opened."""
+    """The ``path`` and ``length`` of each file that readers need, those without rows included. No file is opened."""
     reader = layer.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    listings = [reader.load(path).select("path", "length") for path in layer.locations()]
+    listings = [files.select("path", "length") for files in layer.scans(reader)]
     return reduce(DataFrame.unionByName, listings, empty_table(layer.spark, "path STRING, length BIGINT"))
 
 
@@ -83,26 +85,46 @@ def write_history(table: AppendTable, time_column: str) -> DataFrame:
     return Sequences.by_number(writes, [], ["version_no"]).running(table_rows=(F.sum, "row_count")).table()
 
 
-def compact(layer: Layer, target_path: str, sort_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> Layer:
-    """Rewrite a layer into a new folder as files of about ``target_bytes``. The old files are left as they are.
+def layer_history(layer: Layer) -> DataFrame:
+    """One row per micro-batch or backfill that added rows to a layer, with the files and bytes that it wrote."""
+    layer = layer.with_stamp()
+    reader = layer.spark.read.schema(layer.schema)
+    scans = [reader.parquet(path) for path in layer.locations()] or [reader.parquet()]
+    stamp = F.col(layer.stamp).alias("written_at")
+    placed = [scan.select(stamp, "_metadata.file_path", "_metadata.file_size") for scan in scans]
+    files = reduce(DataFrame.union, placed).groupBy("written_at", "file_path", "file_size").count()
+    writes = files.groupBy("written_at", F.unix_seconds("written_at").alias("second")).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("total_bytes")
+    )
+    in_order = Sequences.by_number(writes, [], ["second", "written_at"])
+    return in_order.running(write_no=(F.sum, F.lit(1)), table_rows=(F.sum, "row_count")).table().drop("second")
+
+
+def compact(layer: Layer, sort_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite a layer's files of under half ``target_bytes`` as files of about that size, for its readers to use.
 
-    Each file gets its own range of ``sort_by``, so that readers can skip files by their statistics.
+    Each file gets its own range of ``sort_by``, so that readers can skip files by their statistics. They switch
+    over when the last marker is written. A stream may go on appending meanwhile, and the old files are left as
+    they are for the streams that follow the layer.
     """
-    stored_bytes = data_files(layer).select(or_zero(F.sum("length"))).first()[0]
+    listed = data_files(layer).where(F.col("length") < target_bytes / 2)
+    sizes = {file_name(path): size for path, size in listed.collect()}
+    if len(sizes) < 2:
+        return
+    small = {folder: [path for path in paths if file_name(path) in sizes] for folder, paths in layer.files().items()}
     order = [*layer.partition_by, *sort_by]
-    files = max(math.ceil(stored_bytes / target_bytes), 1)
-    in_order = layer.read_evolved().repartitionByRange(files, *order).sortWithinPartitions(*order)
-    return _copy(layer, in_order, target_path)
+    ranges = layer.read_evolved(small).repartitionByRange(math.ceil(sum(sizes.values()) / target_bytes), *order)
+    compaction = (Folder(layer.spark, layer.path) / COMPACTIONS).new_child(uuid.uuid4().hex)
+    write_parquet(ranges.sortWithinPartitions(*order), (compaction / COMPACTED_ROWS).path, layer.partition_by)
+    replaced = layer.spark.createDataFrame(pa.table({"name": list(sizes)}))
+    write_parquet(replaced.coalesce(1), (compaction / REPLACED_FILES).path)
+    compaction.mark(COMPACTION_DONE)
 
 
 def export_parquet(layer: Layer, target_path: str) -> Layer:
     """Copy the committed rows into a new, plain Parquet folder that needs no log or checkpoint to be read."""
-    return _copy(replace(layer, partition_by=()), layer.read_evolved(), target_path)
-
-
-def _copy(layer: Layer, rows: DataFrame, target_path: str) -> Layer:
-    write_parquet(rows, target_path, layer.partition_by, mode="errorifexists")
-    return replace(layer, path=target_path, format="parquet")
+    write_parquet(layer.read_evolved(), target_path, mode="errorifexists")
+    return replace(layer, path=target_path, partition_by=(), format="parquet")
 
 
 def append_in_parts(layer: Layer, rows: DataFrame, part_no: Column) -> None:

@@ -96,10 +96,10 @@ def daily_symbol_mart(
     spark: SparkSession, data_dir: str, output_root: str | None = None, reload_at: datetime = RELOAD_AT
 ) -> DataFrame:
     """A daily serving table per symbol built in two loads, the second restating the days that it changes."""
-    mart = DailyMart(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
-    history = read_table(spark, data_dir, "tick_history")
-    mart.load(history, until=reload_at)
-    mart.load(history)
+    lake = output_lake(spark, output_root)
+    landing, mart = landing_folder(lake), DailyMart(lake, read_table(spark, data_dir, "volume_thresholds"))
+    for _ in deliver_around(read_table(spark, data_dir, "tick_history"), "received_at", reload_at, landing):
+        mart.start(stream_files(spark, landing, schemas.TICK_HISTORY)).awaitTermination()
     return mart.read()
 
 

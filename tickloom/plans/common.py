@@ -39,21 +39,18 @@ def stored_topic(spark: SparkSession, data_dir: str, table: str = "tick_messages
     return FileTopic(spark, path)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
-    """A stored topic's messages, on all cores."""
-    topic = stored_topic(spark, data_dir, table)
-    return topic.spread(topic.read())
+def stored_messages(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
+    return stored_topic(spark, data_dir, table).read()
 
 
-def stream_to_parse(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
-    """A stored topic's messages as a stream that arrives at once, on all cores."""
-    topic = stored_topic(spark, data_dir, table)
-    return topic.spread(topic.subscribe())
+def streamed_messages(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
+    """A stored topic's messages as a stream that arrives at once."""
+    return stored_topic(spark, data_dir, table).subscribe()
 
 
 def topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold bars of all stored messages."""
-    ticks = messages.timed_ticks(messages_to_parse(spark, data_dir))
+    ticks = messages.timed_ticks(stored_messages(spark, data_dir))
     return gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
 
 

@@ -1,7 +1,8 @@
 """The tick topic streamed into the lake, whole or in deliveries with a restart between them."""
 
+import math
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.functions.clock import is_before
-from tickloom.functions.columns import or_zero, quotient
 from tickloom.jobs.audit import audit_delivery
 from tickloom.jobs.storage import daily_totals
 from tickloom.operators import gold, messages
 from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_topic
-from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily
+from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily, land_in_order
 from tickloom.sources.offsets import log_ends, with_position
 from tickloom.sources.tables import read_table
 from tickloom.streaming.dedup import TickDeduplicator
 from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.progress import ProgressLog
-from tickloom.streaming.runner import append_to_layer, stop_streams, watch_streams
+from tickloom.streaming.runner import append_to_layer
 
 JOIN_AT = datetime(2025, 3, 11, tzinfo=UTC)
 
@@ -74,7 +74,7 @@ def gold_late_ticks_stream(spark: SparkSession, data_dir: str, output_root: str
     thresholds = read_table(spark, data_dir, "volume_thresholds")
     table = lake.layer("gold", f"{schemas.GOLD}, tick_count BIGINT")
     for _ in deliver_daily(read_table(spark, data_dir, "tick_messages"), "broker_time", topic.path):
-        ticks = messages.timed_ticks(topic.spread(topic.subscribe()))
+        ticks = messages.timed_ticks(topic.subscribe())
         bars = gold.flag_anomalies(gold.price_bars(ticks, more_measures={"tick_count": F.count("*")}), thresholds)
         append_to_layer(bars, table, lake.checkpoint("gold")).awaitTermination()
     return table.read()
@@ -99,7 +99,7 @@ def dedup_ticks_stream(
     lake = output_lake(spark, output_root)
     topic, job = landing_topic(lake), TickDeduplicator(lake)
     for _ in deliver_around(read_table(spark, data_dir, "tick_messages"), "broker_time", restart_at, topic.path):
-        job.start(topic.spread(topic.subscribe())).awaitTermination()
+        job.start(topic.subscribe()).awaitTermination()
     return job.ticks.rows()
 
 
@@ -146,17 +146,10 @@ def paced_stream_progress(
     """Work off the topic in paced micro-batches, and record each one's rows, duration, watermark and backlog."""
     lake = output_lake(spark, output_root)
     landing = landing_topic(lake)
-    log = read_table(spark, data_dir, "tick_messages")
-    arrival = F.unix_micros("broker_time")
-    first, last, total = log.select(or_zero(F.min(arrival)), or_zero(F.max(arrival)), F.count("*")).first()
-    batch_no = quotient(arrival - first, (last - first) // batches + 1)
-    job = Medallion(landing, lake, read_table(spark, data_dir, "volume_thresholds"), "earliest", interval)
-    progress, streams = ProgressLog(lake, total), {}
-    try:
-        for landed, _ in enumerate(deliver(log, batch_no, landing.path), start=1):
-            streams = streams or job.start()
-            watch_streams(streams, until=partial(progress.has_seen, streams, landed))
-    finally:
-        stop_streams(streams)
-    progress.flush()
+    land_in_order(read_table(spark, data_dir, "tick_messages"), "broker_time", batches, landing.path)
+    progress = ProgressLog(lake)
+    if files := len(landing.read().inputFiles()):
+        topic = replace(landing, files_per_batch=math.ceil(files / batches))
+        thresholds = read_table(spark, data_dir, "volume_thresholds")
+        Medallion(topic, lake, thresholds, "earliest", interval, progress=progress).catch_up()
     return progress.table.read()

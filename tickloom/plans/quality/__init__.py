@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.quality import evaluate_alarm, validate_into_silver
 from tickloom.operators import logs, tick_quality
-from tickloom.plans.common import messages_to_parse, output_lake, stored_topic
+from tickloom.plans.common import output_lake, stored_messages, stored_topic
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.medallion import QUALITY_LAYERS, Medallion
 from tickloom.streaming.runner import drain_into
@@ -13,7 +13,7 @@ from tickloom.streaming.runner import drain_into
 def silver_quarantine(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Keep the messages that silver rejects, with a reason, and log each so that the alarm can fire."""
     lake = output_lake(spark, output_root)
-    validate_into_silver(messages_to_parse(spark, data_dir), lake)
+    validate_into_silver(stored_messages(spark, data_dir), lake)
     return lake.quarantine.read()
 
 
@@ -32,7 +32,7 @@ def rejection_alarm_job(spark: SparkSession, data_dir: str, output_root: str | N
     """From bad message to alarm: stream rejections into the quarantine and the quality log, then judge that log."""
     lake = output_lake(spark, output_root)
     Medallion(stored_topic(spark, data_dir), lake, starting="earliest", layers=QUALITY_LAYERS).run()
-    return evaluate_alarm(lake.quality_log.read(), lake)
+    return evaluate_alarm(lake.quality_log.read(), lake, stored_messages(spark, data_dir).select("broker_time"))
 
 
 def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
 -- From bad message to alarm: stream rejections into the quarantine and the quality log, then judge that log.
 -- uses: ticks
-WITH rejections AS (
-    SELECT time_bucket(INTERVAL 5 MINUTE, broker_time) AS period_start, offset_no
+WITH judged AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, broker_time) AS period_start, is_valid
     FROM ticks
-    WHERE NOT is_valid
 )
 SELECT
     period_start,
     period_start + INTERVAL 5 MINUTE AS period_end,
-    count(offset_no) AS failure_count,
-    CASE WHEN count(offset_no) > 0 THEN 'ALARM' ELSE 'OK' END AS alarm_state
+    count(*) FILTER (NOT is_valid) AS failure_count,
+    CASE WHEN failure_count > 0 THEN 'ALARM' ELSE 'OK' END AS alarm_state
 FROM (
     SELECT unnest(generate_series(min(period_start), max(period_start), INTERVAL 5 MINUTE)) AS period_start
-    FROM rejections
+    FROM judged
 )
-LEFT JOIN rejections USING (period_start)
+LEFT JOIN judged USING (period_start)
 GROUP BY period_start

@@ -7,7 +7,7 @@ from tickloom import schemas
 from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.operators import dead_letters, messages, quotes
-from tickloom.plans.common import landing_folder, messages_to_parse, output_lake, stream_to_parse
+from tickloom.plans.common import landing_folder, output_lake, stored_messages, streamed_messages
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import read_table, stream_files
@@ -74,7 +74,8 @@ def republish_tick_history(spark: SparkSession, data_dir: str, output_root: str
 
 def normalized_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good polls as typed ticks, ready to be added to the tick history without a trip through the topic."""
-    return quotes.normalize_quotes(read_table(spark, data_dir, "quote_polls"))
+    ticks = quotes.normalize_quotes(read_table(spark, data_dir, "quote_polls"))
+    return quotes.numbered_after(ticks, read_table(spark, data_dir, "tick_history"))
 
 
 def last_good_quote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def poll_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the decoded dead letters for investigation, and sum them up by day, symbol and cause."""
-    letters = dead_letters.decode_letters(messages_to_parse(spark, data_dir, "dead_letter_messages"))
+    letters = dead_letters.decode_letters(stored_messages(spark, data_dir, "dead_letter_messages"))
     table = output_lake(spark, output_root).layer_for("dead_letters", letters, ("broker_date",))
     table.append(letters)
     return dead_letters.triage(table.read())
@@ -116,20 +117,20 @@ def dead_letter_triage(spark: SparkSession, data_dir: str, output_root: str | No
 
 def outage_sessions_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The dead-letter stream grouped into outages per symbol, each reported once it is over."""
-    letters = dead_letters.placed_letters(stream_to_parse(spark, data_dir, "dead_letter_messages"))
+    letters = dead_letters.placed_letters(streamed_messages(spark, data_dir, "dead_letter_messages"))
     return drain_into(output_lake(spark, output_root), "outages", dead_letters.outage_sessions(letters))
 
 
 def dead_letter_recovery_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The dead-letter stream matched with the tick stream: did each failed symbol return within five minutes?"""
     tracker = RecoveryTracker(output_lake(spark, output_root))
-    letters, ticks = stream_to_parse(spark, data_dir, "dead_letter_messages"), stream_to_parse(spark, data_dir)
+    letters, ticks = streamed_messages(spark, data_dir, "dead_letter_messages"), streamed_messages(spark, data_dir)
     tracker.start(letters, ticks).awaitTermination()
     return tracker.settled.rows()
 
 
 def _ticks_and_letters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
+    ticks = messages.valid_ticks(stored_messages(spark, data_dir))
     return ticks, dead_letters.decode_letters(read_table(spark, data_dir, "dead_letter_messages"))
 
 

@@ -1,7 +1,7 @@
 -- The good polls as typed ticks, ready to be added to the tick history without a trip through the topic.
 -- uses: polls
 SELECT
-    poll_id AS tick_id,
+    poll_id - min(poll_id) OVER () + (SELECT coalesce(max(tick_id), 0) + 1 FROM tick_history) AS tick_id,
     ticker,
     fetched_at AS event_time,
     c AS price,

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,17 @@ from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.retention import LogArchive
 from tickloom.operators import gold, messages
 from tickloom.operators.messages import TICK_COLUMNS
-from tickloom.plans.common import RESTART_AT, landing_topic, messages_to_parse, output_lake, topic_bars
-from tickloom.sources.deliveries import deliver_daily
+from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_messages, topic_bars
+from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily
 from tickloom.sources.layers import BY_DATE
 from tickloom.sources.tables import read_table
 from tickloom.sources.versioned import AppendTable, on_dates
+from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.runner import append_versions
 from tickloom.workspace import cached
 
 OUTAGE_DATES = (date(2025, 3, 11), date(2025, 3, 12))
+COMPACT_AT = datetime(2025, 3, 13, tzinfo=UTC)
 PAST_MOMENT = datetime(2025, 3, 12, 22, 55, tzinfo=UTC)
 
 _DATED_TICK = f"{schemas.TICK}, trade_date DATE"
@@ -79,7 +82,7 @@ def silver_as_of_version(
 ) -> DataFrame:
     """Write silver in one version per half-day of arrival, and read it as it stood after an earlier write."""
     silver = AppendTable(spark, output_lake(spark, output_root).path("silver"), _DATED_TICK, BY_DATE)
-    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
+    ticks = messages.valid_ticks(stored_messages(spark, data_dir))
     silver.append_each(ticks, period_number("broker_time", 12 * HOUR))
     return silver.as_of_version(version_no).select("version_no", *TICK_COLUMNS, "trade_date")
 
@@ -90,7 +93,7 @@ def silver_as_of_time(
     """Write silver at the end of each day, and show what it knew about each symbol at a past moment."""
     path = output_lake(spark, output_root).path("silver")
     silver = AppendTable(spark, path, f"{_DATED_TICK}, event_time TIMESTAMP", BY_DATE)
-    ticks = messages.valid_ticks(messages_to_parse(spark, data_dir))
+    ticks = messages.valid_ticks(stored_messages(spark, data_dir))
     next_midnight = plus_seconds(period_start("broker_time", DAY), DAY)
     silver.append_each(ticks, period_number("broker_time", DAY), clock=next_midnight)
     known = silver.as_of_time(moment)
@@ -107,7 +110,7 @@ def silver_schema_evolution(
 ) -> DataFrame:
     """Add the vendor and currency to a live silver table without rewriting it. Older rows read them as null."""
     lake = output_lake(spark, output_root)
-    log = messages_to_parse(spark, data_dir)
+    log = stored_messages(spark, data_dir)
     added = {"source_tag": "source", "currency": "currency"}
     narrow = messages.valid_ticks(log.where(is_before("broker_time", widen_at)))
     wide = messages.valid_ticks(log.where(~is_before("broker_time", widen_at)), added)
@@ -120,7 +123,7 @@ def silver_schema_evolution(
 def silver_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Copy silver to a plain Parquet folder that other tools can read, and account for what was copied."""
     lake = output_lake(spark, output_root)
-    lake.silver.append(messages.to_silver(messages.valid_ticks(messages_to_parse(spark, data_dir))))
+    lake.silver.append(messages.to_silver(messages.valid_ticks(stored_messages(spark, data_dir))))
     exported = storage.export_parquet(lake.silver, lake.path("silver_export")).read()
     return exported.groupBy("trade_date", "ticker").agg(
         F.count("*").alias("row_count"),
@@ -136,26 +139,47 @@ def gold_compaction(
     """Store gold hour by hour, as a stream would, then rewrite the many small files as a few large ones."""
     lake = output_lake(spark, output_root)
     storage.append_in_parts(lake.gold, topic_bars(spark, data_dir), period_number("window_start", HOUR))
-    compacted = storage.compact(lake.gold, lake.path("gold_compacted"), ["ticker", "window_start"], target_bytes)
-    before, after = (F.lit(storage.data_files(layer).count()).cast("long") for layer in (lake.gold, compacted))
-    return compacted.read().withColumns({"files_before": before, "files_after": after})
+    before = storage.data_files(lake.gold).count()
+    storage.compact(lake.gold, ["ticker", "window_start"], target_bytes)
+    files = {"files_before": before, "files_after": storage.data_files(lake.gold).count()}
+    return lake.gold.read().withColumns({name: F.lit(count).cast("long") for name, count in files.items()})
+
+
+def live_silver_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    widen_at: datetime = RESTART_AT,
+    compact_at: datetime = COMPACT_AT,
+) -> DataFrame:
+    """Stream silver, restart it with an added column, compact it, stream on, and read every tick exactly once."""
+    lake = output_lake(spark, output_root)
+    topic = landing_topic(lake)
+    phase = F.when(is_before("broker_time", widen_at), 0).when(is_before("broker_time", compact_at), 1).otherwise(2)
+    for phase_no in deliver(stored_messages(spark, data_dir), phase, topic.path, count=3):
+        if phase_no == 2:
+            storage.compact(lake.silver, ["ticker", "time_text"])
+        added = {"currency": "currency"} if phase_no else {}
+        Medallion(topic, lake, starting="earliest", layers=["silver"], silver_fields=added).run()
+    widened = replace(lake.silver, schema=f"{schemas.SILVER}, currency STRING")
+    return widened.read().select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "trade_date", "currency")
 
 
 def gold_late_merge(
     spark: SparkSession, data_dir: str, output_root: str | None = None, merge_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Correct gold with the messages that came later: replace the bars they touch and insert new ones."""
-    table = CorrectedGold(output_lake(spark, output_root), read_table(spark, data_dir, "volume_thresholds"))
-    log = messages_to_parse(spark, data_dir)
-    table.merge(log, until=merge_at)
-    table.merge(log)
+    lake = output_lake(spark, output_root)
+    topic, table = landing_topic(lake), CorrectedGold(lake, read_table(spark, data_dir, "volume_thresholds"))
+    for _ in deliver_around(stored_messages(spark, data_dir), "broker_time", merge_at, topic.path):
+        table.start(topic.subscribe()).awaitTermination()
     return table.changes_since(merge_at)
 
 
 @contextmanager
 def _silver_and_gold(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The rows of both layers from one parse of the topic."""
-    parsed = messages.with_event_time(messages.parse_ticks(messages_to_parse(spark, data_dir)))
+    parsed = messages.with_event_time(messages.parse_ticks(stored_messages(spark, data_dir)))
     with cached(parsed.select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "event_time", "trade_date")) as ticks:
         bars = gold.gold_bars(ticks, read_table(spark, data_dir, "volume_thresholds"))
         yield messages.to_silver(ticks.where(messages.has_valid_price())), bars

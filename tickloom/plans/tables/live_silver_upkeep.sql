@@ -1,0 +1,7 @@
+-- Stream silver, restart it with an added column, compact it, stream on, and read every tick exactly once.
+-- uses: ticks
+SELECT
+    topic, partition_no, offset_no, ticker, price, day_high, day_low, day_open, volume, time_text, trade_date,
+    CASE WHEN broker_time >= TIMESTAMP '2025-03-12' THEN doc ->> '$.currency' END AS currency
+FROM ticks
+WHERE is_valid

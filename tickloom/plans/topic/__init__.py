@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.operators import gold, lateness, messages, topic_audit
-from tickloom.plans.common import messages_to_parse, topic_bars
+from tickloom.plans.common import stored_messages, topic_bars
 from tickloom.sources.tables import read_both_topics, read_table
 
 
 def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed tick with event time and trade date. Bad payloads give nulls."""
-    ticks = messages.with_event_time(messages.parse_ticks(messages_to_parse(spark, data_dir)))
+    ticks = messages.with_event_time(messages.parse_ticks(stored_messages(spark, data_dir)))
     return ticks.select(*schemas.MESSAGE_ID, *messages.TICK_COLUMNS, "event_time", "trade_date")
 
 
@@ -21,7 +21,7 @@ def first_messages(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, key, price and time of every message from the earliest on, as a new reader checks a topic."""
-    return messages.decode_messages(messages_to_parse(spark, data_dir))
+    return messages.decode_messages(stored_messages(spark, data_dir))
 
 
 def gold_bars_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def earliest_bars(spark: SparkSession, data_dir: str, count: int = 20) -> DataFr
 
 def gold_validation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold bars that include ticks which silver rejects, and what validation would change in them."""
-    ticks = messages.timed_ticks(messages_to_parse(spark, data_dir))
+    ticks = messages.timed_ticks(stored_messages(spark, data_dir))
     return gold.validation_drift(ticks, read_table(spark, data_dir, "volume_thresholds"))
 
 
@@ -67,24 +67,24 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that payloads carry each day, to catch what the fixed tick schema loses."""
-    return topic_audit.schema_drift(messages_to_parse(spark, data_dir))
+    return topic_audit.schema_drift(stored_messages(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message accounted for by day: what reaches silver and gold, changes date, or was sent twice."""
-    return topic_audit.reconcile_layers(messages_to_parse(spark, data_dir))
+    return topic_audit.reconcile_layers(stored_messages(spark, data_dir))
 
 
 def tick_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ticks and bars each watermark delay would lose at worst, to choose the delay for gold."""
-    return lateness.lateness_profile(messages_to_parse(spark, data_dir))
+    return lateness.lateness_profile(stored_messages(spark, data_dir))
 
 
 def bar_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each minute's bars wait for the watermark, which is how stale gold is even without any lag."""
-    return lateness.closing_delays(messages_to_parse(spark, data_dir))
+    return lateness.closing_delays(stored_messages(spark, data_dir))
 
 
 def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key's ticks lie in time order in their partition, and really belong to that key's symbol."""
-    return lateness.key_order(messages_to_parse(spark, data_dir))
+    return lateness.key_order(stored_messages(spark, data_dir))

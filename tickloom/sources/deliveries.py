@@ -8,26 +8,13 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY
-from tickloom.folders import Folder, staged_parts
+from tickloom.folders import Folder, staged_parts, write_parquet
 from tickloom.functions.clock import is_before, period_number
 
 
-def last_delivery(landing: Folder) -> Folder:
-    """The newest delivery's folder, which does not exist if there has been none."""
-    return landing / f"delivery={_last_number(landing)}"
-
-
-def next_delivery(landing: Folder) -> Folder:
-    """Where to move written files, so that the landing folder's readers see them all at once."""
-    return landing / f"delivery={_last_number(landing) + 1}"
-
-
-def _last_number(landing: Folder) -> int:
-    return max(landing.numbered("delivery"), default=-1)
-
-
 def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int | None = None) -> Iterator[int]:
     """Land the rows in ascending order of an integer expression, pausing after each delivery.
 
@@ -37,7 +24,7 @@ def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int
     with staged_parts(rows, delivery_no, landing) as parts:
         for number in sorted({*parts, *range(count or 0)}):
             if number in parts:
-                parts[number].move_to(next_delivery(landing))
+                parts[number].move_to(landing / f"delivery={number}")
             yield number
 
 
@@ -49,3 +36,13 @@ def deliver_around(rows: DataFrame, time: str, cutoff: datetime, landing_path: s
 def deliver_daily(rows: DataFrame, time: str, landing_path: str) -> Iterator[int]:
     """One delivery for each UTC date that has rows, oldest first."""
     return deliver(rows, period_number(time, DAY), landing_path)
+
+
+def land_in_order(rows: DataFrame, time: str, spans: int, landing_path: str) -> None:
+    """Build up a backlog, one equal span of time after the other. A stream takes files in the order of their age."""
+    first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return
+    width = (last - first) // spans + 1
+    for start in range(first, last + 1, width):
+        write_parquet(rows.where(~is_before(time, start) & is_before(time, start + width)), landing_path)

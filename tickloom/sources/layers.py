@@ -1,15 +1,23 @@
 """Append-only tables, and the lake that holds them as bronze, silver and gold."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.folders import Folder
+from tickloom.functions.clock import instant
 from tickloom.session import PARQUET_SETTINGS, default_settings
 from tickloom.sources.tables import empty_table
 
+# Where a layer keeps its compactions. Each has its rows, the names of the files they replace, and a final marker.
+COMPACTIONS, COMPACTED_ROWS, REPLACED_FILES, COMPACTION_DONE = "_compactions", "rows", "replaced", "_done"
+
 BY_DATE = ("trade_date",)
 
 
@@ -18,12 +26,20 @@ def is_streamed(folder: Folder) -> bool:
     return (folder / "_spark_metadata").exists()
 
 
+def file_name(path: str) -> str:
+    """A file's name with its partition, which is unique in a layer and stays valid when the lake is moved."""
+    folder, _, name = path.rpartition("/")
+    partition = folder.rpartition("/")[2]
+    return unquote(f"{partition}/{name}") if "=" in partition else name
+
+
 @dataclass(frozen=True)
 class Layer:
     """A table in a folder. Rows may bring more columns than ``schema``; older rows read them as null.
 
     Readers of a Parquet folder that a stream writes see only the files which the stream committed.
-    Batch appends to such a layer therefore go to its ``backfill`` subfolder, and ``read`` returns both.
+    Batch appends to such a layer therefore go to its ``_backfill`` subfolder, and ``read`` returns both.
+    The column ``stamp``, if there is one, tells when each row was written.
     """
 
     spark: SparkSession
@@ -31,6 +47,7 @@ class Layer:
     schema: str
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    stamp: str | None = None
 
     def append(self, rows: DataFrame) -> None:
         target = self._backfill_path if is_streamed(Folder(self.spark, self.path)) else self.path
@@ -39,33 +56,73 @@ class Layer:
 
     def read(self) -> DataFrame:
         """The declared columns of all committed rows."""
-        reader = self.spark.read.format(self.format)
-        if self.format != "delta":
-            reader = reader.schema(self.schema)
-        return self._combine([reader.load(path) for path in self.locations()]).select(self._empty().columns)
+        return self._combine(self.scans(self._reader())).select(self._empty().columns)
 
-    def read_evolved(self) -> DataFrame:
+    def read_evolved(self, files: Mapping[str, Collection[str]] | None = None) -> DataFrame:
         """Like ``read``, with every column that any write added. This opens the footer of each file."""
-        reader = self.spark.read.format(self.format).option("mergeSchema", True)
-        return self._combine([reader.load(path) for path in self.locations() if Folder(self.spark, path).names()])
+        return self._combine(self.scans(self.spark.read.format(self.format).option("mergeSchema", True), files))
+
+    def read_backfill(self) -> DataFrame | None:
+        """The rows that were appended beside the layer's stream, if there are any."""
+        return self._reader().load(self._backfill_path) if self._backfill_path in self.locations() else None
 
     def read_stream(self) -> DataFrame:
-        """Follow the rows that a stream commits to this layer."""
+        """Follow the rows that are added to this layer, by its stream or beside it."""
         reader = self.spark.readStream.format(self.format)
-        return (reader if self.format == "delta" else reader.schema(self.schema)).load(self.path)
+        rows = (reader if self.format == "delta" else reader.schema(self.schema)).load(self.path)
+        if is_streamed(Folder(self.spark, self.path)):
+            return rows.unionByName(reader.load(Folder(self.spark, self._backfill_path).make().path))
+        return rows
+
+    def as_of_time(self, moment: datetime) -> DataFrame:
+        """The rows that were stamped at or before that moment."""
+        return self.with_stamp().read().where(F.col(self.stamp) <= instant(moment))
+
+    def with_stamp(self) -> "Layer":
+        """This layer with its stamp among the declared columns."""
+        if self.stamp is None:
+            raise ValueError(f"The rows of {self.path} do not say when they were written.")
+        is_declared = self.stamp in self._empty().columns
+        return self if is_declared else replace(self, schema=f"{self.schema}, {self.stamp} TIMESTAMP")
 
     def locations(self) -> list[str]:
-        """The folders that together hold the layer; none before the first write."""
-        return [path for path in (self.path, self._backfill_path) if Folder(self.spark, path).exists()]
+        """The folders that writers have added rows to; none before the first write."""
+        return [path for path in (self.path, self._backfill_path) if Folder(self.spark, path).names()]
+
+    def files(self) -> dict[str, list[str]]:
+        """The files that readers need, by the folder they are below. Those that were compacted are left out."""
+        compactions = self._compactions()
+        lists = self.spark.read.schema("name STRING").parquet(*((done / REPLACED_FILES).path for done in compactions))
+        replaced = set(lists.toArrow()["name"].to_pylist())
+        folders = [*self.locations(), *((done / COMPACTED_ROWS).path for done in compactions)]
+        return {
+            folder: [unquote(uri) for uri in self._reader().load(folder).inputFiles() if file_name(uri) not in replaced]
+            for folder in folders
+        }
+
+    def scans(self, reader: DataFrameReader, files: Mapping[str, Collection[str]] | None = None) -> list[DataFrame]:
+        """What a reader makes of each of the layer's folders, or of some of its ``files``."""
+        if files is None and not self._compactions():
+            return [reader.load(path) for path in self.locations()]
+        chosen = self.files() if files is None else files
+        return [reader.option("basePath", folder).load(list(paths)) for folder, paths in chosen.items() if paths]
+
+    def _compactions(self) -> list[Folder]:
+        folder = Folder(self.spark, self.path) / COMPACTIONS
+        return [folder / name for name, _ in folder.matching(f"*/{COMPACTION_DONE}")]
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.format)
+        return reader if self.format == "delta" else reader.schema(self.schema)
 
     @property
     def _backfill_path(self) -> str:
-        return f"{self.path}/backfill"
+        return f"{self.path}/_backfill/rows"
 
     def _empty(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
 
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
+    def _combine(self, parts: Iterable[DataFrame]) -> DataFrame:
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts, self._empty())
 
 
@@ -83,8 +140,8 @@ class Lake:
     def checkpoint(self, name: str) -> str:
         return self.path(f"checkpoints/{name}")
 
-    def layer(self, name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Layer:
-        return Layer(self.spark, self.path(name), schema, partition_by, self.format)
+    def layer(self, name: str, schema: str, partition_by: tuple[str, ...] = (), stamp: str | None = None) -> Layer:
+        return Layer(self.spark, self.path(name), schema, partition_by, self.format, stamp)
 
     def layer_for(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Layer:
         """A layer with the columns of the given rows."""
@@ -93,17 +150,17 @@ class Lake:
     @property
     def bronze(self) -> Layer:
         """Every raw message, by the date on which the broker received it."""
-        return self.layer("bronze", schemas.BRONZE, BY_DATE)
+        return self.layer("bronze", schemas.BRONZE, BY_DATE, "ingestion_time")
 
     @property
     def silver(self) -> Layer:
         """Ticks with a positive price, by the date written in the tick."""
-        return self.layer("silver", schemas.SILVER, BY_DATE)
+        return self.layer("silver", schemas.SILVER, BY_DATE, "processed_time")
 
     @property
     def gold(self) -> Layer:
         """Finished bars with their volume flag."""
-        return self.layer("gold", schemas.GOLD)
+        return self.layer("gold", schemas.GOLD, stamp="written_at")
 
     @property
     def quarantine(self) -> Layer:

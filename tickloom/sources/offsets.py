@@ -1,13 +1,23 @@
 """Positions in a message log: the offset that a reader takes next, per topic and partition."""
 
-from pyspark.sql import DataFrame
+import math
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import bit_in_word, or_zero, word_number
 from tickloom.primitives.joins import broadcast_if_small
 from tickloom.schemas import PARTITION
+from tickloom.workspace import materialize
 
 POSITION = "topic STRING, partition_no BIGINT, current_offset BIGINT"
 
+# The filter that reaches the scan is built from this many positions at most, in this many terms at most.
+_BOUNDED_PARTITIONS = 10_000
+_BOUND_TERMS = 64
+
 
 def log_ends(messages: DataFrame) -> DataFrame:
     """The positions of a reader that has read all these messages."""
@@ -27,5 +37,37 @@ def with_position(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's position. Without a position, a partition is read whole."""
-    unread = with_position(messages, positions).where("current_offset IS NULL OR offset_no >= current_offset")
-    return unread.drop("current_offset")
+    near = with_position(messages.where(_scan_bound(positions)), positions)
+    return near.where("current_offset IS NULL OR offset_no >= current_offset").drop("current_offset")
+
+
+def other_than(messages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The messages whose ids are not among the taken ones. These travel as bits, 64 offsets to a row."""
+    word = word_number("offset_no")
+    words = taken.groupBy(*PARTITION, word.alias("word_no")).agg(F.bit_or(bit_in_word("offset_no")).alias("taken"))
+    stored = broadcast_if_small(materialize(words))
+    marked = messages.withColumn("word_no", word).join(stored, [*PARTITION, "word_no"], "left")
+    return marked.where(or_zero("taken").bitwiseAND(bit_in_word("offset_no")) == 0).select(messages.columns)
+
+
+def _scan_bound(positions: DataFrame) -> Column:
+    """A filter by which a scan can skip what has long been read. It never rules out an unread message.
+
+    Partitions with consecutive numbers may share a term, which then has the lowest of their positions.
+    """
+    known = positions.select(*PARTITION, "current_offset").dropna()
+    furthest = sorted(known.orderBy(F.desc("current_offset")).take(_BOUNDED_PARTITIONS))
+    runs: list[list[Row]] = []
+    for row in furthest:
+        follows = runs and (row.topic, row.partition_no - 1) == runs[-1][-1][:2]
+        if follows and len(runs[-1]) < math.ceil(len(furthest) / _BOUND_TERMS):
+            runs[-1].append(row)
+        else:
+            runs.append([row])
+    terms = [
+        (F.col("topic") != run[0].topic)
+        | ~F.col("partition_no").between(run[0].partition_no, run[-1].partition_no)
+        | (F.col("offset_no") >= min(row.current_offset for row in run))
+        for run in runs[:_BOUND_TERMS]
+    ]
+    return reduce(operator.and_, terms, F.lit(True))

@@ -16,10 +16,6 @@ SCHEMAS = {
     "watchlists": schemas.WATCHLIST,
 }
 
-# Stored bytes that are worth a parsing task of their own, and bytes per core from which a scan fills the cores itself.
-_PARSE_TASK_BYTES = 256 * 1024
-_BUSY_CORE_BYTES = 2 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -52,15 +48,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def spread_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Deal the messages read from a small ``path`` out over the idle cores, ahead of parsing them.
-
-    Spark scans a few megabytes in one or two tasks. An input that fills the cores is not shuffled.
-    """
-    spark = messages.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return messages.repartition(tasks, "offset_no") if tasks > 1 and size < cores * _BUSY_CORE_BYTES else messages
+def unread_rows(landed: DataFrame, checkpoint: str, batch_no: int) -> int:
+    """The rows in those of a table's files that the stream with this checkpoint had not taken by a batch."""
+    spark = landed.sparkSession
+    log = spark.read.json(f"{checkpoint}/sources", "path STRING, batchId BIGINT", recursiveFileLookup=True)
+    taken = log.where(log.batchId <= batch_no).select("path").toArrow()["path"].to_pylist()
+    unread = set(landed.inputFiles()).difference(taken)
+    return spark.read.schema(landed.schema).parquet(*unread).count() if unread else 0
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,26 +3,23 @@
 Both yield ``schemas.ENVELOPE`` rows and both publish the outgoing messages of ``operators.messages``.
 """
 
+import json
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom import defaults, schemas
 from tickloom.folders import Folder, write_parquet
-from tickloom.functions.columns import or_zero
-from tickloom.primitives.sequences import Sequences
-from tickloom.sources.deliveries import last_delivery, next_delivery
-from tickloom.sources.offsets import POSITION, advanced, from_positions, log_ends, with_position
-from tickloom.sources.tables import empty_table, spread_messages, stream_files
+from tickloom.sources.offsets import POSITION, from_positions, log_ends
+from tickloom.sources.tables import empty_table, stream_files, unread_rows
 
 STARTING_POSITIONS = ("earliest", "latest")
 
-# Where a delivery notes the offsets at which it began. Readers of the topic skip such hidden folders.
-_STARTS = "_log/starts"
-
 
 def _check_starting(starting: str) -> None:
     if starting not in STARTING_POSITIONS:
@@ -65,24 +62,32 @@ class FileTopic:
         saved = self._settled_start(starting, Folder(self.spark, checkpoint))
         return from_positions(messages, _read_positions(saved)) if saved.names() else messages
 
-    def spread(self, messages: DataFrame) -> DataFrame:
-        """Let all cores parse this topic's messages, even while it has only a few files."""
-        return spread_messages(messages, self.path)
+    def backlog(self, checkpoint: str, batch: StreamingQueryProgress) -> int:
+        """The messages that have landed, but that the stream with this checkpoint had not read by a batch."""
+        return unread_rows(self.read(), checkpoint, batch.batchId)
 
     def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
-        """Add messages, all at once. Publishing the last ``batch_id`` again adds nothing."""
-        last = last_delivery(self._folder)
-        if batch_id and (last / f"_batch-{batch_id}").exists():
-            return
-        with self._folder.staging() as staged:
-            starts = None
-            if self._folder.names():
-                write_parquet(self._log_ends(last), (staged / _STARTS).path)
-                starts = _read_positions(staged / _STARTS)
-            write_parquet(self._with_offsets(outgoing, starts), staged.path)
-            if batch_id:
-                (staged / f"_batch-{batch_id}").make()
-            staged.move_to(next_delivery(self._folder))
+        """Add messages, all at once and without a shuffle. Publishing a ``batch_id`` again adds nothing."""
+        target = self._folder / f"batch-{batch_id or uuid.uuid4().hex}"
+        if not target.exists():
+            with self._folder.staging() as staged:
+                write_parquet(self.addressed(outgoing), staged.path)
+                staged.move_to(target)
+
+    def addressed(self, outgoing: DataFrame) -> DataFrame:
+        """Outgoing messages as this topic stores them.
+
+        A key keeps to one partition. Offsets may have holes, so the sender's own ``sequence_no`` serves as
+        one. It must be unique and rise from one publish to the next, as a landing number does.
+        """
+        return outgoing.select(
+            F.lit(self.name).alias("topic"),
+            F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("partition_no"),
+            F.col("sequence_no").alias("offset_no"),
+            "msg_key",
+            "msg_value",
+            F.col("sent_at").alias("broker_time"),
+        )
 
     @property
     def _folder(self) -> Folder:
@@ -98,24 +103,6 @@ class FileTopic:
                 staged.move_to(saved)
         return saved
 
-    def _log_ends(self, last: Folder) -> DataFrame:
-        """Where each partition ends. If the last delivery noted where it began, no earlier one is read."""
-        if not (last / _STARTS).exists():
-            return log_ends(self.read())
-        return advanced(_read_positions(last / _STARTS), replace(self, path=last.path).read())
-
-    def _with_offsets(self, outgoing: DataFrame, starts: DataFrame | None) -> DataFrame:
-        """A key keeps to one partition, where offsets continue from ``starts`` in the order of sending."""
-        placed = outgoing.withColumns(
-            {"topic": F.lit(self.name), "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))}
-        )
-        by_partition = Sequences.by_sample(placed, ["partition_no"], ["sent_at", "sequence_no"])
-        numbered, offset = by_partition.running(place=(F.sum, F.lit(1))).table(), F.col("place") - 1
-        if starts is not None:
-            numbered, offset = with_position(numbered, starts), offset + or_zero("current_offset")
-        messages = numbered.withColumns({"offset_no": offset, "broker_time": F.col("sent_at")})
-        return messages.select(schemas.column_names(schemas.ENVELOPE))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -138,27 +125,37 @@ class KafkaTopic:
         options = self.connector_options(subscribe=self.name, startingOffsets=starting)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
-    def spread(self, messages: DataFrame) -> DataFrame:
-        """Nothing to do: the connector's ``minPartitions`` option spreads the reading itself."""
-        return messages
+    def backlog(self, checkpoint: str, batch: StreamingQueryProgress) -> int:
+        """The offsets between where a batch ended and where the brokers' logs did."""
+        (source,) = batch.sources
+        read, latest = (json.loads(ends)[self.name] for ends in (source.endOffset, source.latestOffset))
+        return sum(end - read.get(partition, 0) for partition, end in latest.items())
 
     def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
-        """Send messages at least once: the connector cannot tell a repeated ``batch_id`` from a new one.
-
-        Tasks send side by side, so readers should order by event time.
-        """
-        to_kafka(outgoing).write.save(format="kafka", **self.connector_options(topic=self.name))
+        """Send messages at least once: the connector cannot tell a repeated ``batch_id`` from a new one."""
+        to_kafka(in_sending_order(outgoing)).write.save(format="kafka", **self.connector_options(topic=self.name))
 
 
 Topic = FileTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, name: str = defaults.TICK_TOPIC) -> Topic:
-    """The topic at ``kafka://host:port/topic``, or in the folder that any other address names."""
+def open_topic(
+    spark: SparkSession, address: str, name: str = defaults.TICK_TOPIC, batch_size: int | None = None
+) -> Topic:
+    """The topic at ``kafka://host:port/topic``, or in the folder that any other address names.
+
+    ``batch_size`` is the most that a micro-batch takes: offsets of a Kafka topic, or files of a folder.
+    """
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or name)
-    return FileTopic(spark, address, name)
+        options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or name, options)
+    return FileTopic(spark, address, name, files_per_batch=batch_size)
+
+
+def in_sending_order(outgoing: DataFrame) -> DataFrame:
+    """Each key's messages in one task, oldest first. A broker keeps a key's order only for a single sender."""
+    return outgoing.repartition("msg_key").sortWithinPartitions("sent_at", "sequence_no")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

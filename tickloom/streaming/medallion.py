@@ -1,19 +1,23 @@
 """The main job: one topic streamed into the bronze, silver and gold layers of a lake."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.defaults import VOLUME_LIMITS, WATERMARK_SECONDS
 from tickloom.operators import messages
 from tickloom.operators.gold import Thresholds, flag_anomalies, price_bars
 from tickloom.sources.layers import Lake
+from tickloom.sources.offsets import other_than
+from tickloom.sources.tables import unread_rows
 from tickloom.sources.topics import Topic
 from tickloom.streaming.progress import ProgressLog
-from tickloom.streaming.runner import append_to_layer, stop_streams, watch_streams
+from tickloom.streaming.runner import append_to_layer, has_closed_its_windows, stop_streams, watch_streams
 
 LAYERS = ("bronze", "silver", "gold")
 QUALITY_LAYERS = ("quarantine", "quality_log")
@@ -32,6 +36,9 @@ class Medallion:
     :param exact_mean: see ``price_bars``. Changing it needs a new gold checkpoint.
     :param chained: let only bronze read the topic; silver follows bronze and gold follows silver.
     :param progress: where ``run`` records each micro-batch.
+    :param silver_fields: further silver columns, each with the payload's text field that fills it.
+    :param gold_columns: further gold columns, computed from a finished bar. Like ``silver_fields``, they can
+        be added at any restart, and older rows read them as null.
     """
 
     topic: Topic
@@ -45,6 +52,8 @@ class Medallion:
     exact_mean: bool = True
     chained: bool = False
     progress: ProgressLog | None = None
+    silver_fields: Mapping[str, str] = field(default_factory=dict)
+    gold_columns: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := set(self.layers) - {*LAYERS, *QUALITY_LAYERS}:
@@ -62,6 +71,12 @@ class Medallion:
             self._await(self.start(ready))
             waiting = [name for name in waiting if name not in ready]
 
+    def catch_up(self) -> None:
+        """Run at the job's pace until no layer has a backlog and gold has written every finished bar."""
+        if not (self.interval and self.progress) or any(map(self._upstream, self.layers)):
+            raise ValueError("Catching up needs an interval, a progress log, and layers that all read the topic.")
+        self._await(self.start(), until_caught_up=True)
+
     def start(self, layers: Sequence[str] | None = None) -> dict[str, StreamingQuery]:
         """Start the given layers, by default all of the job's, side by side and return their streams."""
         streams = {}
@@ -74,11 +89,13 @@ class Medallion:
             raise
         return streams
 
-    def _await(self, streams: dict[str, StreamingQuery]) -> None:
+    def _await(self, streams: dict[str, StreamingQuery], until_caught_up: bool = False) -> None:
         def has_ended() -> bool:
             stopped = [not stream.isActive for stream in streams.values()]
             if self.progress:
-                self.progress.record(streams)
+                self.progress.record(streams, self._backlog)
+            if until_caught_up and self.progress.has_caught_up(streams):
+                return all(has_closed_its_windows(stream, self.delay_seconds) for stream in streams.values())
             return any(stopped) if self.interval else all(stopped)
 
         try:
@@ -86,9 +103,20 @@ class Medallion:
         finally:
             stop_streams(streams)
             if self.progress:
-                self.progress.record(streams)
+                self.progress.record(streams, self._backlog)
                 self.progress.flush()
 
+    def _backlog(self, name: str, batch: StreamingQueryProgress) -> int | None:
+        """Unknown only behind a Delta table, whose stream does not list the files it took."""
+        checkpoint, upstream = self.lake.checkpoint(name), self._upstream(name)
+        if upstream is None:
+            return self.topic.backlog(checkpoint, batch)
+        layer = getattr(self.lake, upstream)
+        if layer.format != "parquet":
+            return None
+        landed = (layer.spark.read.schema(layer.schema).parquet(path) for path in layer.locations())
+        return sum(unread_rows(rows, checkpoint, batch.batchId) for rows in landed)
+
     def _in_order(self) -> list[str]:
         return [name for name in (*LAYERS, *QUALITY_LAYERS) if name in self.layers]
 
@@ -102,12 +130,14 @@ class Medallion:
             case "bronze":
                 return messages.to_bronze(self._subscription)
             case "silver":
-                return messages.to_silver(messages.valid_ticks(self._messages_to_parse()))
+                ticks = messages.valid_ticks(self._not_backfilled(), self.silver_fields)
+                return messages.to_silver(ticks, more_columns=self.silver_fields)
             case "gold":
                 bars = price_bars(self._gold_ticks(), delay_seconds=self.delay_seconds, exact_mean=self.exact_mean)
-                return flag_anomalies(bars, self.thresholds)
+                stamp = {self.lake.gold.stamp: F.current_timestamp()}
+                return flag_anomalies(bars, self.thresholds).withColumns({**self.gold_columns, **stamp})
             case "quarantine":
-                parsed = messages.parse_ticks(self._messages_to_parse())
+                parsed = messages.parse_ticks(self._raw_messages())
                 return messages.to_quarantine(messages.with_rejection_reason(parsed))
             case _:
                 return messages.to_failure_log(self.lake.quarantine.read_stream())
@@ -116,13 +146,16 @@ class Medallion:
     def _subscription(self) -> DataFrame:
         return self.topic.subscribe(self.starting, self.lake.checkpoint("starting_position"))
 
-    def _messages_to_parse(self) -> DataFrame:
-        raw = messages.from_bronze(self.lake.bronze.read_stream()) if self.chained else self._subscription
-        # How small the topic is now says nothing about the batches of a stream that keeps running.
-        return raw if self.interval else self.topic.spread(raw)
+    def _raw_messages(self) -> DataFrame:
+        return messages.from_bronze(self.lake.bronze.read_stream()) if self.chained else self._subscription
+
+    def _not_backfilled(self) -> DataFrame:
+        """A backfill during an outage stores ticks whose messages the stream still has before it."""
+        backfilled = self.lake.silver.read_backfill()
+        return self._raw_messages() if backfilled is None else other_than(self._raw_messages(), backfilled)
 
     def _gold_ticks(self) -> DataFrame:
         if self.chained:
             return messages.with_event_time(self.lake.silver.read_stream())
         parse = messages.valid_ticks if self.validated_gold else messages.timed_ticks
-        return parse(self._messages_to_parse())
+        return parse(self._raw_messages())

@@ -1,7 +1,6 @@
 """A record of each micro-batch, for choosing trigger intervals and spotting lag."""
 
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,36 +16,36 @@ PROGRESS = (
 
 _BATCHES_PER_FILE = 60
 
+Backlog = Callable[[str, StreamingQueryProgress], int | None]
+
 
 class ProgressLog:
     """Stores one row per stream and batch in ``table``. The watermark is the one that the batch began with.
 
-    The backlog is known only if each stream has a fixed number of ``total_rows`` to read.
+    The backlog is what had landed for the stream when the batch was recorded, less what it had read by that batch.
     """
 
-    def __init__(self, lake: Lake, total_rows: int | None = None):
+    def __init__(self, lake: Lake):
         self.table = lake.layer("stream_progress", PROGRESS)
-        self._total_rows = total_rows
-        self._rows_read: Counter[str] = Counter()
-        self._data_batches: Counter[str] = Counter()
+        self._backlogs: dict[str, int | None] = {}
         self._seen_until: dict[str, str] = {}
         self._unwritten: list[tuple] = []
 
-    def record(self, streams: Mapping[str, StreamingQuery]) -> None:
+    def record(self, streams: Mapping[str, StreamingQuery], backlog: Backlog) -> None:
         """Take in the batches that have finished since the last call."""
         for name, stream in streams.items():
             for report in self._new_reports(name, stream):
                 self._seen_until[name] = report.timestamp
                 # An idle stream reports too, but writes no batch.
                 if "addBatch" in report.durationMs:
+                    self._backlogs[name] = backlog(name, report)
                     self._add(name, report)
         if len(self._unwritten) >= _BATCHES_PER_FILE:
             self.flush()
 
-    def has_seen(self, streams: Mapping[str, StreamingQuery], batches: int) -> bool:
-        """Record, then say whether every stream has finished that many batches with input."""
-        self.record(streams)
-        return all(self._data_batches[name] >= batches for name in streams)
+    def has_caught_up(self, names: Iterable[str]) -> bool:
+        """Whether each of these streams had no backlog after its last recorded batch."""
+        return all(self._backlogs.get(name) == 0 for name in names)
 
     def flush(self) -> None:
         """Write what has been recorded so far."""
@@ -65,8 +64,6 @@ class ProgressLog:
         return [report for report in stream.recentProgress if report.timestamp > seen_until]
 
     def _add(self, name: str, report: StreamingQueryProgress) -> None:
-        self._rows_read[name] += report.numInputRows
-        self._data_batches[name] += report.numInputRows > 0
         self._unwritten.append(
             (
                 name,
@@ -77,6 +74,6 @@ class ProgressLog:
                 report.eventTime.get("watermark"),
                 sum(operator.numRowsTotal for operator in report.stateOperators),
                 sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators),
-                None if self._total_rows is None else self._total_rows - self._rows_read[name],
+                self._backlogs[name],
             )
         )

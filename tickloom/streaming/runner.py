@@ -6,6 +6,7 @@ Without one it processes what is available and ends, which suits backfills and s
 
 from collections.abc import Callable, Mapping
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,11 @@ from tickloom.sources.versioned import AppendTable
 _POLL_SECONDS = 0.25
 _MIN_CLUSTER_PARTITIONS = 200
 
-# On a mounted disk a plain rename is atomic and Hadoop keeps a checksum for every file. Spark's defaults
-# would start a process for each rename and write a second checksum.
-_MOUNTED_CHECKPOINT_SETTINGS = {
+# On a single machine's disk a plain rename is atomic. Spark's default would start a process for each one.
+_LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -56,7 +55,7 @@ def drain_into(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
 
 
 def append_versions(
-    rows: DataFrame, table: AppendTable, checkpoint: str, interval: str | None = None, output_mode: str = "append"
+    rows: DataFrame, table: AppendTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each micro-batch as the table version of the same number, so a replayed batch adds nothing."""
 
@@ -65,18 +64,14 @@ def append_versions(
             # Stateful steps save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    return for_each_batch(rows, append, checkpoint, interval, output_mode)
+    return for_each_batch(rows, append, checkpoint, interval)
 
 
 def for_each_batch(
-    rows: DataFrame,
-    step: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Run a step on each micro-batch. After a crash the last batch comes again under the same number."""
-    return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(step), checkpoint, interval)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(step), checkpoint, interval)
 
 
 def watch_streams(streams: Mapping[str, StreamingQuery], until: Callable[[], bool]) -> None:
@@ -94,6 +89,15 @@ def watch_streams(streams: Mapping[str, StreamingQuery], until: Callable[[], boo
             next(iter(running.values())).awaitTermination(_POLL_SECONDS)
 
 
+def has_closed_its_windows(stream: StreamingQuery, delay_seconds: int) -> bool:
+    """Whether a stream has written all that its input so far finishes.
+
+    A batch moves the watermark only for the next one, so the last input is usually followed by an empty batch.
+    """
+    times = {name: datetime.fromisoformat(time) for name, time in stream.lastProgress.eventTime.items()}
+    return "max" not in times or (times["max"] - times["watermark"]).total_seconds() <= delay_seconds
+
+
 def stop_streams(streams: Mapping[str, StreamingQuery]) -> None:
     for stream in streams.values():
         stream.stop()
@@ -108,8 +112,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
         # Without this, all rows of one key travel to one task before their sessions are merged.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    if Folder(spark, checkpoint).is_mounted():
-        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    if is_local(spark) and Folder(spark, checkpoint).is_mounted():
+        settings |= _LOCAL_CHECKPOINT_SETTINGS
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with default_settings(spark, settings):
         return paced.start(checkpointLocation=checkpoint)
