@@ -69,7 +69,7 @@ def test_hits_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(("window_words", "filter_words"), [(7, 1 << 22), (3, 1)])
-def test_texts_of_few_distinct_words_match_brute_force_even_with_a_full_filter(spark, monkeypatch, window_words, filter_words):
+def test_repetitive_texts_match_brute_force_even_with_a_full_filter(spark, monkeypatch, window_words, filter_words):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     chance = random.Random(1)
     docs = [(number, " ".join(chance.choices("abc", k=chance.randint(0, 60)))) for number in range(60)]

@@ -36,7 +36,8 @@ def test_groups_are_those_of_identical_texts_whatever_the_digest_and_salts(spark
 def test_one_unchanged_row_of_each_text_stays(spark, routing):
     docs = corpus(spark, ROWS, "rank", "others", "salts", "odd.name").repartition(5)
     kept = drop_exact_duplicates(docs, 2, ROUTINGS[routing]())
-    best = {text or "": (doc_id, text) for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0] or 0))}
+    by_rising_id = sorted(ROWS, key=lambda row: (row[0] is not None, row[0] or 0))
+    best = {text or "": (doc_id, text) for doc_id, text in by_rising_id}
     assert kept.columns == docs.columns
     assert_same_rows(kept, [(*row, *["clash"] * 4) for row in best.values()])
 
@@ -44,7 +45,8 @@ def test_one_unchanged_row_of_each_text_stays(spark, routing):
 def test_a_tie_on_the_id_is_broken_the_same_way_in_any_order(spark):
     tied = [(1, "same", source) for source in "abcdef"]
     schema = "doc_id BIGINT, text STRING, source STRING"
-    forwards, backwards = (rows(drop_exact_duplicates(spark.createDataFrame(both, schema))) for both in (tied, tied[::-1]))
+    tables = spark.createDataFrame(tied, schema), spark.createDataFrame(tied[::-1], schema)
+    forwards, backwards = (rows(drop_exact_duplicates(table)) for table in tables)
     assert forwards == backwards and len(forwards) == 1
 
 

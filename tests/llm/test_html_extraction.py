@@ -10,6 +10,7 @@ from tickloom.llm.dom import parse
 from tickloom.llm.html_extraction import extract_main_text
 from tickloom.llm.wrappers import extract_articles
 
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <h1> <a <!-- <![ &# x > <form>".split()
 LAYOUTS = {
     "semantic": (
         "<html><head><title>{title}</title><script>x='</p>'</script></head><body><header><h1>Site</h1></header>"
@@ -93,7 +94,7 @@ def test_markup_is_read_as_blocks(html, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <a <!-- <![ &# x > <form>".split())), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), max_size=4))
 def test_no_markup_makes_extraction_fail(pages):
     assert len(articles(*map("".join, pages))) == len(pages)
 

@@ -86,7 +86,8 @@ def test_no_rows_give_no_rows(spark):
 def test_a_sketch_never_rules_out_a_pair_at_the_threshold(length, dropped, added):
     texts = numbered(0, length + dropped + 4), numbered(dropped, length + dropped + added + 4)
     similarity = length / (length + dropped + added)
-    one, other = (Sketch(parity_bits(own), len(own), similarity) for own in Forest().hashed_sets(list(map(str.encode, texts))))
+    sets = Forest().hashed_sets([text.encode() for text in texts])
+    one, other = (Sketch(parity_bits(own), len(own), similarity) for own in sets)
     assert one.may_match(other)
 
 

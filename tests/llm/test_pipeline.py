@@ -4,7 +4,7 @@ import corpus_pipeline
 from tests.comparison import rows, values
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, edited, odd_rows, prose
 
-CLEAN = [(100 * n + seed, prose(seed, 80, language), language) for n, language in enumerate(SYLLABLES) for seed in range(20)]
+CLEAN = [(100 * n + seed, prose(seed, 80, lang), lang) for n, lang in enumerate(SYLLABLES) for seed in range(20)]
 ITEM = prose(777, 30)
 
 
@@ -33,9 +33,10 @@ def test_each_stage_drops_its_own_cases_and_leaves_other_rows_unchanged(spark, t
 
 
 def test_odd_rows_come_out_as_tokens_that_round_trip(spark, tmp_path):
-    tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, CLEAN + [(*row, None) for row in odd_rows()[:-1]]))
+    odd = [(*row, None) for row in odd_rows()[:-1]]
+    tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, CLEAN + odd))
     assert values(tokens, "doc_id") == [None, None, *sorted(doc[0] for doc in CLEAN), 9003, 9004, 9004]
-    assert rows(tokens.selectExpr("round_trips AND n_tokens = size(token_ids) AND n_tokens > 0").distinct()) == [(True,)]
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokens.collect())
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

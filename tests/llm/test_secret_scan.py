@@ -90,7 +90,8 @@ def test_predictable_strings_and_harmless_places_are_left_alone(text):
 
 def test_identifiers_that_the_corpus_uses_are_not_novel(spark):
     name = "quixoticZebraJumpVortex"
-    identifiers = frequent_identifiers(corpus(spark, [*((n, f"{name}({n}) key_{n}") for n in range(3)), (4, "rare_name")]))
+    docs = corpus(spark, [*((n, f"{name}({n}) key_{n}") for n in range(3)), (4, "rare_name")])
+    identifiers = frequent_identifiers(docs)
     assert identifiers == [name]
     assert novel_strings(f"sort_key = {name}") == [name]
     assert novel_strings(f"sort_key = {name}", identifiers) == []

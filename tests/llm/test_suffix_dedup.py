@@ -34,7 +34,7 @@ def brute_force(rows: list[tuple], depth: int) -> Counter:
 
 
 def found(result) -> Counter:
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect())
+    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept) for row in result.collect())
 
 
 @pytest.mark.parametrize(("depth", "bucket_suffixes"), [(200, 65_536), (200, 150), (23, 20), (1, 1)])

@@ -30,7 +30,8 @@ def model(spark):
     examples = {seed: graded_text(seed) for seed in range(900)}
     docs = corpus(spark, [(seed, text) for seed, (_, text) in examples.items()] + odd_rows(), "grade", "lot")
     labels = [(seed, grade) for seed, (grade, _) in examples.items()]
-    return fit_severity_model(docs, grades(spark, [*labels, *labels[:5], (None, 1), (3, None), (9000, 2), (-5, 1)]), 800)
+    odd_labels = [*labels[:5], (None, 1), (3, None), (9000, 2), (-5, 1)]
+    return fit_severity_model(docs, grades(spark, labels + odd_labels), max_rows=800)
 
 
 def test_held_out_texts_get_their_grade_and_severity_rises_with_it(spark, model):

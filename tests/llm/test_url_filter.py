@@ -29,7 +29,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     clashing = ["host", "path", "rule", "verdict", "template", "label", "segments", "shape_key"]
-    pages = spark.createDataFrame([(url,) for url in cases] * 2, "url STRING").withColumns(dict.fromkeys(clashing, F.lit(1)))
+    pages = spark.createDataFrame([(url,) for url in cases] * 2, "url STRING")
+    pages = pages.withColumns(dict.fromkeys(clashing, F.lit(1)))
     judged = filter_urls(pages, URL_RULES, has_suspect_word()).select("url", "host", "path", "rule", "verdict", "label")
     assert_same_rows(judged, [(url, *expected, 1) for url, expected in cases.items()] * 2)
 

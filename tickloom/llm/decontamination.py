@@ -152,7 +152,8 @@ def _prefix_tokens(shingles: DataFrame, window_words: int) -> DataFrame:
     length = F.least("n_words", F.lit(window_words))
     ahead = Window.partitionBy("item_no").orderBy("position").rowsBetween(0, window_words - 1)
     rarity = struct_of(occurrences=F.coalesce("occurrences", F.lit(0)), token="token", position="position")
-    rarest = F.array_min(F.slice(F.collect_list(rarity).over(ahead), F.lit(1), (length - F.col("width") + 1).cast("int")))
+    window_shingles = (length - F.col("width") + 1).cast("int")
+    rarest = F.array_min(F.slice(F.collect_list(rarity).over(ahead), 1, window_shingles))
     chosen = (
         shingles.withColumn("rarest", rarest)
         .where((F.col("position") + length <= F.col("n_words")) & (F.col("rarest.occurrences") > 0))

@@ -41,7 +41,9 @@ def exact_duplicates(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT, digest
     return report.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT, digest: Column | None = None) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT, digest: Column | None = None
+) -> DataFrame:
     """Exactly one row of each text, unchanged in all its columns: the one that ``exact_duplicates`` keeps.
 
     Among rows with the same text and id, a hash of the other columns decides, the same way on every run.

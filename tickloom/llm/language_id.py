@@ -75,7 +75,7 @@ class Spectrum:
         return chars[keep], text_no[keep]
 
     def _grams(self, chars: np.ndarray, text_no: np.ndarray, start: int) -> np.ndarray:
-        """Orders by positions from ``start`` on: the n-gram there, or 0 for a lone space or one that leaves its text."""
+        """Orders by positions from ``start`` on: the n-gram there, or 0 if it is a lone space or leaves its text."""
         stop = start + _CHARS_AT_ONCE + self._max_order - 1
         chars, text_no = chars[start:stop], text_no[start:stop]
         grams = np.zeros((self._max_order, len(chars)), np.int32)
@@ -124,7 +124,8 @@ def fit_language_model(
             scale = 1 / np.sqrt([max(len(grams), 1) for grams in marks])
             shared = np.array([np.unpackbits(holds[grams], axis=1, count=len(marks)).sum(axis=0) for grams in marks])
             products = _mean_products(sample, languages, holds, scale, max_order, hash_bits)
-            for grams, coefficients in zip(marks, _solve(shared * np.outer(scale, scale), products, ridge) * scale[:, None]):
+            solution = _solve(shared * np.outer(scale, scale), products, ridge)
+            for grams, coefficients in zip(marks, solution * scale[:, None]):
                 weights[grams] += coefficients
     return LanguageModel(languages, weights, max_order, hash_bits)
 
@@ -146,7 +147,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 grams, vectors = spectrum.vectors(texts)
                 outputs = vectors @ model.weights.take(grams, axis=0)
                 has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-                winners[has_letter], scores[has_letter] = outputs.argmax(axis=1)[has_letter], _share(outputs)[has_letter]
+                winners[has_letter] = outputs[has_letter].argmax(axis=1)
+                scores[has_letter] = _share(outputs[has_letter])
             yield names[winners], scores.round(4)
 
     return with_results(docs, kernel, "lang_pred STRING, score DOUBLE", text=text_bytes())
@@ -183,7 +185,8 @@ def _sample(labelled: DataFrame, max_rows: int, max_languages: int) -> DataFrame
     drawn = F.pmod("lot", F.lit(1 << 40)) / (1 << 40) < F.try_element_at(rates.cast("map<string, double>"), "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     ranked = usable.where(drawn).distinct().select("lang", text_bytes().alias("text"), rank.alias("rank"))
-    return ranked.where(F.col("rank") <= quota).repartition(labelled.sparkSession.sparkContext.defaultParallelism, "rank")
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    return ranked.where(F.col("rank") <= quota).repartition(cores, "rank")
 
 
 def _landmarks(sample: DataFrame, per_language: int, max_order: int, hash_bits: int) -> list[np.ndarray]:

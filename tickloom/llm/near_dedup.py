@@ -106,7 +106,9 @@ def _in_shared_regions(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return leaves.join(broadcast_if_small(scratch.table(sizes.where("region_size > 1"))), "region")
 
 
-def _sketched_texts(keyed: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+def _sketched_texts(
+    keyed: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Forest, scratch: Scratch
+) -> DataFrame:
     """The text and sketch of each node that shares a region, and how much ``company`` it has in all trees."""
 
     def kernel(blocks: Blocks) -> Results:
@@ -138,7 +140,8 @@ def _neighbour_pairs(members: DataFrame, forest: Forest, scratch: Scratch) -> Da
     crowded = members.where(F.col("region_size") > forest.leaf_size)
     hubs = scratch.table(crowded.groupBy("region").agg(F.max(F.struct("company", "node"))["node"].alias("hub")))
     around_hubs = crowded.join(broadcast_if_small(hubs), "region")
-    return map_batches(trees, kernel, _PAIRS).union(_probed(around_hubs, F.expr("node = hub"), F.lit(1), "node", forest))
+    with_hubs = _probed(around_hubs, F.col("node") == F.col("hub"), F.lit(1), "node", forest)
+    return map_batches(trees, kernel, _PAIRS).union(with_hubs)
 
 
 def _remaining_pairs(members: DataFrame, groups: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:

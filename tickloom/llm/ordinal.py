@@ -70,7 +70,8 @@ def negative_log_likelihood(
     widths = -np.expm1(-np.diff(bounds))[levels]
     loss = -(over_lower + under_upper + np.log(widths)).sum()
     pull_up, pull_down, widen = -np.expm1(over_lower), -np.expm1(under_upper), 1 / widths - 1
-    by_bound = np.bincount(levels, pull_up + widen, len(bounds)) - np.bincount(levels + 1, pull_down + widen, len(bounds))
+    by_bound = np.bincount(levels, pull_up + widen, len(bounds))
+    by_bound -= np.bincount(levels + 1, pull_down + widen, len(bounds))
     return loss, pull_down - pull_up, by_bound[1:-1]
 
 

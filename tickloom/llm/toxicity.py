@@ -19,7 +19,7 @@ from tickloom.llm.columns import text_bytes
 from tickloom.llm.minhash import Forest
 from tickloom.llm.ordinal import exceedance, fit_cumulative_link
 from tickloom.llm.tasks import Blocks, Results, map_blocks, with_results
-from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of, sorted_set
+from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of
 from tickloom.workspace import Scratch
 
 _HASH_BITS = 22
@@ -133,7 +133,8 @@ def _independent_lots(examples: DataFrame, max_rows: int) -> DataFrame:
             regions, _ = _NEAR_COPIES.places(_NEAR_COPIES.hashed_sets(block["text"].to_pylist()))
             yield [list(regions)]
 
-    placed = with_results(examples, kernel, "regions ARRAY<BIGINT>", text="text").withColumn("region", F.explode("regions"))
+    signed = with_results(examples, kernel, "regions ARRAY<BIGINT>", text="text")
+    placed = signed.withColumn("region", F.explode("regions"))
     leaders = placed.groupBy("region", "grade").agg(F.min("lot").alias("lot"))
     unrivalled = leaders.groupBy("lot").count().where(F.col("count") == _NEAR_COPIES.trees)
     return unrivalled.select("lot").orderBy("lot").limit(max_rows)

@@ -24,7 +24,7 @@ _VARIABLE_PARTS = {
 }
 
 # Words by which URLs commonly give away adult, gambling, spam and advertising sites.
-SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
+SUSPECT_WORDS = tuple("ads adult bets betting casino pills poker porn spam viagra warez xxx".split())
 
 
 class Rule(NamedTuple):
@@ -57,7 +57,7 @@ class TemplateTree:
 
 
 def matching_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Ties go to the longer host, then to block."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Ties go to the longer host, then block."""
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
     choices = [
         F.when(
@@ -70,7 +70,7 @@ def matching_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 
 def has_suspect_word(words: Sequence[str] = SUSPECT_WORDS) -> Column:
-    """A weak label for where nobody has reviewed URLs: whether host or path has one of the words. Null without a host."""
+    """A weak label for unreviewed URLs: whether the host or path has one of the words. Null without a host."""
     own_words = F.split(F.lower(F.concat(url_host(), url_path())), "[^a-z]+")
     return F.when(url_host() != "", F.arrays_overlap(own_words, F.lit(list(words)).cast("array<string>")))
 
