@@ -29,9 +29,13 @@ LAYOUTS = {
     ),
     "flat": "<div>{links}</div><div>{legal}</div><h1>{title}</h1>{body}<div>Imprint</div>",
     "page in a form": (
-        "<form><div class='has-sidebar'><div class='text'><h1>{title}</h1>{body}</div>"
+        "<form><div class='sidebar-layout'><div class='text'><h1>{title}</h1>{body}</div>"
         "<div class='sidebar'>{noise}</div></div></form>"
     ),
+    "unmarked comments": (
+        "<div class='with-sidebar'><div class='a'><h1>{title}</h1>{body}</div>"
+        "<div class='b'><div><b>{noise}</b><p>{long_noise}</p></div></div></div>"
+    ),
     "teasers": "<article><h2>{title}</h2>{body}</article><article><a href='/'>{noise}</a> more</article>",
 }
 

@@ -35,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A class such as "has-sidebar" or "tag-cookies" tells what an element comes with, not what it is.
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 MAX_LINK_SHARE = 2 / 3
 _MAX_DEPTH = 120
@@ -66,7 +68,8 @@ class Node:
 
     def _read(self, attributes: dict[str, str | None]) -> None:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        own_names = (name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
+        words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
         if names:
             # Numbers in a name usually count posts, and would keep a template's elements from matching.
             self.label = f"{self.tag}.{'-'.join(_NAME_WORD.findall(names[0]))}"
@@ -201,7 +204,7 @@ def _continues(run: Node, sibling: Node) -> bool:
 
 
 def _wraps_the_page(node: Node, page_chars: int) -> bool:
-    """Whether an element such as ``<div class="has-sidebar">`` or a page-wide form only looks like furniture."""
+    """Whether an element such as ``<div class="sidebar-layout">`` or a page-wide form only looks like furniture."""
     if node.tag in _FURNITURE_TAGS - {"form"}:
         return False
     inside = list(node.walk())

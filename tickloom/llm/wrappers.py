@@ -16,6 +16,7 @@ _MAX_MATCH_CELLS = 4096
 # Articles share a line now and then, so running text is only template if nearly all of several pages have it.
 _CONSTANT_PROSE_PAGES, _CONSTANT_PROSE_SHARE = 4, 0.9
 _CONSTANT_SHARE = 0.6
+_BODY_TO_TITLE = 5
 
 
 class Slot:
@@ -129,12 +130,13 @@ class Wrapper:
         boxes = [child for child in node.children if child.tag not in _PROSE]
         if node.is_article or not boxes:
             return [node]
-        box = max(boxes, key=lambda child: (_has_titled_article(child), self._variety(child)))
+        box = max(boxes, key=lambda child: (_has_titled_article(child), self._is_titled(child), self._variety(child)))
         if _has_titled_article(box):
             return self._article_parts(box)
         is_series = box.label not in ("div", "td", "tr") and sum(other.label == box.label for other in boxes) > 1
         has_prose = any(child.tag in _PROSE - HEADINGS and self._varies(child) for child in node.children)
-        if is_series or has_prose or 2 * self._variety(box) < sum(map(self._variety, boxes)):
+        stands_out = self._is_titled(box) or 2 * self._variety(box) >= sum(map(self._variety, boxes))
+        if (is_series and not box.is_article) or has_prose or not stands_out:
             return [node]
         before = node.children[: node.children.index(box)]
         titles = [
@@ -145,6 +147,11 @@ class Wrapper:
         ]
         return titles + self._article_parts(box)
 
+    def _is_titled(self, box: Node) -> bool:
+        """Whether a box has the page's own main heading and much more, which sets an article apart from comments."""
+        title = next((inner for inner in box.walk() if inner.tag == "h1" and self._varies(inner)), None)
+        return title is not None and self._variety(box) > _BODY_TO_TITLE * self._variety(title)
+
     def _varies(self, node: Node) -> bool:
         return bool(node.blocks) and self._variety(node) > 0 and not _is_constant(self._slots[node])
 
