@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import bit_in_word, struct_of
 from tickloom.llm.columns import text_bytes, text_digest, unused_name
 from tickloom.llm.tasks import Blocks, Results, columns_of, map_blocks
-from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of
+from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of, ranges
 from tickloom.primitives.joins import broadcast_if_small
 from tickloom.workspace import Scratch, materialize
 
 _MAX_FILTER_WORDS = 1 << 22
-_PROBES_PER_BATCH = 10_000
+_PORTION_ROWS = 10_000
 _CONTEXT = "n_words BIGINT, position INT, token BIGINT, before ARRAY<BINARY>, onward ARRAY<BINARY>"
 
 
@@ -119,6 +119,12 @@ def _context(words: Words, text_no: int, position: int, token: int, window_words
     return stop - first, position, token, before[::-1], words.spelled(here, min(stop, here + window_words))
 
 
+def _in_portions(*columns: np.ndarray) -> Iterator[list[list[int]]]:
+    """Rows of integers, few enough at a time that their contexts fit in memory however long a text is."""
+    rows = np.column_stack(columns)
+    return (rows[start : start + _PORTION_ROWS].tolist() for start in range(0, len(rows), _PORTION_ROWS))
+
+
 def _item_shingles(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """Every shingle of every item. An item with fewer words than a shingle has one of its own ``width``."""
 
@@ -127,12 +133,10 @@ def _item_shingles(items: DataFrame, window_words: int, shingle_words: int) -> D
             words, numbers = Words(block["text"].to_pylist(), AT_PUNCTUATION), block["item_no"].to_pylist()
             for width in range(1, shingle_words + 1):
                 counts = np.where(np.minimum(words.counts, shingle_words) == width, words.counts - width + 1, 0)
-                tokens = iter(words.shingles(width, counts).view(np.int64))
-                for item in np.flatnonzero(counts):
-                    yield columns_of(
-                        (numbers[item], width, *_context(words, item, position, next(tokens), window_words))
-                        for position in range(counts[item])
-                    )
+                tokens = words.shingles(width, counts).view(np.int64)
+                places = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+                for found in _in_portions(*places, tokens):
+                    yield columns_of((numbers[row[0]], width, *_context(words, *row, window_words)) for row in found)
 
     return map_blocks(items.select("item_no", "text"), kernel, f"item_no BIGINT, width INT, {_CONTEXT}")
 
@@ -170,12 +174,9 @@ def _probes(texts: DataFrame, wanted: _TokenFilter, window_words: int) -> DataFr
             contents = block["text"].to_pylist()
             words, digests = Words(contents, AT_PUNCTUATION), [hashlib.sha256(text).digest() for text in contents]
             yield block["doc_id"], digests, words.counts, *[[None] * len(block)] * 4
-            for found in map(np.column_stack, wanted.matches(words)):
-                for start in range(0, len(found), _PROBES_PER_BATCH):
-                    yield columns_of(
-                        (None, digests[text_no], *_context(words, text_no, position, token, window_words))
-                        for text_no, position, token in found[start : start + _PROBES_PER_BATCH].tolist()
-                    )
+            for matches in wanted.matches(words):
+                for found in _in_portions(*matches):
+                    yield columns_of((None, digests[row[0]], *_context(words, *row, window_words)) for row in found)
 
     return map_blocks(texts, kernel, f"doc_id BIGINT, digest BINARY, {_CONTEXT}")
 
@@ -207,11 +208,15 @@ def _verified(probes: DataFrame, prefixes: DataFrame, window_words: int) -> Data
 
 
 def _hits(matches: DataFrame, min_share: float) -> DataFrame:
-    stretches = F.collect_set(F.struct("first", "last"))
-    covered = F.flatten(F.transform(stretches, lambda stretch: F.sequence(stretch["first"], stretch["last"])))
-    hits = matches.groupBy("digest", "n_words").agg(
-        F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    longest = matches.groupBy("digest", "n_words", "first").agg(
+        F.max("last").alias("last"), F.collect_set("item_id").alias("item_ids")
+    )
+
+    def union(lists: Column | str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists))))
+
+    hits = longest.groupBy("digest", "n_words").agg(
+        union(F.sequence("first", "last")).alias("hit_words"), union("item_ids").alias("item_ids")
     )
     share = F.lit(min_share).cast("decimal(10, 9)")
     return hits.withColumn("contaminated", F.size("hit_words") >= share * F.col("n_words")).drop("n_words")

@@ -51,7 +51,7 @@ _SENSITIVE = (
     r"(?i:key|secret|token|pass(?:word|wd|phrase)|pwd|credential|auth|bearer|signature|session|cookie|webhook)"
     r"|\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|eyJ)|://[^\s:/@]{1,64}:"
 )
-_PRIVATE_KEY = r"PRIVATE KEY[A-Z ]{0,8}-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
+_PRIVATE_KEY = r"PRIVATE KEY[A-Z ]{0,8}-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
 _CANDIDATE = r"[A-Za-z0-9+/_~-]{12,}(?:\.[A-Za-z0-9+/_~-]{6,})*={0,2}"
 _CHARACTER_CLASSES = r"[0-9]", r"[a-z]", r"[A-Za-z0-9][A-Z]"
 _IDENTIFIER = r"\b[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,6}+\b"
