@@ -37,9 +37,9 @@ _RECENT_CHARACTERS = """
 _RECENT = "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_CHARACTERS) + "]"
 
 # Byte b is spelled U+0100 + b. None of these is white space or special to SentencePiece.
-_BYTE_SPELLING = {byte: 0x100 + byte for byte in range(256)}
-_MEMO_ENTRIES = 200_000
-_MEMO_CHARS = 32
+_BYTE_SPELLING = np.frombuffer("".join(chr(0x100 + byte) for byte in range(256)).encode(), np.uint16)
+# Each distinct pre-token of a block is encoded once, so larger blocks save work.
+_ENCODE_BYTES = 4 * 1024 * 1024
 _DECODE_ROWS = 256
 
 Ranks = Mapping[bytes, int]
@@ -58,21 +58,24 @@ def encode(docs: DataFrame, ranks: Ranks, split_pattern: str = SPLIT_PATTERN) ->
     encoded on its own, so repeated rows repeat and no rows give no rows.
     """
     tokens = sorted(filter(None, ranks), key=ranks.get)
-    model, token_ranks = sentencepiece_model(tokens, ranks), [ranks[token] for token in tokens]
+    model, token_ranks = sentencepiece_model(tokens, ranks), np.array([ranks[token] for token in tokens], np.int32)
 
     def kernel(blocks: Blocks) -> Results:
-        split, encoded = regex.compile(split_pattern), _EncodedPieces(model, token_ranks).__getitem__
+        split, vocabulary = regex.compile(split_pattern), pa.array(tokens, pa.binary())
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for block in blocks:
             texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
-            packed = [b"".join(map(encoded, _pre_tokens(text, split))) for text in texts]
-            offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-            yield [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))]
+            per_text = [pa.array(_pre_tokens(text, split), pa.binary()) for text in texts]
+            pre_tokens = pa.concat_arrays(per_text).dictionary_encode()
+            pieces = _pieces(pre_tokens.dictionary, vocabulary, processor).take(pre_tokens.indices)
+            offsets = pieces.offsets.take(offsets_of(list(map(len, per_text))))
+            yield [pa.ListArray.from_arrays(offsets, token_ranks.take(pieces.values.to_numpy()))]
 
-    return with_results(docs, kernel, "token_ids ARRAY<INT>", text=text_bytes())
+    return with_results(docs, kernel, "token_ids ARRAY<INT>", _ENCODE_BYTES, text=text_bytes())
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``: the bytes that ``token_ids`` stand for. They are null if the list or an id is null or unknown."""
+    """Add ``decoded``: the bytes that ``token_ids`` stand for, or null if the list or an id is null or unknown."""
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
@@ -99,41 +102,34 @@ def sentencepiece_model(tokens: list[bytes], ranks: Ranks) -> bytes:
     model_type, bpe = 3, 2
     name, add_dummy_prefix, remove_extra_whitespaces, escape_whitespaces = 1, 3, 4, 5
 
-    pieces = [_message({text: _spelled(token).encode(), score: -float(ranks[token])}) for token in tokens]
+    pieces = [_message({text: _spelled(token), score: -float(ranks[token])}) for token in tokens]
     pieces.append(_message({text: b"<unk>", kind: unknown_kind}))
     identity = _message({name: b"identity", add_dummy_prefix: 0, remove_extra_whitespaces: 0, escape_whitespaces: 0})
     specs = _message({trainer_spec: _message({model_type: bpe}), normalizer_spec: identity})
     return b"".join(_message({piece: entry}) for entry in pieces) + specs
 
 
-class _EncodedPieces(dict):
-    """A bounded memo from pre-tokens to their ranks, packed as 32-bit integers."""
-
-    def __init__(self, model: bytes, token_ranks: list[int]):
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._packed = [struct.pack("<i", rank) for rank in token_ranks]
-
-    def __missing__(self, pre_token: str) -> bytes:
-        spelled = _spelled(pre_token.encode())
-        whole = self._processor.piece_to_id(spelled)
-        pieces = [whole] if whole < len(self._packed) else self._processor.encode(spelled)
-        packed = b"".join(map(self._packed.__getitem__, pieces))
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(pre_token) <= _MEMO_CHARS:
-            self[pre_token] = packed
-        return packed
+def _pieces(pre_tokens: pa.Array, vocabulary: pa.Array, processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
+    """The numbers of each pre-token's pieces. One that is in the vocabulary stays whole, whatever merging would do."""
+    offsets = 2 * offsets_of(pc.binary_length(pre_tokens).to_numpy()).astype(np.int32)
+    data = _spelled(b"".join(pre_tokens.to_numpy(zero_copy_only=False)))
+    spelled = pa.StringArray.from_buffers(len(pre_tokens), pa.py_buffer(offsets), pa.py_buffer(data))
+    whole = pc.index_in(pre_tokens, vocabulary)
+    merged = iter(processor.encode(spelled.filter(whole.is_null()).to_pylist(), num_threads=1))
+    pieces = [next(merged) if piece < 0 else [piece] for piece in whole.fill_null(-1).to_numpy().tolist()]
+    return pa.array(pieces, pa.list_(pa.int32()))
 
 
 def _pre_tokens(text: str, split: "regex.Pattern") -> list[str]:
     if re.search(r"[^\x00-\u0557]", text) and re.search(_RECENT, text):
         ends = accumulate(map(len, split.findall(re.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text))), initial=0)
         return [text[start:end] for start, end in pairwise(ends)]
-    return split.findall(text)
+    return split.findall(text, concurrent=False)
 
 
-def _spelled(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_SPELLING)
+def _spelled(data: bytes) -> bytes:
+    """The bytes' characters in UTF-8, which takes two bytes for each."""
+    return _BYTE_SPELLING.take(np.frombuffer(data, np.uint8)).tobytes()
 
 
 def _message(fields: Mapping[int, int | float | bytes]) -> bytes:

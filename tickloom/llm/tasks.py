@@ -24,13 +24,15 @@ Kernel = Callable[[Blocks], Results]
 BLOCK_BYTES = 512 * 1024
 
 
-def with_results(rows: DataFrame, kernel: Kernel, schema: str, **inputs: Column | str) -> DataFrame:
+def with_results(
+    rows: DataFrame, kernel: Kernel, schema: str, block_bytes: int = BLOCK_BYTES, /, **inputs: Column | str
+) -> DataFrame:
     """Add the columns of ``schema``, from a kernel that gives one result per row. Only ``inputs`` leave the JVM."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in kernel(bounded(map(pa.RecordBatch.from_struct_array, structs))):
+        for columns in kernel(bounded(map(pa.RecordBatch.from_struct_array, structs), block_bytes)):
             yield _batch(columns, arrow_schema).to_struct_array()
 
     # Only this mark keeps the optimizer from running the kernel a second time for a filter on its results.
