@@ -46,6 +46,7 @@ def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
     reports = {
         "ALARM": ["alarm"],
         "silver": ["stats"],
+        "offset_lag": ["lag", *topic],
         "table_rows": ["history", "gold"],
         "0 rows": ["sql", "SELECT count(*) || ' rows' FROM bronze", "--as-of", "2020-01-01"],
         "bronze_missing": ["audit", *topic],
@@ -55,6 +56,8 @@ def test_the_pipeline_and_its_upkeep(spark, lake, data_dir, tmp_path, capsys):
     for shown, command in reports.items():
         main([*command, *root])
         assert shown in capsys.readouterr().out
+    main(["migrate", *topic, *root, str(tmp_path / "moved")])
+    assert spark.read.parquet(str(tmp_path / "moved" / "bronze")).count() == 4
 
 
 def test_loading_the_mart(lake, data_dir):

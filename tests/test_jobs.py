@@ -246,7 +246,7 @@ def test_a_live_layer_is_compacted_again_and_again_and_keeps_its_history(spark,
     assert len(lake.silver.read().inputFiles()) == storage.data_files(lake.silver).count() == 2
     assert values(lake.gold.read_evolved(), "price_range") == [None, 2.0, 2.0]
     history = records(storage.layer_history(lake.silver))
-    assert [(write["write_no"], write["table_rows"]) for write in history] == [(n, n) for n in (1, 2, 3, 4)]
+    assert [(write["version_no"], write["table_rows"]) for write in history] == [(n, n) for n in (1, 2, 3, 4)]
     assert values(lake.silver.as_of_time(history[1]["written_at"]), "offset_no") == [0, 1]
     assert lake.gold.as_of_time(records(storage.layer_history(lake.gold))[0]["written_at"]).count() == 1
 

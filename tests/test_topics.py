@@ -5,13 +5,15 @@ from types import SimpleNamespace
 
 from pyspark import TaskContext
 
-from tests.comparison import records, rows, values
+from tests.comparison import assert_same_rows, records, rows, run_duckdb, values
 from tests.samples import at, frame, message, poll, stored_tick, tick_json
 from tickloom import schemas
 from tickloom.defaults import DEAD_LETTER_TOPIC
 from tickloom.jobs.publishing import publish_quotes
 from tickloom.jobs.reader_group import ReaderGroup
 from tickloom.operators import messages
+from tickloom.plans.definitions import duckdb_sql
+from tickloom.plans.quotes import symbol_send_order
 from tickloom.sources.offsets import POSITION, from_positions
 from tickloom.sources.topics import FileTopic, KafkaTopic, from_kafka, in_sending_order, open_topic, to_kafka
 
@@ -109,6 +111,17 @@ def test_a_keys_messages_leave_for_kafka_from_one_task_in_order(spark):
         assert len(set(tasks)) == 1 and list(numbers) == sorted(numbers)
 
 
+def test_the_stored_send_order_is_the_one_that_publishing_uses(spark, lake, awkward_dir, tiny_segments):
+    stored = symbol_send_order(spark, awkward_dir, lake.root)
+    expected = f"""
+        SELECT poll_id, ticker, fetched_at, row_number() OVER (PARTITION BY failed, ticker ORDER BY fetched_at, poll_id)
+        FROM ({duckdb_sql("polls")})
+    """
+    assert_same_rows(stored.drop("topic", "sender_no", "send_no"), run_duckdb(expected, awkward_dir))
+    sent = in_sending_order(spark.read.parquet(lake.path("outbox"))).selectExpr("spark_partition_id()", "sequence_no")
+    assert sent.collect() == stored.orderBy("sender_no", "send_no").select("sender_no", "poll_id").collect()
+
+
 def test_a_kafka_backlog_is_the_distance_to_the_ends_of_the_logs(spark):
     source = SimpleNamespace(endOffset='{"prices": {"0": 5}}', latestOffset='{"prices": {"0": 9, "1": 2}}')
     assert KafkaTopic(spark, "one.invalid:9092", "prices").backlog("", SimpleNamespace(sources=[source])) == 6

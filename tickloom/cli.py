@@ -16,6 +16,7 @@ from tickloom.jobs.backfill import backfill_silver
 from tickloom.jobs.catalog import register_layer
 from tickloom.jobs.corrected_gold import CorrectedGold
 from tickloom.jobs.daily_mart import DailyMart
+from tickloom.jobs.migration import migrate
 from tickloom.jobs.quality import evaluate_alarm
 from tickloom.jobs.reader_group import ReaderGroup
 from tickloom.jobs.retention import LogArchive
@@ -32,13 +33,6 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _TOPIC_HELP = "a folder of message files, or kafka://HOST:PORT/TOPIC"
 
-# Compacted files are sorted by what readers filter each layer on.
-_COMPACTION_ORDER = {
-    "bronze": schemas.MESSAGE_ID,
-    "silver": ("ticker", "time_text"),
-    "gold": ("ticker", "window_start"),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -72,9 +66,25 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         progress=ProgressLog(lake) if options.record_progress else None,
         silver_fields=dict(options.silver_field),
         gold_columns={name: F.expr(expression) for name, expression in options.gold_column},
+        skip_stored=not options.caught_up,
     ).run()
 
 
+def _lag(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show how far each layer is behind the topic in each partition, whether or not it is running."""
+    return _stopped_job(spark, options).lag().orderBy(F.desc("backlog_messages"))
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a stopped lake's layers and checkpoints to another root. Run it again if it is cut off."""
+    migrate(_stopped_job(spark, options), options.new_root)
+
+
+def _stopped_job(spark: SparkSession, options: argparse.Namespace) -> Medallion:
+    topic, lake = open_topic(spark, options.topic), Lake(spark, options.lake)
+    return Medallion(topic, lake, layers=options.layers, chained=options.chained)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish new polls as ticks, and failed ones as dead letters. The lake remembers what has been published."""
     publisher = QuotePublisher(
@@ -145,13 +155,13 @@ def _stats(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the writes that added rows to a layer, newest first."""
-    return storage.layer_history(getattr(Lake(spark, options.lake), options.layer)).orderBy(F.desc("write_no"))
+    return storage.layer_history(getattr(Lake(spark, options.lake), options.layer)).orderBy(F.desc("version_no"))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a layer's small files as a few large, sorted ones, which its readers use from then on."""
     layer = getattr(Lake(spark, options.lake), options.layer)
-    storage.compact(layer, _COMPACTION_ORDER[options.layer], options.file_bytes)
+    storage.compact(layer, storage.COMPACTION_ORDER[options.layer], options.file_bytes)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -196,22 +206,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    lake, topic, pace, limits, layer, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    lake, topic, pace, limits, layer, layout, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="the root folder of the tables and checkpoints")
     topic.add_argument("--topic", required=True, help=_TOPIC_HELP)
     pace.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     pace.add_argument("--batch-size", type=int, help="the most files, or Kafka offsets, that a micro-batch takes")
     limits.add_argument("--limits", help="a Parquet table of ticker and volume_threshold")
     layer.add_argument("layer", choices=LAYERS)
+    layout.add_argument("--layers", nargs="+", choices=LAYERS + QUALITY_LAYERS, default=LAYERS)
+    layout.add_argument("--chained", action="store_true", help="stream each layer from the one before")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
     result.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
-    ingest = command(_ingest, topic, lake, pace, limits)
+    ingest = command(_ingest, topic, lake, layout, pace, limits)
     ingest.add_argument("--starting", choices=STARTING_POSITIONS, default="latest", help="used at the first start")
-    ingest.add_argument("--layers", nargs="+", choices=LAYERS + QUALITY_LAYERS, default=LAYERS)
     ingest.add_argument("--delay-seconds", type=int, default=defaults.WATERMARK_SECONDS, help="wait for late ticks")
     ingest.add_argument("--validated-gold", action="store_true", help="leave rejected ticks out of the bars")
-    ingest.add_argument("--chained", action="store_true", help="stream each layer from the one before")
+    ingest.add_argument("--caught-up", action="store_true", help="no longer look out for rows stored by other writers")
     ingest.add_argument("--record-progress", action="store_true", help="keep a table of all micro-batches")
     for option, metavar in (("--silver-field", "COLUMN=PAYLOAD_FIELD"), ("--gold-column", "COLUMN=EXPRESSION")):
         ingest.add_argument(option, action="append", default=[], type=_setting, metavar=metavar, help="add a column")
@@ -230,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("log", help="a Parquet table of log lines")
     archive.add_argument("--days", type=int, default=defaults.LOG_RETENTION_SECONDS // defaults.DAY)
 
+    command(_lag, topic, lake, layout, result)
+    command(_migrate, topic, lake, layout).add_argument("new_root", help="an empty folder, or an unfinished copy")
     command(_audit, topic, lake, result)
     command(_alarm, lake, result).add_argument("--log", help="a Parquet table of log lines; by default the lake's own")
     command(_backfill, lake).add_argument("dates", nargs="+", type=date.fromisoformat)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +67,24 @@ class Folder:
         """Add an empty file, which appears at once on every file system."""
         self._file_system.createNewFile((self / name)._location)
 
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all."""
+        with self.staging() as staged:
+            with closing(self._file_system.create((staged / name)._location)) as output:
+                output.write(text.encode())
+            (staged / name).move_to(self / name)
+
+    def copy_missing_to(self, target: Folder) -> None:
+        """Copy this small file, or the files below this folder, unless the target has them. Each appears whole."""
+        if not self.is_file():
+            for (name,) in self.matching("*"):
+                (self / name).copy_missing_to(target / name)
+        elif not target.exists():
+            with Folder(self.spark, target.path.rpartition("/")[0]).staging() as staged:
+                ends = self._file_system, self._location, staged._file_system, (staged / "copy")._location
+                self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self._file_system.getConf())
+                (staged / "copy").move_to(target)
+
     def make(self) -> Folder:
         self._file_system.mkdirs(self._location)
         return self

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
-from tickloom.sources.layers import Layer, is_streamed
+from tickloom.sources.layers import Layer, file_name, is_streamed
 
 _DESCRIPTION = "Discovered by tickloom"
 
@@ -14,24 +14,27 @@ _DESCRIPTION = "Discovered by tickloom"
 def register_layer(layer: Layer, name: str) -> None:
     """Discover a Parquet layer's columns and partitions from its files, and register it without copying it.
 
-    Call it again to pick up new files, partitions and columns. A streamed layer that has been
-    backfilled lies in two folders; it becomes a view over ``<name>_streamed`` and ``<name>_backfilled``.
-    A catalog knows only folders, so such a table reads the original files even of a compacted layer.
+    Call it again to pick up new files, partitions and columns. A layer that lies in several folders, after a
+    backfill or a compaction, becomes a view over one table per folder that leaves out the replaced files.
     """
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"A table name must be made of letters, digits and underscores, not {name!r}")
     spark = layer.spark
     Folder(spark, layer.path).make()
-    schema, folders = layer.read_evolved().schema, [Folder(spark, path) for path in layer.locations() or [layer.path]]
-    if len(folders) == 1:
-        _register_folder(folders[0], name, schema)
+    schema = layer.read_evolved().schema
+    if layer.compactions():
+        filters = {folder: _only(files, layer) for folder, files in layer.files().items() if files}
+    else:
+        filters = dict.fromkeys(layer.locations() or [layer.path], "")
+    if list(filters.values()) == [""]:
+        _register_folder(Folder(spark, *filters), name, schema)
         return
-    parts = [f"{name}_streamed", f"{name}_backfilled"]
-    for folder, part in zip(folders, parts):
-        _register_folder(folder, part, schema)
+    names, parts = ", ".join(f"`{column}`" for column in schema.names), []
+    for number, (folder, condition) in enumerate(filters.items()):
+        _register_folder(Folder(spark, folder), f"{name}_part{number}", schema)
+        parts.append(f"SELECT {names} FROM {name}_part{number} {condition}")
     _forget(spark, name)
-    names = ", ".join(f"`{column}`" for column in schema.names)
-    union = " UNION ALL ".join(f"SELECT {names} FROM {part}" for part in parts)
+    union = " UNION ALL ".join(parts)
     spark.sql(f"CREATE VIEW {name} COMMENT '{_DESCRIPTION}' AS {union}")
 
 
@@ -44,6 +47,12 @@ def partition_columns(folder: Folder) -> list[str]:
     return []
 
 
+def _only(files: list[str], layer: Layer) -> str:
+    """A SQL filter by which Spark opens no other file of the folder."""
+    listed = ", ".join(repr(file_name(path)) for path in files)
+    return f"WHERE substring_index(_metadata.file_path, '/', {-2 if layer.partition_by else -1}) IN ({listed})"
+
+
 def _register_folder(folder: Folder, name: str, schema: StructType) -> None:
     spark, partitions = folder.spark, partition_columns(folder)
     if is_streamed(folder):

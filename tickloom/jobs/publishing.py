@@ -8,12 +8,17 @@ from tickloom.session import side_by_side
 from tickloom.sources.topics import Topic
 
 
+def outgoing_quotes(polls: DataFrame, fixed_labels: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The messages for the tick topic and for the dead-letter topic. Each poll is in exactly one of them."""
+    letters = quotes.encode_dead_letters(quotes.failed_polls(polls, fixed_labels))
+    return encode_ticks(quotes.normalize_quotes(polls)), letters
+
+
 def publish_quotes(polls: DataFrame, tick_topic: Topic, dead_letter_topic: Topic, fixed_labels: bool = True) -> None:
     """Send each poll to exactly one topic. A failure leaves a gap in the ticks; no stale price fills it.
 
     With ``fixed_labels=False``, dead letters carry their real cause and number of attempts. This is for
     one closed set of polls; ``QuotePublisher`` follows a table that grows.
     """
-    ticks = encode_ticks(quotes.normalize_quotes(polls))
-    letters = quotes.encode_dead_letters(quotes.failed_polls(polls, fixed_labels))
+    ticks, letters = outgoing_quotes(polls, fixed_labels)
     side_by_side(polls.sparkSession, lambda: tick_topic.publish(ticks), lambda: dead_letter_topic.publish(letters))

@@ -4,6 +4,7 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
@@ -15,10 +16,14 @@ from tickloom.folders import Folder, staged_parts, write_parquet
 from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import is_true, or_zero
 from tickloom.primitives.sequences import Sequences
+from tickloom.schemas import MESSAGE_ID
 from tickloom.sources.layers import COMPACTED_ROWS, COMPACTION_DONE, COMPACTIONS, REPLACED_FILES, Lake, Layer, file_name
 from tickloom.sources.tables import empty_table
 from tickloom.sources.versioned import AppendTable
 
+# Compacted files are sorted by what readers filter each layer on.
+COMPACTION_ORDER = {"bronze": MESSAGE_ID, "silver": ("ticker", "time_text"), "gold": ("ticker", "window_start")}
+
 
 def data_files(layer: Layer) -> DataFrame:
     """The ``path`` and ``length`` of each file that readers need, those without rows included. No file is opened."""
@@ -45,19 +50,27 @@ def _layer_totals(name: str, layer: Layer) -> DataFrame:
     )
 
 
-def daily_totals(lake: Lake) -> DataFrame:
-    """The rows, symbols, volume and flagged bars that each layer holds for each date."""
-    bronze = lake.bronze.read().selectExpr("'bronze' AS layer", "trade_date", "ticker_key AS ticker")
-    silver = lake.silver.read().selectExpr("'silver' AS layer", "trade_date", "ticker", "volume")
-    gold = lake.gold.read().select(
+def stored_rows(lake: Lake, as_of: datetime | None = None) -> DataFrame:
+    """The ``layer``, ``trade_date``, ``ticker``, ``volume`` and ``flags`` of every row, now or at an earlier time."""
+
+    def read(layer: Layer) -> DataFrame:
+        return layer.as_of_time(as_of) if as_of else layer.read()
+
+    bronze = read(lake.bronze).selectExpr("'bronze' AS layer", "trade_date", "ticker_key AS ticker")
+    silver = read(lake.silver).selectExpr("'silver' AS layer", "trade_date", "ticker", "volume")
+    gold = read(lake.gold).select(
         F.lit("gold").alias("layer"),
         utc_date("window_start").alias("trade_date"),
         "ticker",
         F.col("total_volume").alias("volume"),
         is_true(F.col("is_anomaly")).cast("int").alias("flags"),
     )
-    stored = bronze.unionByName(silver, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
-    return stored.groupBy("layer", "trade_date").agg(
+    return bronze.unionByName(silver, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
+
+
+def daily_totals(lake: Lake) -> DataFrame:
+    """The rows, symbols, volume and flagged bars that each layer holds for each date."""
+    return stored_rows(lake).groupBy("layer", "trade_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("ticker").alias("ticker_count"),
         F.sum("volume").alias("total_volume"),
@@ -97,7 +110,13 @@ def layer_history(layer: Layer) -> DataFrame:
         F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("total_bytes")
     )
     in_order = Sequences.by_number(writes, [], ["second", "written_at"])
-    return in_order.running(write_no=(F.sum, F.lit(1)), table_rows=(F.sum, "row_count")).table().drop("second")
+    return in_order.running(version_no=(F.sum, F.lit(1)), table_rows=(F.sum, "row_count")).table().drop("second")
+
+
+def as_of_version(layer: Layer, version_no: int) -> DataFrame:
+    """A layer as it stood after the write that ``layer_history`` lists under this number."""
+    writes = layer_history(layer).where(F.col("version_no") <= version_no)
+    return layer.as_of_time(writes.select(or_zero(F.unix_micros(F.max("written_at")))).first()[0])
 
 
 def compact(layer: Layer, sort_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -8,14 +8,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.plans import analytics, ingestion, learning, quality, quotes, readers, tables, topic
+from tickloom.plans import analytics, ingestion, learning, live_lake, quality, quotes, readers, tables, topic
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query packages, by name."""
     return {
         name: function
-        for module in (ingestion, topic, quotes, readers, quality, tables, analytics, learning)
+        for module in (ingestion, live_lake, topic, quotes, readers, quality, tables, analytics, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import DEAD_LETTER_TOPIC, TICK_TOPIC
-from tickloom.jobs.publishing import publish_quotes
+from tickloom.jobs.publishing import outgoing_quotes, publish_quotes
 from tickloom.operators import dead_letters, messages, quotes
 from tickloom.plans.common import landing_folder, output_lake, stored_messages, streamed_messages
+from tickloom.primitives.sequences import Sequences
 from tickloom.sources.deliveries import deliver_daily
 from tickloom.sources.layers import Lake
 from tickloom.sources.tables import read_table, stream_files
-from tickloom.sources.topics import FileTopic
+from tickloom.sources.topics import FileTopic, with_send_numbers
 from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.recovery import RecoveryTracker
 from tickloom.streaming.routing import QuoteRouter
@@ -63,6 +64,19 @@ def quotes_to_gold_job(spark: SparkSession, data_dir: str, output_root: str | No
     return lake.gold.read()
 
 
+def symbol_send_order(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the messages as parallel senders get them, and show that each symbol's leave in time order."""
+    ticks, letters = outgoing_quotes(read_table(spark, data_dir, "quote_polls"))
+    both = ticks.withColumn("topic", F.lit(TICK_TOPIC)).union(letters.withColumn("topic", F.lit(DEAD_LETTER_TOPIC)))
+    prepared = with_send_numbers(both)
+    outbox = output_lake(spark, output_root).layer_for("outbox", prepared)
+    outbox.append(prepared)
+    stored = messages.with_event_time(messages.parse_ticks(messages.with_text(outbox.read())))
+    sent = stored.selectExpr("sequence_no AS poll_id", "topic", "ticker_key", "event_time", "sender_no", "send_no")
+    by_key = Sequences.by_sample(sent, ["topic", "ticker_key"], ["send_no"], messages.with_text(outbox.read()))
+    return by_key.running(key_position=(F.sum, F.lit(1))).table()
+
+
 def republish_tick_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Stored ticks written as keyed JSON messages, ready for a topic's ``publish``, to replay past weeks."""
     history = read_table(spark, data_dir, "tick_history")

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +20,14 @@ from tickloom.jobs.retention import LogArchive
 from tickloom.operators import gold, messages
 from tickloom.operators.messages import TICK_COLUMNS
 from tickloom.plans.common import RESTART_AT, landing_topic, output_lake, stored_messages, topic_bars
-from tickloom.sources.deliveries import deliver, deliver_around, deliver_daily
+from tickloom.sources.deliveries import deliver_around, deliver_daily
 from tickloom.sources.layers import BY_DATE
 from tickloom.sources.tables import read_table
 from tickloom.sources.versioned import AppendTable, on_dates
-from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.runner import append_versions
 from tickloom.workspace import cached
 
 OUTAGE_DATES = (date(2025, 3, 11), date(2025, 3, 12))
-COMPACT_AT = datetime(2025, 3, 13, tzinfo=UTC)
 PAST_MOMENT = datetime(2025, 3, 12, 22, 55, tzinfo=UTC)
 
 _DATED_TICK = f"{schemas.TICK}, trade_date DATE"
@@ -140,31 +137,11 @@ def gold_compaction(
     lake = output_lake(spark, output_root)
     storage.append_in_parts(lake.gold, topic_bars(spark, data_dir), period_number("window_start", HOUR))
     before = storage.data_files(lake.gold).count()
-    storage.compact(lake.gold, ["ticker", "window_start"], target_bytes)
+    storage.compact(lake.gold, storage.COMPACTION_ORDER["gold"], target_bytes)
     files = {"files_before": before, "files_after": storage.data_files(lake.gold).count()}
     return lake.gold.read().withColumns({name: F.lit(count).cast("long") for name, count in files.items()})
 
 
-def live_silver_upkeep(
-    spark: SparkSession,
-    data_dir: str,
-    output_root: str | None = None,
-    widen_at: datetime = RESTART_AT,
-    compact_at: datetime = COMPACT_AT,
-) -> DataFrame:
-    """Stream silver, restart it with an added column, compact it, stream on, and read every tick exactly once."""
-    lake = output_lake(spark, output_root)
-    topic = landing_topic(lake)
-    phase = F.when(is_before("broker_time", widen_at), 0).when(is_before("broker_time", compact_at), 1).otherwise(2)
-    for phase_no in deliver(stored_messages(spark, data_dir), phase, topic.path, count=3):
-        if phase_no == 2:
-            storage.compact(lake.silver, ["ticker", "time_text"])
-        added = {"currency": "currency"} if phase_no else {}
-        Medallion(topic, lake, starting="earliest", layers=["silver"], silver_fields=added).run()
-    widened = replace(lake.silver, schema=f"{schemas.SILVER}, currency STRING")
-    return widened.read().select(*schemas.MESSAGE_ID, *TICK_COLUMNS, "trade_date", "currency")
-
-
 def gold_late_merge(
     spark: SparkSession, data_dir: str, output_root: str | None = None, merge_at: datetime = RESTART_AT
 ) -> DataFrame:

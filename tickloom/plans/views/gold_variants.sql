@@ -4,7 +4,8 @@ WITH timed AS (
     SELECT
         *,
         CAST(broker_time AS DATE) AS broker_date,
-        broker_time >= TIMESTAMP '2025-03-12' AS is_later
+        broker_time >= TIMESTAMP '2025-03-12' AS is_later,
+        broker_time >= TIMESTAMP '2025-03-14' AS is_last
     FROM ticks
     WHERE event_time IS NOT NULL
 ),
@@ -35,6 +36,16 @@ counted AS (
             WHERE is_later < tick.is_later
         ), true
     )
+    UNION ALL
+    SELECT 'two restarts', *
+    FROM timed AS tick
+    WHERE coalesce(
+        window_start + INTERVAL 3 MINUTE > (
+            SELECT max(event_time)
+            FROM timed
+            WHERE is_later < tick.is_later OR is_last < tick.is_last
+        ), true
+    )
 ),
 bars AS (
     SELECT

@@ -4,7 +4,7 @@ What a stream counts as late depends on how its input arrives. Replaying history
 deliveries makes a backfill repeatable and shows how a job behaves across stops and restarts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tickloom.defaults import DAY
 from tickloom.folders import Folder, staged_parts, write_parquet
 from tickloom.functions.clock import is_before, period_number
+from tickloom.functions.columns import is_true
+from tickloom.primitives.joins import broadcast_if_small
+from tickloom.schemas import PARTITION
+from tickloom.workspace import materialize
 
 
 def deliver(rows: DataFrame, delivery_no: Column, landing_path: str, count: int | None = None) -> Iterator[int]:
@@ -38,6 +42,15 @@ def deliver_daily(rows: DataFrame, time: str, landing_path: str) -> Iterator[int
     return deliver(rows, period_number(time, DAY), landing_path)
 
 
+def deliver_in_offset_order(messages: DataFrame, cutoffs: Sequence[datetime], landing_path: str) -> Iterator[int]:
+    """One delivery per cutoff, up to each partition's highest offset that the broker had by then, and the rest."""
+    reached = [F.max(F.when(is_before("broker_time", cutoff), F.col("offset_no"))) for cutoff in cutoffs]
+    ends = materialize(messages.groupBy(*PARTITION).agg(F.array(*reached).alias("ends")))
+    missed = [(~is_true(F.col("offset_no") <= F.col("ends")[number])).cast("int") for number in range(len(cutoffs))]
+    numbered = messages.join(broadcast_if_small(ends), PARTITION).withColumn("part_no", sum(missed)).drop("ends")
+    return deliver(numbered, F.col("part_no"), landing_path, count=len(cutoffs) + 1)
+
+
 def land_in_order(rows: DataFrame, time: str, spans: int, landing_path: str) -> None:
     """Build up a backlog, one equal span of time after the other. A stream takes files in the order of their age."""
     first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()

@@ -1,9 +1,10 @@
 """Append-only tables, and the lake that holds them as bronze, silver and gold."""
 
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,12 +19,18 @@ from tickloom.sources.tables import empty_table
 # Where a layer keeps its compactions. Each has its rows, the names of the files they replace, and a final marker.
 COMPACTIONS, COMPACTED_ROWS, REPLACED_FILES, COMPACTION_DONE = "_compactions", "rows", "replaced", "_done"
 
+# Spark's log of the files that a stream has committed, and where a layer's streams after the first one write.
+STREAM_LOG, LATER_STREAMS = "_spark_metadata", "_streams"
+# The first and the last file that are written when a lake is copied to a root.
+MOVE_BEGUN, MOVE_DONE = "_move_begun", "_move_done"
+_WRITES_TO = "writes-to-"
+
 BY_DATE = ("trade_date",)
 
 
 def is_streamed(folder: Folder) -> bool:
     """Whether a stream writes this Parquet folder, and keeps a log in it of the files that it has committed."""
-    return (folder / "_spark_metadata").exists()
+    return (folder / STREAM_LOG).exists()
 
 
 def file_name(path: str) -> str:
@@ -38,7 +45,8 @@ class Layer:
     """A table in a folder. Rows may bring more columns than ``schema``; older rows read them as null.
 
     Readers of a Parquet folder that a stream writes see only the files which the stream committed.
-    Batch appends to such a layer therefore go to its ``_backfill`` subfolder, and ``read`` returns both.
+    Batch appends to such a layer therefore go to its ``_backfill`` subfolder, a stream with a new checkpoint
+    gets a subfolder of its own, and ``read`` returns them all.
     The column ``stamp``, if there is one, tells when each row was written.
     """
 
@@ -62,19 +70,31 @@ class Layer:
         """Like ``read``, with every column that any write added. This opens the footer of each file."""
         return self._combine(self.scans(self.spark.read.format(self.format).option("mergeSchema", True), files))
 
-    def read_backfill(self) -> DataFrame | None:
-        """The rows that were appended beside the layer's stream, if there are any."""
-        return self._reader().load(self._backfill_path) if self._backfill_path in self.locations() else None
-
     def read_stream(self) -> DataFrame:
-        """Follow the rows that are added to this layer, by its stream or beside it."""
+        """Follow the rows that are added to this layer, by its streams or beside them."""
         reader = self.spark.readStream.format(self.format)
-        rows = (reader if self.format == "delta" else reader.schema(self.schema)).load(self.path)
-        if is_streamed(Folder(self.spark, self.path)):
-            return rows.unionByName(reader.load(Folder(self.spark, self._backfill_path).make().path))
-        return rows
-
-    def as_of_time(self, moment: datetime) -> DataFrame:
+        if self.format == "delta":
+            return reader.load(self.path)
+        folders = [Folder(self.spark, path).make().path for path in self.folders()]
+        return reduce(DataFrame.unionByName, map(reader.schema(self.schema).load, folders))
+
+    def stream_folder(self, checkpoint: str) -> str:
+        """Where the stream with this checkpoint writes, which is settled and noted there before its first start.
+
+        A new checkpoint counts batches from 0 again, and a folder that has seen those numbers would drop them.
+        """
+        notes = Folder(self.spark, checkpoint)
+        if not notes.names() and is_streamed(Folder(self.spark, self.path)):
+            notes.mark(_WRITES_TO + uuid.uuid4().hex)
+        noted = [name.removeprefix(_WRITES_TO) for name in notes.names() if name.startswith(_WRITES_TO)]
+        return f"{self.path}/{LATER_STREAMS}/{noted[0]}" if noted else self.path
+
+    def written_by_others(self, checkpoint: str) -> DataFrame | None:
+        """The rows that did not come from the stream with this checkpoint, if there can be any."""
+        others = set(self.locations()) - {self.stream_folder(checkpoint)}
+        return self._combine(map(self._reader().load, others)) if others else None
+
+    def as_of_time(self, moment: datetime | int) -> DataFrame:
         """The rows that were stamped at or before that moment."""
         return self.with_stamp().read().where(F.col(self.stamp) <= instant(moment))
 
@@ -85,13 +105,18 @@ class Layer:
         is_declared = self.stamp in self._empty().columns
         return self if is_declared else replace(self, schema=f"{self.schema}, {self.stamp} TIMESTAMP")
 
+    def folders(self) -> list[str]:
+        """The folders that writers may add rows to."""
+        later = Folder(self.spark, self.path) / LATER_STREAMS
+        return [self.path, self._backfill_path, *((later / name).path for name in later.names())]
+
     def locations(self) -> list[str]:
         """The folders that writers have added rows to; none before the first write."""
-        return [path for path in (self.path, self._backfill_path) if Folder(self.spark, path).names()]
+        return [path for path in self.folders() if Folder(self.spark, path).names()]
 
     def files(self) -> dict[str, list[str]]:
         """The files that readers need, by the folder they are below. Those that were compacted are left out."""
-        compactions = self._compactions()
+        compactions = self.compactions()
         lists = self.spark.read.schema("name STRING").parquet(*((done / REPLACED_FILES).path for done in compactions))
         replaced = set(lists.toArrow()["name"].to_pylist())
         folders = [*self.locations(), *((done / COMPACTED_ROWS).path for done in compactions)]
@@ -102,12 +127,13 @@ class Layer:
 
     def scans(self, reader: DataFrameReader, files: Mapping[str, Collection[str]] | None = None) -> list[DataFrame]:
         """What a reader makes of each of the layer's folders, or of some of its ``files``."""
-        if files is None and not self._compactions():
+        if files is None and not self.compactions():
             return [reader.load(path) for path in self.locations()]
         chosen = self.files() if files is None else files
         return [reader.option("basePath", folder).load(list(paths)) for folder, paths in chosen.items() if paths]
 
-    def _compactions(self) -> list[Folder]:
+    def compactions(self) -> list[Folder]:
+        """The compactions that were completed."""
         folder = Folder(self.spark, self.path) / COMPACTIONS
         return [folder / name for name, _ in folder.matching(f"*/{COMPACTION_DONE}")]
 
@@ -133,12 +159,20 @@ class Lake:
     spark: SparkSession
     root: str
     format: str = "parquet"
+    checkpoints: str = "checkpoints"
+
+    @cached_property
+    def _folder(self) -> Folder:
+        folder = Folder(self.spark, self.root)
+        if (folder / MOVE_BEGUN).exists() and not (folder / MOVE_DONE).exists():
+            raise OSError(f"{self.root} holds an unfinished copy of a lake. Run its migration again.")
+        return folder
 
     def path(self, name: str) -> str:
-        return f"{str(self.root).rstrip('/')}/{name}"
+        return (self._folder / name).path
 
     def checkpoint(self, name: str) -> str:
-        return self.path(f"checkpoints/{name}")
+        return self.path(f"{self.checkpoints}/{name}")
 
     def layer(self, name: str, schema: str, partition_by: tuple[str, ...] = (), stamp: str | None = None) -> Layer:
         return Layer(self.spark, self.path(name), schema, partition_by, self.format, stamp)

@@ -48,15 +48,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def unread_rows(landed: DataFrame, checkpoint: str, batch_no: int) -> int:
-    """The rows in those of a table's files that the stream with this checkpoint had not taken by a batch."""
-    spark = landed.sparkSession
-    log = spark.read.json(f"{checkpoint}/sources", "path STRING, batchId BIGINT", recursiveFileLookup=True)
-    taken = log.where(log.batchId <= batch_no).select("path").toArrow()["path"].to_pylist()
-    unread = set(landed.inputFiles()).difference(taken)
-    return spark.read.schema(landed.schema).parquet(*unread).count() if unread else 0
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
     return spark.read.schema(schema).parquet().where("false")

@@ -9,16 +9,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom import defaults, schemas
 from tickloom.folders import Folder, write_parquet
-from tickloom.sources.offsets import POSITION, from_positions, log_ends
-from tickloom.sources.tables import empty_table, stream_files, unread_rows
+from tickloom.functions.columns import is_true
+from tickloom.primitives.sequences import Sequences
+from tickloom.schemas import PARTITION
+from tickloom.sources.checkpoints import kafka_positions, last_committed_batch, same_file, taken_files, unread_rows
+from tickloom.sources.offsets import POSITION, from_positions, log_ends, with_position
+from tickloom.sources.tables import empty_table, stream_files
 
 STARTING_POSITIONS = ("earliest", "latest")
+SENDERS = 16
+_SENDING_ORDER = ["sent_at", "sequence_no"]
 
 
 def _check_starting(starting: str) -> None:
@@ -30,6 +36,17 @@ def _read_positions(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(POSITION).parquet(folder.path)
 
 
+def _lag(stretches: DataFrame, is_read: Column) -> DataFrame:
+    """The lag of each partition, from stretches of so many ``messages`` up to a ``last`` offset."""
+    current, end = F.max(F.when(is_read, F.col("last"))) + 1, F.max("last") + 1
+    return stretches.groupBy(*PARTITION).agg(
+        current.alias("current_offset"),
+        end.alias("log_end_offset"),
+        (end - current).alias("offset_lag"),
+        F.sum(F.when(is_read, 0).otherwise(F.col("messages"))).alias("backlog_messages"),
+    )
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """Messages stored as Parquet: an archived topic, or a landing folder that one publisher adds to."""
@@ -66,6 +83,13 @@ class FileTopic:
         """The messages that have landed, but that the stream with this checkpoint had not read by a batch."""
         return unread_rows(self.read(), checkpoint, batch.batchId)
 
+    def lag(self, checkpoint: str) -> DataFrame:
+        """How far the committed batches of the stream with this checkpoint are behind, per partition."""
+        placed = self.read().withColumn("file", F.input_file_name())
+        files = placed.groupBy(*PARTITION, "file").agg(F.max("offset_no").alias("last"), F.count("*").alias("messages"))
+        taken = taken_files(self.spark, checkpoint, last_committed_batch(self.spark, checkpoint))
+        return _lag(files.join(taken, same_file(files["file"], taken["path"]), "left"), F.isnotnull("path"))
+
     def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
         """Add messages, all at once and without a shuffle. Publishing a ``batch_id`` again adds nothing."""
         target = self._folder / f"batch-{batch_id or uuid.uuid4().hex}"
@@ -112,6 +136,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str = defaults.TICK_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    senders: int = SENDERS
 
     def connector_options(self, **more: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **more, **self.options}
@@ -131,9 +156,16 @@ class KafkaTopic:
         read, latest = (json.loads(ends)[self.name] for ends in (source.endOffset, source.latestOffset))
         return sum(end - read.get(partition, 0) for partition, end in latest.items())
 
+    def lag(self, checkpoint: str) -> DataFrame:
+        """How far the committed batches of the stream with this checkpoint are behind, per partition."""
+        placed = with_position(self.read(), kafka_positions(self.spark, checkpoint))
+        is_read = is_true(F.col("offset_no") < F.col("current_offset"))
+        return _lag(placed.withColumns({"last": F.col("offset_no"), "messages": F.lit(1)}), is_read)
+
     def publish(self, outgoing: DataFrame, batch_id: str | None = None) -> None:
         """Send messages at least once: the connector cannot tell a repeated ``batch_id`` from a new one."""
-        to_kafka(in_sending_order(outgoing)).write.save(format="kafka", **self.connector_options(topic=self.name))
+        ordered = in_sending_order(outgoing, self.senders)
+        to_kafka(ordered).write.save(format="kafka", **self.connector_options(topic=self.name))
 
 
 Topic = FileTopic | KafkaTopic
@@ -153,9 +185,22 @@ def open_topic(
     return FileTopic(spark, address, name, files_per_batch=batch_size)
 
 
-def in_sending_order(outgoing: DataFrame) -> DataFrame:
-    """Each key's messages in one task, oldest first. A broker keeps a key's order only for a single sender."""
-    return outgoing.repartition("msg_key").sortWithinPartitions("sent_at", "sequence_no")
+def in_sending_order(outgoing: DataFrame, senders: int = SENDERS) -> DataFrame:
+    """One task per sender, with its messages oldest first. A broker keeps a key's order only for a single sender."""
+    return outgoing.repartitionById(senders, _sender_no(senders)).sortWithinPartitions(*_SENDING_ORDER)
+
+
+def with_send_numbers(outgoing: DataFrame, senders: int = SENDERS) -> DataFrame:
+    """Add the ``sender_no`` and the place ``send_no`` that ``in_sending_order`` gives each message.
+
+    Unlike sending, numbering does not need a busy key in one task.
+    """
+    assigned = outgoing.withColumn("sender_no", _sender_no(senders).cast("long"))
+    return Sequences.by_sample(assigned, ["sender_no"], _SENDING_ORDER).running(send_no=(F.sum, F.lit(1))).table()
+
+
+def _sender_no(senders: int) -> Column:
+    return F.pmod(F.hash("msg_key"), F.lit(senders))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

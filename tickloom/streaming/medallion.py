@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tickloom.defaults import VOLUME_LIMITS, WATERMARK_SECONDS
 from tickloom.operators import messages
 from tickloom.operators.gold import Thresholds, flag_anomalies, price_bars
+from tickloom.sources.checkpoints import unread_rows
 from tickloom.sources.layers import Lake
 from tickloom.sources.offsets import other_than
-from tickloom.sources.tables import unread_rows
 from tickloom.sources.topics import Topic
 from tickloom.streaming.progress import ProgressLog
 from tickloom.streaming.runner import append_to_layer, has_closed_its_windows, stop_streams, watch_streams
@@ -29,6 +29,7 @@ class Medallion:
 
     By default every layer reads the topic, and gold takes unvalidated ticks.
 
+    :param thresholds: the volume limits. With ``None``, gold has no flag columns until a restart gives it some.
     :param starting: ``latest`` or ``earliest``. It matters only at the very first start.
     :param interval: the time between micro-batches; ``None`` drains the topic and ends.
     :param layers: which of ``LAYERS`` and ``QUALITY_LAYERS`` to write.
@@ -39,11 +40,13 @@ class Medallion:
     :param silver_fields: further silver columns, each with the payload's text field that fills it.
     :param gold_columns: further gold columns, computed from a finished bar. Like ``silver_fields``, they can
         be added at any restart, and older rows read them as null.
+    :param skip_stored: leave out what a backfill, or a stream whose checkpoint was lost, has stored already. Where
+        there are such rows, each batch is joined with their keys. Turn it off once the streams have passed them.
     """
 
     topic: Topic
     lake: Lake
-    thresholds: Thresholds = field(default_factory=VOLUME_LIMITS.copy)
+    thresholds: Thresholds | None = field(default_factory=VOLUME_LIMITS.copy)
     starting: str = "latest"
     interval: str | None = None
     layers: Sequence[str] = LAYERS
@@ -54,6 +57,7 @@ class Medallion:
     progress: ProgressLog | None = None
     silver_fields: Mapping[str, str] = field(default_factory=dict)
     gold_columns: Mapping[str, Column] = field(default_factory=dict)
+    skip_stored: bool = True
 
     def __post_init__(self) -> None:
         if unknown := set(self.layers) - {*LAYERS, *QUALITY_LAYERS}:
@@ -67,13 +71,13 @@ class Medallion:
         # A layer that follows another can be drained only once that one is complete.
         waiting = self._in_order()
         while waiting:
-            ready = [name for name in waiting if self._upstream(name) not in waiting]
+            ready = [name for name in waiting if self.upstream(name) not in waiting]
             self._await(self.start(ready))
             waiting = [name for name in waiting if name not in ready]
 
     def catch_up(self) -> None:
         """Run at the job's pace until no layer has a backlog and gold has written every finished bar."""
-        if not (self.interval and self.progress) or any(map(self._upstream, self.layers)):
+        if not (self.interval and self.progress) or any(map(self.upstream, self.layers)):
             raise ValueError("Catching up needs an interval, a progress log, and layers that all read the topic.")
         self._await(self.start(), until_caught_up=True)
 
@@ -89,6 +93,20 @@ class Medallion:
             raise
         return streams
 
+    def lag(self) -> DataFrame:
+        """Per partition, how far each layer that reads the topic is behind it. The layers may be stopped."""
+        lags = [
+            self.topic.lag(self.lake.checkpoint(name)).select(F.lit(name).alias("layer"), "*")
+            for name in self._in_order()
+            if self.upstream(name) is None
+        ]
+        return reduce(DataFrame.union, lags)
+
+    def upstream(self, name: str) -> str | None:
+        """The layer that this one follows, or ``None`` if it reads the topic."""
+        chain = {"silver": "bronze", "gold": "silver", "quarantine": "bronze"} if self.chained else {}
+        return {**chain, "quality_log": "quarantine"}.get(name)
+
     def _await(self, streams: dict[str, StreamingQuery], until_caught_up: bool = False) -> None:
         def has_ended() -> bool:
             stopped = [not stream.isActive for stream in streams.values()]
@@ -108,7 +126,7 @@ class Medallion:
 
     def _backlog(self, name: str, batch: StreamingQueryProgress) -> int | None:
         """Unknown only behind a Delta table, whose stream does not list the files it took."""
-        checkpoint, upstream = self.lake.checkpoint(name), self._upstream(name)
+        checkpoint, upstream = self.lake.checkpoint(name), self.upstream(name)
         if upstream is None:
             return self.topic.backlog(checkpoint, batch)
         layer = getattr(self.lake, upstream)
@@ -120,27 +138,34 @@ class Medallion:
     def _in_order(self) -> list[str]:
         return [name for name in (*LAYERS, *QUALITY_LAYERS) if name in self.layers]
 
-    def _upstream(self, name: str) -> str | None:
-        """The layer that this one follows, or ``None`` if it reads the topic."""
-        chain = {"silver": "bronze", "gold": "silver", "quarantine": "bronze"} if self.chained else {}
-        return {**chain, "quality_log": "quarantine"}.get(name)
-
     def _rows(self, name: str) -> DataFrame:
         match name:
             case "bronze":
-                return messages.to_bronze(self._subscription)
+                return messages.to_bronze(self._not_stored(name, self._subscription))
             case "silver":
-                ticks = messages.valid_ticks(self._not_backfilled(), self.silver_fields)
+                ticks = messages.valid_ticks(self._not_stored(name, self._raw_messages()), self.silver_fields)
                 return messages.to_silver(ticks, more_columns=self.silver_fields)
             case "gold":
                 bars = price_bars(self._gold_ticks(), delay_seconds=self.delay_seconds, exact_mean=self.exact_mean)
-                stamp = {self.lake.gold.stamp: F.current_timestamp()}
-                return flag_anomalies(bars, self.thresholds).withColumns({**self.gold_columns, **stamp})
+                bars = self._not_stored(name, bars, ["window_start", "ticker"])
+                if self.thresholds is not None:
+                    bars = flag_anomalies(bars, self.thresholds)
+                return bars.withColumns({**self.gold_columns, self.lake.gold.stamp: F.current_timestamp()})
             case "quarantine":
-                parsed = messages.parse_ticks(self._raw_messages())
+                parsed = messages.parse_ticks(self._not_stored(name, self._raw_messages()))
                 return messages.to_quarantine(messages.with_rejection_reason(parsed))
             case _:
-                return messages.to_failure_log(self.lake.quarantine.read_stream())
+                return self._not_stored(name, messages.to_failure_log(self.lake.quarantine.read_stream()), ["log_id"])
+
+    def _not_stored(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The rows that no other writer has stored in the layer, told by their message unless there is a key."""
+        layer, checkpoint = getattr(self.lake, name), self.lake.checkpoint(name)
+        stored = layer.written_by_others(checkpoint) if self.skip_stored else None
+        if stored is None:
+            return rows
+        if key:
+            return rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in key], "left_anti")
+        return other_than(rows, stored)
 
     @cached_property
     def _subscription(self) -> DataFrame:
@@ -149,11 +174,6 @@ class Medallion:
     def _raw_messages(self) -> DataFrame:
         return messages.from_bronze(self.lake.bronze.read_stream()) if self.chained else self._subscription
 
-    def _not_backfilled(self) -> DataFrame:
-        """A backfill during an outage stores ticks whose messages the stream still has before it."""
-        backfilled = self.lake.silver.read_backfill()
-        return self._raw_messages() if backfilled is None else other_than(self._raw_messages(), backfilled)
-
     def _gold_ticks(self) -> DataFrame:
         if self.chained:
             return messages.with_event_time(self.lake.silver.read_stream())

@@ -6,6 +6,7 @@ Without one it processes what is available and ends, which suits backfills and s
 
 from collections.abc import Callable, Mapping
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -41,6 +42,11 @@ def append_to_layer(rows: DataFrame, layer: Layer, checkpoint: str, interval: st
     folder = Folder(layer.spark, layer.path)
     if layer.format == "parquet" and not is_streamed(folder) and folder.names():
         raise FileExistsError(f"{layer.path} holds rows from batch writes, which a stream's log would hide.")
+    return append_to_folder(rows, replace(layer, path=layer.stream_folder(checkpoint)), checkpoint, interval)
+
+
+def append_to_folder(rows: DataFrame, layer: Layer, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Stream straight into a layer's path, which no stream with another checkpoint may have written."""
     writer = rows.writeStream.format(layer.format).options(path=layer.path, mergeSchema=True)
     if layer.partition_by:
         writer = writer.partitionBy(*layer.partition_by)
