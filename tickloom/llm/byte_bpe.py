@@ -8,7 +8,7 @@ rank as the score and no normalisation, they are the same procedure. Nothing is
 import base64
 import re
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -40,7 +40,6 @@ _RECENT = "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RE
 _BYTE_SPELLING = np.frombuffer("".join(chr(0x100 + byte) for byte in range(256)).encode(), np.uint16)
 # Each distinct pre-token of a block is encoded once, so larger blocks save work.
 _ENCODE_BYTES = 4 * 1024 * 1024
-_DECODE_ROWS = 256
 
 Ranks = Mapping[bytes, int]
 
@@ -57,41 +56,34 @@ def encode(docs: DataFrame, ranks: Ranks, split_pattern: str = SPLIT_PATTERN) ->
     A null or empty text has no tokens. The strings of special tokens are ordinary text. Every row is
     encoded on its own, so repeated rows repeat and no rows give no rows.
     """
-    tokens = sorted(filter(None, ranks), key=ranks.get)
-    model, token_ranks = sentencepiece_model(tokens, ranks), np.array([ranks[token] for token in tokens], np.int32)
+    encoder = _encoder(ranks, split_pattern)
 
     def kernel(blocks: Blocks) -> Results:
-        split, vocabulary = regex.compile(split_pattern), pa.array(tokens, pa.binary())
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for block in blocks:
-            texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
-            per_text = [pa.array(_pre_tokens(text, split), pa.binary()) for text in texts]
-            pre_tokens = pa.concat_arrays(per_text).dictionary_encode()
-            pieces = _pieces(pre_tokens.dictionary, vocabulary, processor).take(pre_tokens.indices)
-            offsets = pieces.offsets.take(offsets_of(list(map(len, per_text))))
-            yield [pa.ListArray.from_arrays(offsets, token_ranks.take(pieces.values.to_numpy()))]
+        return ([token_ids] for token_ids in encoder(blocks))
 
     return with_results(docs, kernel, "token_ids ARRAY<INT>", _ENCODE_BYTES, text=text_bytes())
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stand for, or null if the list or an id is null or unknown."""
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
+    tokens = _tokens_by_rank(ranks)
 
     def kernel(blocks: Blocks) -> Results:
-        lookup = pa.array([*tokens, None], pa.binary())
-        for block in blocks:
-            for start in range(0, len(block), _DECODE_ROWS):
-                lists = block["token_ids"].slice(start, _DECODE_ROWS)
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                pieces = lookup.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens)))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-                yield [pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")]
+        return ([_decoded(block["token_ids"], tokens)] for block in blocks)
 
     return with_results(encoded, kernel, "decoded BINARY", token_ids="token_ids")
 
 
+def round_trip(docs: DataFrame, ranks: Ranks, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python process per task instead of two."""
+    encoder, tokens = _encoder(ranks, split_pattern), _tokens_by_rank(ranks)
+
+    def kernel(blocks: Blocks) -> Results:
+        return ((token_ids, _decoded(token_ids, tokens)) for token_ids in encoder(blocks))
+
+    return with_results(docs, kernel, "token_ids ARRAY<INT>, decoded BINARY", _ENCODE_BYTES, text=text_bytes())
+
+
 def sentencepiece_model(tokens: list[bytes], ranks: Ranks) -> bytes:
     """A serialised ``ModelProto`` whose piece ``i`` is ``tokens[i]``. The obligatory unknown piece comes last."""
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
@@ -109,6 +101,38 @@ def sentencepiece_model(tokens: list[bytes], ranks: Ranks) -> bytes:
     return b"".join(_message({piece: entry}) for entry in pieces) + specs
 
 
+def _encoder(ranks: Ranks, split_pattern: str) -> Callable[[Blocks], Iterator[pa.Array]]:
+    """What turns a task's blocks of ``text`` into lists of token ids. The model is written once, not by each task."""
+    tokens = sorted(filter(None, ranks), key=ranks.get)
+    model, vocabulary = sentencepiece_model(tokens, ranks), pa.array(tokens, pa.binary())
+    token_ranks = np.array([ranks[token] for token in tokens], np.int32)
+
+    def encoded(blocks: Blocks) -> Iterator[pa.Array]:
+        split, processor = regex.compile(split_pattern), sentencepiece.SentencePieceProcessor(model_proto=model)
+        for block in blocks:
+            texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
+            per_text = [pa.array(_pre_tokens(text, split), pa.binary()) for text in texts]
+            pre_tokens = pa.concat_arrays(per_text).dictionary_encode()
+            pieces = _pieces(pre_tokens.dictionary, vocabulary, processor).take(pre_tokens.indices)
+            offsets = pieces.offsets.take(offsets_of(list(map(len, per_text))))
+            yield pa.ListArray.from_arrays(offsets, token_ranks.take(pieces.values.to_numpy()))
+
+    return encoded
+
+
+def _tokens_by_rank(ranks: Ranks) -> pa.Array:
+    """The inverse mapping. Unused ranks are null, and so is one more entry at the end."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
+    pieces = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+
+
 def _pieces(pre_tokens: pa.Array, vocabulary: pa.Array, processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
     """The numbers of each pre-token's pieces. One that is in the vocabulary stays whole, whatever merging would do."""
     offsets = 2 * offsets_of(pc.binary_length(pre_tokens).to_numpy()).astype(np.int32)

@@ -124,9 +124,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    ranks = read_vocabulary(tokenizer_dir)
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, read_vocabulary(tokenizer_dir)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

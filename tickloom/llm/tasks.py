@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +23,15 @@ Kernel = Callable[[Blocks], Results]
 # A block's working arrays are some tens of times its size. A longer text is a block by itself.
 BLOCK_BYTES = 512 * 1024
 
+# Spark's default of 64 MB is held several times over outside the heap, by the JVM and by each Python process.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def with_results(
     rows: DataFrame, kernel: Kernel, schema: str, block_bytes: int = BLOCK_BYTES, /, **inputs: Column | str
 ) -> DataFrame:
     """Add the columns of ``schema``, from a kernel that gives one result per row. Only ``inputs`` leave the JVM."""
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -44,6 +48,7 @@ def with_results(
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that a kernel makes, any number for each of Spark's own Arrow batches."""
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -86,6 +91,12 @@ def columns_of(rows: Iterable[tuple]) -> list[tuple]:
     return list(zip(*rows))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """The plan runs later, so unless the user has chosen a size, this one stays in the session."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
