@@ -37,9 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
-    ranks = read_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    return decoded.select(
+    return byte_bpe.round_trip(docs, read_vocabulary()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
