@@ -14,6 +14,8 @@ from tickloom.llm.words import AT_WHITE_SPACE, Words, mix, offsets_of, sorted_se
 # Below its regions a tree has this many further levels, each of which keeps so many bits of a MinHash.
 _PATH_DIGITS, _DIGIT_BITS = 5, 12
 _CACHED_SHINGLES = 1024
+# Filters work in floating point, and must let a pair right at the threshold through.
+ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class Sketch(dict):
 
     def __init__(self, bits: bytes, size: int, threshold: float):
         self.width = 8 * len(bits)
-        self.allowance = size * (1 - threshold) / (1 + threshold) + 1e-6
+        self.allowance = size * (1 - threshold) / (1 + threshold) + ROUNDING_MARGIN
         self[self.width] = int.from_bytes(bits, "little")
 
     def __missing__(self, width: int) -> int:

@@ -5,32 +5,34 @@ links are found in two passes, after each of which they are confirmed on the ful
 
 1. *Neighbours.* A node meets those that share its longest signature prefix, as deep as its region is dense,
    and the hub of a crowded region. The trees are range-partitioned, so a crowded region spans many tasks.
-2. *The rest.* Where a region still holds several groups, the nodes outside its largest group are held
-   against the whole region, in tiles. No pair in a region is left out unless it is already connected.
+2. *The rest.* Where a region still holds several groups, the nodes outside its largest group are held against
+   the region, in tiles. Where they are too many for one tile, an exact prefix filter first breaks the region up.
+   It settles pages that share only boilerplate, and variants too far from their original, in linear time.
 
 The groups are thus those of all similar pairs that share a region, whatever the partitioning. Only nodes that
 share a region have their text fetched, and sketches rule out nearly all false pairs before they become rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import one_row_each, struct_of
+from tickloom.functions.columns import struct_of
 from tickloom.llm.columns import text_bytes, text_digest
-from tickloom.llm.minhash import Forest, Leaf, Sketch, parity_bits, prefix_neighbours, spanning_pairs
+from tickloom.llm.minhash import ROUNDING_MARGIN, Forest, Leaf, Sketch, parity_bits, prefix_neighbours, spanning_pairs
 from tickloom.llm.tasks import Blocks, Results, columns_of, map_batches, map_blocks, map_groups, rows_of, with_results
 from tickloom.primitives.components import connected_components
 from tickloom.primitives.joins import broadcast_if_small
 from tickloom.workspace import Scratch, materialize
 
 _PAIRS = "one BIGINT, other BIGINT"
-_TILE_NODES = 1024
+_TILE_NODES = 512
 
 
 def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -79,12 +81,12 @@ def _labelled(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
         )
         leaves = scratch.table(_in_shared_regions(nodes, scratch))
         texts = scratch.table(_sketched_texts(keyed, nodes, leaves, forest, scratch))
-        sketches = texts.drop("text")
+        members = scratch.table(leaves.join(texts.drop("text"), "node"))
 
-        members = scratch.table(leaves.join(sketches, "node"))
         links = scratch.table(_confirmed(_neighbour_pairs(members, forest, scratch), texts, forest, scratch))
         groups = scratch.table(_merged(texts.select("node", F.col("node").alias("group")), links))
-        links = scratch.table(_confirmed(_remaining_pairs(members, groups, forest, scratch), texts, forest, scratch))
+        remaining = _remaining_pairs(members, texts, groups, forest, scratch)
+        links = scratch.table(_confirmed(remaining, texts, forest, scratch))
         if not links.isEmpty():
             ends = links.join(groups.toDF("one", "one_group"), "one").join(groups.toDF("other", "other_group"), "other")
             groups = _merged(groups, scratch.table(ends.selectExpr("one_group AS one", "other_group AS other")))
@@ -144,18 +146,51 @@ def _neighbour_pairs(members: DataFrame, forest: Forest, scratch: Scratch) -> Da
     return map_batches(trees, kernel, _PAIRS).union(with_hubs)
 
 
-def _remaining_pairs(members: DataFrame, groups: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+def _remaining_pairs(
+    members: DataFrame, texts: DataFrame, groups: DataFrame, forest: Forest, scratch: Scratch
+) -> DataFrame:
+    divided = _in_divided_regions(members.select("region", "node", "sketch", "size"), groups, scratch)
+    is_large = F.col("outsiders") > _TILE_NODES
+    crowd = scratch.table(divided.where(is_large).select("node").distinct())
+    if not crowd.isEmpty():
+        prefixes = _prefix_shingles(texts.join(broadcast_if_small(crowd), "node"), forest, scratch)
+        by_shingle = scratch.table(prefixes.join(texts.select("node", "sketch", "size"), "node"))
+        divided = divided.where(~is_large).unionByName(_in_divided_regions(by_shingle, groups, scratch))
+    return _probed(divided, F.col("group") != F.col("largest"), F.col("outsiders"), "group", forest)
+
+
+def _in_divided_regions(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of regions with several groups, with the ``largest`` group and the number of ``outsiders``."""
     grouped = members.join(broadcast_if_small(groups), "node")
-    largest = F.max(F.struct("count", "group"))
-    divided = (
-        grouped.groupBy("region", "group")
-        .count()
-        .groupBy("region")
-        .agg(largest["group"].alias("largest"), (F.sum("count") - largest["count"]).alias("outsiders"))
-        .where("outsiders > 0")
-    )
-    in_divided = grouped.join(broadcast_if_small(scratch.table(divided)), "region")
-    return _probed(in_divided, F.col("group") != F.col("largest"), F.col("outsiders"), "group", forest)
+    largest, total = F.max(F.struct("count", "group")), F.sum("count")
+    regions = grouped.groupBy("region", "group").count().groupBy("region")
+    divided = regions.agg(
+        total.alias("region_size"), largest["group"].alias("largest"), (total - largest["count"]).alias("outsiders")
+    ).where("outsiders > 0")
+    return grouped.join(broadcast_if_small(scratch.table(divided)), "region")
+
+
+def _prefix_shingles(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Each node's shingles that can be the rarest one it has in common with a similar node, each as a ``region``.
+
+    All that two nodes share comes at or after that shingle in the order of rarity, so enough must remain from it
+    on: for the node itself, and for a pair with the smallest set that has the shingle.
+    """
+
+    def kernel(blocks: Blocks) -> Results:
+        for block in blocks:
+            sets = forest.hashed_sets(block["text"].to_pylist())
+            sizes = block["size"].to_numpy()
+            yield block["node"].to_numpy().repeat(sizes), sizes.repeat(sizes), np.concatenate(sets).view(np.int64)
+
+    shingles = map_blocks(texts.select("node", "size", "text"), kernel, "node BIGINT, size BIGINT, shingle BIGINT")
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("least_size"))
+    shared = shingles.join(broadcast_if_small(scratch.table(counted.where("holders > 1"))), "shingle")
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    partner_size = F.greatest("least_size", F.col("size") * forest.threshold)
+    needed = (F.col("size") + partner_size) * (forest.threshold / (1 + forest.threshold)) - ROUNDING_MARGIN
+    prefixes = shared.withColumn("remaining", remaining).where(F.col("remaining") >= needed)
+    return prefixes.select(F.col("shingle").alias("region"), "node")
 
 
 def _probed(members: DataFrame, is_probe: Column, probes: Column, group: str, forest: Forest) -> DataFrame:
@@ -167,29 +202,30 @@ def _probed(members: DataFrame, is_probe: Column, probes: Column, group: str, fo
     def kernel(blocks: Blocks) -> Results:
         for block in blocks:
             for _, rows in groupby(rows_of(block, "tile", "probes", "node", "group", "sketch", "size"), itemgetter(0)):
-                sides: dict[bool, list] = {True: [], False: []}
-                for _, side, node, own_group, bits, size in rows:
-                    sides[side].append((node, own_group, Sketch(bits, size, forest.threshold)))
+                tile = [(*row, Sketch(bits, size, forest.threshold)) for _, *row, bits, size in rows]
                 yield columns_of(
                     (one, other)
-                    for one, one_group, sketch in sides[True]
-                    for other, other_group, other_sketch in sides[False]
-                    if one_group != other_group and sketch.may_match(other_sketch)
+                    for _, one, one_group, sketch in filter(itemgetter(0), tile)
+                    for also_probes, other, other_group, other_sketch in tile
+                    if one_group != other_group and (one < other or not also_probes) and sketch.may_match(other_sketch)
                 )
 
+    def tiles(own_parts: Column, other_parts: Column, tile_of: Callable[[Column, Column], Column]) -> Column:
+        own = F.pmod(F.xxhash64("node"), own_parts)
+        return F.transform(F.sequence(F.lit(0).cast("long"), other_parts - 1), lambda other: tile_of(own, other))
+
     probe_parts, member_parts = F.ceil(probes / _TILE_NODES), F.ceil(F.col("region_size") / _TILE_NODES)
-    roles = one_row_each(
-        struct_of(probes=F.lit(True), own_parts=probe_parts, other_parts=member_parts),
-        struct_of(probes=F.lit(False), own_parts=member_parts, other_parts=probe_parts),
-    )
-    own = F.pmod(F.xxhash64("node"), "own_parts")
-    tile = F.when(F.col("probes"), F.xxhash64("region", own, "facing")).otherwise(F.xxhash64("region", "facing", own))
-    tiled = (
-        members.select("*", roles)
-        .where(is_probe | ~F.col("probes"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)))
-        .select(tile.alias("tile"), "probes", "node", F.col(group).alias("group"), "sketch", "size")
-    )
+    as_member = tiles(member_parts, probe_parts, lambda own, other: F.xxhash64("region", other, own))
+    as_probe = tiles(probe_parts, member_parts, lambda own, other: F.xxhash64("region", own, other))
+    probing = F.when(is_probe, as_probe).otherwise(F.array())
+    tiled = members.select(
+        F.posexplode(F.array_union(probing, as_member)).alias("place", "tile"),
+        F.when(is_probe, member_parts).otherwise(0).alias("probed_tiles"),
+        "node",
+        F.col(group).alias("group"),
+        "sketch",
+        "size",
+    ).withColumn("probes", F.col("place") < F.col("probed_tiles"))
     return map_groups(tiled, "tile", kernel, _PAIRS)
 
 
