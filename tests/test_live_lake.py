@@ -78,7 +78,7 @@ def test_a_moved_lake_streams_on_without_the_old_one(spark, job, tmp_path, chain
     replace(job, delay_seconds=600).run()
     send(job, 12)
     replace(job, layers=["bronze"]).run()
-    backfill_silver(job.lake, [at(0).date()])
+    backfill_silver(job.lake, [at(0).date()], job.silver_fields)
     moved = migrate(job, str(tmp_path / "new root"))
     for path in filter(Path.is_file, Path(job.lake.root).rglob("*")):
         path.write_bytes(b"corrupted on purpose")
@@ -86,7 +86,7 @@ def test_a_moved_lake_streams_on_without_the_old_one(spark, job, tmp_path, chain
     replace(moved, delay_seconds=600).run()
     assert values(spark.read.parquet(moved.lake.bronze.path), "offset_no") == list(range(22))
     feeds = moved.lake.silver.read_evolved().select("offset_no", "feed")
-    assert rows(feeds) == [(offset, None if offset == 12 else "vendor") for offset in range(22)]
+    assert rows(feeds) == [(offset, "vendor") for offset in range(22)]
     assert values(moved.lake.gold.read(), "total_volume") == list(range(11))
 
 

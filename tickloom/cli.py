@@ -130,7 +130,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replay dates of bronze into silver, adding only the ticks that silver lacks."""
-    backfill_silver(Lake(spark, options.lake), options.dates)
+    backfill_silver(Lake(spark, options.lake), options.dates, dict(options.silver_field))
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -196,7 +196,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    _add_pairs(parser, "--conf", "KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
@@ -224,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--validated-gold", action="store_true", help="leave rejected ticks out of the bars")
     ingest.add_argument("--caught-up", action="store_true", help="no longer look out for rows stored by other writers")
     ingest.add_argument("--record-progress", action="store_true", help="keep a table of all micro-batches")
-    for option, metavar in (("--silver-field", "COLUMN=PAYLOAD_FIELD"), ("--gold-column", "COLUMN=EXPRESSION")):
-        ingest.add_argument(option, action="append", default=[], type=_setting, metavar=metavar, help="add a column")
+    _add_pairs(ingest, "--silver-field", "COLUMN=PAYLOAD_FIELD")
+    _add_pairs(ingest, "--gold-column", "COLUMN=EXPRESSION")
     ingest.add_argument("--format", choices=("parquet", "delta"), default="parquet")
 
     publish = command(_publish, topic, lake, pace)
@@ -237,6 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--group", required=True)
     consume.add_argument("--offsets", help="a Parquet table of position snapshots for the first run to start from")
 
+    backfill = command(_backfill, lake)
+    backfill.add_argument("dates", nargs="+", type=date.fromisoformat)
+    _add_pairs(backfill, "--silver-field", "COLUMN=PAYLOAD_FIELD")
+
     archive = command(_archive, lake, result)
     archive.add_argument("log", help="a Parquet table of log lines")
     archive.add_argument("--days", type=int, default=defaults.LOG_RETENTION_SECONDS // defaults.DAY)
@@ -245,7 +249,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_migrate, topic, lake, layout).add_argument("new_root", help="an empty folder, or an unfinished copy")
     command(_audit, topic, lake, result)
     command(_alarm, lake, result).add_argument("--log", help="a Parquet table of log lines; by default the lake's own")
-    command(_backfill, lake).add_argument("dates", nargs="+", type=date.fromisoformat)
     command(_correct, topic, lake, limits, pace)
     command(_mart, lake, limits, pace).add_argument("history", help="a Parquet table of stored ticks")
     command(_stats, lake, result)
@@ -265,6 +268,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_pairs(parser: argparse.ArgumentParser, option: str, metavar: str) -> None:
+    parser.add_argument(option, action="append", default=[], type=_setting, metavar=metavar, help="may be repeated")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -1,6 +1,6 @@
 """Silver repaired from the raw archive."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,20 +14,24 @@ from tickloom.sources.versioned import dates_in, on_dates
 from tickloom.workspace import materialize
 
 
-def replay_bronze(bronze: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
+def replay_bronze(
+    bronze: DataFrame, dates: Iterable[date] | None = None, more_text: Mapping[str, str] | None = None
+) -> DataFrame:
     """The valid ticks of the archived messages, reading only the given broker dates."""
-    return messages.valid_ticks(messages.from_bronze(bronze if dates is None else bronze.where(on_dates(dates))))
+    archived = bronze if dates is None else bronze.where(on_dates(dates))
+    return messages.valid_ticks(messages.from_bronze(archived), more_text)
 
 
-def backfill_silver(lake: Lake, dates: Iterable[date]) -> None:
-    """Add the ticks of these bronze dates that silver lacks.
+def backfill_silver(lake: Lake, dates: Iterable[date], silver_fields: Mapping[str, str] | None = None) -> None:
+    """Add the ticks of these bronze dates that silver lacks, with the ``silver_fields`` that its stream has.
 
     Ticks are matched by the message they came in, so a second replay adds nothing. A tick's own date
     can differ from the broker's, and only the silver dates that the replayed ticks have are searched.
 
     Silver's stream must be stopped, or past these dates. When it starts again, it skips what was added here.
     """
-    replayed = materialize(messages.to_silver(replay_bronze(lake.bronze.read(), dates), replayed=True))
+    ticks = replay_bronze(lake.bronze.read(), dates, silver_fields)
+    replayed = materialize(messages.to_silver(ticks, replayed=True, more_columns=silver_fields or ()))
     present = _within_offsets(lake.silver.read().where(on_dates(dates_in(replayed))), replayed)
     missing = replayed.join(broadcast_if_small(materialize(present)), MESSAGE_ID, "left_anti")
     lake.silver.append(missing.select(replayed.columns))

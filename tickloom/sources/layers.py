@@ -47,6 +47,7 @@ class Layer:
     Readers of a Parquet folder that a stream writes see only the files which the stream committed.
     Batch appends to such a layer therefore go to its ``_backfill`` subfolder, a stream with a new checkpoint
     gets a subfolder of its own, and ``read`` returns them all.
+
     The column ``stamp``, if there is one, tells when each row was written.
     """
 
