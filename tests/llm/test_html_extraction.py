@@ -90,8 +90,11 @@ def test_copies_and_versions_of_an_article_do_not_become_template():
         ("<![if x]>plain 1 < 2 &amp", "plain 1 < 2 &"),
         ("<div>" * 5000 + "deep<script>no</script>", "deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
+        ("<p>cut off" + "<!--" * 100_000, "cut off"),
+        ("&#" + "9" * 5000, "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_is_read_as_blocks(html, text):
     assert articles(html) == [text]

@@ -40,6 +40,7 @@ _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 MAX_LINK_SHARE = 2 / 3
 _MAX_DEPTH = 120
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -92,7 +93,7 @@ class Node:
 def parse(html: str) -> Node:
     """The page's tree. A run of like siblings that hold only text, such as paragraphs, is one node of many blocks."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))
     builder.close()
     _finish(builder.root, builder.root.chars(), in_article=False)
     return builder.root
@@ -141,7 +142,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        """A tag or comment that never ends is dropped, as in browsers. Retrying within it would take quadratic time."""
+        if not re.match("<[A-Za-z!?/]", self.rawdata):
+            super().close()
         self._end_block()
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:

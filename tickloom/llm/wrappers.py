@@ -12,7 +12,7 @@ from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node
 
 # Elements that make up running text, as opposed to those that lay out a page.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre text ul".split())
-_MAX_MATCH_CELLS = 4096
+_MAX_MATCH_CELLS = 1024
 # Articles share a line now and then, so running text is only template if nearly all of several pages have it.
 _CONSTANT_PROSE_PAGES, _CONSTANT_PROSE_SHARE = 4, 0.9
 _CONSTANT_SHARE = 0.6
@@ -44,16 +44,21 @@ class Match(NamedTuple):
     pairs: tuple[tuple[Slot, Node, "Match"], ...]
 
 
+_NO_MATCH = Match(0, ())
+
+
 def match_siblings(slots: Sequence[Slot], nodes: Sequence[Node]) -> Match:
     """Simple tree matching: the most pairs of equal label such that order and parenthood are preserved.
 
     Very long lists are matched half by half, which keeps the cost near their length.
     """
+    if not (slots and nodes):
+        return _NO_MATCH
     if len(slots) * len(nodes) > _MAX_MATCH_CELLS and min(len(slots), len(nodes)) > 8:
         first = match_siblings(slots[: len(slots) // 2], nodes[: len(nodes) // 2])
         second = match_siblings(slots[len(slots) // 2 :], nodes[len(nodes) // 2 :])
         return Match(first.size + second.size, first.pairs + second.pairs)
-    best = [Match(0, ())] * (len(nodes) + 1)
+    best = [_NO_MATCH] * (len(nodes) + 1)
     for slot in slots:
         above = best.copy()
         for number, node in enumerate(nodes):
@@ -108,7 +113,7 @@ class Wrapper:
         matched = {child: (child_slot, inner) for child_slot, child, inner in match.pairs}
         place = 0
         for child in node.children:
-            child_slot, inner = matched.get(child) or (Slot(child.label), Match(0, ()))
+            child_slot, inner = matched.get(child) or (Slot(child.label), _NO_MATCH)
             if child not in matched:
                 slot.children.insert(place, child_slot)
             place = slot.children.index(child_slot, place) + 1
