@@ -18,18 +18,21 @@ _TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "n": "null", "t"
 
 
 def json_documents(text: Column, object_type: str) -> Column:
-    """Parse the text as the first item of a list that ends with a mark; read the result with ``sole_object``.
+    """Parse the text as the first item of a two-item list; read the result with ``sole_object``.
 
-    ``from_json`` stops after the first value and would accept trailing rubbish. Then it never reaches the
-    mark, which stands in the ``ticker`` field that every kind of payload has.
+    ``from_json`` stops after the first value and would accept trailing rubbish. Inside a list it cannot, unless
+    the text closes the list itself. A text with a bracket is therefore followed by a mark that the parser must
+    reach. It stands in the ``ticker`` field, which every kind of payload has.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"ticker":"{_END_MARK}"}}]'))
-    return F.from_json(listed, f"ARRAY<{object_type}>", _STRICT)
+    ending = F.when(text.contains("]"), f',{{"ticker":"{_END_MARK}"}}]').otherwise(",null]")
+    return F.from_json(F.concat(F.lit("["), text, ending), f"ARRAY<{object_type}>", _STRICT)
 
 
-def sole_object(documents: ColumnOrName) -> Column:
+def sole_object(documents: ColumnOrName, text: Column) -> Column:
     """The parsed object, or null unless the text was exactly one complete object."""
-    return F.when(F.get(documents, 1)["ticker"] == _END_MARK, F.get(documents, 0))
+    last = F.get(documents, 1)
+    is_whole = F.when(text.contains("]"), last["ticker"] == _END_MARK).otherwise(F.isnull(last))
+    return F.when((F.size(documents) == 2) & is_whole, F.get(documents, 0))
 
 
 def text_field(payload: Column, name: str, text: Column) -> Column:
@@ -39,7 +42,8 @@ def text_field(payload: Column, name: str, text: Column) -> Column:
     value that looks like one of those is looked up in the raw text.
     """
     value, written = payload[name], _as_written(name, text)
-    is_doubtful = value.rlike(r'^(?:[{\["]|(?:true|false|-?\d++\.[-\dE]++)\z)')
+    is_fraction = value.contains(".") & ~value.contains(":") & value.rlike(r"^-?\d++\.[-\dE]++\z")
+    is_doubtful = value.isin("true", "false") | F.left(value, F.lit(1)).isin("{", "[", '"') | is_fraction
     settled = F.when(written.startswith("'"), value).when(written.rlike(r"^-?\d"), written)
     return F.when(is_doubtful, settled).otherwise(value)
 

@@ -53,8 +53,9 @@ def with_payload(messages: DataFrame, object_type: str, text: Column | None = No
 
     An absent or mistyped field is null on its own, so no message can fail the job.
     """
-    documents = json_documents(payload_json() if text is None else text, object_type)
-    return messages.withColumn("payload", evaluated_once(documents)).withColumn("payload", sole_object("payload"))
+    text = payload_json() if text is None else text
+    parsed = messages.withColumn("payload", evaluated_once(json_documents(text, object_type)))
+    return parsed.withColumn("payload", sole_object("payload", text))
 
 
 def payload_text(name: str) -> Column:

@@ -45,6 +45,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
     base = {
         "spark.sql.session.timeZone": "UTC",
+        # Payloads are dear to parse, so even a megabyte of them is worth a split of its own.
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
