@@ -139,6 +139,11 @@ def test_a_paced_run_writes_the_same_gold_as_one_that_arrives_at_once(spark, lak
     assert_same_rows(lake.gold.read(), ingestion.gold_bars_stream(spark, awkward_dir))
 
 
+def test_catching_up_ends_when_there_is_nothing_to_read(feed, lake):
+    Medallion(feed.topic, lake, interval="1 second", progress=ProgressLog(lake)).catch_up()
+    assert ProgressLog(lake).table.read().isEmpty()
+
+
 @pytest.mark.parametrize("chained", [False, True])
 def test_the_backlog_is_what_has_landed_less_what_was_read_also_after_a_restart(feed, lake, chained):
     job = Medallion(feed.topic, lake, starting="earliest", layers=["bronze", "silver"], chained=chained)

@@ -37,14 +37,15 @@ class ProgressLog:
             for report in self._new_reports(name, stream):
                 self._seen_until[name] = report.timestamp
                 # An idle stream reports too, but writes no batch.
-                if "addBatch" in report.durationMs:
-                    self._backlogs[name] = backlog(name, report)
+                is_batch = "addBatch" in report.durationMs
+                self._backlogs[name] = backlog(name, report) if is_batch else 0
+                if is_batch:
                     self._add(name, report)
         if len(self._unwritten) >= _BATCHES_PER_FILE:
             self.flush()
 
     def has_caught_up(self, names: Iterable[str]) -> bool:
-        """Whether each of these streams had no backlog after its last recorded batch."""
+        """Whether each of these streams had no backlog when it last reported."""
         return all(self._backlogs.get(name) == 0 for name in names)
 
     def flush(self) -> None:
