@@ -84,6 +84,11 @@ def test_history_filters_and_columns_reach_the_scan(spark, awkward_dir, plan_of)
     assert "ReadSchema: struct<ticker:string,event_time:timestamp,price:double,volume:int>" in plan
 
 
+@pytest.mark.parametrize("query", [analytics.ohlc_candles, analytics.top_movers])
+def test_opens_and_closes_are_found_without_sorting_the_ticks(spark, awkward_dir, plan_of, query):
+    assert "SortAggregate" not in plan_of(query(spark, awkward_dir))
+
+
 def test_a_replay_reads_only_its_dates(spark, lake, plan_of):
     lake.bronze.append(messages.to_bronze(messages_of(spark, tick_json())))
     assert re.search("PartitionFilters: .*2024-01-03", plan_of(replay_bronze(lake.bronze.read(), [date(2024, 1, 3)])))

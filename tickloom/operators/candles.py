@@ -4,13 +4,14 @@ Ticks are aggregated before any shuffle, so a symbol costs at most one row per m
 however many ticks it has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.defaults import HOUR, MINUTE
-from tickloom.functions.clock import minutes_between, period_number, period_start, utc_date
+from tickloom.defaults import DAY, HOUR, MINUTE
+from tickloom.functions.clock import MICROS, minutes_between, period_number, period_start, utc_date
 from tickloom.functions.columns import one_row_each, struct_of
 from tickloom.functions.prices import avg_cents, price_micros
 from tickloom.primitives.sequences import Sequences
@@ -25,19 +26,26 @@ def good_ticks(history: DataFrame) -> DataFrame:
     return usable.withColumn("volume", F.greatest("volume", F.lit(0)))
 
 
-def _timed_price() -> Column:
-    """A price that sorts by its tick's time, so that the least is a period's open and the greatest its close."""
-    return F.struct(*TICK_ORDER, "price")
+def _place_in_day() -> Column:
+    """``TICK_ORDER`` within a UTC day as one number. Unlike a struct, it lets Spark aggregate without sorting."""
+    micros = F.pmod(F.unix_micros("event_time"), F.lit(DAY * MICROS)).cast("decimal(11, 0)")
+    return micros * F.lit(Decimal(10**20)) + F.col("tick_id")
+
+
+def _outermost_tick(pick: Callable[[str, str], Column]) -> Column:
+    return struct_of(**{name: pick(name, "place") for name in (*TICK_ORDER, "price")})
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One row per symbol and minute of good ticks. Spark computes only the measures that a caller goes on to use."""
-    bars = (
-        ticks.withColumn("micros", price_micros("price"))
+    return (
+        ticks.withColumns({"micros": price_micros("price"), "place": _place_in_day()})
         .groupBy("ticker", period_start("event_time", MINUTE).alias("window_start"))
         .agg(
-            F.min(_timed_price()).alias("opening"),
-            F.max(_timed_price()).alias("closing"),
+            _outermost_tick(F.min_by).alias("opening"),
+            _outermost_tick(F.max_by).alias("closing"),
+            F.min_by("price", "place").alias("open_price"),
+            F.max_by("price", "place").alias("close_price"),
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
             avg_cents("micros").alias("avg_cents"),
@@ -45,7 +53,6 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("tick_count"),
         )
     )
-    return bars.selectExpr("*", "opening.price AS open_price", "closing.price AS close_price")
 
 
 def bars_by_symbol(bars: DataFrame, *columns: str, max_steps: int | None = None) -> Sequences:
@@ -125,8 +132,9 @@ def hourly_volatility(bars: DataFrame, limit: float = 0.002) -> DataFrame:
 def top_movers(ticks: DataFrame, places: int = 5) -> DataFrame:
     """Each day's strongest, weakest and most traded symbols, among those seen in at least two minutes."""
     minute_no = period_number("event_time", MINUTE)
-    days = ticks.groupBy(utc_date("event_time").alias("trade_date"), "ticker").agg(
-        (F.max(_timed_price()).price / F.min(_timed_price()).price).alias("price_ratio"),
+    placed = ticks.withColumn("place", _place_in_day())
+    days = placed.groupBy(utc_date("event_time").alias("trade_date"), "ticker").agg(
+        (F.max_by("price", "place") / F.min_by("price", "place")).alias("price_ratio"),
         F.sum("volume").alias("total_volume"),
         (F.min(minute_no) < F.max(minute_no)).alias("competes"),
     )
