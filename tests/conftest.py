@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tickloom.primitives.cuts import SEGMENT_ROWS_SETTING
+from tickloom.primitives.joins import BROADCAST_ROWS_SETTING
+from tickloom.primitives.skew import SALT_ROWS_SETTING
 from tickloom.sources.layers import Lake
 
 
@@ -52,3 +54,13 @@ def tiny_segments(spark):
     spark.conf.set(SEGMENT_ROWS_SETTING, "3")
     yield
     spark.conf.unset(SEGMENT_ROWS_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(spark) -> SparkSession:
+    """A session in which small inputs take the path of huge ones: no side is small, and a few rows make a key hot."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "-1")
+    session.conf.set(SALT_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

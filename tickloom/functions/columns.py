@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -63,3 +63,11 @@ def utf8_text(binary: ColumnOrName) -> Column:
 def evaluated_once(expression: Column) -> Column:
     """Keep a costly expression from being copied into the filters and projections that use its result."""
     return F.explode(F.array(expression))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with none of the tables' own."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

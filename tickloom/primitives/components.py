@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import one_row_each, struct_of
-from tickloom.primitives.joins import broadcast_if_small
+from tickloom.primitives.skew import Join, join_for
 from tickloom.workspace import Scratch, materialize
 
 
@@ -15,20 +15,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(one, other)`` a ``component``, named after one of its nodes.
 
     In each pass a node merges into whichever of itself and its neighbours has the lowest hash. That
-    shrinks any graph by a constant share, so even a long chain takes a logarithmic number of passes.
+    shrinks any graph by a constant share, so even a long chain takes a logarithmic number of passes. The
+    merges are then followed from the last pass back, so all passes together cost a few times the first.
     """
-    labels = edges.selectExpr("one AS node", "one AS component").where("false")
-    passes = 0
+    passes: list[tuple[DataFrame, Join]] = []
     with Scratch() as scratch:
         while not edges.isEmpty():
-            merges = scratch.table(_merges(edges, seed=passes))
-            moves = broadcast_if_small(merges.where("node != component"))
-            labels = _renamed(labels, "component", moves) if passes else merges
-            contracted = _renamed(_renamed(edges, "one", moves), "other", moves).where("one != other")
-            ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-            edges = scratch.table(contracted.select(*ends).distinct())
-            passes += 1
-        return materialize(labels) if passes else labels
+            merges = scratch.table(_merges(edges, seed=len(passes)))
+            join = join_for(merges)
+            edges = scratch.table(_contracted(edges, merges, join))
+            passes.append((merges, join))
+        if not passes:
+            return edges.selectExpr("one AS node", "one AS component").where("false")
+        labels, join = passes.pop()
+        for merges, next_join in reversed(passes):
+            labels, join = _renamed(merges, "component", labels, join, spread_by="node"), next_join
+        return materialize(labels)
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -40,7 +42,17 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return edges.select(both_ways).groupBy("node").agg(lowest["name"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, merges: DataFrame, join: Join) -> DataFrame:
+    """The distinct edges between the nodes that are left after the merges."""
+    moved = edges
+    for end, far_end in (("one", "other"), ("other", "one")):
+        moved = _renamed(moved, end, merges, join, spread_by=far_end, sizes=edges.select(end, F.lit(1)))
+    ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    return moved.where("one != other").select(*ends).distinct()
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, join: Join, **salting: object) -> DataFrame:
     """Replace the nodes in a column by the nodes they merged into."""
-    joined = rows.join(merges.toDF(column, "merged_into"), column, "left")
+    moves = merges.where("node != component").toDF(column, "merged_into")
+    joined = join(rows, moves, column, "left", **salting)
     return joined.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)

@@ -9,13 +9,16 @@ _BROADCAST_ROWS = 500_000
 _NARROW_ROW_BYTES = 128
 
 
-def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Count a side, and broadcast it only if it is small. A wide row counts as several, by its declared types.
+def is_small(side: DataFrame, bounded_by: DataFrame | None = None) -> bool:
+    """Count a side, to tell whether it may be broadcast. A wide row counts as several, by its declared types.
 
-    A larger side is left to a shuffled join, whose skewed partitions adaptive execution splits.
     ``bounded_by`` has at least as many rows as the side and is cheaper to count, so it is tried first.
     """
     max_rows = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     width = max(side._jdf.schema().defaultSize() / _NARROW_ROW_BYTES, 1)
-    is_small = any(rows.count() * width <= max_rows for rows in (bounded_by, side) if rows is not None)
-    return F.broadcast(side) if is_small else side
+    return any(rows.count() * width <= max_rows for rows in (bounded_by, side) if rows is not None)
+
+
+def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast a side that ``is_small``. A larger one is shuffled, and adaptive execution splits skewed partitions."""
+    return F.broadcast(side) if is_small(side, bounded_by) else side
