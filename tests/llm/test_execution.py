@@ -4,17 +4,19 @@ import re
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import corpus, edited, prose
+from tests.llm.corpora import corpus, edited, odd_rows, prose
 from tickloom import workspace
 from tickloom.llm import queries
 from tickloom.llm.__main__ import main
+from tickloom.llm.decontamination import benchmark_overlap, drop_contaminated
 from tickloom.llm.exact_dedup import exact_duplicates
-from tickloom.llm.near_dedup import near_duplicates
-from tickloom.llm.skew import hot_keys
+from tickloom.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tickloom.llm.suffix_dedup import remove_repeats
+from tickloom.llm.url_filter import filter_urls
 
 
 @pytest.fixture
@@ -53,11 +55,32 @@ def test_scoring_is_one_pruned_scan_without_a_shuffle(plans_of, query):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
-def test_hot_keys_get_salts_in_proportion_and_their_number_is_bounded(spark, monkeypatch):
-    keys = spark.range(300).selectExpr("if(id < 100, -1, id div 10) AS key")
-    assert hot_keys(keys, "key", 5).count() == 21
-    monkeypatch.setattr("tickloom.llm.skew.MAX_HOT_KEYS", 15)
-    assert_same_rows(hot_keys(keys, "key", 5), [(-1, 5)])
+def crowded_corpus(session: SparkSession) -> DataFrame:
+    """Copies of one text, variants of another, and one row many times over, all with URLs of one shape."""
+    rows = [(number, prose(1, 150)) for number in range(20)]
+    rows += [(number, edited(prose(2, 150), number, 1)) for number in range(20, 40)]
+    docs = corpus(session, [*rows, *[(40, prose(3, 150))] * 12, *odd_rows()], "salt", "salts", "hashed_key")
+    return docs.withColumn("url", F.format_string("https://made-up.test/post/%d", "doc_id"))
+
+
+def leaks(docs: DataFrame, operator=benchmark_overlap) -> DataFrame:
+    items = [(1, prose(1, 20)), (2, prose(2, 30))]
+    return operator(docs, docs.sparkSession.createDataFrame(items, "item_id BIGINT, text STRING"))
+
+
+def without_leaks(docs: DataFrame) -> DataFrame:
+    return leaks(docs, drop_contaminated)
+
+
+def judged_urls(docs: DataFrame) -> DataFrame:
+    return filter_urls(docs, [], F.col("doc_id") < 30)
+
+
+@pytest.mark.parametrize("operator", [drop_near_duplicates, leaks, without_leaks, judged_urls])
+def test_salted_joins_give_what_broadcasts_give(spark, no_broadcasts, operator):
+    salted, broadcast = (operator(crowded_corpus(session)) for session in (no_broadcasts, spark))
+    assert salted.columns == broadcast.columns
+    assert sorted(salted.collect(), key=repr) == sorted(broadcast.collect(), key=repr)
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeats])

@@ -5,7 +5,7 @@ the necessary prefix of a window is therefore its first one, and the best order
 
 1. One scan counts how often the benchmark's shingles occur in the corpus.
 2. Each window names its rarest shingle as its prefix token. Overlapping windows mostly agree on it.
-3. A second scan joins the documents' shingles to the prefix tokens.
+3. A second scan joins the documents' shingles to the prefix tokens. A token of a widespread passage is salted.
 4. Length and positional bounds discard pairs that cannot line up over a whole window.
 5. The rest are verified word by word, outwards from the token.
 
@@ -21,11 +21,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import bit_in_word, struct_of
-from tickloom.llm.columns import text_bytes, text_digest, unused_name
+from tickloom.functions.columns import bit_in_word, struct_of, unused_name
+from tickloom.llm.columns import text_bytes, text_digest
 from tickloom.llm.tasks import Blocks, Results, columns_of, map_blocks
 from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of, ranges
-from tickloom.primitives.joins import broadcast_if_small
+from tickloom.primitives.skew import lookup_join, salted_join
 from tickloom.workspace import Scratch, materialize
 
 _MAX_FILTER_WORDS = 1 << 22
@@ -48,7 +48,7 @@ def benchmark_overlap(
     reported, and their ids may be null. Other columns are ignored; either table may be empty.
     """
     sizes, hits = _overlap(docs, benchmark, window_words, min_share, shingle_words)
-    return sizes.join(hits, "digest", "left").select(
+    return salted_join(sizes, hits, "digest", "left", spread_by="doc_id").select(
         "doc_id",
         "n_words",
         F.coalesce("hit_words", F.array()).alias("hit_words"),
@@ -61,10 +61,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_share: float = 0.05, shingle_words: int = 4
 ) -> DataFrame:
     """The rows, with all their columns, that ``benchmark_overlap`` does not call contaminated."""
-    _, hits = _overlap(docs, benchmark, window_words, min_share, shingle_words)
-    digest = unused_name(docs, "digest")
-    contaminated = broadcast_if_small(hits.where("contaminated").select(F.col("digest").alias(digest)))
-    return docs.join(contaminated, text_digest() == F.col(digest), "left_anti")
+    sizes, hits = _overlap(docs, benchmark, window_words, min_share, shingle_words)
+    digest = unused_name("digest", docs)
+    keyed, contaminated = docs.withColumn(digest, text_digest()), hits.where("contaminated").select("digest")
+    copies = sizes.select("digest", F.lit(1))
+    return lookup_join(keyed, contaminated.toDF(digest), digest, "left_anti", sizes=copies).drop(digest)
 
 
 class _TokenFilter(NamedTuple):
@@ -194,7 +195,8 @@ def _verified(probes: DataFrame, prefixes: DataFrame, window_words: int) -> Data
         return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
     return (
-        doc.join(item, (F.col("doc.token") == F.col("item.token")) & long_enough & lines_up)
+        salted_join(doc, item, "token", spread_by="digest")
+        .where(long_enough & lines_up)
         .select(
             "digest",
             "doc.n_words",

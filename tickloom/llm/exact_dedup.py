@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import struct_of
 from tickloom.llm.columns import text_bytes, text_digest
-from tickloom.llm.skew import hot_keys
+from tickloom.primitives.skew import hot_keys
 from tickloom.workspace import materialize
 
 ROWS_PER_SALT = 1000

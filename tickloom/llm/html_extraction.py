@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import text_bytes, url_host
 from tickloom.llm.dom import parse
-from tickloom.llm.skew import hot_keys
 from tickloom.llm.tasks import Blocks, Results, map_blocks, rows_of
 from tickloom.llm.wrappers import extract_articles
+from tickloom.primitives.skew import hot_keys
 
 _COHORT_BYTES = 4 * 1024 * 1024
 

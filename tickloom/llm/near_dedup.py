@@ -11,6 +11,7 @@ links are found in two passes, after each of which they are confirmed on the ful
 
 The groups are thus those of all similar pairs that share a region, whatever the partitioning. Only nodes that
 share a region have their text fetched, and sketches rule out nearly all false pairs before they become rows.
+A text, region, hub or group may hold much of the corpus, so every join on one is a counted broadcast or salted.
 """
 
 from collections.abc import Callable
@@ -29,6 +30,7 @@ from tickloom.llm.minhash import ROUNDING_MARGIN, Forest, Leaf, Sketch, parity_b
 from tickloom.llm.tasks import Blocks, Results, columns_of, map_batches, map_blocks, map_groups, rows_of, with_results
 from tickloom.primitives.components import connected_components
 from tickloom.primitives.joins import broadcast_if_small
+from tickloom.primitives.skew import join_for, lookup_join, salted_join
 from tickloom.workspace import Scratch, materialize
 
 _PAIRS = "one BIGINT, other BIGINT"
@@ -44,7 +46,8 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     separate documents. A null id loses to any other. Other columns are ignored, and no rows give no rows.
     """
     rows, labels = _labelled(docs, forest)
-    labelled = rows.join(labels, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = salted_join(rows, labels.drop("kept_digest"), "digest", "left", spread_by="doc_id")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return labelled.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -55,14 +58,16 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     If several rows of a group have that id, hashes of their text and their other columns decide.
     """
     rows, labels = _labelled(docs, forest)
-    grouped = rows.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats")).join(labels, "digest")
+    distinct = rows.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
+    grouped = salted_join(distinct, labels, "digest", spread_by="doc_id", sizes=rows.select("digest", F.lit(1)))
     stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("kept_digest"))
     exceptions = grouped.withColumn("stays", stays).where("NOT stays OR repeats > 1")
-    verdicts = broadcast_if_small(materialize(exceptions.select(F.struct("doc_id", "digest").alias("key"), "stays")))
+    verdicts = materialize(exceptions.select(_row_key(), "stays"))
+    join = partial(join_for(verdicts), sizes=rows.select(_row_key(), F.lit(1)))
     keyed = docs.select(F.struct("*").alias("row"), struct_of(doc_id="doc_id", digest=text_digest()).alias("key"))
-    kept = keyed.join(verdicts, "key", "left_anti")
+    kept = join(keyed, verdicts, "key", "left_anti")
     if not verdicts.where("stays").isEmpty():
-        repeated = keyed.join(verdicts.where("stays"), "key", "left_semi").groupBy("key")
+        repeated = join(keyed, verdicts.where("stays"), "key", "left_semi").groupBy("key")
         kept = kept.unionByName(repeated.agg(F.max_by("row", F.xxhash64(F.to_json("row"))).alias("row")))
     return kept.select("row.*")
 
@@ -80,7 +85,7 @@ def _labelled(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
             .withColumn("node", F.monotonically_increasing_id())
         )
         leaves = scratch.table(_in_shared_regions(nodes, scratch))
-        texts = scratch.table(_sketched_texts(keyed, nodes, leaves, forest, scratch))
+        texts = scratch.table(_sketched_texts(keyed, signed, nodes, leaves, forest, scratch))
         members = scratch.table(leaves.join(texts.drop("text"), "node"))
 
         links = scratch.table(_confirmed(_neighbour_pairs(members, forest, scratch), texts, forest, scratch))
@@ -88,12 +93,16 @@ def _labelled(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
         remaining = _remaining_pairs(members, texts, groups, forest, scratch)
         links = scratch.table(_confirmed(remaining, texts, forest, scratch))
         if not links.isEmpty():
-            ends = links.join(groups.toDF("one", "one_group"), "one").join(groups.toDF("other", "other_group"), "other")
-            groups = _merged(groups, scratch.table(ends.selectExpr("one_group AS one", "other_group AS other")))
+            between_groups = _at_both_ends(links, groups, "group").select("one_group", "other_group")
+            groups = _merged(groups, scratch.table(between_groups.toDF("one", "other")))
         rows = materialize(signed.select("doc_id", "digest", "n_shingles"))
         return rows, materialize(_leaders(nodes, groups, scratch))
 
 
+def _row_key() -> Column:
+    return F.struct("doc_id", "digest").alias("key")
+
+
 def _sign(blocks: Blocks, forest: Forest) -> Results:
     for block in blocks:
         sets = forest.hashed_sets(block["text"].to_pylist())
@@ -105,11 +114,12 @@ def _in_shared_regions(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The places of nodes in the regions that hold more than one, with the ``region_size``."""
     leaves = nodes.select("node", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
     sizes = nodes.select(F.explode("regions").alias("region")).groupBy("region").agg(F.count("*").alias("region_size"))
-    return leaves.join(broadcast_if_small(scratch.table(sizes.where("region_size > 1"))), "region")
+    shared = scratch.table(sizes.where("region_size > 1"))
+    return lookup_join(leaves, shared, "region", spread_by="node", sizes=shared)
 
 
 def _sketched_texts(
-    keyed: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Forest, scratch: Scratch
+    keyed: DataFrame, signed: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Forest, scratch: Scratch
 ) -> DataFrame:
     """The text and sketch of each node that shares a region, and how much ``company`` it has in all trees."""
 
@@ -119,10 +129,9 @@ def _sketched_texts(
             yield list(map(len, sets)), list(map(parity_bits, sets))
 
     company = leaves.groupBy("node").agg(F.sum("region_size").alias("company"))
-    key = F.struct("doc_id", "digest").alias("key")
-    wanted = scratch.table(nodes.join(company, "node").select(key, "node", "company"))
-    texts = keyed.select(key, "text").join(broadcast_if_small(wanted), "key").drop("key").distinct()
-    return with_results(texts, kernel, "size BIGINT, sketch BINARY", text="text")
+    wanted = scratch.table(nodes.join(company, "node").select(_row_key(), "node", "company"))
+    texts = lookup_join(keyed.select(_row_key(), "text"), wanted, "key", sizes=signed.select(_row_key(), F.lit(1)))
+    return with_results(texts.drop("key").distinct(), kernel, "size BIGINT, sketch BINARY", text="text")
 
 
 def _neighbour_pairs(members: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
@@ -141,7 +150,7 @@ def _neighbour_pairs(members: DataFrame, forest: Forest, scratch: Scratch) -> Da
     # Variants of one original may resemble only the original, which has the most company of them all.
     crowded = members.where(F.col("region_size") > forest.leaf_size)
     hubs = scratch.table(crowded.groupBy("region").agg(F.max(F.struct("company", "node"))["node"].alias("hub")))
-    around_hubs = crowded.join(broadcast_if_small(hubs), "region")
+    around_hubs = lookup_join(crowded, hubs, "region", spread_by="node")
     with_hubs = _probed(around_hubs, F.col("node") == F.col("hub"), F.lit(1), "node", forest)
     return map_batches(trees, kernel, _PAIRS).union(with_hubs)
 
@@ -167,7 +176,8 @@ def _in_divided_regions(members: DataFrame, groups: DataFrame, scratch: Scratch)
     divided = regions.agg(
         total.alias("region_size"), largest["group"].alias("largest"), (total - largest["count"]).alias("outsiders")
     ).where("outsiders > 0")
-    return grouped.join(broadcast_if_small(scratch.table(divided)), "region")
+    sizes = members.select("region", F.lit(1))
+    return lookup_join(grouped, scratch.table(divided), "region", spread_by="node", sizes=sizes)
 
 
 def _prefix_shingles(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
@@ -185,7 +195,8 @@ def _prefix_shingles(texts: DataFrame, forest: Forest, scratch: Scratch) -> Data
 
     shingles = map_blocks(texts.select("node", "size", "text"), kernel, "node BIGINT, size BIGINT, shingle BIGINT")
     counted = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("least_size"))
-    shared = shingles.join(broadcast_if_small(scratch.table(counted.where("holders > 1"))), "shingle")
+    common = scratch.table(counted.where("holders > 1"))
+    shared = lookup_join(shingles, common, "shingle", spread_by="node", sizes=common.select("shingle", "holders"))
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     partner_size = F.greatest("least_size", F.col("size") * forest.threshold)
     needed = (F.col("size") + partner_size) * (forest.threshold / (1 + forest.threshold)) - ROUNDING_MARGIN
@@ -239,15 +250,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest, scratch: Scra
     candidates = scratch.table(pairs.select(*ends).distinct())
     if candidates.isEmpty():
         return candidates
-    for end in ("one", "other"):
-        candidates = candidates.join(texts.select("node", "text").toDF(end, f"{end}_text"), end)
-    return map_blocks(candidates, kernel, _PAIRS)
+    return map_blocks(_at_both_ends(candidates, texts, "text"), kernel, _PAIRS)
+
+
+def _at_both_ends(pairs: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add a column of the nodes as ``one_<name>`` and ``other_<name>``. A hub may be an end of most pairs."""
+    joined = pairs
+    for end, far_end in (("one", "other"), ("other", "one")):
+        side = nodes.select("node", name).toDF(end, f"{end}_{name}")
+        joined = salted_join(joined, side, end, spread_by=far_end, sizes=pairs.select(end, F.lit(1)))
+    return joined
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's ``group`` after joining the groups that the links connect."""
-    merges = broadcast_if_small(connected_components(links).toDF("group", "component"))
-    return groups.join(merges, "group", "left").select("node", F.coalesce("component", "group").alias("group"))
+    merges = connected_components(links).toDF("group", "component")
+    merged = lookup_join(groups, merges, "group", "left", spread_by="node")
+    return merged.select("node", F.coalesce("component", "group").alias("group"))
 
 
 def _leaders(nodes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
@@ -255,4 +274,4 @@ def _leaders(nodes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame
     placed = scratch.table(placed.select("digest", "doc_id", F.coalesce("group", "node").alias("group")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))
     leaders = placed.groupBy("group").agg(first["doc_id"].alias("component_id"), first["digest"].alias("kept_digest"))
-    return placed.join(broadcast_if_small(scratch.table(leaders)), "group").drop("group", "doc_id")
+    return lookup_join(placed, scratch.table(leaders), "group", spread_by="digest").drop("group", "doc_id")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import struct_of
-from tickloom.llm.columns import unused_name
+from tickloom.functions.columns import struct_of, unused_name
 
 Blocks = Iterable[pa.RecordBatch]
 Results = Iterator[Sequence]
@@ -41,7 +40,7 @@ def with_results(
 
     # Only this mark keeps the optimizer from running the kernel a second time for a filter on its results.
     results = F.arrow_udf(run, fields).asNondeterministic()(struct_of(**inputs))
-    holder = unused_name(rows, "results")
+    holder = unused_name("results", rows)
     unpacked = {name: F.col(holder)[name] for name in fields.names}
     return rows.withColumn(holder, results).withColumns(unpacked).drop(holder)
 

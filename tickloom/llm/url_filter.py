@@ -11,9 +11,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import struct_of
-from tickloom.llm.columns import unused_name, url_host, url_path
-from tickloom.primitives.joins import broadcast_if_small
+from tickloom.functions.columns import struct_of, unused_name
+from tickloom.llm.columns import url_host, url_path
+from tickloom.primitives.skew import lookup_join, salted_join
 from tickloom.workspace import Scratch, materialize
 
 # Parts of a segment that are variable by their look, and the wildcards that replace them.
@@ -86,7 +86,7 @@ def filter_urls(
     A URL that is null or lacks ``://`` has an empty host and path. A template without labels has the prior's
     purity. A repeated row is reported and counted each time. Paths may have any length, and no rows give no rows.
     """
-    rule, label, key = (unused_name(pages, name) for name in ("fitting_rule", "label", "shape_key"))
+    rule, label, key = (unused_name(name, pages) for name in ("fitting_rule", "label", "shape_key"))
     located = pages.withColumns({label: unwanted, "host": url_host(), "path": url_path()})
     located = located.withColumn(rule, matching_rule(rules, F.col("host"), F.col("path")))
     shape = _shape(F.col("path"), tree.max_depth)
@@ -94,11 +94,11 @@ def filter_urls(
     shapes = located.groupBy("host", shape.alias("segments")).agg(
         F.count("*").alias("urls"), F.count(is_unwanted).alias("labelled"), F.count_if(is_unwanted).alias("unwanted")
     )
-    judged = path_templates(shapes, tree).select(F.struct("host", "segments").alias(key), "template", "purity")
+    judged = path_templates(shapes, tree).withColumn(key, F.struct("host", "segments"))
+    keyed = located.drop("template", "purity").withColumn(key, struct_of(host="host", segments=shape))
     learned = F.when(F.col("purity") >= tree.min_purity, "block").otherwise("allow")
     return (
-        located.drop("template", "purity")
-        .join(judged, struct_of(host="host", segments=shape) == F.col(key), "left")
+        salted_join(keyed, judged.select(key, "template", "purity"), key, "left", sizes=judged.select(key, "urls"))
         .withColumns({"rule": F.col(rule)["name"], "verdict": F.coalesce(F.col(rule)["verdict"], learned)})
         .drop(rule, label, key)
     )
@@ -107,7 +107,7 @@ def filter_urls(
 def path_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` and its ``purity`` for each ``host`` and ``segments`` with counts of its URLs.
 
-    The counts are ``urls``, of which ``labelled``, of which ``unwanted``.
+    The counts are ``urls``, which is passed on, of which ``labelled``, of which ``unwanted``.
     """
     with Scratch() as scratch:
         level = scratch.table(shapes.withColumn("template", F.lit("")))
@@ -120,8 +120,8 @@ def path_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         leaves = level.withColumn("node", _node_key("host", "template"))
         purity = (F.sum("unwanted") + tree.prior_weight * tree.prior) / (F.sum("labelled") + tree.prior_weight)
         purities = scratch.table(leaves.groupBy("node").agg(F.round(purity, 6).alias("purity")))
-        judged = leaves.join(broadcast_if_small(purities), "node")
-        return materialize(judged.select("host", "segments", "template", "purity"))
+        judged = lookup_join(leaves, purities, "node", spread_by="segments")
+        return materialize(judged.select("host", "segments", "urls", "template", "purity"))
 
 
 def _shape(path: Column, max_depth: int) -> Column:
@@ -152,15 +152,14 @@ def _descend(shapes: DataFrame, depth: int, tree: TemplateTree, scratch: Scratch
     differs = (F.col("unwanted") - expected) ** 2 > tree.max_z**2 * expected * (1 - F.col("parent_share"))
     band = F.least(F.floor(F.col("unwanted") * tree.purity_bands / F.col("labelled")), F.lit(tree.purity_bands - 1))
     distinct = (
-        scratch.table(frequent)
-        .join(broadcast_if_small(parents), "parent")
+        lookup_join(scratch.table(frequent), parents, "parent", spread_by="branch")
         .where((F.col("labelled") == 0) | differs)
         .select("branch", F.when(F.col("labelled") > 0, band).otherwise(-1).alias("band"))
     )
     # Without labels there is no evidence that a branch resembles any other, so it keeps its own name.
     name = F.when(F.col("band") < 0, F.col("segment")).otherwise(F.concat(F.lit("{band "), "band", F.lit("}")))
     return (
-        keyed.join(broadcast_if_small(scratch.table(distinct)), "branch", "left")
+        lookup_join(keyed, scratch.table(distinct), "branch", "left", spread_by="segments")
         .withColumn("template", F.concat("template", F.lit("/"), F.coalesce(name, F.lit("*"))))
         .select(shapes.columns)
     )
