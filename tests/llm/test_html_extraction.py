@@ -124,3 +124,32 @@ def test_every_row_gets_its_article_also_on_a_host_that_is_split(spark):
     found = extract_main_text(pages.selectExpr("*", "0 AS site", "0 AS salt", "0 AS text"), cohort_pages=10)
     assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in cases])
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def assert_articles_of_one_host(spark, cases: list[tuple[str, str]], **options) -> None:
+    rows = [(number, "http://one.test/", html) for number, (html, _) in enumerate(cases)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING"), **options)
+    assert [row.text for row in sorted(found.collect())] == [text for _, text in cases]
+
+
+def test_all_copies_of_a_row_lose_their_template(no_broadcasts):
+    cases = [(seed, "http://one.test/", *page("flat", seed)) for seed in [*[1] * 100, *range(2, 12)]]
+    pages = no_broadcasts.createDataFrame([case[:3] for case in cases], "page_id BIGINT, url STRING, html STRING")
+    assert_same_rows(extract_main_text(pages), [(page_id, url, text) for page_id, url, _, text in cases])
+
+
+def test_rare_layouts_of_a_large_host_lose_their_template(spark):
+    layouts = {0: "flat", 1: "table"}
+    cases = [page(layouts.get(seed % 200, "meaningless names"), seed) for seed in range(1000, 2000)]
+    assert_articles_of_one_host(spark, cases)
+
+
+def test_pages_that_are_alone_in_their_cohorts_lose_their_template(spark):
+    assert_articles_of_one_host(spark, [page("flat", seed) for seed in range(1, 6)], cohort_pages=1)
+
+
+def test_huge_pages_lose_their_template_and_versions_in_a_layout_of_their_own_stay_whole(spark):
+    huge = [(f"<!--{'x' * 2_200_000}-->{html}", text) for html, text in (page("table", seed) for seed in range(1, 7))]
+    shared = [prose(number, 40) for number in range(10, 14)]
+    versions = [page("semantic", 3, [*shared, prose(seed, 10)]) for seed in range(20, 26)]
+    assert_articles_of_one_host(spark, huge + versions)

@@ -1,32 +1,38 @@
 """The main text of web pages, by wrapper induction over pages of the same host.
 
-Pages are shuffled once, by host, and a large host is salted over many tasks. A task takes a host's pages in
-cohorts of bounded size and induces a wrapper from each (see ``wrappers``). Every page thus takes part in the
-wrapper that is applied to it, is parsed once, and no wrapper is stored or broadcast.
+Pages are first reduced to outlines, of which copies count once, and Spark sums their votes over each whole host
+(see ``outlines``). Outlines of one layout are then aligned in cohorts of bounded size to find where their articles
+are (see ``wrappers``), while the host's votes decide what is template. Last, each row is parsed again and meets
+the choice of blocks that was made for its outline, so the text is never stored and is shuffled once.
 """
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import text_bytes, url_host
-from tickloom.llm.dom import parse
-from tickloom.llm.tasks import Blocks, Results, map_blocks, rows_of
-from tickloom.llm.wrappers import extract_articles
-from tickloom.primitives.skew import hot_keys
+from tickloom.llm.dom import Node, parse
+from tickloom.llm.outlines import HOST, LAYOUT, Outline, block_texts, pack
+from tickloom.llm.tasks import Blocks, Results, columns_of, map_blocks, rows_of, with_results
+from tickloom.llm.wrappers import Wrapper
+from tickloom.primitives.skew import hot_keys, lookup_join, salted_join
+from tickloom.workspace import Scratch, materialize
 
 _COHORT_BYTES = 4 * 1024 * 1024
 
 
 class _Page(NamedTuple):
     site: int
+    layout: int
     salt: int | None
-    page_id: int | None
-    url: str | None
-    html: bytes
+    reading: bytes
+    outline: bytes
+    votes: list[tuple[int, int]] | None
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
@@ -42,23 +48,87 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """
 
     def kernel(blocks: Blocks) -> Results:
-        rows = (_Page(*row) for block in blocks for row in rows_of(block, *_Page._fields))
-        for _, site_pages in groupby(rows, lambda page: (page.site, page.salt)):
-            for cohort in _cohorts(site_pages, cohort_pages):
-                articles = extract_articles([parse(page.html.decode(errors="replace")) for page in cohort])
-                yield [page.page_id for page in cohort], [page.url for page in cohort], articles
+        for block in blocks:
+            yield columns_of((reading, block_texts(page)) for _, reading, _, page in _parsed(block))
 
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html").alias("html"))
-    host = F.when(url_host() != "", F.xxhash64(url_host()))
-    hot = hot_keys(hosted.select(host.alias("site")), "site", 2 * cohort_pages)
+    hosted = hosted.withColumn("site", F.when(url_host() != "", F.xxhash64(url_host())).otherwise(F.xxhash64("html")))
+    texts = with_results(hosted, kernel, "reading BINARY, texts ARRAY<STRING>", site="site", html="html")
+    with Scratch() as scratch:
+        outlines = scratch.table(_distinct_outlines(hosted))
+        judged = scratch.table(_judgements(outlines, _host_votes(outlines, scratch), cohort_pages))
+        # Runs of flags take almost no room in a file, so its size cannot tell Spark whether a broadcast would fit.
+        choices = materialize(_chosen_blocks(judged, scratch)).hint("merge")
+        sizes = outlines.select("reading", "copies")
+        joined = salted_join(texts, choices, "reading", "left", spread_by="page_id", sizes=sizes)
+    content = F.filter("texts", lambda _, number: F.col("is_content")[number])
+    return joined.select("page_id", "url", F.array_join(content, "\n").alias("text"))
+
+
+def _parsed(block: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes, Node]]:
+    """Each row's site, the digest that it shares with pages that read the same, its packed outline and its tree."""
+    for site, html in rows_of(block, "site", "html"):
+        page = parse(html.decode(errors="replace"))
+        packed = pack(page, site)
+        yield site, blake2b(packed, digest_size=16).digest(), packed, page
+
+
+def _distinct_outlines(hosted: DataFrame) -> DataFrame:
+    """One row per ``reading``, with the number of its ``copies``."""
+
+    def kernel(blocks: Blocks) -> Results:
+        for block in blocks:
+            pages = ((reading, site, packed, Outline(packed)) for site, reading, packed, _ in _parsed(block))
+            yield columns_of((*page, outline.layout, outline.ballots()) for *page, outline in pages)
+
+    schema = "reading BINARY, site BIGINT, outline BINARY, layout BIGINT, ballots ARRAY<BIGINT>"
+    outlines = map_blocks(hosted.select("site", "html"), kernel, schema)
+    shared = (F.first(name).alias(name) for name in outlines.columns[1:])
+    return outlines.groupBy("reading").agg(*shared, F.count("*").alias("copies"))
+
+
+def _host_votes(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """As ``votes`` of each ``reading``: on how many pages each of its ballots is cast, if on more than one."""
+    cast = outlines.select("reading", F.explode("ballots").alias("ballot"))
+    repeated = scratch.table(cast.groupBy("ballot").count().where("count > 1"))
+    votes = F.map_from_entries(F.collect_list(F.struct("ballot", "count")))
+    return lookup_join(cast, repeated, "ballot", spread_by="reading").groupBy("reading").agg(votes.alias("votes"))
+
+
+def _judgements(outlines: DataFrame, votes: DataFrame, cohort_pages: int) -> DataFrame:
+    """The ``Judgement`` of each ``reading``. A layout that many pages have is salted over many tasks."""
+
+    def kernel(blocks: Blocks) -> Results:
+        rows = (_Page(*row) for block in blocks for row in rows_of(block, *_Page._fields))
+        for _, alike in groupby(rows, lambda page: (page.layout, page.salt)):
+            for cohort in _cohorts(alike, cohort_pages):
+                trees = [Outline(page.outline) for page in cohort]
+                wrapper = Wrapper(trees, dict(vote for page in cohort for vote in page.votes or ()))
+                yield columns_of(
+                    (page.reading, page.site, page.layout, *wrapper.judge(tree)) for page, tree in zip(cohort, trees)
+                )
+
     dealt = (
-        hosted.withColumns({"site": F.coalesce(host, F.xxhash64("html")), "lot": F.xxhash64("page_id", "url", "html")})
-        .join(hot, "site", "left")
-        .withColumn("salt", F.pmod("lot", "salts"))
-        .repartition("site", "salt")
-        .sortWithinPartitions("site", "salt", "lot")
+        outlines.join(votes, "reading", "left")
+        .join(hot_keys(outlines, "layout", 2 * cohort_pages), "layout", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("reading"), "salts"))
+        .repartition("layout", "salt")
+        .sortWithinPartitions("layout", "salt", "reading")
     )
-    return map_blocks(dealt.select(*_Page._fields), kernel, "page_id BIGINT, url STRING, text STRING")
+    judgement = "conditions ARRAY<TINYINT>, host_agreement BIGINT, layout_agreement BIGINT"
+    return map_blocks(dealt.select(*_Page._fields), kernel, f"reading BINARY, site BIGINT, layout BIGINT, {judgement}")
+
+
+def _chosen_blocks(judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Whether each block of a ``reading`` is content, given which hosts and layouts are versions of one article."""
+    chosen = judged.withColumn("versions", F.lit(0))
+    for scope, key, agreement in ((HOST, "site", "host_agreement"), (LAYOUT, "layout", "layout_agreement")):
+        agreeing = scratch.table(judged.groupBy(key).agg(F.sum(agreement).alias("total")).where("total > 0"))
+        chosen = lookup_join(chosen, agreeing, key, "left", spread_by="reading")
+        versions = F.col("versions") + F.when(F.col("total") > 0, scope).otherwise(0)
+        chosen = chosen.withColumn("versions", versions).drop("total")
+    is_content = F.transform("conditions", lambda condition: condition.bitwiseAND(F.col("versions")) == condition)
+    return chosen.select("reading", is_content.alias("is_content"))
 
 
 def _cohorts(pages: Iterable[_Page], size: int) -> Iterator[list[_Page]]:
@@ -66,7 +136,7 @@ def _cohorts(pages: Iterable[_Page], size: int) -> Iterator[list[_Page]]:
     full, filling, filled_bytes = [], [], 0
     for page in pages:
         filling.append(page)
-        filled_bytes += len(page.html)
+        filled_bytes += len(page.outline)
         if len(filling) >= size or filled_bytes >= _COHORT_BYTES:
             if full:
                 yield full

@@ -1,42 +1,51 @@
-"""Induces the template of a few pages of one site by aligning their trees, and reads their articles off it.
+"""Finds the articles of a site's pages by aligning their trees, and leaves out what the site votes to be template.
 
 Trees are aligned by simple tree matching: see Yang, "Identifying syntactic differences between two programs",
 1991, and Zhai and Liu, "Web data extraction based on partial tree alignment", 2005.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node
+from tickloom.llm.outlines import HOST, LAYOUT, PROSE, Outline, block_texts, pack
 
-# Elements that make up running text, as opposed to those that lay out a page.
-_PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre text ul".split())
 _MAX_MATCH_CELLS = 1024
-# Articles share a line now and then, so running text is only template if nearly all of several pages have it.
-_CONSTANT_PROSE_PAGES, _CONSTANT_PROSE_SHARE = 4, 0.9
-_CONSTANT_SHARE = 0.6
 _BODY_TO_TITLE = 5
+# A condition that no page meets.
+_NEVER = 4
 
 
 class Slot:
-    """A node of the wrapper, with the number of pages on which each text stood in it."""
+    """A node of the wrapper. ``varying`` counts its characters, each for less the more pages share its text."""
 
     def __init__(self, label: str):
         self.label = label
         self.children: list[Slot] = []
-        self.votes: Counter[str] = Counter()
         self.pages = self.chars = self.link_chars = 0
-        self.variety = 0.0
+        self.varying = self.variety = 0.0
 
     def weigh(self) -> float:
         """Set ``variety``: how much text below this slot is no link and differs from page to page."""
-        varying = sum(len(text) / pages**2 for text, pages in self.votes.items())
-        own = varying * (1 - self.link_chars / max(self.chars, 1))
+        own = self.varying * (1 - self.link_chars / max(self.chars, 1))
         self.variety = own + sum(child.weigh() for child in self.children)
         return self.variety
 
 
+class Judgement(NamedTuple):
+    """What a wrapper makes of a page.
+
+    Pages that agree on most of their running text are versions of one article, not fillings of a template. That
+    holds for a scope if its pages' agreements sum to more than 0. ``conditions`` has, for each block, the scopes
+    for which it must hold if the block is to be content.
+    """
+
+    conditions: list[int]
+    host_agreement: int
+    layout_agreement: int
+
+
 class Match(NamedTuple):
     """How many nodes match below two lists of siblings, and which of the siblings do, each with its own match."""
 
@@ -72,44 +81,51 @@ def match_siblings(slots: Sequence[Slot], nodes: Sequence[Node]) -> Match:
 
 
 class Wrapper:
-    """The union of several pages' trees, in which each node of a page has its slot. The pages must all differ."""
+    """The union of several pages' trees, in which each node of a page has its slot. The pages must all differ.
+
+    ``votes`` has the counts of their ballots over all distinct pages of the host.
+    """
 
-    def __init__(self, pages: Sequence[Node]):
-        self._root = Slot("body")
+    def __init__(self, pages: Sequence[Outline], votes: Mapping[int, int]):
+        self._root, self._votes = Slot("body"), votes
         self._slots: dict[Node, Slot] = {}
+        self._constant = {leaf for page in pages for leaf in page.leaves() if page.is_constant(leaf, votes)}
         for page in pages:
-            self._absorb(self._root, page, match_siblings(self._root.children, page.children))
+            self._absorb(self._root, page.root, match_siblings(self._root.children, page.root.children))
+            for leaf in page.leaves():
+                slot = self._slots[leaf]
+                for mark in leaf.blocks:
+                    slot.chars += mark.chars
+                    slot.link_chars += mark.link_chars
+                    slot.varying += mark.chars / page.pages_with(leaf, mark, votes) ** 3
         self._root.weigh()
-        self._articles = [self._article_leaves(page) for page in pages]
-
-    def articles(self) -> list[str]:
-        """Each page's blocks that stand in varying slots of its article, in page order."""
-        constant_slots = {slot for slot in set(self._slots.values()) if _is_constant(slot)}
-        prose = [(leaf, block.text) for leaves in self._articles for leaf in leaves for block in leaf.blocks]
-        prose = [(leaf, text) for leaf, text in prose if leaf.label in _PROSE]
-        # Pages that agree on most of their running text are versions of one article, not fillings of a template.
-        are_versions = sum(len(text) if self._is_everywhere(leaf, text) else -len(text) for leaf, text in prose) > 0
-
-        def is_content(leaf: Node, text: str) -> bool:
-            slot = self._slots[leaf]
-            if leaf.tag not in HEADINGS and slot.link_chars > MAX_LINK_SHARE * slot.chars:
-                return False
-            if leaf.label in _PROSE or (are_versions and leaf.tag in _PROSE):
-                return are_versions or not self._is_everywhere(leaf, text)
-            return leaf.tag in ("td", "th") or not (slot in constant_slots or self._is_everywhere(leaf, text))
-
-        return [
-            "\n".join(block.text for leaf in leaves for block in leaf.blocks if is_content(leaf, block.text))
-            for leaves in self._articles
-        ]
+
+    def judge(self, page: Outline) -> Judgement:
+        """A page's content is the blocks that stand in varying slots of its article."""
+        article, conditions, agreements = set(self._article_leaves(page.root)), [], {HOST: 0, LAYOUT: 0}
+        for leaf in page.leaves():
+            for mark in leaf.blocks:
+                everywhere = page.everywhere(leaf, mark, self._votes)
+                conditions.append(self._condition(leaf, everywhere) if leaf in article else _NEVER)
+                if leaf in article and leaf.label in PROSE:
+                    for scope in agreements:
+                        agreements[scope] += mark.chars if everywhere & scope else -mark.chars
+        return Judgement(conditions, *agreements.values())
+
+    def _condition(self, leaf: Node, everywhere: int) -> int:
+        slot = self._slots[leaf]
+        if leaf.tag not in HEADINGS and slot.link_chars > MAX_LINK_SHARE * slot.chars:
+            return _NEVER
+        if leaf.label in PROSE:
+            return everywhere
+        if leaf.tag in ("td", "th") or not (everywhere or leaf in self._constant):
+            return 0
+        return (everywhere or HOST) if leaf.tag in PROSE else _NEVER
 
     def _absorb(self, slot: Slot, node: Node, match: Match) -> None:
-        """Count the node's texts in its slot. A child without a match gets a new slot behind its left neighbour's."""
+        """Put the node in its slot. A child without a match gets a new slot behind its left neighbour's."""
         self._slots[node] = slot
         slot.pages += 1
-        slot.votes.update(dict.fromkeys((block.text for block in node.blocks), 1))
-        slot.chars += sum(len(block.text) for block in node.blocks)
-        slot.link_chars += sum(block.link_chars for block in node.blocks)
         matched = {child: (child_slot, inner) for child_slot, child, inner in match.pairs}
         place = 0
         for child in node.children:
@@ -119,9 +135,6 @@ class Wrapper:
             place = slot.children.index(child_slot, place) + 1
             self._absorb(child_slot, child, inner)
 
-    def _is_everywhere(self, leaf: Node, text: str) -> bool:
-        return self._slots[leaf].votes[text] >= max(_CONSTANT_PROSE_PAGES, _CONSTANT_PROSE_SHARE * self._root.pages)
-
     def _variety(self, node: Node) -> float:
         """Per page, so that a layout which few pages have is not outweighed."""
         return self._slots[node].variety / self._slots[node].pages
@@ -132,14 +145,14 @@ class Wrapper:
 
     def _article_parts(self, node: Node) -> list[Node]:
         """Follow the varying text down through the layout until it spreads out over an article's own parts."""
-        boxes = [child for child in node.children if child.tag not in _PROSE]
+        boxes = [child for child in node.children if child.tag not in PROSE]
         if node.is_article or not boxes:
             return [node]
         box = max(boxes, key=lambda child: (_has_titled_article(child), self._is_titled(child), self._variety(child)))
         if _has_titled_article(box):
             return self._article_parts(box)
         is_series = box.label not in ("div", "td", "tr") and sum(other.label == box.label for other in boxes) > 1
-        has_prose = any(child.tag in _PROSE - HEADINGS and self._varies(child) for child in node.children)
+        has_prose = any(child.tag in PROSE - HEADINGS and self._varies(child) for child in node.children)
         stands_out = self._is_titled(box) or 2 * self._variety(box) >= sum(map(self._variety, boxes))
         if (is_series and not box.is_article) or has_prose or not stands_out:
             return [node]
@@ -158,19 +171,33 @@ class Wrapper:
         return title is not None and self._variety(box) > _BODY_TO_TITLE * self._variety(title)
 
     def _varies(self, node: Node) -> bool:
-        return bool(node.blocks) and self._variety(node) > 0 and not _is_constant(self._slots[node])
+        return bool(node.blocks) and self._variety(node) > 0 and node not in self._constant
 
 
 def extract_articles(pages: Sequence[Node]) -> list[str]:
-    """The article of each page. Pages that read the same count once, or copies would turn an article into template."""
-    readings = [tuple((node.label, *node.blocks) for node in page.walk()) for page in pages]
-    distinct = dict(zip(readings, pages))
-    articles = dict(zip(distinct, Wrapper(list(distinct.values())).articles()))
-    return [articles[reading] for reading in readings]
-
+    """The article of each page of a site that fits in memory.
 
-def _is_constant(slot: Slot) -> bool:
-    return bool(slot.votes) and all(pages >= max(2, _CONSTANT_SHARE * slot.pages) for pages in slot.votes.values())
+    Pages that read the same count once, or copies would turn an article into template.
+    """
+    readings = [pack(page, site=0) for page in pages]
+    outlines = {reading: Outline(reading) for reading in readings}
+    votes = Counter(ballot for outline in outlines.values() for ballot in outline.ballots())
+    layouts: dict[int, list[Outline]] = {}
+    for outline in outlines.values():
+        layouts.setdefault(outline.layout, []).append(outline)
+    wrappers = {layout: Wrapper(alike, votes) for layout, alike in layouts.items()}
+    judged = {outline: wrappers[outline.layout].judge(outline) for outline in outlines.values()}
+    by_host = HOST * (sum(judgement.host_agreement for judgement in judged.values()) > 0)
+    versions = {
+        layout: by_host + LAYOUT * (sum(judged[outline].layout_agreement for outline in alike) > 0)
+        for layout, alike in layouts.items()
+    }
+
+    def article(page: Node, outline: Outline) -> str:
+        blocks = zip(block_texts(page), judged[outline].conditions, strict=True)
+        return "\n".join(text for text, condition in blocks if not condition & ~versions[outline.layout])
+
+    return [article(page, outlines[reading]) for page, reading in zip(pages, readings)]
 
 
 def _has_titled_article(node: Node) -> bool:
