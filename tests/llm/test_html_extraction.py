@@ -1,13 +1,16 @@
 """All pages, adverts and reader comments here are made up."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import prose
-from tickloom.llm.dom import parse
+from tickloom.llm.dom import Node, parse
 from tickloom.llm.html_extraction import extract_main_text
+from tickloom.llm.tree_matching import match_trees
 from tickloom.llm.wrappers import extract_articles
 
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <h1> <a <!-- <![ &# x > <form>".split()
@@ -153,3 +156,39 @@ def test_huge_pages_lose_their_template_and_versions_in_a_layout_of_their_own_st
     shared = [prose(number, 40) for number in range(10, 14)]
     versions = [page("semantic", 3, [*shared, prose(seed, 10)]) for seed in range(20, 26)]
     assert_articles_of_one_host(spark, huge + versions)
+
+
+def test_a_short_page_aligns_with_the_start_of_a_long_one():
+    def with_menus(entry: str, seed: int, sections: int) -> tuple[str, str]:
+        menus = "".join(f"<div class='{name}'>{entry}</div>" for name in "abcdefghij")
+        parts = [(prose(seed + number, 3), prose(seed + number, 30)) for number in range(sections)]
+        html = menus + "".join(f"<h2>{title}</h2><p>{text}</p>" for title, text in parts)
+        return html, "\n".join(line for part in parts for line in part)
+
+    pages, expected = zip(with_menus("<a href='/'>a link to another page</a>", 1000, 195), with_menus("here", 1, 5))
+    assert articles(*pages) == list(expected)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_wide_trees_match_in_as_many_nodes_as_the_plain_recurrence_finds(seed):
+    chance = random.Random(seed)
+
+    def tree(width: int, depth: int) -> Node:
+        node = Node(chance.choice("abc"))
+        node.children = [tree(chance.randrange(4), depth - 1) for _ in range(width if depth else 0)]
+        return node
+
+    def most(one: Node, other: Node) -> int:
+        best = [0] * (len(other.children) + 1)
+        for left in one.children:
+            above = best.copy()
+            for n, right in enumerate(other.children):
+                best[n + 1] = max(best[n], above[n + 1], above[n] + (left.label == right.label and most(left, right)))
+        return 1 + best[-1]
+
+    one, other = tree(90, 3), tree(30, 3)
+    partners = match_trees(one, other)
+    assert len(partners) == most(one, other)
+    for node, partner in partners.items():
+        places = [partner.children.index(partners[child]) for child in node.children if child in partners]
+        assert places == sorted(set(places))

@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node
 from tickloom.llm.outlines import HOST, LAYOUT, PROSE, Outline, block_texts, pack
+from tickloom.llm.tree_matching import match_trees
 
-_MAX_MATCH_CELLS = 1024
 _BODY_TO_TITLE = 5
 # A condition that no page meets.
 _NEVER = 4
@@ -46,40 +46,6 @@ class Judgement(NamedTuple):
     layout_agreement: int
 
 
-class Match(NamedTuple):
-    """How many nodes match below two lists of siblings, and which of the siblings do, each with its own match."""
-
-    size: int
-    pairs: tuple[tuple[Slot, Node, "Match"], ...]
-
-
-_NO_MATCH = Match(0, ())
-
-
-def match_siblings(slots: Sequence[Slot], nodes: Sequence[Node]) -> Match:
-    """Simple tree matching: the most pairs of equal label such that order and parenthood are preserved.
-
-    Very long lists are matched half by half, which keeps the cost near their length.
-    """
-    if not (slots and nodes):
-        return _NO_MATCH
-    if len(slots) * len(nodes) > _MAX_MATCH_CELLS and min(len(slots), len(nodes)) > 8:
-        first = match_siblings(slots[: len(slots) // 2], nodes[: len(nodes) // 2])
-        second = match_siblings(slots[len(slots) // 2 :], nodes[len(nodes) // 2 :])
-        return Match(first.size + second.size, first.pairs + second.pairs)
-    best = [_NO_MATCH] * (len(nodes) + 1)
-    for slot in slots:
-        above = best.copy()
-        for number, node in enumerate(nodes):
-            choice = best[number] if best[number].size > above[number + 1].size else above[number + 1]
-            if slot.label == node.label:
-                inner = match_siblings(slot.children, node.children)
-                if (size := above[number].size + inner.size + 1) > choice.size:
-                    choice = Match(size, (*above[number].pairs, (slot, node, inner)))
-            best[number + 1] = choice
-    return best[-1]
-
-
 class Wrapper:
     """The union of several pages' trees, in which each node of a page has its slot. The pages must all differ.
 
@@ -91,7 +57,7 @@ class Wrapper:
         self._slots: dict[Node, Slot] = {}
         self._constant = {leaf for page in pages for leaf in page.leaves() if page.is_constant(leaf, votes)}
         for page in pages:
-            self._absorb(self._root, page.root, match_siblings(self._root.children, page.root.children))
+            self._absorb(page.root)
             for leaf in page.leaves():
                 slot = self._slots[leaf]
                 for mark in leaf.blocks:
@@ -122,18 +88,17 @@ class Wrapper:
             return 0
         return (everywhere or HOST) if leaf.tag in PROSE else _NEVER
 
-    def _absorb(self, slot: Slot, node: Node, match: Match) -> None:
-        """Put the node in its slot. A child without a match gets a new slot behind its left neighbour's."""
-        self._slots[node] = slot
-        slot.pages += 1
-        matched = {child: (child_slot, inner) for child_slot, child, inner in match.pairs}
-        place = 0
-        for child in node.children:
-            child_slot, inner = matched.get(child) or (Slot(child.label), _NO_MATCH)
-            if child not in matched:
-                slot.children.insert(place, child_slot)
-            place = slot.children.index(child_slot, place) + 1
-            self._absorb(child_slot, child, inner)
+    def _absorb(self, page: Node) -> None:
+        """Put each node in its slot. One without a match gets a new slot behind its left neighbour's."""
+        self._slots.update(match_trees(self._root, page))
+        for node in page.walk():
+            slot, place = self._slots[node], 0
+            slot.pages += 1
+            for child in node.children:
+                if child not in self._slots:
+                    self._slots[child] = Slot(child.label)
+                    slot.children.insert(place, self._slots[child])
+                place = slot.children.index(self._slots[child], place) + 1
 
     def _variety(self, node: Node) -> float:
         """Per page, so that a layout which few pages have is not outweighed."""
