@@ -192,3 +192,14 @@ def test_wide_trees_match_in_as_many_nodes_as_the_plain_recurrence_finds(seed):
     for node, partner in partners.items():
         places = [partner.children.index(partners[child]) for child in node.children if child in partners]
         assert places == sorted(set(places))
+
+
+@pytest.mark.parametrize("depth", [130, 3000])
+def test_deep_pages_keep_their_articles_and_lose_their_furniture(depth):
+    def nested(seed: int) -> str:
+        furniture = "<nav>menu</nav><div class='ad'>advert</div><span hidden>no</span>"
+        nest = f"{'<div>' * (depth + seed)}{furniture}<p>deep {seed}</p>{'</div>' * (depth + seed)}"
+        return f"<div><article><h1>title {seed}</h1>{nest}<p>after {seed}</p></article></div>"
+
+    assert articles(nested(1), nested(2)) == [f"title {seed}\ndeep {seed}\nafter {seed}" for seed in (1, 2)]
+    assert articles("<b>" * depth + "<nav>menu</nav><p>text</p>") == ["text"]

@@ -1,9 +1,10 @@
 """A forgiving reading of HTML as a tree of text blocks, without what its own markup declares to be page furniture."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import islice
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,7 +40,6 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 MAX_LINK_SHARE = 2 / 3
-_MAX_DEPTH = 120
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -48,6 +48,10 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def chars(self) -> int:
+        return len(self.text)
+
     @property
     def is_mostly_links(self) -> bool:
         return self.link_chars > MAX_LINK_SHARE * len(self.text)
@@ -86,16 +90,13 @@ class Node:
             waiting += reversed(node.children)
             yield node
 
-    def chars(self) -> int:
-        return sum(len(block.text) - block.link_chars for node in self.walk() for block in node.blocks)
-
 
 def parse(html: str) -> Node:
     """The page's tree. A run of like siblings that hold only text, such as paragraphs, is one node of many blocks."""
     builder = _TreeBuilder()
     builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))
     builder.close()
-    _finish(builder.root, builder.root.chars(), in_article=False)
+    _finish(builder.root)
     return builder.root
 
 
@@ -111,7 +112,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Node("body")
         self._stack = [_Open("body", self.root, False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -124,8 +125,7 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"}, _UNSEEN)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self._stack) < _MAX_DEPTH or (tag in _UNSEEN and not self._stack[-1].is_muted):
-            self._push(tag, dict(attrs))
+        self._push(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -155,23 +155,22 @@ class _TreeBuilder(HTMLParser):
             outer.holder.children.append(node)
         else:
             # Syntax highlighters call a remark in a listing a "comment", too.
-            is_muted |= node.is_furniture and not (self._open_tags["pre"] or self._open_tags["code"])
+            is_muted |= node.is_furniture and not (self._depths["pre"] or self._depths["code"])
             node = outer.holder
         is_link = tag == "a" and "href" in attributes
         self._stack.append(_Open(tag, node, outer.is_muted or is_muted, outer.is_link or is_link))
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._stack) - 1)
 
     def _close(self, tags: set[str] | frozenset[str], barriers: frozenset[str] | set[str] | tuple) -> None:
         """End the innermost open element among ``tags``, and all that is open inside it."""
-        if not any(self._open_tags[tag] for tag in tags):
-            return
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag in tags:
-                self._open_tags.subtract(element.tag for element in self._stack[depth:])
-                del self._stack[depth:]
-                return
-            if self._stack[depth].tag in barriers:
-                return
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._stack) - 1 or depth >= self._innermost(barriers)):
+            while len(self._stack) > depth:
+                self._depths[self._stack.pop().tag].pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element among ``tags``, or 0. The cost does not grow with the depth."""
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -181,22 +180,58 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _finish(node: Node, page_chars: int, in_article: bool) -> None:
-    children, node.children = node.children, []
-    for child in children:
-        if child.is_furniture and not _wraps_the_page(child, page_chars):
-            if not (in_article and child.is_header):
-                continue
-            # An article's own header gives its title and nothing else.
-            if child.tag not in HEADINGS:
-                child.children = [inner for inner in child.walk() if inner.tag in HEADINGS][:1]
-        _finish(child, page_chars, in_article or child.is_article or child.is_main)
-        if node.children and _continues(node.children[-1], child):
-            node.children[-1].blocks += child.blocks
-        elif child.blocks or child.children:
+class Contents(NamedTuple):
+    """What a node and all below it hold. ``chars`` leaves out links."""
+
+    chars: int
+    has_title: bool
+    has_article: bool
+    has_main: bool
+    has_titled_article: bool
+
+
+def contents_of(root: Node) -> dict[Node, Contents]:
+    found: dict[Node, Contents] = {}
+    for node in reversed(list(root.walk())):
+        chars = sum(block.chars - block.link_chars for block in node.blocks)
+        title, article, main, titled_article = node.tag == "h1", node.is_article, node.is_main, False
+        for part in map(found.get, node.children):
+            chars += part.chars
+            title |= part.has_title
+            article |= part.has_article
+            main |= part.has_main
+            titled_article |= part.has_titled_article
+        found[node] = Contents(chars, title, article, main, titled_article or (title and node.is_article))
+    return found
+
+
+def _finish(root: Node) -> None:
+    _drop_furniture(root)
+    for node in reversed(list(root.walk())):
+        children, node.children = node.children, []
+        for child in children:
+            if node.children and _continues(node.children[-1], child):
+                node.children[-1].blocks += child.blocks
+            elif child.blocks or child.children:
+                node.children.append(child)
+        if len(node.children) == 1 and node.children[0].tag == "text":
+            node.blocks = node.children.pop().blocks
+
+
+def _drop_furniture(root: Node) -> None:
+    contents, waiting = contents_of(root), [(root, False)]
+    while waiting:
+        node, in_article = waiting.pop()
+        children, node.children = node.children, []
+        for child in children:
+            if child.is_furniture and not _wraps_the_page(child, contents[child], contents[root].chars):
+                if not (in_article and child.is_header):
+                    continue
+                # An article's own header gives its title and nothing else.
+                if child.tag not in HEADINGS:
+                    child.children = list(islice((inner for inner in child.walk() if inner.tag in HEADINGS), 1))
             node.children.append(child)
-    if len(node.children) == 1 and node.children[0].tag == "text":
-        node.blocks = node.children.pop().blocks
+            waiting.append((child, in_article or child.is_article or child.is_main))
 
 
 def _continues(run: Node, sibling: Node) -> bool:
@@ -206,11 +241,8 @@ def _continues(run: Node, sibling: Node) -> bool:
     return run.tag not in ("div", "td") or run.blocks[-1].is_mostly_links == sibling.blocks[0].is_mostly_links
 
 
-def _wraps_the_page(node: Node, page_chars: int) -> bool:
+def _wraps_the_page(node: Node, inside: Contents, page_chars: int) -> bool:
     """Whether an element such as ``<div class="sidebar-layout">`` or a page-wide form only looks like furniture."""
     if node.tag in _FURNITURE_TAGS - {"form"}:
         return False
-    inside = list(node.walk())
-    has_title = any(inner.tag == "h1" for inner in inside)
-    is_marked = any(inner.is_main or (has_title and inner.is_article) for inner in inside)
-    return is_marked or (has_title and 2 * node.chars() > page_chars)
+    return inside.has_main or (inside.has_title and (inside.has_article or 2 * inside.chars > page_chars))

@@ -8,9 +8,9 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node
+from tickloom.llm.dom import HEADINGS, MAX_LINK_SHARE, Node, contents_of
 from tickloom.llm.outlines import HOST, LAYOUT, PROSE, Outline, block_texts, pack
-from tickloom.llm.tree_matching import match_trees
+from tickloom.llm.tree_matching import bottom_up, match_trees
 
 _BODY_TO_TITLE = 5
 # A condition that no page meets.
@@ -26,11 +26,10 @@ class Slot:
         self.pages = self.chars = self.link_chars = 0
         self.varying = self.variety = 0.0
 
-    def weigh(self) -> float:
+    def weigh(self) -> None:
         """Set ``variety``: how much text below this slot is no link and differs from page to page."""
         own = self.varying * (1 - self.link_chars / max(self.chars, 1))
-        self.variety = own + sum(child.weigh() for child in self.children)
-        return self.variety
+        self.variety = own + sum(child.variety for child in self.children)
 
 
 class Judgement(NamedTuple):
@@ -64,7 +63,8 @@ class Wrapper:
                     slot.chars += mark.chars
                     slot.link_chars += mark.link_chars
                     slot.varying += mark.chars / page.pages_with(leaf, mark, votes) ** 3
-        self._root.weigh()
+        for slot in bottom_up(self._root):
+            slot.weigh()
 
     def judge(self, page: Outline) -> Judgement:
         """A page's content is the blocks that stand in varying slots of its article."""
@@ -110,30 +110,33 @@ class Wrapper:
 
     def _article_parts(self, node: Node) -> list[Node]:
         """Follow the varying text down through the layout until it spreads out over an article's own parts."""
-        boxes = [child for child in node.children if child.tag not in PROSE]
-        if node.is_article or not boxes:
-            return [node]
-        box = max(boxes, key=lambda child: (_has_titled_article(child), self._is_titled(child), self._variety(child)))
-        if _has_titled_article(box):
-            return self._article_parts(box)
-        is_series = box.label not in ("div", "td", "tr") and sum(other.label == box.label for other in boxes) > 1
-        has_prose = any(child.tag in PROSE - HEADINGS and self._varies(child) for child in node.children)
-        stands_out = self._is_titled(box) or 2 * self._variety(box) >= sum(map(self._variety, boxes))
-        if (is_series and not box.is_article) or has_prose or not stands_out:
-            return [node]
-        before = node.children[: node.children.index(box)]
-        titles = [
-            inner
-            for sibling in before
-            for inner in sibling.walk()
-            if (inner.tag == "h1" or (inner is sibling and inner.tag in HEADINGS)) and self._varies(inner)
-        ]
-        return titles + self._article_parts(box)
-
-    def _is_titled(self, box: Node) -> bool:
-        """Whether a box has the page's own main heading and much more, which sets an article apart from comments."""
-        title = next((inner for inner in box.walk() if inner.tag == "h1" and self._varies(inner)), None)
-        return title is not None and self._variety(box) > _BODY_TO_TITLE * self._variety(title)
+        contents, titled, titles = contents_of(node), self._titled_boxes(node), []
+        while not node.is_article and (boxes := [child for child in node.children if child.tag not in PROSE]):
+            box = max(boxes, key=lambda part: (contents[part].has_titled_article, part in titled, self._variety(part)))
+            if not contents[box].has_titled_article:
+                is_series = box.label not in ("div", "td", "tr") and sum(part.label == box.label for part in boxes) > 1
+                has_prose = any(child.tag in PROSE - HEADINGS and self._varies(child) for child in node.children)
+                stands_out = box in titled or 2 * self._variety(box) >= sum(map(self._variety, boxes))
+                if (is_series and not box.is_article) or has_prose or not stands_out:
+                    break
+                titles += [
+                    inner
+                    for sibling in node.children[: node.children.index(box)]
+                    for inner in sibling.walk()
+                    if (inner.tag == "h1" or (inner is sibling and inner.tag in HEADINGS)) and self._varies(inner)
+                ]
+            node = box
+        return [*titles, node]
+
+    def _titled_boxes(self, root: Node) -> set[Node]:
+        """The boxes that have the page's own main heading and much more, which sets an article apart from comments."""
+        titles: dict[Node, Node] = {}
+        for node in bottom_up(root):
+            if node.tag == "h1" and self._varies(node):
+                titles[node] = node
+            elif inner := [titles[child] for child in node.children if child in titles]:
+                titles[node] = inner[0]
+        return {box for box, title in titles.items() if self._variety(box) > _BODY_TO_TITLE * self._variety(title)}
 
     def _varies(self, node: Node) -> bool:
         return bool(node.blocks) and self._variety(node) > 0 and node not in self._constant
@@ -163,7 +166,3 @@ def extract_articles(pages: Sequence[Node]) -> list[str]:
         return "\n".join(text for text, condition in blocks if not condition & ~versions[outline.layout])
 
     return [article(page, outlines[reading]) for page, reading in zip(pages, readings)]
-
-
-def _has_titled_article(node: Node) -> bool:
-    return any(inner.is_article and any(part.tag == "h1" for part in inner.walk()) for inner in node.walk())
