@@ -73,3 +73,17 @@ def test_suspect_words_are_whole_words_of_host_or_path(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert filter_urls(spark.createDataFrame([], "url STRING"), URL_RULES, has_suspect_word()).isEmpty()
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    cases = [
+        (f"http://{host}.test{'/a' * depth}/{kind}/{number}", kind == "casino")
+        for host, depth, unwanted in (("even", 6, 20), ("mostly-bad", 6, 180), ("very-deep", 500, 20))
+        for kind, count in (("casino", unwanted), ("news", 20))
+        for number in range(count)
+    ]
+    unreviewed = "/b" * 500
+    pages = spark.createDataFrame(cases + [(f"http://new.test{unreviewed}", None)] * 5, "url STRING, bad BOOLEAN")
+    judged = filter_urls(pages, [], F.col("bad"))
+    assert set(judged.select("bad", "verdict").collect()) == {(True, "block"), (False, "allow"), (None, "allow")}
+    assert judged.where("bad IS NULL").first().template == unreviewed

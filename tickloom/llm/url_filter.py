@@ -1,6 +1,6 @@
 """Allows or blocks URLs by explicit rules, and the rest by the labels of their path template.
 
-Templates come from a tree of each host's paths, built level by level in built-in Spark functions only. The tree
+Templates come from a tree of each host's paths, built split by split in built-in Spark functions only. The tree
 is built from counts per distinct path, so a large host is split over its paths and never gathered in one task.
 """
 
@@ -41,7 +41,7 @@ class TemplateTree:
 
     A branch with fewer than ``min_urls`` URLs is a variable segment. So is one whose share of unwanted URLs lies
     within ``max_z`` standard errors of its parent's: all these merge into ``*``. Other labelled siblings merge if
-    their shares fall in the same of ``purity_bands`` bands. Segments below ``max_depth`` become ``**``.
+    their shares fall in the same of ``purity_bands`` bands. This holds at any depth.
 
     A template is rejected if its purity, ``(unwanted + prior_weight * prior) / (labelled + prior_weight)``, is at
     least ``min_purity``. With the defaults that takes six unwanted URLs and no wanted one.
@@ -50,7 +50,6 @@ class TemplateTree:
     min_urls: int = 5
     max_z: float = 1.96
     purity_bands: int = 10
-    max_depth: int = 6
     prior: float = 0.2
     prior_weight: float = 2.0
     min_purity: float = 0.8
@@ -89,7 +88,7 @@ def filter_urls(
     rule, label, key = (unused_name(name, pages) for name in ("fitting_rule", "label", "shape_key"))
     located = pages.withColumns({label: unwanted, "host": url_host(), "path": url_path()})
     located = located.withColumn(rule, matching_rule(rules, F.col("host"), F.col("path")))
-    shape = _shape(F.col("path"), tree.max_depth)
+    shape = _shape(F.col("path"))
     is_unwanted = F.coalesce(F.col(rule)["verdict"] == "block", label)
     shapes = located.groupBy("host", shape.alias("segments")).agg(
         F.count("*").alias("urls"), F.count(is_unwanted).alias("labelled"), F.count_if(is_unwanted).alias("unwanted")
@@ -110,11 +109,12 @@ def path_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     The counts are ``urls``, which is passed on, of which ``labelled``, of which ``unwanted``.
     """
     with Scratch() as scratch:
-        level = scratch.table(shapes.withColumn("template", F.lit("")))
-        finished = []
-        for depth in range(level.select(F.max(F.size("segments"))).first()[0] or 0):
-            finished.append(level.where(F.size("segments") == depth))
-            level = scratch.table(_descend(level.where(F.size("segments") > depth), depth, tree, scratch))
+        start = {"shape": _node_key("host", "segments"), "template": F.lit(""), "depth": F.lit(0)}
+        level, finished = scratch.table(shapes.withColumns(start)), []
+        goes_on = F.size("segments") > F.col("depth")
+        while not level.where(goes_on).isEmpty():
+            finished.append(level.where(~goes_on))
+            level = scratch.table(_descend(level.where(goes_on), tree, scratch))
         for part in finished:
             level = level.unionByName(part)
         leaves = level.withColumn("node", _node_key("host", "template"))
@@ -124,12 +124,11 @@ def path_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         return materialize(judged.select("host", "segments", "urls", "template", "purity"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The path's non-empty segments, with wildcards for what is variable by its look."""
     for pattern, wildcard in _VARIABLE_PARTS.items():
         path = F.regexp_replace(path, pattern, wildcard)
-    shallow = F.regexp_replace(path, rf"(?s)^((?:/++[^/]++){{{max_depth}}})/++[^/].*", "$1/**")
-    return F.array_remove(F.split(shallow, "/"), "")
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def _node_key(*names: Column | str) -> Column:
@@ -137,29 +136,39 @@ def _node_key(*names: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat_ws("?", *names), 256))
 
 
-def _descend(shapes: DataFrame, depth: int, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    """Extend each shape's template by the branch that its next segment falls in."""
-    segment = F.col("segments")[depth]
-    keyed = shapes.withColumns(
-        {"segment": segment, "parent": _node_key("host", "template"), "branch": _node_key("host", "template", segment)}
+def _descend(shapes: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+    """Extend each shape's template through the next split of its node, or to its end if there is none.
+
+    A node's shapes stay together until it splits, so all levels below it can be tested at once. The number of
+    passes thus follows the splits along a path, not its length.
+    """
+    rest = F.slice("segments", F.col("depth") + 1, F.size("segments"))
+    nodes = shapes.withColumns({"node": _node_key("host", "template"), "rest": rest})
+    counts = "urls", "labelled", "unwanted"
+    keyed = nodes.select("shape", "node", *counts, F.posexplode("rest").alias("step", "segment")).withColumns(
+        {"parent": _node_key(F.hex("node"), "step"), "branch": _node_key(F.hex("node"), "step", "segment")}
     )
-    sums = [F.sum(name).alias(name) for name in ("urls", "labelled", "unwanted")]
+    sums = [F.sum(name).alias(name) for name in counts]
     share = F.try_divide(F.sum("unwanted"), F.sum("labelled")).alias("parent_share")
-    parents = scratch.table(keyed.groupBy("parent").agg(share))
-    frequent = keyed.groupBy("parent", "branch").agg(*sums).where(F.col("urls") >= tree.min_urls)
+    parents = scratch.table(keyed.groupBy("parent").agg(share, F.sum("urls").alias("parent_urls")))
+    frequent = keyed.groupBy("node", "step", "parent", "branch").agg(*sums).where(F.col("urls") >= tree.min_urls)
 
     expected = F.col("labelled") * F.col("parent_share")
     differs = (F.col("unwanted") - expected) ** 2 > tree.max_z**2 * expected * (1 - F.col("parent_share"))
     band = F.least(F.floor(F.col("unwanted") * tree.purity_bands / F.col("labelled")), F.lit(tree.purity_bands - 1))
-    distinct = (
+    distinct = scratch.table(
         lookup_join(scratch.table(frequent), parents, "parent", spread_by="branch")
         .where((F.col("labelled") == 0) | differs)
-        .select("branch", F.when(F.col("labelled") > 0, band).otherwise(-1).alias("band"))
+        .withColumn("band", F.when(F.col("labelled") > 0, band).otherwise(-1))
     )
+    splits = distinct.where("urls < parent_urls").groupBy("node").agg(F.min("step").alias("split"))
+    taken = lookup_join(keyed, splits, "node", "left", spread_by="shape").where("split IS NULL OR step <= split")
     # Without labels there is no evidence that a branch resembles any other, so it keeps its own name.
     name = F.when(F.col("band") < 0, F.col("segment")).otherwise(F.concat(F.lit("{band "), "band", F.lit("}")))
+    names = F.sort_array(F.collect_list(struct_of(step="step", name=F.coalesce(name, F.lit("*")))))["name"]
+    named = lookup_join(taken, distinct.select("branch", "band"), "branch", "left", spread_by="shape")
     return (
-        lookup_join(keyed, scratch.table(distinct), "branch", "left", spread_by="segments")
-        .withColumn("template", F.concat("template", F.lit("/"), F.coalesce(name, F.lit("*"))))
+        shapes.join(named.groupBy("shape").agg(names.alias("names")), "shape")
+        .withColumns({"template": F.concat_ws("/", "template", "names"), "depth": F.col("depth") + F.size("names")})
         .select(shapes.columns)
     )
