@@ -1,14 +1,17 @@
 """The "insults" here are made-up words."""
 
 import random
+import string
 
 import numpy as np
 import pytest
 
 from tests.comparison import records, rows
 from tests.llm.corpora import corpus, edited, odd_rows, prose, words
+from tickloom.llm import toxicity
 from tickloom.llm.ordinal import fit_cumulative_link, negative_log_likelihood
 from tickloom.llm.toxicity import fit_severity_model, score_severity
+from tickloom.workspace import Scratch
 
 INSULTS = {0: [], 1: ["grumb", "whimp"], 2: ["blagh", "pychy"], 5: ["zugxy", "qwump"]}
 
@@ -88,3 +91,28 @@ def test_the_derivatives_match_finite_differences():
 
     numeric = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(point))]
     np.testing.assert_allclose(np.concatenate(loss(point)[1:]), numeric, atol=1e-6)
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    insults = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=10)) for seed in range(300)]
+    added = [*insults * 8, *[""] * 4000]
+    docs = corpus(spark, [(seed, f"{prose(seed, 12)} {word}") for seed, word in enumerate(added)])
+    model = fit_severity_model(docs, grades(spark, [(seed, int(bool(word))) for seed, word in enumerate(added)]))
+    unseen = list(enumerate([*insults, *[""] * 100], 10_000))
+    scored = score_severity(corpus(spark, [(seed, f"{prose(seed, 12)} {word}") for seed, word in unseen]), model)
+    assert dict(scored.select("doc_id", "grade").collect()) == {seed: int(bool(word)) for seed, word in unseen}
+
+
+def test_a_design_too_large_to_collect_gives_the_same_sums(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    examples = [(lot, lot % 3, np.flatnonzero(chance.random(6) < 0.3).tolist()) for lot in range(90)]
+    table = spark.createDataFrame(examples, "lot BIGINT, level BIGINT, columns ARRAY<INT>")
+    point, in_use = (chance.normal(size=6), np.array([-0.5, 1])), np.arange(6) % 2 == 0
+    with Scratch() as scratch:
+        local = toxicity._placed(table, np.full(3, 30), 6, scratch)
+        monkeypatch.setattr(toxicity, "_COLLECTED_FEATURES", 0)
+        stored = toxicity._placed(table, np.full(3, 30), 6, scratch)
+        for one, other in ((local, stored), (local.only(in_use), stored.only(in_use))):
+            assert type(one) is not type(other)
+            np.testing.assert_array_equal(one.column_counts, other.column_counts)
+            np.testing.assert_allclose(one.sums(*point), other.sums(*point))

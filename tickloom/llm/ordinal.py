@@ -4,7 +4,8 @@ See McCullagh, "Regression models for ordinal data", 1980. All grades share the
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -19,30 +20,87 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return np.exp(_log_sigmoid(scores[:, None] - thresholds))
 
 
+class Examples(NamedTuple):
+    """Rows with their ``levels`` and numbers of features. ``columns`` lists these features, row after row."""
+
+    levels: np.ndarray
+    sizes: np.ndarray
+    columns: np.ndarray
+
+    def sums(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """The loss, then its derivatives by the weights and by the thresholds. They add up over sets of rows."""
+        columns = self.columns.astype(np.intp)
+        scores = self._row_totals(weights.take(columns))
+        loss, by_score, by_threshold = negative_log_likelihood(scores, thresholds, self.levels)
+        return np.concatenate(([loss], np.bincount(columns, by_score.repeat(self.sizes), len(weights)), by_threshold))
+
+    def only(self, in_use: np.ndarray) -> "Examples":
+        kept = in_use[self.columns]
+        return Examples(self.levels, self._row_totals(kept.astype(np.intp)), self.columns[kept])
+
+    def _row_totals(self, values: np.ndarray) -> np.ndarray:
+        totals, filled = np.zeros(len(self.sizes), values.dtype), self.sizes > 0
+        totals[filled] = np.add.reduceat(values, (np.cumsum(self.sizes) - self.sizes)[filled])
+        return totals
+
+
+class Design(Protocol):
+    """All training rows, wherever they are kept, with the number of rows of each level and with each feature."""
+
+    level_counts: np.ndarray
+    column_counts: np.ndarray
+
+    def sums(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """``Examples.sums`` over all rows."""
+
+    def only(self, in_use: np.ndarray) -> "Design":
+        """The same rows with only the marked features."""
+
+
+class LocalDesign:
+    """A ``Design`` in memory. Its working arrays are only as large as one of its parts."""
+
+    def __init__(self, parts: Sequence[Examples], n_columns: int):
+        self._parts = parts
+        self.level_counts = np.bincount(np.concatenate([part.levels for part in parts]))
+        self.column_counts = sum(np.bincount(part.columns, minlength=n_columns) for part in parts)
+
+    def sums(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        return sum(part.sums(weights, thresholds) for part in self._parts)
+
+    def only(self, in_use: np.ndarray) -> Design:
+        return LocalDesign([part.only(in_use) for part in self._parts], len(in_use))
+
+
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, n_columns: int, lasso: float
 ) -> tuple[np.ndarray, np.ndarray]:
+    """``fit_design`` for rows in memory, where row ``rows[i]`` has feature ``columns[i]``."""
+    examples = Examples(levels, np.bincount(rows, minlength=len(levels)), columns[np.argsort(rows, kind="stable")])
+    return fit_design(LocalDesign([examples], n_columns), lasso)
+
+
+def fit_design(design: Design, lasso: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds that make the levels likeliest under an adaptive lasso.
 
-    Row ``rows[i]`` has feature ``columns[i]``. ``levels`` are the rows' grades, numbered from 0 without gaps.
+    Levels are the rows' grades, numbered from 0 without gaps.
     Each refit drops the negligible weights, which would add up in a row with very many features, and eases the
     penalty on the large ones. See Zou, "The adaptive lasso and its oracle properties", 2006.
     """
-    weights, thresholds = _fit(rows, columns, levels, np.full(n_columns, float(lasso)))
+    weights, thresholds = _fit(design, np.full(len(design.column_counts), float(lasso)))
     for _ in range(_REWEIGHTINGS):
-        in_use = (np.abs(weights) > _NEGLIGIBLE_WEIGHT)[columns]
-        rows, columns = rows[in_use], columns[in_use]
-        weights, thresholds = _fit(rows, columns, levels, lasso / (0.5 + np.abs(weights)))
+        design = design.only(np.abs(weights) > _NEGLIGIBLE_WEIGHT)
+        weights, thresholds = _fit(design, lasso / (0.5 + np.abs(weights)))
     return weights, thresholds
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, lasso: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n_columns = len(lasso)
-    shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+def _fit(design: Design, lasso: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n_columns, n_rows = len(lasso), design.level_counts.sum()
+    shares = np.cumsum(design.level_counts)[:-1] / n_rows
     cuts = np.log(shares / (1 - shares))
     # Thresholds after the first are stored as the logarithm of their step, so they cannot cross.
     start = np.concatenate((np.zeros(n_columns), cuts[:1], np.log(np.diff(cuts))))
-    scale = 1 / np.sqrt(np.concatenate((np.bincount(columns, minlength=n_columns), [len(levels)] * len(cuts))) + 100)
+    scale = 1 / np.sqrt(np.concatenate((design.column_counts, [n_rows] * len(cuts))) + 100)
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, first, log_steps = np.split(point * scale, [n_columns, n_columns + 1])
@@ -50,10 +108,9 @@ def _fit(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, lasso: np.nd
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpacked(point)
-        scores = np.bincount(rows, weights.take(columns), len(levels))
-        loss, by_score, by_threshold = negative_log_likelihood(scores, thresholds, levels)
+        (loss,), by_weight, by_threshold = np.split(design.sums(weights, thresholds), [1, n_columns + 1])
         sizes = np.hypot(weights, _SMOOTHING)
-        by_weight = np.bincount(columns, by_score.take(rows), n_columns) + lasso * weights / sizes
+        by_weight = by_weight + lasso * weights / sizes
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate(([1], np.diff(thresholds)))
         return loss + lasso @ sizes, np.concatenate((by_weight, by_step)) * scale
 

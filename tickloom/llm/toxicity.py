@@ -2,11 +2,12 @@
 
 A term has four binary features: it is present, repeated, dense in its text, or both of the latter. An insult
 thus does not fade in a long text, while a word that also has harmless uses can count only where it piles up.
-Spark counts which terms go with the grade. Only those are collected, for a bounded sample, and fitted (see
-``ordinal``). Scoring is one scan without a shuffle.
+Spark counts which terms go with the grade. All of those are fitted on a bounded sample (see ``ordinal``),
+whose gradients are summed on the executors if it has too many features to collect.
+Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import text_bytes
 from tickloom.llm.minhash import Forest
-from tickloom.llm.ordinal import exceedance, fit_cumulative_link
-from tickloom.llm.tasks import Blocks, Results, map_blocks, with_results
+from tickloom.llm.ordinal import Design, Examples, LocalDesign, exceedance, fit_design
+from tickloom.llm.tasks import Blocks, Results, map_batches, map_blocks, with_results
 from tickloom.llm.words import AT_PUNCTUATION, Words, offsets_of
 from tickloom.workspace import Scratch
 
@@ -31,6 +32,9 @@ _FEATURES_PER_TERM = 4
 _MIN_EVIDENCE = 2.0
 _MIN_TEXTS = 3
 _NEAR_COPIES = Forest(threshold=0.8, miss_rate=0.01, region_depth=3)
+# A collected feature takes four bytes.
+_COLLECTED_FEATURES = 32_000_000
+_PART_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -43,13 +47,11 @@ class SeverityModel:
     weights: np.ndarray
 
 
-def fit_severity_model(
-    docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, max_terms: int = 512, lasso: float = 1.0
-) -> SeverityModel:
+def fit_severity_model(docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, lasso: float = 1.0) -> SeverityModel:
     """Learn the integer ``grade`` of each ``doc_id`` in ``grades`` from its text, where higher is more severe.
 
-    At most ``max_rows`` graded documents are drawn, by a hash of their id, and at most ``max_terms`` terms
-    are fitted, which bounds what is broadcast and collected. Rows with a null id, grade or text teach nothing.
+    At most ``max_rows`` graded documents are drawn, by a hash of their id, and every term that goes with their
+    grades is fitted; the lasso selects among them. Rows with a null id, grade or text teach nothing.
     A repeated id or text teaches once, with its highest grade, and so do near copies of one grade. With fewer
     than two grades to tell apart, the model gives every text the only grade, or 0.
     """
@@ -63,12 +65,11 @@ def fit_severity_model(
         counts = dict(examples.groupBy("grade").count().collect())
         if len(counts) < 2:
             return SeverityModel(np.array(list(counts) or [0]), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-        terms = _telling_terms(examples, counts, max_terms)
-        table = _design(examples, terms).toArrow().sort_by("lot")
-    known, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    present = table["columns"].combine_chunks()
-    rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy().astype(np.int64)
-    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(terms) * _FEATURES_PER_TERM, lasso)
+        known, terms = np.array(sorted(counts)), _telling_terms(examples, counts)
+        level = F.array_position(F.lit(known.tolist()), F.col("grade")) - 1
+        rows = _design(examples, terms).select("lot", level.alias("level"), "columns")
+        level_counts = np.array([counts[grade] for grade in known])
+        weights, thresholds = fit_design(_placed(rows, level_counts, len(terms) * _FEATURES_PER_TERM, scratch), lasso)
     return SeverityModel(known, thresholds, terms, weights)
 
 
@@ -140,8 +141,8 @@ def _independent_lots(examples: DataFrame, max_rows: int) -> DataFrame:
     return unrivalled.select("lot").orderBy("lot").limit(max_rows)
 
 
-def _telling_terms(examples: DataFrame, grade_counts: dict[int, int], max_terms: int) -> np.ndarray:
-    """The terms whose texts lie above some threshold by the most standard errors more, or less, often than all."""
+def _telling_terms(examples: DataFrame, grade_counts: dict[int, int]) -> np.ndarray:
+    """The terms whose texts lie above some threshold clearly more, or less, often than all texts do."""
     grades, counts = np.array(sorted(grade_counts.items())).T
     shares_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
 
@@ -160,8 +161,7 @@ def _telling_terms(examples: DataFrame, grade_counts: dict[int, int], max_terms:
     evidence = F.array_max(F.array(*map(deviation, grades.tolist(), shares_above.tolist())))
     summed = partial_sums.groupBy("term").agg(evidence.alias("evidence"), F.sum("texts").alias("support"))
     telling = summed.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("support") >= _MIN_TEXTS))
-    strongest = telling.orderBy(F.desc("evidence"), "term").take(max_terms)
-    return np.array(sorted(row.term for row in strongest), np.int64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy()).astype(np.int64)
 
 
 def _design(examples: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -175,3 +175,46 @@ def _design(examples: DataFrame, terms: np.ndarray) -> DataFrame:
             yield [pa.ListArray.from_arrays(offsets.astype(np.int32), columns.astype(np.int32))]
 
     return with_results(examples, kernel, "columns ARRAY<INT>", text="text").drop("text")
+
+
+def _placed(rows: DataFrame, level_counts: np.ndarray, n_columns: int, scratch: Scratch) -> Design:
+    """Rows of ``lot``, ``level`` and ``columns`` as a design, which is collected only if it is counted small."""
+    rows = scratch.table(rows)
+    if rows.select(F.sum(F.size("columns"))).first()[0] > _COLLECTED_FEATURES:
+        return _StoredDesign(rows, level_counts, n_columns, scratch)
+    return LocalDesign(list(map(_examples, rows.toArrow().sort_by("lot").to_batches(_PART_ROWS))), n_columns)
+
+
+def _examples(batch: pa.RecordBatch) -> Examples:
+    present = batch["columns"]
+    return Examples(batch["level"].to_numpy(), present.value_lengths().to_numpy(), present.flatten().to_numpy())
+
+
+class _StoredDesign:
+    """A ``Design`` in a table. Each sum is one pass of the executors over it."""
+
+    def __init__(self, rows: DataFrame, level_counts: np.ndarray, n_columns: int, scratch: Scratch):
+        self._rows, self._scratch, self.level_counts = rows, scratch, level_counts
+        self.column_counts = self._total(lambda part: np.bincount(part.columns, minlength=n_columns), n_columns)
+
+    def sums(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        return self._total(lambda part: part.sums(weights, thresholds), 1 + len(weights) + len(thresholds))
+
+    def only(self, in_use: np.ndarray) -> Design:
+        def kernel(batches: Blocks) -> Results:
+            for batch in batches:
+                levels, sizes, columns = _examples(batch).only(in_use)
+                yield batch["lot"], levels, pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), columns)
+
+        rows = map_batches(self._rows, kernel, "lot BIGINT, level BIGINT, columns ARRAY<INT>")
+        return _placed(rows, self.level_counts, len(in_use), self._scratch)
+
+    def _total(self, summand: Callable[[Examples], np.ndarray], size: int) -> np.ndarray:
+        def kernel(batches: Blocks) -> Results:
+            sums = sum((summand(_examples(batch)) for batch in batches), np.zeros(size))
+            yield np.flatnonzero(sums), sums[sums != 0]
+
+        cells = map_batches(self._rows, kernel, "cell INT, total DOUBLE")
+        totals, found = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow(), np.zeros(size)
+        found[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+        return found
