@@ -99,3 +99,16 @@ def test_identifiers_that_the_corpus_uses_are_not_novel(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert find_secrets(corpus(spark, []), frequent_identifiers(corpus(spark, []))).collect() == []
+
+
+def test_a_keyword_makes_its_whole_line_sensitive_and_no_more():
+    keys = [generated(seed, 40) for seed in range(20)]
+    assert novel_strings(f"api_keys = {keys}\nthe build {generated(99, 32)} passed") == keys
+    padded = generated(1, 43) + "="
+    assert novel_strings(f"Bearer {padded}\nthe build {generated(99, 32)} passed") == [padded]
+
+
+@pytest.mark.parametrize("place", ["signing_key:\n  {}", "SESSION_SIGNING_SALT=\r\n{}", 'auth = (\n\n    "{}"\n)'])
+def test_a_value_may_stand_on_the_line_after_its_key(place):
+    key = generated(1, 40)
+    assert novel_strings(f"{place.format(key)}\nthe build {generated(2, 32)} passed") == [key]

@@ -8,7 +8,7 @@ of any alphabet, and much less for names, paths and placeholders.
 
 import random
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -55,7 +55,9 @@ _PRIVATE_KEY = r"PRIVATE KEY[A-Z ]{0,8}-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=]
 _CANDIDATE = r"[A-Za-z0-9+/_~-]{12,}(?:\.[A-Za-z0-9+/_~-]{6,})*={0,2}"
 _CHARACTER_CLASSES = r"[0-9]", r"[a-z]", r"[A-Za-z0-9][A-Z]"
 _IDENTIFIER = r"\b[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,6}+\b"
-_REACH_CHARS = 48
+# What may stand between an assignment's sign and a value that begins on the next line.
+_OPENERS = " \t\r\"'([{|>\\"
+_REST_OF_LINE, _NEXT_LINE = re.compile(r".*"), re.compile(r"\s*.*")
 _CONTEXT_CHARS = 256
 # What a random hexadecimal digit costs. A string of even fewer distinct characters is held to this.
 _LEAST_BYTES_PER_CHAR = 0.5
@@ -145,10 +147,28 @@ class Scanner:
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         key_edges = [edge for match in re.finditer(_PRIVATE_KEY, text) for edge in match.span(1)]
+        sensitive_edges = [edge for span in self._sensitive_spans(text) for edge in span]
         for match in re.finditer(_CANDIDATE, text):
             if sum(bool(re.search(characters, match[0])) for characters in _CHARACTER_CLASSES) < 2:
                 continue
-            lead = text[max(0, match.start() - _REACH_CHARS) : match.start()].rpartition("\n")[2]
+            follows_keyword = bisect_right(sensitive_edges, match.start()) % 2
             in_private_key = bisect_left(key_edges, match.end()) % 2
-            if in_private_key or self._sensitive.search(lead) or self._sensitive.match(match[0]):
+            if in_private_key or follows_keyword or self._sensitive.match(match[0]):
                 yield match.span()
+
+    def _sensitive_spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """From a keyword to the end of its line, and over the next line with text while a value is still due."""
+        end = 0
+        while keyword := self._sensitive.search(text, end):
+            start, end = keyword.start(), _REST_OF_LINE.match(text, keyword.end()).end()
+            while end < len(text) and self._awaits_value(text[start:end]):
+                start, end = _NEXT_LINE.match(text, end).span()
+            yield keyword.end(), end
+
+    def _awaits_value(self, line: str) -> bool:
+        """Whether a line ends in ``:`` or ``=``, other than as the padding of a value."""
+        line = line.rstrip(_OPENERS)
+        if not line.endswith("="):
+            return line.endswith(":")
+        last = [match[0] for match in re.finditer(_CANDIDATE, line) if match.end() == len(line)]
+        return not last or bool(self._sensitive.search(last[0]))
