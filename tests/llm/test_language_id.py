@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -73,3 +75,23 @@ def test_without_labels_everything_is_undetermined_and_no_rows_give_no_rows(spar
     ignorant = fit_language_model(labelled(spark, []))
     assert values(identify_languages(corpus(spark, [(1, "text")]), ignorant), "lang_pred") == ["und"]
     assert identify_languages(corpus(spark, []), model).collect() == []
+
+
+def test_every_one_of_many_languages_is_learned(spark):
+    # Made-up languages, each with six letters of its own.
+    def text(language: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 6 * language + number) for number in range(6)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=200))
+
+    names = {language: f"l{language:03}" for language in range(140)}
+    rows = [(text(language, seed), name) for language, name in names.items() for seed in range(12)]
+    many = fit_language_model(labelled(spark, rows), max_rows=280, hash_bits=16)
+    docs = corpus(spark, [(language, text(language, 99)) for language in names])
+    assert many.languages == list(names.values())
+    assert dict(identify_languages(docs, many).select("doc_id", "lang_pred").collect()) == names
+    assert keep_identified(docs, many).count() == len(names)
+
+
+def test_more_languages_than_training_rows_are_refused(spark):
+    with pytest.raises(ValueError, match="max_rows"):
+        fit_language_model(labelled(spark), max_rows=2)

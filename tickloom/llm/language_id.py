@@ -32,6 +32,8 @@ _BLOCK_BYTES, _ROW_BYTES = 64 * 1024, 1024
 _CHARS_AT_ONCE = 1 << 20
 # Each training text also teaches through an excerpt of this size, so that short texts get sound scores.
 _EXCERPT_BYTES = 48
+# Drawn beyond a small quota, so that chance leaves no language without a text.
+_SPARE_TEXTS = 32
 
 
 class Spectrum:
@@ -104,16 +106,15 @@ def fit_language_model(
     ridge: float = 1e-5,
     max_order: int = 4,
     hash_bits: int = 18,
-    max_languages: int = 128,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` distinct texts, equally many of each language.
 
     The sample and the landmarks are drawn by a hash of the text, so the model does not depend on partitioning.
-    Rows without a label or a letter teach nothing, and a repeated row teaches once. Only the ``max_languages``
-    most frequent labels are learned. Without any usable row, the model knows no language.
+    Rows without a label or a letter teach nothing, and a repeated row teaches once. Every label is learned, and
+    more labels than ``max_rows`` raise a ``ValueError``. Without any usable row, the model knows no language.
     """
     with Scratch() as scratch:
-        sample = scratch.table(_sample(labelled, max_rows, max_languages))
+        sample = scratch.table(_sample(labelled, max_rows))
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         weights = np.zeros((1 << hash_bits, len(languages)), np.float32)
         if languages:
@@ -173,15 +174,18 @@ def _decoded(texts: list[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_languages: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """Distinct texts with their ``lang`` and their ``rank`` within it."""
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     usable = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts"))
-    frequent = sizes.orderBy(F.desc("texts"), "lang").take(max_languages)
-    quota = max_rows // max(len(frequent), 1)
+    labels = sizes.orderBy("lang").take(max_rows + 1)
+    if len(labels) > max_rows:
+        raise ValueError(f"There are more than {max_rows} languages, so max_rows leaves some without a text.")
+    quota = max_rows // max(len(labels), 1)
     # Thinning first leaves the ranking little more than the quota to sort, however common a language is.
-    rates = F.create_map(*(F.lit(value) for row in frequent for value in (row.lang, 1.25 * quota / max(row.texts, 1))))
+    expected = max(1.25 * quota, quota + _SPARE_TEXTS)
+    rates = F.create_map(*(F.lit(value) for row in labels for value in (row.lang, expected / max(row.texts, 1))))
     drawn = F.pmod("lot", F.lit(1 << 40)) / (1 << 40) < F.try_element_at(rates.cast("map<string, double>"), "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     ranked = usable.where(drawn).distinct().select("lang", text_bytes().alias("text"), rank.alias("rank"))
