@@ -5,6 +5,7 @@ import html
 import re
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -63,10 +64,26 @@ def test_secret_counts_and_digests(spark, tables):
         return *counts, sha256(listed.encode()), listed
 
     texts = column(tables, "documents", "text")
-    expected = [(doc_id, *summary(test_secret_scan.base_spans(text))) for doc_id, text in texts.items()]
+    expected = [(doc_id, *summary(test_secret_scan.base_spans(text, assign_group=0))) for doc_id, text in texts.items()]
     assert_same_rows(queries.leaked_secrets(spark, tables), expected)
 
 
+def test_a_leaked_assignment_spans_its_keyword_and_value(spark, tmp_path):
+    # All keys and passwords here are made up for the test.
+    cases = [
+        ("\U0001f600 Password = 'hunter22'", (1, 0, 0), "assign:2:22"),
+        ('{"API_KEY": "AKIA' + "Z" * 16 + '"}', (1, 1, 0), "assign:2:33,access:13:33"),
+        ("token=" + "a1" * 12, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("0" * 23 + "apikey:sesame", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password = short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = pa.table({"doc_id": range(len(cases)), "text": [text for text, _, _ in cases]})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    expected = [(doc_id, *counts, sha256(spans.encode()), spans) for doc_id, (_, counts, spans) in enumerate(cases)]
+    assert_same_rows(queries.leaked_secrets(spark, str(tmp_path)), expected)
+
+
 def test_toxic_documents_whose_labels_were_withheld(spark, data_root, tmp_path):
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")

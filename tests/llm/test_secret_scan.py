@@ -16,10 +16,10 @@ def generated(seed: int, length: int, alphabet: str = BASE62) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, assign_group: int = 2) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        *(("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6),
+        *(("assign", *match.span(assign_group)) for match in re.finditer(assign, text) if len(match[2]) >= 6),
         *(("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20),
         *(("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24),
     ]
@@ -66,6 +66,12 @@ def test_generated_strings_in_sensitive_places_are_novel(place):
     assert list(map(novel_strings, texts)) == [[key] for key in keys]
 
 
+def test_a_whole_match_does_not_hide_a_key_that_runs_into_its_keyword():
+    text = f"Bearer {generated(1, 80)}/token: hunter22"
+    assert Scanner((), MIN_NOVELTY).scan(text) == [("novel", 7, 93), ("assign", 95, 103)]
+    assert Scanner((), MIN_NOVELTY, whole_matches=True).scan(text) == [("novel", 7, 93), ("assign", 88, 103)]
+
+
 def test_a_vendor_prefix_is_a_sensitive_place_and_a_repeat_does_not_hide_a_key():
     key = "ghp_" + generated(1, 36)
     assert novel_strings(f"use {key}\nor {key}") == [key, key]

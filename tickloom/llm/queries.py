@@ -85,7 +85,10 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed patterns find.
+
+    A pattern's span is its whole match, so an assignment starts at its keyword.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -94,7 +97,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.find_secrets(docs, secret_scan.frequent_identifiers(docs)).select(
+    return secret_scan.find_secrets(docs, secret_scan.frequent_identifiers(docs), whole_matches=True).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
         F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),

@@ -79,20 +79,22 @@ def frequent_identifiers(docs: DataFrame, count: int = 2000, min_texts: int = 3)
     return [row.name for row in counted.orderBy(F.desc("count"), "name").take(count)]
 
 
-def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and exclusive ``end`` in code points, by start and then kind.
 
     The ``BASE_KINDS`` are matched leftmost and without overlap within a kind, and a match whose secret is too
-    short is dropped. An assignment's span is its value. A string that they do not touch is ``novel`` if it
-    stands in a sensitive place, mixes letters with digits or cases, and has ``min_novelty``. ``identifiers``
-    extend the built-in dictionary.
+    short is dropped. An assignment's span is its value, or with ``whole_matches`` runs from its keyword to the
+    end of its value. A string that touches none of their secrets is ``novel`` if it stands in a sensitive place,
+    mixes letters with digits or cases, and has ``min_novelty``. ``identifiers`` extend the built-in dictionary.
 
     A null or empty text has no secrets, and texts of any length are read whole. Every row is scanned on its
     own, so repeated rows repeat and no rows give no rows.
     """
 
     def kernel(blocks: Blocks) -> Results:
-        scanner = Scanner(identifiers, min_novelty)
+        scanner = Scanner(identifiers, min_novelty, whole_matches)
         for block in blocks:
             yield [scanner.scan_block(block["text"])]
 
@@ -101,8 +103,9 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty:
 
 
 class Scanner:
-    def __init__(self, identifiers: Sequence[str], min_novelty: float):
+    def __init__(self, identifiers: Sequence[str], min_novelty: float, whole_matches: bool = False):
         self._min_novelty = min_novelty
+        self._whole_matches = whole_matches
         self._base = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in BASE_KINDS.items()}
         self._sensitive = re.compile(_SENSITIVE, re.ASCII)
         self._anything = "|".join(f"(?:{pattern})" for pattern in (_SENSITIVE, *dict(BASE_KINDS.values())))
@@ -119,8 +122,10 @@ class Scanner:
         return [self.scan(text.as_py().decode(errors="replace")) if look else [] for text, look in zip(texts, suspect)]
 
     def scan(self, text: str) -> list[Secret]:
-        base = sorted(self._base_secrets(text), key=lambda secret: secret.start)
-        starts, reached = [secret.start for secret in base], [0, *accumulate((secret.end for secret in base), max)]
+        matches = list(self._base_matches(text))
+        base = [Secret(kind, *(whole if self._whole_matches else value)) for kind, whole, value in matches]
+        values = sorted(value for _, _, value in matches)
+        starts, reached = [start for start, _ in values], [0, *accumulate((end for _, end in values), max)]
         novel = [
             Secret(NOVEL, start, end)
             for start, end in self._candidates(text)
@@ -140,10 +145,13 @@ class Scanner:
         )
         return (actual - alone) / max(at_random - alone, _LEAST_BYTES_PER_CHAR * len(candidate))
 
-    def _base_secrets(self, text: str) -> Iterator[Secret]:
+    def _base_matches(self, text: str) -> Iterator[tuple[str, tuple[int, int], tuple[int, int]]]:
+        """The kind, the whole span and the secret's span of each match whose secret is long enough."""
         for kind, (pattern, least) in self._base.items():
-            spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from (Secret(kind, start, end) for start, end in spans if end - start >= least)
+            for match in pattern.finditer(text):
+                start, end = match.span(pattern.groups)
+                if end - start >= least:
+                    yield kind, match.span(), (start, end)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         key_edges = [edge for match in re.finditer(_PRIVATE_KEY, text) for edge in match.span(1)]
